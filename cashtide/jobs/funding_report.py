@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashtide.configuration import Configuration
+from cashtide.functions.money import format_amount
 from cashtide.operators.funding import REPORT_HEADINGS, funding_plan, report_rows, run_status
 from cashtide.operators.ledger import cashouts
 from cashtide.operators.series import SEGMENT, require_unique_days, segment_series
@@ -49,6 +50,16 @@ def publish_funding_report(
     return StoredTable(spark, path, [SECTION_FOLDER], file_format).replace(report, summary)
 
 
+def printable(report: DataFrame) -> DataFrame:
+    """A stored report in reading order, with its amounts as aligned text."""
+    amounts = (REPORT_HEADINGS["prediccion"], REPORT_HEADINGS["escenario_alto"])
+    return (
+        report.orderBy("report_order", "segment", REPORT_HEADINGS["fecha"])
+        .select("section", *REPORT_HEADINGS.values())
+        .withColumns({heading: format_amount(heading) for heading in amounts})
+    )
+
+
 def _summarize(status: DataFrame) -> dict:
     """Log and return the outcome of a run. ``status`` has one row per registered segment."""
     is_processed = F.col("status") == "processed"

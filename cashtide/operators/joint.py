@@ -18,6 +18,7 @@ from cashtide.settings import PLAN_DAYS, ModelSettings
 from cashtide.sources.workspace import materialize
 
 _SERIES = ("segment", "basis")
+_TO_DATE = ("added_high", "joint_yhat", "margins", "squared_margins")
 
 
 def joint_scenario(
@@ -47,10 +48,11 @@ def joint_scenario(
         .groupBy("span")
         .agg(
             F.max_by(F.struct(*plan.columns), "plan_day").alias("day"),
-            *(F.sum(name).alias(name) for name in ("added_high", "joint_yhat", "squared_margins")),
+            *(F.sum(name).alias(name) for name in _TO_DATE),
         )
         .where("day.plan_day = span")
     )
+    # Even errors that always move together need no more than their margins added up.
     return spans.join(_comovement(days.where("error IS NOT NULL")), "span").selectExpr(
         "day.ds",
         "day.plan_day",
@@ -58,10 +60,10 @@ def joint_scenario(
         "day.added_yhat",
         "day.added_high",
         "day.joint_yhat",
-        "day.joint_yhat + sqrt(same_day * day.squared_margins) AS joint_high",
+        "day.joint_yhat + least(sqrt(same_day * day.squared_margins), day.margins) AS joint_high",
         "added_high AS added_high_to_date",
         "joint_yhat AS joint_yhat_to_date",
-        "joint_yhat + sqrt(comovement * squared_margins) AS joint_high_to_date",
+        "joint_yhat + least(sqrt(comovement * squared_margins), margins) AS joint_high_to_date",
         "comovement",
     )
 
@@ -86,12 +88,14 @@ def _company_days(predictions: DataFrame) -> DataFrame:
     """The segments' predictions and errors added up per day, past and future."""
     own = F.col("basis") == "own"
     error = F.when(own, F.col("y") - F.col("yhat"))
+    margin = F.when(own, cash_need("yhat_upper") - cash_need("yhat"))
     return predictions.groupBy("ds").agg(
         F.count_if(own).alias("n_segments"),
         F.sum(F.when(~own, cash_need("yhat"))).alias("added_yhat"),
         F.sum(F.when(~own, cash_need("yhat_upper"))).alias("added_high"),
         F.sum(F.when(own, cash_need("yhat"))).alias("joint_yhat"),
-        F.sum(F.when(own, F.pow("margin", 2))).alias("squared_margins"),
+        F.sum(margin).alias("margins"),
+        F.sum(margin * margin).alias("squared_margins"),
         F.sum(error).alias("error"),
         F.sum(error * error).alias("squared_errors"),
     )

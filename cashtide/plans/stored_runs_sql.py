@@ -69,8 +69,8 @@ SELECT run_date, segment, id_wallet, report_order,
        regexp_replace(regexp_replace(left(display_name, 31), '[/\\]', '-', 'g'), '[*?\[\]]', '', 'g')
            AS section,
        strftime(ds, '%Y-%m-%d') AS fecha, dia_num AS dia, nota, {_WHOLE_UNITS},
-       format('{{:>15,}}', prediccion) AS prediccion_text,
-       format('{{:>15,}}', escenario_alto) AS escenario_alto_text
+       format('{{:>15}}', format('{{:,}}', prediccion)) AS prediccion_text,
+       format('{{:>15}}', format('{{:,}}', escenario_alto)) AS escenario_alto_text
 FROM ({STORED_RUN_PLAN}) SEMI JOIN ({CURRENT_RUNS}) USING (run_id)
 JOIN segment_registry USING (segment)
 """

@@ -1,0 +1,59 @@
+import os
+from pathlib import Path
+
+import pytest
+
+from cashtide.session import build_session
+from tests.support.odd_tables import write_odd_tables
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    """A session in a zone with daylight saving, so that any reliance on UTC would show."""
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/Santiago",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        }
+    )
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def tiny_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session", params=["sample_dir", "odd_dir"])
+def data_dir(request) -> str:
+    """Realistic tables, and small ones full of awkward rows."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def set_conf(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(key: str, value: object) -> None:
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, str(value))
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
