@@ -13,7 +13,7 @@ from cashtide.functions.columns import ColumnOrName, as_column
 _FIELD = r'(?>(?:"[^"]*+")++|[^",\r\n]*+(?:\r(?!\n)[^",\r\n]*+)*+)'
 _EMPTY_LINES = r"(?:\r?+\n)*+"
 _AT_RECORD_END = r"(?=\r?+\n|\z)"
-_FIELD_CONTENT = r'\G"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
+_FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+'
 
 
 def is_record(line: ColumnOrName, width: int) -> Column:
@@ -46,10 +46,18 @@ def split_fields(record: ColumnOrName) -> Column:
     Quotes within a field stay doubled, since most fields are numbers; see ``unescape``.
     """
     record = as_column(record)
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G{_FIELD_CONTENT},"), 1)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
+def field_at(record: ColumnOrName, index: Column) -> Column:
+    """The text of one field, counted from 0, without splitting the rest. Null for a negative index."""
+    pattern = F.concat(
+        F.lit(rf"\A(?:{_FIELD},){{"), index.cast("string"), F.lit(f"}}+{_FIELD_CONTENT}")
+    )
+    return F.when(index >= 0, unescape(F.get(F.regexp_extract_all(record, pattern, 1), 0)))
+
+
 def unescape(field: ColumnOrName) -> Column:
     """The text of one element of ``split_fields``."""
     return F.replace(field, F.lit('""'), F.lit('"'))

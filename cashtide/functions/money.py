@@ -1,5 +1,7 @@
 """Reading, adding and showing amounts. Sums stay decimal, so row order never changes them."""
 
+from string import digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,9 +70,12 @@ def parse_typed_amounts(cells: ColumnOrName) -> Column:
     """
 
     def number(cell: Column) -> Column:
-        pattern = rf"\A[{PADDING}]*?({_NUMBER})[{PADDING}]*+\z"
-        digits = F.regexp_extract(F.replace(cell, F.lit(",")), pattern, 1)
-        return F.when(cell != "", digits.try_cast("double"))
+        text = F.replace(cell, F.lit(","))
+        # From 1-9 to a last digit the cast takes only decimals, so most cells skip the pattern.
+        ends_in_digit = F.contains(F.lit(digits), F.substring(cell, -1, 1))
+        is_ordinary = (cell >= "1") & (cell < ":") & ends_in_digit
+        unpadded = F.regexp_extract(text, rf"\A[{PADDING}]*+({_NUMBER})[{PADDING}]*+\z", 1)
+        return F.when(is_ordinary, text).when(cell != "", unpadded).try_cast("double")
 
     numbers = F.transform(cells, number)
     return F.transform(numbers, lambda value: F.when(F.abs(value) < float("inf"), value))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cashtide.operators.backtest import pooled_metrics, score_folds
 from cashtide.operators.forecasting import explain_and_forecast
 from cashtide.operators.funding import operating_plan
-from cashtide.operators.payouts import DESTINATION, corridor_history, typed_payouts
+from cashtide.operators.payouts import DESTINATION, corridor_history, corridor_series
 from cashtide.operators.scoring import COMPONENTS, FORECAST_COLUMNS, floor_forecast
 from cashtide.operators.series import last_days
 from cashtide.presets import Corridor
@@ -38,8 +38,8 @@ def forecast_corridor(
     header: Sequence[str] = PAYOUT_HEADER,
 ) -> CorridorForecast:
     """Store the corridor's raw forecast and its operating plan, which numbers Monday as 1."""
-    payouts = typed_payouts(read_payout_files(spark, csv_folder, header), header)
-    fit = explain_and_forecast(corridor_history(payouts, corridor, calendar), calendar, model)
+    series = corridor_series(read_payout_files(spark, csv_folder, header), corridor, header)
+    fit = explain_and_forecast(corridor_history(series, calendar), calendar, model)
     daily_fit = StoredTable(spark, f"{output}/daily_fit").replace(
         floor_forecast(fit).select(*DESTINATION, "ds", "y", *COMPONENTS, *FORECAST_COLUMNS)
     )
@@ -65,6 +65,6 @@ def backtest_corridor(
     header: Sequence[str] = PAYOUT_HEADER,
 ) -> DataFrame:
     """One row with the corridor model's errors, pooled over all folds."""
-    payouts = typed_payouts(read_payout_files(spark, csv_folder, header), header)
-    history = corridor_history(payouts, corridor, calendar)
+    series = corridor_series(read_payout_files(spark, csv_folder, header), corridor, header)
+    history = corridor_history(series, calendar)
     return pooled_metrics(score_folds(history, calendar, folds, model.prior_scale), keys=[])

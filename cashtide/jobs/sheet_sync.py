@@ -1,5 +1,6 @@
 """Load the funding sheets into the funding table, by full reload or by merging on the date."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,10 @@ from cashtide.operators.sheets import (
     EXPORT_ORDER,
     clean_rows,
     newest_valid_export,
+    sheet_records,
     valid_exports,
     validate_exports,
+    with_amount_columns,
 )
 from cashtide.sources.schemas import FUNDING_ROWS, SHEET_AMOUNTS, SHEET_COLUMNS
 from cashtide.sources.stored import StoredTable
@@ -20,6 +23,8 @@ from cashtide.sources.workspace import materialize
 # Rows entered by hand, which a reload leaves in place.
 PINNED = "id = 0 OR id IS NULL"
 
+_DAY = ("sheet_id", "date_label")
+
 # Room for the values of monotonically_increasing_id in up to a million partitions.
 _ID_BLOCK_BITS = 53
 _ID_BLOCKS = 1 << (63 - _ID_BLOCK_BITS)
@@ -62,22 +67,25 @@ def merge_sheets(exports: DataFrame, output: str, initial: DataFrame | None = No
     Days that have dropped off a sheet stay. Each merged row remembers where it came from, so
     exports can be merged again, in parts or in any order with the same result.
     """
-    keys, rank = ["sheet_id", "date_label"], [*EXPORT_ORDER, "row_no"]
     funding = StoredTable(exports.sparkSession, output)
-    candidates = clean_rows(valid_exports(validate_exports(exports))).dropna(subset="date_label")
+    records = sheet_records(valid_exports(validate_exports(exports))).dropna(subset="date_label")
+    winners = with_amount_columns(_newest_per_day(records, ["record"]))
     unmerged = _rows_before(funding, initial, exports).drop("id")
     if funding.exists():
-        candidates = candidates.unionByName(unmerged.where("export_id IS NOT NULL"))
+        merged = unmerged.where("export_id IS NOT NULL")
+        winners = _newest_per_day(winners.unionByName(merged), SHEET_AMOUNTS)
         unmerged = unmerged.where("export_id IS NULL")
-    winners = materialize(
-        candidates.groupBy(*keys)
-        .agg(F.max_by(F.struct(*rank, *SHEET_AMOUNTS), F.struct(*rank)).alias("winner"))
-        .select(*keys, "winner.*")
-    )
-    kept = unmerged.join(winners, keys, "left_anti")
+    winners = materialize(winners)
+    kept = unmerged.join(winners, list(_DAY), "left_anti")
     return funding.replace(winners.unionByName(kept, allowMissingColumns=True))
 
 
+def _newest_per_day(rows: DataFrame, payload: Sequence[str]) -> DataFrame:
+    rank = (*EXPORT_ORDER, "row_no")
+    newest = F.max_by(F.struct(*rank, *payload), F.struct(*rank))
+    return rows.groupBy(*_DAY).agg(newest.alias("newest")).select(*_DAY, "newest.*")
+
+
 def _rows_before(table: StoredTable, initial: DataFrame | None, exports: DataFrame) -> DataFrame:
     if table.exists():
         return table.read()

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cashtide.functions.dates import day_number, month_edge, month_start, utc_day, week_start
 from cashtide.functions.money import AMOUNT, TOTAL, ratio, total
 from cashtide.operators.routing import Router
-from cashtide.operators.series import code_totals
 
 STRESS_WINDOWS = (1, 3, 7, 14)
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -21,17 +20,15 @@ WALLET_SKETCH_BITS = 14
 
 def late_restatements(cashouts: DataFrame, router: Router) -> DataFrame:
     """The segment days whose total changed through rows posted after the day had ended."""
-    posted_ds = utc_day("dat_posted")
-    late = cashouts.withColumn("late_ds", F.when(posted_ds > F.col("ds"), posted_ds))
-    on_time = F.col("late_ds").isNull()
+    is_late = F.col("posted_ds") > F.col("ds")
     return (
-        router.route(code_totals(late, "late_ds"))
+        router.route(cashouts.withColumn("posted_ds", utc_day("dat_posted")))
         .groupBy("segment", "ds")
         .agg(
-            total(F.when(on_time, F.col("y"))).alias("y_first"),
-            total("y").alias("y_final"),
-            F.sum(F.when(~on_time, F.col("n_rows"))).alias("late_rows"),
-            F.max("late_ds").alias("settled_ds"),
+            total(F.when(~is_late, F.col("amount_trx"))).alias("y_first"),
+            total("amount_trx").alias("y_final"),
+            F.count_if(is_late).alias("late_rows"),
+            F.max("posted_ds").alias("settled_ds"),
         )
         .where("late_rows > 0")
     )
@@ -41,9 +38,9 @@ def currency_mix(cashouts: DataFrame, router: Router) -> DataFrame:
     """Each destination currency's amount and share per segment and month, unconverted."""
     month_total = F.sum("amount").over(Window.partitionBy("segment", "month_start"))
     return (
-        router.route(code_totals(cashouts))
+        router.route(cashouts)
         .groupBy("segment", month_start("ds").alias("month_start"), "cod_dest_acc_currency")
-        .agg(F.sum("n_rows").alias("n_rows"), total("y").alias("amount"))
+        .agg(F.count("*").alias("n_rows"), total("amount_trx").alias("amount"))
         .withColumn("share", ratio("amount", month_total))
     )
 

@@ -21,13 +21,20 @@ DESTINATION = ("des_dest_ent_country",)
 MISSING_VALUES = ("", "NA")
 
 
-def _split_lines(lines: DataFrame, header: Sequence[str]) -> tuple[DataFrame, Column]:
-    """The data lines with their ``fields``, and the test of whether a line can be read."""
-    data = lines.where("line_no != 1 AND line_text != ''")
-    readable = F.when(
-        F.col("line_text").contains('"'), is_record("line_text", len(header))
-    ).otherwise(F.size("fields") == len(header))
-    return with_columns_once(data, fields=split_fields("line_text")), readable
+def _with_fields(lines: DataFrame, width: int) -> DataFrame:
+    """The data lines with their unquoted and trimmed ``fields``, and whether each ``is_readable``.
+
+    Nearly all lines have neither quotes nor padding, and only need splitting at their commas.
+    """
+    line = F.col("line_text")
+    is_plain = F.expr(
+        """line_text NOT LIKE ALL (' %', '% ', '%, %', '% ,%', '%"%')
+           AND NOT contains(line_text, char(9))"""
+    )
+    tidied = F.transform(split_fields(line), lambda field: F.btrim(unescape(field), F.lit(" \t")))
+    fields = F.when(is_plain, F.split(line, ",")).when(is_record(line, width), tidied)
+    split = with_columns_once(lines.where("line_no != 1 AND line_text != ''"), fields=fields)
+    return split.withColumn("is_readable", F.size("fields").eqNullSafe(width))
 
 
 def typed_payouts(lines: DataFrame, header: Sequence[str] = PAYOUT_HEADER) -> DataFrame:
@@ -39,24 +46,27 @@ def typed_payouts(lines: DataFrame, header: Sequence[str] = PAYOUT_HEADER) -> Da
     if missing:
         raise ValueError(f"the declared header lacks the needed columns: {', '.join(missing)}")
 
-    def field(name: str) -> Column:
-        text = F.btrim(unescape(F.get("fields", header.index(name))), F.lit(" \t"))
-        return F.when(~text.isin(*MISSING_VALUES), text).alias(name)
-
-    split, readable = _split_lines(lines, header)
-    texts = split.where(readable).select("file_id", "line_no", *map(field, PAYOUT_HEADER))
-    return texts.withColumns(
-        {
-            "dat_transaction": parse_utc_time("dat_transaction"),
-            "amount_trx": parse_cents("amount_trx"),
-        }
+    def text_of(name: str) -> str:
+        field = f"get(fields, {header.index(name)})"
+        return f"if({field} IN {MISSING_VALUES}, NULL, {field}) AS {name}"
+
+    return (
+        _with_fields(lines, len(header))
+        .where("is_readable")
+        .selectExpr("file_id", "line_no", *map(text_of, PAYOUT_HEADER))
+        .withColumns(
+            {
+                "dat_transaction": parse_utc_time("dat_transaction"),
+                "amount_trx": parse_cents("amount_trx"),
+            }
+        )
     )
 
 
 def rejected_lines(lines: DataFrame, header: Sequence[str] = PAYOUT_HEADER) -> DataFrame:
     """The lines with broken quoting or a wrong number of fields."""
-    split, readable = _split_lines(lines, header)
-    return split.where(~readable).select("file_id", "line_no", "line_text")
+    unreadable = _with_fields(lines, len(header)).where("NOT is_readable")
+    return unreadable.select("file_id", "line_no", "line_text")
 
 
 def _funded_payouts(payouts: DataFrame) -> DataFrame:
@@ -81,14 +91,20 @@ def provider_country_series(payouts: DataFrame) -> DataFrame:
     return _dated_series(payouts, PROVIDER_COUNTRY)
 
 
-def corridor_series(payouts: DataFrame, corridor: Corridor) -> DataFrame:
-    """The series of one corridor, keyed by ``DESTINATION`` and with its holidays."""
+def corridor_series(
+    lines: DataFrame, corridor: Corridor, header: Sequence[str] = PAYOUT_HEADER
+) -> DataFrame:
+    """The series of one corridor from raw lines, keyed by ``DESTINATION`` and with its holidays.
+
+    Lines that do not even mention the country are passed over without being parsed.
+    """
+    mentioning = lines.where(F.col("line_text").contains(corridor.country.replace('"', '""')))
     in_corridor = F.col("cod_provider").isin(*corridor.providers) & (
         F.col("des_dest_ent_country") == corridor.country
     )
-    return _dated_series(payouts.where(in_corridor), DESTINATION)
+    return _dated_series(typed_payouts(mentioning, header).where(in_corridor), DESTINATION)
 
 
-def corridor_history(payouts: DataFrame, corridor: Corridor, calendar: DataFrame) -> DataFrame:
-    """The corridor's series packed for fitting. A corridor is fitted however short it is."""
-    return pack_histories(corridor_series(payouts, corridor), DESTINATION, calendar, MIN_FIT_DAYS)
+def corridor_history(series: DataFrame, calendar: DataFrame) -> DataFrame:
+    """A corridor's series packed for fitting. A corridor is fitted however short it is."""
+    return pack_histories(series, DESTINATION, calendar, MIN_FIT_DAYS)

@@ -6,14 +6,16 @@ are independent of each other: a cash-out belongs to no segment, to one or to se
 """
 
 from collections import defaultdict
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cashtide.functions.columns import sql_literal
+from cashtide.functions.columns import sql_literal, with_columns_once
 from cashtide.sources.schemas import ROUTING_CODES
 
-MAX_INLINE_RULES = 256
+MAX_INLINE_RULES = 500
+_RULES_PER_WORD = 63
 
 # The ledger column that each list of a rule tests.
 RULE_LISTS = {
@@ -53,52 +55,65 @@ class Router:
 
     def _with_matches(self, rows: DataFrame, label: str, name: str) -> DataFrame:
         rows, matches = self._match(rows, label)
-        # Unlike array_compact, array_except keeps the rule tests in generated code.
-        return rows.withColumn(name, F.array_except(matches, self._gap(label))).drop("_matches")
+        # Unlike array_compact, array_except stays in generated code.
+        compact = F.array_except(matches, self._no_match(label))
+        return with_columns_once(rows, **{name: compact}).drop("_matches")
 
-    def _gap(self, label: str) -> Column:
+    def _no_match(self, label: str) -> Column:
         return F.array(F.lit(None).cast(self.rules.schema[label].dataType))
 
     def _match(self, rows: DataFrame, label: str) -> tuple[DataFrame, Column]:
         """The rows, and the sorted array of their rules' distinct labels, possibly with nulls."""
         if self._inline_rules is None:
             joined = _join_matches(rows, self.rules, label)
-            return joined, F.coalesce("_matches", self._gap(label))
+            return joined, F.coalesce("_matches", self._no_match(label))
         if not self._inline_rules:
-            return rows, self._gap(label)
-        return rows, _inline_matches(self._inline_rules, label)
+            return rows, self._no_match(label)
+        return _inline_matches(rows, self._inline_rules, label)
 
 
-def _inline_matches(rules: list[Row], label: str) -> Column:
-    conditions = defaultdict(list)
-    for rule in rules:
-        conditions[rule[label]].append(_rule_condition(rule))
-    slots = (
-        f"if({' OR '.join(conditions[value])}, {sql_literal(value)}, NULL)"
-        for value in sorted(conditions)
-    )
-    return F.expr(f"array({', '.join(slots)})")
-
+def _inline_matches(rows: DataFrame, rules: list[Row], label: str) -> tuple[DataFrame, Column]:
+    """Test all rules at once, with one bit for each.
 
-def _rule_condition(rule: Row) -> str:
-    tests = [
-        _is_one_of(code, rule[allowed])
-        for allowed, code in RULE_LISTS.items()
-        if rule[allowed] is not None
+    Each code looks up the rules that allow it, and those that all five codes allow match. A chain
+    of comparisons per rule would generate a method too long for the JVM to compile quickly.
+    """
+    words = [rules[at : at + _RULES_PER_WORD] for at in range(0, len(rules), _RULES_PER_WORD)]
+    tests = defaultdict(list)
+    for n, word in enumerate(words):
+        for value, bits in _bits_by_value([rule[label]] for rule in word).items():
+            tests[value].append(f"_matches[{n}] & {bits}L != 0")
+    slots = (f"if({' OR '.join(tests[one])}, {sql_literal(one)}, NULL)" for one in sorted(tests))
+    matched = F.expr(f"array({', '.join(map(_matching_bits, words))})")
+    return rows.withColumn("_matches", matched), F.expr(f"array({', '.join(slots)})")
+
+
+def _matching_bits(rules: list[Row]) -> str:
+    """SQL for the bigint whose bit i is set if rule i matches the row."""
+    allowing = [
+        _look_up(code, [rule[allowed] for rule in rules]) for allowed, code in RULE_LISTS.items()
     ]
-    if rule.except_country is not None and rule.except_currency is not None:
-        country = _is_one_of("des_dest_ent_country", [rule.except_country])
-        currency = _is_one_of("cod_dest_acc_currency", [rule.except_currency])
-        tests.append(f"NOT ({country} AND {currency})")
-    return f"({' AND '.join(tests) or 'true'})"
-
-
-def _is_one_of(code: str, values: list[str | None]) -> str:
-    """A test that is never null, so that negating it keeps rows whose code is missing."""
-    literals = [sql_literal(value) for value in values if value is not None]
-    if len(literals) == 1:
-        return f"{code} <=> {literals[0]}"
-    return f"({code} IN ({', '.join(literals)})) IS TRUE" if literals else "false"
+    country = _look_up("des_dest_ent_country", [[rule.except_country] for rule in rules])
+    currency = _look_up("cod_dest_acc_currency", [[rule.except_currency] for rule in rules])
+    return f"{' & '.join(allowing)} & ~({country} & {currency})"
+
+
+def _look_up(code: str, lists: list[list | None]) -> str:
+    """SQL for the bigint whose bit i is set if list i is None or holds the row's code."""
+    untested = sum(1 << i for i, values in enumerate(lists) if values is None)
+    entries = [f"{sql_literal(value)}, {bits}L" for value, bits in _bits_by_value(lists).items()]
+    if not entries:
+        return f"{untested}L"
+    return f"({untested}L | coalesce(try_element_at(map({', '.join(entries)}), {code}), 0L))"
+
+
+def _bits_by_value(lists: Iterable[list | None]) -> dict:
+    bits = defaultdict(int)
+    for i, values in enumerate(lists):
+        for value in values or ():
+            if value is not None:
+                bits[value] |= 1 << i
+    return bits
 
 
 def _join_matches(rows: DataFrame, rules: DataFrame, label: str) -> DataFrame:

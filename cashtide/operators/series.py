@@ -32,17 +32,14 @@ def collapse_daily(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
     return daily.groupBy(*keys, "ds").agg(total("y").alias("y"), F.sum("n_rows").alias("n_rows"))
 
 
-def code_totals(cashouts: DataFrame, *more_keys: str) -> DataFrame:
-    """Daily totals per combination of routing codes.
-
-    Routing these instead of the cash-outs tests the rules once per combination and day.
-    """
-    return daily_totals(cashouts, [*ROUTING_CODES, *more_keys])
+def code_totals(cashouts: DataFrame) -> DataFrame:
+    """Daily totals per combination of routing codes: all that a question about rules needs."""
+    return daily_totals(cashouts, ROUTING_CODES)
 
 
 def segment_series(cashouts: DataFrame, router: Router) -> DataFrame:
     """The series of every segment, registered or not."""
-    return collapse_daily(router.route(code_totals(cashouts)), SEGMENT)
+    return daily_totals(router.route(cashouts), SEGMENT)
 
 
 def wallet_series(cashouts: DataFrame, router: Router) -> DataFrame:

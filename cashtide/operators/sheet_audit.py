@@ -6,9 +6,16 @@ from pyspark.sql import functions as F
 from cashtide.functions.columns import with_columns_once
 from cashtide.functions.dates import month_start, parse_day
 from cashtide.functions.delimited import unescape
-from cashtide.functions.money import is_filled_in, total
+from cashtide.functions.money import is_filled_in, parse_typed_amounts, total
 from cashtide.operators.ordering import with_previous
-from cashtide.operators.sheets import EXPORT_KEYS, EXPORT_ORDER, sheet_cells
+from cashtide.operators.sheets import (
+    EXPORT_KEYS,
+    EXPORT_ORDER,
+    amount_cells,
+    amounts_of,
+    sheet_records,
+    with_amounts,
+)
 from cashtide.settings import Period
 from cashtide.sources.schemas import SHEET_AMOUNTS, SHEET_HEADERS, SHEET_PROVIDERS
 from cashtide.sources.workspace import materialize
@@ -24,31 +31,30 @@ def _amount_name(position: str) -> Column:
 def header_problems(exports: DataFrame) -> DataFrame:
     """The headers of valid exports that are 'missing', 'repeated' or 'unknown'."""
     expected = F.lit(list(SHEET_HEADERS))
-    names = exports.select(
-        "export_id",
-        "sheet_id",
-        F.col("header").alias("found"),
-        F.explode(F.array_union(expected, "header")).alias("name"),
+    repeated = F.expr("filter(header, (name, at) -> array_position(header, name) <= at)")
+    suspects = F.concat(
+        F.array_except(expected, "header"), F.array_except("header", expected), repeated
     )
-    occurrences = F.size("found") - F.size(F.array_remove("found", F.col("name")))
+    occurrences = F.expr("size(header) - size(array_remove(header, name))")
     problem = (
         F.when(~F.array_contains(expected, F.col("name")), "unknown")
         .when(occurrences == 0, "missing")
-        .when(occurrences > 1, "repeated")
+        .otherwise("repeated")
     )
-    return names.select(
+    return exports.withColumn("name", F.explode(F.array_distinct(suspects))).select(
         "export_id",
         "sheet_id",
         unescape("name").alias("header"),
         problem.alias("problem"),
         occurrences.alias("occurrences"),
-    ).where("problem IS NOT NULL")
+    )
 
 
 def rejected_cells(exports: DataFrame) -> DataFrame:
     """The amount cells of valid exports that hold something, but no number."""
+    cells = with_columns_once(sheet_records(exports), cells=amount_cells("record"))
     return (
-        sheet_cells(exports)
+        with_columns_once(cells, amounts=parse_typed_amounts("cells"))
         .selectExpr("*", "posexplode(cells) AS (position, cell)")
         .where(F.expr("amounts[position] IS NULL AND cell != ''") & is_filled_in("cell"))
         .select(
@@ -65,7 +71,7 @@ def total_mismatches(exports: DataFrame) -> DataFrame:
     """The records whose typed total is more than half a cent off the sum of their providers."""
     provider_sum = " + ".join(f"coalesce(amounts[{i + 1}], 0)" for i in range(len(SHEET_PROVIDERS)))
     return (
-        sheet_cells(exports)
+        with_amounts(sheet_records(exports))
         .selectExpr(
             "sheet_id",
             "export_id",
@@ -82,7 +88,7 @@ def total_mismatches(exports: DataFrame) -> DataFrame:
 def provider_amounts(exports: DataFrame) -> DataFrame:
     """One row per filled provider cell: sheet, ``ds`` if the label is a date, provider, amount."""
     return (
-        with_columns_once(sheet_cells(exports), ds=parse_day("date_label"))
+        with_columns_once(with_amounts(sheet_records(exports)), ds=parse_day("date_label"))
         .selectExpr("sheet_id", "ds", "posexplode(amounts) AS (position, amount)")
         .where("position > 0 AND amount IS NOT NULL")
         .select("sheet_id", "ds", _amount_name("position").alias("provider"), "amount")
@@ -134,8 +140,9 @@ def running_balance(
 def version_changes(exports: DataFrame) -> DataFrame:
     """Every amount that differs between a valid export and the sheet's one before it.
 
-    Each export is parsed once. Its records are filed twice, as the new side of its own comparison
-    and as the old side of its successor's, so that one grouping brings both sides together.
+    An export's records are filed twice, as the new side of its own comparison and as the old side
+    of its successor's, so that one grouping brings both sides together. Only records whose text
+    or layout differs are then parsed.
     """
     versions = materialize(exports.select(*EXPORT_KEYS))
     steps = with_previous(versions, ["sheet_id"], EXPORT_ORDER, "export_id", "previous_export_id")
@@ -149,14 +156,14 @@ def version_changes(exports: DataFrame) -> DataFrame:
         .agg(F.collect_list("step").alias("steps"))
     )
     sides = (
-        sheet_cells(exports.join(comparisons, "export_id"))
+        sheet_records(exports.join(comparisons, "export_id"))
         .where("date_label IS NOT NULL")
         .withColumn("step", F.explode("steps"))
         .selectExpr(
             "sheet_id",
             "step.*",
             "date_label",
-            "amounts",
+            "record",
             "if(export_id = step.export_id, row_no, NULL) AS new_row_no",
             "if(export_id = step.export_id, NULL, row_no) AS old_row_no",
         )
@@ -164,13 +171,16 @@ def version_changes(exports: DataFrame) -> DataFrame:
     keys = ["sheet_id", "export_id", "previous_export_id", "date_label"]
     old, new = F.get("old", "position"), F.get("new", "position")
     change_type = F.when(old.isNull(), "set").when(new.isNull(), "cleared").otherwise("changed")
-    return (
+    edited = (
         sides.groupBy(*keys)
         .agg(
-            F.max_by("amounts", "old_row_no").alias("old"),
-            F.max_by("amounts", "new_row_no").alias("new"),
+            F.max_by("record", "old_row_no").alias("old_record"),
+            F.max_by("record", "new_row_no").alias("new_record"),
         )
-        .where("NOT old <=> new")
+        .where("NOT old_record <=> new_record")
+    )
+    return (
+        with_columns_once(edited, old=amounts_of("old_record"), new=amounts_of("new_record"))
         .withColumn("position", F.expr(f"explode(sequence(0, {len(SHEET_AMOUNTS) - 1}))"))
         .where(~old.eqNullSafe(new))
         .select(

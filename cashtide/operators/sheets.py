@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.functions.columns import with_columns_once
-from cashtide.functions.delimited import first_record, split_fields, split_records, unescape
+from cashtide.functions.delimited import field_at, first_record, split_fields, split_records
 from cashtide.functions.money import parse_typed_amounts
 from cashtide.functions.text import blank_to_null
 from cashtide.sources.schemas import SHEET_AMOUNTS, SHEET_HEADERS
@@ -75,32 +75,58 @@ def current_exports(validated: DataFrame) -> DataFrame:
     return newest.select("sheet_id", "export.*")
 
 
-def sheet_cells(exports: DataFrame) -> DataFrame:
-    """One row per data record of valid exports, mapped by each export's own header.
+def sheet_records(exports: DataFrame) -> DataFrame:
+    """One row per data record of valid exports, with ``row_no``, ``date_label`` and ``record``.
 
-    Adds ``row_no``, ``date_label``, and the arrays ``cells`` and ``amounts``: the text and the
-    value under each of ``SHEET_AMOUNTS``. The first of repeated headers counts, and a missing
-    one gives nulls.
+    The record is still unparsed: a struct of its ``text`` and of the ``places`` where its export
+    has each of the ``SHEET_AMOUNTS``. The first of repeated headers counts.
     """
     places = F.transform(
         F.lit(list(SHEET_HEADERS)), lambda name: F.array_position("header", name).cast("int") - 1
     )
-    data_records = F.slice("records", 2, F.size("records"))
-    records = exports.withColumn("places", places).select(
-        "*", F.posexplode(F.transform(data_records, split_fields)).alias("position", "fields")
+    return (
+        exports.withColumn("places", places)
+        .selectExpr("*", "posexplode(records) AS (row_no, text)")
+        .where("row_no > 0")
+        .withColumns(
+            {
+                "date_label": blank_to_null(field_at("text", F.get("places", 0))),
+                "record": F.expr("struct(text, slice(places, 2, size(places)) AS places)"),
+            }
+        )
+        .drop("header", "records", "places", "text")
     )
-    cells = f"transform(slice(places, 2, {len(SHEET_AMOUNTS)}), place -> get(fields, place))"
-    labelled = records.withColumns(
-        {
-            "row_no": F.col("position") + 1,
-            "date_label": blank_to_null(unescape(F.expr("get(fields, places[0])"))),
-            "cells": F.expr(cells),
-        }
-    ).drop("header", "records", "places", "position", "fields")
-    return with_columns_once(labelled, amounts=parse_typed_amounts("cells"))
+
+
+def amount_cells(record: str) -> Column:
+    """The cell of a record under each of the ``SHEET_AMOUNTS``; null if the header is missing."""
+
+    def pick(fields: Column) -> Column:
+        return F.transform(f"{record}.places", lambda place: F.get(fields, place))
+
+    # Passed as the one element of an array, the fields are split once rather than once per place.
+    return F.get(F.transform(F.array(split_fields(f"{record}.text")), pick), 0)
+
+
+def amounts_of(record: str) -> Column:
+    """The value of a record under each of the ``SHEET_AMOUNTS``."""
+    return parse_typed_amounts(amount_cells(record))
+
+
+def with_amounts(records: DataFrame) -> DataFrame:
+    """Add the array ``amounts`` to ``sheet_records``."""
+    return with_columns_once(records, amounts=amounts_of("record"))
+
+
+def with_amount_columns(records: DataFrame) -> DataFrame:
+    """Replace the ``record`` of ``sheet_records`` by one column for each of its amounts."""
+    columns = (f"amounts[{i}] AS {name}" for i, name in enumerate(SHEET_AMOUNTS))
+    return with_amounts(records).selectExpr("* EXCEPT (record, amounts)", *columns)
 
 
 def clean_rows(exports: DataFrame) -> DataFrame:
     """The records of valid exports with the fixed sheet columns."""
-    amounts = (f"amounts[{i}] AS {name}" for i, name in enumerate(SHEET_AMOUNTS))
-    return sheet_cells(exports).selectExpr(*EXPORT_KEYS, "row_no", "date_label", *amounts)
+    records = sheet_records(exports)
+    return with_amount_columns(
+        records.select("export_id", "sheet_id", "row_no", "date_label", "record")
+    )

@@ -34,7 +34,7 @@ def corridor_daily_series(
     spark: SparkSession, data_dir: str, corridor: Corridor = Corridor()
 ) -> DataFrame:
     """The daily payouts of one corridor, Colombia by default, over all its providers."""
-    series = payouts.corridor_series(Inputs(spark, data_dir).payouts, corridor)
+    series = payouts.corridor_series(Inputs(spark, data_dir).payout_lines, corridor)
     return with_month_edge(series).select("ds", "y", "fin_mes")
 
 
@@ -69,8 +69,8 @@ def corridor_raw_forecast(
 ) -> DataFrame:
     """The corridor's horizon with both bounds, before weekends are folded into Fridays."""
     data = Inputs(spark, data_dir)
-    history = payouts.corridor_history(data.payouts, corridor, data.calendar)
-    return forecast_ahead(history, data.calendar, model).select("ds", *FORECAST_COLUMNS)
+    forecast = forecast_ahead(_history(data, corridor), data.calendar, model)
+    return forecast.select("ds", *FORECAST_COLUMNS)
 
 
 def corridor_backtest_days(
@@ -82,8 +82,7 @@ def corridor_backtest_days(
 ) -> DataFrame:
     """The corridor refitted at each cutoff, with the error on each following day."""
     data = Inputs(spark, data_dir)
-    history = payouts.corridor_history(data.payouts, corridor, data.calendar)
-    scored = score_folds(history, data.calendar, folds, model.prior_scale)
+    scored = score_folds(_history(data, corridor), data.calendar, folds, model.prior_scale)
     return scored.select("cutoff", "ds", "y", "yhat", "error_abs", "error_pct")
 
 
@@ -100,6 +99,10 @@ def all_corridors_forecast(
     )
 
 
+def _history(data: Inputs, corridor: Corridor) -> DataFrame:
+    series = payouts.corridor_series(data.payout_lines, corridor)
+    return payouts.corridor_history(series, data.calendar)
+
+
 def _explained(data: Inputs, corridor: Corridor, model: ModelSettings) -> DataFrame:
-    history = payouts.corridor_history(data.payouts, corridor, data.calendar)
-    return explain_and_forecast(history, data.calendar, model)
+    return explain_and_forecast(_history(data, corridor), data.calendar, model)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cashtide.operators import ledger, payouts, series, sheets
 from cashtide.operators.routing import Router
 from cashtide.settings import Period
-from cashtide.sources.tables import read_table, read_text_table
+from cashtide.sources.tables import read_dense_table, read_table
 
 
 class Inputs:
@@ -41,6 +41,10 @@ class Inputs:
     def points(self) -> DataFrame:
         return self.table("forecast_points")
 
+    @cached_property
+    def saved_models(self) -> DataFrame:
+        return read_dense_table(self._spark, self._data_dir, "saved_models", "model_id")
+
     @cached_property
     def cashouts(self) -> DataFrame:
         rows = self.table("wallet_transactions")
@@ -57,7 +61,7 @@ class Inputs:
     @cached_property
     def payout_lines(self) -> DataFrame:
         key = ("file_id", "line_no")
-        return read_text_table(self._spark, self._data_dir, "payout_csv_lines", *key)
+        return read_dense_table(self._spark, self._data_dir, "payout_csv_lines", *key)
 
     @cached_property
     def payouts(self) -> DataFrame:
@@ -65,7 +69,7 @@ class Inputs:
 
     @cached_property
     def exports(self) -> DataFrame:
-        return read_text_table(self._spark, self._data_dir, "sheet_exports", "export_id")
+        return read_dense_table(self._spark, self._data_dir, "sheet_exports", "export_id")
 
     @cached_property
     def valid_exports(self) -> DataFrame:

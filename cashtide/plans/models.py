@@ -90,14 +90,14 @@ def segment_forecast(
 def saved_model_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The horizon of every usable saved model, split into the amounts of its four components."""
     data = Inputs(spark, data_dir)
-    scored = score_saved(data.table("saved_models"), data.calendar)
+    scored = score_saved(data.saved_models, data.calendar)
     return scored.select("model_id", "ds", *COMPONENTS)
 
 
 def saved_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The horizon of every usable saved model with its 80% band, without refitting."""
     data = Inputs(spark, data_dir)
-    scored = floor_forecast(score_saved(data.table("saved_models"), data.calendar))
+    scored = floor_forecast(score_saved(data.saved_models, data.calendar))
     return scored.select("model_id", *WALLET, "ds", *FORECAST_COLUMNS)
 
 

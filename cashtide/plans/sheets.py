@@ -19,7 +19,7 @@ def sheet_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_rows_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every valid export as typed rows with the 27 fixed columns."""
-    return clean_rows(Inputs(spark, data_dir).valid_exports).drop("fetched_at")
+    return clean_rows(Inputs(spark, data_dir).valid_exports)
 
 
 def sheet_table_reload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

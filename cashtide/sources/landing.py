@@ -5,11 +5,15 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from cashtide.sources import schemas
+from cashtide.sources.files import Location
 from cashtide.sources.stored import StoredTable
 from cashtide.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3
 
+# A batch is cut into one file per core, as long as the files do not get smaller than this.
+_SMALLEST_FILE_BYTES = 512 << 10
+
 
 def read_landing(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
@@ -32,7 +36,9 @@ def replay_table(
     folder = table_path(data_dir, name)
     rows = read_table(spark, data_dir, name)
     if len(rows.inputFiles()) < batches:
-        copy = StoredTable(spark, f"{output}/replay", rows_per_file=ceil(rows.count() / batches))
+        worthwhile = ceil(Location(spark, folder).size() / batches / _SMALLEST_FILE_BYTES)
+        files = batches * min(worthwhile, spark.sparkContext.defaultParallelism)
+        copy = StoredTable(spark, f"{output}/replay", rows_per_file=ceil(rows.count() / files))
         if not copy.exists():
             copy.replace(rows)
         (folder,), rows = copy.folders(), copy.read()

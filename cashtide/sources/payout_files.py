@@ -24,26 +24,27 @@ def read_payout_files(
         _without_carriage_return(F.col("value")).alias("line_text"),
     )
     splits = lines.groupBy("file_id", "split_start").agg(
-        F.max("position").alias("last_position"), F.count("*").alias("n_lines")
+        F.count("*").alias("n_lines"),
+        F.min("position").alias("first_position"),
+        F.max("position").alias("last_position"),
+        F.min(F.when(_is_header(header), F.col("position"))).alias("header_position"),
     )
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split_start"))
-    shifts = splits.select(
-        "file_id", "split_start", (last_line_no - F.col("last_position")).alias("shift")
+    complaint = F.concat("file_id", F.lit(f" does not start with the header {','.join(header)}"))
+    shift = F.when(
+        F.expr("split_start > 0 OR header_position = first_position"),
+        last_line_no - F.col("last_position"),
+    ).otherwise(F.raise_error(complaint))
+    return lines.join(splits.withColumn("shift", shift), ["file_id", "split_start"]).selectExpr(
+        "file_id", "position + shift AS line_no", "line_text"
     )
-    numbered = lines.join(shifts, ["file_id", "split_start"]).select(
-        "file_id", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
-    )
-    return numbered.withColumn("line_no", _checked_line_no(header))
 
 
 def _without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _checked_line_no(header: Sequence[str]) -> Column:
-    """The check rides on the line number so that dropping line 1 cannot skip it."""
-    expected = ",".join(header)
-    found = F.regexp_replace("line_text", r'["\s]', "")
-    complaint = F.concat("file_id", F.lit(f" does not start with the header {expected}"))
-    is_wrong = (F.col("line_no") == 1) & (found != expected.replace(" ", ""))
-    return F.when(is_wrong, F.raise_error(complaint)).otherwise(F.col("line_no"))
+def _is_header(header: Sequence[str]) -> Column:
+    """The names may be quoted or padded."""
+    names = ",".join(rf'\s*"?\Q{name}\E"?\s*' for name in header)
+    return F.col("line_text").rlike(rf"\A{names}\z")

@@ -25,18 +25,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_text_table(spark: SparkSession, data_dir: str, name: str, *row_key: str) -> DataFrame:
-    """Read a table of raw text so that parsing it keeps every core busy.
+def read_dense_table(spark: SparkSession, data_dir: str, name: str, *row_key: str) -> DataFrame:
+    """Read a table that takes much work per stored byte, such as raw text, on all cores.
 
-    Text compresses so well that a lot of parsing fits in a few scan tasks. A table too small to
-    give each core a split is dealt out by its row key; a larger one is never shuffled.
+    A table so small that its splits would leave most cores idle is dealt out by its row key. A
+    larger one is never shuffled.
     """
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores:
+    if len(rows.inputFiles()) > cores / 2:
         return rows
-    size = Location(spark, table_path(data_dir, name)).size()
-    return rows.repartition(cores, *row_key) if size < cores * _SMALLEST_SPLIT_BYTES else rows
+    splits = Location(spark, table_path(data_dir, name)).size() / _SMALLEST_SPLIT_BYTES
+    return rows if splits > cores / 2 else rows.repartition(cores, *row_key)
 
 
 def read_source(spark: SparkSession, source: str) -> DataFrame:

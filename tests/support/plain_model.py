@@ -80,14 +80,17 @@ class PlainModel:
         return self._theta_with_signs(signs)
 
     def _theta_with_signs(self, signs: np.ndarray) -> np.ndarray:
-        """The trend bends exactly where the dual has reached its bound."""
+        """The trend bends where the dual is at its bound, unless it then bends the wrong way."""
         used = (self.precision > 0) | (signs != 0)
         x, theta = self.x[:, used], np.zeros(len(signs))
         theta[used] = np.linalg.solve(
             x.T @ x + np.diag(self.precision[used]) * self.sigma**2,
             x.T @ self.y - signs[used] * self.sigma**2 / self.prior_scale,
         )
-        return theta
+        if (theta * signs).min() >= 0:
+            return theta
+        signs[(theta * signs).argmin()] = 0
+        return self._theta_with_signs(signs)
 
     def objective(self, theta: np.ndarray, sigma: float) -> float:
         return (

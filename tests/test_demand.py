@@ -13,6 +13,7 @@ from cashtide.operators.outliers import peel
 from cashtide.operators.routing import Router
 from cashtide.plans import demand
 from cashtide.plans.ledger_sql import MONTH_START, ROUTED, WALLET_SERIES
+from cashtide.sources.schemas import ROUTING_CODES
 from tests.support.compare import assert_same_rows, records, run_sql, tuples
 from tests.support.rows import table
 
@@ -85,6 +86,7 @@ def test_active_wallet_counts_are_close(spark, data_dir):
 def test_sketches_keep_their_accuracy_once_they_are_full(spark):
     n = 1_000_003
     cashouts = spark.range(n, numPartitions=16).selectExpr(
+        *(f"'' AS {code}" for code in ROUTING_CODES),
         "id DIV 2 AS id_wallet",
         "DATE '2025-09-01' + int(id DIV 2 % 28) AS ds",
         f"CAST(id * 7919 % {n} + 1 AS decimal(18,2)) AS amount_trx",

@@ -40,10 +40,14 @@ def colombia_model(data_dir: str) -> PlainModel:
 
 
 def precision(data_dir: str) -> Callable[[dict], float]:
-    """A cent, or seven digits of a segment so large that doubles cannot resolve its cents."""
+    """A cent, but five digits for the made-up segment that pays billions.
+
+    Doubles cannot resolve its cents. Its short folds also have a flat optimum, along which equally
+    good fits differ in the sixth digit.
+    """
     series = plain_inputs.segment_series(data_dir)
-    digits = {key: 1e-7 * max(map(abs, days.values())) for key, days in series.items()}
-    return lambda row: max(CENT, digits[row["segment"]])
+    scales = {key: max(map(abs, days.values())) for key, days in series.items()}
+    return lambda row: CENT if scales[row["segment"]] < 1e9 else 1e-5 * scales[row["segment"]]
 
 
 def pick(row: dict, *names: str) -> dict:
@@ -155,7 +159,7 @@ def test_segment_backtest_metrics(spark, data_dir):
             "days_evaluated": len(scored),
             "folds": len({day["cutoff"] for day in scored}),
         }
-        assert row == pytest.approx(expected, rel=1e-7)
+        assert row == {name: x and pytest.approx(x, rel=1e-7) for name, x in expected.items()}
 
 
 def test_segment_band_coverage(spark, data_dir):

@@ -1,7 +1,7 @@
 import pytest
 
 from cashtide.operators import routing_audit
-from cashtide.operators.routing import Router
+from cashtide.operators.routing import MAX_INLINE_RULES, Router
 from cashtide.plans.inputs import Inputs
 from cashtide.presets import established_registry, established_rules
 from cashtide.sources.schemas import ROUTING_CODES
@@ -39,7 +39,7 @@ EXPECTED_SEGMENTS = {
     (None, None, None, None, None): [],
 }
 
-both_ways = pytest.mark.parametrize("inline_limit", [256, 0], ids=["inline", "joined"])
+both_ways = pytest.mark.parametrize("inline_limit", [MAX_INLINE_RULES, 0], ids=["inline", "joined"])
 
 
 @both_ways
@@ -67,6 +67,21 @@ def test_a_rule_without_lists_takes_all_but_its_exception(spark, inline_limit):
     assert tuples(routed) == [(None, "all"), ("Z", "all")]
 
 
+@both_ways
+def test_many_rules_can_share_and_overlap_segments(spark, inline_limit):
+    rules = [
+        {"rule_id": n, "segment": f"s{n % 70:02}", "providers": [str(n), str(n + 1), "any"]}
+        for n in range(200)
+    ]
+    router = Router(table(spark, "segment_rules", rules), inline_limit)
+    rows = frame(spark, CODES, [(provider,) for provider in ("63", "126", "any")])
+    assert tuples(router.with_segments(rows).select("cod_provider", "segments")) == [
+        ("126", ["s55", "s56"]),
+        ("63", ["s62", "s63"]),
+        ("any", [f"s{n:02}" for n in range(70)]),
+    ]
+
+
 def test_without_rules_nothing_is_routed(spark):
     router = Router(table(spark, "segment_rules", []))
     rows = frame(spark, CODES, [("A", "B", "C", "D", "E")])
