@@ -56,16 +56,13 @@ def fold_rows(series: DataFrame, keys: Sequence[str], folds: Folds) -> DataFrame
     return split.selectExpr(*keys, "cutoff", f"inline(concat({train}, {holdout}))")
 
 
-def backtest_histories(
-    series: DataFrame, keys: Sequence[str], calendar: DataFrame, min_days: int = MIN_FIT_DAYS
-) -> DataFrame:
-    """Packed histories, spread over all shuffle partitions.
+def spread_series(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal series out over all shuffle partitions before they are packed for a backtest.
 
-    Each history becomes many fits. Left to itself, Spark would size the tasks by their few bytes
+    Each series becomes many fits. Left to itself, Spark would size the tasks by their few bytes
     and run the fits on a fraction of the cores. This takes the place of the packing's own shuffle.
     """
-    spread = series.repartition(shuffle_partitions(series.sparkSession), *keys)
-    return pack_histories(spread, keys, calendar, min_days)
+    return series.repartition(shuffle_partitions(series.sparkSession), *keys)
 
 
 def score_folds(
@@ -187,7 +184,7 @@ def compare_holiday_modes(
     keys = ["segment", "holiday_mode"]
     modes = registry.withColumns({mode: registry_countries(mode) for mode in HOLIDAY_MODES})
     variants = modes.unpivot("segment", list(HOLIDAY_MODES), "holiday_mode", "countries")
-    histories = backtest_histories(series.join(variants, "segment"), keys, calendar)
+    histories = pack_histories(spread_series(series.join(variants, "segment"), keys), keys, calendar)
     scored = score_folds(histories, calendar, folds, model.prior_scale)
     errors = scored.select(*keys, "ds", "error_abs").join(
         modes.select("segment", F.col("union").alias("countries")), "segment"

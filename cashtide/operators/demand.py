@@ -119,8 +119,9 @@ def top_wallets(cashouts: DataFrame, router: Router, n: int = 10) -> DataFrame:
         .groupBy("segment", month_start("ds").alias("month_start"), "id_wallet")
         .agg(total("amount_trx").alias("amount"))
     )
+    # Doubles compare far faster than wide decimals, which then only have to settle ties.
     ranking = Window.partitionBy(*month).orderBy(
-        F.isnull("id_wallet"), F.desc("amount"), "id_wallet"
+        F.isnull("id_wallet"), F.col("amount").cast("double").desc(), F.desc("amount"), "id_wallet"
     )
     leaders = wallets.withColumn("wallet_rank", F.row_number().over(ranking)).where(
         (F.col("wallet_rank") <= n) & F.isnotnull("id_wallet")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from cashtide.functions.dates import month_edge
 from cashtide.functions.money import TOTAL
 from cashtide.operators.holidays import with_holiday_names
-from cashtide.operators.series import require_history
 
 WEEKLY_TERMS = ("sin1", "cos1", "sin2", "cos2", "sin3", "cos3")
 REGRESSORS = (*WEEKLY_TERMS, "fin_mes")
@@ -36,11 +35,9 @@ def history_of(*fields: str) -> Column:
     return F.sort_array(F.collect_list(F.struct("ds", "y", *fields))).alias("history")
 
 
-def pack_histories(
-    series: DataFrame, keys: Sequence[str], calendar: DataFrame, min_days: int
-) -> DataFrame:
-    """One row (keys, countries, history) per series with at least ``min_days`` observed days."""
-    days = with_day_features(require_history(series, keys, min_days), calendar)
+def pack_histories(series: DataFrame, keys: Sequence[str], calendar: DataFrame) -> DataFrame:
+    """One row (keys, countries, history) per series, with the features of each day."""
+    days = with_day_features(series, calendar)
     return days.groupBy(*keys).agg(
         F.first("countries").alias("countries"), history_of(*REGRESSORS, "holiday_names")
     )

@@ -8,6 +8,7 @@ from cashtide.operators.features import future_days, observed_and_future_days, p
 from cashtide.operators.fitting import fit_models
 from cashtide.operators.holidays import with_registry_countries
 from cashtide.operators.scoring import floor_forecast, predict
+from cashtide.operators.series import require_history
 from cashtide.settings import ModelSettings
 
 
@@ -19,8 +20,9 @@ def registered_histories(
     model: ModelSettings,
 ) -> DataFrame:
     """The long enough histories in registered segments, each with its segment's holidays."""
-    registered = with_registry_countries(series, registry, model.holiday_mode)
-    return pack_histories(registered, keys, calendar, model.min_history_days)
+    long_enough = require_history(series, keys, model.min_history_days)
+    registered = with_registry_countries(long_enough, registry, model.holiday_mode)
+    return pack_histories(registered, keys, calendar)
 
 
 def forecast_ahead(histories: DataFrame, calendar: DataFrame, model: ModelSettings) -> DataFrame:

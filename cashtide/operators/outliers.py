@@ -6,7 +6,7 @@ from math import sqrt
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -25,31 +25,23 @@ def outlier_days(
 ) -> DataFrame:
     """The days that repeated three-sigma clipping removes from each long enough series.
 
-    ``round_no`` is the pass that removed the day and ``z`` its distance at that time. A window
-    first sets aside the series that have no day near the limit. The others are peeled to the end
-    inside their task, so the number of passes adds no jobs or shuffles.
+    ``round_no`` is the pass that removed the day and ``z`` its distance at that time. Each series
+    is peeled to the end inside its task, so the number of passes adds no jobs or shuffles.
     """
-    whole = Window.partitionBy(*keys)
-    centre = F.avg("y").over(whole)
-    reach = F.greatest(F.max("y").over(whole) - centre, centre - F.min("y").over(whole))
-    near_limit = reach > 0.9 * MAX_DEVIATIONS * F.stddev_samp("y").over(whole)
-    suspects = (
+    ascending = (
         require_history(series, keys, min_days)
-        .withColumn("is_suspect", near_limit)
-        .where("is_suspect")
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("y", "ds"))).alias("days"))
     )
-
     result_type = DataType.fromDDL("array<struct<position: int, round_no: int, z: double>>")
     arrow_type = to_arrow_type(result_type)
 
     @F.arrow_udf(result_type)
     def peel_each(amounts: pa.Array) -> pa.Array:
-        cents = ([int(y * 100) for y in one_series] for one_series in amounts.to_pylist())
-        return pa.array([peel(one_series) for one_series in cents], arrow_type)
+        batch = amounts.to_numpy(zero_copy_only=False)
+        return pa.array([peel([int(y * 100) for y in one]) for one in batch], arrow_type)
 
-    removed = suspects.select(*keys, "days", F.inline(peel_each("days.y")))
+    removed = ascending.select(*keys, "days", F.inline(peel_each("days.y")))
     return removed.selectExpr(
         *keys, "days[position].ds AS ds", "days[position].y AS y", "round_no", "z"
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.functions.columns import with_columns_once
@@ -11,7 +11,7 @@ from cashtide.functions.delimited import is_record, split_fields, unescape
 from cashtide.functions.money import parse_cents
 from cashtide.operators.features import pack_histories
 from cashtide.operators.holidays import destination_countries
-from cashtide.operators.series import daily_totals, require_unique_days
+from cashtide.operators.series import daily_totals, require_history, require_unique_days
 from cashtide.presets import BANK, CRYPTO, Corridor
 from cashtide.settings import MIN_FIT_DAYS
 from cashtide.sources.schemas import PAYOUT_HEADER
@@ -107,4 +107,4 @@ def corridor_series(
 
 def corridor_history(series: DataFrame, calendar: DataFrame) -> DataFrame:
     """A corridor's series packed for fitting. A corridor is fitted however short it is."""
-    return pack_histories(series, DESTINATION, calendar, MIN_FIT_DAYS)
+    return pack_histories(require_history(series, DESTINATION, MIN_FIT_DAYS), DESTINATION, calendar)

@@ -8,14 +8,14 @@ are independent of each other: a cash-out belongs to no segment, to one or to se
 from collections import defaultdict
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cashtide.functions.columns import sql_literal, with_columns_once
 from cashtide.sources.schemas import ROUTING_CODES
 
 MAX_INLINE_RULES = 500
-_RULES_PER_WORD = 63
+_WORD_BITS = 63
 
 # The ledger column that each list of a rule tests.
 RULE_LISTS = {
@@ -41,9 +41,13 @@ class Router:
 
     def route(self, rows: DataFrame) -> DataFrame:
         """One row per input row and ``segment`` that it belongs to."""
-        rows, matches = self._match(rows, "segment")
-        routed = rows.withColumn("segment", F.explode(matches))
-        return routed.where("segment IS NOT NULL").drop("_matches")
+        if self._inline_rules is None:
+            joined = self.with_segments(rows)
+            return joined.withColumn("segment", F.explode("segments")).drop("segments")
+        tested, candidates, is_hit = self._test_inline(rows, "segment")
+        # Filtering after the explode, not in a lambda before it, keeps all of it in generated code.
+        hits = tested.selectExpr("*", f"explode({candidates}) AS _candidate").where(is_hit)
+        return hits.select(*rows.columns, F.col("_candidate.label").alias("segment"))
 
     def with_segments(self, rows: DataFrame) -> DataFrame:
         """Add ``segments``: those that the row belongs to, in ascending order."""
@@ -54,42 +58,43 @@ class Router:
         return self._with_matches(rows, "rule_id", "rule_ids")
 
     def _with_matches(self, rows: DataFrame, label: str, name: str) -> DataFrame:
-        rows, matches = self._match(rows, label)
-        # Unlike array_compact, array_except stays in generated code.
-        compact = F.array_except(matches, self._no_match(label))
-        return with_columns_once(rows, **{name: compact}).drop("_matches")
-
-    def _no_match(self, label: str) -> Column:
-        return F.array(F.lit(None).cast(self.rules.schema[label].dataType))
-
-    def _match(self, rows: DataFrame, label: str) -> tuple[DataFrame, Column]:
-        """The rows, and the sorted array of their rules' distinct labels, possibly with nulls."""
         if self._inline_rules is None:
-            joined = _join_matches(rows, self.rules, label)
-            return joined, F.coalesce("_matches", self._no_match(label))
-        if not self._inline_rules:
-            return rows, self._no_match(label)
-        return _inline_matches(rows, self._inline_rules, label)
+            return _join_matches(rows, self.rules, label, name)
+        tested, candidates, is_hit = self._test_inline(rows, label)
+        labels = F.expr(f"filter({candidates}, _candidate -> {is_hit}).label")
+        return with_columns_once(tested, **{name: labels}).select(*rows.columns, name)
+
+    def _test_inline(self, rows: DataFrame, label: str) -> tuple[DataFrame, str, str]:
+        """Add columns with one bit for each rule that matches the row.
+
+        Also returns SQL for the sorted array of all values of the rules' ``label`` column, each
+        with the bits of its own rules, and SQL for whether such a ``_candidate`` was hit.
+        """
+        rules = self._inline_rules
+        words = {
+            f"_rules_from_{at}": rules[at : at + _WORD_BITS]
+            for at in range(0, len(rules) or 1, _WORD_BITS)
+        }
+        owned = [_bits_by_value([rule[label]] for rule in word) for word in words.values()]
+        candidates = ", ".join(
+            f"({sql_literal(value)}, {', '.join(sql_literal(bits[value]) for bits in owned)})"
+            for value in sorted({rule[label] for rule in rules})
+        )
+        fields = [f"label {dict(self.rules.dtypes)[label]}", *(f"{name} bigint" for name in words)]
+        hits = (f"{_matching_bits(word)} AS {name}" for name, word in words.items())
+        return (
+            rows.selectExpr("*", *hits),
+            f"CAST(array({candidates}) AS array<struct<{', '.join(fields)}>>)",
+            " OR ".join(f"{name} & _candidate.{name} != 0" for name in words),
+        )
 
 
-def _inline_matches(rows: DataFrame, rules: list[Row], label: str) -> tuple[DataFrame, Column]:
-    """Test all rules at once, with one bit for each.
+def _matching_bits(rules: list[Row]) -> str:
+    """SQL for the bigint whose bit i is set if rule i matches the row.
 
     Each code looks up the rules that allow it, and those that all five codes allow match. A chain
-    of comparisons per rule would generate a method too long for the JVM to compile quickly.
+    of comparisons per rule would generate a method that the JVM is very slow to compile.
     """
-    words = [rules[at : at + _RULES_PER_WORD] for at in range(0, len(rules), _RULES_PER_WORD)]
-    tests = defaultdict(list)
-    for n, word in enumerate(words):
-        for value, bits in _bits_by_value([rule[label]] for rule in word).items():
-            tests[value].append(f"_matches[{n}] & {bits}L != 0")
-    slots = (f"if({' OR '.join(tests[one])}, {sql_literal(one)}, NULL)" for one in sorted(tests))
-    matched = F.expr(f"array({', '.join(map(_matching_bits, words))})")
-    return rows.withColumn("_matches", matched), F.expr(f"array({', '.join(slots)})")
-
-
-def _matching_bits(rules: list[Row]) -> str:
-    """SQL for the bigint whose bit i is set if rule i matches the row."""
     allowing = [
         _look_up(code, [rule[allowed] for rule in rules]) for allowed, code in RULE_LISTS.items()
     ]
@@ -116,8 +121,8 @@ def _bits_by_value(lists: Iterable[list | None]) -> dict:
     return bits
 
 
-def _join_matches(rows: DataFrame, rules: DataFrame, label: str) -> DataFrame:
-    """Add ``_matches`` without fetching the rules.
+def _join_matches(rows: DataFrame, rules: DataFrame, label: str, name: str) -> DataFrame:
+    """Add ``name``, the sorted ``label`` values of the matching rules, without fetching them.
 
     Each rule is filed under the values of its first list, so a code combination meets only the
     rules that one of its own codes points to, and those that have no list at all.
@@ -149,6 +154,7 @@ def _join_matches(rows: DataFrame, rules: DataFrame, label: str) -> DataFrame:
         .join(filed, "entry")
         .where(f"{allows} AND {excepts} IS NOT TRUE")
         .groupBy("_codes")
-        .agg(F.sort_array(F.collect_set(label)).alias("_matches"))
+        .agg(F.sort_array(F.collect_set(label)).alias(name))
     )
-    return coded.join(matches, "_codes", "left").drop("_codes")
+    joined = coded.join(matches, "_codes", "left").drop("_codes")
+    return joined.withColumn(name, F.coalesce(name, F.array()))

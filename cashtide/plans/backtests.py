@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashtide.operators import backtest
+from cashtide.operators.features import pack_histories
+from cashtide.operators.forecasting import registered_histories
 from cashtide.operators.holidays import with_registry_countries
 from cashtide.operators.scoring import FORECAST_COLUMNS
 from cashtide.operators.series import SEGMENT, WALLET
@@ -67,8 +69,8 @@ def wallet_backtest_metrics(
     """For each wallet and segment, whether a model of its own beats its plain average."""
     data = Inputs(spark, data_dir, period)
     min_days = model.min_history_days
-    series = with_registry_countries(data.wallet_series, data.registry, model.holiday_mode)
-    histories = backtest.backtest_histories(series, WALLET, data.calendar, min_days)
+    series = backtest.spread_series(data.wallet_series, WALLET)
+    histories = registered_histories(series, WALLET, data.registry, data.calendar, model)
     scored = backtest.score_folds(histories, data.calendar, folds, model.prior_scale, min_days)
     return backtest.model_against_mean(scored, WALLET)
 
@@ -101,5 +103,6 @@ def holiday_mode_comparison(
 
 
 def _histories(data: Inputs, model: ModelSettings) -> DataFrame:
+    """Registered segments are backtested however short they are."""
     series = with_registry_countries(data.segment_series, data.registry, model.holiday_mode)
-    return backtest.backtest_histories(series, SEGMENT, data.calendar)
+    return pack_histories(backtest.spread_series(series, SEGMENT), SEGMENT, data.calendar)

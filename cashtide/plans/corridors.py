@@ -8,7 +8,7 @@ from cashtide.operators.backtest import score_folds
 from cashtide.operators.features import pack_histories
 from cashtide.operators.forecasting import explain_and_forecast, forecast_ahead
 from cashtide.operators.scoring import COMPONENTS, FORECAST_COLUMNS, floor_forecast
-from cashtide.operators.series import with_month_edge
+from cashtide.operators.series import require_history, with_month_edge
 from cashtide.plans.inputs import Inputs
 from cashtide.presets import Corridor
 from cashtide.settings import Folds, ModelSettings
@@ -93,7 +93,8 @@ def all_corridors_forecast(
     data = Inputs(spark, data_dir)
     keys = payouts.PROVIDER_COUNTRY
     series = payouts.provider_country_series(data.payouts)
-    histories = pack_histories(series, keys, data.calendar, model.min_history_days)
+    long_enough = require_history(series, keys, model.min_history_days)
+    histories = pack_histories(long_enough, keys, data.calendar)
     return forecast_ahead(histories, data.calendar, model).selectExpr(
         *keys, "ds", "n_days AS observed_days", *FORECAST_COLUMNS
     )

@@ -10,18 +10,14 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self.path = str(path).rstrip("/")
+        self.path = path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.path}/{name}")
-
-    def names(self) -> list[str]:
-        """The entries of a folder in sorted order; none if it does not exist."""
-        if not self._fs.exists(self._hadoop_path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._hadoop_path))
+    def last_match(self) -> "Location | None":
+        """For a path with wildcards, the matching file whose name sorts last."""
+        matches = self._fs.globStatus(self._hadoop_path)
+        return Location(self._spark, matches[-1].getPath().toString()) if matches else None
 
     def size(self) -> int:
         """The bytes in a file, or in all files below a folder."""

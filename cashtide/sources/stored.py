@@ -15,6 +15,7 @@ storage's own retention policy. A table has one writer at a time and any number
 
 import json
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,37 +25,29 @@ from pyspark.sql.types import StructType
 from cashtide.session import shuffle_partitions
 from cashtide.sources.files import Location
 
-# Upserts pile up as separate folders until there are this many, and are then rewritten as one.
-MAX_UPSERT_FOLDERS = 32
+# Whenever this many folders of one generation have piled up, they are rewritten as one of the
+# next. A stream's table thus keeps few folders, and each row is rewritten only a few times.
+FOLDERS_PER_MERGE = 32
 
 _WRITE = "write"
 _IS_ROW = "is_row"
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true", "escape": '"', "multiLine": "true"}}
 
 
+@dataclass(frozen=True)
 class StoredTable:
-    """A table in a folder. The remaining arguments say how writes are laid out.
+    """A table in a folder. The fields after ``path`` say how writes are laid out.
 
     With ``sort_by``, the files of a partition follow each other in that order, and all tasks get
     an even share of the rows however large one partition is.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-        sort_by: Sequence[str] = (),
-        rows_per_file: int = 0,
-    ):
-        self.path = str(path).rstrip("/")
-        self._spark = spark
-        self._partition_by = list(partition_by)
-        self._format = file_format
-        self._sort_by = list(sort_by)
-        self._options = {**_FORMAT_OPTIONS[file_format], "maxRecordsPerFile": rows_per_file}
-        self._manifests = Location(spark, f"{self.path}/_manifests")
+    spark: SparkSession
+    path: str
+    partition_by: Sequence[str] = ()
+    file_format: str = "parquet"
+    sort_by: Sequence[str] = ()
+    rows_per_file: int = 0
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -73,27 +66,16 @@ class StoredTable:
         manifest = self._manifest()
         if not manifest["folders"]:
             raise FileNotFoundError(f"no finished write in {self.path}")
-        columns = StructType.fromJson(manifest["schema"]).fieldNames()
-        rows = self._spark.read.load(
-            [f"{self.path}/{name}" for name in manifest["folders"]],
-            manifest["format"],
-            StructType.fromJson(manifest["schema"]).add(_WRITE, "string"),
-            basePath=self.path,
-            **_FORMAT_OPTIONS[manifest["format"]],
-        )
-        if not manifest["keys"]:
-            return rows.select(columns)
-        if len(manifest["folders"]) > 1:
-            rows = _newest_write_per_key(rows, manifest["keys"])
-        return rows.where(_IS_ROW).select(columns).drop(_IS_ROW)
+        rows = self._load(manifest, list(manifest["folders"]))
+        return rows.where(_IS_ROW).drop(_IS_ROW) if manifest["keys"] else rows
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> "StoredTable":
         """Make these rows the whole table. The notes take effect in the same step."""
-        return self._write(rows, self._manifest(), kept=[], notes=notes)
+        self._write(rows, {**self._manifest(), "folders": {}, "keys": [], "notes": notes or {}})
+        return self
 
     def append(self, rows: DataFrame) -> "StoredTable":
-        before = self._manifest()
-        return self._write(rows, before, kept=before["folders"])
+        return self._add(rows, keys=[])
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None
@@ -102,50 +84,71 @@ class StoredTable:
 
         Keys listed in ``replaced`` lose their stored rows even if ``rows`` has none for them.
         """
-        before = self._manifest()
-        if len(before["folders"]) >= MAX_UPSERT_FOLDERS:
-            self._write(self.read().withColumn(_IS_ROW, F.lit(True)), before, kept=[], keys=keys)
-            before = self._manifest()
         change = rows.withColumn(_IS_ROW, F.lit(True))
         if replaced is not None:
             markers = replaced.select(*keys, F.lit(False).alias(_IS_ROW))
             change = change.unionByName(markers, allowMissingColumns=True)
-        return self._write(change, before, kept=before["folders"], keys=keys)
+        return self._add(change, list(keys))
+
+    def _add(self, rows: DataFrame, keys: list[str]) -> "StoredTable":
+        manifest = self._manifest()
+        if manifest["folders"] and manifest["keys"] != keys:
+            raise ValueError(f"{self.path} has the keys {manifest['keys']}, not {keys}")
+        generation = 0
+        while True:
+            manifest = self._write(rows, {**manifest, "keys": keys}, generation)
+            pile = [name for name, its in manifest["folders"].items() if its == generation]
+            if len(pile) < FOLDERS_PER_MERGE:
+                return self
+            rows = self._load(manifest, pile)
+            for name in pile:
+                del manifest["folders"][name]
+            generation += 1
 
     def _manifest(self) -> dict:
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        if not names:
-            return {"version": 0, "folders": [], "notes": {}}
-        return json.loads((self._manifests / names[-1]).read_text())
-
-    def _write(
-        self,
-        rows: DataFrame,
-        before: dict,
-        kept: list[str],
-        keys: Sequence[str] = (),
-        notes: Mapping | None = None,
-    ) -> "StoredTable":
-        if kept and before["keys"] != list(keys):
-            raise ValueError(f"{self.path} has the keys {before['keys']}, not {list(keys)}")
-        version = before["version"] + 1
+        newest = Location(self.spark, f"{self.path}/_manifests/*.json").last_match()
+        if newest is None:
+            return {"version": 0, "folders": {}, "notes": {}}
+        return json.loads(newest.read_text())
+
+    def _load(self, manifest: dict, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"])
+        columns = schema.fieldNames()
+        rows = self.spark.read.load(
+            [f"{self.path}/{name}" for name in folders],
+            manifest["format"],
+            schema.add(_WRITE, "string"),
+            basePath=self.path,
+            **_FORMAT_OPTIONS[manifest["format"]],
+        )
+        if manifest["keys"] and len(folders) > 1:
+            rows = _newest_write_per_key(rows, manifest["keys"])
+        return rows.select(columns)
+
+    def _write(self, rows: DataFrame, base: dict, generation: int = 0) -> dict:
+        """Write a folder, then publish and return ``base`` with that folder added."""
+        version = base["version"] + 1
         folder = f"{_WRITE}={version:08d}-{uuid4().hex[:8]}"
-        if self._sort_by:
-            order = [*self._partition_by, *self._sort_by]
-            rows = rows.repartitionByRange(shuffle_partitions(self._spark), *order)
+        if self.sort_by:
+            order = [*self.partition_by, *self.sort_by]
+            rows = rows.repartitionByRange(shuffle_partitions(self.spark), *order)
             rows = rows.sortWithinPartitions(*order)
-        writer = rows.write.format(self._format).options(**self._options)
-        writer.partitionBy(*self._partition_by).save(f"{self.path}/{folder}")
+        rows.write.partitionBy(*self.partition_by).save(
+            f"{self.path}/{folder}",
+            self.file_format,
+            maxRecordsPerFile=self.rows_per_file,
+            **_FORMAT_OPTIONS[self.file_format],
+        )
         manifest = {
+            **base,
             "version": version,
-            "folders": [*kept, folder],
-            "keys": list(keys),
-            "notes": dict(notes or {}),
-            "format": self._format,
+            "folders": {**base["folders"], folder: generation},
+            "format": self.file_format,
             "schema": rows.schema.jsonValue(),
         }
-        (self._manifests / f"{version:08d}.json").create_text(json.dumps(manifest))
-        return self
+        file = Location(self.spark, f"{self.path}/_manifests/{version:08d}.json")
+        file.create_text(json.dumps(manifest))
+        return manifest
 
 
 def _newest_write_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

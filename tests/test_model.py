@@ -48,7 +48,7 @@ def series(spark):
 
 
 def test_a_known_signal_is_recovered_with_a_fair_band(series, calendar):
-    histories = pack_histories(series, KEY, calendar, 30)
+    histories = pack_histories(series, KEY, calendar)
     fit = explain_and_forecast(histories, calendar, ModelSettings())
     rows = records(fit.select("ds", "y", "holidays", "month_edge", *FORECAST_COLUMNS))
     assert max(abs(row["yhat"] - signal((row["ds"] - DAYS[0]).days)) for row in rows) < 30
@@ -60,7 +60,7 @@ def test_a_known_signal_is_recovered_with_a_fair_band(series, calendar):
 
 def test_row_order_and_neighbours_do_not_change_a_forecast(series, calendar):
     def first_forecast(rows):
-        forecast = forecast_ahead(pack_histories(rows, KEY, calendar, 30), calendar, ModelSettings())
+        forecast = forecast_ahead(pack_histories(rows, KEY, calendar), calendar, ModelSettings())
         return [row for row in tuples(forecast.select("name", "ds", "yhat_upper")) if row[0] == 0]
 
     alone = series.where("name = 0").repartition(5).sortWithinPartitions(F.hash("ds"))
@@ -71,7 +71,7 @@ def test_nothing_after_a_cutoff_reaches_its_fold(series, calendar):
     cutoff = day("2025-09-29")
 
     def predictions(rows):
-        histories = pack_histories(rows, KEY, calendar, 2)
+        histories = pack_histories(rows, KEY, calendar)
         scored = score_folds(histories, calendar, Folds(cutoff, cutoff), 0.03)
         return tuples(scored.select("name", "ds", "yhat", "training_mean"))
 
@@ -80,7 +80,7 @@ def test_nothing_after_a_cutoff_reaches_its_fold(series, calendar):
 
 
 def test_stored_models_score_as_they_did_when_fitted(series, calendar, tmp_path, set_conf):
-    histories = pack_histories(series, KEY, calendar, 30)
+    histories = pack_histories(series, KEY, calendar)
     columns = ["name", "ds", *FORECAST_COLUMNS]
     direct = records(forecast_ahead(histories, calendar, ModelSettings()).select(columns))
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 3)

@@ -40,10 +40,10 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, rows):
 
 
 @pytest.mark.parametrize("partition_by", [[], ["key"]])
-def test_upserts_replace_whole_keys_and_survive_compaction(
+def test_upserts_replace_whole_keys_and_survive_merging(
     spark, tmp_path, rows, monkeypatch, partition_by
 ):
-    monkeypatch.setattr(stored, "MAX_UPSERT_FOLDERS", 3)
+    monkeypatch.setattr(stored, "FOLDERS_PER_MERGE", 3)
     table = StoredTable(spark, tmp_path, partition_by)
     table.upsert(rows((1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")), ["key"])
     table.upsert(rows((1, "f"), (None, "g")), ["key"])
@@ -54,6 +54,19 @@ def test_upserts_replace_whole_keys_and_survive_compaction(
     assert len(table.folders()) == 2
 
 
+def test_merging_keeps_few_folders_all_appended_rows_and_old_removals(
+    spark, tmp_path, rows, monkeypatch
+):
+    monkeypatch.setattr(stored, "FOLDERS_PER_MERGE", 2)
+    log, latest = StoredTable(spark, tmp_path / "log"), StoredTable(spark, tmp_path / "latest")
+    for n in range(1, 8):
+        log.append(rows((n, "a")))
+        latest.upsert(rows((n, "a")), ["key"], replaced=rows((n - 1, None)))
+        assert len(log.folders()) == len(latest.folders()) == n.bit_count()
+        assert tuples(latest.read()) == [(n, "a")]
+    assert tuples(log.read()) == [(n, "a") for n in range(1, 8)]
+
+
 def test_the_keys_of_a_table_cannot_change_midway(spark, tmp_path, rows):
     table = StoredTable(spark, tmp_path).upsert(rows((1, "a")), ["key"])
     with pytest.raises(ValueError, match="has the keys"):
@@ -61,7 +74,7 @@ def test_the_keys_of_a_table_cannot_change_midway(spark, tmp_path, rows):
 
 
 def test_a_file_is_never_created_over_another(spark, tmp_path):
-    file = Location(spark, tmp_path) / "note"
+    file = Location(spark, str(tmp_path / "note"))
     file.create_text("é")
     with pytest.raises(FileExistsError):
         file.create_text("other")
