@@ -26,7 +26,7 @@ from cashtide.settings import HOLIDAY_MODES, Folds, ModelSettings, Period
 from cashtide.sources import schemas
 from cashtide.sources.landing import read_landing
 from cashtide.sources.ledger import FORECAST_COLUMNS, LedgerSource, WarehouseTable, read_ledger
-from cashtide.sources.payout_files import read_payout_files
+from cashtide.sources.payout_files import read_numbered_payout_files
 from cashtide.sources.sheet_files import read_sheet_exports
 from cashtide.sources.stored import StoredTable
 from cashtide.sources.tables import conform, read_source, read_table
@@ -150,7 +150,7 @@ def corridor_backtest(spark: SparkSession, args: Namespace) -> None:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load CSV payout exports into a typed table and a quarantine."""
-    lines = read_payout_files(spark, args.csv_folder, args.header)
+    lines = read_numbered_payout_files(spark, args.csv_folder, args.header)
     payouts, quarantine = ingest_payouts(lines, args.output, args.header)
     print(f"loaded {payouts.read().count()} lines and set aside {quarantine.read().count()}")
 

@@ -51,7 +51,7 @@ def split_fields(record: ColumnOrName) -> Column:
 
 
 def field_at(record: ColumnOrName, index: Column) -> Column:
-    """The text of one field, counted from 0, without splitting the rest. Null for a negative index."""
+    """The text of the field at an index from 0, without splitting the rest; null below 0."""
     pattern = F.concat(
         F.lit(rf"\A(?:{_FIELD},){{"), index.cast("string"), F.lit(f"}}+{_FIELD_CONTENT}")
     )

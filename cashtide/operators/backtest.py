@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cashtide.functions.columns import with_columns_once
 from cashtide.functions.money import ratio
 from cashtide.operators import accuracy
 from cashtide.operators.features import history_of, observed_days, pack_histories
@@ -24,23 +25,21 @@ def split_folds(histories: DataFrame, folds: Folds, min_days: int = MIN_FIT_DAYS
     ``holdout`` has the observed days of the horizon after the cutoff. Folds without any, or with
     fewer than ``min_days`` to train on, are dropped.
     """
-    parts = {
-        "history": F.expr("filter(history, day -> day.ds <= cutoff)"),
-        "holdout": F.expr(
-            f"filter(history, day -> datediff(day.ds, cutoff) BETWEEN 1 AND {folds.horizon_days})"
-        ),
-    }
-    return (
-        histories.withColumn("cutoff", F.explode(F.lit(folds.cutoffs)))
-        .where(f"get(history, {min_days - 1}).ds <= cutoff")
-        .withColumns(parts)
-        .where("size(holdout) > 0")
+    trainable = histories.withColumn("cutoff", F.explode(F.lit(folds.cutoffs))).where(
+        f"get(history, {min_days - 1}).ds <= cutoff"
+    )
+    in_horizon = f"datediff(day.ds, cutoff) BETWEEN 1 AND {folds.horizon_days}"
+    split = with_columns_once(
+        trainable.withColumnRenamed("history", "all_days"),
+        history=F.expr("filter(all_days, day -> day.ds <= cutoff)"),
+        holdout=F.expr(f"filter(all_days, day -> {in_horizon})"),
     )
+    return split.drop("all_days").where("size(holdout) > 0")
 
 
 def _within_forecast(folds: Folds) -> str:
     """A forecast starts after the last training day, so it can end before the holdout does."""
-    return f"datediff(day.ds, try_element_at(history, -1).ds) <= {folds.horizon_days}"
+    return f"datediff(day.ds, element_at(history, -1).ds) <= {folds.horizon_days}"
 
 
 def fold_rows(series: DataFrame, keys: Sequence[str], folds: Folds) -> DataFrame:
@@ -179,13 +178,13 @@ def compare_holiday_modes(
 ) -> DataFrame:
     """Backtest every registered segment under each of the ``HOLIDAY_MODES``.
 
-    All modes are judged on the same holiday days: those of any country that the segment lists.
+    All modes are compared on the same holiday days: those of any country that the segment lists.
     """
     keys = ["segment", "holiday_mode"]
     modes = registry.withColumns({mode: registry_countries(mode) for mode in HOLIDAY_MODES})
     variants = modes.unpivot("segment", list(HOLIDAY_MODES), "holiday_mode", "countries")
-    histories = pack_histories(spread_series(series.join(variants, "segment"), keys), keys, calendar)
-    scored = score_folds(histories, calendar, folds, model.prior_scale)
+    copies = spread_series(series.join(variants, "segment"), keys)
+    scored = score_folds(pack_histories(copies, keys, calendar), calendar, folds, model.prior_scale)
     errors = scored.select(*keys, "ds", "error_abs").join(
         modes.select("segment", F.col("union").alias("countries")), "segment"
     )

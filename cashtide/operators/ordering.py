@@ -21,7 +21,7 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str
 ) -> DataFrame:
-    """Add ``name``: the ``column`` of the group's previous row. Neither it nor a key may be null."""
+    """Add ``name``: the ``column`` of the group's previous row. No key or value may be null."""
     sliced = _in_slices(rows, keys, order)
     part = [*keys, "_slice"]
     ends = sliced.groupBy(*part).agg(F.max_by(column, F.struct(*order)).alias("_last"))

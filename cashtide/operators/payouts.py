@@ -33,7 +33,8 @@ def _with_fields(lines: DataFrame, width: int) -> DataFrame:
     )
     tidied = F.transform(split_fields(line), lambda field: F.btrim(unescape(field), F.lit(" \t")))
     fields = F.when(is_plain, F.split(line, ",")).when(is_record(line, width), tidied)
-    split = with_columns_once(lines.where("line_no != 1 AND line_text != ''"), fields=fields)
+    data = lines.where("line_no IS DISTINCT FROM 1 AND line_text != ''")
+    split = with_columns_once(data, fields=fields)
     return split.withColumn("is_readable", F.size("fields").eqNullSafe(width))
 
 

@@ -99,7 +99,7 @@ def first_days(series: DataFrame, keys: Sequence[str], n: int, position: str) ->
 
 def last_days(series: DataFrame, keys: Sequence[str], n: int, position: str) -> DataFrame:
     """The latest ``n`` rows of each series, numbered from 1 in day order in ``position``."""
-    whole_series = Window.partitionBy(*keys)
-    skipped = F.greatest(F.count("*").over(whole_series) - n, F.lit(0)).cast("int")
-    number = F.row_number().over(whole_series.orderBy("ds")) - skipped
-    return series.withColumn(position, number).where(F.col(position) >= 1)
+    newest = Window.partitionBy(*keys).orderBy(F.desc("ds"))
+    kept = series.withColumn(position, F.row_number().over(newest)).where(f"{position} <= {n}")
+    n_kept = F.max(position).over(Window.partitionBy(*keys))
+    return kept.withColumn(position, n_kept + 1 - F.col(position))

@@ -44,8 +44,8 @@ def validate_exports(exports: DataFrame, marker_lines: int = MARKER_LINES) -> Da
         .when(surplus < 0, "too_few_fields")
         .otherwise("too_many_fields")
     )
-    judged = with_columns_once(parsed, last_record=last_record).withColumn("outcome", outcome)
-    return judged.selectExpr(
+    checked = with_columns_once(parsed, last_record=last_record).withColumn("outcome", outcome)
+    return checked.selectExpr(
         *EXPORT_KEYS,
         "outcome",
         "if(outcome != 'ok' AND size(records) > 0, size(records) - 1, NULL) AS bad_row_no",

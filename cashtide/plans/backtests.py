@@ -95,7 +95,7 @@ def holiday_mode_comparison(
     folds: Folds = Folds(),
     model: ModelSettings = ModelSettings(),
 ) -> DataFrame:
-    """Each segment's backtest errors with the holidays of all, the last or none of its countries."""
+    """Each segment's errors with the holidays of all, the last or none of its countries."""
     data = Inputs(spark, data_dir, period)
     return backtest.compare_holiday_modes(
         data.segment_series, data.registry, data.calendar, folds, model

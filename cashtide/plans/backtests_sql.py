@@ -22,7 +22,8 @@ recent AS (
     SELECT segment, cutoff, avg(y) AS any_day FROM fold_rows WHERE role = 'train' GROUP BY ALL
 ), misses AS (
     SELECT segment, cutoff, y, abs(y - coalesce(same_weekday, any_day)) AS miss
-    FROM fold_rows JOIN overall USING (segment, cutoff) LEFT JOIN recent USING (segment, cutoff, dow)
+    FROM fold_rows JOIN overall USING (segment, cutoff)
+    LEFT JOIN recent USING (segment, cutoff, dow)
     WHERE scored
 )
 SELECT segment, cutoff, count(*) AS days_evaluated, avg(miss) AS mae, sqrt(avg(miss ^ 2)) AS rmse,

@@ -22,7 +22,8 @@ WITH lines AS (
     FROM lines
 )
 SELECT file_id, line_no, if(is_ok, 'ok', 'rejected') AS status,
-       CASE WHEN f[1] >= '0001' AND strftime(TRY_CAST(f[1] AS timestamp), '%Y-%m-%d %H:%M:%S') = f[1]
+       CASE WHEN f[1] >= '0001'
+                 AND strftime(TRY_CAST(f[1] AS timestamp), '%Y-%m-%d %H:%M:%S') = f[1]
             THEN TRY_CAST(f[1] AS timestamptz) END AS dat_transaction,
        CASE WHEN regexp_full_match(f[2], '{NUMBER}')
             THEN TRY_CAST(f[2] AS decimal(18,2)) END AS amount_trx,

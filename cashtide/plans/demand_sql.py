@@ -26,11 +26,13 @@ PEAK_CASH_NEED = f"""
 WITH series AS MATERIALIZED ({SEGMENT_DAILY_SERIES}), spans AS (
     SELECT starts.segment, window_days, sum(y) AS peak_amount, start_ds, count(*) AS active_days
     FROM (SELECT segment, ds AS start_ds, unnest([1, 3, 7, 14]) AS window_days FROM series) starts
-    JOIN series ON series.segment = starts.segment AND ds >= start_ds AND ds < start_ds + window_days
+    JOIN series ON series.segment = starts.segment
+        AND ds >= start_ds AND ds < start_ds + window_days
     GROUP BY ALL
 )
 SELECT * FROM spans
-QUALIFY row_number() OVER (PARTITION BY segment, window_days ORDER BY peak_amount DESC, start_ds) = 1
+QUALIFY row_number() OVER (PARTITION BY segment, window_days
+                           ORDER BY peak_amount DESC, start_ds) = 1
 """
 
 _SEGMENT_SUMS = ", ".join(f"sum(y) FILTER (segment = '{name}') AS {name}" for name in SEGMENT_NAMES)

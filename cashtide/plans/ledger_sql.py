@@ -129,6 +129,7 @@ SELECT rule_id, segment, count(ds) AS n_rows, coalesce(sum(amount_trx), 0) AS am
        count(*) FILTER (len(rule_ids) = 1) AS sole_rows,
        coalesce(sum(amount_trx) FILTER (len(rule_ids) = 1), 0) AS sole_amount,
        max(ds) AS last_ds
-FROM segment_rules LEFT JOIN (SELECT *, unnest(rule_ids) AS rule_id FROM ({MATCHES})) USING (rule_id)
+FROM segment_rules
+LEFT JOIN (SELECT *, unnest(rule_ids) AS rule_id FROM ({MATCHES})) USING (rule_id)
 GROUP BY ALL
 """

@@ -7,12 +7,14 @@ from cashtide.sources.schemas import SHEET_AMOUNTS, SHEET_HEADERS, SHEET_PROVIDE
 _OUTER_PADDING = r"^[\s\v\p{Z}\x{FEFF}]+|[\s\v\p{Z}\x{FEFF}]+$"
 
 EXPECTED_HEADERS = f"""
-SELECT unnest({list(SHEET_HEADERS)}) AS header, unnest({list(SHEET_HEADERS.values())}) AS column_name
+SELECT unnest({list(SHEET_HEADERS)}) AS header,
+       unnest({list(SHEET_HEADERS.values())}) AS column_name
 """
 
 RECORDS = rf"""
 WITH pieces AS (
-    SELECT export_id, sheet_id, [regexp_replace(piece, '\r?\n$', '') FOR piece IN regexp_extract_all(
+    SELECT export_id, sheet_id,
+           [regexp_replace(piece, '\r?\n$', '') FOR piece IN regexp_extract_all(
                regexp_extract(csv_text, '(?s)^[^\n]*\n[^\n]*\n(.*)', 1),
                '(?:[^"\n]|"[^"]*"?)+\n?')] AS texts
     FROM sheet_exports WHERE http_status BETWEEN 200 AND 299
@@ -26,7 +28,8 @@ SELECT *, {IS_WELL_QUOTED} AS is_well_quoted, {UNQUOTED_FIELDS} AS fields FROM n
 
 SHEET_LOAD_LOG = f"""
 WITH faults AS (
-    SELECT *, len(fields) - first(len(fields)) OVER (PARTITION BY export_id ORDER BY row_no) AS extra,
+    SELECT *,
+           len(fields) - first(len(fields)) OVER (PARTITION BY export_id ORDER BY row_no) AS extra,
            CASE WHEN NOT is_well_quoted THEN 'bad_quotes' WHEN extra < 0 THEN 'too_few_fields'
                 WHEN extra > 0 THEN 'too_many_fields' END AS fault
     FROM ({RECORDS})
@@ -55,7 +58,8 @@ VALID_RECORDS = f"SELECT * FROM ({RECORDS}) SEMI JOIN ({VALID_EXPORTS}) USING (e
 
 CELLS = f"""
 WITH spread AS MATERIALIZED (
-    SELECT export_id, sheet_id, row_no, unnest(fields) AS cell_text, unnest(range(len(fields))) AS place
+    SELECT export_id, sheet_id, row_no,
+           unnest(fields) AS cell_text, unnest(range(len(fields))) AS place
     FROM ({VALID_RECORDS})
 ), places AS (
     SELECT export_id, column_name, min(place) AS place
@@ -93,14 +97,14 @@ WHERE coalesce(id, 0) = 0 OR sheet_id NOT IN (SELECT sheet_id FROM ({CURRENT_EXP
 """
 
 SHEET_SYNC_REPORT = f"""
-WITH judged AS MATERIALIZED (
+WITH checked AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY sheet_id ORDER BY fetched_at, export_id) AS nth
     FROM sheet_exports JOIN ({SHEET_LOAD_LOG}) USING (export_id, sheet_id)
 )
 SELECT sheet_id, arg_max(export_id, nth) FILTER (outcome = 'ok') AS loaded_export_id,
        arg_max(row_count, nth) AS inserted, arg_max(export_id, nth) AS newest_export_id,
        nullif(arg_max(outcome, nth), 'ok') AS error, arg_max_null(bad_row_no, nth) AS bad_row_no
-FROM judged GROUP BY sheet_id
+FROM checked GROUP BY sheet_id
 """
 
 SHEET_TABLE_UPSERT = f"""

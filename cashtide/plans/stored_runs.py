@@ -17,7 +17,7 @@ from cashtide.sources.workspace import new_folder
 
 
 def duplicate_day_gate(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The days that a stored run holds more than once. With ``strict``, any such day is an error."""
+    """The days that a stored run holds more than once. With ``strict``, they are an error."""
     offenders = duplicate_days(Inputs(spark, data_dir).points, RUN, strict)
     return offenders.withColumnsRenamed({"series_rows": "run_rows", "series_days": "run_days"})
 

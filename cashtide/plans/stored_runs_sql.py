@@ -66,8 +66,8 @@ _WHOLE_UNITS = ", ".join(
 
 REPORT_ARCHIVE_PUBLISH = rf"""
 SELECT run_date, segment, id_wallet, report_order,
-       regexp_replace(regexp_replace(left(display_name, 31), '[/\\]', '-', 'g'), '[*?\[\]]', '', 'g')
-           AS section,
+       regexp_replace(regexp_replace(left(display_name, 31), '[/\\]', '-', 'g'),
+                      '[*?\[\]]', '', 'g') AS section,
        strftime(ds, '%Y-%m-%d') AS fecha, dia_num AS dia, nota, {_WHOLE_UNITS},
        format('{{:>15}}', format('{{:,}}', prediccion)) AS prediccion_text,
        format('{{:>15}}', format('{{:,}}', escenario_alto)) AS escenario_alto_text
@@ -82,7 +82,8 @@ WITH upcoming AS MATERIALIZED ({UPCOMING_POINTS}), earlier_days AS (
     FROM upcoming
 ), latest_open AS (
     SELECT run_id, point_ds AS ds, max(candidate) AS open_ds
-    FROM earlier_days e ANTI JOIN ({SEGMENT_HOLIDAYS}) h ON e.segment = h.segment AND candidate = h.ds
+    FROM earlier_days e
+    ANTI JOIN ({SEGMENT_HOLIDAYS}) h ON e.segment = h.segment AND candidate = h.ds
     WHERE isodow(candidate) <= 5 GROUP BY ALL
 )
 SELECT run_id, coalesce(open_ds, run_date) AS transfer_ds, count(*) AS days_covered,
@@ -100,7 +101,8 @@ FROM ({UPCOMING_POINTS}) WHERE ds <= run_date + 13 GROUP BY ALL
 
 FORECAST_REVISIONS = f"""
 WITH points AS ({FLOORED_POINTS}), runs AS (
-    SELECT *, lag(run_id) OVER (PARTITION BY id_wallet, segment ORDER BY run_date) AS previous_run_id
+    SELECT *,
+           lag(run_id) OVER (PARTITION BY id_wallet, segment ORDER BY run_date) AS previous_run_id
     FROM ({CURRENT_RUNS})
 )
 SELECT runs.run_id, previous_run_id, later.ds, later.yhat, earlier.yhat AS previous_yhat,

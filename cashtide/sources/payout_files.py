@@ -1,4 +1,9 @@
-"""A folder of CSV payout exports as numbered lines."""
+"""A folder of CSV payout exports as lines (``file_id``, ``line_no``, ``line_text``).
+
+The ``file_id`` is the file's path. Large files are read in parallel splits. Both readers first
+raise a ``ValueError`` if a file does not start with the declared header, because its fields
+would land in the wrong columns.
+"""
 
 from collections.abc import Sequence
 
@@ -6,42 +11,57 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cashtide.sources.schemas import PAYOUT_HEADER
+from cashtide.sources.workspace import materialize
 
 
 def read_payout_files(
     spark: SparkSession, folder: str, header: Sequence[str] = PAYOUT_HEADER
 ) -> DataFrame:
-    """The lines of every file as (``file_id``, ``line_no``, ``line_text``); the id is the path.
+    """The lines for a job that only adds them up: headers are line 1, others have no number."""
+    return _checked_lines(spark, folder, header).select(
+        "file_id", F.when(_is_header(header), 1).cast("bigint").alias("line_no"), "line_text"
+    )
+
+
+def read_numbered_payout_files(
+    spark: SparkSession, folder: str, header: Sequence[str] = PAYOUT_HEADER
+) -> DataFrame:
+    """The lines with their numbers, found from the line counts of the splits before their own.
 
-    The job fails if a file does not start with the declared header, because its fields would
-    land in the wrong columns. Large files are read in parallel splits: only the line count of
-    each split is shuffled to find where its numbering starts.
+    Spark may split files differently once the cluster has grown or shrunk, so the lines are
+    pinned before they are both counted and numbered.
     """
-    lines = spark.read.text(folder, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("position"),
-        _without_carriage_return(F.col("value")).alias("line_text"),
-    )
-    splits = lines.groupBy("file_id", "split_start").agg(
-        F.count("*").alias("n_lines"),
-        F.min("position").alias("first_position"),
-        F.max("position").alias("last_position"),
-        F.min(F.when(_is_header(header), F.col("position"))).alias("header_position"),
-    )
+    split = ["file_id", "split_start"]
+    lines = materialize(_checked_lines(spark, folder, header))
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split_start"))
-    complaint = F.concat("file_id", F.lit(f" does not start with the header {','.join(header)}"))
-    shift = F.when(
-        F.expr("split_start > 0 OR header_position = first_position"),
-        last_line_no - F.col("last_position"),
-    ).otherwise(F.raise_error(complaint))
-    return lines.join(splits.withColumn("shift", shift), ["file_id", "split_start"]).selectExpr(
-        "file_id", "position + shift AS line_no", "line_text"
+    shifts = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("n_lines"), F.max("position").alias("last_position"))
+        .select(*split, (last_line_no - F.col("last_position")).alias("shift"))
     )
+    numbered = lines.join(shifts, split)
+    return numbered.selectExpr("file_id", "position + shift AS line_no", "line_text")
 
 
-def _without_carriage_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+def _checked_lines(spark: SparkSession, folder: str, header: Sequence[str]) -> DataFrame:
+    """Within a split, ``position`` rises by one from line to line."""
+    lines = spark.read.text(folder, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file_id",
+        "_metadata.file_block_start AS split_start",
+        "if(endswith(value, char(13)), left(value, length(value) - 1), value) AS line_text",
+    )
+    position = F.monotonically_increasing_id()
+    stray = (
+        lines.where("split_start = 0")
+        .withColumn("position", position)
+        .groupBy("file_id")
+        .agg(F.min_by(_is_header(header), "position").alias("has_header"))
+        .where("NOT has_header")
+        .first()
+    )
+    if stray:
+        raise ValueError(f"{stray.file_id} does not start with the header {','.join(header)}")
+    return lines.withColumn("position", position)
 
 
 def _is_header(header: Sequence[str]) -> Column:

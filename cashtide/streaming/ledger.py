@@ -100,7 +100,7 @@ def watch_high_scenarios(
 
     def review(changed: DataFrame) -> None:
         days = _distinct_days(changed, "ds")
-        watched = changed.join(limits.read().where(_is_one_of("ds", days)), keys)
+        watched = limits.read().where(_is_one_of("ds", days)).join(changed, keys)
         alerts = watched.where("y > high_scenario").selectExpr(
             *keys, "run_id", "y", "high_scenario", f"CAST(y - high_scenario AS {TOTAL}) AS excess"
         )
@@ -117,30 +117,37 @@ def refresh_funding_plan(
     model: ModelSettings = ModelSettings(),
     interval: str | None = None,
 ) -> StreamJob:
-    """Keep the run date's plan current as past days change, refitting only those segments."""
-    spark = ledger.sparkSession
-    job = StreamJob(spark, output, interval)
-    stored_series = StoredTable(spark, f"{output}/series")
-    history_amount = F.sum("y").over(Window.partitionBy("segment")).cast(TOTAL)
-
-    def refit(changed: DataFrame) -> None:
-        segments = changed.select("segment").distinct()
-        series = (
-            stored_series.upsert(changed, ["segment", "ds"])
-            .read()
-            .join(segments, "segment", "left_semi")
-            .withColumn("history_amount", history_amount)
-        )
+    """Keep the plan in ``<output>/run_date=<date>`` current as rows for past days arrive.
+
+    A fit needs a segment's whole history, so each batch is handed all series, which have only one
+    row per segment and day. Just the segments that the batch has changed are refitted.
+    """
+    job = StreamJob(ledger.sparkSession, f"{output}/run_date={period.run_date}", interval)
+    batch_time = F.current_timestamp()
+    all_series = (
+        config.router.route(cashouts(ledger, period.start, period.run_date))
+        .withColumn("arrived_at", batch_time)
+        .groupBy("segment", "ds")
+        .agg(total("amount_trx").alias("y"), F.max("arrived_at").alias("changed_at"))
+        .withColumn("is_changed", F.col("changed_at") >= batch_time)
+    )
+
+    def refit(series: DataFrame) -> None:
+        segment = Window.partitionBy("segment")
+        changed = series.withColumns(
+            {
+                "history_amount": F.sum("y").over(segment).cast(TOTAL),
+                "is_changed": F.max("is_changed").over(segment),
+            }
+        ).where("is_changed")
         keys = ["segment", "history_amount"]
-        plan = funding_plan(series, keys, config.registry, config.calendar, period.run_date, model)
+        plan = funding_plan(changed, keys, config.registry, config.calendar, period.run_date, model)
         job.table.upsert(
             plan.select("segment", "ds", "observed_days", "history_amount", "yhat", "yhat_upper"),
             SEGMENT,
-            replaced=segments,
         )
 
-    routed = config.router.route(cashouts(ledger, period.start, period.run_date))
-    return job.on_held_batch(daily_totals(routed, SEGMENT), refit)
+    return job.on_held_batch(all_series, refit, mode="complete")
 
 
 def _distinct_days(batch: DataFrame, column: str) -> list[date]:

@@ -30,20 +30,22 @@ class StreamJob:
         self.queries: list[StreamingQuery] = []
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
-    def on_batch(self, stream: DataFrame, action: BatchAction) -> "StreamJob":
-        """Run an action on each batch of new or changed rows.
+    def on_batch(self, stream: DataFrame, action: BatchAction, mode: str = "update") -> "StreamJob":
+        """Run an action on the output of each batch: by default, its new or changed rows.
 
         After a stop Spark delivers the unfinished batch again, so the action must be idempotent.
         """
-        writer = stream.writeStream.outputMode("update")
+        writer = stream.writeStream.outputMode(mode)
         return self._start(writer.foreachBatch(lambda batch, _: action(batch)), "table")
 
-    def on_held_batch(self, stream: DataFrame, action: BatchAction) -> "StreamJob":
-        """Like ``on_batch``, for an action that reads an aggregate's changes more than once.
+    def on_held_batch(
+        self, stream: DataFrame, action: BatchAction, mode: str = "update"
+    ) -> "StreamJob":
+        """Like ``on_batch``, for an action that may read an aggregate twice, or only in part.
 
         The aggregate saves its state as it is computed, so it is computed once and in full first.
         """
-        return self.on_batch(stream, lambda batch: action(materialize(batch)))
+        return self.on_batch(stream, lambda batch: action(materialize(batch)), mode)
 
     def keep_totals(self, totals: DataFrame, keys: Sequence[str]) -> "StreamJob":
         """Mirror a running aggregate in the table, writing only the keys that a batch changes."""

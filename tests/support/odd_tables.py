@@ -66,7 +66,8 @@ def _ledger(rng: random.Random) -> list[dict]:
     )
     for _ in range(3000):
         moment = utc("2024-12-25") + timedelta(hours=rng.randrange(415 * 24))
-        row = cashout(next(numbers), moment, rng.choice([None, 0, -5, 5, 10, 10, rng.random() * 99]))
+        amount = rng.choice([None, 0, -5, 5, 10, 10, rng.random() * 99])
+        row = cashout(next(numbers), moment, amount)
         row.update(zip(ROUTING_CODES, map(rng.choice, code_choices)))
         row["id_wallet"] = rng.choice([None, 2, 2, 2, 3, rng.randrange(-9, 40)])
         row["is_cashout"] = rng.choice(["1"] * 30 + ["0", "01", "1 ", "true", None])
@@ -86,7 +87,12 @@ def _rules() -> list[dict]:
     rules = [{"segment": name, "providers": [name]} for name in SHAPES] + [
         {"segment": "zamp", "providers": ["ZAMP", "ZAMP"], "transaction_types": ["SENT_TO_CRYPTO"]},
         {"segment": "zamp", "providers": ["ZAMP", None], "countries": ["PERU", ""]},
-        {"segment": "wise", "providers": ["MANUAL"], "pay_flows": ["WISE"], "except_country": "PERU"},
+        {
+            "segment": "wise",
+            "providers": ["MANUAL"],
+            "pay_flows": ["WISE"],
+            "except_country": "PERU",
+        },
         {
             "segment": "dlocal",
             "providers": ["MANUAL"],
@@ -105,8 +111,10 @@ def _rules() -> list[dict]:
 def _registry() -> list[dict]:
     names = [name for name in SHAPES if name != "unlisted"]
     names += ["zamp", "wise", "dlocal", "", STRANGE_NAME, "never", "without_rules"]
-    countries = [None, [], [None], ["US", "UK", None], ["GB", "US", "GB"], ["US", "XX"], ["CO", "US"]]
-    columns = [None, [], ["wise", "wise", None, "total", "nowhere"], ["bamboo_co", "wise"], ["more"]]
+    countries = [None, [], [None], ["US", "UK", None], ["GB", "US", "GB"]]
+    countries += [["US", "XX"], ["CO", "US"]]
+    columns = [None, [], ["wise", "wise", None, "total", "nowhere"]]
+    columns += [["bamboo_co", "wise"], ["more"]]
     return [
         {
             "segment": name,
@@ -214,9 +222,10 @@ def _payout_lines(rng: random.Random) -> list[dict]:
 
 
 def _sheet_exports(rng: random.Random) -> list[dict]:
-    labels = ["2025-03-01", "2025-03-02", " 2025-04-30﻿", "2024-12-31", "2026-02-02"]
+    labels = ["2025-03-01", "2025-03-02", "\u00a02025-04-30\ufeff", "2024-12-31", "2026-02-02"]
     labels += ["2025-02-30", "1/3/2025", "", " ", '"sub\r\ntotal ""a"""']
-    cells = ["", "", "1", "1.0", "0", "-0", "2.5", '"1,500.50"', '"1.234,56"', " 7\t", "1e3"]
+    cells = ["", "", "1", "1.0", "0", "-0", "2.5", '"1,500.50"', '"1.234,56"']
+    cells += ["\u20037\t", "1e3"]
     cells += [".5", "5.", "-", "$5", "(5)", "1d", "NaN", "1e999", '","', " ", '"1""2"', "1 000"]
     names = ["Total", "Wise", "Wise", '"Bamboo CO"', "More", "wise", "Wise ", "", '"a""b"']
     faults = ["1", ",,,,,,,,,,,,", '"open', 'a"b', '"a"b', " "]
@@ -228,17 +237,22 @@ def _sheet_exports(rng: random.Random) -> list[dict]:
             ",".join(rng.choice(labels if "Date" in name else cells) for name in header)
             for _ in range(rng.choice([0, 3, 9, 9]))
         ]
-        lines.insert(rng.randrange(len(lines) + 1), "" if rng.random() < 0.8 else rng.choice(faults))
+        spot = rng.randrange(len(lines) + 1)
+        lines.insert(spot, "" if rng.random() < 0.8 else rng.choice(faults))
         return rng.choice(["\n", "\r\n"]).join(lines) + rng.choice(["", "\n", "\r\n\r\n"])
 
     bodies = [body() for _ in range(150)]
-    bodies += [None, "", "\r\n\n", ",".join(SHEET_HEADERS) + "\n2025-03-01" + ",2" * 26, "Total\n \n7"]
+    bodies += [None, "", "\r\n\n"]
+    bodies += [",".join(SHEET_HEADERS) + "\n2025-03-01" + ",2" * 26, "Total\n \n7"]
     rows = [
-        export(number, rng.choice([1, rng.randrange(30)]), text, fetched_at=utc(rng.choice(labels[:2])))
+        export(number, rng.choice([1, rng.randrange(30)]), text)
+        | {"fetched_at": utc(rng.choice(labels[:2]))}
         for number, text in enumerate(bodies)
     ]
-    rows += [export(200 + n, 40 + n, "Total\n1", http_status=s) for n, s in enumerate([None, 299, 300])]
-    rows += [export(300 + n, 50, "", csv_text=text) for n, text in enumerate(["", "a\nb", "a\nb\n"])]
+    for n, status in enumerate([None, 299, 300]):
+        rows.append(export(200 + n, 40 + n, "Total\n1", http_status=status))
+    for n, text in enumerate(["", "a\nb", "a\nb\n"]):
+        rows.append(export(300 + n, 50, "", csv_text=text))
     return rows
 
 

@@ -11,7 +11,8 @@ from tests.support.rows import day, days_from
 
 @pytest.fixture
 def run(spark, tiny_dir, tmp_path, capsys):
-    places = {"data": tiny_dir, "ledger": f"{tiny_dir}/wallet_transactions.parquet", "tmp": tmp_path}
+    ledger = f"{tiny_dir}/wallet_transactions.parquet"
+    places = {"data": tiny_dir, "ledger": ledger, "tmp": tmp_path}
 
     def run_command(command: str) -> str:
         main([word.format(**places) for word in f"{command} --run-date 2026-02-02".split()])
@@ -28,8 +29,8 @@ def test_funding_report(run):
 
 def test_ledger_jobs(run):
     assert "write=00000001" in run("extract --ledger {ledger} --output {tmp}/extract")
-    backfill = "backfill --ledger {ledger} --config-dir {data} --output {tmp} --run-dates 2026-01-05"
-    assert "wrote 1 plans: 2026-01-05" in run(backfill)
+    backfill = "backfill --ledger {ledger} --config-dir {data} --output {tmp}"
+    assert "wrote 1 plans: 2026-01-05" in run(backfill + " --run-dates 2026-01-05")
     merge = "merge-series --ledger {ledger} --output {tmp}/s --load-no 1 --posted-since 2026-01-01"
     assert "merged" in run(merge)
     assert "already applied" in run(merge)
@@ -49,7 +50,8 @@ def test_csv_jobs(run, tmp_path):
 def test_sheet_jobs(run, tmp_path):
     (tmp_path / "files").mkdir()
     (tmp_path / "files/3-8.csv").write_text("\n\nDate/Platform,Wise\n2026-02-02,7.25\n")
-    assert "|3|8|1|8|" in run("sheet-reload --exports files:{tmp}/files --output {tmp}").replace(" ", "")
+    printed = run("sheet-reload --exports files:{tmp}/files --output {tmp}")
+    assert "|3|8|1|8|" in printed.replace(" ", "")
     assert "7.25" in run("show {tmp}/funding")
     sources = "--exports {data}/sheet_exports.parquet --initial-rows {data}/funding_rows.parquet"
     assert "write=00000001" in run("sheet-merge --output {tmp}/merged " + sources)

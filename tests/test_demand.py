@@ -21,7 +21,8 @@ from tests.support.rows import table
 def clip_repeatedly(values: list) -> list[tuple[int, int, float]]:
     remaining, removed, passes = dict(enumerate(map(Fraction, values))), [], 0
     while len(remaining) > 1:
-        mean, variance = statistics.mean(remaining.values()), statistics.variance(remaining.values())
+        mean = statistics.mean(remaining.values())
+        variance = statistics.variance(remaining.values())
         leaving = [at for at, value in remaining.items() if (value - mean) ** 2 > 9 * variance]
         if not leaving:
             break
@@ -76,7 +77,8 @@ def test_payout_quantiles_are_real_payouts_near_their_rank(spark, data_dir):
 
 def test_active_wallet_counts_are_close(spark, data_dir):
     periods = f"""
-        SELECT segment, grain, CAST(date_trunc(grain, ds) AS date), count(*), count(DISTINCT id_wallet)
+        SELECT segment, grain, CAST(date_trunc(grain, ds) AS date),
+               count(*), count(DISTINCT id_wallet)
         FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM ({ROUTED})) GROUP BY ALL"""
     exact = sorted(tuple(row.values()) for row in run_sql(data_dir, periods))
     expected = [(*row[:-1], pytest.approx(row[-1], rel=0.05, abs=2)) for row in exact]

@@ -57,7 +57,8 @@ def test_halves_go_to_the_even_neighbour(check):
 
 
 def test_amount_text_is_aligned_and_never_cut(check):
-    cases = {1234567.5: "      1,234,568", 2.5: " " * 14 + "2", 1234567890123.0: "1,234,567,890,123"}
+    cases = {1234567.5: "      1,234,568", 2.5: " " * 14 + "2"}
+    cases |= {1234567890123.0: "1,234,567,890,123"}
     check(money.format_amount, "double", {**cases, None: None})
 
 
@@ -65,7 +66,8 @@ def test_export_amounts(check):
     cases = {"1.005": "1.01", "-1.005": "-1.01", "5.": "5", "+.5e1": "5", "0e999": "0"}
     cases |= {"1e-999999999": "0", "5e-3": "0.01", "0" * 60 + "7": "7", "1." + "4" * 60: "1.44"}
     cases |= {"9999999999999999.994": "9999999999999999.99"}
-    cases |= dict.fromkeys(["9999999999999999.995", "1e999999999", "1e99999999999", "1d", "1e", "."])
+    cases |= dict.fromkeys(["9999999999999999.995", "1e999999999", "1e99999999999"])
+    cases |= dict.fromkeys(["1d", "1e", "."])
     check(money.parse_cents, "string", {given: cents(wanted) for given, wanted in cases.items()})
 
 
@@ -87,7 +89,8 @@ def test_only_spaces_and_ascii_case_are_tidied(check):
 
 def test_section_labels_are_cut_before_they_are_cleaned(check):
     cases = {"Bamboo/Cobre - Colombia + Mexico": "Bamboo-Cobre - Colombia + Mexic"}
-    check(text.section_label, "string", {**cases, "a/b\\c*d?[e]:f": "a-b-cde:f", "*" * 31 + "x": ""})
+    cases |= {"a/b\\c*d?[e]:f": "a-b-cde:f", "*" * 31 + "x": ""}
+    check(text.section_label, "string", cases)
 
 
 def test_any_text_survives_as_a_sql_literal(spark):

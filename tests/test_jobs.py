@@ -44,7 +44,7 @@ def csv_rows(folder: str) -> list[list[str]]:
     return [row for file in files for row in csv.reader(file.read_text().splitlines())]
 
 
-def test_the_report_has_labelled_sections_and_names_what_it_skipped(spark, config, tmp_path, caplog):
+def test_the_report_has_labelled_sections_and_names_the_skipped(spark, config, tmp_path, caplog):
     source = steady_ledger(tmp_path / "ledger.parquet", 100)
     report = publish_funding_report(spark, source, tmp_path, Period(), config, file_format="csv")
     (folder,) = report.folders()
@@ -103,7 +103,8 @@ def test_the_wide_export_is_a_csv_in_day_order(spark, tiny_dir, tmp_path):
         wide = demand.segment_outflow_wide(spark, tiny_dir, output=str(tmp_path))
     header, *lines = csv_rows(*StoredTable(spark, tmp_path).folders())
     assert header == wide.columns
-    assert [line[0] for line in lines] == [str(ds) for (ds,) in tuples(wide.select("ds").distinct())]
+    days = [str(ds) for (ds,) in tuples(wide.select("ds").distinct())]
+    assert [line[0] for line in lines] == days
 
 
 def test_publishing_a_date_again_replaces_only_that_report(spark, config, tmp_path):
@@ -124,13 +125,15 @@ def test_an_archived_report_is_stored_in_registry_order(spark, odd_dir, tmp_path
     data = Inputs(spark, odd_dir)
     (folder,) = publish_reports(data.runs, data.points, data.registry, str(tmp_path)).folders()
     files = sorted(Path(folder, f"run_date={RUN_DATE}").glob("*.parquet"))
-    order = [n for file in files for n in pq.read_table(file)["report_order"].drop_null().to_pylist()]
+    columns = [pq.read_table(file)["report_order"].drop_null() for file in files]
+    order = [number for column in columns for number in column.to_pylist()]
     assert order == sorted(order) and len(set(order)) > 1
 
 
 def test_corridor_jobs_read_a_folder_of_csv_files(spark, odd_dir, tmp_path):
-    files = """SELECT file_id, string_agg(line_text || chr(13) || chr(10), '' ORDER BY line_no) AS text
-               FROM payout_csv_lines GROUP BY file_id"""
+    files = """
+        SELECT file_id, string_agg(line_text || chr(13) || chr(10), '' ORDER BY line_no) AS text
+        FROM payout_csv_lines GROUP BY file_id"""
     folder = tmp_path / "csv"
     folder.mkdir()
     for file in run_sql(odd_dir, files):
@@ -182,7 +185,10 @@ def test_a_stopped_or_invalid_reload_keeps_the_old_rows(spark, tmp_path):
     reload(*newer)
     assert tuples(funding.read().select("sheet_id", "total")) == [(1, 3), (1, 3), (2, 2)]
     assert funding.read().select("id").distinct().count() == 3
-    assert tuples(report.read()) == [(1, 3, 2, 3, None, None), (2, None, None, 4, "too_many_fields", 2)]
+    assert tuples(report.read()) == [
+        (1, 3, 2, 3, None, None),
+        (2, None, None, 4, "too_many_fields", 2),
+    ]
 
 
 def test_exports_can_be_merged_in_parts_in_any_order_and_again(spark, odd_dir, tmp_path):

@@ -52,7 +52,8 @@ def test_a_plan_needs_nothing_but_the_ledger(spark, sample_dir):
             if code == countries[-1].replace("UK", "GB"):
                 holidays.setdefault(ds, set()).add(name)
         expected += [
-            {"segment": segment, "fecha": str(row["ds"]), "prediccion_text": f"{row['yhat']:15,.0f}"}
+            {"segment": segment, "fecha": str(row["ds"])}
+            | {"prediccion_text": f"{row['yhat']:15,.0f}"}
             for row in PlainModel(series[segment], holidays).plan(RUN_DATE)
         ]
     plan = funding.established_funding_plan(spark, sample_dir)

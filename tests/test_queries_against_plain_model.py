@@ -169,7 +169,8 @@ def test_segment_band_coverage(spark, data_dir):
         held = [day["yhat_lower"] <= day["y"] <= day["yhat_upper"] for day in scored]
         expected.append(
             {"segment": segment, "days_evaluated": len(scored), "coverage": np.mean(held)}
-            | {"short_days": sum(gap > 0 for gap in gaps), "shortfall": np.clip(gaps, 0, None).sum()}
+            | {"short_days": sum(gap > 0 for gap in gaps)}
+            | {"shortfall": np.clip(gaps, 0, None).sum()}
         )
     assert_same_rows(backtests.segment_band_coverage(spark, data_dir), expected, CENT)
 

@@ -62,15 +62,16 @@ def test_a_friday_that_ends_the_plan_still_covers_its_weekend(spark):
     assert (plan[0], plan[-1]) == ((1, "cubierto por viernes", 1), (14, "incluye sab + dom", 3))
 
 
-@pytest.mark.parametrize(("idle_days", "plan_rows"), [(1, 14), (17, 14), (18, 13), (30, 1), (31, 0)])
-def test_a_stale_forecast_gives_a_shorter_plan(spark, idle_days, plan_rows):
+@pytest.mark.parametrize(("idle_days", "length"), [(1, 14), (17, 14), (18, 13), (30, 1), (31, 0)])
+def test_a_stale_forecast_gives_a_shorter_plan(spark, idle_days, length):
     rows = forecast(spark, dict.fromkeys(days_from(RUN_DATE - timedelta(idle_days - 1), 30), 1))
-    assert operating_plan(rows, KEY, RUN_DATE).count() == plan_rows
+    assert operating_plan(rows, KEY, RUN_DATE).count() == length
 
 
 def test_metrics_pool_the_days(spark):
     rows = frame(spark, "y double, yhat double", [(100, 90), (200, 230), (50, -10)])
-    assert tuples(accuracy.with_errors(rows).agg(*accuracy.reported_metrics())) == [(33, 48.3, 39, 3)]
+    metrics = accuracy.with_errors(rows).agg(*accuracy.reported_metrics())
+    assert tuples(metrics) == [(33, 48.3, 39, 3)]
 
 
 def test_percentage_errors_at_and_below_zero(spark):

@@ -8,7 +8,7 @@ from cashtide.operators.payouts import typed_payouts
 from cashtide.settings import Period
 from cashtide.sources.landing import replay_table
 from cashtide.sources.ledger import WarehouseTable, read_ledger
-from cashtide.sources.payout_files import read_payout_files
+from cashtide.sources.payout_files import read_numbered_payout_files, read_payout_files
 from cashtide.sources.schemas import PAYOUT_HEADER
 from cashtide.sources.sheet_files import read_sheet_exports
 from cashtide.sources.tables import read_table
@@ -55,20 +55,21 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, set_con
     for name, lines in files.items():
         end = "\r\n" if name == "a.csv" else "\n"
         (tmp_path / name).write_bytes(("\ufeff" + end.join(lines) + end).encode())
-    found = tuples(read_payout_files(spark, str(tmp_path)))
+    found = tuples(read_numbered_payout_files(spark, str(tmp_path)))
     assert [(path.rpartition("/")[2], *rest) for path, *rest in found] == [
         (name, number, line) for name in files for number, line in enumerate(files[name], start=1)
     ]
 
 
-def test_a_file_must_have_the_declared_header(spark, tmp_path):
+@pytest.mark.parametrize("read", [read_payout_files, read_numbered_payout_files])
+def test_a_file_must_have_the_declared_header(spark, tmp_path, read):
     header = ["note", *reversed(PAYOUT_HEADER)]
     quoted = ",".join(f'"{name}"' for name in header)
     (tmp_path / "a.csv").write_text(f"{quoted}\nhi,T,C,P,1.5,2025-01-01 10:00:00\n")
-    typed = typed_payouts(read_payout_files(spark, str(tmp_path), header), header)
-    assert tuples(typed.drop("file_id")) == [(2, utc("2025-01-01 10:00"), cents(1.5), "P", "C", "T")]
-    with pytest.raises(Exception, match="a.csv does not start with the header"):
-        typed_payouts(read_payout_files(spark, str(tmp_path))).where("cod_provider = 'P'").count()
+    typed = typed_payouts(read(spark, str(tmp_path), header), header).drop("file_id", "line_no")
+    assert tuples(typed) == [(utc("2025-01-01 10:00"), cents(1.5), "P", "C", "T")]
+    with pytest.raises(ValueError, match="a.csv does not start with the header"):
+        read(spark, str(tmp_path))
 
 
 def test_sheet_files_are_named_by_sheet_and_export(spark, tmp_path):
