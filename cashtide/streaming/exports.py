@@ -19,7 +19,7 @@ def track_provider_totals(lines: DataFrame, output: str, interval: str | None =
     Lines that cannot be read go to ``<output>/quarantine``, once each.
     """
     totals = provider_country_totals(typed_payouts(lines))
-    job = StreamJob(lines.sparkSession, output, interval)
+    job = StreamJob(lines.sparkSession, output, interval, small_state=True)
     job.keep_totals(totals, ["ds", *PROVIDER_COUNTRY])
     return job.log(rejected_lines(lines), "quarantine")
 

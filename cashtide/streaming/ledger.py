@@ -23,7 +23,8 @@ def track_segment_series(
 ) -> StreamJob:
     """Keep each segment's daily outflow current, today and corrected old days included."""
     series = with_month_edge(daily_totals(router.route(cashouts(ledger, start)), SEGMENT))
-    return StreamJob(ledger.sparkSession, output, interval).keep_totals(series, ["segment", "ds"])
+    job = StreamJob(ledger.sparkSession, output, interval, small_state=True)
+    return job.keep_totals(series, ["segment", "ds"])
 
 
 def track_trailing_outflow(
@@ -40,7 +41,7 @@ def track_trailing_outflow(
         )
         .selectExpr("segment", "window.start AS window_start", "amount", "n_rows", "largest")
     )
-    job = StreamJob(ledger.sparkSession, output, interval)
+    job = StreamJob(ledger.sparkSession, output, interval, small_state=True)
     return job.keep_totals(windows, ["segment", "window_start"])
 
 
@@ -122,7 +123,8 @@ def refresh_funding_plan(
     A fit needs a segment's whole history, so each batch is handed all series, which have only one
     row per segment and day. Just the segments that the batch has changed are refitted.
     """
-    job = StreamJob(ledger.sparkSession, f"{output}/run_date={period.run_date}", interval)
+    folder = f"{output}/run_date={period.run_date}"
+    job = StreamJob(ledger.sparkSession, folder, interval, small_state=True)
     batch_time = F.current_timestamp()
     all_series = (
         config.router.route(cashouts(ledger, period.start, period.run_date))

@@ -5,9 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cashtide.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from cashtide.sources.stored import StoredTable
 from cashtide.sources.workspace import materialize
 
+SMALL_STATE_PARTITIONS = 8
+
 BatchAction = Callable[[DataFrame], object]
 
 
@@ -16,6 +19,9 @@ class StreamJob:
 
     With an ``interval`` such as "1 minute" they run until stopped. Without one they work off the
     files that have landed and end, which suits a scheduler.
+
+    Every partition of a stream's state costs files in every batch. A job whose state does not grow
+    with the data sets ``small_state``, and gets few partitions however large the cluster is.
     """
 
     def __init__(
@@ -24,10 +30,13 @@ class StreamJob:
         output: str,
         interval: str | None,
         partition_by: Sequence[str] = (),
+        small_state: bool = False,
     ):
         self.output = output
         self.table = StoredTable(spark, f"{output}/table", partition_by)
         self.queries: list[StreamingQuery] = []
+        self._spark = spark
+        self._small_state = small_state
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def on_batch(self, stream: DataFrame, action: BatchAction, mode: str = "update") -> "StreamJob":
@@ -72,5 +81,12 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter, name: str) -> "StreamJob":
         writer = writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}")
-        self.queries.append(writer.trigger(**self._trigger).start())
+        partitions = shuffle_partitions(self._spark)
+        # A query copies the session's settings as it starts.
+        if self._small_state:
+            self._spark.conf.set(SHUFFLE_PARTITIONS, min(partitions, SMALL_STATE_PARTITIONS))
+        try:
+            self.queries.append(writer.trigger(**self._trigger).start())
+        finally:
+            self._spark.conf.set(SHUFFLE_PARTITIONS, partitions)
         return self
