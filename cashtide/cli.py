@@ -82,10 +82,12 @@ OPTIONS = {
     "table": {"help": "the folder of a stored table"},
 }
 
-_LEDGER = ("--ledger", "--warehouse-table", "--warehouse-properties", "--start")
+_LEDGER = ("--ledger", "--warehouse-table", "--warehouse-properties")
+_PERIOD = ("--start", "--run-date")
 _MODEL = ("--prior-scale", "--holiday-mode")
 _CSV = ("--csv-folder", "--header")
 _CORRIDOR = ("--providers", "--country")
+_CORRIDOR_JOB = (*_CSV, *_CORRIDOR, "--config-dir", "--prior-scale")
 _LOAD = ("--load-no", "--posted-since", "--posted-until")
 _LANDING = ("--landing", "--files-per-batch", "--interval")
 _FOLDS = ("--first-cutoff", "--last-cutoff", "--step-days", "--horizon-days")
@@ -222,31 +224,39 @@ def show(spark: SparkSession, args: Namespace) -> None:
     StoredTable(spark, args.table).read().show(args.rows, truncate=False)
 
 
+def stale(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a stored table that it no longer needs."""
+    for folder in StoredTable(spark, args.table).stale_folders():
+        print(folder)
+
+
 COMMANDS = {
-    funding_report: (*_LEDGER, "--config-dir", *_MODEL, "--output", "--format", "--rows"),
-    backfill: (*_LEDGER, "--run-dates", "--config-dir", *_MODEL, "--output"),
-    extract: (*_LEDGER, "--output"),
-    merge_series: (*_LEDGER, *_LOAD, "--config-dir", "--output"),
-    corridor_forecast: (*_CSV, *_CORRIDOR, "--config-dir", *_MODEL, "--output", "--rows"),
-    corridor_backtest: (*_CSV, *_CORRIDOR, "--config-dir", *_MODEL, *_FOLDS),
+    funding_report: (*_LEDGER, *_PERIOD, "--config-dir", *_MODEL, "--output", "--format", "--rows"),
+    backfill: (*_LEDGER, "--start", "--run-dates", "--config-dir", *_MODEL, "--output"),
+    extract: (*_LEDGER, *_PERIOD, "--output"),
+    merge_series: (*_LEDGER, "--start", *_LOAD, "--config-dir", "--output"),
+    corridor_forecast: (*_CORRIDOR_JOB, "--run-date", "--output", "--rows"),
+    corridor_backtest: (*_CORRIDOR_JOB, *_FOLDS),
     ingest: (*_CSV, "--output"),
     sheet_reload: (*_SHEETS, "--rows"),
     sheet_merge: _SHEETS,
-    stream: ("stream", *_LANDING, "--start", "--config-dir", "--forecast-dir", *_MODEL, "--output"),
-    query: ("query", "--data-dir", "--start", *_CORRIDOR, *_MODEL, *_FOLDS, "--store-in", "--rows"),
+    stream: ("stream", *_LANDING, *_PERIOD, "--config-dir", "--forecast-dir", *_MODEL, "--output"),
+    query: ("query", "--data-dir", *_PERIOD, *_CORRIDOR, *_MODEL, *_FOLDS, "--store-in", "--rows"),
     show: ("table", "--rows"),
+    stale: ("table",),
 }
 
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cashtide", description="Payout forecasting and cash planning.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    today = datetime.now(timezone.utc).date()
     for action, options in COMMANDS.items():
         name = action.__name__.replace("_", "-")
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        for option in (*options, "--run-date"):
+        for option in options:
             command.add_argument(option, **OPTIONS[option])
-        command.set_defaults(action=action, run_date=datetime.now(timezone.utc).date())
+        command.set_defaults(action=action, run_date=today, holiday_mode=ModelSettings.holiday_mode)
     return parser
 
 

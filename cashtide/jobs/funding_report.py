@@ -57,6 +57,7 @@ def printable(report: DataFrame) -> DataFrame:
         report.orderBy("report_order", "segment", REPORT_HEADINGS["fecha"])
         .select("section", *REPORT_HEADINGS.values())
         .withColumns({heading: format_amount(heading) for heading in amounts})
+        .fillna("")
     )
 
 

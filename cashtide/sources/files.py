@@ -19,6 +19,10 @@ class Location:
         matches = self._fs.globStatus(self._hadoop_path)
         return Location(self._spark, matches[-1].getPath().toString()) if matches else None
 
+    def matching_names(self) -> list[str]:
+        """For a path with wildcards, the names of all matches in sorted order."""
+        return [match.getPath().getName() for match in self._fs.globStatus(self._hadoop_path)]
+
     def size(self) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._hadoop_path).getLength()

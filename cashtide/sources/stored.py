@@ -9,8 +9,8 @@ both. Here every write goes to a new subfolder, and counts only once a small man
         _manifests/00000001.json
         _manifests/00000002.json      the newest manifest lists the folders that make up the table
 
-Nothing is ever deleted. Folders that the newest manifest does not list may be expired by the
-storage's own retention policy. A table has one writer at a time and any number of readers.
+Nothing is ever deleted; ``stale_folders`` lists what its owner may remove once earlier readers
+are done. A table has one writer at a time and any number of readers.
 """
 
 import json
@@ -57,6 +57,15 @@ class StoredTable:
         """The paths of the folders that hold the table now."""
         return [f"{self.path}/{name}" for name in self._manifest()["folders"]]
 
+    def stale_folders(self) -> list[str]:
+        """The paths of replaced and abandoned folders. A write in progress is not among them."""
+        manifest = self._manifest()
+        return [
+            f"{self.path}/{name}"
+            for name in Location(self.spark, f"{self.path}/{_WRITE}=*").matching_names()
+            if name not in manifest["folders"] and name < _folder_prefix(manifest["version"] + 1)
+        ]
+
     def notes(self) -> dict:
         """What the last write recorded about itself."""
         return self._manifest()["notes"]
@@ -128,7 +137,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, base: dict, generation: int = 0) -> dict:
         """Write a folder, then publish and return ``base`` with that folder added."""
         version = base["version"] + 1
-        folder = f"{_WRITE}={version:08d}-{uuid4().hex[:8]}"
+        folder = _folder_prefix(version) + uuid4().hex[:8]
         if self.sort_by:
             order = [*self.partition_by, *self.sort_by]
             rows = rows.repartitionByRange(shuffle_partitions(self.spark), *order)
@@ -151,6 +160,10 @@ class StoredTable:
         return manifest
 
 
+def _folder_prefix(version: int) -> str:
+    return f"{_WRITE}={version:08d}-"
+
+
 def _newest_write_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys are compared as structs, in which a null equals a null."""
     keyed = rows.withColumn("_key", F.struct(*keys))

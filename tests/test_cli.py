@@ -8,6 +8,8 @@ from cashtide.sources.stored import StoredTable
 from cashtide.sources.tables import read_table
 from tests.support.rows import day, days_from
 
+TODAY = " --run-date 2026-02-02"
+
 
 @pytest.fixture
 def run(spark, tiny_dir, tmp_path, capsys):
@@ -15,20 +17,23 @@ def run(spark, tiny_dir, tmp_path, capsys):
     places = {"data": tiny_dir, "ledger": ledger, "tmp": tmp_path}
 
     def run_command(command: str) -> str:
-        main([word.format(**places) for word in f"{command} --run-date 2026-02-02".split()])
+        main([word.format(**places) for word in command.split()])
         return capsys.readouterr().out
 
     return run_command
 
 
 def test_funding_report(run):
-    printed = run("funding-report --ledger {ledger} --output {tmp} --holiday-mode union")
+    command = "funding-report --ledger {ledger} --output {tmp} --holiday-mode union --format csv"
+    printed = run(command + TODAY)
+    assert "NULL" not in printed
     assert "Escenario Alto" in printed and printed.count("incluye sab + dom") > 20
     assert "Bamboo-Cobre" in run("show {tmp}/run_date=2026-02-02")
 
 
 def test_ledger_jobs(run):
-    assert "write=00000001" in run("extract --ledger {ledger} --output {tmp}/extract")
+    first, second = (run("extract --ledger {ledger} --output {tmp}/copy" + TODAY) for _ in range(2))
+    assert "write=00000002" in second and run("stale {tmp}/copy") == first
     backfill = "backfill --ledger {ledger} --config-dir {data} --output {tmp}"
     assert "wrote 1 plans: 2026-01-05" in run(backfill + " --run-dates 2026-01-05")
     merge = "merge-series --ledger {ledger} --output {tmp}/s --load-no 1 --posted-since 2026-01-01"
@@ -42,7 +47,7 @@ def test_csv_jobs(run, tmp_path):
     (tmp_path / "csv/a.csv").write_text("\n".join([",".join(PAYOUT_HEADER), *lines, "cut,off"]))
     corridor = "--csv-folder {tmp}/csv --providers ACME --country PERU"
     assert "90 lines and set aside 1" in run("ingest --csv-folder {tmp}/csv --output {tmp}/typed")
-    assert "|2026-02-06|      5|" in run("corridor-forecast --output {tmp}/forecast " + corridor)
+    assert "|2026-02-06|      5|" in run("corridor-forecast --output {tmp}/out " + corridor + TODAY)
     folds = " --first-cutoff 2025-12-18 --step-days 7 --horizon-days 5"
     assert "|0.0|0.0|0.0|15|3|" in run("corridor-backtest " + corridor + folds).replace(" ", "")
 
@@ -62,12 +67,13 @@ def test_streams(spark, run, tiny_dir, tmp_path, name):
     tables = {"provider-totals": "payout_csv_lines", "sheets": "sheet_exports"}
     rows = read_table(spark, tiny_dir, tables.get(name, "wallet_transactions"))
     rows.write.parquet(str(tmp_path / "in"))
-    table = run(f"stream {name} " + "--landing {tmp}/in --output {tmp}/out --forecast-dir {data}")
+    folders = "--landing {tmp}/in --output {tmp}/out --forecast-dir {data}"
+    table = run(f"stream {name} {folders}" + TODAY)
     assert not StoredTable(spark, table.strip()).read().isEmpty()
 
 
 def test_query(run):
-    assert "no_data" in run("query segment_run_status --data-dir {data}")
+    assert "no_data" in run("query segment_run_status --data-dir {data}" + TODAY)
 
 
 def test_a_warehouse_needs_its_table(run):

@@ -67,6 +67,17 @@ def test_merging_keeps_few_folders_all_appended_rows_and_old_removals(
     assert tuples(log.read()) == [(n, "a") for n in range(1, 8)]
 
 
+def test_only_replaced_and_abandoned_folders_are_stale(spark, tmp_path, rows):
+    table = StoredTable(spark, tmp_path / "table")
+    assert table.stale_folders() == []
+    replaced = table.replace(rows((1, "a"))).folders()
+    table.replace(rows((2, "b"))).append(rows((3, "c")))
+    abandoned, in_progress = (tmp_path / f"table/write=0000000{n}-ffffffff" for n in (3, 4))
+    abandoned.mkdir()
+    in_progress.mkdir()
+    assert table.stale_folders() == [*replaced, str(abandoned)]
+
+
 def test_the_keys_of_a_table_cannot_change_midway(spark, tmp_path, rows):
     table = StoredTable(spark, tmp_path).upsert(rows((1, "a")), ["key"])
     with pytest.raises(ValueError, match="has the keys"):
