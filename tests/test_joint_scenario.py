@@ -75,9 +75,10 @@ def test_the_scenario_is_ordered_on_any_tables(spark, data_dir):
 def test_the_scenario_covers_about_nine_held_out_days_in_ten(spark, sample_dir):
     once_each = f"SELECT ds, sum(amount_trx) AS y FROM ({MATCHES}) WHERE segments != [] GROUP BY ds"
     paid = {row["ds"]: row["y"] for row in run_sql(sample_dir, once_each)}
-    covered = [
-        paid[row["ds"]] <= row["joint_high"]
-        for run_date in days_from(RUN_DATE - timedelta(14), 5, -35)
-        for row in records(joint_high_scenario(spark, sample_dir, Period(run_date=run_date)))
-    ]
+    scenarios = side_by_side(
+        lambda ds: records(joint_high_scenario(spark, sample_dir, Period(run_date=day(ds)))),
+        map(str, days_from(RUN_DATE - timedelta(14), 5, -35)),
+    )
+    rows = [row for one in scenarios.values() for row in one.result()]
+    covered = [paid[row["ds"]] <= row["joint_high"] for row in rows]
     assert 0.8 <= np.mean(covered) < 1

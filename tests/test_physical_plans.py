@@ -7,6 +7,7 @@ import pytest
 from cashtide.plans.catalog import named_queries
 from cashtide.sources import schemas
 from tests.support.rows import write_rows
+from tests.support.side_by_side import selected_names, side_by_side
 
 QUERIES = named_queries()
 
@@ -75,16 +76,21 @@ def test_each_series_goes_through_python_once(final_plan, name):
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
+def on_empty_tables(spark, tmp_path_factory, request):
     folder = tmp_path_factory.mktemp("empty")
-    for name in schemas.TABLES:
-        write_rows(folder / f"{name}.parquet", name, [])
-    return str(folder)
+    for table in schemas.TABLES:
+        write_rows(folder / f"{table}.parquet", table, [])
+
+    def run(name: str) -> tuple:
+        result = QUERIES[name](spark, str(folder))
+        return result, result.collect()
+
+    return side_by_side(run, selected_names(request))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows_and_no_plan_pairs_all_rows(spark, empty_dir, capsys, name):
-    result = QUERIES[name](spark, empty_dir)
+def test_empty_tables_give_no_rows_and_no_plan_pairs_all_rows(on_empty_tables, capsys, name):
+    result, rows = on_empty_tables[name].result()
     result.explain()
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", capsys.readouterr().out)
-    assert result.collect() == []
+    assert rows == []

@@ -7,16 +7,44 @@ from functools import cache
 import numpy as np
 import pytest
 
-from cashtide.plans import backtests, corridors, corridors_sql, funding, ledger_sql, models, streams
+from cashtide.plans import corridors_sql, ledger_sql
+from cashtide.plans.catalog import named_queries
 from cashtide.presets import DESTINATION_CALENDARS
 from tests.support import plain_inputs
 from tests.support.compare import assert_same_rows, records
 from tests.support.plain_model import PlainModel, backtest, month_edge
 from tests.support.rows import RUN_DATE, cents
+from tests.support.side_by_side import side_by_side
 
 # Two optimisers must agree to the cent.
 CENT = 0.01
 
+FITTING_QUERIES = (
+    "segment_model_fit",
+    "segment_forecast",
+    "funding_plan_report",
+    "stream_plan_refresh",
+    "funding_plan_backfill",
+    "wallet_funding_plan",
+    "segment_backtest_metrics",
+    "segment_band_coverage",
+    "wallet_backtest_metrics",
+    "prior_scale_tuning",
+    "holiday_mode_comparison",
+    "corridor_fitted_vs_actual",
+    "corridor_raw_forecast",
+    "corridor_components",
+    "corridor_backtest_days",
+    "all_corridors_forecast",
+)
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    queries = named_queries()
+    results = side_by_side(lambda name: records(queries[name](spark, data_dir)), FITTING_QUERIES)
+    return lambda name: results[name].result()
+
 
 @cache
 def segment_models(data_dir: str) -> dict[str, PlainModel]:
@@ -62,9 +90,9 @@ def rmse(scored: list[dict]) -> float:
     return np.sqrt(np.mean([row["error_abs"] ** 2 for row in scored]))
 
 
-def test_stored_coefficients_reach_the_minimum(spark, data_dir):
+def test_stored_coefficients_reach_the_minimum(result_of, data_dir):
     plain = segment_models(data_dir)
-    stored = records(models.segment_model_fit(spark, data_dir))
+    stored = result_of("segment_model_fit")
     assert sorted(row["segment"] for row in stored) == sorted(plain)
     for row in stored:
         model = plain[row["segment"]]
@@ -82,38 +110,38 @@ def test_stored_coefficients_reach_the_minimum(spark, data_dir):
         )
 
 
-def test_segment_forecast(spark, data_dir):
+def test_segment_forecast(result_of, data_dir):
     expected = [
         {"segment": segment, "ds": ds, "y": cents(model.series.get(ds)), **model.floored(ds)}
         for segment, model in segment_models(data_dir).items()
         for ds in model.days + model.horizon()
     ]
-    assert_same_rows(models.segment_forecast(spark, data_dir), expected, precision(data_dir))
+    assert_same_rows(result_of("segment_forecast"), expected, precision(data_dir))
 
 
-def test_funding_plan_report(spark, data_dir):
-    report = funding.funding_plan_report(spark, data_dir)
+def test_funding_plan_report(result_of, data_dir):
+    report = result_of("funding_plan_report")
     expected = [
         {"segment": segment, "fecha": str(row["ds"]), "dia": row["dia_num"], "nota": row["nota"]}
         | {"prediccion": row["yhat"], "escenario_alto": row["yhat_upper"]}
         for segment, model in segment_models(data_dir).items()
         for row in model.plan(RUN_DATE)
     ]
-    assert_same_rows(report.drop("report_order", "section"), expected, 0.5 + CENT)
-    assert report.where("prediccion % 1 != 0 OR escenario_alto % 1 != 0").isEmpty()
+    assert_same_rows([pick(row, *expected[0]) for row in report], expected, 0.5 + CENT)
+    assert all(row["prediccion"] % 1 == row["escenario_alto"] % 1 == 0 for row in report)
 
 
-def test_streamed_plan_ends_as_the_batch_plan(spark, data_dir):
+def test_streamed_plan_ends_as_the_batch_plan(result_of, data_dir):
     expected = [
         {"segment": segment, **pick(row, "ds", "observed_days")}
         | {"history_amount": cents(sum(model.series.values())), **pick(row, "yhat", "yhat_upper")}
         for segment, model in segment_models(data_dir).items()
         for row in model.plan(RUN_DATE)
     ]
-    assert_same_rows(streams.stream_plan_refresh(spark, data_dir), expected, CENT)
+    assert_same_rows(result_of("stream_plan_refresh"), expected, CENT)
 
 
-def test_backfill_sees_only_what_had_been_posted(spark, data_dir):
+def test_backfill_sees_only_what_had_been_posted(result_of, data_dir):
     holidays = plain_inputs.segment_holidays(data_dir)
     expected = []
     for run_date in (RUN_DATE - timedelta(weeks=n) for n in range(5)):
@@ -127,10 +155,10 @@ def test_backfill_sees_only_what_had_been_posted(spark, data_dir):
             if len(days) >= 30
             for row in PlainModel(days, holidays[segment]).plan(run_date)
         ]
-    assert_same_rows(funding.funding_plan_backfill(spark, data_dir), expected, precision(data_dir))
+    assert_same_rows(result_of("funding_plan_backfill"), expected, precision(data_dir))
 
 
-def test_wallet_funding_plan(spark, data_dir):
+def test_wallet_funding_plan(result_of, data_dir):
     holidays = plain_inputs.segment_holidays(data_dir)
     expected = [
         {"id_wallet": wallet, "segment": segment, **row}
@@ -138,12 +166,12 @@ def test_wallet_funding_plan(spark, data_dir):
         if len(days) >= 30
         for row in PlainModel(days, holidays[segment]).plan(RUN_DATE)
     ]
-    assert_same_rows(funding.wallet_funding_plan(spark, data_dir), expected, CENT)
+    assert_same_rows(result_of("wallet_funding_plan"), expected, CENT)
 
 
-def test_segment_backtest_metrics(spark, data_dir):
+def test_segment_backtest_metrics(result_of, data_dir):
     plain = segment_backtests(data_dir)
-    found = records(backtests.segment_backtest_metrics(spark, data_dir))
+    found = result_of("segment_backtest_metrics")
     assert sorted(row["segment"] for row in found) == sorted(plain)
     for row in found:
         scored = plain[row.pop("segment")]
@@ -162,7 +190,7 @@ def test_segment_backtest_metrics(spark, data_dir):
         assert row == {name: x and pytest.approx(x, rel=1e-7) for name, x in expected.items()}
 
 
-def test_segment_band_coverage(spark, data_dir):
+def test_segment_band_coverage(result_of, data_dir):
     expected = []
     for segment, scored in segment_backtests(data_dir).items():
         gaps = [day["y"] - max(day["yhat_upper"], 0) for day in scored]
@@ -172,10 +200,10 @@ def test_segment_band_coverage(spark, data_dir):
             | {"short_days": sum(gap > 0 for gap in gaps)}
             | {"shortfall": np.clip(gaps, 0, None).sum()}
         )
-    assert_same_rows(backtests.segment_band_coverage(spark, data_dir), expected, CENT)
+    assert_same_rows(result_of("segment_band_coverage"), expected, CENT)
 
 
-def test_wallet_backtest_metrics(spark, data_dir):
+def test_wallet_backtest_metrics(result_of, data_dir):
     holidays = plain_inputs.segment_holidays(data_dir)
     expected = []
     for (wallet, segment), days in plain_inputs.wallet_series(data_dir).items():
@@ -186,26 +214,26 @@ def test_wallet_backtest_metrics(spark, data_dir):
                 | {"folds": len({day["cutoff"] for day in scored}), "days_evaluated": len(scored)}
                 | {"mae": mae(scored), "baseline_mae": rival}
             )
-    found = records(backtests.wallet_backtest_metrics(spark, data_dir))
+    found = result_of("wallet_backtest_metrics")
     assert all(row.pop("model_wins") == (row["mae"] < row["baseline_mae"]) for row in found)
     assert_same_rows(found, expected, CENT)
 
 
-def test_prior_scale_tuning(spark, data_dir):
+def test_prior_scale_tuning(result_of, data_dir):
     expected = [
         {"segment": segment, "prior_scale": f"{scale:.3f}", "days_evaluated": len(scored)}
         | {"mae": mae(scored), "rmse": rmse(scored)}
         for scale in (0.001, 0.01, 0.03, 0.1, 0.5)
         for segment, scored in segment_backtests(data_dir, scale).items()
     ]
-    found = records(backtests.prior_scale_tuning(spark, data_dir))
+    found = result_of("prior_scale_tuning")
     found.sort(key=lambda row: (row["segment"], row["mae"], row["prior_scale"]))
     assert [row.pop("is_best") for row in found] == [at % 5 == 0 for at in range(len(found))]
     found = [{**row, "prior_scale": str(row["prior_scale"])} for row in found]
     assert_same_rows(found, expected, precision(data_dir))
 
 
-def test_holiday_mode_comparison(spark, data_dir):
+def test_holiday_mode_comparison(result_of, data_dir):
     feasts = plain_inputs.segment_holidays(data_dir, "true")
     expected = []
     for mode, which in {"last": "in_effect", "union": "true", "none": "false"}.items():
@@ -215,42 +243,42 @@ def test_holiday_mode_comparison(spark, data_dir):
                 {"segment": segment, "holiday_mode": mode, "days_evaluated": len(scored)}
                 | {"holiday_days": len(festive), "mae": mae(scored), "holiday_mae": mae(festive)}
             )
-    found = backtests.holiday_mode_comparison(spark, data_dir)
+    found = result_of("holiday_mode_comparison")
     assert_same_rows(found, expected, precision(data_dir))
 
 
-def test_corridor_fit_and_raw_forecast(spark, data_dir):
+def test_corridor_fit_and_raw_forecast(result_of, data_dir):
     model = colombia_model(data_dir)
     fitted = [
         {"ds": ds, "y": cents(model.series.get(ds)), **model.floored(ds)}
         for ds in model.days + model.horizon()
     ]
     raw = [{"ds": ds, **model.floored(ds)} for ds in model.horizon()]
-    assert_same_rows(corridors.corridor_fitted_vs_actual(spark, data_dir), fitted, CENT)
-    assert_same_rows(corridors.corridor_raw_forecast(spark, data_dir), raw, CENT)
+    assert_same_rows(result_of("corridor_fitted_vs_actual"), fitted, CENT)
+    assert_same_rows(result_of("corridor_raw_forecast"), raw, CENT)
 
 
-def test_corridor_components(spark, data_dir):
+def test_corridor_components(result_of, data_dir):
     model = colombia_model(data_dir)
     expected = [
         {"ds": ds, "fin_mes": month_edge(ds), "is_holiday": ds in model.holidays}
         | model.components(ds)
         for ds in model.days + model.horizon()
     ]
-    assert_same_rows(corridors.corridor_components(spark, data_dir), expected, CENT)
+    assert_same_rows(result_of("corridor_components"), expected, CENT)
 
 
-def test_corridor_backtest_days(spark, data_dir):
+def test_corridor_backtest_days(result_of, data_dir):
     model = colombia_model(data_dir)
     expected = [
         {**pick(day, "cutoff", "ds"), "y": cents(day["y"]), **pick(day, "yhat", "error_abs")}
         | {"error_pct": 100 * day["error_abs"] / day["y"] if day["y"] else np.inf}
         for day in backtest(model.series, model.holidays)
     ]
-    assert_same_rows(corridors.corridor_backtest_days(spark, data_dir), expected, CENT)
+    assert_same_rows(result_of("corridor_backtest_days"), expected, CENT)
 
 
-def test_all_corridors_forecast(spark, data_dir):
+def test_all_corridors_forecast(result_of, data_dir):
     keys = ("cod_provider", "des_dest_ent_country")
     known = f"SELECT * FROM ({corridors_sql.PROVIDER_COUNTRY_DAILY}) WHERE COLUMNS(*) IS NOT NULL"
     holidays = plain_inputs.country_holidays(data_dir)
@@ -262,4 +290,4 @@ def test_all_corridors_forecast(spark, data_dir):
                 {**dict(zip(keys, key)), "ds": ds, "observed_days": len(days), **model.floored(ds)}
                 for ds in model.horizon()
             ]
-    assert_same_rows(corridors.all_corridors_forecast(spark, data_dir), expected, CENT)
+    assert_same_rows(result_of("all_corridors_forecast"), expected, CENT)

@@ -5,20 +5,27 @@ from importlib import import_module
 import pytest
 
 from cashtide.plans.catalog import named_queries
-from tests.support.compare import assert_same_rows, run_sql
+from tests.support.compare import assert_same_rows, records, run_sql
+from tests.support.side_by_side import selected_names, side_by_side
 
+QUERIES = named_queries()
 
-def stated_queries() -> list:
-    """A query's statement has its name in capitals, in the module beside it."""
-    return [
-        pytest.param(query, sql, id=name)
-        for name, query in named_queries().items()
-        if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
-    ]
+# A query's statement has its name in capitals, in the module beside it.
+STATEMENTS = {
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
 
 
-@pytest.mark.parametrize(("query", "sql"), stated_queries())
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    expected = run_sql(data_dir, sql)
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    names = selected_names(request)
+    return side_by_side(lambda name: records(QUERIES[name](spark, data_dir)), names)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(results, data_dir, name):
+    expected = run_sql(data_dir, STATEMENTS[name])
     assert expected, "the tables should give this query something to return"
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(results[name].result(), expected)
