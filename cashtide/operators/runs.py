@@ -18,12 +18,17 @@ def current_runs(runs: DataFrame) -> DataFrame:
     return runs.groupBy(*WALLET, "run_date").agg(F.max("run_id").alias("run_id"))
 
 
-def upcoming_points(runs: DataFrame, points: DataFrame) -> DataFrame:
-    """Each run's points from its run date on, once per day.
+def unique_points(points: DataFrame) -> DataFrame:
+    """One point per run and day. Points that share both are copies.
 
-    Repeated points are merged before the join, so that they cannot pile up in one task.
+    Each task drops its own copies before the shuffle, so they cannot pile up in a join or window.
     """
-    return runs.join(points.distinct(), "run_id").where("ds >= run_date")
+    return points.dropDuplicates(["run_id", "ds"])
+
+
+def upcoming_points(runs: DataFrame, points: DataFrame) -> DataFrame:
+    """Each run's points from its run date on, once per day."""
+    return runs.join(unique_points(points), "run_id").where("ds >= run_date")
 
 
 def run_plans(runs: DataFrame, points: DataFrame) -> DataFrame:
@@ -101,7 +106,7 @@ def revisions(runs: DataFrame, points: DataFrame) -> DataFrame:
     by_date = Window.partitionBy(*WALLET).orderBy("run_date")
     successors = runs.withColumn("previous_run_id", F.lag("run_id").over(by_date))
     predictions = points.select("run_id", "ds", floor_at_zero("yhat").alias("yhat"))
-    previous = predictions.distinct().toDF("previous_run_id", "ds", "previous_yhat")
+    previous = unique_points(predictions).toDF("previous_run_id", "ds", "previous_yhat")
     return (
         upcoming_points(successors, predictions)
         .join(previous, ["previous_run_id", "ds"])

@@ -8,7 +8,7 @@ from cashtide.jobs.report_archive import publish_reports
 from cashtide.operators import hindsight, runs
 from cashtide.operators.funding import fold_weekends
 from cashtide.operators.holidays import holidays_by_segment
-from cashtide.operators.runs import RUN, current_runs
+from cashtide.operators.runs import RUN, current_runs, unique_points
 from cashtide.operators.scoring import FORECAST_COLUMNS, floor_forecast
 from cashtide.operators.series import duplicate_days, last_days
 from cashtide.plans.inputs import Inputs
@@ -24,7 +24,7 @@ def duplicate_day_gate(spark: SparkSession, data_dir: str, strict: bool = False)
 
 def friday_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored forecast floored at 0, with each weekend's need added to its Friday."""
-    forecast = floor_forecast(Inputs(spark, data_dir).points.distinct())
+    forecast = floor_forecast(unique_points(Inputs(spark, data_dir).points))
     return fold_weekends(forecast, RUN).select(
         "run_id", "ds", "dia_num", "nota", *(F.col(name).cast(TOTAL) for name in FORECAST_COLUMNS)
     )
@@ -32,7 +32,7 @@ def friday_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_horizon_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw forecast of each stored run: its last 30 days, floored at 0."""
-    horizon = last_days(Inputs(spark, data_dir).points.distinct(), RUN, HORIZON_DAYS, "step")
+    horizon = last_days(unique_points(Inputs(spark, data_dir).points), RUN, HORIZON_DAYS, "step")
     return floor_forecast(horizon).select("run_id", "ds", "step", *FORECAST_COLUMNS)
 
 

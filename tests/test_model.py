@@ -1,17 +1,22 @@
 """Properties of the fit that hold whatever the optimiser."""
 
 import math
+import subprocess
+import sys
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from cashtide.jobs.model_store import store_models
 from cashtide.operators.backtest import score_folds
 from cashtide.operators.features import pack_histories
+from cashtide.operators.fitting import fit_series
 from cashtide.operators.forecasting import explain_and_forecast, forecast_ahead
+from cashtide.operators.outliers import peel
 from cashtide.operators.scoring import FORECAST_COLUMNS, floor_forecast, score_saved
 from cashtide.operators.solver import MIN_SIGMA, posterior_mode
 from cashtide.settings import Folds, ModelSettings
@@ -88,6 +93,12 @@ def test_stored_models_score_as_they_did_when_fitted(series, calendar, tmp_path,
     assert_same_rows(floor_forecast(score_saved(stored, calendar)).select(columns), direct)
 
 
+def test_task_code_loads_where_the_package_is_not_installed():
+    script = "import pickle, sys; sys.modules['cashtide'] = None; pickle.load(sys.stdin.buffer)"
+    code = cloudpickle.dumps((fit_series, peel))
+    subprocess.run([sys.executable, "-c", script], input=code, check=True, timeout=60)
+
+
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(
     n=st.integers(2, 120),
