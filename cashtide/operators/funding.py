@@ -7,8 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashtide.functions.columns import ColumnOrName
-from cashtide.functions.dates import FRIDAY, day_number, format_day, is_weekend
-from cashtide.functions.money import format_amount, round_amount
+from cashtide.functions.dates import (
+    FRIDAY,
+    day_number,
+    format_day,
+    is_weekend,
+    weekday_on_or_before,
+)
+from cashtide.functions.money import floor_at_zero, format_amount, round_amount
 from cashtide.functions.text import section_label
 from cashtide.operators.forecasting import forecast_ahead, registered_histories
 from cashtide.operators.scoring import FORECAST_COLUMNS
@@ -85,6 +91,31 @@ def funding_plan(
     )
 
 
+def funding_gaps(forecast: DataFrame, funded: DataFrame, run_date: date) -> DataFrame:
+    """The segments' plans, with the cash still to place beyond what is ``funded`` so far.
+
+    ``expected_gap`` and ``high_gap`` run from the run date through each day and are never
+    negative. Every day of the floored forecast is due once, and a weekend on its Friday.
+    """
+    segment = Window.partitionBy("segment")
+    placed = F.coalesce(F.sum("funded").over(segment.orderBy("ds")), F.lit(0))
+
+    def gap(need: str) -> Column:
+        due = F.sum(need).over(segment.orderBy(weekday_on_or_before("ds")))
+        return floor_at_zero(due - placed)
+
+    upcoming = (
+        forecast.where(F.col("ds") >= run_date)
+        .join(funded, ["segment", "ds"], "left")
+        .withColumns({"expected_gap": gap("yhat"), "high_gap": gap("yhat_upper")})
+    )
+    return (
+        operating_plan(upcoming, ["segment"], run_date)
+        .select("segment", "ds", "yhat", "yhat_upper", "funded", "expected_gap", "high_gap")
+        .fillna({"funded": 0.0})
+    )
+
+
 def report_rows(plan: DataFrame, keys: Sequence[str], registry: DataFrame) -> DataFrame:
     """The plans of registered segments as report lines, in whole units of money."""
     return plan.join(registry, "segment").select(

@@ -1,5 +1,7 @@
 """What the funding sheets say, and what a plain reload of them would hide."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,18 +117,27 @@ def monthly_provider_totals(exports: DataFrame) -> DataFrame:
     )
 
 
-def running_balance(
-    exports: DataFrame, series: DataFrame, registry: DataFrame, period: Period
+def funded_by_segment(
+    exports: DataFrame, registry: DataFrame, since: date, until: date
 ) -> DataFrame:
-    """Per registered segment and day: cash placed by the sheets, cash paid out, and the balance."""
+    """The cash that all sheets place with each segment per day, up to but not on ``until``."""
     funders = registry.selectExpr("segment", "explode(array_distinct(sheet_columns)) AS provider")
-    funded = (
+    return (
         provider_amounts(exports)
-        .where((F.col("ds") >= period.start) & (F.col("ds") < period.run_date))
+        .where((F.col("ds") >= since) & (F.col("ds") < until))
         .groupBy("provider", "ds")
-        .agg(F.sum("amount").alias("funded"))
+        .agg(F.sum("amount").alias("amount"))
         .join(funders, "provider")
+        .groupBy("segment", "ds")
+        .agg(F.sum("amount").alias("funded"))
     )
+
+
+def running_balance(
+    exports: DataFrame, series: DataFrame, registry: DataFrame, period: Period
+) -> DataFrame:
+    """Per registered segment and day: cash placed by the sheets, cash paid out, and the balance."""
+    funded = funded_by_segment(exports, registry, period.start, period.run_date)
     paid = series.join(registry, "segment", "left_semi")
     so_far = Window.partitionBy("segment").orderBy("ds")
     return (

@@ -10,10 +10,12 @@ from cashtide.configuration import Configuration
 from cashtide.jobs.backfill import backfill_plans, read_plans
 from cashtide.jobs.funding_report import SECTION_FOLDER, publish_funding_report
 from cashtide.operators import funding
+from cashtide.operators.forecasting import forecast_ahead, registered_histories
 from cashtide.operators.joint import joint_scenario
 from cashtide.operators.series import SEGMENT, WALLET, segment_series
+from cashtide.operators.sheet_audit import funded_by_segment
 from cashtide.plans.inputs import Inputs
-from cashtide.settings import ModelSettings, Period
+from cashtide.settings import PLAN_DAYS, ModelSettings, Period
 from cashtide.sources.tables import table_path
 from cashtide.sources.workspace import materialize, new_folder
 
@@ -87,6 +89,20 @@ def segment_run_status(
     return status.withColumn("processed_segments", processed)
 
 
+def plan_funding_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = Period(),
+    model: ModelSettings = ModelSettings(),
+) -> DataFrame:
+    """How far the amounts that the desks have entered in their sheets fall short of the plan."""
+    data, today = Inputs(spark, data_dir, period), period.run_date
+    registry, calendar = data.registry, data.calendar
+    histories = registered_histories(data.segment_series, SEGMENT, registry, calendar, model)
+    funded = funded_by_segment(data.current_exports, registry, today, today + timedelta(PLAN_DAYS))
+    return funding.funding_gaps(forecast_ahead(histories, calendar, model), funded, today)
+
+
 def wallet_funding_plan(
     spark: SparkSession,
     data_dir: str,

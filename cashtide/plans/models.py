@@ -87,6 +87,18 @@ def segment_forecast(
     return floor_forecast(forecast).select("segment", "ds", "y", *FORECAST_COLUMNS)
 
 
+def segment_components(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = Period(),
+    model: ModelSettings = ModelSettings(),
+) -> DataFrame:
+    """Each segment's prediction per day as trend, weekday, holiday and month-edge amounts."""
+    data = Inputs(spark, data_dir, period)
+    forecast = explain_and_forecast(_segment_histories(data, model), data.calendar, model)
+    return forecast.select("segment", "ds", *COMPONENTS, "yhat")
+
+
 def saved_model_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The horizon of every usable saved model, split into the amounts of its four components."""
     data = Inputs(spark, data_dir)

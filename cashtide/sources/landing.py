@@ -11,7 +11,7 @@ from cashtide.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3
 
-# A batch is cut into one file per core, as long as the files do not get smaller than this.
+# A batch is cut into one file per core, unless that makes the files much smaller than this.
 _SMALLEST_FILE_BYTES = 512 << 10
 
 
@@ -36,10 +36,10 @@ def replay_table(
     folder = table_path(data_dir, name)
     rows = read_table(spark, data_dir, name)
     if len(rows.inputFiles()) < batches:
-        worthwhile = ceil(Location(spark, folder).size() / batches / _SMALLEST_FILE_BYTES)
-        files = batches * min(worthwhile, spark.sparkContext.defaultParallelism)
-        copy = StoredTable(spark, f"{output}/replay", rows_per_file=ceil(rows.count() / files))
+        copy = StoredTable(spark, f"{output}/replay")
         if not copy.exists():
-            copy.replace(rows)
-        (folder,), rows = copy.folders(), copy.read()
+            worthwhile = Location(spark, folder).size() // (batches * _SMALLEST_FILE_BYTES) + 1
+            files = batches * min(worthwhile, spark.sparkContext.defaultParallelism)
+            StoredTable(spark, copy.path, rows_per_file=ceil(rows.count() / files)).replace(rows)
+        folder, rows = copy.folders()[0], copy.read()
     return read_landing(spark, folder, name, ceil(len(rows.inputFiles()) / batches))

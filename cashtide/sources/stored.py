@@ -67,7 +67,7 @@ class StoredTable:
         ]
 
     def notes(self) -> dict:
-        """What the last write recorded about itself."""
+        """What the last ``replace`` recorded about itself."""
         return self._manifest()["notes"]
 
     def read(self) -> DataFrame:

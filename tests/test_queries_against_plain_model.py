@@ -7,7 +7,7 @@ from functools import cache
 import numpy as np
 import pytest
 
-from cashtide.plans import corridors_sql, ledger_sql
+from cashtide.plans import corridors_sql, ledger_sql, sheets_sql
 from cashtide.plans.catalog import named_queries
 from cashtide.presets import DESTINATION_CALENDARS
 from tests.support import plain_inputs
@@ -22,6 +22,8 @@ CENT = 0.01
 FITTING_QUERIES = (
     "segment_model_fit",
     "segment_forecast",
+    "segment_components",
+    "plan_funding_gaps",
     "funding_plan_report",
     "stream_plan_refresh",
     "funding_plan_backfill",
@@ -119,6 +121,39 @@ def test_segment_forecast(result_of, data_dir):
     assert_same_rows(result_of("segment_forecast"), expected, precision(data_dir))
 
 
+def test_segment_components(result_of, data_dir):
+    expected = [
+        {"segment": segment, "ds": ds, **model.components(ds)}
+        for segment, model in segment_models(data_dir).items()
+        for ds in model.days + model.horizon()
+    ]
+    assert_same_rows(result_of("segment_components"), expected, precision(data_dir))
+
+
+def test_plan_funding_gaps(result_of, data_dir):
+    entered = f"""
+        SELECT segment, ds, sum(amount) AS y FROM ({sheets_sql.PROVIDER_AMOUNTS})
+        JOIN segment_registry ON list_contains(sheet_columns, provider)
+        WHERE ds >= DATE '{RUN_DATE}' GROUP BY ALL"""
+    funded_by_segment = plain_inputs.segment_series(data_dir, entered)
+    expected = []
+    for segment, model in segment_models(data_dir).items():
+        funded = funded_by_segment.get(segment, {})
+        for row in model.plan(RUN_DATE):
+            last_due = row["ds"] + timedelta(6 - row["dia_num"] if row["dia_num"] >= 4 else 0)
+            due = [model.floored(ds) for ds in model.horizon() if RUN_DATE <= ds <= last_due]
+            placed = sum(amount for ds, amount in funded.items() if ds <= row["ds"])
+            gaps = {
+                gap: max(sum(day[need] for day in due) - placed, 0)
+                for gap, need in {"expected_gap": "yhat", "high_gap": "yhat_upper"}.items()
+            }
+            expected.append(
+                {"segment": segment, **pick(row, "ds", "yhat", "yhat_upper")}
+                | {"funded": funded.get(row["ds"], 0), **gaps}
+            )
+    assert_same_rows(result_of("plan_funding_gaps"), expected, precision(data_dir))
+
+
 def test_funding_plan_report(result_of, data_dir):
     report = result_of("funding_plan_report")
     expected = [

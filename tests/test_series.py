@@ -7,7 +7,7 @@ from datetime import date, timedelta
 import pytest
 
 from cashtide.operators import accuracy
-from cashtide.operators.funding import fold_weekends, operating_plan
+from cashtide.operators.funding import fold_weekends, funding_gaps, operating_plan
 from cashtide.operators.ordering import exact_percentile, with_previous
 from cashtide.operators.scoring import floor_forecast
 from cashtide.operators.series import duplicate_days, require_history, require_unique_days
@@ -68,6 +68,19 @@ def test_a_stale_forecast_gives_a_shorter_plan(spark, idle_days, length):
     assert operating_plan(rows, KEY, RUN_DATE).count() == length
 
 
+@pytest.mark.parametrize(
+    ("first", "gaps"),
+    [("2026-02-05", [0, 25, 25, 25, 35]), ("2026-02-07", [5, 5, 15]), ("2026-02-06", [5, 5])],
+    ids=["due on Friday", "overdue on Saturday", "ends on Saturday"],
+)
+def test_funding_gaps_count_every_day_once(spark, first, gaps):
+    rows = forecast(spark, dict.fromkeys(days_from(day(first), len(gaps)), 10))
+    rows = rows.withColumnRenamed("name", "segment")
+    funded = frame(spark, "segment string, ds date, funded double", [("a", day(first), 15)])
+    found = tuples(funding_gaps(rows, funded, day(first)).select("ds", "expected_gap"))
+    assert [gap for _, gap in found] == gaps
+
+
 def test_metrics_pool_the_days(spark):
     rows = frame(spark, "y double, yhat double", [(100, 90), (200, 230), (50, -10)])
     metrics = accuracy.with_errors(rows).agg(*accuracy.reported_metrics())
