@@ -6,7 +6,7 @@ the window runs within each slice, and only one summary row per slice passes bet
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashtide.sources.workspace import materialize
@@ -32,30 +32,59 @@ def with_previous(
     return sliced.join(carried, part).withColumn(name, F.coalesce(within, name)).drop("_slice")
 
 
+def with_position(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Add ``name``: the row's place in its group, from 0 without gaps. No key may be null."""
+    sliced = _in_slices(rows, keys, order)
+    part = [*keys, "_slice"]
+    starts = _slice_totals(sliced, keys, F.lit(1)).select(*part, F.col("_before").alias(name))
+    within = F.row_number().over(Window.partitionBy(*part).orderBy(*order)) - 1
+    return sliced.join(starts, part).withColumn(name, F.col(name) + within).drop("_slice")
+
+
 def exact_percentile(rows: DataFrame, keys: Sequence[str], column: str, percent: int) -> DataFrame:
     """Per group, ``n_values`` and the smallest value that ``percent`` of them do not exceed.
 
     Null values are skipped. Keys may not be null.
     """
-    counts = rows.where(F.isnotnull(column)).groupBy(*keys, column).agg(F.count("*").alias("_n"))
-    sliced = _in_slices(counts, keys, [column])
+    rank = F.expr(f"(total * {percent} + 99) DIV 100")
+    found = value_at_rank(rows.where(F.isnotnull(column)), keys, column, F.lit(1), rank)
+    return found.select(*keys, F.col("total").alias("n_values"), column)
+
+
+def value_at_rank(
+    rows: DataFrame, keys: Sequence[str], column: str, weight: Column, rank: Column
+) -> DataFrame:
+    """Per group, the value at which the running sum of whole, positive weights reaches ``rank``.
+
+    ``rank`` may use the keys and the group's ``total`` weight. The result has that total too, and
+    the weight of the values ``below`` the one found and ``through`` it. Keys may not be null.
+    """
+    weights = rows.groupBy(*keys, column).agg(F.sum(weight).alias("_n"))
+    sliced = _in_slices(weights, keys, [column])
     part = [*keys, "_slice"]
-    group = Window.partitionBy(*keys)
     deciding_slices = (
-        sliced.groupBy(*part)
-        .agg(F.sum("_n").alias("_size"))
-        .withColumns(
-            {
-                "n_values": F.sum("_size").over(group),
-                "_before": F.sum("_size").over(group.orderBy("_slice")) - F.col("_size"),
-            }
-        )
-        .withColumn("_rank", F.expr(f"(n_values * {percent} + 99) DIV 100 - _before"))
-        .where("_rank BETWEEN 1 AND _size")
+        _slice_totals(sliced, keys, F.col("_n"))
+        .withColumn("_rank", rank)
+        .where("_rank - _before BETWEEN 1 AND _size")
     )
+    reached = F.sum("_n").over(Window.partitionBy(*part).orderBy(column))
     return (
         sliced.join(deciding_slices, part)
-        .withColumn("_reached", F.sum("_n").over(Window.partitionBy(*part).orderBy(column)))
-        .where("_rank BETWEEN _reached - _n + 1 AND _reached")
-        .select(*keys, "n_values", column)
+        .withColumn("through", F.col("_before") + reached)
+        .withColumn("below", F.col("through") - F.col("_n"))
+        .where("_rank > below AND _rank <= through")
+        .select(*keys, "total", column, "below", "through")
+    )
+
+
+def _slice_totals(sliced: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
+    group = Window.partitionBy(*keys)
+    sizes = sliced.groupBy(*keys, "_slice").agg(F.sum(weight).alias("_size"))
+    return sizes.withColumns(
+        {
+            "total": F.sum("_size").over(group),
+            "_before": F.sum("_size").over(group.orderBy("_slice")) - F.col("_size"),
+        }
     )

@@ -14,6 +14,9 @@ class Location:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._hadoop_path)
+
     def last_match(self) -> "Location | None":
         """For a path with wildcards, the matching file whose name sorts last."""
         matches = self._fs.globStatus(self._hadoop_path)
