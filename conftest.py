@@ -1,3 +1,5 @@
+"""Fixtures for every test folder, defined once so that all of them share one session."""
+
 import os
 from pathlib import Path
 
