@@ -15,23 +15,28 @@ from cashtide.jobs.backfill import backfill_plans
 from cashtide.jobs.corridor import backtest_corridor, forecast_corridor
 from cashtide.jobs.extract import extract_cashouts
 from cashtide.jobs.funding_report import printable, publish_funding_report
+from cashtide.jobs.model_store import refresh_models
 from cashtide.jobs.payout_ingest import ingest_payouts
 from cashtide.jobs.series_merge import merge_load, posted_between
-from cashtide.jobs.sheet_sync import merge_sheets, reload_sheets
+from cashtide.jobs.sheet_draft import draft_sheet
+from cashtide.jobs.sheet_sync import archive_exports, control_totals, merge_sheets, reload_sheets
 from cashtide.operators.ledger import cashouts
+from cashtide.operators.sheets import ANY_DELIMITER, current_exports
 from cashtide.plans.catalog import named_queries
 from cashtide.presets import Corridor
 from cashtide.session import build_session
 from cashtide.settings import HOLIDAY_MODES, Folds, ModelSettings, Period
 from cashtide.sources import schemas
-from cashtide.sources.landing import read_landing
+from cashtide.sources.exports import ExportFolder
+from cashtide.sources.landing import Landing
 from cashtide.sources.ledger import FORECAST_COLUMNS, LedgerSource, WarehouseTable, read_ledger
 from cashtide.sources.payout_files import read_numbered_payout_files
 from cashtide.sources.sheet_files import read_sheet_exports
 from cashtide.sources.stored import StoredTable
-from cashtide.sources.tables import conform, read_source, read_table
+from cashtide.sources.tables import conform, read_source
 from cashtide.streaming import exports as export_streams
 from cashtide.streaming import ledger as ledger_streams
+from cashtide.streaming.alerts import watch_high_scenarios
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
@@ -50,9 +55,10 @@ OPTIONS = {
     "--warehouse-table": {"help": "the ledger's table behind a jdbc: URL"},
     "--warehouse-properties": {"type": Path, "help": "a JSON file of JDBC properties"},
     "--csv-folder": {"required": True, "help": "a folder of CSV payout exports"},
-    "--header": {"nargs": "+", "default": schemas.PAYOUT_HEADER, "help": "their columns in order"},
     "--exports": {"required": True, "help": "a Parquet path, table:NAME or files:FOLDER"},
     "--initial-rows": {"help": "the rows that a new funding table starts with"},
+    "--sheet-id": {"type": int, "default": 0, "help": "the sheet that a draft is named for"},
+    "--models": {"required": True, "help": "the saved models: a Parquet path or table:NAME"},
     "--data-dir": {"required": True, "help": "a folder of input tables"},
     "--config-dir": {"help": "a folder with registry, rules and calendar; default: built in"},
     "--forecast-dir": {"help": "a folder with forecast_runs and forecast_points, for alerts"},
@@ -65,6 +71,7 @@ OPTIONS = {
     "--holiday-mode": {"choices": HOLIDAY_MODES, "default": ModelSettings.holiday_mode},
     "--providers": {"nargs": "+", "default": Corridor.providers},
     "--country": {"default": Corridor.country},
+    "--holiday-country": {"help": "a code of the calendar; default: the destination's own"},
     "--first-cutoff": {**_DAY, "default": Folds.first_cutoff},
     "--last-cutoff": {**_DAY, "default": Folds.last_cutoff},
     "--step-days": {"type": int, "default": Folds.step_days},
@@ -84,10 +91,10 @@ OPTIONS = {
 
 _LEDGER = ("--ledger", "--warehouse-table", "--warehouse-properties")
 _PERIOD = ("--start", "--run-date")
+_LEDGER_JOB = (*_LEDGER, *_PERIOD, "--config-dir", "--output")
 _MODEL = ("--prior-scale", "--holiday-mode")
-_CSV = ("--csv-folder", "--header")
-_CORRIDOR = ("--providers", "--country")
-_CORRIDOR_JOB = (*_CSV, *_CORRIDOR, "--config-dir", "--prior-scale")
+_CORRIDOR = ("--providers", "--country", "--holiday-country")
+_CORRIDOR_JOB = ("--csv-folder", *_CORRIDOR, "--config-dir", "--prior-scale")
 _LOAD = ("--load-no", "--posted-since", "--posted-until")
 _LANDING = ("--landing", "--files-per-batch", "--interval")
 _FOLDS = ("--first-cutoff", "--last-cutoff", "--step-days", "--horizon-days")
@@ -119,7 +126,8 @@ def extract(spark: SparkSession, args: Namespace) -> None:
 
 def merge_series(spark: SparkSession, args: Namespace) -> None:
     """Add one load of newly posted rows to the stored segment series."""
-    ledger = read_ledger(spark, _ledger(args), _period(args), (*FORECAST_COLUMNS, "dat_posted"))
+    needed = (*FORECAST_COLUMNS, "dat_posted")
+    ledger = read_ledger(spark, _ledger(args), _period(args), needed, open_ended=True)
     load = posted_between(cashouts(ledger, args.start), args.posted_since, args.posted_until)
     table = StoredTable(spark, args.output)
     is_new = merge_load(table, args.load_no, load, _config(spark, args).router)
@@ -136,7 +144,6 @@ def corridor_forecast(spark: SparkSession, args: Namespace) -> None:
         args.run_date,
         _config(spark, args).calendar,
         _model(args),
-        args.header,
     )
     for table in (forecast.raw, forecast.operating):
         table.read().orderBy("ds").show(args.rows)
@@ -146,14 +153,14 @@ def corridor_backtest(spark: SparkSession, args: Namespace) -> None:
     """Print one corridor's pooled backtest errors."""
     calendar = _config(spark, args).calendar
     backtest_corridor(
-        spark, args.csv_folder, _corridor(args), _folds(args), calendar, _model(args), args.header
+        spark, args.csv_folder, _corridor(args), _folds(args), calendar, _model(args)
     ).show()
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load CSV payout exports into a typed table and a quarantine."""
-    lines = read_numbered_payout_files(spark, args.csv_folder, args.header)
-    payouts, quarantine = ingest_payouts(lines, args.output, args.header)
+    lines = read_numbered_payout_files(spark, args.csv_folder)
+    payouts, quarantine = ingest_payouts(lines, args.output)
     print(f"loaded {payouts.read().count()} lines and set aside {quarantine.read().count()}")
 
 
@@ -170,11 +177,34 @@ def sheet_merge(spark: SparkSession, args: Namespace) -> None:
     print(*merge_sheets(exports, args.output, _initial_rows(spark, args)).folders())
 
 
+def sheet_archive(spark: SparkSession, args: Namespace) -> None:
+    """Store the rows of every valid sheet export, and print their control totals."""
+    archive = archive_exports(read_sheet_exports(spark, args.exports), args.output)
+    control_totals(archive).orderBy("sheet_id", "export_id").show(args.rows)
+
+
+def sheet_draft(spark: SparkSession, args: Namespace) -> None:
+    """Write the plan as the next fortnight's funding sheet."""
+    exports = current_exports(read_sheet_exports(spark, args.exports), ANY_DELIMITER)
+    settings = _period(args), _config(spark, args), _model(args), args.sheet_id
+    print(draft_sheet(spark, _ledger(args), exports, args.output, *settings).path)
+
+
+def model_refresh(spark: SparkSession, args: Namespace) -> None:
+    """Refit the saved wallet models that have expired or drifted, and store those in force."""
+    saved = conform(read_source(spark, args.models), schemas.SAVED_MODELS, args.models)
+    config = _config(spark, args)
+    settings = _period(args), config.router, config.calendar, _model(args)
+    in_force = refresh_models(spark, _ledger(args), saved, args.output, *settings)
+    in_force.read().groupBy("action", "reason").count().orderBy("action", "reason").show()
+    print(*in_force.folders())
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run or resume a streaming job on a landing folder."""
 
-    def landed(table: str = "wallet_transactions") -> DataFrame:
-        return read_landing(spark, args.landing, table, args.files_per_batch)
+    def landed(table: str = "wallet_transactions") -> Landing:
+        return Landing(spark, args.landing, table, args.files_per_batch)
 
     config = _config(spark, args)
     target = {"output": args.output, "interval": args.interval}
@@ -189,11 +219,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         case "alerts":
             if not args.forecast_dir:
                 raise SystemExit("alerts need --forecast-dir")
-            runs = read_table(spark, args.forecast_dir, "forecast_runs")
-            points = read_table(spark, args.forecast_dir, "forecast_points")
-            job = ledger_streams.watch_high_scenarios(
-                landed(), config.router, runs, points, **since
-            )
+            job = watch_high_scenarios(landed(), config.router, args.forecast_dir, **since)
         case "plan":
             job = ledger_streams.refresh_funding_plan(
                 landed(), config, period=_period(args), model=_model(args), **target
@@ -220,8 +246,10 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def show(spark: SparkSession, args: Namespace) -> None:
-    """Print the first rows of a table that a job has stored."""
-    StoredTable(spark, args.table).read().show(args.rows, truncate=False)
+    """Print the first rows of a table or report that a job has stored."""
+    report = ExportFolder(spark, args.table)
+    stored = report if report.exists() else StoredTable(spark, args.table)
+    stored.read().show(args.rows, truncate=False)
 
 
 def stale(spark: SparkSession, args: Namespace) -> None:
@@ -231,15 +259,18 @@ def stale(spark: SparkSession, args: Namespace) -> None:
 
 
 COMMANDS = {
-    funding_report: (*_LEDGER, *_PERIOD, "--config-dir", *_MODEL, "--output", "--format", "--rows"),
+    funding_report: (*_LEDGER_JOB, *_MODEL, "--format", "--rows"),
     backfill: (*_LEDGER, "--start", "--run-dates", "--config-dir", *_MODEL, "--output"),
     extract: (*_LEDGER, *_PERIOD, "--output"),
     merge_series: (*_LEDGER, "--start", *_LOAD, "--config-dir", "--output"),
     corridor_forecast: (*_CORRIDOR_JOB, "--run-date", "--output", "--rows"),
     corridor_backtest: (*_CORRIDOR_JOB, *_FOLDS),
-    ingest: (*_CSV, "--output"),
+    ingest: ("--csv-folder", "--output"),
     sheet_reload: (*_SHEETS, "--rows"),
     sheet_merge: _SHEETS,
+    sheet_archive: ("--exports", "--output", "--rows"),
+    sheet_draft: (*_LEDGER_JOB, *_MODEL, "--exports", "--sheet-id"),
+    model_refresh: (*_LEDGER_JOB, "--prior-scale", "--models"),
     stream: ("stream", *_LANDING, *_PERIOD, "--config-dir", "--forecast-dir", *_MODEL, "--output"),
     query: ("query", "--data-dir", *_PERIOD, *_CORRIDOR, *_MODEL, *_FOLDS, "--store-in", "--rows"),
     show: ("table", "--rows"),
@@ -280,7 +311,7 @@ def _folds(args: Namespace) -> Folds:
 
 
 def _corridor(args: Namespace) -> Corridor:
-    return Corridor(tuple(args.providers), args.country)
+    return Corridor(tuple(args.providers), args.country, args.holiday_country)
 
 
 def _config(spark: SparkSession, args: Namespace) -> Configuration:

@@ -1,63 +1,100 @@
-"""Strict comma-separated text (RFC 4180) as column expressions.
+"""Strict delimited text (RFC 4180) as column expressions.
 
 ``from_csv`` repairs broken quoting without a word, while these loads must refuse it. Every
 repetition in the patterns is possessive, so they take linear time and constant stack on text of
-any length.
+any length. In the patterns a comma stands for the delimiter, which can differ from row to row.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cashtide.functions.columns import ColumnOrName, as_column
 
+DELIMITERS = {"comma": ",", "tab": "\t", "pipe": "|", "semicolon": ";"}
+
+Delimiter = Column | str
+
 _FIELD = r'(?>(?:"[^"]*+")++|[^",\r\n]*+(?:\r(?!\n)[^",\r\n]*+)*+)'
 _EMPTY_LINES = r"(?:\r?+\n)*+"
 _AT_RECORD_END = r"(?=\r?+\n|\z)"
 _FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+'
+_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
+
 
+def find_delimiter(text: ColumnOrName, candidates: Sequence[str]) -> Column:
+    """The candidate that the first record has most of outside quotes; the first one on a tie."""
+    if len(candidates) == 1:
+        return F.lit(candidates[0])
+    unquoted = F.regexp_replace(F.regexp_extract(text, _RECORD, 0), r'"[^"]*+"', "")
+    without = F.transform(F.lit(list(candidates)), lambda one: F.length(F.replace(unquoted, one)))
+    place = F.array_position(without, F.array_min(without)).cast("int")
+    return F.element_at(F.lit(list(candidates)), F.coalesce(place, F.lit(1)))
 
-def is_record(line: ColumnOrName, width: int) -> Column:
-    """Whether the text is one well-quoted record with exactly ``width`` fields."""
-    return as_column(line).rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}+\z")
 
+def is_record(line: ColumnOrName) -> Column:
+    """Whether the text is one well-quoted record of comma-separated fields."""
+    return as_column(line).rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
-def first_record(text: ColumnOrName) -> Column:
+
+def is_blank(text: ColumnOrName) -> Column:
+    """Whether the text holds nothing but empty lines."""
+    return as_column(text).rlike(rf"\A{_EMPTY_LINES}\z")
+
+
+def first_record(text: ColumnOrName, delimiter: Delimiter = ",") -> Column:
     """The first record after any empty lines; '' if there is none or its quoting is broken."""
-    return F.regexp_extract(text, rf"\A{_EMPTY_LINES}({_FIELD}(?:,{_FIELD})*+){_AT_RECORD_END}", 1)
+    record = rf"\A{_EMPTY_LINES}({_FIELD}(?:,{_FIELD})*+){_AT_RECORD_END}"
+    return _extract(text, _pattern(delimiter, record))
 
 
-def split_records(text: ColumnOrName, width: ColumnOrName) -> Column:
-    """The records of a text, for as long as they are well quoted and have ``width`` fields.
+def from_first_fault(text: ColumnOrName, width: Column, delimiter: Delimiter = ",") -> Column:
+    """The text from the first record that is badly quoted or has other than ``width`` fields.
 
-    Empty lines are skipped. At the first faulty record, all the remaining text becomes the last
-    element, so the whole text is valid exactly when the last element is.
+    It is '' for a valid text. No record is copied to find out.
     """
-    pattern = F.concat(
-        F.lit(rf"\G{_EMPTY_LINES}(?!\z)({_FIELD}(?:,{_FIELD}){{"),
-        (as_column(width) - 1).cast("string"),
-        F.lit(rf"}}+{_AT_RECORD_END}|(?s:.++))"),
-    )
-    return F.regexp_extract_all(text, pattern, 1)
+    good_records = rf"\A(?:{_EMPTY_LINES}(?!\z){_FIELD}(?:,{_FIELD}){{"
+    rest = rf"}}+{_AT_RECORD_END})*+{_EMPTY_LINES}((?s:.*+))"
+    return _extract(text, _pattern(delimiter, good_records, width - 1, rest))
+
 
+def split_records(text: ColumnOrName) -> Column:
+    """The records of a well-quoted text. Empty lines are skipped."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
-def split_fields(record: ColumnOrName) -> Column:
+
+def count_records(text: ColumnOrName) -> Column:
+    return F.regexp_count(text, F.lit(_RECORD))
+
+
+def split_fields(record: ColumnOrName, delimiter: Delimiter = ",") -> Column:
     """The fields of a well-quoted record, without their enclosing quotes.
 
     Quotes within a field stay doubled, since most fields are numbers; see ``unescape``.
     """
     record = as_column(record)
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G{_FIELD_CONTENT},"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    field = _pattern(delimiter, rf"\G{_FIELD_CONTENT},")
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(delimiter)), field, 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, _pattern(delimiter, ",")))
 
 
-def field_at(record: ColumnOrName, index: Column) -> Column:
+def field_at(record: ColumnOrName, index: Column, delimiter: Delimiter = ",") -> Column:
     """The text of the field at an index from 0, without splitting the rest; null below 0."""
-    pattern = F.concat(
-        F.lit(rf"\A(?:{_FIELD},){{"), index.cast("string"), F.lit(f"}}+{_FIELD_CONTENT}")
-    )
-    return F.when(index >= 0, unescape(F.get(F.regexp_extract_all(record, pattern, 1), 0)))
+    pattern = _pattern(delimiter, rf"\A(?:{_FIELD},){{", index, f"}}+{_FIELD_CONTENT}")
+    return F.when(index >= 0, unescape(_extract(record, pattern)))
 
 
 def unescape(field: ColumnOrName) -> Column:
     """The text of one element of ``split_fields``."""
     return F.replace(field, F.lit('""'), F.lit('"'))
+
+
+def _pattern(delimiter: Delimiter, *parts: Column | str) -> Column:
+    joined = F.concat(*(F.lit(part).cast("string") for part in parts))
+    return F.replace(joined, F.lit(","), F.concat(F.lit("\\"), F.lit(delimiter)))
+
+
+def _extract(text: ColumnOrName, pattern: Column) -> Column:
+    """The first group of the first match. The Python function takes only a constant pattern."""
+    return F.call_function("regexp_extract", as_column(text), pattern)

@@ -12,7 +12,7 @@ from cashtide.functions.dates import utc_day, utc_midnight
 from cashtide.operators.funding import funding_plan
 from cashtide.operators.ledger import cashouts
 from cashtide.operators.routing import Router
-from cashtide.operators.series import collapse_daily, daily_totals
+from cashtide.operators.series import collapse_daily, routed_totals
 from cashtide.settings import ModelSettings, Period
 from cashtide.sources.ledger import FORECAST_COLUMNS, LedgerSource, read_ledger
 from cashtide.sources.stored import StoredTable
@@ -58,7 +58,7 @@ def series_known_on(rows: DataFrame, router: Router, run_dates: Sequence[date])
     """Per run date, the segment series of the cash-outs both made and posted before it."""
     dated = rows.withColumn("known_ds", F.greatest("ds", utc_day("dat_posted")))
     visible = (
-        daily_totals(router.route(dated), ["segment", "known_ds"])
+        routed_totals(dated, router, ["segment", "known_ds"])
         .withColumn("run_date", F.explode(F.lit(list(run_dates))))
         .where("known_ds < run_date")
     )

@@ -1,6 +1,5 @@
 """Forecast one corridor, or measure its accuracy, straight from a folder of CSV exports."""
 
-from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -15,7 +14,6 @@ from cashtide.operators.series import last_days
 from cashtide.presets import Corridor
 from cashtide.settings import Folds, ModelSettings
 from cashtide.sources.payout_files import read_payout_files
-from cashtide.sources.schemas import PAYOUT_HEADER
 from cashtide.sources.stored import StoredTable
 
 
@@ -35,13 +33,20 @@ def forecast_corridor(
     run_date: date,
     calendar: DataFrame,
     model: ModelSettings = ModelSettings(),
-    header: Sequence[str] = PAYOUT_HEADER,
 ) -> CorridorForecast:
     """Store the corridor's raw forecast and its operating plan, which numbers Monday as 1."""
-    series = corridor_series(read_payout_files(spark, csv_folder, header), corridor, header)
+    series = corridor_series(read_payout_files(spark, csv_folder), corridor)
     fit = explain_and_forecast(corridor_history(series, calendar), calendar, model)
     daily_fit = StoredTable(spark, f"{output}/daily_fit").replace(
-        floor_forecast(fit).select(*DESTINATION, "ds", "y", *COMPONENTS, *FORECAST_COLUMNS)
+        floor_forecast(fit).selectExpr(
+            *DESTINATION,
+            "ds",
+            "y",
+            "get(history, int(array_position(history.ds, ds)) - 1).n_rows AS n_rows",
+            "size(holiday_names) > 0 AS is_holiday",
+            *COMPONENTS,
+            *FORECAST_COLUMNS,
+        )
     )
     forecast = daily_fit.read()
     raw = last_days(forecast, DESTINATION, model.horizon_days, "step")
@@ -62,9 +67,8 @@ def backtest_corridor(
     folds: Folds,
     calendar: DataFrame,
     model: ModelSettings = ModelSettings(),
-    header: Sequence[str] = PAYOUT_HEADER,
 ) -> DataFrame:
     """One row with the corridor model's errors, pooled over all folds."""
-    series = corridor_series(read_payout_files(spark, csv_folder, header), corridor, header)
+    series = corridor_series(read_payout_files(spark, csv_folder), corridor)
     history = corridor_history(series, calendar)
     return pooled_metrics(score_folds(history, calendar, folds, model.prior_scale), keys=[])

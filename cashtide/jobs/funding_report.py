@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashtide.configuration import Configuration
@@ -11,8 +11,8 @@ from cashtide.operators.funding import REPORT_HEADINGS, funding_plan, report_row
 from cashtide.operators.ledger import cashouts
 from cashtide.operators.series import SEGMENT, require_unique_days, segment_series
 from cashtide.settings import ModelSettings, Period
+from cashtide.sources.exports import ExportFolder
 from cashtide.sources.ledger import LedgerSource, read_ledger
-from cashtide.sources.stored import StoredTable
 from cashtide.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ def publish_funding_report(
     config: Configuration,
     model: ModelSettings = ModelSettings(),
     file_format: str = "parquet",
-) -> StoredTable:
+) -> ExportFolder:
     """Write the report ``<output>/run_date=<date>``, replacing that day's report and no other.
 
     The report's notes hold the number of segments ``processed`` and those ``skipped``.
@@ -39,15 +39,14 @@ def publish_funding_report(
     summary = _summarize(run_status(series, config.registry, period.run_date, model))
 
     plan = funding_plan(series, SEGMENT, config.registry, config.calendar, period.run_date, model)
-    safe_name = F.regexp_replace(F.substring("segment", 1, 100), r"\W", "_")
     report = (
         report_rows(plan, SEGMENT, config.registry)
-        .withColumn(SECTION_FOLDER, F.format_string("%03d-%s", "report_order", safe_name))
+        .withColumn(SECTION_FOLDER, _section_folder())
         .sortWithinPartitions(SECTION_FOLDER, "fecha")
         .withColumnsRenamed(REPORT_HEADINGS)
     )
-    path = f"{output}/run_date={period.run_date}"
-    return StoredTable(spark, path, [SECTION_FOLDER], file_format).replace(report, summary)
+    folder = ExportFolder(spark, f"{output}/run_date={period.run_date}")
+    return folder.replace(report, file_format, [SECTION_FOLDER], summary)
 
 
 def printable(report: DataFrame) -> DataFrame:
@@ -61,6 +60,16 @@ def printable(report: DataFrame) -> DataFrame:
     )
 
 
+def _section_folder() -> Column:
+    """One folder name for each segment, also on file systems that ignore case or limit names.
+
+    A name that is not plain lower-case text is stood in for by its SHA-256.
+    """
+    is_plain = F.col("segment").rlike(r"\A[a-z0-9_-]{0,200}\z")
+    name = F.when(is_plain, F.col("segment")).otherwise(F.expr("'~' || sha2(segment, 256)"))
+    return F.format_string("%03d-%s", "report_order", name)
+
+
 def _summarize(status: DataFrame) -> dict:
     """Log and return the outcome of a run. ``status`` has one row per registered segment."""
     is_processed = F.col("status") == "processed"

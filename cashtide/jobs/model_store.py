@@ -1,12 +1,18 @@
-"""Store fitted models, so that later jobs can score them without refitting."""
+"""Store fitted models for later jobs to score without refitting, and keep them up to date."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cashtide.operators.fitting import fit_models
-from cashtide.settings import ModelSettings
+from cashtide.operators.ledger import cashouts
+from cashtide.operators.routing import Router
+from cashtide.operators.series import WALLET, wallet_series
+from cashtide.operators.upkeep import REVIEW, newest_models, refit_where_due, review_models
+from cashtide.settings import ModelSettings, Period
+from cashtide.sources.ledger import FORECAST_COLUMNS, LedgerSource, read_ledger
 from cashtide.sources.stored import StoredTable
+from cashtide.sources.workspace import materialize
 
 
 def store_models(
@@ -17,3 +23,29 @@ def store_models(
     return StoredTable(histories.sparkSession, output).replace(
         models.select(*keys, "n_days", "first_ds", "last_ds", "y_scale", "fit.*", "countries")
     )
+
+
+def refresh_models(
+    spark: SparkSession,
+    source: LedgerSource,
+    saved: DataFrame,
+    output: str,
+    period: Period,
+    router: Router,
+    calendar: DataFrame,
+    model: ModelSettings = ModelSettings(),
+) -> StoredTable:
+    """Replace the table with the model in force for each wallet and segment that has a usable one.
+
+    The newest saved model stays unless it has expired or drifted, and is then refitted if its
+    series is long enough. The table has the columns of ``saved_models`` and those of the review,
+    so it can be scored, or be the input of the next refresh.
+    """
+    ledger = read_ledger(spark, source, period, ("id_wallet", *FORECAST_COLUMNS))
+    series = wallet_series(cashouts(ledger, period.start, period.run_date), router)
+    current = materialize(newest_models(saved))
+    series = materialize(series.join(current, list(WALLET), "left_semi"))
+    reviewed = materialize(review_models(current, series, calendar, period.run_date, model))
+    in_force = refit_where_due(reviewed, series, calendar, model)
+    saved_columns = ["model_id", *WALLET, "holiday_country", "first_ds", "last_ds", "y_scale"]
+    return StoredTable(spark, output).replace(in_force.select(*saved_columns, "fit.*", *REVIEW))

@@ -1,13 +1,12 @@
 """Load CSV payout exports into a typed table, and set aside the lines that cannot be read."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from cashtide.operators.payouts import rejected_lines, typed_payouts
-from cashtide.sources.schemas import PAYOUT_HEADER
+from cashtide.operators.payouts import accepted, parse_lines, rejected
 from cashtide.sources.stored import StoredTable
+from cashtide.sources.workspace import stage
 
 
 class Ingest(NamedTuple):
@@ -15,12 +14,13 @@ class Ingest(NamedTuple):
     quarantine: StoredTable
 
 
-def ingest_payouts(lines: DataFrame, output: str, header: Sequence[str] = PAYOUT_HEADER) -> Ingest:
+def ingest_payouts(lines: DataFrame, output: str) -> Ingest:
     """Replace ``<output>/payouts`` and ``<output>/quarantine`` from numbered lines.
 
-    The quarantine is written first, so that no line is ever missing from both.
+    The lines are parsed once. The quarantine is written first, so that no line is ever missing
+    from both.
     """
     spark = lines.sparkSession
-    accepted = typed_payouts(lines, header)
-    quarantine = StoredTable(spark, f"{output}/quarantine").replace(rejected_lines(lines, header))
-    return Ingest(StoredTable(spark, f"{output}/payouts").replace(accepted), quarantine)
+    parsed = stage(parse_lines(lines), "parsed-lines")
+    quarantine = StoredTable(spark, f"{output}/quarantine").replace(rejected(parsed))
+    return Ingest(StoredTable(spark, f"{output}/payouts").replace(accepted(parsed)), quarantine)

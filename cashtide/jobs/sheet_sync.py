@@ -1,4 +1,8 @@
-"""Load the funding sheets into the funding table, by full reload or by merging on the date."""
+"""Load the funding sheets into the funding table, by full reload or by merging on the date.
+
+Each export is validated and read under its own delimiter, which its header gives away: by default
+a comma, a tab, a pipe or a semicolon.
+"""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -6,19 +10,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cashtide.functions.delimited import DELIMITERS
 from cashtide.operators.sheets import (
+    ANY_DELIMITER,
     EXPORT_ORDER,
     clean_rows,
-    newest_valid_export,
+    open_chosen,
     sheet_records,
     valid_exports,
     validate_exports,
     with_amount_columns,
 )
-from cashtide.sources.schemas import FUNDING_ROWS, SHEET_AMOUNTS, SHEET_COLUMNS
+from cashtide.sources.schemas import FUNDING_ROWS, SHEET_AMOUNTS, SHEET_COLUMNS, SHEET_PROVIDERS
 from cashtide.sources.stored import StoredTable
 from cashtide.sources.tables import literal_table
-from cashtide.sources.workspace import materialize
+from cashtide.sources.workspace import materialize, stage
 
 # Rows entered by hand, which a reload leaves in place.
 PINNED = "id = 0 OR id IS NULL"
@@ -35,7 +41,17 @@ class Reload(NamedTuple):
     report: StoredTable
 
 
-def reload_sheets(exports: DataFrame, output: str, initial: DataFrame | None = None) -> Reload:
+class Archive(NamedTuple):
+    rows: StoredTable
+    log: StoredTable
+
+
+def reload_sheets(
+    exports: DataFrame,
+    output: str,
+    initial: DataFrame | None = None,
+    delimiters: Sequence[str] = ANY_DELIMITER,
+) -> Reload:
     """Replace each sheet's unpinned rows in ``<output>/funding`` by its newest valid export.
 
     Sheets without a valid export keep their rows. All sheets change in one step, so a stop leaves
@@ -44,31 +60,83 @@ def reload_sheets(exports: DataFrame, output: str, initial: DataFrame | None = N
     """
     spark = exports.sparkSession
     funding = StoredTable(spark, f"{output}/funding")
-    sheets = materialize(_latest_per_sheet(validate_exports(exports)))
-    current = sheets.where("export IS NOT NULL").select("sheet_id", "export.*")
+    report = stage(load_report(exports, delimiters), "load-report")
+    loaded = report.selectExpr("sheet_id", "loaded_export_id AS export_id").dropna()
+    current = open_chosen(exports, loaded, delimiters)
 
     before = _rows_before(funding, initial, exports)
     is_reloaded = (F.col("sheet_id") == F.col("reloaded_id")) & ~F.expr(PINNED)
-    kept = before.join(current.selectExpr("sheet_id AS reloaded_id"), is_reloaded, "left_anti")
+    kept = before.join(loaded.selectExpr("sheet_id AS reloaded_id"), is_reloaded, "left_anti")
     new_id = F.monotonically_increasing_id() + _first_free_id(before)
     after = clean_rows(current).withColumn("id", new_id).unionByName(kept, allowMissingColumns=True)
     funding.replace(after.select("id", "sheet_id", "export_id", "row_no", *SHEET_COLUMNS))
-    return Reload(funding, StoredTable(spark, f"{output}/report").replace(_report(sheets)))
+    return Reload(funding, StoredTable(spark, f"{output}/report").replace(report))
 
 
-def load_report(exports: DataFrame) -> DataFrame:
+def load_report(exports: DataFrame, delimiters: Sequence[str] = ANY_DELIMITER) -> DataFrame:
     """Per sheet, what a reload inserts, and the first error of its newest export if that is bad."""
-    return _report(_latest_per_sheet(validate_exports(exports)))
+    valid = F.when(F.col("outcome") == "ok", F.struct(*EXPORT_ORDER, "row_count"))
+    verdict = F.struct(*EXPORT_ORDER, "outcome", "bad_row_no")
+    sheets = validate_exports(exports, delimiters).groupBy("sheet_id")
+    return sheets.agg(F.max(valid).alias("loaded"), F.max(verdict).alias("newest")).selectExpr(
+        "sheet_id",
+        "loaded.export_id AS loaded_export_id",
+        "loaded.row_count AS inserted",
+        "newest.export_id AS newest_export_id",
+        "nullif(newest.outcome, 'ok') AS error",
+        "newest.bad_row_no",
+    )
+
+
+def archive_exports(
+    exports: DataFrame, output: str, delimiters: Sequence[str] = ANY_DELIMITER
+) -> Archive:
+    """Store every export's verdict in ``<output>/log``, and the valid ones' rows in ``/rows``."""
+    spark = exports.sparkSession
+    names = F.map_from_arrays(F.lit(list(DELIMITERS.values())), F.lit(list(DELIMITERS)))
+    verdicts = validate_exports(exports, delimiters).select(
+        "export_id",
+        "sheet_id",
+        F.coalesce(F.try_element_at(names, "delimiter"), "delimiter").alias("delimiter"),
+        "outcome",
+        "bad_row_no",
+        "row_count",
+    )
+    log = StoredTable(spark, f"{output}/log").replace(verdicts)
+    rows = clean_rows(open_chosen(exports, valid_exports(log.read()), delimiters))
+    return Archive(StoredTable(spark, f"{output}/rows").replace(rows), log)
+
+
+def control_totals(archive: Archive) -> DataFrame:
+    """Per archived valid export, how many labels and provider amounts it gave, and their sum."""
+    amounts = F.array_compact(F.array(*SHEET_PROVIDERS))
+    totals = (
+        archive.rows.read()
+        .groupBy("export_id", "sheet_id")
+        .agg(
+            F.count("date_label").alias("n_labels"),
+            F.sum(F.size(amounts)).alias("n_amounts"),
+            F.sum(F.aggregate(amounts, F.lit(0.0), lambda a, b: a + b)).alias("amount"),
+        )
+    )
+    loaded = valid_exports(archive.log.read())
+    return loaded.join(totals, ["export_id", "sheet_id"], "left").fillna(0)
 
 
-def merge_sheets(exports: DataFrame, output: str, initial: DataFrame | None = None) -> StoredTable:
+def merge_sheets(
+    exports: DataFrame,
+    output: str,
+    initial: DataFrame | None = None,
+    delimiters: Sequence[str] = ANY_DELIMITER,
+) -> StoredTable:
     """Give each sheet and date label in the table the newest row that any valid export has for it.
 
     Days that have dropped off a sheet stay. Each merged row remembers where it came from, so
     exports can be merged again, in parts or in any order with the same result.
     """
     funding = StoredTable(exports.sparkSession, output)
-    records = sheet_records(valid_exports(validate_exports(exports))).dropna(subset="date_label")
+    valid = valid_exports(validate_exports(exports, delimiters))
+    records = sheet_records(valid).dropna(subset="date_label")
     winners = with_amount_columns(_newest_per_day(records, ["record"]))
     unmerged = _rows_before(funding, initial, exports).drop("id")
     if funding.exists():
@@ -92,25 +160,6 @@ def _rows_before(table: StoredTable, initial: DataFrame | None, exports: DataFra
     return literal_table(exports.sparkSession, [], FUNDING_ROWS) if initial is None else initial
 
 
-def _latest_per_sheet(validated: DataFrame) -> DataFrame:
-    verdict = F.struct("export_id", "outcome", "bad_row_no")
-    return validated.groupBy("sheet_id").agg(
-        newest_valid_export().alias("export"),
-        F.max_by(verdict, F.struct(*EXPORT_ORDER)).alias("newest"),
-    )
-
-
-def _report(sheets: DataFrame) -> DataFrame:
-    return sheets.selectExpr(
-        "sheet_id",
-        "export.export_id AS loaded_export_id",
-        "export.row_count AS inserted",
-        "newest.export_id AS newest_export_id",
-        "nullif(newest.outcome, 'ok') AS error",
-        "newest.bad_row_no",
-    )
-
-
 def _first_free_id(rows: DataFrame) -> int:
     """The start of a block of positive ids that no row holds: above them all if there is room."""
     highest, blocks = rows.agg(

@@ -12,6 +12,9 @@ from cashtide.operators.routing import Router
 STRESS_WINDOWS = (1, 3, 7, 14)
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# How the measures of two parts of a time window combine.
+WINDOW_MERGES = {"amount": total, "n_rows": F.sum, "largest": F.max}
+
 # A KLL sketch of this size has a rank error of 0.04% at 99% confidence.
 QUANTILE_SKETCH_SIZE = 8192
 # An HLL sketch of 2^14 registers has a standard error of 0.8%.
@@ -21,27 +24,43 @@ WALLET_SKETCH_BITS = 14
 def late_restatements(cashouts: DataFrame, router: Router) -> DataFrame:
     """The segment days whose total changed through rows posted after the day had ended."""
     is_late = F.col("posted_ds") > F.col("ds")
-    return (
-        router.route(cashouts.withColumn("posted_ds", utc_day("dat_posted")))
-        .groupBy("segment", "ds")
-        .agg(
-            total(F.when(~is_late, F.col("amount_trx"))).alias("y_first"),
-            total("amount_trx").alias("y_final"),
-            F.count_if(is_late).alias("late_rows"),
-            F.max("posted_ds").alias("settled_ds"),
-        )
-        .where("late_rows > 0")
-    )
+    return router.aggregate(
+        cashouts.withColumn("posted_ds", utc_day("dat_posted")),
+        ["segment", "ds"],
+        y_first=(total(F.when(~is_late, F.col("amount_trx"))), total),
+        y_final=(total("amount_trx"), total),
+        late_rows=(F.count_if(is_late), F.sum),
+        settled_ds=(F.max("posted_ds"), F.max),
+    ).where("late_rows > 0")
 
 
 def currency_mix(cashouts: DataFrame, router: Router) -> DataFrame:
     """Each destination currency's amount and share per segment and month, unconverted."""
     month_total = F.sum("amount").over(Window.partitionBy("segment", "month_start"))
+    return router.aggregate(
+        cashouts.withColumn("month_start", month_start("ds")),
+        ["segment", "month_start", "cod_dest_acc_currency"],
+        n_rows=(F.count("*"), F.sum),
+        amount=(total("amount_trx"), total),
+    ).withColumn("share", ratio("amount", month_total))
+
+
+def trailing_windows(cashouts: DataFrame, router: Router) -> DataFrame:
+    """Each segment's outflow in 24-hour windows that start every six hours, in UTC.
+
+    A cash-out is added up once, in its six hours, and those totals make up the windows.
+    """
+    quarters = router.aggregate(
+        cashouts.withColumn("quarter", F.window("dat_transaction", "6 hours").start),
+        ["segment", "quarter"],
+        amount=(total("amount_trx"), total),
+        n_rows=(F.count("*"), F.sum),
+        largest=(F.max("amount_trx"), F.max),
+    )
     return (
-        router.route(cashouts)
-        .groupBy("segment", month_start("ds").alias("month_start"), "cod_dest_acc_currency")
-        .agg(F.count("*").alias("n_rows"), total("amount_trx").alias("amount"))
-        .withColumn("share", ratio("amount", month_total))
+        quarters.withColumn("window_start", F.window("quarter", "24 hours", "6 hours").start)
+        .groupBy("segment", "window_start")
+        .agg(*(merge(name).alias(name) for name, merge in WINDOW_MERGES.items()))
     )
 
 
@@ -114,10 +133,10 @@ def top_wallets(cashouts: DataFrame, router: Router, n: int = 10) -> DataFrame:
     only then, which lets the ranking and the totals share one pass over the ledger.
     """
     month = ["segment", "month_start"]
-    wallets = (
-        router.route(cashouts)
-        .groupBy("segment", month_start("ds").alias("month_start"), "id_wallet")
-        .agg(total("amount_trx").alias("amount"))
+    wallets = router.aggregate(
+        cashouts.withColumn("month_start", month_start("ds")),
+        [*month, "id_wallet"],
+        amount=(total("amount_trx"), total),
     )
     # Doubles compare far faster than wide decimals, which then only have to settle ties.
     ranking = Window.partitionBy(*month).orderBy(
@@ -138,14 +157,12 @@ def payout_quantiles(cashouts: DataFrame, router: Router) -> DataFrame:
     The sketch holds whole cents, so every estimate is exactly the amount of some payout.
     """
     cents = (F.col("amount_trx") * 100).cast("bigint")
-    months = (
-        router.route(cashouts.where("amount_trx > 0"))
-        .groupBy("segment", month_start("ds").alias("month_start"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.max("amount_trx").alias("largest"),
-            F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE).alias("sketch"),
-        )
+    months = router.aggregate(
+        cashouts.where("amount_trx > 0").withColumn("month_start", month_start("ds")),
+        ["segment", "month_start"],
+        n_rows=(F.count("*"), F.sum),
+        largest=(F.max("amount_trx"), F.max),
+        sketch=(F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE), F.kll_merge_agg_bigint),
     )
     estimates = {
         name: F.expr(f"CAST(kll_sketch_get_quantile_bigint(sketch, {rank}D) * 0.01 AS {AMOUNT})")
@@ -159,13 +176,11 @@ def active_wallets(cashouts: DataFrame, router: Router) -> DataFrame:
 
     The cash-outs are sketched once, by day. Weeks and months merge those sketches.
     """
-    days = (
-        router.route(cashouts)
-        .groupBy("segment", "ds")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.hll_sketch_agg("id_wallet", WALLET_SKETCH_BITS).alias("wallets"),
-        )
+    days = router.aggregate(
+        cashouts,
+        ["segment", "ds"],
+        n_rows=(F.count("*"), F.sum),
+        wallets=(F.hll_sketch_agg("id_wallet", WALLET_SKETCH_BITS), F.hll_union_agg),
     )
     starts = {"day": F.col("ds"), "week": week_start("ds"), "month": month_start("ds")}
     return (

@@ -35,11 +35,13 @@ def history_of(*fields: str) -> Column:
     return F.sort_array(F.collect_list(F.struct("ds", "y", *fields))).alias("history")
 
 
-def pack_histories(series: DataFrame, keys: Sequence[str], calendar: DataFrame) -> DataFrame:
-    """One row (keys, countries, history) per series, with the features of each day."""
+def pack_histories(
+    series: DataFrame, keys: Sequence[str], calendar: DataFrame, *more: str
+) -> DataFrame:
+    """One row (keys, countries, history) per series, with each day's features and ``more``."""
     days = with_day_features(series, calendar)
     return days.groupBy(*keys).agg(
-        F.first("countries").alias("countries"), history_of(*REGRESSORS, "holiday_names")
+        F.first("countries").alias("countries"), history_of(*REGRESSORS, "holiday_names", *more)
     )
 
 

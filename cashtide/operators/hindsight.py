@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from cashtide.functions.dates import is_weekend
 from cashtide.functions.money import TOTAL, cash_need, floor_at_zero, mean, round_amount, total
 from cashtide.operators import accuracy
-from cashtide.operators.ordering import exact_percentile
+from cashtide.operators.ordering import exact_percentile, percentile_before
 from cashtide.operators.runs import upcoming_points
 from cashtide.operators.series import SEGMENT, WALLET
+from cashtide.sources.workspace import materialize
 
 SERVICE_LEVEL_PERCENT = 90
 
@@ -70,6 +71,44 @@ def calibrated_bounds(
     )
 
 
+def audit_high_scenarios(scored: DataFrame, percent: int = SERVICE_LEVEL_PERCENT) -> DataFrame:
+    """Per segment, how often the 'stored' and a 'recalibrated' high scenario fell short.
+
+    The recalibrated one adds the buffer that covered ``percent`` of the days before the run, so
+    it never sees the day that it is judged on. Runs with no such days count for neither. Within
+    two standard errors of that coverage a scenario is 'calibrated', else 'too_low' or 'too_high'.
+    """
+    days = materialize(
+        scored.dropna(subset=["yhat", "yhat_upper"]).selectExpr(
+            "segment", "run_date", "ds", "y", "yhat", "yhat_upper", "y - yhat AS residual"
+        )
+    )
+    run_dates = days.selectExpr("segment", "run_date AS cutoff").distinct()
+    buffers = percentile_before(days, SEGMENT, "residual", percent, run_dates)
+    scenarios = {"stored": F.col("yhat_upper"), "recalibrated": F.col("yhat") + F.col("buffer")}
+    excess = F.col("y") - floor_at_zero("high")
+    off_target = F.expr(f"CAST(100 * short_days - {100 - percent} * n_days AS decimal(18,0))")
+    variance = percent * (100 - percent) * F.col("n_days")
+    verdict = (
+        F.when(off_target * off_target <= 4 * variance, "calibrated")
+        .when(off_target > 0, "too_low")
+        .otherwise("too_high")
+    )
+    return (
+        days.join(buffers.toDF("segment", "run_date", "buffer"), ["segment", "run_date"])
+        .withColumns(scenarios)
+        .unpivot(["segment", "y"], list(scenarios), "scenario", "high")
+        .groupBy("segment", "scenario")
+        .agg(
+            F.count("*").alias("n_days"),
+            F.count_if(excess > 0).alias("short_days"),
+            total(cash_need(excess)).alias("shortfall"),
+            total(cash_need(-excess)).alias("surplus"),
+        )
+        .withColumn("verdict", verdict)
+    )
+
+
 def topped_up_balances(plans: DataFrame, actuals: DataFrame, run_date: date) -> DataFrame:
     """Follow each plan's days before ``run_date``, topping up to the high scenario on weekdays.
 

@@ -13,13 +13,18 @@ from cashtide.presets import DESTINATION_CALENDARS
 DEFAULT_COUNTRY = "CO"
 
 
+def calendar_codes(countries: Column) -> Column:
+    """An array of country codes as the calendar spells them: the treasury's UK is its GB."""
+    return F.transform(countries, lambda code: F.when(code == "UK", "GB").otherwise(code))
+
+
 def registry_countries(mode: str) -> Column:
     """The calendar codes of a registry row under one of the ``HOLIDAY_MODES``.
 
-    A segment that lists no country gets the default one. The registry's UK is the calendar's GB.
+    A segment that lists no country gets the default one.
     """
-    listed = "transform(array_compact(holiday_countries), code -> if(code = 'UK', 'GB', code))"
-    countries = F.expr(f"if(size({listed}) > 0, {listed}, array('{DEFAULT_COUNTRY}'))")
+    listed = calendar_codes(F.array_compact("holiday_countries"))
+    countries = F.when(F.size(listed) > 0, listed).otherwise(F.lit([DEFAULT_COUNTRY]))
     if mode == "union":
         return countries
     return F.slice(countries, -1, {"last": 1, "none": 0}[mode])

@@ -72,7 +72,8 @@ def _gross_and_own_series(
     cashouts: DataFrame, router: Router, registry: DataFrame, run_date: date, model: ModelSettings
 ) -> DataFrame:
     """Two series per planned segment: as routed, and with shared cash-outs split evenly."""
-    pools = materialize(collapse_daily(router.with_segments(code_totals(cashouts)), ["segments"]))
+    matched = router.with_segments(code_totals(cashouts, router))
+    pools = materialize(collapse_daily(matched, ["segments"]))
     members = pools.withColumn("segment", F.explode("segments"))
     status = run_status(collapse_daily(members, SEGMENT), registry, run_date, model)
     sharers = F.count("*").over(Window.partitionBy("segments", "ds"))

@@ -6,7 +6,7 @@ the window runs within each slice, and only one summary row per slice passes bet
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cashtide.sources.workspace import materialize
@@ -21,14 +21,20 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str
 ) -> DataFrame:
-    """Add ``name``: the ``column`` of the group's previous row. No key or value may be null."""
+    """Add ``name``: the group's last non-null ``column`` before this row. No key may be null."""
     sliced = _in_slices(rows, keys, order)
     part = [*keys, "_slice"]
-    ends = sliced.groupBy(*part).agg(F.max_by(column, F.struct(*order)).alias("_last"))
+
+    def last_before(value: str, window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(value, ignorenulls=True).over(earlier)
+
+    last = F.max_by(column, F.when(F.isnotnull(column), F.struct(*order)))
+    ends = sliced.groupBy(*part).agg(last.alias("_last"))
     carried = ends.select(
-        *part, F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice")).alias(name)
+        *part, last_before("_last", Window.partitionBy(*keys).orderBy("_slice")).alias(name)
     )
-    within = F.lag(column).over(Window.partitionBy(*part).orderBy(*order))
+    within = last_before(column, Window.partitionBy(*part).orderBy(*order))
     return sliced.join(carried, part).withColumn(name, F.coalesce(within, name)).drop("_slice")
 
 
@@ -48,11 +54,28 @@ def exact_percentile(rows: DataFrame, keys: Sequence[str], column: str, percent:
 
     Null values are skipped. Keys may not be null.
     """
-    rank = F.expr(f"(total * {percent} + 99) DIV 100")
-    found = value_at_rank(rows.where(F.isnotnull(column)), keys, column, F.lit(1), rank)
+    values = rows.where(F.isnotnull(column))
+    found = value_at_rank(values, keys, column, F.lit(1), _percent_rank(percent))
     return found.select(*keys, F.col("total").alias("n_values"), column)
 
 
+def percentile_before(
+    rows: DataFrame, keys: Sequence[str], column: str, percent: int, cutoffs: DataFrame
+) -> DataFrame:
+    """For each group and ``cutoff`` of a table, the ``exact_percentile`` of its earlier ``ds``.
+
+    The rows are sorted once for all cutoffs. Daily counts tell which slice holds a cutoff's
+    percentile, and only that slice is searched for it.
+    """
+    counts = rows.where(F.isnotnull(column)).groupBy(*keys, column, "ds").count()
+    sliced = _in_slices(counts.withColumnRenamed("count", "_n"), keys, [column, "ds"])
+    daily = sliced.groupBy(*keys, "_slice", "ds").agg(F.sum("_n").alias("_n"))
+    earlier = daily.join(cutoffs, list(keys)).where("ds < cutoff")
+    deciding = _deciding_slices(earlier, [*keys, "cutoff"], _percent_rank(percent))
+    searched = sliced.join(deciding, [*keys, "_slice"]).where("ds < cutoff")
+    return _at_rank(searched, [*keys, "cutoff"], [column, "ds"]).select(*keys, "cutoff", column)
+
+
 def value_at_rank(
     rows: DataFrame, keys: Sequence[str], column: str, weight: Column, rank: Column
 ) -> DataFrame:
@@ -63,19 +86,26 @@ def value_at_rank(
     """
     weights = rows.groupBy(*keys, column).agg(F.sum(weight).alias("_n"))
     sliced = _in_slices(weights, keys, [column])
-    part = [*keys, "_slice"]
-    deciding_slices = (
-        _slice_totals(sliced, keys, F.col("_n"))
-        .withColumn("_rank", rank)
-        .where("_rank - _before BETWEEN 1 AND _size")
-    )
-    reached = F.sum("_n").over(Window.partitionBy(*part).orderBy(column))
+    searched = sliced.join(_deciding_slices(sliced, keys, rank), [*keys, "_slice"])
+    return _at_rank(searched, keys, [column]).select(*keys, "total", column, "below", "through")
+
+
+def _percent_rank(percent: int) -> Column:
+    return F.expr(f"(total * {percent} + 99) DIV 100")
+
+
+def _deciding_slices(sliced: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
+    totals = _slice_totals(sliced, keys, F.col("_n"))
+    return totals.withColumn("_rank", rank).where("_rank - _before BETWEEN 1 AND _size")
+
+
+def _at_rank(searched: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each group's deciding slice whose weight ``_n`` spans the rank."""
+    reached = F.sum("_n").over(Window.partitionBy(*keys, "_slice").orderBy(*order))
     return (
-        sliced.join(deciding_slices, part)
-        .withColumn("through", F.col("_before") + reached)
+        searched.withColumn("through", F.col("_before") + reached)
         .withColumn("below", F.col("through") - F.col("_n"))
         .where("_rank > below AND _rank <= through")
-        .select(*keys, "total", column, "below", "through")
     )
 
 

@@ -4,13 +4,14 @@ import sys
 from collections.abc import Sequence
 from math import sqrt
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
+from cashtide.functions.money import TOTAL
 from cashtide.operators.series import require_history
 from cashtide.settings import MIN_HISTORY_DAYS
 
@@ -19,6 +20,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_DEVIATIONS = 3
 
+# A distance this close to the limit is too close for doubles to decide.
+_TIE_MARGIN = 1e-7
+_REMOVED = np.dtype([("series", "i8"), ("position", "i4"), ("round_no", "i4"), ("z", "f8")])
+
 
 def outlier_days(
     series: DataFrame, keys: Sequence[str], min_days: int = MIN_HISTORY_DAYS
@@ -28,23 +33,54 @@ def outlier_days(
     ``round_no`` is the pass that removed the day and ``z`` its distance at that time. Each series
     is peeled to the end inside its task, so the number of passes adds no jobs or shuffles.
     """
+    cents = (F.col("y") * 100).cast("decimal(30,0)").alias("cents")
     ascending = (
         require_history(series, keys, min_days)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("y", "ds"))).alias("days"))
+        .agg(F.sort_array(F.collect_list(F.struct(cents, "ds"))).alias("days"))
     )
-    result_type = DataType.fromDDL("array<struct<position: int, round_no: int, z: double>>")
-    arrow_type = to_arrow_type(result_type)
+    peel_each = F.arrow_udf(peel_batch, "array<struct<position: int, round_no: int, z: double>>")
+    removed = ascending.select(*keys, "days", F.inline(peel_each("days.cents")))
+    y = f"CAST(days[position].cents * 0.01 AS {TOTAL}) AS y"
+    return removed.selectExpr(*keys, "days[position].ds AS ds", y, "round_no", "z")
 
-    @F.arrow_udf(result_type)
-    def peel_each(amounts: pa.Array) -> pa.Array:
-        batch = amounts.to_numpy(zero_copy_only=False)
-        return pa.array([peel([int(y * 100) for y in one]) for one in batch], arrow_type)
 
-    removed = ascending.select(*keys, "days", F.inline(peel_each("days.y")))
-    return removed.selectExpr(
-        *keys, "days[position].ds AS ds", "days[position].y AS y", "round_no", "z"
-    )
+def peel_batch(series: pa.Array) -> pa.Array:
+    """What ``peel`` gives for each list of ascending whole numbers, for all lists at once.
+
+    Values become doubles only as distances from their series' median, so their size costs no
+    precision. The rare series that comes within rounding of a tie is left to ``peel``.
+    """
+    lengths = series.value_lengths().to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    owners = np.repeat(np.arange(len(series)), lengths)
+    exact = series.flatten()
+    values = pc.subtract(exact, exact.take((starts + lengths // 2)[owners]))
+    values = values.cast(pa.float64(), safe=False).to_numpy()
+
+    passes, tied = [np.empty(0, _REMOVED)], np.zeros(len(series), bool)
+    left = np.arange(len(values))
+    while len(left):
+        own = owners[left]
+        n = np.bincount(own)[own]
+        distance = values[left] - np.bincount(own, values[left])[own] / n
+        deviation = np.sqrt(np.bincount(own, distance**2)[own] / np.maximum(n - 1, 1))
+        z = distance / np.where(deviation > 0, deviation, 1)
+        tied[own[np.abs(np.abs(z) - MAX_DEVIATIONS) < _TIE_MARGIN]] = True
+        out = np.abs(z) > MAX_DEVIATIONS
+        found = own[out], (left - starts[own])[out], np.full(out.sum(), len(passes)), z[out]
+        passes.append(np.rec.fromarrays(found, _REMOVED))
+        left = left[~out & np.isin(own, own[out])]
+
+    removed = np.concatenate(passes)
+    redone = []
+    for one in np.flatnonzero(tied):
+        redone += [(one, *day) for day in peel([int(value) for value in series[one].as_py()])]
+    removed = np.sort(np.append(removed[~tied[removed["series"]]], np.array(redone, _REMOVED)))
+    fields = _REMOVED.names[1:]
+    days = pa.StructArray.from_arrays([removed[name].copy() for name in fields], fields)
+    bounds = np.searchsorted(removed["series"], np.arange(len(series) + 1))
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), days)
 
 
 def peel(values: Sequence[int]) -> list[tuple[int, int, float]]:

@@ -10,7 +10,7 @@ from cashtide.functions.dates import parse_utc_time, utc_day
 from cashtide.functions.delimited import is_record, split_fields, unescape
 from cashtide.functions.money import parse_cents
 from cashtide.operators.features import pack_histories
-from cashtide.operators.holidays import destination_countries
+from cashtide.operators.holidays import calendar_codes, destination_countries
 from cashtide.operators.series import daily_totals, require_history, require_unique_days
 from cashtide.presets import BANK, CRYPTO, Corridor
 from cashtide.settings import MIN_FIT_DAYS
@@ -21,40 +21,25 @@ DESTINATION = ("des_dest_ent_country",)
 MISSING_VALUES = ("", "NA")
 
 
-def _with_fields(lines: DataFrame, width: int) -> DataFrame:
-    """The data lines with their unquoted and trimmed ``fields``, and whether each ``is_readable``.
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every data line with its typed values, or with its ``rejected_text`` and all values null.
 
-    Nearly all lines have neither quotes nor padding, and only need splitting at their commas.
-    """
-    line = F.col("line_text")
-    is_plain = F.expr(
-        """line_text NOT LIKE ALL (' %', '% ', '%, %', '% ,%', '%"%')
-           AND NOT contains(line_text, char(9))"""
-    )
-    tidied = F.transform(split_fields(line), lambda field: F.btrim(unescape(field), F.lit(" \t")))
-    fields = F.when(is_plain, F.split(line, ",")).when(is_record(line, width), tidied)
-    data = lines.where("line_no IS DISTINCT FROM 1 AND line_text != ''")
-    split = with_columns_once(data, fields=fields)
-    return split.withColumn("is_readable", F.size("fields").eqNullSafe(width))
-
-
-def typed_payouts(lines: DataFrame, header: Sequence[str] = PAYOUT_HEADER) -> DataFrame:
-    """The readable lines as typed rows. A value that cannot be read becomes null.
-
-    ``header`` names the fields of a line in order, and may have more than the five that are used.
+    A line is rejected for broken quoting or a wrong number of fields. A value that cannot be read
+    becomes null. Lines without a ``layout`` have the five columns of ``PAYOUT_HEADER`` in order.
     """
-    missing = [name for name in PAYOUT_HEADER if name not in header]
-    if missing:
-        raise ValueError(f"the declared header lacks the needed columns: {', '.join(missing)}")
+    places = {"width": len(PAYOUT_HEADER)} | {name: n for n, name in enumerate(PAYOUT_HEADER)}
+    if "layout" in lines.columns:
+        places = {name: f"layout.{name}" for name in places}
+    is_readable = f"size(fields) = {places['width']}"
 
     def text_of(name: str) -> str:
-        field = f"get(fields, {header.index(name)})"
-        return f"if({field} IN {MISSING_VALUES}, NULL, {field}) AS {name}"
+        field = f"get(fields, {places[name]})"
+        return f"if({is_readable} AND {field} NOT IN {MISSING_VALUES}, {field}, NULL) AS {name}"
 
+    rejected_text = f"if({is_readable}, NULL, line_text) AS rejected_text"
     return (
-        _with_fields(lines, len(header))
-        .where("is_readable")
-        .selectExpr("file_id", "line_no", *map(text_of, PAYOUT_HEADER))
+        _with_fields(lines)
+        .selectExpr("file_id", "line_no", rejected_text, *map(text_of, PAYOUT_HEADER))
         .withColumns(
             {
                 "dat_transaction": parse_utc_time("dat_transaction"),
@@ -64,10 +49,34 @@ def typed_payouts(lines: DataFrame, header: Sequence[str] = PAYOUT_HEADER) -> Da
     )
 
 
-def rejected_lines(lines: DataFrame, header: Sequence[str] = PAYOUT_HEADER) -> DataFrame:
-    """The lines with broken quoting or a wrong number of fields."""
-    unreadable = _with_fields(lines, len(header)).where("NOT is_readable")
-    return unreadable.select("file_id", "line_no", "line_text")
+def accepted(parsed: DataFrame) -> DataFrame:
+    return parsed.where("rejected_text IS NULL").select("file_id", "line_no", *PAYOUT_HEADER)
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    lines = parsed.selectExpr("file_id", "line_no", "rejected_text AS line_text")
+    return lines.where("line_text IS NOT NULL")
+
+
+def typed_payouts(lines: DataFrame) -> DataFrame:
+    """The readable lines as typed rows."""
+    return accepted(parse_lines(lines))
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """The data lines with their unquoted and trimmed ``fields``; null if the quoting is broken.
+
+    Nearly all lines have neither quotes nor padding, and only need splitting at their commas.
+    """
+    line = F.col("line_text")
+    is_plain = F.expr(
+        """line_text NOT LIKE ALL (' %', '% ', '%, %', '% ,%', '%"%')
+           AND NOT contains(line_text, char(9))"""
+    )
+    tidied = F.transform(split_fields(line), lambda field: F.btrim(unescape(field), F.lit(" \t")))
+    fields = F.when(is_plain, F.split(line, ",")).when(is_record(line), tidied)
+    data = lines.where("line_no IS DISTINCT FROM 1 AND line_text != ''")
+    return with_columns_once(data, fields=fields)
 
 
 def _funded_payouts(payouts: DataFrame) -> DataFrame:
@@ -92,9 +101,7 @@ def provider_country_series(payouts: DataFrame) -> DataFrame:
     return _dated_series(payouts, PROVIDER_COUNTRY)
 
 
-def corridor_series(
-    lines: DataFrame, corridor: Corridor, header: Sequence[str] = PAYOUT_HEADER
-) -> DataFrame:
+def corridor_series(lines: DataFrame, corridor: Corridor) -> DataFrame:
     """The series of one corridor from raw lines, keyed by ``DESTINATION`` and with its holidays.
 
     Lines that do not even mention the country are passed over without being parsed.
@@ -103,9 +110,13 @@ def corridor_series(
     in_corridor = F.col("cod_provider").isin(*corridor.providers) & (
         F.col("des_dest_ent_country") == corridor.country
     )
-    return _dated_series(typed_payouts(mentioning, header).where(in_corridor), DESTINATION)
+    series = _dated_series(typed_payouts(mentioning).where(in_corridor), DESTINATION)
+    if corridor.holiday_country is None:
+        return series
+    return series.withColumn("countries", calendar_codes(F.lit([corridor.holiday_country])))
 
 
 def corridor_history(series: DataFrame, calendar: DataFrame) -> DataFrame:
     """A corridor's series packed for fitting. A corridor is fitted however short it is."""
-    return pack_histories(require_history(series, DESTINATION, MIN_FIT_DAYS), DESTINATION, calendar)
+    fittable = require_history(series, DESTINATION, MIN_FIT_DAYS)
+    return pack_histories(fittable, DESTINATION, calendar, "n_rows")

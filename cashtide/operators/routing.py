@@ -6,17 +6,23 @@ are independent of each other: a cash-out belongs to no segment, to one or to se
 """
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cashtide.functions.columns import sql_literal, with_columns_once
 from cashtide.sources.schemas import ROUTING_CODES
+from cashtide.sources.workspace import materialize
 
 MAX_INLINE_RULES = 500
+# Matched code combinations are sent to every task up to this size, and are shuffled beyond it.
+MAX_BROADCAST_BYTES = 64 << 20
 _WORD_BITS = 63
 
+# An aggregate of some rows, and the aggregate that combines its results for several sets of rows.
+Measure = tuple[Column, Callable[[str], Column]]
+
 # The ledger column that each list of a rule tests.
 RULE_LISTS = {
     "providers": "cod_provider",
@@ -31,7 +37,8 @@ class Router:
     """Applies a rule table to any rows that have the five routing codes.
 
     Up to ``inline_limit`` rules become one expression, which routes rows where they are scanned.
-    A larger table is joined to the distinct code combinations instead, with the same results.
+    A table of any larger size is never fetched: it is joined to the distinct code combinations,
+    with the same results. Streams are routed batch by batch, so both ways serve them too.
     """
 
     def __init__(self, rules: DataFrame, inline_limit: int = MAX_INLINE_RULES):
@@ -39,6 +46,23 @@ class Router:
         fetched = rules.take(inline_limit + 1)
         self._inline_rules = fetched if len(fetched) <= inline_limit else None
 
+    def aggregate(self, rows: DataFrame, keys: Sequence[str], **measures: Measure) -> DataFrame:
+        """The measures per value of the keys, one of which is ``segment``.
+
+        The rows are scanned once and shuffled only as totals. Where rules are joined, the rows
+        are added up per code combination first, and the totals are routed.
+        """
+        columns = [first.alias(name) for name, (first, _) in measures.items()]
+        if self._inline_rules is None:
+            grain = dict.fromkeys(key for key in (*ROUTING_CODES, *keys) if key != "segment")
+            rows = self.pinned(rows.groupBy(*grain).agg(*columns))
+            columns = [merge(name).alias(name) for name, (_, merge) in measures.items()]
+        return self.route(rows).groupBy(*keys).agg(*columns)
+
+    def pinned(self, totals: DataFrame) -> DataFrame:
+        """Totals ready to be routed. Joined rules read them twice, so they are then kept."""
+        return materialize(totals) if self._inline_rules is None else totals
+
     def route(self, rows: DataFrame) -> DataFrame:
         """One row per input row and ``segment`` that it belongs to."""
         if self._inline_rules is None:
@@ -127,8 +151,6 @@ def _join_matches(rows: DataFrame, rules: DataFrame, label: str, name: str) -> D
     Each rule is filed under the values of its first list, so a code combination meets only the
     rules that one of its own codes points to, and those that have no list at all.
     """
-    if rows.isStreaming:
-        raise ValueError("too many rules to route a stream; raise the router's inline_limit")
     untested = "struct('' AS list, '' AS value)"
     filings = ", ".join(
         f"transform({allowed}, value -> struct('{allowed}' AS list, value AS value))"
@@ -147,7 +169,7 @@ def _join_matches(rows: DataFrame, rules: DataFrame, label: str, name: str) -> D
 
     coded = rows.withColumn("_codes", F.struct(*ROUTING_CODES))
     filed = rules.selectExpr("*", f"explode(coalesce({filings}, array({untested}))) AS entry")
-    matches = (
+    matches = materialize(
         coded.select("_codes")
         .distinct()
         .selectExpr("_codes", f"explode(array({lookups}, {untested})) AS entry")
@@ -156,5 +178,8 @@ def _join_matches(rows: DataFrame, rules: DataFrame, label: str, name: str) -> D
         .groupBy("_codes")
         .agg(F.sort_array(F.collect_set(label)).alias(name))
     )
+    (size,) = matches.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if (size or 0) <= MAX_BROADCAST_BYTES:
+        matches = F.broadcast(matches)
     joined = coded.join(matches, "_codes", "left").drop("_codes")
     return joined.withColumn(name, F.coalesce(name, F.array()))

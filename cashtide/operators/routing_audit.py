@@ -19,7 +19,7 @@ def unrouted_combinations(cashouts: DataFrame, router: Router) -> DataFrame:
         F.min("ds").alias("first_ds"),
         F.max("ds").alias("last_ds"),
     )
-    unrouted = router.with_segments(combinations).where("size(segments) = 0")
+    unrouted = router.with_segments(router.pinned(combinations)).where("size(segments) = 0")
     tidied = unrouted.select(
         F.struct(*combinations.columns).alias("as_found"),
         *(tidy_code(code).alias(code) for code in ROUTING_CODES),
@@ -33,7 +33,7 @@ def monthly_overlap(cashouts: DataFrame, router: Router) -> DataFrame:
     Pairs are drawn from the few segments of one code combination, after its cash-outs have been
     added up, so their number depends on the rules and not on the ledger.
     """
-    shared = router.with_segments(code_totals(cashouts))
+    shared = router.with_segments(code_totals(cashouts, router))
     return (
         shared.selectExpr("*", "posexplode(segments) AS (position, segment_a)")
         .selectExpr("*", "explode(slice(segments, position + 2, size(segments))) AS segment_b")
@@ -46,7 +46,7 @@ def daily_reconciliation(cashouts: DataFrame, router: Router) -> DataFrame:
     """Per day: segment_amount = ledger_amount - unrouted_amount + extra_amount."""
     n_segments, y, n_rows = F.size("segments"), F.col("y"), F.col("n_rows")
     return (
-        router.with_segments(code_totals(cashouts))
+        router.with_segments(code_totals(cashouts, router))
         .groupBy("ds")
         .agg(
             F.sum(n_rows).alias("n_rows"),
@@ -63,7 +63,7 @@ def daily_reconciliation(cashouts: DataFrame, router: Router) -> DataFrame:
 def coverage_by_rule(cashouts: DataFrame, router: Router) -> DataFrame:
     """What every rule matches, and the ``sole`` part of it that no other rule does."""
     is_sole = F.size("rule_ids") == 1
-    matched = router.with_rule_ids(code_totals(cashouts)).select(
+    matched = router.with_rule_ids(code_totals(cashouts, router)).select(
         F.explode("rule_ids").alias("rule_id"),
         "ds",
         "n_rows",

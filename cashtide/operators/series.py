@@ -32,19 +32,25 @@ def collapse_daily(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
     return daily.groupBy(*keys, "ds").agg(total("y").alias("y"), F.sum("n_rows").alias("n_rows"))
 
 
-def code_totals(cashouts: DataFrame) -> DataFrame:
+def code_totals(cashouts: DataFrame, router: Router) -> DataFrame:
     """Daily totals per combination of routing codes: all that a question about rules needs."""
-    return daily_totals(cashouts, ROUTING_CODES)
+    return router.pinned(daily_totals(cashouts, ROUTING_CODES))
+
+
+def routed_totals(cashouts: DataFrame, router: Router, keys: Sequence[str]) -> DataFrame:
+    """The ``daily_totals`` for keys that include the segment."""
+    y, n_rows = (total("amount_trx"), total), (F.count("*"), F.sum)
+    return router.aggregate(cashouts, [*keys, "ds"], y=y, n_rows=n_rows)
 
 
 def segment_series(cashouts: DataFrame, router: Router) -> DataFrame:
     """The series of every segment, registered or not."""
-    return daily_totals(router.route(cashouts), SEGMENT)
+    return routed_totals(cashouts, router, SEGMENT)
 
 
 def wallet_series(cashouts: DataFrame, router: Router) -> DataFrame:
     """The series of every known wallet within every segment."""
-    return daily_totals(router.route(cashouts.where("id_wallet IS NOT NULL")), WALLET)
+    return routed_totals(cashouts.where("id_wallet IS NOT NULL"), router, WALLET)
 
 
 def with_month_edge(series: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the funding sheets say, and what a plain reload of them would hide."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,16 +12,19 @@ from cashtide.functions.delimited import unescape
 from cashtide.functions.money import is_filled_in, parse_typed_amounts, total
 from cashtide.operators.ordering import with_previous
 from cashtide.operators.sheets import (
+    COMMA_ONLY,
     EXPORT_KEYS,
     EXPORT_ORDER,
     amount_cells,
     amounts_of,
+    open_chosen,
     sheet_records,
+    validate_exports,
     with_amounts,
 )
 from cashtide.settings import Period
 from cashtide.sources.schemas import SHEET_AMOUNTS, SHEET_HEADERS, SHEET_PROVIDERS
-from cashtide.sources.workspace import materialize
+from cashtide.sources.workspace import materialize, stage
 
 HALF_A_CENT = 0.005
 
@@ -148,15 +152,66 @@ def running_balance(
     )
 
 
+def sync_outages(exports: DataFrame, delimiters: Sequence[str] = COMMA_ONLY) -> DataFrame:
+    """Every unbroken run of a sheet's invalid downloads, with the error of the last.
+
+    The valid export before it stayed in use, and the one after it ended the outage; either can be
+    missing. ``stale_cells`` counts the amounts that differ between the two, and only such pairs
+    are parsed. An outage and its end are the downloads that share their previous valid one.
+    """
+    verdicts = validate_exports(exports, delimiters).selectExpr(
+        *EXPORT_KEYS,
+        "outcome",
+        "bad_row_no",
+        "if(outcome = 'ok', struct(export_id, row_count), NULL) AS valid",
+    )
+    timeline = with_previous(materialize(verdicts), ["sheet_id"], EXPORT_ORDER, "valid", "served")
+    failure = F.when(F.isnull("valid"), F.struct(*EXPORT_ORDER, "outcome", "bad_row_no"))
+    spells = timeline.groupBy("sheet_id", "served").agg(
+        F.min(failure).alias("first"),
+        F.max(failure).alias("last"),
+        F.count(failure).alias("n_failed"),
+        F.max(F.when(F.isnotnull("valid"), F.struct(*EXPORT_ORDER))).alias("ending"),
+    )
+    outages = spells.where("n_failed > 0").selectExpr(
+        "sheet_id",
+        "first.export_id AS first_export_id",
+        "first.fetched_at AS started_at",
+        "ending.fetched_at AS ended_at",
+        "n_failed",
+        "last.outcome",
+        "last.bad_row_no",
+        "served.export_id AS served_export_id",
+        "served.row_count AS served_rows",
+        "if(served IS NULL, NULL, ending.export_id) AS export_id",
+    )
+    outages = stage(outages, "outages")
+
+    steps = outages.dropna(subset="export_id").selectExpr(
+        "sheet_id", "export_id", "served_export_id AS previous_export_id"
+    )
+    compared = F.explode(F.array("export_id", "previous_export_id")).alias("export_id")
+    opened = open_chosen(exports, steps.select("sheet_id", compared), delimiters)
+    changes = _changes(opened, steps).groupBy("export_id").count()
+    stale_cells = F.when(F.isnotnull("export_id"), F.zeroifnull("count"))
+    counted = outages.join(changes, "export_id", "left").withColumn("stale_cells", stale_cells)
+    return counted.drop("export_id", "count")
+
+
 def version_changes(exports: DataFrame) -> DataFrame:
-    """Every amount that differs between a valid export and the sheet's one before it.
+    """Every amount that differs between a valid export and the sheet's one before it."""
+    versions = materialize(exports.select(*EXPORT_KEYS))
+    steps = with_previous(versions, ["sheet_id"], EXPORT_ORDER, "export_id", "previous_export_id")
+    return _changes(exports, steps)
+
+
+def _changes(exports: DataFrame, steps: DataFrame) -> DataFrame:
+    """The amounts that differ within each pair of ``export_id`` and ``previous_export_id``.
 
     An export's records are filed twice, as the new side of its own comparison and as the old side
     of its successor's, so that one grouping brings both sides together. Only records whose text
     or layout differs are then parsed.
     """
-    versions = materialize(exports.select(*EXPORT_KEYS))
-    steps = with_previous(versions, ["sheet_id"], EXPORT_ORDER, "export_id", "previous_export_id")
     comparisons = (
         steps.where("previous_export_id IS NOT NULL")
         .selectExpr(

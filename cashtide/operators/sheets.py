@@ -1,57 +1,78 @@
 """Downloads of the funding sheets: from whole files to validated, typed rows.
 
-An export is validated as one row, without a shuffle. Its records are only turned into rows, and
-their cells parsed, once it is known to be valid and wanted.
+An export is validated as one row, without a shuffle and without being split. Its records are only
+cut out, and their cells parsed, once it is known to be valid and wanted.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cashtide.functions import delimited
 from cashtide.functions.columns import with_columns_once
-from cashtide.functions.delimited import field_at, first_record, split_fields, split_records
+from cashtide.functions.delimited import field_at, first_record, split_fields
 from cashtide.functions.money import parse_typed_amounts
 from cashtide.functions.text import blank_to_null
+from cashtide.session import shuffle_partitions
 from cashtide.sources.schemas import SHEET_AMOUNTS, SHEET_HEADERS
+from cashtide.sources.workspace import stage
 
 # The lines of holiday markers above the header.
 MARKER_LINES = 2
 
+COMMA_ONLY = (",",)
+ANY_DELIMITER = tuple(delimited.DELIMITERS.values())
+
 # What makes one export of a sheet newer than another.
 EXPORT_ORDER = ("fetched_at", "export_id")
 EXPORT_KEYS = ("export_id", "sheet_id", "fetched_at")
 
 
-def validate_exports(exports: DataFrame, marker_lines: int = MARKER_LINES) -> DataFrame:
-    """Each export's ``outcome``, ``bad_row_no`` and ``row_count``, its ``header`` and ``records``.
+def open_exports(exports: DataFrame, delimiters: Sequence[str] = COMMA_ONLY) -> DataFrame:
+    """Each export's ``body`` below the marker lines, its ``delimiter`` and its ``header`` fields.
 
-    The outcome is 'ok', 'fetch_failed', 'no_header', or the fault of the first bad record:
-    'bad_quotes', 'too_few_fields' or 'too_many_fields'. The header is record 0. Marker lines are
-    cut off before any quote is looked at. Works on batches and streams.
+    Marker lines are cut off before any quote is looked at, and the header alone decides among the
+    ``delimiters``. A failed download has a null body.
     """
     text = F.when(F.col("http_status").between(200, 299), F.col("csv_text"))
-    body = F.get(F.split(text, "\n", marker_lines + 1), marker_lines)
-    bodies = with_columns_once(exports, is_fetched=text.isNotNull(), body=body)
-    headed = with_columns_once(bodies, header=split_fields(first_record("body")))
-    parsed = with_columns_once(headed, records=split_records("body", F.size("header")))
+    below = F.coalesce(F.get(F.split(text, "\n", MARKER_LINES + 1), MARKER_LINES), F.lit(""))
+    bodies = with_columns_once(exports, body=F.when(text.isNotNull(), below))
+    delimiter = delimited.find_delimiter("body", delimiters)
+    if len(delimiters) > 1:
+        told = with_columns_once(bodies, delimiter=delimiter)
+    else:
+        # Left as a constant, the delimiter makes all patterns constant too.
+        told = bodies.withColumn("delimiter", delimiter)
+    header = split_fields(first_record("body", F.col("delimiter")), F.col("delimiter"))
+    return with_columns_once(told.select(*EXPORT_KEYS, "body", "delimiter"), header=header)
 
-    last_record = first_record(F.try_element_at("records", F.lit(-1)))
-    surplus = F.size(split_fields("last_record")) - F.size("header")
+
+def validate_exports(exports: DataFrame, delimiters: Sequence[str] = COMMA_ONLY) -> DataFrame:
+    """The ``open_exports`` with their ``outcome``, ``bad_row_no`` and ``row_count``.
+
+    The outcome is 'ok', 'fetch_failed', 'no_header', or the fault of the first bad record:
+    'bad_quotes', 'too_few_fields' or 'too_many_fields'. The header is record 0.
+    """
+    opened, delimiter = open_exports(exports, delimiters), F.col("delimiter")
+    rest = delimited.from_first_fault("body", F.size("header"), delimiter)
+    faulty = first_record("rest", delimiter)
     outcome = (
-        F.when(~F.col("is_fetched"), "fetch_failed")
-        .when(F.isnull("last_record"), "no_header")
-        .when(F.col("last_record") == "", "bad_quotes")
-        .when(surplus == 0, "ok")
-        .when(surplus < 0, "too_few_fields")
+        F.when(F.isnull("body"), "fetch_failed")
+        .when((F.col("header") == F.lit([""])) & delimited.is_blank("body"), "no_header")
+        .when(F.col("rest") == "", "ok")
+        .when(faulty == "", "bad_quotes")
+        .when(F.size(split_fields(faulty, delimiter)) < F.size("header"), "too_few_fields")
         .otherwise("too_many_fields")
     )
-    checked = with_columns_once(parsed, last_record=last_record).withColumn("outcome", outcome)
-    return checked.selectExpr(
-        *EXPORT_KEYS,
-        "outcome",
-        "if(outcome != 'ok' AND size(records) > 0, size(records) - 1, NULL) AS bad_row_no",
-        "if(outcome = 'ok', size(records) - 1L, NULL) AS row_count",
-        "header",
-        "records",
+    good_records = delimited.count_records(F.expr("left(body, length(body) - length(rest))"))
+    row_count = delimited.count_records("body").cast("bigint") - 1
+    return (
+        with_columns_once(opened, rest=rest)
+        .withColumn("outcome", outcome)
+        .withColumn("bad_row_no", F.when(F.col("rest") != "", good_records))
+        .withColumn("row_count", F.when(F.col("outcome") == "ok", row_count))
+        .drop("rest")
     )
 
 
@@ -59,42 +80,50 @@ def valid_exports(validated: DataFrame) -> DataFrame:
     return validated.where("outcome = 'ok'").drop("outcome", "bad_row_no")
 
 
-def newest_valid_export() -> Column:
-    """Aggregate: the newest valid export of a sheet as a struct, or null if it has none.
+def newest_valid(verdicts: DataFrame) -> DataFrame:
+    """The ``EXPORT_KEYS`` of each sheet's newest export with the outcome 'ok'.
 
     Each task keeps only its own newest, so a sheet with most of the exports is no burden.
     """
-    export = F.struct("export_id", "fetched_at", "row_count", "header", "records")
-    return F.max_by(export, F.when(F.col("outcome") == "ok", F.struct(*EXPORT_ORDER)))
+    newest = F.max(F.struct(*EXPORT_ORDER)).alias("newest")
+    per_sheet = verdicts.where("outcome = 'ok'").groupBy("sheet_id").agg(newest)
+    return per_sheet.select("sheet_id", "newest.*")
+
 
+def open_chosen(
+    exports: DataFrame, chosen: DataFrame, delimiters: Sequence[str] = COMMA_ONLY
+) -> DataFrame:
+    """The ``open_exports`` that a table of ``sheet_id`` and ``export_id`` names."""
+    return open_exports(exports.join(chosen, ["sheet_id", "export_id"], "left_semi"), delimiters)
 
-def current_exports(validated: DataFrame) -> DataFrame:
-    """The newest valid export of each sheet that has one. Works on batches and streams."""
-    valid = validated.where("outcome = 'ok'")
-    newest = valid.groupBy("sheet_id").agg(newest_valid_export().alias("export"))
-    return newest.select("sheet_id", "export.*")
+
+def current_exports(exports: DataFrame, delimiters: Sequence[str] = COMMA_ONLY) -> DataFrame:
+    """The newest valid export of each sheet that has one. Only ids are compared to find it."""
+    winners = stage(newest_valid(validate_exports(exports, delimiters)), "current-exports")
+    return open_chosen(exports, winners, delimiters)
 
 
 def sheet_records(exports: DataFrame) -> DataFrame:
     """One row per data record of valid exports, with ``row_no``, ``date_label`` and ``record``.
 
-    The record is still unparsed: a struct of its ``text`` and of the ``places`` where its export
-    has each of the ``SHEET_AMOUNTS``. The first of repeated headers counts.
+    The record is still unparsed: a struct of its ``text``, its ``delimiter`` and the ``places``
+    where its export has each of the ``SHEET_AMOUNTS``. The first of repeated headers counts.
+
+    Parsing a byte of an export costs far more than moving it, and exports compress so well that a
+    scan has few tasks for them. So they are dealt out over all shuffle partitions first.
     """
     places = F.transform(
         F.lit(list(SHEET_HEADERS)), lambda name: F.array_position("header", name).cast("int") - 1
     )
+    date_label = blank_to_null(field_at("text", F.get("places", 0), F.col("delimiter")))
+    record = F.expr("struct(text, delimiter, slice(places, 2, size(places)) AS places)")
     return (
-        exports.withColumn("places", places)
-        .selectExpr("*", "posexplode(records) AS (row_no, text)")
+        exports.repartition(shuffle_partitions(exports.sparkSession), "sheet_id", "export_id")
+        .withColumn("places", places)
+        .select("*", F.posexplode(delimited.split_records("body")).alias("row_no", "text"))
         .where("row_no > 0")
-        .withColumns(
-            {
-                "date_label": blank_to_null(field_at("text", F.get("places", 0))),
-                "record": F.expr("struct(text, slice(places, 2, size(places)) AS places)"),
-            }
-        )
-        .drop("header", "records", "places", "text")
+        .withColumns({"date_label": date_label, "record": record})
+        .drop("header", "body", "places", "text")
     )
 
 
@@ -105,7 +134,8 @@ def amount_cells(record: str) -> Column:
         return F.transform(f"{record}.places", lambda place: F.get(fields, place))
 
     # Passed as the one element of an array, the fields are split once rather than once per place.
-    return F.get(F.transform(F.array(split_fields(f"{record}.text")), pick), 0)
+    fields = split_fields(f"{record}.text", F.col(f"{record}.delimiter"))
+    return F.get(F.transform(F.array(fields), pick), 0)
 
 
 def amounts_of(record: str) -> Column:

@@ -9,7 +9,7 @@ from cashtide.operators.series import SEGMENT, WALLET
 from cashtide.plans.inputs import Inputs
 from cashtide.presets import SEGMENT_NAMES
 from cashtide.settings import Period
-from cashtide.sources.stored import StoredTable
+from cashtide.sources.exports import export_file
 from cashtide.sources.workspace import new_folder
 
 
@@ -40,8 +40,8 @@ def segment_outflow_wide(
 ) -> DataFrame:
     """Export actual outflows as CSV in the treasury's layout: days down, segments across."""
     wide = demand.outflow_by_column(Inputs(spark, data_dir, period).segment_series, SEGMENT_NAMES)
-    export = StoredTable(spark, output or new_folder(spark, "outflow"), file_format="csv")
-    return export.replace(wide.orderBy("ds")).read()
+    folder = output or new_folder(spark, "outflow")
+    return export_file(wide.orderBy("ds"), f"{folder}/segment_outflow.csv", "csv")
 
 
 def wallet_concentration(

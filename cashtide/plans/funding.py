@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from cashtide.configuration import Configuration
 from cashtide.jobs.backfill import backfill_plans, read_plans
 from cashtide.jobs.funding_report import SECTION_FOLDER, publish_funding_report
-from cashtide.operators import funding
+from cashtide.jobs.sheet_draft import draft_sheet
+from cashtide.operators import funding, sheets
 from cashtide.operators.forecasting import forecast_ahead, registered_histories
 from cashtide.operators.joint import joint_scenario
 from cashtide.operators.series import SEGMENT, WALLET, segment_series
 from cashtide.operators.sheet_audit import funded_by_segment
 from cashtide.plans.inputs import Inputs
 from cashtide.settings import PLAN_DAYS, ModelSettings, Period
+from cashtide.sources.schemas import SHEET_COLUMNS
+from cashtide.sources.sheet_files import read_sheet_files
 from cashtide.sources.tables import table_path
 from cashtide.sources.workspace import materialize, new_folder
 
@@ -103,6 +106,27 @@ def plan_funding_gaps(
     return funding.funding_gaps(forecast_ahead(histories, calendar, model), funded, today)
 
 
+def funding_sheet_draft(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = Period(),
+    model: ModelSettings = ModelSettings(),
+    output: str | None = None,
+) -> DataFrame:
+    """Write the plan as the next fortnight's funding sheet, and load it as the sync job would."""
+    draft = draft_sheet(
+        spark,
+        table_path(data_dir, "wallet_transactions"),
+        Inputs(spark, data_dir).current_exports,
+        output or new_folder(spark, "sheet-draft"),
+        period,
+        Configuration.from_folder(spark, data_dir),
+        model,
+    )
+    validated = sheets.validate_exports(read_sheet_files(spark, draft.path))
+    return sheets.clean_rows(sheets.valid_exports(validated)).select(*SHEET_COLUMNS)
+
+
 def wallet_funding_plan(
     spark: SparkSession,
     data_dir: str,

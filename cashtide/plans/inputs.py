@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cashtide.operators import ledger, payouts, series, sheets
 from cashtide.operators.routing import Router
 from cashtide.settings import Period
-from cashtide.sources.tables import read_dense_table, read_table
+from cashtide.sources.tables import read_table
 
 
 class Inputs:
@@ -43,7 +43,7 @@ class Inputs:
 
     @cached_property
     def saved_models(self) -> DataFrame:
-        return read_dense_table(self._spark, self._data_dir, "saved_models", "model_id")
+        return self.table("saved_models")
 
     @cached_property
     def cashouts(self) -> DataFrame:
@@ -60,8 +60,7 @@ class Inputs:
 
     @cached_property
     def payout_lines(self) -> DataFrame:
-        key = ("file_id", "line_no")
-        return read_dense_table(self._spark, self._data_dir, "payout_csv_lines", *key)
+        return self.table("payout_csv_lines")
 
     @cached_property
     def payouts(self) -> DataFrame:
@@ -69,7 +68,7 @@ class Inputs:
 
     @cached_property
     def exports(self) -> DataFrame:
-        return read_dense_table(self._spark, self._data_dir, "sheet_exports", "export_id")
+        return self.table("sheet_exports")
 
     @cached_property
     def valid_exports(self) -> DataFrame:
@@ -77,4 +76,4 @@ class Inputs:
 
     @cached_property
     def current_exports(self) -> DataFrame:
-        return sheets.current_exports(sheets.validate_exports(self.exports))
+        return sheets.current_exports(self.exports)

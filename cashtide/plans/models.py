@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashtide.jobs.model_store import store_models
+from cashtide.jobs.model_store import refresh_models, store_models
 from cashtide.operators import features
 from cashtide.operators.forecasting import explain_and_forecast, registered_histories
 from cashtide.operators.holidays import holidays_by_segment, registry_countries
 from cashtide.operators.public_holidays import public_holidays
 from cashtide.operators.scoring import COMPONENTS, FORECAST_COLUMNS, floor_forecast, score_saved
 from cashtide.operators.series import SEGMENT, WALLET, require_history
+from cashtide.operators.upkeep import REVIEW
 from cashtide.plans.inputs import Inputs
 from cashtide.settings import ModelSettings, Period
+from cashtide.sources.tables import table_path
 from cashtide.sources.workspace import new_folder
 
 
@@ -26,11 +28,15 @@ def segment_holidays(
 def holiday_calendar_build(
     spark: SparkSession, data_dir: str, period: Period = Period()
 ) -> DataFrame:
-    """The real public holidays of the registry's countries, a year either side of the period."""
+    """The real public holidays of the registry's countries, a year either side of the period.
+
+    A country that the library has no rules for gets one row without a day, as 'no_rules'.
+    """
     registry = Inputs(spark, data_dir).registry
-    countries = registry.select(F.explode(registry_countries("union")).alias("country"))
+    countries = registry.select(F.explode(registry_countries("union")).alias("country")).distinct()
     calendar = public_holidays(spark, period.start.year - 1, period.run_date.year + 1)
-    return calendar.join(countries, "country", "left_semi")
+    status = F.when(F.isnull("ds"), "no_rules").otherwise("built")
+    return countries.join(calendar, "country", "left").withColumn("status", status)
 
 
 def trend_changepoints(
@@ -113,5 +119,25 @@ def saved_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("model_id", *WALLET, "ds", *FORECAST_COLUMNS)
 
 
+def saved_model_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = Period(),
+    model: ModelSettings = ModelSettings(),
+    output: str | None = None,
+) -> DataFrame:
+    """Refit the saved models that expired or drifted, store those in force, and say why."""
+    data, source = Inputs(spark, data_dir), table_path(data_dir, "wallet_transactions")
+    output = output or new_folder(spark, "models-in-force")
+    in_force = refresh_models(
+        spark, source, data.saved_models, output, period, data.router, data.calendar, model
+    )
+    return (
+        floor_forecast(score_saved(in_force.read(), data.calendar, model.horizon_days))
+        .groupBy(*WALLET, "model_id", *REVIEW, "last_ds")
+        .agg(F.sum("yhat").alias("horizon_amount"))
+    )
+
+
 def _segment_histories(data: Inputs, model: ModelSettings) -> DataFrame:
     return registered_histories(data.segment_series, SEGMENT, data.registry, data.calendar, model)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cashtide.jobs.sheet_sync import load_report, merge_sheets, reload_sheets
 from cashtide.operators import sheet_audit
-from cashtide.operators.sheets import clean_rows, validate_exports
+from cashtide.operators.sheets import COMMA_ONLY, clean_rows, validate_exports
 from cashtide.plans.inputs import Inputs
 from cashtide.settings import Period
 from cashtide.sources.schemas import SHEET_COLUMNS
@@ -26,19 +26,25 @@ def sheet_table_reload(spark: SparkSession, data_dir: str, output: str | None =
     """Refresh each sheet's rows in the funding table from its newest valid export."""
     data = Inputs(spark, data_dir)
     output = output or new_folder(spark, "sheet-reload")
-    return reload_sheets(data.exports, output, data.table("funding_rows")).funding.read()
+    reload = reload_sheets(data.exports, output, data.table("funding_rows"), COMMA_ONLY)
+    return reload.funding.read()
 
 
 def sheet_sync_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the reload: per sheet, the rows it would insert and the error it would meet."""
-    return load_report(Inputs(spark, data_dir).exports)
+    return load_report(Inputs(spark, data_dir).exports, COMMA_ONLY)
+
+
+def sheet_sync_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spell in which a sheet failed to sync, and how outdated the rows in use became."""
+    return sheet_audit.sync_outages(Inputs(spark, data_dir).exports)
 
 
 def sheet_table_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge all valid exports into the funding table by date, keeping days that dropped off."""
     data = Inputs(spark, data_dir)
     output = output or new_folder(spark, "sheet-merge")
-    table = merge_sheets(data.exports, output, data.table("funding_rows"))
+    table = merge_sheets(data.exports, output, data.table("funding_rows"), COMMA_ONLY)
     return table.read().select("sheet_id", "export_id", *SHEET_COLUMNS)
 
 

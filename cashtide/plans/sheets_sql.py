@@ -182,6 +182,30 @@ FULL JOIN (SELECT * FROM steps JOIN cells ON source_id = export_id) later
 WHERE old_value IS DISTINCT FROM new_value
 """
 
+SHEET_SYNC_OUTAGES = f"""
+WITH checked AS MATERIALIZED (
+    SELECT * EXCLUDE (csv_text), row_number() OVER sheet AS nth,
+           count(*) FILTER (outcome = 'ok') OVER sheet AS valid_so_far
+    FROM sheet_exports JOIN ({SHEET_LOAD_LOG}) USING (export_id, sheet_id)
+    WINDOW sheet AS (PARTITION BY sheet_id ORDER BY fetched_at, export_id)
+), spells AS (
+    SELECT sheet_id, valid_so_far, arg_min(export_id, nth) AS first_export_id,
+           min(fetched_at) AS started_at, count(*) AS n_failed, arg_max(outcome, nth) AS outcome,
+           arg_max_null(bad_row_no, nth) AS bad_row_no, min(nth) AS first_nth
+    FROM checked WHERE outcome != 'ok' GROUP BY sheet_id, valid_so_far
+), changes AS (
+    SELECT export_id, count(*) AS n FROM ({SHEET_VERSION_CHANGES}) GROUP BY export_id
+)
+SELECT spells.sheet_id, first_export_id, started_at, ending.fetched_at AS ended_at, n_failed,
+       spells.outcome, spells.bad_row_no, served.export_id AS served_export_id,
+       served.row_count AS served_rows,
+       if(served.nth IS NULL OR ending.nth IS NULL, NULL, coalesce(n, 0)) AS stale_cells
+FROM spells
+LEFT JOIN checked served ON served.sheet_id = spells.sheet_id AND served.nth = first_nth - 1
+LEFT JOIN checked ending ON ending.sheet_id = spells.sheet_id AND ending.nth = first_nth + n_failed
+LEFT JOIN changes ON changes.export_id = ending.export_id
+"""
+
 FUNDED_VS_PAID_BALANCE = f"""
 WITH placed AS (
     SELECT segment, ds, sum(amount) AS amount

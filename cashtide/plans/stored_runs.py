@@ -103,6 +103,11 @@ def calibrated_high_scenario(
     return hindsight.calibrated_bounds(forecast, _scored_points(data))
 
 
+def high_scenario_audit(spark: SparkSession, data_dir: str, period: Period = Period()) -> DataFrame:
+    """Whether each segment's high scenario covered 90% of held-out days, stored or recalibrated."""
+    return hindsight.audit_high_scenarios(_scored_points(Inputs(spark, data_dir, period)))
+
+
 def top_up_balances(spark: SparkSession, data_dir: str, period: Period = Period()) -> DataFrame:
     """The transfers, idle cash and overdrafts that following each past plan would have given."""
     data = Inputs(spark, data_dir, period)

@@ -148,6 +148,27 @@ SELECT run_id, segment, ds, coalesce(n, 0) AS n_residuals, buffer,
 FROM ({UPCOMING_POINTS}) LEFT JOIN buffers USING (segment) WHERE run_date = DATE '2026-02-02'
 """
 
+HIGH_SCENARIO_AUDIT = f"""
+WITH days AS MATERIALIZED (
+    SELECT * FROM ({SCORED_POINTS}) WHERE yhat IS NOT NULL AND yhat_upper IS NOT NULL
+), buffers AS (
+    SELECT runs.segment, runs.run_date,
+           list_sort(list(y - yhat))[(9 * count(*) + 9) // 10] AS buffer
+    FROM (SELECT DISTINCT segment, run_date FROM days) runs
+    JOIN days ON days.segment = runs.segment AND ds < runs.run_date
+    GROUP BY runs.segment, runs.run_date
+), judged AS (
+    SELECT segment, unnest(['stored', 'recalibrated']) AS scenario,
+           y - greatest(unnest([yhat_upper, yhat + buffer]), 0) AS excess
+    FROM days JOIN buffers USING (segment, run_date)
+)
+SELECT segment, scenario, count(*) AS n_days, count(*) FILTER (excess > 0) AS short_days,
+       sum(greatest(excess, 0)) AS shortfall, sum(greatest(-excess, 0)) AS surplus,
+       CASE WHEN (10 * short_days - n_days) ** 2 <= 36 * n_days THEN 'calibrated'
+            WHEN 10 * short_days > n_days THEN 'too_low' ELSE 'too_high' END AS verdict
+FROM judged GROUP BY segment, scenario
+"""
+
 TOP_UP_BALANCES = f"""
 WITH RECURSIVE plan_days AS MATERIALIZED (
     SELECT run_id, ds, plan_day, dia_num, coalesce(yhat_upper, 0) AS target, coalesce(y, 0) AS paid

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cashtide.configuration import Configuration
+from cashtide.operators.sheets import COMMA_ONLY
 from cashtide.plans.inputs import Inputs
 from cashtide.settings import ModelSettings, Period
 from cashtide.sources.landing import replay_table
 from cashtide.sources.workspace import new_folder
-from cashtide.streaming import exports, ledger
+from cashtide.streaming import alerts, exports, ledger
 
 
 def stream_segment_daily_series(
@@ -46,11 +47,8 @@ def stream_high_scenario_alerts(
     """The wallet days whose outflow has passed the high scenario that was forecast for them."""
     output = output or new_folder(spark, "alerts")
     rows = replay_table(spark, data_dir, "wallet_transactions", output)
-    data = Inputs(spark, data_dir)
-    job = ledger.watch_high_scenarios(
-        rows, data.router, data.runs, data.points, output, period.start
-    )
-    return job.wait().read()
+    router = Inputs(spark, data_dir).router
+    return alerts.watch_high_scenarios(rows, router, data_dir, output, period.start).wait().read()
 
 
 def stream_plan_refresh(
@@ -80,4 +78,4 @@ def stream_sheet_reload(spark: SparkSession, data_dir: str, output: str | None =
     """Every sheet's current rows, which no broken or older download ever replaces."""
     output = output or new_folder(spark, "sheet-rows")
     downloads = replay_table(spark, data_dir, "sheet_exports", output)
-    return exports.track_sheets(downloads, output).wait().read()
+    return exports.track_sheets(downloads, output, delimiters=COMMA_ONLY).wait().read()

@@ -102,10 +102,15 @@ DESTINATION_CALENDARS = {
 
 @dataclass(frozen=True)
 class Corridor:
-    """The payouts of some providers to one destination country, forecast as one series."""
+    """The payouts of some providers to one destination country, forecast as one series.
+
+    ``holiday_country`` is any code of the calendar. Without it, a destination that is among the
+    ``DESTINATION_CALENDARS`` gets its own holidays, and any other gets none.
+    """
 
     providers: tuple[str, ...] = ("MANUAL", "BAMBOO", "COBRE")
     country: str = "COLOMBIA"
+    holiday_country: str | None = None
 
 
 def established_registry(spark: SparkSession) -> DataFrame:

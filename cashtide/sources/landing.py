@@ -1,8 +1,12 @@
 """Streams of Parquet files: a landing folder as it fills, or a stored table replayed."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from cashtide.sources import schemas
 from cashtide.sources.files import Location
@@ -14,21 +18,56 @@ REPLAY_BATCHES = 3
 # A batch is cut into one file per core, unless that makes the files much smaller than this.
 _SMALLEST_FILE_BYTES = 512 << 10
 
+# Per type, a value that no real row holds. The reader gives it to a column that a file lacks.
+_ABSENT = {
+    "string": "'<column absent from the file>'",
+    "int": "-2147483647",
+    "bigint": "-9223372036854775783L",
+    "decimal(18,2)": "-9876543210987654.32BD",
+    "date": "DATE '0001-02-03'",
+    "timestamp": "TIMESTAMP_LTZ '0001-02-03 04:05:06.070809Z'",
+}
 
-def read_landing(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The files that land in a folder, as a stream with the declared schema of a table."""
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+
+@dataclass(frozen=True)
+class Landing:
+    """A folder where Parquet files with the declared schema of a table arrive.
+
+    Files that arrive later cannot be checked in advance, so each is checked as it is read: one
+    that lacks a needed column stops the job with an error that names both.
+    """
+
+    spark: SparkSession
+    folder: str
+    table: str
+    files_per_batch: int | None = None
+
+    def stream(self, needed: Sequence[str] = ()) -> DataFrame:
+        """The needed columns, by default all, of the files as they land."""
+        reader = self.spark.readStream.schema(self._schema(needed))
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return _refuse_absent_columns(reader.parquet(self.folder))
+
+    def landed(self, needed: Sequence[str] = ()) -> DataFrame:
+        """The same columns of all files that are there now, unchecked, to read some again."""
+        return self.spark.read.schema(self._schema(needed)).parquet(self.folder)
+
+    def _schema(self, needed: Sequence[str]) -> StructType:
+        declared = StructType.fromDDL(schemas.TABLES[self.table])
+        types = {name: declared[name].dataType for name in needed or declared.names}
+        return StructType(
+            [
+                StructField(name, its, metadata={"EXISTS_DEFAULT": _ABSENT[its.simpleString()]})
+                for name, its in types.items()
+            ]
+        )
 
 
 def replay_table(
     spark: SparkSession, data_dir: str, name: str, output: str, batches: int = REPLAY_BATCHES
-) -> DataFrame:
-    """A stored table as a stream of several batches, to run a streaming job over its history.
+) -> Landing:
+    """A stored table as a landing of several batches, to run a streaming job over its history.
 
     The table is streamed where it lies. Only one with fewer files than batches is first copied,
     unchanged, into smaller files in ``<output>/replay``, where a resumed job finds them again.
@@ -42,4 +81,14 @@ def replay_table(
             files = batches * min(worthwhile, spark.sparkContext.defaultParallelism)
             StoredTable(spark, copy.path, rows_per_file=ceil(rows.count() / files)).replace(rows)
         folder, rows = copy.folders()[0], copy.read()
-    return read_landing(spark, folder, name, ceil(len(rows.inputFiles()) / batches))
+    return Landing(spark, folder, name, ceil(len(rows.inputFiles()) / batches))
+
+
+def _refuse_absent_columns(rows: DataFrame) -> DataFrame:
+    tests = " ".join(f"WHEN {name} = {_ABSENT[its]} THEN '{name}'" for name, its in rows.dtypes)
+    absent = F.expr(f"CASE {tests} END")
+    complaint = F.concat("_metadata.file_path", F.lit(" lacks the needed column "), absent)
+    # Spark merges no other filter with one that depends on the partition. It would otherwise use a
+    # later "is_cashout = '1'" to prove that this check of the flag can be skipped.
+    passes = F.spark_partition_id() >= 0
+    return rows.where(F.when(absent.isNull(), passes).otherwise(F.raise_error(complaint)))

@@ -44,14 +44,21 @@ def read_ledger(
     source: LedgerSource,
     period: Period,
     needed: Sequence[str] = FORECAST_COLUMNS,
+    open_ended: bool = False,
 ) -> DataFrame:
     """The needed ledger columns with their declared types; fails if the source lacks one.
 
-    ``source`` is a Parquet path, ``table:NAME`` or a ``WarehouseTable``. The period only divides
-    a warehouse read: filters are the caller's, and Spark pushes them down to all three kinds.
+    ``source`` is a Parquet path, ``table:NAME`` or a ``WarehouseTable``. Rows outside the period,
+    which has no end if it is ``open_ended``, may be left out. Exact filters are the caller's, and
+    Spark pushes them down to all three kinds.
     """
     if isinstance(source, WarehouseTable):
         rows = spark.read.format("jdbc").options(**source.reader_options(period)).load()
     else:
         rows = read_source(spark, source)
+    if ("dat_transaction", "timestamp_ntz") in rows.dtypes:
+        # Once these times are converted, no filter on them could reach the source.
+        rows = rows.where(f"dat_transaction >= TIMESTAMP_NTZ '{period.start}'")
+        if not open_ended:
+            rows = rows.where(f"dat_transaction < TIMESTAMP_NTZ '{period.run_date}'")
     return conform(rows, schemas.LEDGER, f"the ledger {source}", needed)

@@ -1,38 +1,41 @@
-"""A folder of CSV payout exports as lines (``file_id``, ``line_no``, ``line_text``).
+"""A folder of CSV payout exports as lines: ``file_id``, ``line_no``, ``line_text`` and ``layout``.
 
-The ``file_id`` is the file's path. Large files are read in parallel splits. Both readers first
-raise a ``ValueError`` if a file does not start with the declared header, because its fields
-would land in the wrong columns.
+The ``file_id`` is the file's path. Each file's own header says where its columns are, so files
+with extra or reordered columns can lie side by side. Only the first line of each file is read in
+advance; a header that lacks a needed column raises a ``ValueError`` that names both. The lines
+themselves are read once, large files in parallel splits.
 """
 
-from collections.abc import Sequence
+import csv
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cashtide.sources.schemas import PAYOUT_HEADER
+from cashtide.sources.files import first_lines
+from cashtide.sources.schemas import PAYOUT_HEADER, PAYOUT_LAYOUT
+from cashtide.sources.tables import literal_table
 from cashtide.sources.workspace import materialize
 
+# Up to this many bytes of paths and headers, the files' layouts are sent to every task.
+_BROADCAST_BYTES = 256 << 20
 
-def read_payout_files(
-    spark: SparkSession, folder: str, header: Sequence[str] = PAYOUT_HEADER
-) -> DataFrame:
+
+def read_payout_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines for a job that only adds them up: headers are line 1, others have no number."""
-    return _checked_lines(spark, folder, header).select(
-        "file_id", F.when(_is_header(header), 1).cast("bigint").alias("line_no"), "line_text"
+    return _lines_with_layout(spark, folder).selectExpr(
+        "file_id", "if(line_text = header, 1L, NULL) AS line_no", "line_text", "layout"
     )
 
 
-def read_numbered_payout_files(
-    spark: SparkSession, folder: str, header: Sequence[str] = PAYOUT_HEADER
-) -> DataFrame:
+def read_numbered_payout_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines with their numbers, found from the line counts of the splits before their own.
 
     Spark may split files differently once the cluster has grown or shrunk, so the lines are
     pinned before they are both counted and numbered.
     """
     split = ["file_id", "split_start"]
-    lines = materialize(_checked_lines(spark, folder, header))
+    lines = materialize(_lines_with_layout(spark, folder).drop("header"))
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split_start"))
     shifts = (
         lines.groupBy(*split)
@@ -40,31 +43,39 @@ def read_numbered_payout_files(
         .select(*split, (last_line_no - F.col("last_position")).alias("shift"))
     )
     numbered = lines.join(shifts, split)
-    return numbered.selectExpr("file_id", "position + shift AS line_no", "line_text")
+    return numbered.selectExpr("file_id", "position + shift AS line_no", "line_text", "layout")
 
 
-def _checked_lines(spark: SparkSession, folder: str, header: Sequence[str]) -> DataFrame:
+def _lines_with_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Within a split, ``position`` rises by one from line to line."""
-    lines = spark.read.text(folder, lineSep="\n").selectExpr(
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    lines = text.selectExpr(
         "_metadata.file_path AS file_id",
         "_metadata.file_block_start AS split_start",
         "if(endswith(value, char(13)), left(value, length(value) - 1), value) AS line_text",
+        "monotonically_increasing_id() AS position",
     )
-    position = F.monotonically_increasing_id()
-    stray = (
-        lines.where("split_start = 0")
-        .withColumn("position", position)
-        .groupBy("file_id")
-        .agg(F.min_by(_is_header(header), "position").alias("has_header"))
-        .where("NOT has_header")
-        .first()
-    )
-    if stray:
-        raise ValueError(f"{stray.file_id} does not start with the header {','.join(header)}")
-    return lines.withColumn("position", position)
+    unknown = F.raise_error(F.concat(F.lit("no header was read for "), "file_id"))
+    joined = lines.join(_layouts(spark, text.inputFiles()), "file_id", "left")
+    return joined.withColumn("layout", F.coalesce("layout", unknown))
+
+
+def _layouts(spark: SparkSession, files: list[str]) -> DataFrame:
+    rows = []
+    for uri, line in zip(files, first_lines(spark, files)):
+        if line is not None:
+            header = line.removeprefix("\ufeff")
+            names = _column_names(header)
+            if missing := [name for name in PAYOUT_HEADER if name not in names]:
+                raise ValueError(f"{uri} lacks the needed columns: {', '.join(missing)}")
+            layout = {"width": len(names)} | {name: names.index(name) for name in PAYOUT_HEADER}
+            # A listing spells an address without a host with three slashes, and a scan with one.
+            rows.append({"file_id": uri.replace(":///", ":/"), "header": header, "layout": layout})
+    layouts = literal_table(spark, rows, f"file_id string, header string, layout {PAYOUT_LAYOUT}")
+    size = sum(len(row["file_id"]) + len(row["header"]) for row in rows)
+    return F.broadcast(layouts) if size <= _BROADCAST_BYTES else layouts
 
 
-def _is_header(header: Sequence[str]) -> Column:
-    """The names may be quoted or padded."""
-    names = ",".join(rf'\s*"?\Q{name}\E"?\s*' for name in header)
-    return F.col("line_text").rlike(rf"\A{names}\z")
+@lru_cache
+def _column_names(header: str) -> list[str]:
+    return [name.strip() for name in next(csv.reader([header], skipinitialspace=True))]

@@ -4,26 +4,27 @@ Overwriting a folder deletes the old rows before the new ones exist, so a stop i
 both. Here every write goes to a new subfolder, and counts only once a small manifest names it::
 
     funding/
-        write=00000001-3f9a61c2/part-....parquet
-        write=00000002-b07d11e4/part-....parquet
+        _writes/write=00000001-3f9a61c2/part-....parquet
+        _writes/write=00000002-b07d11e4/part-....parquet
         _manifests/00000001.json
         _manifests/00000002.json      the newest manifest lists the folders that make up the table
 
-Nothing is ever deleted; ``stale_folders`` lists what its owner may remove once earlier readers
-are done. A table has one writer at a time and any number of readers.
+Plain readers skip ``_writes``, so they cannot mistake old and new writes for one table. Nothing is
+ever deleted; ``stale_folders`` lists what its owner may remove once earlier readers are done. A
+table has one writer at a time and any number of readers.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cashtide.session import shuffle_partitions
 from cashtide.sources.files import Location
+from cashtide.sources.manifests import Manifests
 
 # Whenever this many folders of one generation have piled up, they are rewritten as one of the
 # next. A stream's table thus keeps few folders, and each row is rewritten only a few times.
@@ -31,7 +32,6 @@ FOLDERS_PER_MERGE = 32
 
 _WRITE = "write"
 _IS_ROW = "is_row"
-_FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true", "escape": '"', "multiLine": "true"}}
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,6 @@ class StoredTable:
     spark: SparkSession
     path: str
     partition_by: Sequence[str] = ()
-    file_format: str = "parquet"
     sort_by: Sequence[str] = ()
     rows_per_file: int = 0
 
@@ -55,27 +54,30 @@ class StoredTable:
 
     def folders(self) -> list[str]:
         """The paths of the folders that hold the table now."""
-        return [f"{self.path}/{name}" for name in self._manifest()["folders"]]
+        return [f"{self._writes}/{name}" for name in self._manifest()["folders"]]
 
     def stale_folders(self) -> list[str]:
         """The paths of replaced and abandoned folders. A write in progress is not among them."""
         manifest = self._manifest()
         return [
-            f"{self.path}/{name}"
-            for name in Location(self.spark, f"{self.path}/{_WRITE}=*").matching_names()
+            f"{self._writes}/{name}"
+            for name in Location(self.spark, self._writes).names()
             if name not in manifest["folders"] and name < _folder_prefix(manifest["version"] + 1)
         ]
 
     def notes(self) -> dict:
-        """What the last ``replace`` recorded about itself."""
+        """What the writes since the last ``replace`` have recorded, each in the same step."""
         return self._manifest()["notes"]
 
-    def read(self) -> DataFrame:
-        """The table as it stands now. Later writes do not change the returned rows."""
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The table as it stands now. Later writes do not change the returned rows.
+
+        ``where`` filters the scan itself. In a table with keys it may mention only those.
+        """
         manifest = self._manifest()
         if not manifest["folders"]:
             raise FileNotFoundError(f"no finished write in {self.path}")
-        rows = self._load(manifest, list(manifest["folders"]))
+        rows = self._load(manifest, list(manifest["folders"]), where)
         return rows.where(_IS_ROW).drop(_IS_ROW) if manifest["keys"] else rows
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> "StoredTable":
@@ -83,11 +85,15 @@ class StoredTable:
         self._write(rows, {**self._manifest(), "folders": {}, "keys": [], "notes": notes or {}})
         return self
 
-    def append(self, rows: DataFrame) -> "StoredTable":
-        return self._add(rows, keys=[])
+    def append(self, rows: DataFrame, notes: Mapping | None = None) -> "StoredTable":
+        return self._add(rows, [], notes)
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        replaced: DataFrame | None = None,
+        notes: Mapping | None = None,
     ) -> "StoredTable":
         """Replace all stored rows that share a key with ``rows``, writing only the new ones.
 
@@ -97,12 +103,13 @@ class StoredTable:
         if replaced is not None:
             markers = replaced.select(*keys, F.lit(False).alias(_IS_ROW))
             change = change.unionByName(markers, allowMissingColumns=True)
-        return self._add(change, list(keys))
+        return self._add(change, list(keys), notes)
 
-    def _add(self, rows: DataFrame, keys: list[str]) -> "StoredTable":
+    def _add(self, rows: DataFrame, keys: list[str], notes: Mapping | None) -> "StoredTable":
         manifest = self._manifest()
         if manifest["folders"] and manifest["keys"] != keys:
             raise ValueError(f"{self.path} has the keys {manifest['keys']}, not {keys}")
+        manifest["notes"] |= notes or {}
         generation = 0
         while True:
             manifest = self._write(rows, {**manifest, "keys": keys}, generation)
@@ -114,22 +121,22 @@ class StoredTable:
                 del manifest["folders"][name]
             generation += 1
 
+    @property
+    def _writes(self) -> str:
+        return f"{self.path}/_writes"
+
     def _manifest(self) -> dict:
-        newest = Location(self.spark, f"{self.path}/_manifests/*.json").last_match()
-        if newest is None:
-            return {"version": 0, "folders": {}, "notes": {}}
-        return json.loads(newest.read_text())
+        newest = Manifests(self.spark, self.path).newest()
+        return newest or {"version": 0, "folders": {}, "notes": {}}
 
-    def _load(self, manifest: dict, folders: list[str]) -> DataFrame:
+    def _load(self, manifest: dict, folders: list[str], where: Column | None = None) -> DataFrame:
         schema = StructType.fromJson(manifest["schema"])
         columns = schema.fieldNames()
-        rows = self.spark.read.load(
-            [f"{self.path}/{name}" for name in folders],
-            manifest["format"],
-            schema.add(_WRITE, "string"),
-            basePath=self.path,
-            **_FORMAT_OPTIONS[manifest["format"]],
-        )
+        reader = self.spark.read.schema(schema.add(_WRITE, "string"))
+        paths = [f"{self._writes}/{name}" for name in folders]
+        rows = reader.option("basePath", self._writes).parquet(*paths)
+        if where is not None:
+            rows = rows.where(where)
         if manifest["keys"] and len(folders) > 1:
             rows = _newest_write_per_key(rows, manifest["keys"])
         return rows.select(columns)
@@ -142,21 +149,15 @@ class StoredTable:
             order = [*self.partition_by, *self.sort_by]
             rows = rows.repartitionByRange(shuffle_partitions(self.spark), *order)
             rows = rows.sortWithinPartitions(*order)
-        rows.write.partitionBy(*self.partition_by).save(
-            f"{self.path}/{folder}",
-            self.file_format,
-            maxRecordsPerFile=self.rows_per_file,
-            **_FORMAT_OPTIONS[self.file_format],
-        )
+        writer = rows.write.partitionBy(*self.partition_by)
+        writer.option("maxRecordsPerFile", self.rows_per_file).parquet(f"{self._writes}/{folder}")
         manifest = {
             **base,
             "version": version,
             "folders": {**base["folders"], folder: generation},
-            "format": self.file_format,
             "schema": rows.schema.jsonValue(),
         }
-        file = Location(self.spark, f"{self.path}/_manifests/{version:08d}.json")
-        file.create_text(json.dumps(manifest))
+        Manifests(self.spark, self.path).publish(manifest)
         return manifest
 
 

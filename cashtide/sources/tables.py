@@ -1,19 +1,17 @@
-"""Input tables, read with their declared schemas."""
+"""Input tables, checked against their declared schemas."""
 
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from cashtide.sources import schemas
-from cashtide.sources.files import Location
 
 CATALOG_PREFIX = "table:"
 
-# By default Spark gives no scan task less than this much of a file.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+_ZONED_TEXT = "[0-9]:[0-9.]+ ?[A-Za-z+-]"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,28 +20,25 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    """A table of a data folder with its declared columns and types; fails if it lacks a column."""
+    path = table_path(data_dir, name)
+    return conform(read_source(spark, path), schemas.TABLES[name], path)
 
 
-def read_dense_table(spark: SparkSession, data_dir: str, name: str, *row_key: str) -> DataFrame:
-    """Read a table that takes much work per stored byte, such as raw text, on all cores.
+def read_source(spark: SparkSession, source: str) -> DataFrame:
+    """Read ``table:NAME`` from the catalog, and anything else as a Parquet path.
 
-    A table so small that its splits would leave most cores idle is dealt out by its row key. A
-    larger one is never shuffled.
+    Zone-less Parquet times are taken for UTC by the scan itself, so filters on them reach it.
     """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) > cores / 2:
-        return rows
-    splits = Location(spark, table_path(data_dir, name)).size() / _SMALLEST_SPLIT_BYTES
-    return rows if splits > cores / 2 else rows.repartition(cores, *row_key)
-
-
-def read_source(spark: SparkSession, source: str) -> DataFrame:
-    """Read ``table:NAME`` from the catalog, and anything else as a Parquet path."""
     if source.startswith(CATALOG_PREFIX):
         return spark.read.table(source.removeprefix(CATALOG_PREFIX))
-    return spark.read.parquet(source)
+    rows = spark.read.parquet(source)
+    in_utc = [
+        StructField(field.name, TimestampType()) if field.dataType == TimestampNTZType() else field
+        for field in rows.schema
+    ]
+    is_unchanged = in_utc == rows.schema.fields
+    return rows if is_unchanged else spark.read.schema(StructType(in_utc)).parquet(source)
 
 
 def conform(
@@ -52,16 +47,17 @@ def conform(
     """Give the needed columns, by default all of the schema's, their declared types.
 
     A reader that is handed a schema fills absent columns with nulls, which would pass for "no
-    payouts". This raises an error that names them instead.
+    payouts". This raises an error that names them instead. A boolean flag becomes '1' or '0', and
+    a time without a zone is taken for UTC, whatever the zone of the session.
     """
     declared = StructType.fromDDL(schema)
     needed = needed or declared.fieldNames()
-    present = {name.lower() for name in rows.columns}
-    missing = [name for name in needed if name not in present]
+    found = {name.lower(): data_type for name, data_type in rows.dtypes}
+    missing = [name for name in needed if name not in found]
     if missing:
         raise ValueError(f"{source} lacks the needed columns: {', '.join(missing)}")
     return rows.selectExpr(
-        *(f"CAST({name} AS {declared[name].dataType.simpleString()}) AS {name}" for name in needed)
+        *(f"{_converted(declared[name], found[name])} AS {name}" for name in needed)
     )
 
 
@@ -69,3 +65,17 @@ def literal_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> Dat
     """Configuration held in code, as a table whose size Spark knows. Absent keys are null."""
     declared = StructType.fromDDL(schema)
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(declared)), declared)
+
+
+def _converted(declared: StructField, found: str) -> str:
+    """SQL for a column of the type ``found`` as its declared type."""
+    name, wanted = declared.name, declared.dataType.simpleString()
+    if (found, wanted) == ("boolean", "string"):
+        return f"if({name}, '1', if({name} IS NULL, NULL, '0'))"
+    if (found, wanted) == ("string", "timestamp"):
+        zone = f"CASE WHEN {name} RLIKE '{_ZONED_TEXT}' THEN '' WHEN {name} LIKE '%:%' THEN 'Z'"
+        return f"CAST({name} || {zone} ELSE ' 00:00:00Z' END AS timestamp_ltz)"
+    if wanted == "timestamp" and found in ("timestamp_ntz", "date"):
+        elapsed = f"CAST({name} AS timestamp_ntz) - TIMESTAMP_NTZ '1970-01-01'"
+        return f"timestamp_seconds(CAST({elapsed} AS decimal(18,6)))"
+    return name if found == wanted else f"CAST({name} AS {wanted})"

@@ -31,3 +31,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now and keep them in the shared folder, for a result that is used again."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+    """Write rows to a new table in the shared folder and read them from there.
+
+    Like a checkpoint, the table survives lost executors. Unlike one, it can be read by column and
+    has a true size, so Spark can broadcast it if it is small and split the hot keys of a join
+    with it if it is not. Spark does not clean it up.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
+    rows.write.partitionBy(*partition_by).parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -1,5 +1,7 @@
 """Jobs that keep a stored table current as files land.
 
-None of them sets a watermark. Ledger rows are posted weeks late and retried loads repeat rows at
-any distance, so a watermark would silently drop money.
+Ledger rows are posted weeks late and retried loads repeat rows at any distance, so a watermark
+would silently drop money, and without one Spark's own state would grow forever. These jobs keep
+none. Each batch is summed by the batch operators and merged into the job's table, which records
+the batch's number in the same step.
 """

@@ -1,42 +1,63 @@
 """Streaming jobs over CSV payout exports and sheet downloads."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cashtide.operators.payouts import (
-    PROVIDER_COUNTRY,
-    provider_country_totals,
-    rejected_lines,
-    typed_payouts,
-)
-from cashtide.operators.sheets import EXPORT_KEYS, clean_rows, current_exports, validate_exports
+from cashtide.functions.money import total
+from cashtide.operators import payouts, sheets
+from cashtide.sources.landing import Landing
 from cashtide.sources.schemas import SHEET_COLUMNS
-from cashtide.streaming.runner import StreamJob
+from cashtide.sources.workspace import materialize
+from cashtide.streaming.runner import StreamJob, add_totals, append_batch
 
 
-def track_provider_totals(lines: DataFrame, output: str, interval: str | None = None) -> StreamJob:
-    """Keep the daily totals per provider and country from a stream of ``payout_csv_lines``.
+def track_provider_totals(lines: Landing, output: str, interval: str | None = None) -> StreamJob:
+    """Keep the daily totals per provider and country as ``payout_csv_lines`` land.
 
-    Lines that cannot be read go to ``<output>/quarantine``, once each.
+    Lines that cannot be read go to the table ``<output>/quarantine``, once each.
     """
-    totals = provider_country_totals(typed_payouts(lines))
-    job = StreamJob(lines.sparkSession, output, interval, small_state=True)
-    job.keep_totals(totals, ["ds", *PROVIDER_COUNTRY])
-    return job.log(rejected_lines(lines), "quarantine")
+    job = StreamJob(lines.spark, output, interval)
 
+    def add(batch: DataFrame, number: int) -> None:
+        parsed = materialize(payouts.parse_lines(batch))
+        append_batch(job.side_table("quarantine"), payouts.rejected(parsed), number)
+        totals = materialize(payouts.provider_country_totals(payouts.accepted(parsed)))
+        add_totals(job.table, totals, {"y": total, "num_transacciones": F.sum}, number)
 
-def track_sheets(exports: DataFrame, output: str, interval: str | None = None) -> StreamJob:
-    """Keep the rows of every sheet's newest valid export from a stream of ``sheet_exports``.
+    return job.on_batch(lines.stream(), add)
 
-    The state is that one export per sheet, so an older or broken download changes nothing
-    whenever it arrives. Invalid exports go to ``<output>/invalid_exports`` with their error.
-    """
-    job = StreamJob(exports.sparkSession, output, interval)
-    validated = validate_exports(exports)
 
-    def reload(current: DataFrame) -> None:
-        rows = clean_rows(current).select("sheet_id", "export_id", "row_no", *SHEET_COLUMNS)
-        job.table.upsert(rows, ["sheet_id"], replaced=current)
+def track_sheets(
+    exports: Landing,
+    output: str,
+    interval: str | None = None,
+    delimiters: Sequence[str] = sheets.ANY_DELIMITER,
+) -> StreamJob:
+    """Keep the rows of every sheet's newest valid export as ``sheet_exports`` land.
 
-    job.on_held_batch(current_exports(validated), reload)
-    invalid = validated.where("outcome != 'ok'").select(*EXPORT_KEYS, "outcome", "bad_row_no")
-    return job.log(invalid, "invalid_exports")
+    The job remembers which export each sheet has, so an older or broken download changes nothing
+    whenever it arrives. Invalid exports go to the table ``<output>/invalid_exports``.
+    """
+    job = StreamJob(exports.spark, output, interval)
+    loaded = job.side_table("loaded")
+
+    def reload(batch: DataFrame, number: int) -> None:
+        validated = sheets.validate_exports(batch, delimiters)
+        verdicts = materialize(validated.select(*sheets.EXPORT_KEYS, "outcome", "bad_row_no"))
+        append_batch(job.side_table("invalid_exports"), verdicts.where("outcome != 'ok'"), number)
+
+        winners = sheets.newest_valid(verdicts)
+        if loaded.exists():
+            order = F.struct(*sheets.EXPORT_ORDER)
+            known = loaded.read().select("sheet_id", order.alias("known"))
+            is_news = F.isnull("known") | (order > F.col("known"))
+            winners = winners.join(known, "sheet_id", "left").where(is_news).drop("known")
+        winners = materialize(winners)
+        rows = sheets.clean_rows(sheets.open_chosen(batch, winners, delimiters))
+        rows = rows.select("sheet_id", "export_id", "row_no", *SHEET_COLUMNS)
+        job.table.upsert(rows, ["sheet_id"], replaced=winners)
+        loaded.upsert(winners, ["sheet_id"])
+
+    return job.on_batch(exports.stream(), reload)

@@ -1,4 +1,4 @@
-"""Streaming jobs over the ledger. Each takes a stream of ``wallet_transactions`` rows."""
+"""Streaming jobs over a landing folder of ``wallet_transactions``."""
 
 from datetime import date
 
@@ -8,64 +8,60 @@ from pyspark.sql import functions as F
 from cashtide.configuration import Configuration
 from cashtide.functions.dates import month_start, utc_day
 from cashtide.functions.money import TOTAL, total
+from cashtide.operators.demand import WINDOW_MERGES, trailing_windows
 from cashtide.operators.funding import funding_plan
 from cashtide.operators.ledger import cashouts
 from cashtide.operators.routing import Router
-from cashtide.operators.runs import high_scenarios
-from cashtide.operators.series import SEGMENT, WALLET, daily_totals, wallet_series, with_month_edge
+from cashtide.operators.series import SEGMENT, segment_series, with_month_edge
 from cashtide.settings import ModelSettings, Period
-from cashtide.sources.stored import StoredTable
-from cashtide.streaming.runner import StreamJob
+from cashtide.sources.landing import Landing
+from cashtide.sources.ledger import FORECAST_COLUMNS
+from cashtide.sources.workspace import materialize
+from cashtide.streaming.runner import StreamJob, add_totals, distinct_days, is_one_of
+
+_SERIES_MERGES = {"y": total, "n_rows": F.sum}
 
 
 def track_segment_series(
-    ledger: DataFrame, router: Router, output: str, start: date, interval: str | None = None
+    ledger: Landing, router: Router, output: str, start: date, interval: str | None = None
 ) -> StreamJob:
     """Keep each segment's daily outflow current, today and corrected old days included."""
-    series = with_month_edge(daily_totals(router.route(cashouts(ledger, start)), SEGMENT))
-    job = StreamJob(ledger.sparkSession, output, interval, small_state=True)
-    return job.keep_totals(series, ["segment", "ds"])
+    job = StreamJob(ledger.spark, output, interval)
+
+    def add(batch: DataFrame, number: int) -> None:
+        series = materialize(with_month_edge(segment_series(batch, router)))
+        add_totals(job.table, series, {**_SERIES_MERGES, "fin_mes": F.max}, number)
+
+    return job.on_batch(cashouts(ledger.stream(FORECAST_COLUMNS), start), add)
 
 
 def track_trailing_outflow(
-    ledger: DataFrame, router: Router, output: str, start: date, interval: str | None = None
+    ledger: Landing, router: Router, output: str, start: date, interval: str | None = None
 ) -> StreamJob:
     """Keep each segment's outflow over 24-hour windows that start every six hours, in UTC."""
-    windows = (
-        router.route(cashouts(ledger, start))
-        .groupBy("segment", F.window("dat_transaction", "24 hours", "6 hours"))
-        .agg(
-            total("amount_trx").alias("amount"),
-            F.count("*").alias("n_rows"),
-            F.max("amount_trx").alias("largest"),
-        )
-        .selectExpr("segment", "window.start AS window_start", "amount", "n_rows", "largest")
-    )
-    job = StreamJob(ledger.sparkSession, output, interval, small_state=True)
-    return job.keep_totals(windows, ["segment", "window_start"])
+    job = StreamJob(ledger.spark, output, interval)
+
+    def add(batch: DataFrame, number: int) -> None:
+        windows = materialize(trailing_windows(batch, router))
+        add_totals(job.table, windows, WINDOW_MERGES, number, "window_start")
+
+    return job.on_batch(cashouts(ledger.stream(FORECAST_COLUMNS), start), add)
 
 
 def land_unique_cashouts(
-    ledger: DataFrame, router: Router, output: str, start: date, interval: str | None = None
+    ledger: Landing, router: Router, output: str, start: date, interval: str | None = None
 ) -> StreamJob:
     """Append each cash-out once, with its ``segments``, however often and late it is repeated.
 
-    The table itself is the memory of which ids have landed, so no state grows with the ledger
-    and a batch that is delivered twice adds nothing. A repeat has the posting day of its
-    original, so only the ids of a batch's own posting days are read back.
+    The table itself is the memory of which ids have landed, so a batch that is delivered twice
+    adds nothing. A repeat has the posting day of its original, so only the ids of a batch's own
+    posting days are read back.
     """
-    job = StreamJob(ledger.sparkSession, output, interval, partition_by=["posted_month"])
-    arrivals = cashouts(ledger, start).withColumn("posted_ds", utc_day("dat_posted"))
+    job = StreamJob(ledger.spark, output, interval, partition_by=["posted_month"])
+    arrivals = cashouts(ledger.stream(), start).withColumn("posted_ds", utc_day("dat_posted"))
 
-    def land(batch: DataFrame) -> None:
-        fresh = batch.dropDuplicates(["id_transaction"])
-        if job.table.exists():
-            days = _distinct_days(batch, "posted_ds")
-            months = sorted({day.replace(day=1) for day in days})
-            landed = job.table.read().where(_is_one_of("posted_month", months))
-            landed = landed.where(_is_one_of("posted_ds", days))
-            fresh = fresh.join(landed, "id_transaction", "left_anti")
-        rows = router.with_segments(fresh).select(
+    def land(batch: DataFrame, _: int) -> None:
+        fresh = router.with_segments(batch).select(
             "id_transaction",
             "id_wallet",
             "dat_transaction",
@@ -74,44 +70,19 @@ def land_unique_cashouts(
             "posted_ds",
             month_start("posted_ds").alias("posted_month"),
         )
-        job.table.append(rows.sortWithinPartitions("posted_month", "posted_ds"))
+        fresh = fresh.dropDuplicates(["id_transaction"])
+        if job.table.exists():
+            days = distinct_days(batch, "posted_ds")
+            months = sorted({day.replace(day=1) for day in days})
+            nearby = is_one_of("posted_month", months) & is_one_of("posted_ds", days)
+            fresh = fresh.join(job.table.read(nearby), "id_transaction", "left_anti")
+        job.table.append(fresh.sortWithinPartitions("posted_month", "posted_ds"))
 
     return job.on_batch(arrivals, land)
 
 
-def watch_high_scenarios(
-    ledger: DataFrame,
-    router: Router,
-    runs: DataFrame,
-    points: DataFrame,
-    output: str,
-    start: date,
-    interval: str | None = None,
-) -> StreamJob:
-    """Keep the open alerts: wallet days whose outflow is above their forecast high scenario.
-
-    A reversal that brings the day back withdraws its alert. The forecasts are read when the job
-    starts, and stored in day order so that each batch reads only those of its own days.
-    """
-    spark = ledger.sparkSession
-    job = StreamJob(spark, output, interval)
-    keys = [*WALLET, "ds"]
-    limits = StoredTable(spark, f"{output}/high_scenarios")
-    limits.replace(high_scenarios(runs, points).sortWithinPartitions("ds"))
-
-    def review(changed: DataFrame) -> None:
-        days = _distinct_days(changed, "ds")
-        watched = limits.read().where(_is_one_of("ds", days)).join(changed, keys)
-        alerts = watched.where("y > high_scenario").selectExpr(
-            *keys, "run_id", "y", "high_scenario", f"CAST(y - high_scenario AS {TOTAL}) AS excess"
-        )
-        job.table.upsert(alerts, keys, replaced=watched.where("y <= high_scenario"))
-
-    return job.on_held_batch(wallet_series(cashouts(ledger, start), router), review)
-
-
 def refresh_funding_plan(
-    ledger: DataFrame,
+    ledger: Landing,
     config: Configuration,
     output: str,
     period: Period,
@@ -120,28 +91,18 @@ def refresh_funding_plan(
 ) -> StreamJob:
     """Keep the plan in ``<output>/run_date=<date>`` current as rows for past days arrive.
 
-    A fit needs a segment's whole history, so each batch is handed all series, which have only one
-    row per segment and day. Just the segments that the batch has changed are refitted.
+    A fit needs a segment's whole history, so the daily series are kept beside the plan. Just the
+    segments that a batch has changed are refitted.
     """
-    folder = f"{output}/run_date={period.run_date}"
-    job = StreamJob(ledger.sparkSession, folder, interval, small_state=True)
-    batch_time = F.current_timestamp()
-    all_series = (
-        config.router.route(cashouts(ledger, period.start, period.run_date))
-        .withColumn("arrived_at", batch_time)
-        .groupBy("segment", "ds")
-        .agg(total("amount_trx").alias("y"), F.max("arrived_at").alias("changed_at"))
-        .withColumn("is_changed", F.col("changed_at") >= batch_time)
-    )
-
-    def refit(series: DataFrame) -> None:
-        segment = Window.partitionBy("segment")
-        changed = series.withColumns(
-            {
-                "history_amount": F.sum("y").over(segment).cast(TOTAL),
-                "is_changed": F.max("is_changed").over(segment),
-            }
-        ).where("is_changed")
+    job = StreamJob(ledger.spark, f"{output}/run_date={period.run_date}", interval)
+    series, router = job.side_table("series"), config.router
+
+    def refit(batch: DataFrame, number: int) -> None:
+        added = materialize(segment_series(batch, router))
+        add_totals(series, added, _SERIES_MERGES, number)
+        history_amount = F.sum("y").over(Window.partitionBy("segment")).cast(TOTAL)
+        changed = series.read().join(added, "segment", "left_semi")
+        changed = changed.withColumn("history_amount", history_amount)
         keys = ["segment", "history_amount"]
         plan = funding_plan(changed, keys, config.registry, config.calendar, period.run_date, model)
         job.table.upsert(
@@ -149,15 +110,5 @@ def refresh_funding_plan(
             SEGMENT,
         )
 
-    return job.on_held_batch(all_series, refit, mode="complete")
-
-
-def _distinct_days(batch: DataFrame, column: str) -> list[date]:
-    """The days that a batch touches. The calendar bounds their number, whatever its size."""
-    return [day for (day,) in batch.select(column).distinct().collect()]
-
-
-def _is_one_of(column: str, days: list[date]) -> str:
-    """A filter of constants, which Spark can use to skip folders and row groups."""
-    literals = ", ".join(f"DATE '{day}'" for day in days)
-    return f"{column} IN ({literals})" if days else "false"
+    rows = cashouts(ledger.stream(FORECAST_COLUMNS), period.start, period.run_date)
+    return job.on_batch(rows, refit)

@@ -1,92 +1,105 @@
-"""Starting a streaming job with its table and checkpoints side by side in one folder."""
+"""Starting a streaming job, and changing its tables exactly once per batch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from cashtide.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from cashtide.sources.stored import StoredTable
-from cashtide.sources.workspace import materialize
 
-SMALL_STATE_PARTITIONS = 8
-
-BatchAction = Callable[[DataFrame], object]
+BatchAction = Callable[[DataFrame, int], object]
 
 
 class StreamJob:
-    """The queries that maintain ``<output>/table``. Started on the same folder, they resume.
-
-    With an ``interval`` such as "1 minute" they run until stopped. Without one they work off the
-    files that have landed and end, which suits a scheduler.
+    """The query that maintains ``<output>/table``. Started on the same folder, it resumes.
 
-    Every partition of a stream's state costs files in every batch. A job whose state does not grow
-    with the data sets ``small_state``, and gets few partitions however large the cluster is.
+    With an ``interval`` such as "1 minute" it runs until stopped. Without one it works off the
+    files that have landed and ends, which suits a scheduler.
     """
 
+    query: StreamingQuery
+
     def __init__(
         self,
         spark: SparkSession,
         output: str,
         interval: str | None,
         partition_by: Sequence[str] = (),
-        small_state: bool = False,
     ):
         self.output = output
         self.table = StoredTable(spark, f"{output}/table", partition_by)
-        self.queries: list[StreamingQuery] = []
-        self._spark = spark
-        self._small_state = small_state
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
-    def on_batch(self, stream: DataFrame, action: BatchAction, mode: str = "update") -> "StreamJob":
-        """Run an action on the output of each batch: by default, its new or changed rows.
-
-        After a stop Spark delivers the unfinished batch again, so the action must be idempotent.
-        """
-        writer = stream.writeStream.outputMode(mode)
-        return self._start(writer.foreachBatch(lambda batch, _: action(batch)), "table")
+    def side_table(self, name: str) -> StoredTable:
+        return StoredTable(self.table.spark, f"{self.output}/{name}")
 
-    def on_held_batch(
-        self, stream: DataFrame, action: BatchAction, mode: str = "update"
-    ) -> "StreamJob":
-        """Like ``on_batch``, for an action that may read an aggregate twice, or only in part.
+    def on_batch(self, stream: DataFrame, action: BatchAction) -> "StreamJob":
+        """Run an action on the rows and the number of each batch.
 
-        The aggregate saves its state as it is computed, so it is computed once and in full first.
+        After a stop Spark delivers the unfinished batch again, so the action must be idempotent.
         """
-        return self.on_batch(stream, lambda batch: action(materialize(batch)), mode)
-
-    def keep_totals(self, totals: DataFrame, keys: Sequence[str]) -> "StreamJob":
-        """Mirror a running aggregate in the table, writing only the keys that a batch changes."""
-        return self.on_batch(totals, lambda changed: self.table.upsert(changed, keys))
-
-    def log(self, stream: DataFrame, name: str) -> "StreamJob":
-        """Append rows exactly once to the Parquet folder ``<output>/<name>``."""
-        writer = stream.writeStream.format("parquet").option("path", f"{self.output}/{name}")
-        return self._start(writer, name)
+        writer = stream.writeStream.foreachBatch(action).trigger(**self._trigger)
+        self.query = writer.start(checkpointLocation=f"{self.output}/checkpoints")
+        return self
 
     def wait(self) -> StoredTable:
-        """Block until all queries have ended. If one fails, stop the others and raise."""
+        """Block until the query has ended, and raise if it failed."""
         try:
-            running = self.queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            self.query.awaitTermination()
         finally:
             self.stop()
         return self.table
 
     def stop(self) -> None:
-        for query in self.queries:
-            query.stop()
-
-    def _start(self, writer: DataStreamWriter, name: str) -> "StreamJob":
-        writer = writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}")
-        partitions = shuffle_partitions(self._spark)
-        # A query copies the session's settings as it starts.
-        if self._small_state:
-            self._spark.conf.set(SHUFFLE_PARTITIONS, min(partitions, SMALL_STATE_PARTITIONS))
-        try:
-            self.queries.append(writer.trigger(**self._trigger).start())
-        finally:
-            self._spark.conf.set(SHUFFLE_PARTITIONS, partitions)
-        return self
+        self.query.stop()
+
+
+def has_batch(table: StoredTable, number: int) -> bool:
+    """Whether a table already holds a batch. Its last write notes the number in the same step."""
+    last = table.notes().get("batch", -1)
+    if number < last:
+        raise RuntimeError(f"{table.path} is at batch {last}, but its checkpoint is at {number}")
+    return number == last
+
+
+def append_batch(table: StoredTable, rows: DataFrame, number: int) -> None:
+    if not has_batch(table, number):
+        table.append(rows, notes={"batch": number})
+
+
+def add_totals(
+    table: StoredTable,
+    totals: DataFrame,
+    merges: Mapping[str, Callable[[str], Column]],
+    number: int,
+    time: str = "ds",
+) -> None:
+    """Add a batch's pinned totals to the table's, writing only the keys that they change.
+
+    ``merges`` has the aggregate that combines each measure. All other columns are keys, and only
+    the range of the key ``time`` that the batch touches is read back.
+    """
+    if has_batch(table, number):
+        return
+    keys = [name for name in totals.columns if name not in merges]
+    if table.exists():
+        key, moment = F.struct(*keys).alias("_key"), F.col(time)
+        first, last = totals.agg(F.min(moment), F.max(moment)).toArrow().to_pylist()[0].values()
+        stored = table.read(moment.between(first, last) | moment.isNull())
+        before = stored.select("*", key).join(totals.select(key), "_key", "left_semi")
+        both = totals.unionByName(before.drop("_key"))
+        totals = both.groupBy(*keys).agg(*(add(name).alias(name) for name, add in merges.items()))
+    table.upsert(totals, keys, notes={"batch": number})
+
+
+def distinct_days(batch: DataFrame, column: str) -> list[date]:
+    """The days that a batch touches. The calendar bounds their number, whatever its size."""
+    return [day for (day,) in batch.select(column).distinct().collect()]
+
+
+def is_one_of(column: str, days: list[date]) -> Column:
+    """A filter of constants, which Spark can use to skip folders and row groups."""
+    literals = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"{column} IN ({literals})" if days else "false")

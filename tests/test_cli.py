@@ -45,7 +45,7 @@ def test_csv_jobs(run, tmp_path):
     lines = [f"{ds} 10:00:00,70,ACME,PERU,SENT_TO_BANK" for ds in days_from(day("2025-11-04"), 90)]
     (tmp_path / "csv").mkdir()
     (tmp_path / "csv/a.csv").write_text("\n".join([",".join(PAYOUT_HEADER), *lines, "cut,off"]))
-    corridor = "--csv-folder {tmp}/csv --providers ACME --country PERU"
+    corridor = "--csv-folder {tmp}/csv --providers ACME --country PERU --holiday-country US"
     assert "90 lines and set aside 1" in run("ingest --csv-folder {tmp}/csv --output {tmp}/typed")
     assert "|2026-02-06|      5|" in run("corridor-forecast --output {tmp}/out " + corridor + TODAY)
     folds = " --first-cutoff 2025-12-18 --step-days 7 --horizon-days 5"
@@ -62,6 +62,18 @@ def test_sheet_jobs(run, tmp_path):
     assert "write=00000001" in run("sheet-merge --output {tmp}/merged " + sources)
 
 
+def test_a_draft_can_be_archived_like_any_export(run):
+    sources = "--ledger {ledger} --config-dir {data} --exports {data}/sheet_exports.parquet"
+    assert "4-20260202.csv" in run("sheet-draft --output {tmp}/in --sheet-id 4 " + sources + TODAY)
+    printed = run("sheet-archive --exports files:{tmp}/in --output {tmp}/out")
+    assert "|20260202|4|comma|14|14|" in printed.replace(" ", "")
+
+
+def test_model_refresh(run):
+    sources = "--ledger {ledger} --config-dir {data} --models {data}/saved_models.parquet"
+    assert "expired" in run("model-refresh --output {tmp} " + sources + TODAY)
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_streams(spark, run, tiny_dir, tmp_path, name):
     tables = {"provider-totals": "payout_csv_lines", "sheets": "sheet_exports"}

@@ -2,8 +2,10 @@
 
 from itertools import product
 
-from cashtide.operators.payouts import rejected_lines, typed_payouts
-from cashtide.operators.sheets import clean_rows, valid_exports, validate_exports
+import pytest
+
+from cashtide.operators.payouts import parse_lines, rejected, typed_payouts
+from cashtide.operators.sheets import ANY_DELIMITER, clean_rows, valid_exports, validate_exports
 from cashtide.sources.schemas import PAYOUT_LINES
 from tests.support.compare import tuples
 from tests.support.rows import export, frame, table
@@ -81,7 +83,8 @@ def test_every_short_payout_line_is_typed_or_rejected(spark):
         for n, fields in read.items()
         if len(fields) == 5
     ]
-    assert tuples(rejected_lines(lines)) == [(1, n, texts[n]) for n in read if len(read[n]) != 5]
+    unreadable = [(1, n, texts[n]) for n in read if len(read[n]) != 5]
+    assert tuples(rejected(parse_lines(lines))) == unreadable
 
 
 def test_long_wide_and_quote_heavy_exports_are_read_whole(spark):
@@ -100,3 +103,33 @@ def test_long_wide_and_quote_heavy_exports_are_read_whole(spark):
     ]
     totals = clean_rows(valid_exports(exports)).groupBy("export_id").sum("total")
     assert tuples(totals) == [(0, 100_000_007), (1, 7), (2, 7)]
+
+
+@pytest.mark.parametrize("delimiter", ANY_DELIMITER)
+def test_every_delimiter_gives_the_same_verdicts_and_cells(spark, delimiter):
+    bodies = ["x,Date/Platform\n" + rest for rest in all_texts('a,"\n', 5)]
+    saved = [export(n, 1, body.replace(",", delimiter)) for n, body in enumerate(bodies)]
+    found = validate_exports(table(spark, "sheet_exports", saved).repartition(8), ANY_DELIMITER)
+    assert tuples(found.select("export_id", "delimiter", "outcome", "bad_row_no", "row_count")) == [
+        (n, delimiter, *verdict(read_records(body))) for n, body in enumerate(bodies)
+    ]
+    assert tuples(clean_rows(valid_exports(found)).select("export_id", "row_no", "date_label")) == [
+        (n, row_no, fields[1].replace(",", delimiter).strip() or None)
+        for n, records in enumerate(map(read_records, bodies))
+        if verdict(records)[0] == "ok"
+        for row_no, fields in enumerate(records[1:], start=1)
+    ]
+
+
+def test_only_the_unquoted_header_decides_the_delimiter(spark):
+    expected = {
+        "Total\n1;2": (",", None),
+        '"a,b,c";Total\nx,y;1.234,56': (";", 1.23456),
+        "a;b,Total\n;,7": (",", 7),
+        "a,b|c|Total\n||1,000": ("|", 1000),
+        '\r\n"a\n,"\tTotal\n\t5': ("\t", 5),
+    }
+    saved = table(spark, "sheet_exports", [export(n, 1, body) for n, body in enumerate(expected)])
+    valid = valid_exports(validate_exports(saved, ANY_DELIMITER))
+    found = valid.join(clean_rows(valid), "export_id").select("export_id", "delimiter", "total")
+    assert [row[1:] for row in tuples(found)] == list(expected.values())

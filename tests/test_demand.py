@@ -4,12 +4,13 @@ import statistics
 from bisect import bisect_left, bisect_right
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cashtide.operators.demand import QUANTILES, active_wallets, payout_quantiles
-from cashtide.operators.outliers import peel
+from cashtide.operators.outliers import peel, peel_batch
 from cashtide.operators.routing import Router
 from cashtide.plans import demand
 from cashtide.plans.ledger_sql import MONTH_START, ROUTED, WALLET_SERIES
@@ -46,6 +47,21 @@ def test_a_day_at_exactly_three_deviations_stays():
     assert len(peel([-7] + [0] * 18 + [7])) == 2
 
 
+@given(
+    st.lists(st.lists(st.integers(-3, 3) | st.integers(-(10**20), 10**20), min_size=1), max_size=5),
+    st.sampled_from([0, 10**6 + 1, 10**25]),
+    st.integers(1, 10**12),
+)
+def test_a_batch_is_peeled_like_each_series_alone_ties_included(others, level, spread):
+    at_three_deviations = [-spread] + [0] * 17 + [spread]
+    just_beyond = [-spread - 1, *at_three_deviations[1:]]
+    lists = [at_three_deviations, just_beyond, [5], *(one + [0] * 20 for one in others)]
+    lists = [sorted(level + value for value in one) for one in lists]
+    found = peel_batch(pa.array(lists, pa.list_(pa.decimal128(30)))).to_pylist()
+    for days, values in zip(found, lists, strict=True):
+        assert [tuple(day.values()) for day in days] == [*map(pytest.approx, sorted(peel(values)))]
+
+
 def test_outlier_day_screen(spark, data_dir):
     long_series = f"""
         SELECT id_wallet, segment, list(ds ORDER BY ds) AS dates, list(y ORDER BY ds) AS amounts

@@ -47,7 +47,7 @@ def csv_rows(folder: str) -> list[list[str]]:
 def test_the_report_has_labelled_sections_and_names_the_skipped(spark, config, tmp_path, caplog):
     source = steady_ledger(tmp_path / "ledger.parquet", 100)
     report = publish_funding_report(spark, source, tmp_path, Period(), config, file_format="csv")
-    (folder,) = report.folders()
+    folder = report.path
     assert "run_date=2026-02-02" in folder
     assert [path.name for path in Path(folder).glob("tab=*")] == ["tab=005-zamp"]
     header, *lines = csv_rows(folder)
@@ -69,6 +69,41 @@ def test_a_rerun_replaces_that_days_report_and_no_other(spark, config, tmp_path)
     assert tuples(today.read().agg(*summary)) == [(14, 30)]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_plain_reader_finds_one_report_after_stops_and_reruns(
+    spark, config, tmp_path, file_format
+):
+    output = str(tmp_path / "reports")
+
+    def publish(amount):
+        source = steady_ledger(tmp_path / f"{amount}.parquet", amount)
+        publish_funding_report(spark, source, output, Period(), config, file_format=file_format)
+
+    def plain_read(path):
+        rows = spark.read.load(path, file_format, header=True, inferSchema=True)
+        return tuples(rows.agg(F.count("*"), F.min("Prediccion")))
+
+    publish(20)
+    with stopped_at_write(1):
+        publish(10)
+    assert plain_read(output) == [(14, 20)]
+    publish(30)
+    assert plain_read(output) == plain_read(f"{output}/run_date={RUN_DATE}") == [(14, 30)]
+
+
+def test_segments_with_similar_names_get_sections_of_their_own(spark, config, tmp_path):
+    names = ["peru-usd", "peru_usd", "peru/usd", "Peru-USD", "perú", "", "x" * 300, "x" * 301]
+    registry = [{"segment": name, "report_order": 1, "display_name": "Peru"} for name in names]
+    rules = [{"rule_id": n, "segment": name} for n, name in enumerate(names)]
+    tables = table(spark, "segment_registry", registry), table(spark, "segment_rules", rules)
+    source = steady_ledger(tmp_path / "ledger.parquet", 100)
+    alike = Configuration(*tables, config.calendar)
+    report = publish_funding_report(spark, source, tmp_path, Period(), alike).read()
+    sections = tuples(report.select("segment", F.lower("tab")).distinct())
+    assert [name for name, _ in sections] == sorted(names)
+    assert len({folder for _, folder in sections}) == len(names)
+
+
 def test_a_stopped_backfill_makes_only_the_missing_plans(spark, config, tmp_path):
     source, output = steady_ledger(tmp_path / "ledger.parquet", 100), str(tmp_path / "plans")
     mondays = days_from(day("2025-12-29"), 3, 7)
@@ -101,10 +136,11 @@ def test_a_repeated_ingest_doubles_nothing_and_keeps_rejected_text(spark, odd_di
 def test_the_wide_export_is_a_csv_in_day_order(spark, tiny_dir, tmp_path):
     for _ in range(2):
         wide = demand.segment_outflow_wide(spark, tiny_dir, output=str(tmp_path))
-    header, *lines = csv_rows(*StoredTable(spark, tmp_path).folders())
+    header, *lines = csv_rows(str(tmp_path))
     assert header == wide.columns
     days = [str(ds) for (ds,) in tuples(wide.select("ds").distinct())]
     assert [line[0] for line in lines] == days
+    assert spark.read.csv(str(tmp_path), header=True).count() == len(days)
 
 
 def test_publishing_a_date_again_replaces_only_that_report(spark, config, tmp_path):
@@ -158,6 +194,18 @@ def test_corridor_jobs_read_a_folder_of_csv_files(spark, odd_dir, tmp_path):
     assert tuples(nowhere) == [(None, None, None, 0, 0)]
 
 
+def test_a_corridor_takes_the_holidays_of_any_country_in_the_calendar(spark, tmp_path):
+    days = days_from(day("2025-11-04"), 90)
+    feasts = [*days[5::17], day("2026-02-10")]
+    lines = [f"{ds} 10:00:00,{20 if ds in feasts else 70},ACME,CHILE,SENT_TO_BANK" for ds in days]
+    (tmp_path / "a.csv").write_text("\n".join([",".join(schemas.PAYOUT_HEADER), *lines]))
+    calendar = frame(spark, schemas.HOLIDAY_CALENDAR, [("CL", ds, "Feast") for ds in feasts])
+    corridor = Corridor(("ACME",), "CHILE", holiday_country="CL")
+    made = forecast_corridor(spark, str(tmp_path / "a.csv"), tmp_path, corridor, RUN_DATE, calendar)
+    predicted = dict(tuples(made.raw.read().select("ds", F.round("yhat"))))
+    assert predicted.pop(feasts[-1]) == 20 and set(predicted.values()) == {70}
+
+
 def without_new_ids(funding) -> list[dict]:
     rows = records(funding)
     new_ids = [row["id"] for row in rows if row["export_id"] is not None]
@@ -204,3 +252,11 @@ def test_exports_can_be_merged_in_parts_in_any_order_and_again(spark, odd_dir, t
     merge(0)
     merged = merge(1).select("sheet_id", "export_id", *schemas.SHEET_COLUMNS)
     assert_same_rows(merged, run_sql(odd_dir, sheets_sql.SHEET_TABLE_UPSERT))
+
+
+def test_one_reload_takes_exports_with_different_delimiters(spark, tmp_path):
+    exports = [export(n, n, f'Wise{mark}Total\n"1,000"{mark}{n}') for n, mark in enumerate(",\t|;")]
+    exports.append(export(9, 3, "Wise;Total\n1,2"))
+    funding, report = reload_sheets(table(spark, "sheet_exports", exports), str(tmp_path))
+    assert tuples(funding.read().select("total", "wise")) == [(n, 1000) for n in range(4)]
+    assert tuples(report.read().where("error IS NOT NULL")) == [(3, 3, 1, 9, "too_few_fields", 1)]

@@ -73,13 +73,32 @@ def test_the_scenario_is_ordered_on_any_tables(spark, data_dir):
     assert rows[-1]["joint_yhat_to_date"] == pytest.approx(sum(row["joint_yhat"] for row in rows))
 
 
-def test_the_scenario_covers_about_nine_held_out_days_in_ten(spark, sample_dir):
+@pytest.fixture(scope="module")
+def paid(sample_dir) -> dict:
     once_each = f"SELECT ds, sum(amount_trx) AS y FROM ({MATCHES}) WHERE segments != [] GROUP BY ds"
-    paid = {row["ds"]: row["y"] for row in run_sql(sample_dir, once_each)}
+    return {row["ds"]: float(row["y"]) for row in run_sql(sample_dir, once_each)}
+
+
+def past_scenarios(spark, data_dir: str, count: int, step: int) -> list[list[dict]]:
     scenarios = side_by_side(
-        lambda ds: records(joint_high_scenario(spark, sample_dir, Period(run_date=day(ds)))),
-        map(str, days_from(RUN_DATE - timedelta(14), 5, -35)),
+        lambda ds: records(joint_high_scenario(spark, data_dir, Period(run_date=day(ds)))),
+        map(str, days_from(RUN_DATE - timedelta(14), count, -step)),
     )
-    rows = [row for one in scenarios.values() for row in one.result()]
+    return [sorted(one.result(), key=lambda row: row["ds"]) for one in scenarios.values()]
+
+
+def test_the_scenario_covers_about_nine_held_out_days_in_ten(spark, sample_dir, paid):
+    rows = [row for plan in past_scenarios(spark, sample_dir, 5, 35) for row in plan]
     covered = [paid[row["ds"]] <= row["joint_high"] for row in rows]
     assert 0.8 <= np.mean(covered) < 1
+
+
+def test_the_fortnight_total_covers_held_out_fortnights_without_waste(spark, sample_dir, paid):
+    """In units of its margin, an error has the spread 1 / 1.2816 if the margin is right."""
+    errors = []
+    for plan in past_scenarios(spark, sample_dir, 12, 14):
+        expected, high = plan[-1]["joint_yhat_to_date"], plan[-1]["joint_high_to_date"]
+        errors.append((sum(paid[row["ds"]] for row in plan) - expected) / (high - expected))
+    # At 90% coverage, more than three misses in twelve have a chance of 2.6%.
+    assert sum(error > 1 for error in errors) <= 3
+    assert 0.5 < 1.2816 * np.sqrt(np.mean(np.square(errors))) < 2

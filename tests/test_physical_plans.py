@@ -6,6 +6,7 @@ import pytest
 
 from cashtide.plans.catalog import named_queries
 from cashtide.sources import schemas
+from tests.support.plans import physical_plan, recorded_plans, scans_of
 from tests.support.rows import write_rows
 from tests.support.side_by_side import selected_names, side_by_side
 
@@ -82,15 +83,52 @@ def on_empty_tables(spark, tmp_path_factory, request):
         write_rows(folder / f"{table}.parquet", table, [])
 
     def run(name: str) -> tuple:
-        result = QUERIES[name](spark, str(folder))
-        return result, result.collect()
+        session, plans = new_session()
+        result = QUERIES[name](session, str(folder))
+        return [*plans, physical_plan(result)], result.collect()
 
-    return side_by_side(run, selected_names(request))
+    with recorded_plans(spark) as new_session:
+        return side_by_side(run, selected_names(request))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows_and_no_plan_pairs_all_rows(on_empty_tables, capsys, name):
-    result, rows = on_empty_tables[name].result()
-    result.explain()
-    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", capsys.readouterr().out)
-    assert rows == []
+def test_empty_tables_give_no_rows_and_no_plan_pairs_all_rows(on_empty_tables, name):
+    plans, rows = on_empty_tables[name].result()
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", "".join(plans))
+    if name == "funding_sheet_draft":
+        assert [set(row[1:]) for row in rows] == [{0, None}] * 14
+    else:
+        assert rows == []
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "scans"),
+    [
+        ("funding_plan_report", "is_cashout", 1),
+        ("funding_plan_backfill", "is_cashout", 1),
+        ("cashout_extract", "is_cashout", 1),
+        ("segment_outflow_wide", "is_cashout", 1),
+        ("segment_model_fit", "is_cashout", 1),
+        ("saved_model_refresh", "is_cashout", 1),
+        ("funding_sheet_draft", "is_cashout", 1),
+        ("payout_csv_ingest", "line_text", 1),
+        ("sheet_table_reload", "csv_text", 2),
+    ],
+)
+def test_how_often_a_job_that_writes_scans_its_large_input(spark, tiny_dir, name, column, scans):
+    with recorded_plans(spark) as new_session:
+        session, plans = new_session()
+        QUERIES[name](session, tiny_dir)
+    found = scans_of(column, plans)
+    assert len(found) == scans
+    assert column != "is_cashout" or "EqualTo(is_cashout,1)" in found[0]
+
+
+def test_a_reload_compares_only_verdicts_and_splits_only_the_winners(spark, tiny_dir):
+    with recorded_plans(spark) as new_session:
+        session, plans = new_session()
+        QUERIES["sheet_table_reload"](session, tiny_dir)
+    choosing, loading = (plan for plan in plans if "csv_text" in plan)
+    assert "posexplode" not in choosing
+    assert not re.search("(Sort|Aggregate|Exchange).*(body|csv_text)", choosing)
+    assert loading.index("posexplode") < loading.index("LeftSemi")

@@ -7,7 +7,7 @@ from cashtide.presets import SEGMENTS
 from tests.support import plain_inputs
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.plain_model import PlainModel
-from tests.support.rows import RUN_DATE
+from tests.support.rows import RUN_DATE, write_rows
 
 # The published calendars of some years, as month and day.
 PUBLISHED = {
@@ -35,13 +35,24 @@ def test_easter_over_many_centuries(spark):
 
 
 def test_the_calendar_covers_the_registry_countries_without_repeats(spark, odd_dir):
-    calendar = tuples(models.holiday_calendar_build(spark, odd_dir))
+    built = models.holiday_calendar_build(spark, odd_dir).where("status = 'built'")
+    calendar = tuples(built.drop("status"))
     assert len(set(calendar)) == len(calendar)
     assert {(code, ds.year) for code, ds, _ in calendar} == {
         (code, year) for code in ("CO", "GB", "US") for year in range(2024, 2028)
     }
 
 
+def test_countries_without_rules_are_reported(spark, tmp_path):
+    registry = [{"segment": name, "holiday_countries": ["UY", "UK", "GT"]} for name in "ab"]
+    write_rows(tmp_path / "segment_registry.parquet", "segment_registry", registry)
+    calendar = models.holiday_calendar_build(spark, str(tmp_path))
+    assert tuples(calendar.where("country != 'GB'")) == [
+        ("GT", None, None, "no_rules"),
+        ("UY", None, None, "no_rules"),
+    ]
+
+
 def test_a_plan_needs_nothing_but_the_ledger(spark, sample_dir):
     series = plain_inputs.segment_series(sample_dir)
     calendar = tuples(public_holidays(spark, 2025, 2026))

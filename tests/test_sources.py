@@ -1,10 +1,14 @@
+import gzip
 import os
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from cashtide.jobs.extract import extract_cashouts
+from cashtide.operators.ledger import cashouts
 from cashtide.operators.payouts import typed_payouts
+from cashtide.plans.ledger import segment_daily_series
 from cashtide.settings import Period
 from cashtide.sources.landing import replay_table
 from cashtide.sources.ledger import WarehouseTable, read_ledger
@@ -14,7 +18,8 @@ from cashtide.sources.sheet_files import read_sheet_exports
 from cashtide.sources.tables import read_table
 from cashtide.sources.workspace import new_folder, shared_folder
 from tests.support.compare import assert_same_rows, records, tuples
-from tests.support.rows import cashout, cents, table, utc, write_rows
+from tests.support.plans import physical_plan, pushed_filters
+from tests.support.rows import cashout, cents, day, table, utc, write_rows
 
 HEADER = ",".join(PAYOUT_HEADER)
 
@@ -35,6 +40,58 @@ def test_a_missing_ledger_column_is_named(spark, tmp_path):
         read_ledger(spark, str(tmp_path / "ledger"), Period())
 
 
+def test_a_query_names_the_routing_column_that_its_table_lacks(spark, tmp_path):
+    ledger = table(spark, "wallet_transactions", [cashout(1, "2025-05-05", 7)])
+    ledger.drop("des_pay_flow").write.parquet(str(tmp_path / "wallet_transactions.parquet"))
+    with pytest.raises(ValueError, match="lacks the needed columns: des_pay_flow$"):
+        segment_daily_series(spark, str(tmp_path))
+
+
+@pytest.fixture(params=["folder", "catalog"])
+def stored_cashouts(spark, tmp_path, request):
+    """The cash-outs of a ledger whose rows 0, 1, ... hold these values in one column."""
+
+    def read(column: str, data_type: str, values: list):
+        rows = [cashout(n, "2025-05-05", 7) for n in range(len(values))]
+        value = F.get(F.lit(values), F.col("id_transaction").cast("int")).cast(data_type)
+        path = str(tmp_path / "ledger")
+        table(spark, "wallet_transactions", rows).withColumn(column, value).write.parquet(path)
+        spark.read.parquet(path).createOrReplaceTempView("ledger")
+        source = path if request.param == "folder" else "table:ledger"
+        return cashouts(read_ledger(spark, source, Period(), ()), Period.start, Period.run_date)
+
+    return read
+
+
+@pytest.mark.parametrize(
+    ("data_type", "flags"),
+    [("boolean", [True, False, None]), ("int", [1, 0, 2]), ("string", ["1", "true", "01"])],
+)
+def test_a_flag_of_any_type_marks_the_same_cashouts(stored_cashouts, data_type, flags):
+    found = stored_cashouts("is_cashout", data_type, flags)
+    assert tuples(found.select("id_transaction")) == [(0,)]
+    assert "(is_cashout," in pushed_filters(found) or data_type == "int"
+
+
+@pytest.mark.parametrize("data_type", ["timestamp_ntz", "string"])
+def test_times_without_a_zone_are_utc_in_any_session(stored_cashouts, data_type):
+    # The third is a time that the session's zone skips when its clocks go forward.
+    inside = ["2025-01-01", "2026-02-01 23:59:59.999999", "2025-09-07 00:30:00"]
+    outside = ["2024-12-31 23:59:59", "2026-02-02 00:00:00"]
+    found = stored_cashouts("dat_transaction", data_type, inside + outside)
+    assert tuples(found.select("id_transaction", "dat_transaction", "ds")) == [
+        (n, utc(moment), day(moment[:10])) for n, moment in enumerate(inside)
+    ]
+    for pushed in ("GreaterThanOrEqual(dat_transaction", "LessThan(dat_transaction"):
+        assert pushed in pushed_filters(found) or data_type == "string"
+
+
+def test_a_time_in_text_keeps_the_zone_that_it_names(stored_cashouts):
+    texts = ["2025-05-05T10:00:00Z", "2025-05-05 05:00:00-05:00", "2025-05-05 10:00:00 UTC"]
+    found = stored_cashouts("dat_transaction", "string", texts).select("dat_transaction")
+    assert tuples(found) == [(utc("2025-05-05 10:00"),)] * 3
+
+
 def test_a_warehouse_is_read_by_time_range_and_keeps_its_secrets():
     # The address and the password are made up for the test.
     source = WarehouseTable("jdbc:x://host.invalid", "ledger", 4, {"password": "made-up"})
@@ -55,23 +112,42 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, set_con
     for name, lines in files.items():
         end = "\r\n" if name == "a.csv" else "\n"
         (tmp_path / name).write_bytes(("\ufeff" + end.join(lines) + end).encode())
-    found = tuples(read_numbered_payout_files(spark, str(tmp_path)))
+    found = tuples(read_numbered_payout_files(spark, str(tmp_path)).drop("layout"))
     assert [(path.rpartition("/")[2], *rest) for path, *rest in found] == [
         (name, number, line) for name in files for number, line in enumerate(files[name], start=1)
     ]
 
 
 @pytest.mark.parametrize("read", [read_payout_files, read_numbered_payout_files])
-def test_a_file_must_have_the_declared_header(spark, tmp_path, read):
-    header = ["note", *reversed(PAYOUT_HEADER)]
-    quoted = ",".join(f'"{name}"' for name in header)
-    (tmp_path / "a.csv").write_text(f"{quoted}\nhi,T,C,P,1.5,2025-01-01 10:00:00\n")
-    typed = typed_payouts(read(spark, str(tmp_path), header), header).drop("file_id", "line_no")
-    assert tuples(typed) == [(utc("2025-01-01 10:00"), cents(1.5), "P", "C", "T")]
-    with pytest.raises(ValueError, match="a.csv does not start with the header"):
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, read):
+    quoted = ", ".join(f'"{name}"' for name in ["note", *reversed(PAYOUT_HEADER)])
+    usual = f"{HEADER}\n2025-01-01 10:00:00,1.5,P,C,T\ntoo,short\n"
+    (tmp_path / "more 100%").mkdir()
+    (tmp_path / "a.csv").write_text(f'{quoted}\n"a, b",T,C,P,1.5,2025-01-01 10:00:00\n')
+    (tmp_path / "more 100%/b [1] #+.csv").write_text(usual)
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(usual.encode()))
+    (tmp_path / "empty.csv").touch()
+    typed = typed_payouts(read(spark, str(tmp_path))).drop("file_id", "line_no")
+    assert tuples(typed) == [(utc("2025-01-01 10:00"), cents(1.5), "P", "C", "T")] * 3
+
+    (tmp_path / "d.csv").write_text(usual.replace("amount_trx", "amount"))
+    with pytest.raises(ValueError, match="d.csv lacks the needed columns: amount_trx$"):
         read(spark, str(tmp_path))
 
 
+def test_headers_are_read_without_a_pass_over_the_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n2025-01-01 10:00:00,1.5,P,C,T\n")
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "headers")
+    try:
+        lines = read_payout_files(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert lines.count() == 2
+    assert context.statusTracker().getJobIdsForGroup("headers") == []
+    assert physical_plan(lines).count("FileScan text") == 1
+
+
 def test_sheet_files_are_named_by_sheet_and_export(spark, tmp_path):
     (tmp_path / "7-12.csv").write_bytes("a\r\nb\r\né".encode())
     os.utime(tmp_path / "7-12.csv", (0, utc("2026-01-05").timestamp()))
@@ -87,7 +163,7 @@ def test_a_replay_delivers_the_whole_table_in_several_batches(spark, tiny_dir, t
     runs = read_table(spark, tiny_dir, "forecast_runs")
     runs.repartition(files).write.parquet(str(tmp_path / "forecast_runs.parquet"))
     batches = []
-    stream = replay_table(spark, str(tmp_path), "forecast_runs", str(tmp_path / "out"))
+    stream = replay_table(spark, str(tmp_path), "forecast_runs", str(tmp_path / "out")).stream()
     writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(records(batch)))
     writer = writer.option("checkpointLocation", str(tmp_path / "checkpoint"))
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -1,8 +1,10 @@
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cashtide.sources import stored
 from cashtide.sources.files import Location
+from cashtide.sources.manifests import Manifests
 from cashtide.sources.stored import StoredTable
 from tests.support.compare import tuples
 from tests.support.rows import frame
@@ -72,7 +74,8 @@ def test_only_replaced_and_abandoned_folders_are_stale(spark, tmp_path, rows):
     assert table.stale_folders() == []
     replaced = table.replace(rows((1, "a"))).folders()
     table.replace(rows((2, "b"))).append(rows((3, "c")))
-    abandoned, in_progress = (tmp_path / f"table/write=0000000{n}-ffffffff" for n in (3, 4))
+    writes = tmp_path / "table/_writes"
+    abandoned, in_progress = (writes / f"write=0000000{n}-ffffffff" for n in (3, 4))
     abandoned.mkdir()
     in_progress.mkdir()
     assert table.stale_folders() == [*replaced, str(abandoned)]
@@ -90,3 +93,21 @@ def test_a_file_is_never_created_over_another(spark, tmp_path):
     with pytest.raises(FileExistsError):
         file.create_text("other")
     assert file.read_text() == "é"
+
+
+def test_a_plain_reader_cannot_add_up_old_and_new_writes(spark, tmp_path, rows):
+    StoredTable(spark, tmp_path).replace(rows((1, "a"))).replace(rows((1, "b")))
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path))
+
+
+@pytest.mark.parametrize("versions", [0, 1, 2, 3, 64, 1000])
+def test_the_newest_manifest_is_found_in_few_look_ups(spark, tmp_path, monkeypatch, versions):
+    (tmp_path / "_manifests").mkdir()
+    for version in range(1, versions + 1):
+        (tmp_path / f"_manifests/{version:08d}.json").write_text(f'{{"version": {version}}}')
+    looked_up, exists = [], Location.exists
+    monkeypatch.setattr(Location, "exists", lambda file: looked_up.append(file) or exists(file))
+    monkeypatch.delattr(Location, "names")
+    assert Manifests(spark, tmp_path).newest() == ({"version": versions} if versions else None)
+    assert len(looked_up) <= 2 * versions.bit_length() + 1
