@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.llm.batches import Converter, flat_values, list_array, with_batch_columns
-from cashtide.llm.frames import document_key, stage, text_or_empty, unused_name
+from cashtide.llm.frames import document_key, text_or_empty, unused_name
 from cashtide.llm.tiling import greedy_tiles, window_hashes
 from cashtide.llm.words import word_hasher
+from cashtide.sources.workspace import stage
 
 _BITS_PER_SEED = 4096
 _TILES = "array<struct<item_start: int, text_start: int, length: int>>"

@@ -1,23 +1,8 @@
-"""DataFrame steps that several corpus operators share."""
+"""Columns and names that several corpus operators share."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashtide.sources.workspace import new_folder
-
-
-def stage(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
-    """Write rows to a new table in the shared folder and read them from there.
-
-    Like a checkpoint, the table survives lost executors. Unlike one, it can be read by column and
-    has a true size, so Spark can broadcast it if it is small and split the hot keys of a join
-    with it if it is not.
-    """
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
-    rows.write.partitionBy(*partition_by).parquet(folder, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder)
-
 
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that clashes with none of the caller's."""

@@ -17,10 +17,10 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashtide.llm.frames import document_key, stage, text_or_empty, unused_name
+from cashtide.llm.frames import document_key, text_or_empty, unused_name
 from cashtide.session import shuffle_partitions
 from cashtide.sources.manifests import Manifests
-from cashtide.sources.workspace import new_folder
+from cashtide.sources.workspace import new_folder, stage
 
 MIN_DOCUMENTS = 10
 RUNS_PER_LEVEL = 3

@@ -39,6 +39,7 @@ _ENDS_OPEN_SIBLING = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+_MARKUP = re.compile(r"<[A-Za-z/!?]")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -75,7 +76,9 @@ def parse_page(html: str, site: str) -> tuple[list[Element], list[Block]]:
     """
     reader = _BlockReader()
     reader.feed(html)
-    reader.close()
+    # Closing would turn a tag or comment that the page breaks off in into text.
+    if not _MARKUP.match(reader.rawdata):
+        reader.close()
     reader.end_block()
     reader.elements[0].key = stable_hash(site)
     for element in reader.elements:

@@ -8,6 +8,7 @@ copies have crowded is covered again by masks over the bits in which its members
 until every bucket is small. Tasks emit spanning trees of their buckets, never all pairs.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -21,8 +22,8 @@ from xxhash import xxh64_intdigest
 
 from cashtide.llm.batches import bounded_slices, flat_values, with_batch_columns
 from cashtide.llm.components import component_roots
-from cashtide.llm.frames import document_key, stage, text_or_empty, unused_name
-from cashtide.sources.tables import literal_table
+from cashtide.llm.frames import document_key, text_or_empty, unused_name
+from cashtide.sources.workspace import stage
 
 MAX_RADIUS = 7
 
@@ -143,13 +144,10 @@ def _small_buckets(distinct: DataFrame, settings: SimHash) -> DataFrame:
     """Lists of at most ``bucket_limit`` fingerprints, such that every close pair shares one."""
     crowd, masks, small = distinct.select("fingerprint", F.lit(0).alias("fixed")), [0], []
     while masks:
-        finer = [{"fixed": mask, "masks": covering_masks(settings.radius, mask)} for mask in masks]
-        finer = literal_table(distinct.sparkSession, finer, "fixed bigint, masks array<bigint>")
-        entries = (
-            crowd.join(finer, "fixed")
-            .select("fingerprint", F.explode("masks").alias("mask"))
-            .withColumn("bucket", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        )
+        finer = json.dumps({mask: covering_masks(settings.radius, mask) for mask in masks})
+        finer = F.from_json(F.lit(finer), "map<string, array<bigint>>")
+        mask = F.explode(finer[F.col("fixed").cast("string")]).alias("mask")
+        entries = crowd.select("fingerprint", mask).selectExpr("*", "fingerprint & mask AS bucket")
         if len(masks) > 1:
             entries = entries.distinct()
         sizes = stage(entries.groupBy(*_BUCKET).count().where(F.col("count") > 1), "buckets")

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from cashtide.llm.batches import with_batch_columns
 from cashtide.llm.entities import find_mentions, propose, render
-from cashtide.llm.frames import document_key, stage, text_or_empty, unused_name
+from cashtide.llm.frames import document_key, text_or_empty, unused_name
+from cashtide.sources.workspace import stage
 
 _MOST_PROPOSALS = 64
 _ENTITY = ["kind", "entity"]
