@@ -1,4 +1,4 @@
-"""Rolling-origin backtests. A fold is a row, so all folds of all series are fitted in parallel."""
+"""Rolling-origin backtests. A fold is a row; series run side by side, each with its folds."""
 
 from collections.abc import Sequence
 

@@ -8,7 +8,12 @@ import pytest
 
 from cashtide.operators import accuracy
 from cashtide.operators.funding import fold_weekends, funding_gaps, operating_plan
-from cashtide.operators.ordering import exact_percentile, with_previous
+from cashtide.operators.ordering import (
+    exact_percentile,
+    percentile_before,
+    with_position,
+    with_previous,
+)
 from cashtide.operators.scoring import floor_forecast
 from cashtide.operators.series import duplicate_days, require_history, require_unique_days
 from cashtide.settings import Folds, ModelSettings, Period
@@ -121,6 +126,31 @@ def test_percentiles_are_exact_across_slices(spark, lopsided_groups, percent):
     assert tuples(exact_percentile(rows, KEY, "value", percent)) == expected
 
 
+def test_positions_and_rare_values_carry_across_slices(spark, lopsided_groups):
+    rows = frame(spark, "name string, value int, n int", lopsided_groups)
+    rows = rows.selectExpr("*", "if(n % 97 = 5, n, NULL) AS rare")
+    expected, positions, last_rare = [], {}, {}
+    for name, value, n in sorted(lopsided_groups):
+        positions[name] = positions.get(name, -1) + 1
+        expected.append((name, value, n, last_rare.get(name), positions[name]))
+        if n % 97 == 5:
+            last_rare[name] = n
+    carried = with_previous(rows, KEY, ["value", "n"], "rare", "previous").drop("rare")
+    assert tuples(with_position(carried, KEY, ["value", "n"], "position")) == expected
+
+
+def test_each_cutoff_gets_the_percentile_of_the_days_before_it(spark, lopsided_groups):
+    days = days_from(RUN_DATE, 9)
+    dated = [(name, value + n % 8 * 9, days[n % 8]) for name, value, n in lopsided_groups]
+    cutoffs, expected = sorted({(row[0], ds) for row in dated for ds in days}), []
+    for name, cutoff in cutoffs:
+        if values := sorted(value for key, value, ds in dated if key == name and ds < cutoff):
+            expected.append((name, cutoff, values[math.ceil(len(values) * 90 / 100) - 1]))
+    rows = frame(spark, "name string, value int, ds date", dated)
+    cutoffs = frame(spark, "name string, cutoff date", cutoffs)
+    assert tuples(percentile_before(rows, KEY, "value", 90, cutoffs)) == expected
+
+
 def test_default_cutoffs():
     assert Folds().cutoffs == days_from(day("2025-07-01"), 7, 30)
 
