@@ -1,8 +1,8 @@
 """Connected components of a graph that fits on no single machine.
 
-The rounds are the connect, shortcut and alter steps of Liu and Tarjan, "Simple Concurrent Labeling
-Algorithms for Connected Components", 2019. Their number grows with the logarithm of a component's
-size rather than with its diameter, and no round adds an edge.
+Each pass takes the connect, shortcut and alter steps of Liu and Tarjan, "Simple Concurrent Labeling
+Algorithms for Connected Components", 2019. Shortcuts halve paths, so even a long chain needs few
+passes, and no pass adds an edge.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -72,7 +72,7 @@ def kd_shards(
         points = _move_groups_together(points, total / shards / 16)
 
     points = points.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)})
-    splits = [rows.sparkSession.createDataFrame([], _SPLITS).limit(0)]
+    splits = [rows.select(F.inline(F.array().cast(f"array<struct<{_SPLITS}>>"))).limit(0)]
     for _ in range((shards - 1).bit_length()):
         points = stage(points, "points")
         medians = stage(_medians(points, numeric, extents), "medians")

@@ -91,6 +91,7 @@ class TokenFiles:
         ).select("doc_id", F.spark_partition_id().alias("part"), "offset", "stop", "token_ids")
         tokens.write.options(**layout.writer_options()).parquet(f"{self.path}/tokens")
 
+        # The window sees one row per file.
         sizes = self._tokens().groupBy("part").agg(F.max("stop").alias("size"))
         stop = F.sum("size").over(Window.orderBy("part"))
         start = stop - F.col("size")

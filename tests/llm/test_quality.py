@@ -26,14 +26,15 @@ def test_held_out_labels_are_predicted_with_calibrated_scores(spark, sample_dir)
 
 
 def test_the_metadata_view_teaches_the_text_view_a_kind_of_junk_that_has_no_label(spark):
-    def junk(n: int, mark: str) -> str:
-        return prose(n, 60).replace(" ", f"{mark} ", 25)
+    def junk(n: int) -> str:
+        """The labelled junk is full of symbols, and the rest repeats itself."""
+        return prose(n, 60).replace(" ", "$ ") if n < 800 else " ".join([prose(n, 15)] * 4)
 
     rows = [(n, prose(n, 60), "en", "library", 1) for n in range(600)]
-    rows += [(n, junk(n, "$" if n < 800 else "#"), "xx", "farm", 1) for n in range(600, 1200)]
+    rows += [(n, junk(n), "xx", "farm", 1) for n in range(600, 1200)]
     labels = frame(spark, LABELS, [(n, int(n < 600)) for n in range(400, 800)])
     table = training_table(with_views(documents(spark, rows)), labels)
-    texts = {n: junk(n, "#") if n % 2 else prose(n, 60) for n in range(2000, 2060)}
+    texts = {n: junk(n) if n % 2 else prose(n, 60) for n in range(2000, 2060)}
     unseen = with_views(documents(spark, [(*row, "fr", "new", 1) for row in texts.items()]))
 
     def mistakes(model) -> int:
