@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cashtide.llm.batches import Converter, flat_values, list_array, with_batch_columns
 from cashtide.llm.frames import document_key, text_or_empty, unused_name
 from cashtide.llm.tiling import greedy_tiles, window_hashes
-from cashtide.llm.words import word_hasher
+from cashtide.llm.words import WordHasher
 from cashtide.sources.workspace import stage
 
 _BITS_PER_SEED = 4096
@@ -135,7 +135,7 @@ def find_leaks(
 
 def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
     def new_converter() -> Converter:
-        hash_words = word_hasher()
+        hash_words = WordHasher()
 
         def convert(texts: pa.Array) -> list:
             words, bounds = hash_words(texts)
@@ -163,7 +163,7 @@ def _seed_bitmap(counts: DataFrame, max_bytes: int) -> np.ndarray:
 
 
 def _excerpter(bitmap: np.ndarray, min_match: int) -> Converter:
-    hash_words = word_hasher()
+    hash_words = WordHasher()
 
     def convert(texts: pa.Array) -> list:
         words, bounds = hash_words(texts)

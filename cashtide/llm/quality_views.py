@@ -12,7 +12,7 @@ from pyspark.sql.types import NumericType
 
 from cashtide.llm.batches import Converter, flat_bytes, flat_values, list_array, with_batch_columns
 from cashtide.llm.frames import text_or_empty
-from cashtide.llm.words import word_hasher
+from cashtide.llm.words import WordHasher
 
 VIEW_COLUMNS = ("text_view", "metadata_view")
 METADATA_COLUMNS = ("source", "lang", "n_chars")
@@ -73,7 +73,7 @@ def _metadata_bucket(documents: DataFrame, name: str) -> Column:
 
 
 def _text_describer() -> Converter:
-    hash_words = word_hasher()
+    hash_words = WordHasher()
 
     def convert(texts: pa.Array) -> list:
         data, byte_bounds = flat_bytes(texts)

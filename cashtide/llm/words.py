@@ -1,34 +1,49 @@
 """Texts as sequences of word hashes, blind to case, punctuation and spacing."""
 
+import sys
 import unicodedata
-from collections.abc import Callable
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import regex
-from xxhash import xxh3_64_intdigest
-
-from cashtide.llm.batches import PieceCache, list_array
 
 # A word is a run of letters, marks and digits, or one character of a script without spaces.
-_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
-_WORD = regex.compile(rf"[[\p{{L}}\p{{M}}\p{{N}}]--{_UNSPACED}]+|{_UNSPACED}", regex.V1)
-
-
-def word_hasher() -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """For one task, a function from texts to their words' 64-bit hashes and the texts' bounds."""
-    return partial(PieceCache(pa.int64()).apply, _hash_words)
-
-
-def _hash_words(pieces: pa.Array) -> pa.Array:
-    hashes, bounds = [], [0]
-    for piece in pieces.to_pylist():
-        bare = piece.strip(b" .,")
-        if bare.isalnum():
-            hashes.append(xxh3_64_intdigest(bare.lower()))
-        else:
-            folded = unicodedata.normalize("NFKC", piece.decode(errors="replace")).casefold()
-            hashes += [xxh3_64_intdigest(word.encode()) for word in _WORD.findall(folded)]
-        bounds.append(len(hashes))
-    return list_array(np.array(hashes, np.uint64).view(np.int64), np.array(bounds))
+_APART, _JOINING, _ALONE = range(3)
+_CHARACTERS = {
+    _JOINING: r"[\p{L}\p{M}\p{N}]+",
+    _ALONE: r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]+",
+}
+
+# Odd multipliers with well-mixed bits.
+_BASE, _MIX = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+
+
+class WordHasher:
+    """Hashes the words of one task's texts with array operations, one text at a time."""
+
+    def __init__(self):
+        everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes()
+        everything = everything.decode("utf-32-le", "surrogatepass")
+        self._kinds = np.full(len(everything), _APART, np.uint8)
+        for kind, pattern in _CHARACTERS.items():
+            for run in regex.finditer(pattern, everything):
+                self._kinds[run.start() : run.end()] = kind
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The 64-bit hashes of all texts' words in a row, and the bounds between the texts."""
+        hashed = [self._hash_words(text) for text in texts.cast(pa.binary()).to_pylist()]
+        return np.concatenate(hashed).view(np.int64), np.cumsum([0, *map(len, hashed)])
+
+    def _hash_words(self, text: bytes) -> np.ndarray:
+        """A word's hash is a polynomial in its code points, with the bits then stirred."""
+        folded = " " + unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold()
+        points = np.frombuffer(folded.encode("utf-32-le"), "<u4")
+        kinds = self._kinds.take(points)
+        inside = np.flatnonzero(kinds)
+        starts = np.flatnonzero((kinds[inside] & kinds[inside - 1]) != _JOINING)
+        lengths = np.diff(starts, append=len(inside))
+        powers = np.cumprod(np.full(lengths.max(initial=0), _BASE))
+        places = np.arange(len(inside)) - np.repeat(starts, lengths)
+        hashes = np.add.reduceat(points[inside] * powers[places], starts)
+        hashes = (hashes ^ hashes >> 32) * _MIX
+        return hashes ^ hashes >> 32
