@@ -1,5 +1,6 @@
 """Array work inside tasks, on Arrow batches cut to a bounded size."""
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -15,6 +16,7 @@ from cashtide.llm.frames import unused_name
 
 SLICE_SIZE = 4 << 20
 CACHE_BYTES = 32 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Converter = Callable[[pa.Array], Sequence]
 
@@ -29,7 +31,12 @@ def with_batch_columns(
 
     Each task makes one converter and hands it consecutive slices of ``source``. The converter
     returns one array or list for each field.
+
+    Spark holds each Arrow batch several times over outside its heap. So a session that has not
+    chosen a batch size is given that of a slice.
     """
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, SLICE_SIZE)
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_schema(schema))
 
@@ -42,6 +49,10 @@ def with_batch_columns(
                     for column, field in zip(convert(values), arrow_fields, strict=True)
                 ]
                 yield pa.StructArray.from_arrays(columns, fields=arrow_fields)
+        # The worker lives on after the task, and would keep all that the task has used.
+        del convert
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     # The mark only stops Spark from repeating the work inside a later filter on its result.
     converted = F.arrow_udf(convert_batches, schema).asNondeterministic()(source)
@@ -57,8 +68,8 @@ def bounded_slices(values: pa.Array) -> Iterator[pa.Array]:
     """
     measured = values.field(0) if pa.types.is_struct(values.type) else values
     length = pc.list_value_length if pa.types.is_list(measured.type) else pc.binary_length
-    ends = np.cumsum(length(measured).fill_null(0).to_numpy())
-    cuts = np.flatnonzero(np.diff(ends // SLICE_SIZE)) + 1
+    sizes = length(measured).fill_null(0).to_numpy()
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_SIZE)) + 1
     for start, stop in pairwise([0, *cuts, len(values)]):
         yield values[start:stop]
 
