@@ -10,7 +10,6 @@ and with A to Z lower-cased. Blank lines are never counted or dropped.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 from string import ascii_lowercase, ascii_uppercase, whitespace
 from uuid import uuid4
 
