@@ -41,7 +41,8 @@ def segment_outflow_wide(
     """Export actual outflows as CSV in the treasury's layout: days down, segments across."""
     wide = demand.outflow_by_column(Inputs(spark, data_dir, period).segment_series, SEGMENT_NAMES)
     folder = output or new_folder(spark, "outflow")
-    return export_file(wide.orderBy("ds"), f"{folder}/segment_outflow.csv", "csv")
+    by_day = wide.repartition(1).sortWithinPartitions("ds")
+    return export_file(by_day, f"{folder}/segment_outflow.csv", "csv")
 
 
 def wallet_concentration(

@@ -86,7 +86,9 @@ def add_totals(
     keys = [name for name in totals.columns if name not in merges]
     if table.exists():
         key, moment = F.struct(*keys).alias("_key"), F.col(time)
-        first, last = totals.agg(F.min(moment), F.max(moment)).toArrow().to_pylist()[0].values()
+        (ends,) = totals.agg(F.min(moment), F.max(moment)).toArrow().to_pylist()
+        its_type = totals.schema[time].dataType
+        first, last = (F.lit(end and end.isoformat()).cast(its_type) for end in ends.values())
         stored = table.read(moment.between(first, last) | moment.isNull())
         before = stored.select("*", key).join(totals.select(key), "_key", "left_semi")
         both = totals.unionByName(before.drop("_key"))
