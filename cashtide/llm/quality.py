@@ -18,8 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashtide.llm.batches import with_batch_columns
-from cashtide.llm.quality_views import VIEW_COLUMNS, design_matrices, has_words
+from cashtide.llm.batches import Converter, with_batch_columns
+from cashtide.llm.frames import text_or_empty
+from cashtide.llm.quality_views import (
+    METADATA_COLUMNS,
+    VIEW_COLUMNS,
+    design_matrices,
+    has_words,
+    metadata_view,
+    text_describer,
+)
 from cashtide.sources.workspace import stage
 
 # One labelled document in so many is kept back to calibrate the views.
@@ -75,16 +83,35 @@ class QualityModel:
         """
 
         def convert(views: pa.Array) -> list:
-            matrices = design_matrices(*views.flatten())
-            text, metadata = (view.log_odds(x) for view, x in zip(self.views, matrices))
-            text[~has_words(matrices[0])] = -np.inf
-            both = text + metadata - self.base_log_odds
-            scores = [_sigmoid(log_odds).round(6) for log_odds in (text, metadata, both)]
-            return [*scores, scores[-1] >= threshold]
+            return self._scores(*views.flatten(), threshold)
 
         scored = with_batch_columns(described, F.struct(*VIEW_COLUMNS), _SCORES, lambda: convert)
         return scored.drop(*VIEW_COLUMNS)
 
+    def score_documents(
+        self,
+        documents: DataFrame,
+        threshold: float = 0.5,
+        text_column: str = "text",
+        metadata_columns: Sequence[str] = METADATA_COLUMNS,
+    ) -> DataFrame:
+        """Add the results of ``score`` to raw documents, describing them in the same pass."""
+
+        def new_converter() -> Converter:
+            describe = text_describer()
+            return lambda rows: self._scores(*describe(rows.field(0)), rows.field(1), threshold)
+
+        source = F.struct(text_or_empty(text_column), metadata_view(documents, metadata_columns))
+        return with_batch_columns(documents, source, _SCORES, new_converter)
+
+    def _scores(self, text_views: pa.Array, metadata_views: pa.Array, threshold: float) -> list:
+        matrices = design_matrices(text_views, metadata_views)
+        text, metadata = (view.log_odds(x) for view, x in zip(self.views, matrices))
+        text[~has_words(matrices[0])] = -np.inf
+        both = text + metadata - self.base_log_odds
+        scores = [_sigmoid(log_odds).round(6) for log_odds in (text, metadata, both)]
+        return [*scores, scores[-1] >= threshold]
+
 
 def training_table(
     described: DataFrame,

@@ -43,17 +43,20 @@ def with_views(
     A text without words, null included, is all zeros. The metadata view hashes each value, null
     too, to a bucket; numbers count by their order of magnitude.
     """
-    buckets = [_metadata_bucket(documents, name) for name in metadata_columns]
-    described = documents.withColumn("metadata_view", F.array(*buckets).cast("array<int>"))
+    described = documents.withColumn("metadata_view", metadata_view(documents, metadata_columns))
     text = text_or_empty(text_column)
-    return with_batch_columns(described, text, "text_view array<float>", _text_describer)
+    return with_batch_columns(described, text, "text_view array<float>", text_describer)
 
 
-def design_matrices(text_view: pa.Array, metadata_view: pa.Array) -> list[np.ndarray]:
+def metadata_view(documents: DataFrame, columns: Sequence[str]) -> Column:
+    return F.array(*(_metadata_bucket(documents, name) for name in columns)).cast("array<int>")
+
+
+def design_matrices(text_views: pa.Array, metadata_views: pa.Array) -> list[np.ndarray]:
     """Both views with one row per document. The first column is the constant 1."""
-    text = np.ones((len(text_view), 1 + _TEXT_WIDTH))
-    text[:, 1:] = flat_values(text_view)[0].reshape(-1, _TEXT_WIDTH)
-    buckets, bounds = flat_values(metadata_view)
+    text = np.ones((len(text_views), 1 + _TEXT_WIDTH))
+    text[:, 1:] = flat_values(text_views)[0].reshape(-1, _TEXT_WIDTH)
+    buckets, bounds = flat_values(metadata_views)
     metadata = np.zeros((len(text), 1 + _METADATA_BUCKETS))
     metadata[:, 0] = 1
     metadata[np.repeat(np.arange(len(text)), np.diff(bounds)), 1 + buckets] = 1
@@ -72,7 +75,8 @@ def _metadata_bucket(documents: DataFrame, name: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(name), value.cast("string")), F.lit(_METADATA_BUCKETS))
 
 
-def _text_describer() -> Converter:
+def text_describer() -> Converter:
+    """For one task, the converter from texts to their text view."""
     hash_words = WordHasher()
 
     def convert(texts: pa.Array) -> list:

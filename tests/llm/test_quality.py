@@ -54,7 +54,10 @@ def test_odd_rows_and_labels_all_get_a_score(spark):
     described = with_views(table)
     training = training_table(described, frame(spark, LABELS, labels))
     assert training.where("label IS NOT NULL").count() == 40
-    scored = co_train(training).score(described)
+    model = co_train(training)
+    scored = model.score(described)
+    in_one_pass = model.score_documents(table).select("doc_id", "quality_score")
+    assert tuples(in_one_pass) == tuples(scored.select("doc_id", "quality_score"))
     assert tuples(scored.where("keep").select("doc_id")) == [
         (n,) for n in (None, 1, *range(1, 60, 2))
     ]
