@@ -30,9 +30,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A text without words is rejected. Repeated rows stay or go together.
     """
-    described = with_views(docs.select(DOCUMENT_COLUMNS))
-    model = co_train(training_table(described, read_corpus_table(spark, sf_dir, "labels")))
-    return model.score(described).where("keep").select(DOCUMENT_COLUMNS)
+    docs, labels = docs.select(DOCUMENT_COLUMNS), read_corpus_table(spark, sf_dir, "labels")
+    model = co_train(training_table(with_views(docs), labels))
+    return model.score_documents(docs).where("keep").select(DOCUMENT_COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
