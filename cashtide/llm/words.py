@@ -7,11 +7,18 @@ import numpy as np
 import pyarrow as pa
 import regex
 
+
+def _code_point_runs(pattern: str) -> list[tuple[int, int]]:
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes()
+    runs = regex.finditer(pattern, everything.decode("utf-32-le", "surrogatepass"))
+    return [run.span() for run in runs]
+
+
 # A word is a run of letters, marks and digits, or one character of a script without spaces.
 _APART, _JOINING, _ALONE = range(3)
 _CHARACTERS = {
-    _JOINING: r"[\p{L}\p{M}\p{N}]+",
-    _ALONE: r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]+",
+    _JOINING: _code_point_runs(r"[\p{L}\p{M}\p{N}]+"),
+    _ALONE: _code_point_runs(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]+"),
 }
 
 # Odd multipliers with well-mixed bits.
@@ -22,12 +29,10 @@ class WordHasher:
     """Hashes the words of one task's texts with array operations, one text at a time."""
 
     def __init__(self):
-        everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes()
-        everything = everything.decode("utf-32-le", "surrogatepass")
-        self._kinds = np.full(len(everything), _APART, np.uint8)
-        for kind, pattern in _CHARACTERS.items():
-            for run in regex.finditer(pattern, everything):
-                self._kinds[run.start() : run.end()] = kind
+        self._kinds = np.full(sys.maxunicode + 1, _APART, np.uint8)
+        for kind, runs in _CHARACTERS.items():
+            for start, stop in runs:
+                self._kinds[start:stop] = kind
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The 64-bit hashes of all texts' words in a row, and the bounds between the texts."""
