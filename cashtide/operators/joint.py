@@ -1,7 +1,8 @@
 """One high scenario for the whole company.
 
-Adding the segments' high scenarios overstates it twice over. A cash-out that two segments plan
-for is paid only once, and the segments do not all have their bad day together.
+Adding the segments' high scenarios overstates it in three ways. A cash-out that two segments plan
+for is paid only once, a small segment does not pay out on every day that it plans for, and the
+segments do not all have their bad day together.
 """
 
 from datetime import date
@@ -32,7 +33,9 @@ def joint_scenario(
     """The company's need on each plan day, and from the run date through that day.
 
     ``added_*`` is the plain sum of the segment forecasts. ``joint_yhat`` counts shared cash-outs
-    once, and ``joint_high`` is its 90% level given how past errors moved together.
+    once and days without any as zero. ``joint_high`` is its 90% level given how past errors moved
+    together.
+
     ``joint_high_to_date`` on the last row is the cash that covers the whole plan. ``comovement``
     is the variance of the summed errors over that of independent ones. Weekends are not folded.
     """
@@ -82,7 +85,16 @@ def _gross_and_own_series(
         .withColumns({"gross": F.col("y"), "own": (F.col("y") / sharers).cast(TOTAL)})
         .unpivot(["segment", "ds", "n_rows"], ["gross", "own"], "basis", "y")
     )
-    return collapse_daily(both, _SERIES)
+    return collapse_daily(both.unionByName(_zero_days(both.where("basis = 'own'"))), _SERIES)
+
+
+def _zero_days(series: DataFrame) -> DataFrame:
+    """A zero for every day from the first to the last of each series.
+
+    Fitted on its busy days alone, a model predicts what such a day costs, not the average day.
+    """
+    spans = series.groupBy(*_SERIES).agg(F.sequence(F.min("ds"), F.max("ds")).alias("days"))
+    return spans.selectExpr(*_SERIES, "explode(days) AS ds", "0 AS y", "0 AS n_rows")
 
 
 def _company_days(predictions: DataFrame) -> DataFrame:

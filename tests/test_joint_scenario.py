@@ -21,11 +21,15 @@ MARGIN = 1.2816 * NOISE
 
 
 def scenario(spark, noise: dict[str, np.ndarray], segments: dict[str, str]) -> list[dict]:
-    """Each provider pays 1,000 a day plus its noise; ``segments`` gives each segment's provider."""
+    """Each provider pays 1,000 a day plus its noise; ``segments`` gives each segment's provider.
+
+    On a day whose noise is NaN, the provider has no cash-out.
+    """
     ledger = [
         cashout(0, ds, 1000 + wobble, cod_provider=provider)
         for provider, wobbles in noise.items()
         for ds, wobble in zip(DAYS, wobbles)
+        if not np.isnan(wobble)
     ]
     rules = [{"segment": name, "providers": [provider]} for name, provider in segments.items()]
     result = joint_scenario(
@@ -66,6 +70,13 @@ def test_shared_cashouts_count_once_and_retired_segments_not_at_all(spark):
         assert row["joint_high"] == pytest.approx(row["added_high"] / 2, rel=1e-4)
 
 
+def test_days_without_cashouts_count_as_zero(spark):
+    every_other_day = np.where(np.arange(len(DAYS)) % 2, np.nan, noise(1))
+    last = scenario(spark, {"a": every_other_day}, {"a": "a"})[-1]
+    assert last["added_yhat"] == pytest.approx(1000, rel=0.1)
+    assert last["joint_yhat_to_date"] == pytest.approx(7 * 1000, rel=0.1)
+
+
 def test_the_scenario_is_ordered_on_any_tables(spark, data_dir):
     rows = records(joint_high_scenario(spark, data_dir).orderBy("ds"))
     assert [row["plan_day"] for row in rows] == list(range(1, 15))
@@ -108,6 +119,5 @@ def test_the_fortnight_total_covers_held_out_fortnights(fortnight_errors):
     assert sum(error > 1 for error in fortnight_errors) <= 3
 
 
-@pytest.mark.xfail(strict=True, reason="the expected total runs high: the ratio is 2.3")
 def test_fortnight_errors_are_about_as_large_as_the_margin_implies(fortnight_errors):
     assert 0.5 < 1.2816 * np.sqrt(np.mean(np.square(fortnight_errors))) < 2
