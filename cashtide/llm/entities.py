@@ -11,7 +11,7 @@ from string import hexdigits
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cashtide.llm.person_names import NAME_HINT, NAME_KINDS, find_names, invent_name, script_of
+from cashtide.llm.person_names import NAME_HINT, NAME_KINDS, find_names, invent_name, letter_like
 
 # After so many attempts have collided, a format counts as used up and grows by one digit.
 ATTEMPTS_PER_LENGTH = 256
@@ -169,8 +169,7 @@ def _scramble(text: str, draw: Random) -> str:
         if character.isdecimal():
             character = chr(ord(character) - int(character) + draw.randrange(10))
         elif character.isalpha():
-            script = script_of(character)
-            letter = draw.choice("abcdef" if is_hex else script.consonants + script.vowels)
+            letter = draw.choice("abcdef") if is_hex else letter_like(character, draw)
             character = letter.upper() if character.isupper() else letter
         made.append(character)
     return "".join(made)

@@ -65,15 +65,56 @@ SCRIPTS = {
         female_family="πούλου",
         female_marks="αηήυύ",
     ),
+    "ARABIC": Script(
+        female="خديجة زينب عائشة فاطمة ليلى مريم",
+        male="إبراهيم إسماعيل عبدالله محمد مصطفى يوسف",
+        consonants="بتجحدرزسشفقكلمن",
+        vowels="اوي",
+        female_ending="نة",
+        male_ending="دان",
+        family="راوي",
+    ),
+    "DEVANAGARI": Script(
+        female="अंजलि अनीता दीपिका नेहा प्रिया सुनीता",
+        male="अमित मनोज राजेश राहुल संजय सुरेश",
+        consonants="कगचजतदनपबमरलवस",
+        vowels="ािुे",
+        female_ending="ता",
+        male_ending="श",
+        family="कर",
+    ),
+    "HEBREW": Script(
+        female="אסתר לאה מיכל נועה רבקה רחל",
+        male="אברהם אליהו בנימין יוסף יעקב שמואל",
+        consonants="בגדזלמנסרשת",
+        vowels="וי",
+        female_ending="לה",
+        male_ending="אל",
+        family="מן",
+    ),
 }
 
 # Forms of address, and the kind of given name that follows each.
 TITLES = {
     **dict.fromkeys("Mrs Ms Miss Frau Madame Mme Señora Sra Госпожа Κυρία".split(), FEMALE),
     **dict.fromkeys("Mr Herr Monsieur Señor Sr Господин Κύριος".split(), MALE),
+    **dict.fromkeys("السيدة श्रीमती גברת".split(), FEMALE),
+    **dict.fromkeys("السيد श्री אדון".split(), MALE),
     **dict.fromkeys("Dr Mx Prof".split(), GIVEN),
 }
 
+# The words with which people give their own name.
+INTRODUCTIONS = (
+    "my name is",
+    "ich heiße",
+    "mein name ist",
+    "je m['’]appelle",
+    "me llamo",
+    "mi nombre es",
+    "меня зовут",
+    "με λένε",
+)
+
 _GIVEN_NAMES = {
     name: kind
     for script in SCRIPTS.values()
@@ -82,20 +123,38 @@ _GIVEN_NAMES = {
 }
 _TITLE, _KNOWN = "|".join(TITLES), "|".join(_GIVEN_NAMES)
 _CAPITALISED = r"\p{Lu}(?:[-'’]\p{Lu}|[\p{L}\p{M}])+"
-_NAME_WORD = regex.compile(rf"\b{_CAPITALISED}")
+_CASELESS = r"(?=[\p{Arabic}\p{Devanagari}\p{Hebrew}])\p{Lo}[\p{Lo}\p{M}]{2,}"
+_INTRODUCTION = f"(?i:{'|'.join(INTRODUCTIONS)})"
+_TITLED = rf"(?:(?P<title>{_TITLE})\.? ){{1,4}}"
+_MIDDLE = rf"(?:(?:(?P<given>{_KNOWN})|\p{{Lu}}\.) ){{0,3}}"
+_NAME_WORD = regex.compile(rf"\b(?:{_CAPITALISED}|{_CASELESS})")
 _FULL_NAME = regex.compile(
-    rf"\b(?:(?:(?P<title>{_TITLE})\.? )+(?:(?P<given>{_CAPITALISED}) )?|(?P<given>{_KNOWN}) )"
-    rf"(?:(?:(?P<given>{_KNOWN})|\p{{Lu}}\.) ){{0,3}}(?P<family>{_CAPITALISED})"
+    rf"\b(?:(?:{_TITLED}(?:(?P<given>{_CAPITALISED}) )?|(?P<given>{_KNOWN}) )"
+    rf"{_MIDDLE}(?P<family>{_CAPITALISED})"
+    rf"|{_INTRODUCTION} (?!{_TITLED})(?P<given>{_CAPITALISED})"
+    rf"(?: {_MIDDLE}(?P<family>{_CAPITALISED}))?"
+    rf"|{_TITLED}(?:(?P<given>{_KNOWN}) )?(?!(?:{_KNOWN}|{_TITLE})\b)(?P<family>{_CASELESS})"
+    rf"|(?=\p{{Lo}})(?P<given>{_KNOWN})\b)"
 )
 
 # A text without a match for this has no name.
-NAME_HINT = rf"(?:(?:{_TITLE})\.?|{_KNOWN}) \p{{Lu}}"
+NAME_HINT = "|".join(
+    [
+        rf"(?:(?:{_TITLE})\.?|{_KNOWN}|{_INTRODUCTION}) \p{{Lu}}",
+        *(word for word in (*TITLES, *_GIVEN_NAMES) if not word.istitle()),
+    ]
+)
+
+# Unicode keeps the letters of a script together, mostly in blocks of this many code points.
+_BLOCK = 128
 
 
 def find_names(text: str) -> Iterator[tuple[int, int, str]]:
-    """The start, end and kind of each part of a name that follows a title or a known given name.
+    """The start, end and kind of each part of a name.
 
-    Once a part has been seen in a full name, it counts anywhere in the text, even on its own.
+    A name opens with a known given name, or follows a title or an introduction. Without capitals,
+    only a title tells a family name from any other word. Once a part has been seen in a full name,
+    it counts anywhere in the text, even on its own.
     """
     kinds = {}
     for name in _FULL_NAME.finditer(text):
@@ -103,15 +162,30 @@ def find_names(text: str) -> Iterator[tuple[int, int, str]]:
         gender = next((kind for kind in titled if kind != GIVEN), GIVEN)
         for given in name.captures("given"):
             kinds.setdefault(given.lower(), _GIVEN_NAMES.get(given, gender))
-        kinds.setdefault(name["family"].lower(), FAMILY)
+        for family in name.captures("family"):
+            kinds.setdefault(family.lower(), FAMILY)
     for word in _NAME_WORD.finditer(text):
         if kind := kinds.get(word[0].lower()):
             yield *word.span(), kind
 
 
 def script_of(character: str) -> Script:
-    """Letters of other scripts than the three listed are treated as Latin."""
-    return SCRIPTS.get(unicodedata.name(character, "LATIN").split()[0], SCRIPTS["LATIN"])
+    """Names in scripts that are not listed are treated as Latin."""
+    return SCRIPTS.get(_script_name(character), SCRIPTS["LATIN"])
+
+
+def letter_like(letter: str, draw: Random) -> str:
+    """A small letter of the same script, listed or not. It has a capital if the given one has."""
+
+    def traits(character: str) -> list[str]:
+        return [_script_name(character), *map(unicodedata.category, character + character.upper())]
+
+    if script := SCRIPTS.get(_script_name(letter)):
+        return draw.choice([*filter(str.isalpha, script.consonants + script.vowels)])
+    while True:
+        near = chr(ord(letter) // _BLOCK * _BLOCK + draw.randrange(_BLOCK))
+        if traits(near) == traits(letter):
+            return near.lower()
 
 
 def invent_name(kind: str, real: str, attempt: int, draw: Random) -> str:
@@ -128,3 +202,7 @@ def invent_name(kind: str, real: str, attempt: int, draw: Random) -> str:
     syllables = range(2 + attempt // 16)
     stem = "".join(draw.choice(script.consonants) + draw.choice(script.vowels) for _ in syllables)
     return stem + ending
+
+
+def _script_name(character: str) -> str:
+    return unicodedata.name(character, "LATIN").split()[0]
