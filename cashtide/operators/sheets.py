@@ -103,14 +103,20 @@ def current_exports(exports: DataFrame, delimiters: Sequence[str] = COMMA_ONLY)
     return open_chosen(exports, winners, delimiters)
 
 
+def spread_exports(exports: DataFrame) -> DataFrame:
+    """Deal exports out over all shuffle partitions. Spark skips this if they already are.
+
+    Parsing a byte of an export costs far more than moving it, and exports compress so well that a
+    scan has few tasks for them.
+    """
+    return exports.repartition(shuffle_partitions(exports.sparkSession), "sheet_id", "export_id")
+
+
 def sheet_records(exports: DataFrame) -> DataFrame:
     """One row per data record of valid exports, with ``row_no``, ``date_label`` and ``record``.
 
     The record is still unparsed: a struct of its ``text``, its ``delimiter`` and the ``places``
     where its export has each of the ``SHEET_AMOUNTS``. The first of repeated headers counts.
-
-    Parsing a byte of an export costs far more than moving it, and exports compress so well that a
-    scan has few tasks for them. So they are dealt out over all shuffle partitions first.
     """
     places = F.transform(
         F.lit(list(SHEET_HEADERS)), lambda name: F.array_position("header", name).cast("int") - 1
@@ -118,7 +124,7 @@ def sheet_records(exports: DataFrame) -> DataFrame:
     date_label = blank_to_null(field_at("text", F.get("places", 0), F.col("delimiter")))
     record = F.expr("struct(text, delimiter, slice(places, 2, size(places)) AS places)")
     return (
-        exports.repartition(shuffle_partitions(exports.sparkSession), "sheet_id", "export_id")
+        spread_exports(exports)
         .withColumn("places", places)
         .select("*", F.posexplode(delimited.split_records("body")).alias("row_no", "text"))
         .where("row_no > 0")

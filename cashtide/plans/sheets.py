@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cashtide.jobs.sheet_sync import load_report, merge_sheets, reload_sheets
 from cashtide.operators import sheet_audit
-from cashtide.operators.sheets import COMMA_ONLY, clean_rows, validate_exports
+from cashtide.operators.sheets import (
+    COMMA_ONLY,
+    clean_rows,
+    spread_exports,
+    valid_exports,
+    validate_exports,
+)
 from cashtide.plans.inputs import Inputs
 from cashtide.settings import Period
 from cashtide.sources.schemas import SHEET_COLUMNS
@@ -19,7 +25,8 @@ def sheet_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_rows_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every valid export as typed rows with the 27 fixed columns."""
-    return clean_rows(Inputs(spark, data_dir).valid_exports)
+    exports = spread_exports(Inputs(spark, data_dir).exports)
+    return clean_rows(valid_exports(validate_exports(exports)))
 
 
 def sheet_table_reload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

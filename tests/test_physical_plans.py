@@ -51,6 +51,12 @@ def test_the_ledger_is_scanned_once_and_shuffled_only_as_totals(final_plan, name
         assert found[first_shuffle + 1].endswith("HashAggregate")
 
 
+def test_exports_are_validated_and_split_after_one_shuffle(final_plan):
+    found = operators(final_plan("sheet_rows_clean"))
+    assert found.count("Exchange") == 1
+    assert "Generate" not in found[found.index("Exchange") :]
+
+
 def test_filters_and_columns_reach_the_ledger_scan(final_plan):
     plan = final_plan("segment_daily_series")
     for pushed in ("EqualTo(is_cashout,1)", "GreaterThanOrEqual(dat_", "LessThan(dat_transaction"):
