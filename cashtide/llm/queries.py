@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from cashtide.llm import bpe
 from cashtide.llm.decontamination import contamination_report
 from cashtide.llm.frames import text_or_empty
+from cashtide.llm.lexical_search import rank_documents
 from cashtide.llm.line_runs import drop_repeated_lines
+from cashtide.llm.mixing import mix_sources
 from cashtide.llm.neighbours import integer_vectors, top_inner_products
 from cashtide.llm.quality import co_train, training_table
 from cashtide.llm.quality_views import with_views
@@ -17,8 +19,11 @@ from cashtide.llm.simhash import near_duplicate_groups
 from cashtide.llm.style_tree import extract_main_text
 from cashtide.llm.surrogates import replace_personal_data
 from cashtide.llm.token_files import TokenFiles
+from cashtide.llm.whitening import fit_whitening
+from cashtide.llm.words import with_word_counts
+from cashtide.operators.ordering import with_position
 from cashtide.sources.tables import table_path
-from cashtide.sources.workspace import new_folder
+from cashtide.sources.workspace import new_folder, stage
 
 SURROGATE_KEY_SETTING = "spark.cashtide.surrogate.secret"
 
@@ -137,3 +142,58 @@ def token_digests(documents: DataFrame, vocabulary: bpe.Vocabulary, *more: str)
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
         *more,
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 32) -> DataFrame:
+    """The leading whitened components of every vector, quantised to 64ths above a million.
+
+    ``deviation`` is n squared times the vector's squared distance from the mean, or null if that
+    passes 64 bits. A vector with an entry that is too large to quantise takes no part.
+    """
+    entries = F.col("embedding").cast("array<double>")
+    whole = F.transform(entries, lambda c: F.when(F.abs(c) < 2.0**56, F.floor(64 * c) + 1_000_000))
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = stage(embeddings.select("vec_id", whole.alias("embedding")), "quantised")
+    model = fit_whitening(vectors, components=components)
+
+    n = F.lit(model.n).cast("long")
+    sums = F.lit([*map(str, model.whole_sums())]).try_cast("array<long>")
+    gaps = F.zip_with("embedding", sums, lambda x, its: F.try_subtract(F.try_multiply(n, x), its))
+    deviation = F.aggregate(gaps, n * 0, lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return (
+        model.apply(vectors.withColumn("deviation", deviation))
+        .select("vec_id", "deviation", F.posexplode("whitened"))
+        .select(
+            "vec_id",
+            (F.col("pos") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            F.col("col").alias("whitened"),
+            F.get(explained, "pos").alias("explained"),
+            F.lit(model.identity_error(vectors)).alias("identity_error"),
+        )
+    )
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of the corpus's own size takes of each document, at most three times.
+
+    In the order of their names, with null last, the sources weigh 1, 2, 3, 1, 2, 3 and so on.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    names = documents.select("source").distinct()
+    names = names.withColumns({"table": F.lit(0), "unnamed": F.isnull("source")})
+    places = with_position(names, ["table"], ["unnamed", "source"], "place")
+    weights = places.withColumn("weight", F.col("place") % 3 + 1)
+    mix = mix_sources(with_word_counts(documents, "size").drop("text"), weights)
+    chosen, sources = mix.documents, mix.sources.withColumnRenamed("source", "name")
+    return chosen.join(sources, F.col("source").eqNullSafe(F.col("name"))).select(
+        "doc_id", "size", "source_size", "target", "taken", "copies"
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that score highest by BM25 for each benchmark item."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return rank_documents(documents, read_corpus_table(spark, data_dir, "benchmark"))

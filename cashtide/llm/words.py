@@ -1,4 +1,4 @@
-"""Texts as sequences of word hashes, blind to case, punctuation and spacing."""
+"""The words of texts: their number, and hashes blind to case, punctuation and spacing."""
 
 import sys
 import unicodedata
@@ -6,6 +6,10 @@ import unicodedata
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark.sql import DataFrame
+
+from cashtide.llm.batches import flat_bytes, with_batch_columns
+from cashtide.llm.frames import text_or_empty
 
 
 def _code_point_runs(pattern: str) -> list[tuple[int, int]]:
@@ -25,6 +29,19 @@ _CHARACTERS = {
 _BASE, _MIX = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
+def with_word_counts(rows: DataFrame, name: str, text_column: str = "text") -> DataFrame:
+    """Add ``name``: the number of runs between ASCII white space in the text, 0 if it is null."""
+
+    def count(texts: pa.Array) -> list:
+        data, bounds = flat_bytes(texts)
+        is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+        follows_break = np.append(True, is_space)
+        follows_break[bounds] = True
+        return [np.diff(np.searchsorted(np.flatnonzero(follows_break[:-1] & ~is_space), bounds))]
+
+    return with_batch_columns(rows, text_or_empty(text_column), f"`{name}` bigint", lambda: count)
+
+
 class WordHasher:
     """Hashes the words of one task's texts with array operations, one text at a time."""
 
