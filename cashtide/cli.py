@@ -9,6 +9,7 @@ from datetime import date, datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cashtide.configuration import Configuration
 from cashtide.jobs.backfill import backfill_plans
@@ -16,7 +17,7 @@ from cashtide.jobs.corridor import backtest_corridor, forecast_corridor
 from cashtide.jobs.extract import extract_cashouts
 from cashtide.jobs.funding_report import printable, publish_funding_report
 from cashtide.jobs.model_store import refresh_models
-from cashtide.jobs.payout_ingest import ingest_payouts
+from cashtide.jobs.payout_ingest import ingest_payout_files
 from cashtide.jobs.series_merge import merge_load, posted_between
 from cashtide.jobs.sheet_draft import draft_sheet
 from cashtide.jobs.sheet_sync import archive_exports, control_totals, merge_sheets, reload_sheets
@@ -30,10 +31,10 @@ from cashtide.sources import schemas
 from cashtide.sources.exports import ExportFolder
 from cashtide.sources.landing import Landing
 from cashtide.sources.ledger import FORECAST_COLUMNS, LedgerSource, WarehouseTable, read_ledger
-from cashtide.sources.payout_files import read_numbered_payout_files
 from cashtide.sources.sheet_files import read_sheet_exports
 from cashtide.sources.stored import StoredTable
 from cashtide.sources.tables import conform, read_source
+from cashtide.sources.workspace import new_folder
 from cashtide.streaming import exports as export_streams
 from cashtide.streaming import ledger as ledger_streams
 from cashtide.streaming.alerts import watch_high_scenarios
@@ -55,6 +56,8 @@ OPTIONS = {
     "--warehouse-table": {"help": "the ledger's table behind a jdbc: URL"},
     "--warehouse-properties": {"type": Path, "help": "a JSON file of JDBC properties"},
     "--csv-folder": {"required": True, "help": "a folder of CSV payout exports"},
+    "--single-lines": {"action": "store_true", "help": "no quoted field spans lines"},
+    "--extra-columns": {"help": "further columns to load, such as 'id bigint, memo string'"},
     "--exports": {"required": True, "help": "a Parquet path, table:NAME or files:FOLDER"},
     "--initial-rows": {"help": "the rows that a new funding table starts with"},
     "--sheet-id": {"type": int, "default": 0, "help": "the sheet that a draft is named for"},
@@ -63,7 +66,7 @@ OPTIONS = {
     "--config-dir": {"help": "a folder with registry, rules and calendar; default: built in"},
     "--forecast-dir": {"help": "a folder with forecast_runs and forecast_points, for alerts"},
     "--output": {"required": True, "help": "the folder to write to"},
-    "--store-in": {"help": "the folder for a query that stores its result"},
+    "--store-in": {"help": "the folder for what is stored on the way; default: a scratch one"},
     "--start": {**_DAY, "default": Period.start, "help": "the first day of history"},
     "--run-date": {**_DAY, "help": "default: today in UTC"},
     "--run-dates": {**_DAY, "nargs": "+", "required": True},
@@ -94,7 +97,7 @@ _PERIOD = ("--start", "--run-date")
 _LEDGER_JOB = (*_LEDGER, *_PERIOD, "--config-dir", "--output")
 _MODEL = ("--prior-scale", "--holiday-mode")
 _CORRIDOR = ("--providers", "--country", "--holiday-country")
-_CORRIDOR_JOB = ("--csv-folder", *_CORRIDOR, "--config-dir", "--prior-scale")
+_CORRIDOR_JOB = ("--csv-folder", "--single-lines", *_CORRIDOR, "--config-dir", "--prior-scale")
 _LOAD = ("--load-no", "--posted-since", "--posted-until")
 _LANDING = ("--landing", "--files-per-batch", "--interval")
 _FOLDS = ("--first-cutoff", "--last-cutoff", "--step-days", "--horizon-days")
@@ -144,6 +147,7 @@ def corridor_forecast(spark: SparkSession, args: Namespace) -> None:
         args.run_date,
         _config(spark, args).calendar,
         _model(args),
+        not args.single_lines,
     )
     for table in (forecast.raw, forecast.operating):
         table.read().orderBy("ds").show(args.rows)
@@ -151,17 +155,19 @@ def corridor_forecast(spark: SparkSession, args: Namespace) -> None:
 
 def corridor_backtest(spark: SparkSession, args: Namespace) -> None:
     """Print one corridor's pooled backtest errors."""
-    calendar = _config(spark, args).calendar
-    backtest_corridor(
-        spark, args.csv_folder, _corridor(args), _folds(args), calendar, _model(args)
-    ).show()
+    folders = args.csv_folder, args.store_in or new_folder(spark, "corridor")
+    settings = _corridor(args), _folds(args), _config(spark, args).calendar, _model(args)
+    backtest_corridor(spark, *folders, *settings, not args.single_lines).metrics.show()
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load CSV payout exports into a typed table and a quarantine."""
-    lines = read_numbered_payout_files(spark, args.csv_folder)
-    payouts, quarantine = ingest_payouts(lines, args.output)
-    print(f"loaded {payouts.read().count()} lines and set aside {quarantine.read().count()}")
+    fields = StructType.fromDDL(args.extra_columns) if args.extra_columns else []
+    extra = {field.name: field.dataType.simpleString() for field in fields}
+    payouts, quarantine = ingest_payout_files(
+        spark, args.csv_folder, args.output, extra, not args.single_lines
+    )
+    print(f"loaded {payouts.read().count()} records and set aside {quarantine.notes()['rejected']}")
 
 
 def sheet_reload(spark: SparkSession, args: Namespace) -> None:
@@ -264,8 +270,8 @@ COMMANDS = {
     extract: (*_LEDGER, *_PERIOD, "--output"),
     merge_series: (*_LEDGER, "--start", *_LOAD, "--config-dir", "--output"),
     corridor_forecast: (*_CORRIDOR_JOB, "--run-date", "--output", "--rows"),
-    corridor_backtest: (*_CORRIDOR_JOB, *_FOLDS),
-    ingest: ("--csv-folder", "--output"),
+    corridor_backtest: (*_CORRIDOR_JOB, *_FOLDS, "--store-in"),
+    ingest: ("--csv-folder", "--single-lines", "--extra-columns", "--output"),
     sheet_reload: (*_SHEETS, "--rows"),
     sheet_merge: _SHEETS,
     sheet_archive: ("--exports", "--output", "--rows"),

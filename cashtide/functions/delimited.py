@@ -16,6 +16,10 @@ DELIMITERS = {"comma": ",", "tab": "\t", "pipe": "|", "semicolon": ";"}
 
 Delimiter = Column | str
 
+# The bits of a line's role: read outside quotes it leaves a field open, and read inside a quoted
+# field it ends that field's record.
+OPENS, CLOSES = 1, 2
+
 _FIELD = r'(?>(?:"[^"]*+")++|[^",\r\n]*+(?:\r(?!\n)[^",\r\n]*+)*+)'
 _EMPTY_LINES = r"(?:\r?+\n)*+"
 _AT_RECORD_END = r"(?=\r?+\n|\z)"
@@ -33,9 +37,45 @@ def find_delimiter(text: ColumnOrName, candidates: Sequence[str]) -> Column:
     return F.element_at(F.lit(list(candidates)), F.coalesce(place, F.lit(1)))
 
 
-def is_record(line: ColumnOrName) -> Column:
-    """Whether the text is one well-quoted record of comma-separated fields."""
-    return as_column(line).rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+def is_record(line: ColumnOrName, delimiter: Delimiter = ",") -> Column:
+    """Whether the text is one well-quoted record."""
+    return F.rlike(line, _pattern(delimiter, rf"\A{_FIELD}(?:,{_FIELD})*+\z"))
+
+
+def record_fault(record: ColumnOrName, width: Column, delimiter: Delimiter = ",") -> Column:
+    """Why a record cannot be read under a header of that width; null if it can.
+
+    The reason is 'unclosed_quote', 'bad_quotes', 'too_few_fields' or 'too_many_fields'.
+    """
+    record = as_column(record)
+
+    def miscounted(fields: Column) -> Column:
+        faults = F.lit(["too_few_fields", None, "too_many_fields"])
+        return F.get(faults, F.signum(fields - width).cast("int") + 1)
+
+    delimiters = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(delimiter)))
+    return (
+        F.when(~record.contains('"'), miscounted(delimiters + 1))
+        .when(is_record(record, delimiter), miscounted(F.size(split_fields(record, delimiter))))
+        .when(is_record(F.concat(record, F.lit('"')), delimiter), "unclosed_quote")
+        .otherwise("bad_quotes")
+    )
+
+
+def quote_role(line: ColumnOrName, delimiters: Sequence[str] = (",",)) -> Column:
+    """What a physical line can be in a record of several lines, under any of the delimiters.
+
+    It is null if the line fits into the middle of one, as all without quotes do. Otherwise it has
+    the bit ``OPENS`` if the line can be the first, and ``CLOSES`` if it can be the last.
+    """
+    line, marks = as_column(line), "".join(f"\\{mark}" for mark in delimiters)
+    record = rf"\A{_FIELD}(?:[,]{_FIELD})*+\r?+\z".replace(",", marks)
+
+    def fits(before: str, after: str) -> Column:
+        return F.concat(F.lit(before), line, F.lit(after)).rlike(record)
+
+    bits = OPENS * fits("", '"').cast("int") + CLOSES * fits('"', "").cast("int")
+    return F.when(line.contains('"') & ~fits('"', '"'), bits)
 
 
 def is_blank(text: ColumnOrName) -> Column:

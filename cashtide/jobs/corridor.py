@@ -1,18 +1,24 @@
-"""Forecast one corridor, or measure its accuracy, straight from a folder of CSV exports."""
+"""Forecast one corridor, or measure its accuracy, straight from a folder of CSV exports.
+
+Quoted fields may span lines, unless ``multiline`` is switched off. Both jobs put the records that
+cannot be read into ``<output>/quarantine`` and warn about them.
+"""
 
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cashtide.jobs.payout_ingest import quarantine_records
 from cashtide.operators.backtest import pooled_metrics, score_folds
 from cashtide.operators.forecasting import explain_and_forecast
 from cashtide.operators.funding import operating_plan
-from cashtide.operators.payouts import DESTINATION, corridor_history, corridor_series
+from cashtide.operators.payouts import DESTINATION, corridor_history, corridor_series_and_rejected
 from cashtide.operators.scoring import COMPONENTS, FORECAST_COLUMNS, floor_forecast
 from cashtide.operators.series import last_days
 from cashtide.presets import Corridor
 from cashtide.settings import Folds, ModelSettings
+from cashtide.sources.csv_records import CsvFolder
 from cashtide.sources.payout_files import read_payout_files
 from cashtide.sources.stored import StoredTable
 
@@ -23,6 +29,14 @@ class CorridorForecast(NamedTuple):
     daily_fit: StoredTable
     raw: StoredTable
     operating: StoredTable
+    quarantine: StoredTable
+
+
+class CorridorBacktest(NamedTuple):
+    """``metrics`` is one row with the corridor model's errors, pooled over all folds."""
+
+    metrics: DataFrame
+    quarantine: StoredTable
 
 
 def forecast_corridor(
@@ -33,9 +47,10 @@ def forecast_corridor(
     run_date: date,
     calendar: DataFrame,
     model: ModelSettings = ModelSettings(),
+    multiline: bool = True,
 ) -> CorridorForecast:
     """Store the corridor's raw forecast and its operating plan, which numbers Monday as 1."""
-    series = corridor_series(read_payout_files(spark, csv_folder), corridor)
+    series, quarantine = _read_series(CsvFolder(spark, csv_folder, multiline), corridor, output)
     fit = explain_and_forecast(corridor_history(series, calendar), calendar, model)
     daily_fit = StoredTable(spark, f"{output}/daily_fit").replace(
         floor_forecast(fit).selectExpr(
@@ -57,18 +72,28 @@ def forecast_corridor(
         StoredTable(spark, f"{output}/operating").replace(
             plan.select("ds", "dia_num", "nota", "yhat", "yhat_upper")
         ),
+        quarantine,
     )
 
 
 def backtest_corridor(
     spark: SparkSession,
     csv_folder: str,
+    output: str,
     corridor: Corridor,
     folds: Folds,
     calendar: DataFrame,
     model: ModelSettings = ModelSettings(),
-) -> DataFrame:
-    """One row with the corridor model's errors, pooled over all folds."""
-    series = corridor_series(read_payout_files(spark, csv_folder), corridor)
-    history = corridor_history(series, calendar)
-    return pooled_metrics(score_folds(history, calendar, folds, model.prior_scale), keys=[])
+    multiline: bool = True,
+) -> CorridorBacktest:
+    """Refit the corridor at every cutoff, and score the days that follow it."""
+    series, quarantine = _read_series(CsvFolder(spark, csv_folder, multiline), corridor, output)
+    scored = score_folds(corridor_history(series, calendar), calendar, folds, model.prior_scale)
+    return CorridorBacktest(pooled_metrics(scored, keys=[]), quarantine)
+
+
+def _read_series(
+    files: CsvFolder, corridor: Corridor, output: str
+) -> tuple[DataFrame, StoredTable]:
+    series, rejected = corridor_series_and_rejected(read_payout_files(files), corridor)
+    return series, quarantine_records(rejected, output)

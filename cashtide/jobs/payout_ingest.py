@@ -1,13 +1,20 @@
-"""Load CSV payout exports into a typed table, and set aside the lines that cannot be read."""
+"""Load CSV payout exports into a typed table, and set aside the records that cannot be read."""
 
+import logging
+from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from cashtide.operators.payouts import accepted, parse_lines, rejected
+from cashtide.operators import payouts
+from cashtide.sources.csv_records import CsvFolder
+from cashtide.sources.payout_files import read_payout_files
 from cashtide.sources.stored import StoredTable
 from cashtide.sources.workspace import stage
 
+logger = logging.getLogger(__name__)
+
 
 class Ingest(NamedTuple):
     payouts: StoredTable
@@ -15,12 +22,58 @@ class Ingest(NamedTuple):
 
 
 def ingest_payouts(lines: DataFrame, output: str) -> Ingest:
-    """Replace ``<output>/payouts`` and ``<output>/quarantine`` from numbered lines.
+    """Replace ``<output>/payouts`` and ``<output>/quarantine`` from a table of numbered lines.
 
     The lines are parsed once. The quarantine is written first, so that no line is ever missing
     from both.
     """
-    spark = lines.sparkSession
-    parsed = stage(parse_lines(lines), "parsed-lines")
-    quarantine = StoredTable(spark, f"{output}/quarantine").replace(rejected(parsed))
-    return Ingest(StoredTable(spark, f"{output}/payouts").replace(accepted(parsed)), quarantine)
+    return _store(stage(payouts.parse_lines(lines), "parsed-lines"), output)
+
+
+def ingest_payout_files(
+    spark: SparkSession,
+    csv_folder: str,
+    output: str,
+    extra_columns: Mapping[str, str] | None = None,
+    multiline: bool = True,
+) -> Ingest:
+    """Like ``ingest_payouts``, from files of any size whose quoted fields may span lines.
+
+    ``extra_columns`` maps the names of further columns to their types; their text is not trimmed.
+    Every row has its file and its first and last line, and a rejected one has its ``reason``.
+
+    Nothing is stored unless the records account for every line of the files. The notes of the
+    payouts say how many ``lines`` there were, and how many were ``headers`` or ``empty``.
+    """
+    files, seen = CsvFolder(spark, csv_folder, multiline), Observation()
+    spanned = F.expr("last_line - line_no + 1")
+    records = read_payout_files(files, list(extra_columns or ())).observe(
+        seen,
+        F.sum(spanned).alias("lines"),
+        F.sum(F.when(F.col("line_no") == 1, spanned)).alias("headers"),
+        F.count_if(F.col("line_text") == "").alias("empty"),
+    )
+    parsed = stage(payouts.parse_lines(records, extra_columns), "parsed-lines")
+    notes = {name: count or 0 for name, count in seen.get.items()}
+    if notes["lines"] != files.n_lines:
+        raise RuntimeError(f"read {notes['lines']} of the {files.n_lines} lines in {csv_folder}")
+    return _store(parsed, output, notes)
+
+
+def quarantine_records(rejected: DataFrame, output: str) -> StoredTable:
+    """Replace ``<output>/quarantine``, and warn if it gets any rows. Its notes count them."""
+    table, seen = StoredTable(rejected.sparkSession, f"{output}/quarantine"), Observation()
+    place = F.format_string("%s, line %d", "file_id", "line_no")
+    first = F.min_by(place, F.struct("file_id", "line_no")).alias("first")
+    counted = rejected.observe(seen, F.count("*").alias("rejected"), first)
+    table.replace(counted, verify=lambda _: seen.get)
+    if seen.get["rejected"]:
+        message = "set aside %d unreadable records in %s; the first is %s"
+        logger.warning(message, seen.get["rejected"], table.path, seen.get["first"])
+    return table
+
+
+def _store(parsed: DataFrame, output: str, notes: Mapping | None = None) -> Ingest:
+    quarantine = quarantine_records(payouts.rejected(parsed), output)
+    table = StoredTable(parsed.sparkSession, f"{output}/payouts")
+    return Ingest(table.replace(payouts.accepted(parsed), notes), quarantine)

@@ -1,13 +1,13 @@
 """CSV payout exports: from raw lines to typed rows and corridor series."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.functions.columns import with_columns_once
 from cashtide.functions.dates import parse_utc_time, utc_day
-from cashtide.functions.delimited import is_record, split_fields, unescape
+from cashtide.functions.delimited import field_at, is_record, record_fault, split_fields, unescape
 from cashtide.functions.money import parse_cents
 from cashtide.operators.features import pack_histories
 from cashtide.operators.holidays import calendar_codes, destination_countries
@@ -15,47 +15,56 @@ from cashtide.operators.series import daily_totals, require_history, require_uni
 from cashtide.presets import BANK, CRYPTO, Corridor
 from cashtide.settings import MIN_FIT_DAYS
 from cashtide.sources.schemas import PAYOUT_HEADER
+from cashtide.sources.workspace import stage
 
 PROVIDER_COUNTRY = ("cod_provider", "des_dest_ent_country")
 DESTINATION = ("des_dest_ent_country",)
 MISSING_VALUES = ("", "NA")
 
+# What is kept of a rejected record. Only those from files have a last line and a reason.
+_REJECTION = ("file_id", "line_no", "last_line", "reason", "rejected_text")
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with its typed values, or with its ``rejected_text`` and all values null.
 
-    A line is rejected for broken quoting or a wrong number of fields. A value that cannot be read
-    becomes null. Lines without a ``layout`` have the five columns of ``PAYOUT_HEADER`` in order.
+def parse_lines(lines: DataFrame, extra_columns: Mapping[str, str] | None = None) -> DataFrame:
+    """Every data record with its typed values, or with its ``rejected_text`` and all values null.
+
+    A record is rejected for broken quoting or a wrong number of fields. A value that cannot be read
+    becomes null. Plain lines have the five columns of ``PAYOUT_HEADER`` in order. The records of
+    files have a ``layout``, which can also place extra columns of the given types.
     """
-    places = {"width": len(PAYOUT_HEADER)} | {name: n for n, name in enumerate(PAYOUT_HEADER)}
+    columns, width = {"file_id": F.col("file_id"), "line_no": F.col("line_no")}, len(PAYOUT_HEADER)
+    places = {name: n for n, name in enumerate([*PAYOUT_HEADER, *(extra_columns or ())])}
+    if "layout" in lines.columns:
+        width = F.col("layout.width")
+        places = {name: F.get("layout.places", n) for name, n in places.items()}
+    is_readable = F.size("fields").eqNullSafe(width)
     if "layout" in lines.columns:
-        places = {name: f"layout.{name}" for name in places}
-    is_readable = f"size(fields) = {places['width']}"
-
-    def text_of(name: str) -> str:
-        field = f"get(fields, {places[name]})"
-        return f"if({is_readable} AND {field} NOT IN {MISSING_VALUES}, {field}, NULL) AS {name}"
-
-    rejected_text = f"if({is_readable}, NULL, line_text) AS rejected_text"
-    return (
-        _with_fields(lines)
-        .selectExpr("file_id", "line_no", rejected_text, *map(text_of, PAYOUT_HEADER))
-        .withColumns(
-            {
-                "dat_transaction": parse_utc_time("dat_transaction"),
-                "amount_trx": parse_cents("amount_trx"),
-            }
-        )
+        reason = F.when(~is_readable, record_fault("line_text", width))
+        columns |= {"last_line": F.col("last_line"), "reason": reason}
+    columns["rejected_text"] = F.when(~is_readable, F.col("line_text"))
+
+    for name in PAYOUT_HEADER:
+        field = F.get("fields", places[name])
+        columns[name] = F.when(is_readable & ~field.isin(*MISSING_VALUES), field)
+    for name, data_type in (extra_columns or {}).items():
+        field = F.nullif(field_at("line_text", places[name]), F.lit(""))
+        columns[name] = F.when(is_readable, field).try_cast(data_type)
+    texts = _with_fields(lines).select(*(column.alias(name) for name, column in columns.items()))
+    return texts.withColumns(
+        {
+            "dat_transaction": parse_utc_time("dat_transaction"),
+            "amount_trx": parse_cents("amount_trx"),
+        }
     )
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
-    return parsed.where("rejected_text IS NULL").select("file_id", "line_no", *PAYOUT_HEADER)
+    return parsed.where("rejected_text IS NULL").drop("reason", "rejected_text")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
-    lines = parsed.selectExpr("file_id", "line_no", "rejected_text AS line_text")
-    return lines.where("line_text IS NOT NULL")
+    kept = parsed.select([name for name in _REJECTION if name in parsed.columns])
+    return kept.dropna(subset="rejected_text").withColumnRenamed("rejected_text", "line_text")
 
 
 def typed_payouts(lines: DataFrame) -> DataFrame:
@@ -79,9 +88,12 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return with_columns_once(data, fields=fields)
 
 
+def _is_funded() -> Column:
+    return F.col("des_transaction_type").isin(BANK, CRYPTO)
+
+
 def _funded_payouts(payouts: DataFrame) -> DataFrame:
-    kept = payouts.where(F.col("des_transaction_type").isin(BANK, CRYPTO))
-    return with_columns_once(kept, ds=utc_day("dat_transaction"))
+    return with_columns_once(payouts.where(_is_funded()), ds=utc_day("dat_transaction"))
 
 
 def provider_country_totals(payouts: DataFrame) -> DataFrame:
@@ -90,15 +102,30 @@ def provider_country_totals(payouts: DataFrame) -> DataFrame:
     return daily.selectExpr("ds", *PROVIDER_COUNTRY, "y", "n_rows AS num_transacciones")
 
 
-def _dated_series(payouts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    dated = _funded_payouts(payouts).dropna(subset=[*keys, "ds"])
-    series = require_unique_days(daily_totals(dated, keys), keys)
-    return series.withColumn("countries", destination_countries("des_dest_ent_country"))
+def _dated_totals(payouts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return daily_totals(_funded_payouts(payouts).dropna(subset=[*keys, "ds"]), keys)
+
+
+def _as_series(totals: DataFrame, keys: Sequence[str], holiday_country: str | None) -> DataFrame:
+    if holiday_country is None:
+        countries = destination_countries("des_dest_ent_country")
+    else:
+        countries = calendar_codes(F.lit([holiday_country]))
+    return require_unique_days(totals, keys).withColumn("countries", countries)
 
 
 def provider_country_series(payouts: DataFrame) -> DataFrame:
     """One series per known ``PROVIDER_COUNTRY``, with the destination's holidays."""
-    return _dated_series(payouts, PROVIDER_COUNTRY)
+    return _as_series(_dated_totals(payouts, PROVIDER_COUNTRY), PROVIDER_COUNTRY, None)
+
+
+def _mentions(corridor: Corridor) -> Column:
+    return F.col("line_text").contains(corridor.country.replace('"', '""'))
+
+
+def _is_in(corridor: Corridor) -> Column:
+    is_bound_there = F.col("des_dest_ent_country") == corridor.country
+    return F.col("cod_provider").isin(*corridor.providers) & is_bound_there
 
 
 def corridor_series(lines: DataFrame, corridor: Corridor) -> DataFrame:
@@ -106,14 +133,29 @@ def corridor_series(lines: DataFrame, corridor: Corridor) -> DataFrame:
 
     Lines that do not even mention the country are passed over without being parsed.
     """
-    mentioning = lines.where(F.col("line_text").contains(corridor.country.replace('"', '""')))
-    in_corridor = F.col("cod_provider").isin(*corridor.providers) & (
-        F.col("des_dest_ent_country") == corridor.country
+    payouts = typed_payouts(lines.where(_mentions(corridor))).where(_is_in(corridor))
+    return _as_series(_dated_totals(payouts, DESTINATION), DESTINATION, corridor.holiday_country)
+
+
+def corridor_series_and_rejected(
+    records: DataFrame, corridor: Corridor
+) -> tuple[DataFrame, DataFrame]:
+    """The ``corridor_series`` of the records of files, and all that are ``rejected``, in one pass.
+
+    Nobody can tell which corridor an unreadable record belongs to, so every one is reported.
+    """
+    is_faulty = F.isnotnull(record_fault("line_text", F.col("layout.width")))
+    parsed = parse_lines(records.where(_mentions(corridor) | is_faulty))
+    is_rejected, is_dated = F.isnotnull("rejected_text"), F.isnotnull("dat_transaction")
+    wanted = with_columns_once(
+        parsed.where(is_rejected | (_is_in(corridor) & _is_funded() & is_dated)),
+        ds=utc_day("dat_transaction"),
+        rejection=F.when(is_rejected, F.struct(*_REJECTION)),
     )
-    series = _dated_series(typed_payouts(mentioning).where(in_corridor), DESTINATION)
-    if corridor.holiday_country is None:
-        return series
-    return series.withColumn("countries", calendar_codes(F.lit([corridor.holiday_country])))
+    totals = stage(daily_totals(wanted, [*DESTINATION, "rejection"]), "corridor-totals")
+    days = totals.where("rejection IS NULL").drop("rejection")
+    series = _as_series(days, DESTINATION, corridor.holiday_country)
+    return series, rejected(totals.select("rejection.*"))
 
 
 def corridor_history(series: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -1,20 +1,16 @@
 """Small files and folders on whichever file system Spark uses for a path."""
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_PARALLEL_READS = 32
-
 
 class Location:
     """A file or folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop_path = _java_class(spark, "org.apache.hadoop.fs.Path")(self.path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -51,32 +47,3 @@ class Location:
         """Fails if the target already exists."""
         if target.exists() or not self._fs.rename(self._hadoop_path, target._hadoop_path):
             raise FileExistsError(target.path)
-
-
-def first_lines(spark: SparkSession, uris: Sequence[str]) -> list[str | None]:
-    """The first line of each plain or compressed text file, without reading the rest.
-
-    An empty file has none.
-    """
-    hadoop = spark._jsc.hadoopConfiguration()
-    codecs = _java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(hadoop)
-    new_uri = _java_class(spark, "java.net.URI")
-    new_path = _java_class(spark, "org.apache.hadoop.fs.Path")
-    decoding = _java_class(spark, "java.io.InputStreamReader")
-    buffering = _java_class(spark, "java.io.BufferedReader")
-
-    def first_line(uri: str) -> str | None:
-        path = new_path(new_uri(uri))
-        codec, stream = codecs.getCodec(path), path.getFileSystem(hadoop).open(path)
-        try:
-            stream = codec.createInputStream(stream) if codec else stream
-            return buffering(decoding(stream, "UTF-8")).readLine()
-        finally:
-            stream.close()
-
-    with ThreadPoolExecutor(_PARALLEL_READS) as pool:
-        return list(pool.map(first_line, uris))
-
-
-def _java_class(spark: SparkSession, name: str):
-    return getattr(spark._jvm, name)

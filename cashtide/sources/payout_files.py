@@ -1,81 +1,30 @@
-"""A folder of CSV payout exports as lines: ``file_id``, ``line_no``, ``line_text`` and ``layout``.
+"""A folder of CSV payout exports as records that know where their file has its columns.
 
-The ``file_id`` is the file's path. Each file's own header says where its columns are, so files
-with extra or reordered columns can lie side by side. Only the first line of each file is read in
-advance; a header that lacks a needed column raises a ``ValueError`` that names both. The lines
-themselves are read once, large files in parallel splits.
+Each file's own header says so, and files with extra or reordered columns can lie side by side.
 """
 
-import csv
-from functools import lru_cache
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashtide.sources.files import first_lines
-from cashtide.sources.schemas import PAYOUT_HEADER, PAYOUT_LAYOUT
-from cashtide.sources.tables import literal_table
-from cashtide.sources.workspace import materialize
+from cashtide.functions.delimited import split_fields, unescape
+from cashtide.functions.text import trim_padding
+from cashtide.sources.csv_records import CsvFolder
+from cashtide.sources.schemas import PAYOUT_HEADER
 
-# Up to this many bytes of paths and headers, the files' layouts are sent to every task.
-_BROADCAST_BYTES = 256 << 20
 
+def read_payout_files(files: CsvFolder, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """The folder's records with a ``layout``: the ``width`` of the header, and the ``places``.
 
-def read_payout_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines for a job that only adds them up: headers are line 1, others have no number."""
-    return _lines_with_layout(spark, folder).selectExpr(
-        "file_id", "if(line_text = header, 1L, NULL) AS line_no", "line_text", "layout"
-    )
-
-
-def read_numbered_payout_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines with their numbers, found from the line counts of the splits before their own.
-
-    Spark may split files differently once the cluster has grown or shrunk, so the lines are
-    pinned before they are both counted and numbered.
+    Those count from 0, for the columns of ``PAYOUT_HEADER`` and then the extra ones. A header that
+    lacks any of them raises a ``ValueError`` that names the file and the columns.
     """
-    split = ["file_id", "split_start"]
-    lines = materialize(_lines_with_layout(spark, folder).drop("header"))
-    last_line_no = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split_start"))
-    shifts = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("n_lines"), F.max("position").alias("last_position"))
-        .select(*split, (last_line_no - F.col("last_position")).alias("shift"))
-    )
-    numbered = lines.join(shifts, split)
-    return numbered.selectExpr("file_id", "position + shift AS line_no", "line_text", "layout")
-
-
-def _lines_with_layout(spark: SparkSession, folder: str) -> DataFrame:
-    """Within a split, ``position`` rises by one from line to line."""
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    lines = text.selectExpr(
-        "_metadata.file_path AS file_id",
-        "_metadata.file_block_start AS split_start",
-        "if(endswith(value, char(13)), left(value, length(value) - 1), value) AS line_text",
-        "monotonically_increasing_id() AS position",
-    )
-    unknown = F.raise_error(F.concat(F.lit("no header was read for "), "file_id"))
-    joined = lines.join(_layouts(spark, text.inputFiles()), "file_id", "left")
-    return joined.withColumn("layout", F.coalesce("layout", unknown))
-
-
-def _layouts(spark: SparkSession, files: list[str]) -> DataFrame:
-    rows = []
-    for uri, line in zip(files, first_lines(spark, files)):
-        if line is not None:
-            header = line.removeprefix("\ufeff")
-            names = _column_names(header)
-            if missing := [name for name in PAYOUT_HEADER if name not in names]:
-                raise ValueError(f"{uri} lacks the needed columns: {', '.join(missing)}")
-            layout = {"width": len(names)} | {name: names.index(name) for name in PAYOUT_HEADER}
-            # A listing spells an address without a host with three slashes, and a scan with one.
-            rows.append({"file_id": uri.replace(":///", ":/"), "header": header, "layout": layout})
-    layouts = literal_table(spark, rows, f"file_id string, header string, layout {PAYOUT_LAYOUT}")
-    size = sum(len(row["file_id"]) + len(row["header"]) for row in rows)
-    return F.broadcast(layouts) if size <= _BROADCAST_BYTES else layouts
-
-
-@lru_cache
-def _column_names(header: str) -> list[str]:
-    return [name.strip() for name in next(csv.reader([header], skipinitialspace=True))]
+    needed = F.lit([*PAYOUT_HEADER, *extra_columns])
+    unpadded = F.regexp_replace("header", r'(?<![^,])\s++(?=")|(?<=")\s++(?![^,])', "")
+    names = F.transform(split_fields(unpadded), lambda name: trim_padding(unescape(name)))
+    lacking = files.headers().select("file_id", F.array_except(needed, names).alias("columns"))
+    if found := lacking.where(F.size("columns") > 0).first():
+        raise ValueError(f"{found.file_id} lacks the needed columns: {', '.join(found.columns)}")
+    places = F.transform(needed, lambda name: F.array_position(names, name).cast("int") - 1)
+    return files.records(layout=F.struct(F.size(names).alias("width"), places.alias("places")))

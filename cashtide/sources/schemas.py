@@ -27,9 +27,6 @@ PAYOUT_HEADER = (
     "des_transaction_type",
 )
 
-# Where one export has those columns, counted from 0, and how many it has in all.
-PAYOUT_LAYOUT = f"struct<{', '.join(f'{name}: int' for name in ('width', *PAYOUT_HEADER))}>"
-
 SHEET_EXPORTS = """
     export_id bigint, sheet_id bigint, fetched_at timestamp_ltz, http_status int, csv_text string
 """

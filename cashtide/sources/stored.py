@@ -14,7 +14,7 @@ ever deleted; ``stale_folders`` lists what its owner may remove once earlier rea
 table has one writer at a time and any number of readers.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -30,6 +30,9 @@ from cashtide.sources.manifests import Manifests
 # next. A stream's table thus keeps few folders, and each row is rewritten only a few times.
 FOLDERS_PER_MERGE = 32
 
+# Judges rows as they were written. It raises an error to refuse them, or returns notes to keep.
+Verifier = Callable[[DataFrame], Mapping]
+
 _WRITE = "write"
 _IS_ROW = "is_row"
 
@@ -80,9 +83,15 @@ class StoredTable:
         rows = self._load(manifest, list(manifest["folders"]), where)
         return rows.where(_IS_ROW).drop(_IS_ROW) if manifest["keys"] else rows
 
-    def replace(self, rows: DataFrame, notes: Mapping | None = None) -> "StoredTable":
-        """Make these rows the whole table. The notes take effect in the same step."""
-        self._write(rows, {**self._manifest(), "folders": {}, "keys": [], "notes": notes or {}})
+    def replace(
+        self, rows: DataFrame, notes: Mapping | None = None, verify: Verifier | None = None
+    ) -> "StoredTable":
+        """Make these rows the whole table, unless ``verify`` refuses them once they are written.
+
+        The notes take effect in the same step.
+        """
+        emptied = {**self._manifest(), "folders": {}, "keys": [], "notes": notes or {}}
+        self._write(rows, emptied, verify=verify)
         return self
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> "StoredTable":
@@ -141,7 +150,9 @@ class StoredTable:
             rows = _newest_write_per_key(rows, manifest["keys"])
         return rows.select(columns)
 
-    def _write(self, rows: DataFrame, base: dict, generation: int = 0) -> dict:
+    def _write(
+        self, rows: DataFrame, base: dict, generation: int = 0, verify: Verifier | None = None
+    ) -> dict:
         """Write a folder, then publish and return ``base`` with that folder added."""
         version = base["version"] + 1
         folder = _folder_prefix(version) + uuid4().hex[:8]
@@ -157,6 +168,8 @@ class StoredTable:
             "folders": {**base["folders"], folder: generation},
             "schema": rows.schema.jsonValue(),
         }
+        if verify:
+            manifest["notes"] = {**base["notes"], **verify(self._load(manifest, [folder]))}
         Manifests(self.spark, self.path).publish(manifest)
         return manifest
 

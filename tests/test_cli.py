@@ -46,7 +46,7 @@ def test_csv_jobs(run, tmp_path):
     (tmp_path / "csv").mkdir()
     (tmp_path / "csv/a.csv").write_text("\n".join([",".join(PAYOUT_HEADER), *lines, "cut,off"]))
     corridor = "--csv-folder {tmp}/csv --providers ACME --country PERU --holiday-country US"
-    assert "90 lines and set aside 1" in run("ingest --csv-folder {tmp}/csv --output {tmp}/typed")
+    assert "90 records and set aside 1" in run("ingest --csv-folder {tmp}/csv --output {tmp}/typed")
     assert "|2026-02-06|      5|" in run("corridor-forecast --output {tmp}/out " + corridor + TODAY)
     folds = " --first-cutoff 2025-12-18 --step-days 7 --horizon-days 5"
     assert "|0.0|0.0|0.0|15|3|" in run("corridor-backtest " + corridor + folds).replace(" ", "")

@@ -13,6 +13,7 @@ from cashtide.jobs.corridor import backtest_corridor, forecast_corridor
 from cashtide.jobs.funding_report import publish_funding_report
 from cashtide.jobs.report_archive import publish_reports
 from cashtide.jobs.sheet_sync import merge_sheets, reload_sheets
+from cashtide.operators.payouts import parse_lines, rejected
 from cashtide.plans import corridors, demand, ledger, ledger_sql, sheets, sheets_sql
 from cashtide.plans.inputs import Inputs
 from cashtide.presets import Corridor
@@ -187,11 +188,16 @@ def test_corridor_jobs_read_a_folder_of_csv_files(spark, odd_dir, tmp_path):
     assert_same_rows(forecast.raw.read(), raw, 0.01)
 
     errors = [row["error_abs"] for row in backtest(model.series, holidays)]
-    metrics = backtest_corridor(spark, str(folder), Corridor(), Folds(), calendar).first()
+    tested = backtest_corridor(spark, str(folder), tmp_path / "b", Corridor(), Folds(), calendar)
+    unreadable = rejected(parse_lines(Inputs(spark, odd_dir).payout_lines)).drop("file_id")
+    for quarantine in (forecast.quarantine, tested.quarantine):
+        assert_same_rows(quarantine.read().select("line_no", "line_text"), unreadable)
+    metrics = tested.metrics.first()
     assert (metrics.days_evaluated, metrics.folds) == (len(errors), 7)
     assert metrics.mae == round(sum(errors) / len(errors))
-    nowhere = backtest_corridor(spark, str(folder), Corridor(country="NOWHERE"), Folds(), calendar)
-    assert tuples(nowhere) == [(None, None, None, 0, 0)]
+    nowhere = Corridor(country="NOWHERE")
+    tested = backtest_corridor(spark, str(folder), tmp_path / "b", nowhere, Folds(), calendar)
+    assert tuples(tested.metrics) == [(None, None, None, 0, 0)]
 
 
 def test_a_corridor_takes_the_holidays_of_any_country_in_the_calendar(spark, tmp_path):

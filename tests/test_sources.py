@@ -1,4 +1,3 @@
-import gzip
 import os
 from types import SimpleNamespace
 
@@ -7,21 +6,16 @@ from pyspark.sql import functions as F
 
 from cashtide.jobs.extract import extract_cashouts
 from cashtide.operators.ledger import cashouts
-from cashtide.operators.payouts import typed_payouts
 from cashtide.plans.ledger import segment_daily_series
 from cashtide.settings import Period
 from cashtide.sources.landing import replay_table
 from cashtide.sources.ledger import WarehouseTable, read_ledger
-from cashtide.sources.payout_files import read_numbered_payout_files, read_payout_files
-from cashtide.sources.schemas import PAYOUT_HEADER
 from cashtide.sources.sheet_files import read_sheet_exports
 from cashtide.sources.tables import read_table
 from cashtide.sources.workspace import new_folder, shared_folder
 from tests.support.compare import assert_same_rows, records, tuples
-from tests.support.plans import physical_plan, pushed_filters
-from tests.support.rows import cashout, cents, day, table, utc, write_rows
-
-HEADER = ",".join(PAYOUT_HEADER)
+from tests.support.plans import pushed_filters
+from tests.support.rows import cashout, day, table, utc, write_rows
 
 
 def test_folder_and_catalog_table_give_the_same_extract(spark, tmp_path):
@@ -102,52 +96,6 @@ def test_a_warehouse_is_read_by_time_range_and_keeps_its_secrets():
     assert options["password"] == "made-up" and "made-up" not in str(source)
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, set_conf):
-    set_conf("spark.sql.files.maxPartitionBytes", 1500)
-    set_conf("spark.sql.files.openCostInBytes", 10)
-    files = {
-        name: [HEADER, *("" if n % 9 == 0 else f"línea {n}" for n in range(count))]
-        for name, count in {"a.csv": 2000, "b.csv": 3, "c.csv": 0, "d.csv": 400}.items()
-    }
-    for name, lines in files.items():
-        end = "\r\n" if name == "a.csv" else "\n"
-        (tmp_path / name).write_bytes(("\ufeff" + end.join(lines) + end).encode())
-    found = tuples(read_numbered_payout_files(spark, str(tmp_path)).drop("layout"))
-    assert [(path.rpartition("/")[2], *rest) for path, *rest in found] == [
-        (name, number, line) for name in files for number, line in enumerate(files[name], start=1)
-    ]
-
-
-@pytest.mark.parametrize("read", [read_payout_files, read_numbered_payout_files])
-def test_each_file_is_read_by_its_own_header(spark, tmp_path, read):
-    quoted = ", ".join(f'"{name}"' for name in ["note", *reversed(PAYOUT_HEADER)])
-    usual = f"{HEADER}\n2025-01-01 10:00:00,1.5,P,C,T\ntoo,short\n"
-    (tmp_path / "more 100%").mkdir()
-    (tmp_path / "a.csv").write_text(f'{quoted}\n"a, b",T,C,P,1.5,2025-01-01 10:00:00\n')
-    (tmp_path / "more 100%/b [1] #+.csv").write_text(usual)
-    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(usual.encode()))
-    (tmp_path / "empty.csv").touch()
-    typed = typed_payouts(read(spark, str(tmp_path))).drop("file_id", "line_no")
-    assert tuples(typed) == [(utc("2025-01-01 10:00"), cents(1.5), "P", "C", "T")] * 3
-
-    (tmp_path / "d.csv").write_text(usual.replace("amount_trx", "amount"))
-    with pytest.raises(ValueError, match="d.csv lacks the needed columns: amount_trx$"):
-        read(spark, str(tmp_path))
-
-
-def test_headers_are_read_without_a_pass_over_the_lines(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(f"{HEADER}\n2025-01-01 10:00:00,1.5,P,C,T\n")
-    context = spark.sparkContext
-    context.setLocalProperty("spark.jobGroup.id", "headers")
-    try:
-        lines = read_payout_files(spark, str(tmp_path))
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    assert lines.count() == 2
-    assert context.statusTracker().getJobIdsForGroup("headers") == []
-    assert physical_plan(lines).count("FileScan text") == 1
-
-
 def test_sheet_files_are_named_by_sheet_and_export(spark, tmp_path):
     (tmp_path / "7-12.csv").write_bytes("a\r\nb\r\né".encode())
     os.utime(tmp_path / "7-12.csv", (0, utc("2026-01-05").timestamp()))
