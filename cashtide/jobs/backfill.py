@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from cashtide.configuration import Configuration
 from cashtide.functions.dates import utc_day, utc_midnight
-from cashtide.operators.funding import funding_plan
-from cashtide.operators.ledger import cashouts
+from cashtide.jobs.extract import read_cashouts
+from cashtide.operators.funding import plan_and_failures
 from cashtide.operators.routing import Router
 from cashtide.operators.series import collapse_daily, routed_totals
 from cashtide.settings import ModelSettings, Period
-from cashtide.sources.ledger import FORECAST_COLUMNS, LedgerSource, read_ledger
+from cashtide.sources.ledger import LedgerSource
 from cashtide.sources.stored import StoredTable
 from cashtide.sources.workspace import materialize
 
@@ -36,21 +36,23 @@ def backfill_plans(
 ) -> list[date]:
     """Write a plan for each run date that has no finished one, and return those dates.
 
-    All missing dates share one pass over the ledger and are fitted side by side.
+    All missing dates share one pass over the ledger and are fitted side by side. A plan's notes
+    list the segments that it lacks because their fit ``failed``.
     """
     missing = [day for day in sorted(set(run_dates)) if not plan_table(spark, output, day).exists()]
     if not missing:
         return []
     period = Period(start, missing[-1])
-    ledger = read_ledger(spark, source, period, (*FORECAST_COLUMNS, "dat_posted"))
-    posted = ledger.where(F.col("dat_posted") < utc_midnight(period.run_date))
-    series = series_known_on(cashouts(posted, start, period.run_date), config.router, missing)
-    plans = funding_plan(
+    rows = read_cashouts(spark, source, period, config, "dat_posted")
+    posted = rows.where(F.col("dat_posted") < utc_midnight(period.run_date))
+    series = series_known_on(posted, config.router, missing)
+    plans, failures = plan_and_failures(
         series, _SERIES, config.registry, config.calendar, F.col("run_date"), model
     )
     plans = materialize(plans.drop("nota"))
     for day in missing:
-        plan_table(spark, output, day).replace(plans.where(F.col("run_date") == day))
+        notes = {"failed": [one for one in failures if one["run_date"] == str(day)]}
+        plan_table(spark, output, day).replace(plans.where(F.col("run_date") == day), notes)
     return missing
 
 

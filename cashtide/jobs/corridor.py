@@ -51,7 +51,7 @@ def forecast_corridor(
 ) -> CorridorForecast:
     """Store the corridor's raw forecast and its operating plan, which numbers Monday as 1."""
     series, quarantine = _read_series(CsvFolder(spark, csv_folder, multiline), corridor, output)
-    fit = explain_and_forecast(corridor_history(series, calendar), calendar, model)
+    fit = explain_and_forecast(corridor_history(series, calendar, model), calendar, model)
     daily_fit = StoredTable(spark, f"{output}/daily_fit").replace(
         floor_forecast(fit).selectExpr(
             *DESTINATION,
@@ -88,7 +88,7 @@ def backtest_corridor(
 ) -> CorridorBacktest:
     """Refit the corridor at every cutoff, and score the days that follow it."""
     series, quarantine = _read_series(CsvFolder(spark, csv_folder, multiline), corridor, output)
-    scored = score_folds(corridor_history(series, calendar), calendar, folds, model.prior_scale)
+    scored = score_folds(corridor_history(series, calendar, model), calendar, folds, model)
     return CorridorBacktest(pooled_metrics(scored, keys=[]), quarantine)
 
 

@@ -1,7 +1,8 @@
-"""Copy the history of cash-outs out of the warehouse."""
+"""Take the history of cash-outs out of the warehouse."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from cashtide.configuration import Configuration
 from cashtide.operators.ledger import cashouts
 from cashtide.settings import Period
 from cashtide.sources.ledger import FORECAST_COLUMNS, LedgerSource, read_ledger
@@ -9,6 +10,14 @@ from cashtide.sources.schemas import ROUTING_CODES
 from cashtide.sources.stored import StoredTable
 
 
+def read_cashouts(
+    spark: SparkSession, source: LedgerSource, period: Period, config: Configuration, *more: str
+) -> DataFrame:
+    """The period's cash-outs with the columns that are needed to route them, and ``more``."""
+    needed = dict.fromkeys([*config.router.ledger_columns, *more])
+    return cashouts(read_ledger(spark, source, period, list(needed)), period.start, period.run_date)
+
+
 def extract_cashouts(
     spark: SparkSession, source: LedgerSource, output: str, period: Period
 ) -> StoredTable:

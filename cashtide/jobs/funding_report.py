@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from cashtide.configuration import Configuration
 from cashtide.functions.money import format_amount
-from cashtide.operators.funding import REPORT_HEADINGS, funding_plan, report_rows, run_status
-from cashtide.operators.ledger import cashouts
+from cashtide.jobs.extract import read_cashouts
+from cashtide.operators.forecasting import fit_registered
+from cashtide.operators.funding import REPORT_HEADINGS, plan_from_fits, report_rows
 from cashtide.operators.series import SEGMENT, require_unique_days, segment_series
 from cashtide.settings import ModelSettings, Period
 from cashtide.sources.exports import ExportFolder
-from cashtide.sources.ledger import LedgerSource, read_ledger
+from cashtide.sources.ledger import LedgerSource
 from cashtide.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -32,13 +33,15 @@ def publish_funding_report(
 ) -> ExportFolder:
     """Write the report ``<output>/run_date=<date>``, replacing that day's report and no other.
 
-    The report's notes hold the number of segments ``processed`` and those ``skipped``.
+    The report's notes hold the number of segments ``processed`` and those ``skipped``: for having
+    no data, for being too short, or because their fit failed. All others are planned regardless.
     """
-    rows = cashouts(read_ledger(spark, source, period), period.start, period.run_date)
-    series = materialize(require_unique_days(segment_series(rows, config.router), SEGMENT))
-    summary = _summarize(run_status(series, config.registry, period.run_date, model))
+    rows = read_cashouts(spark, source, period, config)
+    series = require_unique_days(segment_series(rows, config.router), SEGMENT)
+    fits = materialize(fit_registered(series, SEGMENT, config.registry, config.calendar, model))
+    summary = _summarize(fits, config.registry)
 
-    plan = funding_plan(series, SEGMENT, config.registry, config.calendar, period.run_date, model)
+    plan = plan_from_fits(fits, SEGMENT, config.calendar, period.run_date, model)
     report = (
         report_rows(plan, SEGMENT, config.registry)
         .withColumn(SECTION_FOLDER, _section_folder())
@@ -70,14 +73,20 @@ def _section_folder() -> Column:
     return F.format_string("%03d-%s", "report_order", name)
 
 
-def _summarize(status: DataFrame) -> dict:
-    """Log and return the outcome of a run. ``status`` has one row per registered segment."""
-    is_processed = F.col("status") == "processed"
-    details = F.struct("report_order", "segment", "status", "observed_days")
-    processed, skipped = status.agg(
-        F.count_if(is_processed), F.sort_array(F.collect_list(F.when(~is_processed, details)))
-    ).first()
+def _summarize(fits: DataFrame, registry: DataFrame) -> dict:
+    """Log and return the outcome of a run. One row per registered segment is fetched."""
+    outcomes = registry.join(fits, "segment", "left").selectExpr(
+        "report_order",
+        "segment",
+        "coalesce(health.status, 'no_data') AS status",
+        "coalesce(n_days, 0) AS observed_days",
+        "health.error",
+    )
+    outcomes = sorted(outcomes.collect())
+    skipped = [row for row in outcomes if row.status != "fitted"]
     for row in skipped:
-        logger.warning("skipped %s: %s (%d days)", row.segment, row.status, row.observed_days)
+        detail = row.error or f"{row.observed_days} days"
+        logger.warning("skipped %s: %s (%s)", row.segment, row.status, detail)
+    processed = len(outcomes) - len(skipped)
     logger.info("%d segments processed", processed)
     return {"processed": processed, "skipped": [row.asDict() for row in skipped]}

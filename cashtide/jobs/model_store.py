@@ -1,10 +1,16 @@
 """Store fitted models for later jobs to score without refitting, and keep them up to date."""
 
+import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from cashtide.configuration import Configuration
+from cashtide.jobs.extract import read_cashouts
 from cashtide.operators.fitting import fit_models
+from cashtide.operators.forecasting import fit_registered
 from cashtide.operators.ledger import cashouts
 from cashtide.operators.routing import Router
 from cashtide.operators.series import WALLET, wallet_series
@@ -12,17 +18,75 @@ from cashtide.operators.upkeep import REVIEW, newest_models, refit_where_due, re
 from cashtide.settings import ModelSettings, Period
 from cashtide.sources.ledger import FORECAST_COLUMNS, LedgerSource, read_ledger
 from cashtide.sources.stored import StoredTable
-from cashtide.sources.workspace import materialize
+from cashtide.sources.workspace import materialize, stage
+
+logger = logging.getLogger(__name__)
+
+STATUSES = ("fitted", "too_short", "failed")
+
+_MODEL_COLUMNS = ("n_days", "first_ds", "last_ds", "y_scale", "fit.*", "countries")
+
+
+class Fits(NamedTuple):
+    models: StoredTable
+    status: StoredTable
 
 
 def store_models(
     histories: DataFrame, keys: Sequence[str], output: str, model: ModelSettings = ModelSettings()
 ) -> StoredTable:
     """Replace the table with one row of coefficients per series, as ``score_saved`` reads them."""
-    models = fit_models(histories, model.prior_scale)
-    return StoredTable(histories.sparkSession, output).replace(
-        models.select(*keys, "n_days", "first_ds", "last_ds", "y_scale", "fit.*", "countries")
+    models = fit_models(histories, model).select(*keys, *_MODEL_COLUMNS)
+    return StoredTable(histories.sparkSession, output).replace(models)
+
+
+def store_fits(
+    series: DataFrame,
+    keys: Sequence[str],
+    output: str,
+    config: Configuration,
+    model: ModelSettings = ModelSettings(),
+) -> Fits:
+    """Fit every series of a registered segment, in a run that no single one can stop.
+
+    ``<output>/models`` gets those that were fitted, and ``<output>/status`` a row for every series:
+    why it has no model, or how its fit converged and how closely it follows the observed days.
+    The notes of both count the ``STATUSES``.
+    """
+    spark, seen = series.sparkSession, Observation()
+    counts = (F.count_if(F.col("health.status") == status).alias(status) for status in STATUSES)
+    fits = fit_registered(series, keys, config.registry, config.calendar, model)
+    fits = stage(fits.observe(seen, *counts), "fits")
+    outcomes = fits.selectExpr(
+        *keys,
+        "n_days AS observed_days",
+        "health.status",
+        "health.error",
+        "nvl2(fit, y_scale, NULL) AS y_scale",
+        "health.iterations",
+        "fit.objective",
+        "health.rmse",
+        "health.max_residual",
+        "health.worst_ds",
     )
+    status = StoredTable(spark, f"{output}/status").replace(outcomes, seen.get)
+    if seen.get["failed"]:
+        logger.warning("%d series could not be fitted; see %s", seen.get["failed"], status.path)
+    models = fits.where("fit IS NOT NULL").select(*keys, *_MODEL_COLUMNS)
+    return Fits(StoredTable(spark, f"{output}/models").replace(models, seen.get), status)
+
+
+def fit_wallets(
+    spark: SparkSession,
+    source: LedgerSource,
+    output: str,
+    period: Period,
+    config: Configuration,
+    model: ModelSettings = ModelSettings(),
+) -> Fits:
+    """The ``store_fits`` of every known wallet within every registered segment."""
+    rows = read_cashouts(spark, source, period, config, "id_wallet")
+    return store_fits(wallet_series(rows, config.router), WALLET, output, config, model)
 
 
 def refresh_models(

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from cashtide.configuration import Configuration
 from cashtide.functions.dates import format_day, is_weekend
 from cashtide.functions.money import cash_need
-from cashtide.operators.funding import funding_plan, report_rows
-from cashtide.operators.ledger import cashouts
+from cashtide.jobs.extract import read_cashouts
+from cashtide.operators.funding import plan_and_failures, report_rows
 from cashtide.operators.series import SEGMENT, segment_series
 from cashtide.operators.sheet_audit import provider_amounts
 from cashtide.settings import PLAN_DAYS, ModelSettings, Period
 from cashtide.sources.exports import export_file
-from cashtide.sources.ledger import LedgerSource, read_ledger
+from cashtide.sources.ledger import LedgerSource
 from cashtide.sources.schemas import SHEET_HEADERS, SHEET_PROVIDERS
 from cashtide.sources.workspace import materialize
 
@@ -24,10 +24,11 @@ logger = logging.getLogger(__name__)
 
 
 class Draft(NamedTuple):
-    """``left_out`` lists the planned segments that no sheet column funds."""
+    """``left_out`` lists the planned segments without a column, and ``failed`` the broken fits."""
 
     path: str
     left_out: list[str]
+    failed: list[dict]
 
 
 def draft_sheet(
@@ -45,9 +46,10 @@ def draft_sheet(
     Each weekday's prediction is divided among its segment's sheet columns in the proportions that
     the desks' current sheets have used. Weekends stay empty, since Friday covers them.
     """
-    rows = cashouts(read_ledger(spark, source, period), period.start, period.run_date)
-    series = segment_series(rows, config.router)
-    plan = funding_plan(series, SEGMENT, config.registry, config.calendar, period.run_date, model)
+    series = segment_series(read_cashouts(spark, source, period, config), config.router)
+    plan, failed = plan_and_failures(
+        series, SEGMENT, config.registry, config.calendar, period.run_date, model
+    )
     plan = materialize(report_rows(plan, ["segment", "ds"], config.registry))
 
     known = F.array_intersect("sheet_columns", F.lit(list(SHEET_PROVIDERS)))
@@ -65,7 +67,7 @@ def draft_sheet(
     )
     path = f"{output}/{sheet_id}-{period.run_date:%Y%m%d}.csv"
     export_file(_sheet_text(amounts, config.calendar, period.run_date), path, "text")
-    return Draft(path, left_out)
+    return Draft(path, left_out, failed)
 
 
 def _column_shares(columns: DataFrame, exports: DataFrame) -> DataFrame:

@@ -10,8 +10,13 @@ from cashtide.functions.money import ratio
 from cashtide.operators import accuracy
 from cashtide.operators.features import history_of, observed_days, pack_histories
 from cashtide.operators.fitting import fit_models
-from cashtide.operators.holidays import registry_countries, with_holiday_names
-from cashtide.operators.scoring import predict
+from cashtide.operators.holidays import (
+    registry_countries,
+    with_holiday_names,
+    with_registry_countries,
+)
+from cashtide.operators.scoring import predict, with_bands
+from cashtide.operators.series import SEGMENT
 from cashtide.session import shuffle_partitions
 from cashtide.settings import HOLIDAY_MODES, MIN_FIT_DAYS, Folds, ModelSettings
 
@@ -64,17 +69,25 @@ def spread_series(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     return series.repartition(shuffle_partitions(series.sparkSession), *keys)
 
 
+def segment_histories(
+    series: DataFrame, registry: DataFrame, calendar: DataFrame, model: ModelSettings
+) -> DataFrame:
+    """The registered segments, which are backtested however short they are."""
+    registered = with_registry_countries(series, registry, model.holiday_mode)
+    return pack_histories(spread_series(registered, SEGMENT), SEGMENT, calendar, model.regressors)
+
+
 def score_folds(
     histories: DataFrame,
     calendar: DataFrame,
     folds: Folds,
-    prior_scale: float | Column,
+    model: ModelSettings = ModelSettings(),
     min_days: int = MIN_FIT_DAYS,
 ) -> DataFrame:
     """Refit at every cutoff and compare the holdout with the unfloored prediction, day by day.
 
-    Scales and changepoints come from the training days only, so nothing after a cutoff can reach
-    its model. ``training_mean`` is the simplest rival prediction.
+    Scales, changepoints and the regressors' standardisation come from the training days only, so
+    nothing after a cutoff can reach its model. ``training_mean`` is the simplest rival prediction.
     """
     scorable = (
         split_folds(histories, folds, min_days)
@@ -85,8 +98,8 @@ def score_folds(
             "aggregate(history, 0D, (sum, day) -> sum + day.y) / size(history) AS training_mean",
         )
     )
-    models = fit_models(scorable, prior_scale)
-    return accuracy.with_errors(predict(models, observed_days("scored"), calendar))
+    models = fit_models(scorable, model)
+    return accuracy.with_errors(predict(models, observed_days("scored"), calendar, model))
 
 
 def _folds_scored() -> Column:
@@ -119,6 +132,11 @@ def band_coverage(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def coverage_by_width(scored: DataFrame, keys: Sequence[str], widths: Sequence[float]) -> DataFrame:
+    """The ``band_coverage`` of each ``width``, all from the same fits."""
+    return band_coverage(with_bands(scored, widths), [*keys, "width"])
+
+
 def weekday_baseline(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per fold of ``fold_rows``, the errors of predicting each weekday's recent mean.
 
@@ -156,19 +174,53 @@ def compare_prior_scales(
     keys: Sequence[str],
     calendar: DataFrame,
     folds: Folds,
+    model: ModelSettings = ModelSettings(),
     prior_scales: Sequence[float] = PRIOR_SCALES,
 ) -> DataFrame:
     """Backtest every series under each prior scale, and mark the one with the lowest MAE."""
     grid = histories.withColumn("prior_scale", F.explode(F.lit(list(prior_scales))))
     ranking = Window.partitionBy(*keys).orderBy("mae", "prior_scale")
     return (
-        score_folds(grid, calendar, folds, F.col("prior_scale"))
+        score_folds(grid, calendar, folds, model)
         .groupBy(*keys, "prior_scale")
         .agg(accuracy.days_evaluated(), accuracy.mae().alias("mae"), accuracy.rmse().alias("rmse"))
         .withColumn("is_best", F.row_number().over(ranking) == 1)
     )
 
 
+def compare_regressors(
+    histories: DataFrame,
+    keys: Sequence[str],
+    calendar: DataFrame,
+    folds: Folds,
+    model: ModelSettings,
+) -> DataFrame:
+    """Per series and ``regressor``, the model's MAE and that of the same model without it.
+
+    A regressor is left out by holding it at 0 in training, so all variants are fitted side by side.
+    """
+    names = F.lit(list(model.regressors.names))
+    variants = histories.withColumn("regressor", F.explode(F.array_append(names, F.lit(None))))
+
+    def without(day: Column) -> Column:
+        values = F.zip_with(
+            names,
+            day.regressor_values,
+            lambda name, value: F.when(name == F.col("regressor"), 0.0).otherwise(value),
+        )
+        return day.withField("regressor_values", values)
+
+    variants = variants.withColumn("history", F.transform("history", without))
+    errors = (
+        score_folds(variants, calendar, folds, model)
+        .groupBy(*keys, "regressor")
+        .agg(accuracy.days_evaluated(), accuracy.mae().alias("mae_without"))
+    )
+    whole = F.max(F.when(F.isnull("regressor"), F.col("mae_without")))
+    compared = errors.withColumn("mae", whole.over(Window.partitionBy(*keys)))
+    return compared.dropna(subset="regressor").selectExpr("*", "mae < mae_without AS helps")
+
+
 def compare_holiday_modes(
     series: DataFrame,
     registry: DataFrame,
@@ -184,7 +236,8 @@ def compare_holiday_modes(
     modes = registry.withColumns({mode: registry_countries(mode) for mode in HOLIDAY_MODES})
     variants = modes.unpivot("segment", list(HOLIDAY_MODES), "holiday_mode", "countries")
     copies = spread_series(series.join(variants, "segment"), keys)
-    scored = score_folds(pack_histories(copies, keys, calendar), calendar, folds, model.prior_scale)
+    histories = pack_histories(copies, keys, calendar, model.regressors)
+    scored = score_folds(histories, calendar, folds, model)
     errors = scored.select(*keys, "ds", "error_abs").join(
         modes.select("segment", F.col("union").alias("countries")), "segment"
     )

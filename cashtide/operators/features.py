@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 from cashtide.functions.dates import month_edge
 from cashtide.functions.money import TOTAL
 from cashtide.operators.holidays import with_holiday_names
+from cashtide.operators.regressors import with_regressor_values
+from cashtide.settings import Regressors
 
 WEEKLY_TERMS = ("sin1", "cos1", "sin2", "cos2", "sin3", "cos3")
-REGRESSORS = (*WEEKLY_TERMS, "fin_mes")
+CALENDAR_TERMS = (*WEEKLY_TERMS, "fin_mes")
 MAX_CHANGEPOINTS = 25
 
 
 def with_day_features(days: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add the ``REGRESSORS`` and ``holiday_names`` to rows with ``ds`` and ``countries``."""
+    """Add the ``CALENDAR_TERMS`` and ``holiday_names`` to rows with ``ds`` and ``countries``."""
     weekly = {
         f"{wave}{order}": F.expr(f"{wave}(2 * pi() * {order} * pmod(unix_date(ds), 7) / 7)")
         for order in (1, 2, 3)
@@ -36,13 +38,17 @@ def history_of(*fields: str) -> Column:
 
 
 def pack_histories(
-    series: DataFrame, keys: Sequence[str], calendar: DataFrame, *more: str
+    series: DataFrame,
+    keys: Sequence[str],
+    calendar: DataFrame,
+    regressors: Regressors | None = None,
+    more: Sequence[str] = (),
 ) -> DataFrame:
     """One row (keys, countries, history) per series, with each day's features and ``more``."""
-    days = with_day_features(series, calendar)
-    return days.groupBy(*keys).agg(
-        F.first("countries").alias("countries"), history_of(*REGRESSORS, "holiday_names", *more)
-    )
+    days, fields = with_day_features(series, calendar), [*CALENDAR_TERMS, "holiday_names", *more]
+    if regressors:
+        days, fields = with_regressor_values(days, regressors), [*fields, "regressor_values"]
+    return days.groupBy(*keys).agg(F.first("countries").alias("countries"), history_of(*fields))
 
 
 def with_trend_basis(histories: DataFrame) -> DataFrame:

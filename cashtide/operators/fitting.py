@@ -3,116 +3,190 @@
 The model is that of Taylor and Letham, "Forecasting at Scale" (2018)::
 
     y / y_scale = m + k t + sum(delta * max(0, t - changepoint))     a trend that may bend
-                  + weekly terms + month-edge effect + one effect per holiday name + noise
+                  + weekly terms + month-edge effect + one effect per holiday name
+                  + sum(coefficient * (regressor - mean) / std) + noise
 """
 
+import logging
 import sys
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from cashtide.operators.features import REGRESSORS, scaled_time, with_trend_basis
+from cashtide.operators.features import CALENDAR_TERMS, scaled_time, with_trend_basis
+from cashtide.operators.regressors import training_values
 from cashtide.operators.solver import posterior_mode
-from cashtide.sources.schemas import COEFFICIENTS
+from cashtide.settings import MIN_FIT_DAYS, ModelSettings
+from cashtide.sources.schemas import COEFFICIENTS, FIT_HEALTH, FITTED_REGRESSORS
 
 # Tasks receive this module's code with the job, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+logger = logging.getLogger(__name__)
+
 # Standard deviations of the normal priors on the trend's offset and slope, and on all effects.
 TREND_PRIOR_SD = 5.0
 EFFECT_PRIOR_SD = 10.0
 
 
-def fit_models(histories: DataFrame, prior_scale: float | Column) -> DataFrame:
-    """Add the trend basis and ``fit``, a struct of the ``COEFFICIENTS`` and the ``objective``.
+@dataclass(frozen=True)
+class TrainingSet:
+    """One series by day. Its row ``holiday_rows[i]`` is the holiday ``holiday_names[i]``."""
+
+    ds: np.ndarray
+    y: np.ndarray
+    calendar_terms: np.ndarray
+    regressors: np.ndarray
+    holiday_rows: np.ndarray
+    holiday_names: list[str]
+    bends: np.ndarray
+    y_scale: float
+    prior_scale: float
+
+
+def fit_models(
+    histories: DataFrame, model: ModelSettings, min_days: int = MIN_FIT_DAYS
+) -> DataFrame:
+    """Add the trend basis, the ``fit`` and its ``health``.
+
+    The fit is a struct of the ``COEFFICIENTS``, the model's ``regressors`` if it has any, and the
+    ``objective``. It is null unless the status in the ``FIT_HEALTH`` is 'fitted'. A series is
+    'too_short' below ``min_days``. One whose fit breaks or does not converge is 'failed', with the
+    reason as its error, and stops no other. A column ``prior_scale`` overrides the model's.
 
     Many series cross to Python in each Arrow batch, so small series cost little more than their
     arithmetic. A fit depends on its own row only and is the same on every run.
     """
-    fit_type = StructType.fromDDL(f"{COEFFICIENTS}, objective double")
-    arrow_type = to_arrow_type(fit_type)
+    names = model.regressors.names if model.regressors else ()
+    is_flag = {name: name in model.regressors.flags for name in names}
+    fields = ", ".join([COEFFICIENTS, *[FITTED_REGRESSORS] * bool(names), "objective double"])
+    outcome_type = StructType.fromDDL(f"fit struct<{fields}>, health struct<{FIT_HEALTH}>")
+    arrow_type, max_iterations = to_arrow_type(outcome_type), model.max_iterations
+
+    @F.arrow_udf(outcome_type)
+    def fit(series: pa.Array) -> pa.Array:
+        outcomes = [_outcome(one, is_flag, max_iterations) for one in _training_sets(series)]
+        return pa.array(outcomes, arrow_type)
+
+    history = F.when(F.col("n_days") >= min_days, F.col("history")).otherwise(F.array())
+    own_prior = F.col("prior_scale") if "prior_scale" in histories.columns else model.prior_scale
+    inputs = F.struct(
+        history.alias("history"),
+        training_values(history, names).alias("regressors"),
+        F.transform("changepoint_days", scaled_time).alias("bends"),
+        "y_scale",
+        F.lit(own_prior).cast("double").alias("prior_scale"),
+    )
+    fitted = with_trend_basis(histories).withColumn("outcome", fit(inputs))
+    return fitted.selectExpr("* EXCEPT (outcome)", "outcome.*")
+
+
+def fit_series(days: TrainingSet, is_flag: Mapping[str, bool], max_iterations: int) -> dict:
+    """The ``fit`` and ``health`` of one series. ``is_flag`` has its regressors' names in order."""
+    t, y = (days.ds - days.ds[0]) / (days.ds[-1] - days.ds[0]), days.y / days.y_scale
+    if not np.isfinite(y).all():
+        raise ValueError("an amount is missing or not finite")
+    regressors, means, stds = _standardised(days.regressors, list(is_flag.values()))
+    holidays = sorted(set(days.holiday_names))
+    first_regressor = 2 + len(CALENDAR_TERMS)
+    first_holiday = first_regressor + len(is_flag)
+    first_bend = first_holiday + len(holidays)
+    columns = {name: first_holiday + i for i, name in enumerate(holidays)}
+
+    design = np.zeros((len(t), first_bend + len(days.bends)))
+    design[:, 0] = 1
+    design[:, 1] = t
+    design[:, 2:first_regressor] = days.calendar_terms
+    design[:, first_regressor:first_holiday] = regressors
+    design[days.holiday_rows, [columns[name] for name in days.holiday_names]] = 1
+    design[:, first_bend:] = np.maximum(t[:, None] - days.bends, 0)
+    precision = np.zeros(design.shape[1])
+    precision[:2] = TREND_PRIOR_SD**-2
+    precision[2:first_bend] = EFFECT_PRIOR_SD**-2
 
-    @F.arrow_udf(fit_type)
-    def fit(history: pa.Array, bends: pa.Array, y_scale: pa.Array, prior: pa.Array) -> pa.Array:
-        return pa.array(_fit_batch(history, bends, y_scale, prior), arrow_type)
+    mode = posterior_mode(design, y, precision, days.prior_scale, max_iterations)
+    solution, errors = mode.coefficients.tolist(), np.abs(mode.residuals)
+    m, k, *weekly, edge_effect = solution[:first_regressor]
+    fit = {
+        "k": k,
+        "m": m,
+        "sigma": mode.sigma,
+        "edge_effect": edge_effect,
+        "changepoints": list(zip(days.bends.tolist(), solution[first_bend:])),
+        "weekly": weekly,
+        "holidays": list(zip(holidays, solution[first_holiday:first_bend])),
+        "regressors": list(zip(is_flag, solution[first_regressor:first_holiday], means, stds)),
+        "objective": mode.objective,
+    }
+    worst = errors.argmax()
+    health = {
+        "status": "fitted",
+        "iterations": mode.iterations,
+        "rmse": days.y_scale * (errors @ errors / len(errors)) ** 0.5,
+        "max_residual": days.y_scale * errors[worst],
+        "worst_ds": int(days.ds[worst]),
+    }
+    return {"fit": fit, "health": health}
 
-    bends = F.transform("changepoint_days", scaled_time)
-    return with_trend_basis(histories).withColumn(
-        "fit", fit("history", bends, "y_scale", F.lit(prior_scale).cast("double"))
-    )
 
+def _standardised(values: np.ndarray, is_flag: list[bool]) -> tuple[np.ndarray, list, list]:
+    """The regressors as they enter the model, with the mean and deviation that were taken out.
 
-def _fit_batch(
-    histories: pa.Array, bends: pa.Array, y_scales: pa.Array, prior_scales: pa.Array
-) -> list[dict]:
+    Flags enter as they are. One that is constant on these days enters as 0, and gets no effect.
+    """
+    entered, means, stds = np.zeros(values.shape), [], []
+    for i, (column, stays) in enumerate(zip(values.T, is_flag)):
+        varies = column.min() < column.max()
+        means.append(0.0 if stays else column.mean())
+        stds.append(column.std(ddof=1) if varies and not stays else 1.0)
+        if varies:
+            entered[:, i] = (column - means[i]) / stds[i]
+    return entered, means, stds
+
+
+def _outcome(days: TrainingSet, is_flag: Mapping[str, bool], max_iterations: int) -> dict:
+    if not len(days.ds):
+        return {"health": {"status": "too_short"}}
+    try:
+        with np.errstate(over="raise", divide="raise", invalid="ignore"):
+            return fit_series(days, is_flag, max_iterations)
+    except (ArithmeticError, ValueError) as error:
+        logger.warning("a series could not be fitted: %s", error)
+        return {"health": {"status": "failed", "error": str(error)}}
+
+
+def _training_sets(series: pa.Array) -> Iterator[TrainingSet]:
+    histories, regressors, bends, y_scales, prior_scales = series.flatten()
     days = histories.flatten()
     ds = days.field("ds").cast(pa.int32()).to_numpy()
-    y = days.field("y").cast(pa.float64()).to_numpy()
-    regressors = np.column_stack([days.field(name).to_numpy() for name in REGRESSORS])
+    y = days.field("y").cast(pa.float64()).to_numpy(zero_copy_only=False)
+    calendar_terms = np.column_stack([days.field(name).to_numpy() for name in CALENDAR_TERMS])
+    values = regressors.flatten().to_numpy()
+    values = values.reshape(len(days), len(values) // max(len(days), 1))
     holiday_rows = pc.list_parent_indices(days.field("holiday_names")).to_numpy()
     holiday_names = days.field("holiday_names").flatten().to_numpy(zero_copy_only=False)
 
     bounds = np.append(0, np.cumsum(histories.value_lengths().to_numpy()))
     holiday_bounds = np.searchsorted(holiday_rows, bounds)
-    fits = []
     for i, (y_scale, prior_scale) in enumerate(zip(y_scales.to_pylist(), prior_scales.to_pylist())):
         own = slice(bounds[i], bounds[i + 1])
         own_holidays = slice(holiday_bounds[i], holiday_bounds[i + 1])
-        elapsed = ds[own] - ds[own.start]
-        fits.append(
-            fit_series(
-                t=elapsed / elapsed[-1],
-                y=y[own] / y_scale,
-                regressors=regressors[own],
-                holiday_rows=holiday_rows[own_holidays] - own.start,
-                holiday_names=holiday_names[own_holidays].tolist(),
-                bends=bends[i].values.to_numpy(),
-                prior_scale=prior_scale,
-            )
+        yield TrainingSet(
+            ds=ds[own],
+            y=y[own],
+            calendar_terms=calendar_terms[own],
+            regressors=values[own],
+            holiday_rows=holiday_rows[own_holidays] - own.start,
+            holiday_names=holiday_names[own_holidays].tolist(),
+            bends=bends[i].values.to_numpy(),
+            y_scale=y_scale,
+            prior_scale=prior_scale,
         )
-    return fits
-
-
-def fit_series(
-    t: np.ndarray,
-    y: np.ndarray,
-    regressors: np.ndarray,
-    holiday_rows: np.ndarray,
-    holiday_names: list[str],
-    bends: np.ndarray,
-    prior_scale: float,
-) -> dict:
-    """Fit one scaled series. Row ``holiday_rows[i]`` is the holiday ``holiday_names[i]``."""
-    names = sorted(set(holiday_names))
-    first_holiday = 2 + len(REGRESSORS)
-    first_bend = first_holiday + len(names)
-    columns = {name: first_holiday + i for i, name in enumerate(names)}
-
-    design = np.zeros((len(t), first_bend + len(bends)))
-    design[:, 0] = 1
-    design[:, 1] = t
-    design[:, 2:first_holiday] = regressors
-    design[holiday_rows, [columns[name] for name in holiday_names]] = 1
-    design[:, first_bend:] = np.maximum(t[:, None] - bends, 0)
-    precision = np.zeros(design.shape[1])
-    precision[:2] = TREND_PRIOR_SD**-2
-    precision[2:first_bend] = EFFECT_PRIOR_SD**-2
-
-    solution, sigma, objective = posterior_mode(design, y, precision, prior_scale)
-    m, k, *weekly, edge_effect = solution[:first_holiday].tolist()
-    return {
-        "k": k,
-        "m": m,
-        "sigma": sigma,
-        "edge_effect": edge_effect,
-        "changepoints": list(zip(bends.tolist(), solution[first_bend:].tolist())),
-        "weekly": weekly,
-        "holidays": list(zip(names, solution[first_holiday:first_bend].tolist())),
-        "objective": objective,
-    }

@@ -22,18 +22,31 @@ def registered_histories(
     """The long enough histories in registered segments, each with its segment's holidays."""
     long_enough = require_history(series, keys, model.min_history_days)
     registered = with_registry_countries(long_enough, registry, model.holiday_mode)
-    return pack_histories(registered, keys, calendar)
+    return pack_histories(registered, keys, calendar, model.regressors)
+
+
+def fit_registered(
+    series: DataFrame,
+    keys: Sequence[str],
+    registry: DataFrame,
+    calendar: DataFrame,
+    model: ModelSettings,
+) -> DataFrame:
+    """Every series in a registered segment, however short, with its ``fit`` and ``health``."""
+    registered = with_registry_countries(series, registry, model.holiday_mode)
+    histories = pack_histories(registered, keys, calendar, model.regressors)
+    return fit_models(histories, model, model.min_history_days).drop("history", "changepoint_days")
 
 
 def forecast_ahead(histories: DataFrame, calendar: DataFrame, model: ModelSettings) -> DataFrame:
     """Fit every history and predict the horizon after its last day, floored at 0."""
-    models = fit_models(histories, model.prior_scale)
-    return floor_forecast(predict(models, future_days(model.horizon_days), calendar))
+    models = fit_models(histories, model)
+    return floor_forecast(predict(models, future_days(model.horizon_days), calendar, model))
 
 
 def explain_and_forecast(
     histories: DataFrame, calendar: DataFrame, model: ModelSettings
 ) -> DataFrame:
     """Fit every history and predict its own days and its horizon, unfloored, beside ``y``."""
-    models = fit_models(histories, model.prior_scale)
-    return predict(models, observed_and_future_days(model.horizon_days), calendar)
+    models = fit_models(histories, model)
+    return predict(models, observed_and_future_days(model.horizon_days), calendar, model)

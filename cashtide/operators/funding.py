@@ -1,5 +1,6 @@
 """The treasury's policy for turning a forecast into a plan of transfers."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -16,10 +17,15 @@ from cashtide.functions.dates import (
 )
 from cashtide.functions.money import floor_at_zero, format_amount, round_amount
 from cashtide.functions.text import section_label
-from cashtide.operators.forecasting import forecast_ahead, registered_histories
-from cashtide.operators.scoring import FORECAST_COLUMNS
+from cashtide.operators.features import future_days
+from cashtide.operators.fitting import fit_models
+from cashtide.operators.forecasting import fit_registered, registered_histories
+from cashtide.operators.scoring import FORECAST_COLUMNS, floor_forecast, predict
 from cashtide.operators.series import first_days
 from cashtide.settings import PLAN_DAYS, ModelSettings
+from cashtide.sources.workspace import materialize
+
+logger = logging.getLogger(__name__)
 
 # The notes and column headings that the treasury's reports use.
 FRIDAY_NOTE = "incluye sab + dom"
@@ -83,9 +89,44 @@ def funding_plan(
     run_date: date | Column,
     model: ModelSettings = ModelSettings(),
 ) -> DataFrame:
-    """Fit, forecast and plan every long enough series of a registered segment."""
-    histories = registered_histories(series, keys, registry, calendar, model)
-    plan = operating_plan(forecast_ahead(histories, calendar, model), keys, run_date)
+    """Fit, forecast and plan every long enough series of a registered segment, in one query.
+
+    A series whose fit fails gets no rows; ``plan_and_failures`` also says which and why.
+    """
+    fits = fit_models(registered_histories(series, keys, registry, calendar, model), model)
+    return plan_from_fits(fits, keys, calendar, run_date, model)
+
+
+def plan_and_failures(
+    series: DataFrame,
+    keys: Sequence[str],
+    registry: DataFrame,
+    calendar: DataFrame,
+    run_date: date | Column,
+    model: ModelSettings = ModelSettings(),
+) -> tuple[DataFrame, list[dict]]:
+    """The ``funding_plan``, and the keys and ``error`` of each failed fit as text.
+
+    The failures are fetched and logged, so this is for series as few as the segments.
+    """
+    fits = materialize(fit_registered(series, keys, registry, calendar, model))
+    named = fits.select(*(F.col(key).cast("string") for key in keys), "health.error")
+    failures = [row.asDict() for row in sorted(named.dropna(subset="error").collect())]
+    for failure in failures:
+        logger.warning("skipped %s: failed (%s)", failure["segment"], failure["error"])
+    return plan_from_fits(fits, keys, calendar, run_date, model), failures
+
+
+def plan_from_fits(
+    fits: DataFrame,
+    keys: Sequence[str],
+    calendar: DataFrame,
+    run_date: date | Column,
+    model: ModelSettings,
+) -> DataFrame:
+    """The plan of every series that has a fit."""
+    forecast = floor_forecast(predict(fits, future_days(model.horizon_days), calendar, model))
+    plan = operating_plan(forecast, keys, run_date)
     return plan.selectExpr(
         *keys, "ds", "n_days AS observed_days", "dia_num", "nota", "yhat", "yhat_upper"
     )

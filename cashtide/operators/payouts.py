@@ -13,7 +13,7 @@ from cashtide.operators.features import pack_histories
 from cashtide.operators.holidays import calendar_codes, destination_countries
 from cashtide.operators.series import daily_totals, require_history, require_unique_days
 from cashtide.presets import BANK, CRYPTO, Corridor
-from cashtide.settings import MIN_FIT_DAYS
+from cashtide.settings import MIN_FIT_DAYS, ModelSettings
 from cashtide.sources.schemas import PAYOUT_HEADER
 from cashtide.sources.workspace import stage
 
@@ -158,7 +158,7 @@ def corridor_series_and_rejected(
     return series, rejected(totals.select("rejection.*"))
 
 
-def corridor_history(series: DataFrame, calendar: DataFrame) -> DataFrame:
+def corridor_history(series: DataFrame, calendar: DataFrame, model: ModelSettings) -> DataFrame:
     """A corridor's series packed for fitting. A corridor is fitted however short it is."""
     fittable = require_history(series, DESTINATION, MIN_FIT_DAYS)
-    return pack_histories(fittable, DESTINATION, calendar, "n_rows")
+    return pack_histories(fittable, DESTINATION, calendar, model.regressors, more=["n_rows"])

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cashtide.functions.columns import sql_literal, with_columns_once
+from cashtide.sources.ledger import FORECAST_COLUMNS
 from cashtide.sources.schemas import ROUTING_CODES
 from cashtide.sources.workspace import materialize
 
@@ -41,6 +42,8 @@ class Router:
     with the same results. Streams are routed batch by batch, so both ways serve them too.
     """
 
+    ledger_columns = FORECAST_COLUMNS
+
     def __init__(self, rules: DataFrame, inline_limit: int = MAX_INLINE_RULES):
         self.rules = rules
         fetched = rules.take(inline_limit + 1)

@@ -1,25 +1,36 @@
 """Predictions from fitted or saved models, as column expressions."""
 
+from collections.abc import Sequence
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.functions.money import floor_at_zero
 from cashtide.operators.features import WEEKLY_TERMS, feature_frame, future_days
-from cashtide.settings import HORIZON_DAYS
+from cashtide.operators.regressors import with_regressor_effects
+from cashtide.settings import ModelSettings
 
 COMPONENTS = ("trend", "weekly", "holidays", "month_edge")
 FORECAST_COLUMNS = ("yhat", "yhat_lower", "yhat_upper")
 
-# The 90th percentile of the normal distribution, which bounds a central 80% band.
-BAND_DEVIATIONS = 1.2816
+
+def band_deviations(width: float) -> float:
+    """The standard deviations on either side of a central band of that percentage."""
+    if not 0 < width < 100:
+        raise ValueError(f"a band's width is a percentage between 0 and 100, not {width}")
+    return round(NormalDist().inv_cdf(0.5 + width / 200), 4)
 
 
-def predict(models: DataFrame, days: Column, calendar: DataFrame) -> DataFrame:
-    """One row per model and element (ds, y) of ``days``, with the prediction in money.
+def predict(
+    models: DataFrame, days: Column, calendar: DataFrame, model: ModelSettings
+) -> DataFrame:
+    """One row per model with a fit and element (ds, y) of ``days``, with the prediction in money.
 
-    Adds the day's features, the four ``COMPONENTS``, their sum ``yhat`` and its 80% band. Nothing
-    is floored. The band has the variance of the noise plus that of a trend which goes on bending
-    as often and as sharply as it has so far; being a formula, it is the same on every run.
+    Adds the day's features, the four ``COMPONENTS``, the ``effects`` of any regressors, their sum
+    ``yhat``, its ``deviation`` and its band. Nothing is floored. The band has the variance of the
+    noise plus that of a trend which goes on bending as often and as sharply as it has so far;
+    being a formula, it is the same on every run.
     """
     # Per model rather than per day: most deltas are exactly 0 and need not be visited again.
     prepared = models.selectExpr(
@@ -29,7 +40,7 @@ def predict(models: DataFrame, days: Column, calendar: DataFrame) -> DataFrame:
              / greatest(size(fit.changepoints), 1) / 3 AS drift_variance""",
     )
     weekly = " + ".join(f"fit.weekly[{i}] * {term}" for i, term in enumerate(WEEKLY_TERMS))
-    parts = feature_frame(prepared, days, calendar).selectExpr(
+    parts = feature_frame(prepared, F.when(F.isnotnull("fit"), days), calendar).selectExpr(
         "*",
         """y_scale * aggregate(bends, fit.m + fit.k * t,
                (sum, bend) -> sum + bend.delta * greatest(t - bend.t, 0)) AS trend""",
@@ -38,13 +49,25 @@ def predict(models: DataFrame, days: Column, calendar: DataFrame) -> DataFrame:
                (sum, known) -> sum + if(array_contains(holiday_names, known.holiday),
                                         known.effect, 0))) AS holidays""",
         "if(fin_mes = 1, y_scale * fit.edge_effect, 0D) AS month_edge",
-        f"""{BAND_DEVIATIONS}D * abs(y_scale)
-            * sqrt(pow(fit.sigma, 2) + drift_variance * pow(greatest(t - 1, 0), 3)) AS margin""",
-    )
-    yhat = " + ".join(COMPONENTS)
-    return parts.selectExpr(
-        "*", f"{yhat} AS yhat", f"{yhat} - margin AS yhat_lower", f"{yhat} + margin AS yhat_upper"
+        """abs(y_scale)
+           * sqrt(pow(fit.sigma, 2) + drift_variance * pow(greatest(t - 1, 0), 3)) AS deviation""",
     )
+    terms = list(COMPONENTS)
+    if "regressors" in models.schema["fit"].dataType.names:
+        parts = with_regressor_effects(parts, model.regressors)
+        terms.append("aggregate(map_values(effects), 0D, (sum, effect) -> sum + effect)")
+    yhat, margin = " + ".join(terms), f"{band_deviations(model.band_width)}D * deviation"
+    bounds = f"{yhat} - {margin} AS yhat_lower", f"{yhat} + {margin} AS yhat_upper"
+    return parts.selectExpr("*", f"{yhat} AS yhat", *bounds)
+
+
+def with_bands(predicted: DataFrame, widths: Sequence[float]) -> DataFrame:
+    """Each unfloored row once per ``width``, with the bounds of that band. The bands nest."""
+    bands = F.create_map(*(F.lit(x) for one in set(widths) for x in (one, band_deviations(one))))
+    margin = F.col("deviations") * F.col("deviation")
+    bounds = {"yhat_lower": F.col("yhat") - margin, "yhat_upper": F.col("yhat") + margin}
+    per_width = predicted.select("*", F.explode(bands).alias("width", "deviations"))
+    return per_width.withColumns(bounds).drop("deviations")
 
 
 def floor_forecast(forecast: DataFrame) -> DataFrame:
@@ -66,14 +89,20 @@ def usable_models(saved: DataFrame) -> DataFrame:
             AND forall({numbers}, number -> abs(number) < double('infinity'))
             AND forall(holidays.holiday, name -> name IS NOT NULL)"""
     )
+    coefficients = ["k", "m", "sigma", "edge_effect", "changepoints", "weekly", "holidays"]
+    if "regressors" in saved.columns:
+        coefficients.append("regressors")
+        usable = usable.where(
+            """forall(coalesce(regressors, array()), one -> one.name IS NOT NULL AND one.std > 0
+                      AND abs(one.coefficient) + abs(one.mean) + one.std < double('infinity'))"""
+        )
     if "countries" not in saved.columns:
         usable = usable.withColumn("countries", F.array("holiday_country"))
-    coefficients = ("k", "m", "sigma", "edge_effect", "changepoints", "weekly", "holidays")
     return usable.withColumn("fit", F.struct(*coefficients)).drop(*coefficients)
 
 
 def score_saved(
-    saved: DataFrame, calendar: DataFrame, horizon_days: int = HORIZON_DAYS
+    saved: DataFrame, calendar: DataFrame, model: ModelSettings = ModelSettings()
 ) -> DataFrame:
     """Predict the horizon of every usable stored model. Nothing is floored."""
-    return predict(usable_models(saved), future_days(horizon_days), calendar)
+    return predict(usable_models(saved), future_days(model.horizon_days), calendar, model)

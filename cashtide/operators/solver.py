@@ -8,7 +8,8 @@ With RSS the sum of squared residuals of n observations, it minimises::
 """
 
 import sys
-from math import log, sqrt
+from math import isfinite, log, sqrt
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import cloudpickle
@@ -20,10 +21,18 @@ MIN_SIGMA = 0.001
 _TOLERANCE = 1e-8
 
 
+class Mode(NamedTuple):
+    coefficients: np.ndarray
+    sigma: float
+    objective: float
+    residuals: np.ndarray
+    iterations: int
+
+
 def posterior_mode(
-    design: np.ndarray, y: np.ndarray, precision: np.ndarray, prior_scale: float
-) -> tuple[np.ndarray, float, float]:
-    """The coefficients, sigma and objective at the local minimum with the largest sigma.
+    design: np.ndarray, y: np.ndarray, precision: np.ndarray, prior_scale: float, max_steps: int
+) -> Mode:
+    """The local minimum with the largest sigma; an ``ArithmeticError`` if it is not reached.
 
     Coefficients and noise are optimised in turn, each exactly. Starting from all coefficients at
     zero the noise can only fall, and it cannot fall past a minimum. That matters for short
@@ -33,8 +42,11 @@ def posterior_mode(
     gram, moments = design.T @ design, design.T @ y
     prior, is_laplace = np.diag(precision), precision == 0
     coefficients = np.zeros(len(precision))
-    previous, variance = np.inf, _best_variance(y @ y, n)
+    previous, variance, steps = np.inf, _best_variance(y @ y, n), 0
     while previous - variance > _TOLERANCE * variance:
+        if steps == max_steps:
+            raise ArithmeticError(f"no convergence by iteration {steps}")
+        steps += 1
         coefficients = _lasso(
             gram + variance * prior, moments, variance / prior_scale, is_laplace, coefficients
         )
@@ -48,7 +60,9 @@ def posterior_mode(
         + precision @ coefficients**2 / 2
         + np.abs(coefficients) @ is_laplace / prior_scale
     )
-    return coefficients, sqrt(variance), float(objective)
+    if not isfinite(objective):
+        raise ArithmeticError("the objective is not finite")
+    return Mode(coefficients, sqrt(variance), float(objective), residuals, steps)
 
 
 def _best_variance(rss: float, n: int) -> float:

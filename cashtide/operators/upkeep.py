@@ -10,6 +10,7 @@ from cashtide.operators.fitting import fit_models
 from cashtide.operators.scoring import floor_forecast, predict, usable_models
 from cashtide.operators.series import WALLET
 from cashtide.settings import PLAN_DAYS, ModelSettings
+from cashtide.sources.workspace import materialize
 
 REVIEW = ("observed_days", "days_scored", "days_outside", "reason", "action")
 
@@ -32,7 +33,7 @@ def review_models(
     'drifted' if over half of the observed days in it lie outside its band. The ``action`` is
     'kept' without a reason, 'too_short' if the series cannot be fitted, and else 'refitted'.
     """
-    forecast = floor_forecast(predict(models, future_days(model.horizon_days), calendar))
+    forecast = floor_forecast(predict(models, future_days(model.horizon_days), calendar, model))
     bands = forecast.select(*WALLET, "ds", "yhat_lower", "yhat_upper")
     counts = (
         series.join(bands, [*WALLET, "ds"], "left")
@@ -61,11 +62,15 @@ def review_models(
 def refit_where_due(
     reviewed: DataFrame, series: DataFrame, calendar: DataFrame, model: ModelSettings
 ) -> DataFrame:
-    """The reviewed models, those marked 'refitted' fitted anew under their old id and holidays."""
-    due = reviewed.where("action = 'refitted'").drop(*_FITTED)
+    """The reviewed models, those marked 'refitted' fitted anew under their old id and holidays.
+
+    Where the new fit fails, the old model stays in force and the action becomes 'failed'.
+    """
+    due = reviewed.where("action = 'refitted'")
     days = series.join(due.select(*WALLET, "countries"), _SERIES)
-    fitted = fit_models(pack_histories(days, WALLET, calendar), model.prior_scale)
-    refitted = due.join(fitted.select(*WALLET, *_FITTED), _SERIES).withColumn(
-        "fit", F.col("fit").dropFields("objective")
-    )
-    return reviewed.where("action != 'refitted'").unionByName(refitted)
+    fitted = fit_models(pack_histories(days, WALLET, calendar, model.regressors), model)
+    fitted = materialize(fitted.select(*WALLET, *_FITTED)).where("fit IS NOT NULL")
+    refitted = due.drop(*_FITTED).join(fitted, _SERIES)
+    refitted = refitted.withColumn("fit", F.col("fit").dropFields("objective"))
+    others = reviewed.join(fitted, _SERIES, "left_anti").replace("refitted", "failed", "action")
+    return others.unionByName(refitted, allowMissingColumns=True)

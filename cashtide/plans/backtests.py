@@ -1,17 +1,18 @@
 """How far the segment and wallet models can be trusted, and which settings suit them."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashtide.jobs.forecast import backtest_segments
 from cashtide.operators import backtest
-from cashtide.operators.features import pack_histories
 from cashtide.operators.forecasting import registered_histories
-from cashtide.operators.holidays import with_registry_countries
-from cashtide.operators.scoring import FORECAST_COLUMNS
+from cashtide.operators.regressors import payday_and_inflow
 from cashtide.operators.series import SEGMENT, WALLET
 from cashtide.plans.inputs import Inputs
-from cashtide.settings import Folds, ModelSettings, Period
-from cashtide.sources.stored import StoredTable
+from cashtide.settings import BAND_WIDTHS, Folds, ModelSettings, Period
 from cashtide.sources.workspace import new_folder
 
 
@@ -39,10 +40,8 @@ def segment_backtest_metrics(
 ) -> DataFrame:
     """Store every segment's scored backtest days, and return its pooled MAE, MAPE and RMSE."""
     data = Inputs(spark, data_dir, period)
-    scored = backtest.score_folds(_histories(data, model), data.calendar, folds, model.prior_scale)
-    table = StoredTable(spark, output or new_folder(spark, "scored-days")).replace(
-        scored.select("segment", "cutoff", "ds", "y", *FORECAST_COLUMNS, "error_abs", "error_pct")
-    )
+    output = output or new_folder(spark, "scored-days")
+    table = backtest_segments(data.segment_series, output, data.config, folds, model)
     return backtest.pooled_metrics(table.read(), SEGMENT)
 
 
@@ -55,10 +54,40 @@ def segment_band_coverage(
 ) -> DataFrame:
     """How often each segment's 80% band held in the backtest, and the cash it would have lacked."""
     data = Inputs(spark, data_dir, period)
-    scored = backtest.score_folds(_histories(data, model), data.calendar, folds, model.prior_scale)
+    scored = backtest.score_folds(_histories(data, model), data.calendar, folds, model)
     return backtest.band_coverage(scored, SEGMENT)
 
 
+def band_width_coverage(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = Period(),
+    folds: Folds = Folds(),
+    model: ModelSettings = ModelSettings(),
+    widths: Sequence[float] = BAND_WIDTHS,
+) -> DataFrame:
+    """How often the 50, 80 and 95% bands held in the backtest, to choose each segment's width."""
+    data = Inputs(spark, data_dir, period)
+    scored = backtest.score_folds(_histories(data, model), data.calendar, folds, model)
+    return backtest.coverage_by_width(scored, SEGMENT, widths)
+
+
+def regressor_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = Period(),
+    folds: Folds = Folds(),
+    model: ModelSettings = ModelSettings(),
+) -> DataFrame:
+    """Whether each regressor, by default paydays and past deposits, lowers a segment's errors."""
+    data = Inputs(spark, data_dir, period)
+    if model.regressors is None:
+        usual = payday_and_inflow(data.table("wallet_transactions"), period, folds.horizon_days)
+        model = replace(model, regressors=usual)
+    histories = _histories(data, model)
+    return backtest.compare_regressors(histories, SEGMENT, data.calendar, folds, model)
+
+
 def wallet_backtest_metrics(
     spark: SparkSession,
     data_dir: str,
@@ -71,7 +100,7 @@ def wallet_backtest_metrics(
     min_days = model.min_history_days
     series = backtest.spread_series(data.wallet_series, WALLET)
     histories = registered_histories(series, WALLET, data.registry, data.calendar, model)
-    scored = backtest.score_folds(histories, data.calendar, folds, model.prior_scale, min_days)
+    scored = backtest.score_folds(histories, data.calendar, folds, model, min_days)
     return backtest.model_against_mean(scored, WALLET)
 
 
@@ -84,7 +113,8 @@ def prior_scale_tuning(
 ) -> DataFrame:
     """Each segment's backtest errors under five trend flexibilities, with the best one marked."""
     data = Inputs(spark, data_dir, period)
-    errors = backtest.compare_prior_scales(_histories(data, model), SEGMENT, data.calendar, folds)
+    histories = _histories(data, model)
+    errors = backtest.compare_prior_scales(histories, SEGMENT, data.calendar, folds, model)
     return errors.withColumn("prior_scale", F.col("prior_scale").cast("decimal(4,3)"))
 
 
@@ -103,6 +133,4 @@ def holiday_mode_comparison(
 
 
 def _histories(data: Inputs, model: ModelSettings) -> DataFrame:
-    """Registered segments are backtested however short they are."""
-    series = with_registry_countries(data.segment_series, data.registry, model.holiday_mode)
-    return pack_histories(backtest.spread_series(series, SEGMENT), SEGMENT, data.calendar)
+    return backtest.segment_histories(data.segment_series, data.registry, data.calendar, model)

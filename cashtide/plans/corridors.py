@@ -69,7 +69,7 @@ def corridor_raw_forecast(
 ) -> DataFrame:
     """The corridor's horizon with both bounds, before weekends are folded into Fridays."""
     data = Inputs(spark, data_dir)
-    forecast = forecast_ahead(_history(data, corridor), data.calendar, model)
+    forecast = forecast_ahead(_history(data, corridor, model), data.calendar, model)
     return forecast.select("ds", *FORECAST_COLUMNS)
 
 
@@ -82,7 +82,7 @@ def corridor_backtest_days(
 ) -> DataFrame:
     """The corridor refitted at each cutoff, with the error on each following day."""
     data = Inputs(spark, data_dir)
-    scored = score_folds(_history(data, corridor), data.calendar, folds, model.prior_scale)
+    scored = score_folds(_history(data, corridor, model), data.calendar, folds, model)
     return scored.select("cutoff", "ds", "y", "yhat", "error_abs", "error_pct")
 
 
@@ -94,16 +94,16 @@ def all_corridors_forecast(
     keys = payouts.PROVIDER_COUNTRY
     series = payouts.provider_country_series(data.payouts)
     long_enough = require_history(series, keys, model.min_history_days)
-    histories = pack_histories(long_enough, keys, data.calendar)
+    histories = pack_histories(long_enough, keys, data.calendar, model.regressors)
     return forecast_ahead(histories, data.calendar, model).selectExpr(
         *keys, "ds", "n_days AS observed_days", *FORECAST_COLUMNS
     )
 
 
-def _history(data: Inputs, corridor: Corridor) -> DataFrame:
+def _history(data: Inputs, corridor: Corridor, model: ModelSettings) -> DataFrame:
     series = payouts.corridor_series(data.payout_lines, corridor)
-    return payouts.corridor_history(series, data.calendar)
+    return payouts.corridor_history(series, data.calendar, model)
 
 
 def _explained(data: Inputs, corridor: Corridor, model: ModelSettings) -> DataFrame:
-    return explain_and_forecast(_history(data, corridor), data.calendar, model)
+    return explain_and_forecast(_history(data, corridor, model), data.calendar, model)

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cashtide.configuration import Configuration
 from cashtide.operators import ledger, payouts, series, sheets
 from cashtide.operators.routing import Router
 from cashtide.settings import Period
@@ -33,6 +34,10 @@ class Inputs:
     def router(self) -> Router:
         return Router(self.table("segment_rules"))
 
+    @cached_property
+    def config(self) -> Configuration:
+        return Configuration(self.registry, self.router.rules, self.calendar)
+
     @cached_property
     def runs(self) -> DataFrame:
         return self.table("forecast_runs")

@@ -1,18 +1,24 @@
 """The demand model step by step: holidays, features, fit and prediction."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashtide.jobs.model_store import refresh_models, store_models
+from cashtide.configuration import Configuration
+from cashtide.jobs.forecast import forecast_segments
+from cashtide.jobs.model_store import fit_wallets, refresh_models, store_models
 from cashtide.operators import features
 from cashtide.operators.forecasting import explain_and_forecast, registered_histories
 from cashtide.operators.holidays import holidays_by_segment, registry_countries
 from cashtide.operators.public_holidays import public_holidays
+from cashtide.operators.regressors import payday_and_inflow
 from cashtide.operators.scoring import COMPONENTS, FORECAST_COLUMNS, floor_forecast, score_saved
 from cashtide.operators.series import SEGMENT, WALLET, require_history
 from cashtide.operators.upkeep import REVIEW
 from cashtide.plans.inputs import Inputs
-from cashtide.settings import ModelSettings, Period
+from cashtide.settings import BAND_WIDTHS, ModelSettings, Period
 from cashtide.sources.tables import table_path
 from cashtide.sources.workspace import new_folder
 
@@ -105,6 +111,50 @@ def segment_components(
     return forecast.select("segment", "ds", *COMPONENTS, "yhat")
 
 
+def custom_model_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = Period(),
+    model: ModelSettings = ModelSettings(),
+    widths: Sequence[float] = BAND_WIDTHS,
+    output: str | None = None,
+) -> DataFrame:
+    """Fit further regressors, store the models, and score their horizon at several band widths.
+
+    Each regressor is returned with its effect. By default they are paydays and past deposits.
+    """
+    ledger = Inputs(spark, data_dir).table("wallet_transactions")
+    regressors = model.regressors or payday_and_inflow(ledger, period, model.horizon_days)
+    made = forecast_segments(
+        spark,
+        table_path(data_dir, "wallet_transactions"),
+        output or new_folder(spark, "custom-forecast"),
+        period,
+        Configuration.from_folder(spark, data_dir),
+        replace(model, regressors=regressors),
+        widths,
+    )
+    on = [*regressors.keys, "ds"]
+    values = regressors.table.groupBy(*on).agg(*(F.max(one).alias(one) for one in regressors.names))
+    effects = (F.col("effects")[name].alias(f"{name}_effect") for name in regressors.names)
+    forecast = made.forecast.read().join(values, on)
+    return forecast.select("segment", "ds", "width", *regressors.names, *effects, *FORECAST_COLUMNS)
+
+
+def wallet_fit_health(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = Period(),
+    model: ModelSettings = ModelSettings(),
+    output: str | None = None,
+) -> DataFrame:
+    """Fit and store every wallet's models, and return each fit's outcome, steps and residuals."""
+    source = table_path(data_dir, "wallet_transactions")
+    output = output or new_folder(spark, "wallet-fits")
+    config = Configuration.from_folder(spark, data_dir)
+    return fit_wallets(spark, source, output, period, config, model).status.read()
+
+
 def saved_model_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The horizon of every usable saved model, split into the amounts of its four components."""
     data = Inputs(spark, data_dir)
@@ -133,7 +183,7 @@ def saved_model_refresh(
         spark, source, data.saved_models, output, period, data.router, data.calendar, model
     )
     return (
-        floor_forecast(score_saved(in_force.read(), data.calendar, model.horizon_days))
+        floor_forecast(score_saved(in_force.read(), data.calendar, model))
         .groupBy(*WALLET, "model_id", *REVIEW, "last_ds")
         .agg(F.sum("yhat").alias("horizon_amount"))
     )

@@ -1,13 +1,17 @@
 """The dates and sizes that a run can change, with their defaults."""
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+from pyspark.sql import DataFrame
+
 PLAN_DAYS = 14
 HORIZON_DAYS = 30
 MIN_HISTORY_DAYS = 30
 MIN_FIT_DAYS = 2
 HOLIDAY_MODES = ("last", "union", "none")
+BAND_WIDTHS = (50, 80, 95)
 
 
 @dataclass(frozen=True)
@@ -26,6 +30,28 @@ class Period:
             raise ValueError(f"run date {self.run_date} must come after the start {self.start}")
 
 
+@dataclass(frozen=True)
+class Regressors:
+    """Further daily inputs of the model, such as a campaign flag or an exchange rate.
+
+    ``table`` has the day ``ds`` and a numeric column for each of the ``names``, on all days that
+    are fitted or predicted. With ``keys``, such as the segment, values can differ by series. Each
+    fit standardises them on its own training days, except for the ``flags``.
+    """
+
+    table: DataFrame
+    names: Sequence[str]
+    flags: Collection[str] = ()
+    keys: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        needed = ["ds", *self.keys, *self.names]
+        if missing := [name for name in needed if name not in self.table.columns]:
+            raise ValueError(f"the regressors lack the needed columns: {', '.join(missing)}")
+        if not self.names or len(set(needed)) < len(needed) or set(self.flags) - set(self.names):
+            raise ValueError("regressors need distinct names, and the flags must be among them")
+
+
 @dataclass(frozen=True)
 class ModelSettings:
     """How a series is modelled.
@@ -33,18 +59,24 @@ class ModelSettings:
     ``prior_scale`` is the freedom of the trend to bend. ``holiday_mode`` says whose holidays a
     segment gets: those of its ``last`` listed country, the ``union`` of all, or ``none``.
     Series with fewer than ``min_history_days`` observed days are not forecast.
+
+    ``band_width`` is the percentage of days that the band should hold; its upper bound is the high
+    scenario. A fit that has not converged after ``max_iterations`` has failed.
     """
 
     prior_scale: float = 0.03
     holiday_mode: str = "last"
     min_history_days: int = MIN_HISTORY_DAYS
     horizon_days: int = HORIZON_DAYS
+    regressors: Regressors | None = None
+    band_width: float = 80
+    max_iterations: int = 100_000
 
     def __post_init__(self) -> None:
         if self.holiday_mode not in HOLIDAY_MODES:
             raise ValueError(f"holiday mode must be one of {HOLIDAY_MODES}")
-        if not self.prior_scale > 0 or self.horizon_days < 1:
-            raise ValueError("the prior scale and the horizon must be positive")
+        if not self.prior_scale > 0 or min(self.horizon_days, self.max_iterations) < 1:
+            raise ValueError("the prior scale, the horizon and the iterations must be positive")
         if self.min_history_days < MIN_FIT_DAYS:
             raise ValueError(f"a model needs at least {MIN_FIT_DAYS} observed days")
 

@@ -95,6 +95,16 @@ COEFFICIENTS = """
     holidays array<struct<holiday: string, effect: double>>
 """
 
+# A model with regressors has these too. Each enters as (value - mean) / std.
+FITTED_REGRESSORS = """
+    regressors array<struct<name: string, coefficient: double, mean: double, std: double>>
+"""
+
+# How a fit went. The residuals are in money, and ``worst_ds`` is the first day of the largest.
+FIT_HEALTH = """
+    status string, error string, iterations int, rmse double, max_residual double, worst_ds date
+"""
+
 SAVED_MODELS = f"""
     model_id bigint, id_wallet bigint, segment string, holiday_country string, first_ds date,
     last_ds date, y_scale double, {COEFFICIENTS}

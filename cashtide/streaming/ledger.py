@@ -9,13 +9,12 @@ from cashtide.configuration import Configuration
 from cashtide.functions.dates import month_start, utc_day
 from cashtide.functions.money import TOTAL, total
 from cashtide.operators.demand import WINDOW_MERGES, trailing_windows
-from cashtide.operators.funding import funding_plan
+from cashtide.operators.funding import plan_and_failures
 from cashtide.operators.ledger import cashouts
 from cashtide.operators.routing import Router
 from cashtide.operators.series import SEGMENT, segment_series, with_month_edge
 from cashtide.settings import ModelSettings, Period
 from cashtide.sources.landing import Landing
-from cashtide.sources.ledger import FORECAST_COLUMNS
 from cashtide.sources.workspace import materialize
 from cashtide.streaming.runner import StreamJob, add_totals, distinct_days, is_one_of
 
@@ -32,7 +31,7 @@ def track_segment_series(
         series = materialize(with_month_edge(segment_series(batch, router)))
         add_totals(job.table, series, {**_SERIES_MERGES, "fin_mes": F.max}, number)
 
-    return job.on_batch(cashouts(ledger.stream(FORECAST_COLUMNS), start), add)
+    return job.on_batch(cashouts(ledger.stream(router.ledger_columns), start), add)
 
 
 def track_trailing_outflow(
@@ -45,7 +44,7 @@ def track_trailing_outflow(
         windows = materialize(trailing_windows(batch, router))
         add_totals(job.table, windows, WINDOW_MERGES, number, "window_start")
 
-    return job.on_batch(cashouts(ledger.stream(FORECAST_COLUMNS), start), add)
+    return job.on_batch(cashouts(ledger.stream(router.ledger_columns), start), add)
 
 
 def land_unique_cashouts(
@@ -92,7 +91,8 @@ def refresh_funding_plan(
     """Keep the plan in ``<output>/run_date=<date>`` current as rows for past days arrive.
 
     A fit needs a segment's whole history, so the daily series are kept beside the plan. Just the
-    segments that a batch has changed are refitted.
+    segments that a batch has changed are refitted. One whose fit fails is logged, and keeps the
+    plan that it had.
     """
     job = StreamJob(ledger.spark, f"{output}/run_date={period.run_date}", interval)
     series, router = job.side_table("series"), config.router
@@ -104,11 +104,13 @@ def refresh_funding_plan(
         changed = series.read().join(added, "segment", "left_semi")
         changed = changed.withColumn("history_amount", history_amount)
         keys = ["segment", "history_amount"]
-        plan = funding_plan(changed, keys, config.registry, config.calendar, period.run_date, model)
+        plan, _ = plan_and_failures(
+            changed, keys, config.registry, config.calendar, period.run_date, model
+        )
         job.table.upsert(
             plan.select("segment", "ds", "observed_days", "history_amount", "yhat", "yhat_upper"),
             SEGMENT,
         )
 
-    rows = cashouts(ledger.stream(FORECAST_COLUMNS), period.start, period.run_date)
+    rows = cashouts(ledger.stream(router.ledger_columns), period.start, period.run_date)
     return job.on_batch(rows, refit)

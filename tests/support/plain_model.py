@@ -2,7 +2,8 @@
 
 import calendar
 import math
-from dataclasses import dataclass
+import statistics
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 
 import numpy as np
@@ -12,6 +13,9 @@ Holidays = dict[date, set[str]]
 
 CUTOFFS = [date(2025, 7, 1) + timedelta(30 * n) for n in range(7)]
 
+# The normal quantiles that bound central bands of these percentages.
+BAND_DEVIATIONS = {50: 0.6745, 80: 1.2816, 95: 1.96}
+
 
 def month_edge(ds: date) -> int:
     return int(not 3 < ds.day <= calendar.monthrange(ds.year, ds.month)[1] - 3)
@@ -22,9 +26,12 @@ class PlainModel:
     series: Series
     holidays: Holidays
     prior_scale: float = 0.03
+    regressors: dict[str, Series] = field(default_factory=dict)
+    flags: tuple[str, ...] = ()
 
     def __post_init__(self):
         self.days = sorted(self.series)
+        self.units = {name: self._unit(name) for name in self.regressors}
         self.y_scale = max(abs(y) for y in self.series.values()) or 1.0
         early = math.floor(len(self.days) * 4 / 5)
         spots = np.linspace(0, early - 1, min(25, early - 1) + 1).round().astype(int)[1:]
@@ -32,9 +39,8 @@ class PlainModel:
         self.names = sorted({name for ds in self.days for name in self.holidays.get(ds, ())})
         self.x = np.array([self.features(ds) for ds in self.days])
         self.y = np.array([self.series[ds] for ds in self.days]) / self.y_scale
-        self.precision = np.array(
-            [1 / 25] * 2 + [0] * len(self.bends) + [1 / 100] * (7 + len(self.names))
-        )
+        n_effects = 7 + len(self.names) + len(self.regressors)
+        self.precision = np.array([1 / 25] * 2 + [0] * len(self.bends) + [1 / 100] * n_effects)
         self.sigma, previous = 1.0, math.inf
         while previous - self.sigma > 1e-9 * self.sigma:
             self.theta = self._best_theta()
@@ -42,6 +48,13 @@ class PlainModel:
             variance = max(np.roots([4, len(self.y), -rss]).real)
             previous, self.sigma = self.sigma, max(math.sqrt(variance), 0.001)
 
+    def _unit(self, name: str) -> tuple[float, float]:
+        """What is taken off a regressor and what it is divided by, which cancels a constant one."""
+        values = [self.regressors[name][ds] for ds in self.days]
+        if len(set(values)) == 1:
+            return 0, math.inf
+        return (0, 1) if name in self.flags else (statistics.mean(values), statistics.stdev(values))
+
     def t(self, ds: date) -> float:
         return (ds - self.days[0]) / (self.days[-1] - self.days[0])
 
@@ -54,6 +67,7 @@ class PlainModel:
             *(wave(order * angle) for order in (1, 2, 3) for wave in (math.sin, math.cos)),
             month_edge(ds),
             *(name in self.holidays.get(ds, ()) for name in self.names),
+            *((self.regressors[name][ds] - mean) / std for name, (mean, std) in self.units.items()),
         ]
 
     def _best_theta(self) -> np.ndarray:
@@ -110,20 +124,25 @@ class PlainModel:
         return {
             "trend": terms[:end].sum(),
             "weekly": terms[end : end + 6].sum(),
-            "holidays": terms[end + 7 :].sum(),
+            "holidays": terms[end + 7 : end + 7 + len(self.names)].sum(),
             "month_edge": terms[end + 6],
             "yhat": terms.sum(),
         }
 
-    def band(self, ds: date) -> dict[str, float]:
+    def effects(self, ds: date) -> dict[str, float]:
+        terms = np.array(self.features(ds)) * self.theta * self.y_scale
+        return dict(zip(self.regressors, terms[len(terms) - len(self.regressors) :]))
+
+    def band(self, ds: date, width: int = 80) -> dict[str, float]:
         deltas = np.abs(self.theta[2 : 2 + len(self.bends)])
         drift = 2 * len(deltas) * deltas.mean() ** 2 if len(deltas) else 0
         variance = self.sigma**2 + drift * max(self.t(ds) - 1, 0) ** 3 / 3
-        yhat, margin = self.components(ds)["yhat"], 1.2816 * self.y_scale * math.sqrt(variance)
+        yhat = self.components(ds)["yhat"]
+        margin = BAND_DEVIATIONS[width] * self.y_scale * math.sqrt(variance)
         return {"yhat": yhat, "yhat_lower": yhat - margin, "yhat_upper": yhat + margin}
 
-    def floored(self, ds: date) -> dict[str, float]:
-        return {name: max(value, 0.0) for name, value in self.band(ds).items()}
+    def floored(self, ds: date, width: int = 80) -> dict[str, float]:
+        return {name: max(value, 0.0) for name, value in self.band(ds, width).items()}
 
     def plan(self, run_date: date) -> list[dict]:
         days = self.days + self.horizon()
@@ -146,7 +165,12 @@ class PlainModel:
 
 
 def backtest(
-    series: Series, holidays: Holidays, prior_scale: float = 0.03, min_days: int = 2
+    series: Series,
+    holidays: Holidays,
+    prior_scale: float = 0.03,
+    min_days: int = 2,
+    width: int = 80,
+    **regressors,
 ) -> list[dict]:
     scored = []
     for cutoff in CUTOFFS:
@@ -154,7 +178,7 @@ def backtest(
         if len(train) < min_days:
             continue
         if days := [ds for ds in series if cutoff < ds <= max(train) + timedelta(30)]:
-            model = PlainModel(train, holidays, prior_scale)
+            model = PlainModel(train, holidays, prior_scale, **regressors)
             fold = {"cutoff": cutoff, "training_mean": np.mean(list(train.values()))}
-            scored += [{**fold, "ds": ds, "y": series[ds], **model.band(ds)} for ds in days]
+            scored += [{**fold, "ds": ds, "y": series[ds], **model.band(ds, width)} for ds in days]
     return [{**row, "error_abs": abs(row["y"] - row["yhat"])} for row in scored]

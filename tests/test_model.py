@@ -77,7 +77,7 @@ def test_nothing_after_a_cutoff_reaches_its_fold(series, calendar):
 
     def predictions(rows):
         histories = pack_histories(rows, KEY, calendar)
-        scored = score_folds(histories, calendar, Folds(cutoff, cutoff), 0.03)
+        scored = score_folds(histories, calendar, Folds(cutoff, cutoff))
         return tuples(scored.select("name", "ds", "yhat", "training_mean"))
 
     inflated = F.when(F.col("ds") > cutoff, F.col("y") * 1000).otherwise(F.col("y"))
@@ -116,7 +116,7 @@ def test_the_solver_meets_the_optimality_conditions(n, seed, noise, prior_scale)
     precision = np.array([0.04] * 2 + [0.01] * 7 + [0] * len(bends))
     y = np.abs(t - rng.random()) + rng.normal(0, noise, n)
 
-    theta, sigma, _ = posterior_mode(design, y, precision, prior_scale)
+    theta, sigma, *_ = posterior_mode(design, y, precision, prior_scale, max_steps=10_000)
 
     residuals = y - design @ theta
     pull = (design.T @ residuals / sigma**2 - precision * theta) * prior_scale
