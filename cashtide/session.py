@@ -13,11 +13,6 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Stream state grows with wallets and sheets, so it is kept on disk and saved as changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Jobs and stream batches share most of their steps, whose generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a call site for every column expression makes plans slow to build.

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from cashtide.sources import schemas
 from cashtide.sources.files import Location
 from cashtide.sources.stored import StoredTable
-from cashtide.sources.tables import read_table, table_path
+from cashtide.sources.tables import conform, read_source, table_path
 
 REPLAY_BATCHES = 3
 
@@ -24,6 +25,7 @@ _ABSENT = {
     "int": "-2147483647",
     "bigint": "-9223372036854775783L",
     "decimal(18,2)": "-9876543210987654.32BD",
+    "double": "-9.876543210987654E300D",
     "date": "DATE '0001-02-03'",
     "timestamp": "TIMESTAMP_LTZ '0001-02-03 04:05:06.070809Z'",
 }
@@ -31,10 +33,14 @@ _ABSENT = {
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder where Parquet files with the declared schema of a table arrive.
+    """A folder where Parquet files with the columns of a table arrive.
+
+    All files store a column in the same type: the one that it has in the files already there, or
+    else the declared one. It is converted as in any batch job.
 
     Files that arrive later cannot be checked in advance, so each is checked as it is read: one
-    that lacks a needed column stops the job with an error that names both.
+    that lacks a needed column stops the job with an error that names both. That takes a value which
+    no real row holds, so a column stored in a type without one, such as boolean, goes unchecked.
     """
 
     spark: SparkSession
@@ -47,21 +53,30 @@ class Landing:
         reader = self.spark.readStream.schema(self._schema(needed))
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return _refuse_absent_columns(reader.parquet(self.folder))
+        return self._conformed(_refuse_absent_columns(reader.parquet(self.folder)))
 
     def landed(self, needed: Sequence[str] = ()) -> DataFrame:
         """The same columns of all files that are there now, unchecked, to read some again."""
-        return self.spark.read.schema(self._schema(needed)).parquet(self.folder)
+        return self._conformed(self.spark.read.schema(self._schema(needed)).parquet(self.folder))
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, schemas.TABLES[self.table], self.folder, rows.columns)
 
     def _schema(self, needed: Sequence[str]) -> StructType:
-        declared = StructType.fromDDL(schemas.TABLES[self.table])
-        types = {name: declared[name].dataType for name in needed or declared.names}
-        return StructType(
-            [
-                StructField(name, its, metadata={"EXISTS_DEFAULT": _ABSENT[its.simpleString()]})
-                for name, its in types.items()
-            ]
-        )
+        declared, fields = StructType.fromDDL(schemas.TABLES[self.table]), []
+        types = {one.name.lower(): one.dataType for one in [*declared, *self._stored_fields()]}
+        for name in needed or declared.names:
+            mark = _ABSENT.get(types[name].simpleString(), "NULL")
+            fields.append(StructField(name, types[name], metadata={"EXISTS_DEFAULT": mark}))
+        return StructType(fields)
+
+    def _stored_fields(self) -> list[StructField]:
+        try:
+            return read_source(self.spark, self.folder).schema.fields
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return []
 
 
 def replay_table(
@@ -73,7 +88,7 @@ def replay_table(
     unchanged, into smaller files in ``<output>/replay``, where a resumed job finds them again.
     """
     folder = table_path(data_dir, name)
-    rows = read_table(spark, data_dir, name)
+    rows = read_source(spark, folder)
     if len(rows.inputFiles()) < batches:
         copy = StoredTable(spark, f"{output}/replay")
         if not copy.exists():
@@ -85,7 +100,8 @@ def replay_table(
 
 
 def _refuse_absent_columns(rows: DataFrame) -> DataFrame:
-    tests = " ".join(f"WHEN {name} = {_ABSENT[its]} THEN '{name}'" for name, its in rows.dtypes)
+    marks = {name: _ABSENT[its] for name, its in rows.dtypes if its in _ABSENT}
+    tests = " ".join(f"WHEN {name} = {mark} THEN '{name}'" for name, mark in marks.items())
     absent = F.expr(f"CASE {tests} END")
     complaint = F.concat("_metadata.file_path", F.lit(" lacks the needed column "), absent)
     # Spark merges no other filter with one that depends on the partition. It would otherwise use a

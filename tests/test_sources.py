@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from cashtide.jobs.extract import extract_cashouts
 from cashtide.operators.ledger import cashouts
 from cashtide.plans.ledger import segment_daily_series
+from cashtide.plans.streams import stream_segment_daily_series
+from cashtide.plans.streams_sql import STREAM_SEGMENT_DAILY_SERIES
 from cashtide.settings import Period
 from cashtide.sources.landing import replay_table
 from cashtide.sources.ledger import WarehouseTable, read_ledger
 from cashtide.sources.sheet_files import read_sheet_exports
 from cashtide.sources.tables import read_table
 from cashtide.sources.workspace import new_folder, shared_folder
-from tests.support.compare import assert_same_rows, records, tuples
+from tests.support.compare import assert_same_rows, records, run_sql, tuples
 from tests.support.plans import pushed_filters
 from tests.support.rows import cashout, day, table, utc, write_rows
 
@@ -120,6 +122,19 @@ def test_a_replay_delivers_the_whole_table_in_several_batches(spark, tiny_dir, t
     assert (tmp_path / "out").exists() == (files == 1)
 
 
+@pytest.mark.parametrize("files", [1, 3])
+def test_a_stream_converts_stored_types_from_any_number_of_files(spark, tiny_dir, tmp_path, files):
+    retyped = {
+        "is_cashout": F.col("is_cashout") == "1",
+        "amt_transaction": F.col("amt_transaction").cast("decimal(30,4)"),
+    }
+    ledger = read_table(spark, tiny_dir, "wallet_transactions").withColumns(retyped)
+    ledger.repartition(files).write.parquet(str(tmp_path / "wallet_transactions.parquet"))
+    read_table(spark, tiny_dir, "segment_rules").write.parquet(f"{tmp_path}/segment_rules.parquet")
+    expected = run_sql(tiny_dir, STREAM_SEGMENT_DAILY_SERIES)
+    assert_same_rows(stream_segment_daily_series(spark, str(tmp_path)), expected)
+
+
 def test_work_folders_lie_in_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in new_folder(spark, "scratch")
 
