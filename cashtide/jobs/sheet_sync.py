@@ -7,10 +7,11 @@ a comma, a tab, a pipe or a semicolon.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cashtide.functions.delimited import DELIMITERS
+from cashtide.operators.sheet_loads import SheetLoad, inserted_totals, load_exports
 from cashtide.operators.sheets import (
     ANY_DELIMITER,
     EXPORT_ORDER,
@@ -21,10 +22,11 @@ from cashtide.operators.sheets import (
     validate_exports,
     with_amount_columns,
 )
+from cashtide.sources.catalog_table import CatalogTable
 from cashtide.sources.schemas import FUNDING_ROWS, SHEET_AMOUNTS, SHEET_COLUMNS, SHEET_PROVIDERS
 from cashtide.sources.stored import StoredTable
 from cashtide.sources.tables import literal_table
-from cashtide.sources.workspace import materialize, stage
+from cashtide.sources.workspace import materialize
 
 # Rows entered by hand, which a reload leaves in place.
 PINNED = "id = 0 OR id IS NULL"
@@ -47,45 +49,56 @@ class Archive(NamedTuple):
 
 
 def reload_sheets(
-    exports: DataFrame,
+    exports: DataFrame | SheetLoad,
     output: str,
     initial: DataFrame | None = None,
     delimiters: Sequence[str] = ANY_DELIMITER,
+    keep: Column | str = PINNED,
 ) -> Reload:
-    """Replace each sheet's unpinned rows in ``<output>/funding`` by its newest valid export.
+    """Apply ``refresh_sheets`` to ``<output>/funding``. ``<output>/report`` says what it loaded."""
+    load = exports if isinstance(exports, SheetLoad) else load_exports(exports, delimiters)
+    spark = load.rows.sparkSession
+    funding = StoredTable(spark, f"{output}/funding")
+    refresh_sheets(funding, load, keep, initial)
+    return Reload(funding, StoredTable(spark, f"{output}/report").replace(load.report))
 
-    Sheets without a valid export keep their rows. All sheets change in one step, so a stop leaves
-    the old table. ``initial`` holds the rows that the table starts with if it does not exist yet.
-    ``<output>/report`` gets the ``load_report``.
+
+def refresh_sheets(
+    target: StoredTable | CatalogTable,
+    load: SheetLoad,
+    keep: Column | str = PINNED,
+    initial: DataFrame | None = None,
+) -> DataFrame:
+    """Replace each sheet's rows by those of its newest valid export, and return the rows before.
+
+    An old row survives if ``keep`` is true of it, unless an earlier refresh inserted it. Sheets
+    without a valid export keep all their rows. ``initial`` holds the rows that the table starts
+    with if it does not exist yet.
+
+    The new rows are counted as they are written. Only if that agrees with the validation do all
+    sheets change, in one step; an error or a stop leaves the old table.
     """
-    spark = exports.sparkSession
-    funding = StoredTable(spark, f"{output}/funding")
-    report = stage(load_report(exports, delimiters), "load-report")
-    loaded = report.selectExpr("sheet_id", "loaded_export_id AS export_id").dropna()
-    current = open_chosen(exports, loaded, delimiters)
-
-    before = _rows_before(funding, initial, exports)
-    is_reloaded = (F.col("sheet_id") == F.col("reloaded_id")) & ~F.expr(PINNED)
-    kept = before.join(loaded.selectExpr("sheet_id AS reloaded_id"), is_reloaded, "left_anti")
-    new_id = F.monotonically_increasing_id() + _first_free_id(before)
-    after = clean_rows(current).withColumn("id", new_id).unionByName(kept, allowMissingColumns=True)
-    funding.replace(after.select("id", "sheet_id", "export_id", "row_no", *SHEET_COLUMNS))
-    return Reload(funding, StoredTable(spark, f"{output}/report").replace(report))
-
-
-def load_report(exports: DataFrame, delimiters: Sequence[str] = ANY_DELIMITER) -> DataFrame:
-    """Per sheet, what a reload inserts, and the first error of its newest export if that is bad."""
-    valid = F.when(F.col("outcome") == "ok", F.struct(*EXPORT_ORDER, "row_count"))
-    verdict = F.struct(*EXPORT_ORDER, "outcome", "bad_row_no")
-    sheets = validate_exports(exports, delimiters).groupBy("sheet_id")
-    return sheets.agg(F.max(valid).alias("loaded"), F.max(verdict).alias("newest")).selectExpr(
-        "sheet_id",
-        "loaded.export_id AS loaded_export_id",
-        "loaded.row_count AS inserted",
-        "newest.export_id AS newest_export_id",
-        "nullif(newest.outcome, 'ok') AS error",
-        "newest.bad_row_no",
-    )
+    before = _rows_before(target, initial)
+    is_kept = (F.expr(keep) if isinstance(keep, str) else keep).eqNullSafe(True)
+    if "export_id" in before.columns:
+        is_kept &= F.isnull("export_id")
+    loaded = load.report.dropna(subset="loaded_export_id").selectExpr("sheet_id AS reloaded_id")
+    kept = before.join(loaded, (F.col("sheet_id") == F.col("reloaded_id")) & ~is_kept, "left_anti")
+    new = {"id": F.monotonically_increasing_id() + _first_free_id(before), "_inserted": F.lit(1)}
+    columns = [*new, "sheet_id", "export_id", "row_no", *SHEET_COLUMNS]
+    rows = load.rows.withColumns(new).select(columns)
+
+    written = Observation()
+    after = rows.unionByName(kept, allowMissingColumns=True)
+    after = after.observe(written, *inserted_totals(F.col("_inserted"))).drop("_inserted")
+
+    def verify(_: DataFrame) -> dict:
+        if written.get != load.validated:
+            raise RuntimeError(f"validated {load.validated}, but wrote {written.get}")
+        return {"inserted": written.get["rows"]}
+
+    target.replace(after, verify=verify)
+    return before
 
 
 def archive_exports(
@@ -138,7 +151,7 @@ def merge_sheets(
     valid = valid_exports(validate_exports(exports, delimiters))
     records = sheet_records(valid).dropna(subset="date_label")
     winners = with_amount_columns(_newest_per_day(records, ["record"]))
-    unmerged = _rows_before(funding, initial, exports).drop("id")
+    unmerged = _rows_before(funding, initial).drop("id")
     if funding.exists():
         merged = unmerged.where("export_id IS NOT NULL")
         winners = _newest_per_day(winners.unionByName(merged), SHEET_AMOUNTS)
@@ -154,10 +167,10 @@ def _newest_per_day(rows: DataFrame, payload: Sequence[str]) -> DataFrame:
     return rows.groupBy(*_DAY).agg(newest.alias("newest")).select(*_DAY, "newest.*")
 
 
-def _rows_before(table: StoredTable, initial: DataFrame | None, exports: DataFrame) -> DataFrame:
+def _rows_before(table: StoredTable | CatalogTable, initial: DataFrame | None) -> DataFrame:
     if table.exists():
         return table.read()
-    return literal_table(exports.sparkSession, [], FUNDING_ROWS) if initial is None else initial
+    return literal_table(table.spark, [], FUNDING_ROWS) if initial is None else initial
 
 
 def _first_free_id(rows: DataFrame) -> int:

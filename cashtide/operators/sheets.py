@@ -113,24 +113,28 @@ def spread_exports(exports: DataFrame) -> DataFrame:
 
 
 def sheet_records(exports: DataFrame) -> DataFrame:
-    """One row per data record of valid exports, with ``row_no``, ``date_label`` and ``record``.
+    """One row per data record of valid exports, with ``row_no``, ``date_label`` and ``record``."""
+    placed = spread_exports(exports).select("*", header_places())
+    texts = F.posexplode(delimited.split_records("body")).alias("row_no", "text")
+    return with_record(placed.select("*", texts).where("row_no > 0")).drop("header", "body")
+
+
+def header_places() -> Column:
+    """The ``places`` of the ``SHEET_HEADERS`` in ``header``. The first of repeated ones counts."""
+    return F.transform(
+        F.lit(list(SHEET_HEADERS)), lambda name: F.array_position("header", name).cast("int") - 1
+    ).alias("places")
+
+
+def with_record(texts: DataFrame) -> DataFrame:
+    """Replace a record's ``text`` and ``places`` by its ``date_label`` and ``record``.
 
     The record is still unparsed: a struct of its ``text``, its ``delimiter`` and the ``places``
-    where its export has each of the ``SHEET_AMOUNTS``. The first of repeated headers counts.
+    where its export has each of the ``SHEET_AMOUNTS``.
     """
-    places = F.transform(
-        F.lit(list(SHEET_HEADERS)), lambda name: F.array_position("header", name).cast("int") - 1
-    )
     date_label = blank_to_null(field_at("text", F.get("places", 0), F.col("delimiter")))
     record = F.expr("struct(text, delimiter, slice(places, 2, size(places)) AS places)")
-    return (
-        spread_exports(exports)
-        .withColumn("places", places)
-        .select("*", F.posexplode(delimited.split_records("body")).alias("row_no", "text"))
-        .where("row_no > 0")
-        .withColumns({"date_label": date_label, "record": record})
-        .drop("header", "body", "places", "text")
-    )
+    return texts.withColumns({"date_label": date_label, "record": record}).drop("places", "text")
 
 
 def amount_cells(record: str) -> Column:
@@ -160,9 +164,13 @@ def with_amount_columns(records: DataFrame) -> DataFrame:
     return with_amounts(records).selectExpr("* EXCEPT (record, amounts)", *columns)
 
 
-def clean_rows(exports: DataFrame) -> DataFrame:
-    """The records of valid exports with the fixed sheet columns."""
-    records = sheet_records(exports)
+def typed_rows(records: DataFrame) -> DataFrame:
+    """Records with the fixed sheet columns."""
     return with_amount_columns(
         records.select("export_id", "sheet_id", "row_no", "date_label", "record")
     )
+
+
+def clean_rows(exports: DataFrame) -> DataFrame:
+    """The ``typed_rows`` of valid exports."""
+    return typed_rows(sheet_records(exports))

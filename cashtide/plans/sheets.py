@@ -1,9 +1,13 @@
 """The treasury desks' funding sheets: loading them, checking them and adding them up."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cashtide.jobs.sheet_sync import load_report, merge_sheets, reload_sheets
+from cashtide.jobs.sheet_publish import publish_sheets
+from cashtide.jobs.sheet_sync import PINNED, merge_sheets, reload_sheets
 from cashtide.operators import sheet_audit
+from cashtide.operators.sheet_loads import load_report
 from cashtide.operators.sheets import (
     COMMA_ONLY,
     clean_rows,
@@ -13,6 +17,7 @@ from cashtide.operators.sheets import (
 )
 from cashtide.plans.inputs import Inputs
 from cashtide.settings import Period
+from cashtide.sources.catalog_table import CatalogTable
 from cashtide.sources.schemas import SHEET_COLUMNS
 from cashtide.sources.workspace import new_folder
 
@@ -37,9 +42,27 @@ def sheet_table_reload(spark: SparkSession, data_dir: str, output: str | None =
     return reload.funding.read()
 
 
+def funding_catalog_publish(
+    spark: SparkSession,
+    data_dir: str,
+    table: str | None = None,
+    keep: str = f"{PINNED} OR date_label IS NULL",
+    output: str | None = None,
+) -> DataFrame:
+    """Publish the synced rows under a catalog name, and count per sheet what stayed, went and came.
+
+    A table that does not exist yet starts as ``funding_rows``. Without a name, it gets a new one.
+    """
+    data, output = Inputs(spark, data_dir), output or new_folder(spark, "funding-table")
+    target = CatalogTable(spark, table or f"funding_{uuid4().hex[:12]}", output)
+    if not target.exists():
+        target.replace(data.table("funding_rows"))
+    return publish_sheets(data.exports, target.name, keep, output, COMMA_ONLY).reconciliation
+
+
 def sheet_sync_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the reload: per sheet, the rows it would insert and the error it would meet."""
-    return load_report(Inputs(spark, data_dir).exports, COMMA_ONLY)
+    return load_report(validate_exports(Inputs(spark, data_dir).exports))
 
 
 def sheet_sync_outages(spark: SparkSession, data_dir: str) -> DataFrame:

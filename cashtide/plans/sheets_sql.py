@@ -96,6 +96,28 @@ SELECT * FROM funding_rows
 WHERE coalesce(id, 0) = 0 OR sheet_id NOT IN (SELECT sheet_id FROM ({CURRENT_EXPORTS}))
 """
 
+FUNDING_CATALOG_PUBLISH = f"""
+WITH fates AS (
+    SELECT *, 'inserted' AS fate FROM ({CURRENT_ROWS})
+    UNION ALL BY NAME
+    SELECT *, if(coalesce(id, 0) = 0 OR date_label IS NULL
+                 OR sheet_id NOT IN (SELECT sheet_id FROM ({CURRENT_EXPORTS})),
+                 'kept', 'deleted') AS fate
+    FROM funding_rows
+    UNION ALL BY NAME
+    SELECT sheet_id FROM sheet_exports
+)
+SELECT sheet_id, newest.export_id,
+       count(*) FILTER (fate != 'inserted') AS rows_before,
+       count(*) FILTER (fate = 'kept') AS rows_kept,
+       count(*) FILTER (fate = 'deleted') AS rows_deleted,
+       count(*) FILTER (fate = 'inserted') AS rows_inserted,
+       count(*) FILTER (fate != 'deleted') AS rows_after,
+       CAST(sum(if(fate != 'deleted', list_count([{", ".join(SHEET_PROVIDERS)}]), 0)) AS bigint)
+           AS n_amounts
+FROM fates LEFT JOIN ({CURRENT_EXPORTS}) newest USING (sheet_id) GROUP BY ALL
+"""
+
 SHEET_SYNC_REPORT = f"""
 WITH checked AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY sheet_id ORDER BY fetched_at, export_id) AS nth

@@ -7,19 +7,22 @@ from cashtide.sources import schemas
 from cashtide.sources.tables import conform, read_source
 
 FILES_PREFIX = "files:"
+SHEET_FILES = "*.csv"
+
 _FILE_NAME = r"/(\d{1,18})-(\d{1,18})\.csv\z"
 
 
 def read_sheet_exports(spark: SparkSession, source: str) -> DataFrame:
     """The ``sheet_exports`` rows of a Parquet path, of ``table:NAME`` or of ``files:FOLDER``."""
     if source.startswith(FILES_PREFIX):
-        return read_sheet_files(spark, source.removeprefix(FILES_PREFIX))
+        return read_sheet_files(spark, source.removeprefix(FILES_PREFIX)).drop("file_id")
     return conform(read_source(spark, source), schemas.SHEET_EXPORTS, source)
 
 
 def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
     """One export per file ``<sheet_id>-<export_id>.csv``, fetched when it was last modified."""
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    reader = spark.read.options(pathGlobFilter=SHEET_FILES, recursiveFileLookup=True)
+    files = reader.load(folder, "binaryFile")
     path = F.col("path")
     complaint = F.concat(path, F.lit(" is not named <sheet_id>-<export_id>.csv"))
     checked = F.when(path.rlike(_FILE_NAME), path).otherwise(F.raise_error(complaint))
@@ -29,4 +32,5 @@ def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
         F.col("modificationTime").alias("fetched_at"),
         F.lit(200).alias("http_status"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
+        F.col("_metadata.file_path").alias("file_id"),
     )
