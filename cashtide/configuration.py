@@ -1,20 +1,24 @@
 """The three small tables that tell a run which segments exist and how to model them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cashtide.operators.conditions import ConditionRouter, Conditions
+from cashtide.operators.holiday_rules import rule_calendar
 from cashtide.operators.public_holidays import FIRST_YEAR, public_holidays
 from cashtide.operators.routing import Router
 from cashtide.presets import established_registry, established_rules
-from cashtide.sources.tables import read_table
+from cashtide.sources.tables import literal_table, read_table
+from cashtide.sources.workspace import stage
 
 
 @dataclass(frozen=True)
 class Configuration:
     registry: DataFrame
-    rules: DataFrame
+    rules: DataFrame | ConditionRouter
     calendar: DataFrame
 
     @classmethod
@@ -29,6 +33,30 @@ class Configuration:
         calendar = public_holidays(spark, min(FIRST_YEAR, year), year + 1)
         return cls(established_registry(spark), established_rules(spark), calendar)
 
+    def with_conditions(self, conditions: Conditions) -> "Configuration":
+        """These segments in place of the present ones, reported in the order given.
+
+        A segment that the registry knows keeps its display name, holidays and sheet columns.
+        """
+        spark = self.registry.sparkSession
+        router = ConditionRouter(spark, conditions)
+        named = [{"segment": name, "report_order": n} for n, name in enumerate(conditions, start=1)]
+        registry = (
+            literal_table(spark, named, "segment string, report_order int")
+            .join(self.registry.drop("report_order"), "segment", "left")
+            .withColumn("display_name", F.coalesce("display_name", "segment"))
+        )
+        return replace(self, registry=registry, rules=router)
+
+    def with_holiday_rules(self, rules: DataFrame, year: int) -> "Configuration":
+        """Build the calendars of the countries in ``holiday_rules``, through the following year.
+
+        Countries for which the rules give no holiday keep the calendar that they have.
+        """
+        built = stage(rule_calendar(rules, min(FIRST_YEAR, year), year + 1), "calendar")
+        others = self.calendar.join(built, "country", "left_anti")
+        return replace(self, calendar=built.unionByName(others))
+
     @cached_property
-    def router(self) -> Router:
-        return Router(self.rules)
+    def router(self) -> Router | ConditionRouter:
+        return self.rules if isinstance(self.rules, ConditionRouter) else Router(self.rules)

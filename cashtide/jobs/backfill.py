@@ -43,7 +43,7 @@ def backfill_plans(
     if not missing:
         return []
     period = Period(start, missing[-1])
-    rows = read_cashouts(spark, source, period, config, "dat_posted")
+    rows = read_cashouts(spark, source, period, config.router, "dat_posted")
     posted = rows.where(F.col("dat_posted") < utc_midnight(period.run_date))
     series = series_known_on(posted, config.router, missing)
     plans, failures = plan_and_failures(

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashtide.configuration import Configuration
+from cashtide.operators.conditions import ConditionRouter
 from cashtide.operators.ledger import cashouts
+from cashtide.operators.routing import Router
 from cashtide.settings import Period
 from cashtide.sources.ledger import FORECAST_COLUMNS, LedgerSource, read_ledger
 from cashtide.sources.schemas import ROUTING_CODES
@@ -11,10 +12,14 @@ from cashtide.sources.stored import StoredTable
 
 
 def read_cashouts(
-    spark: SparkSession, source: LedgerSource, period: Period, config: Configuration, *more: str
+    spark: SparkSession,
+    source: LedgerSource,
+    period: Period,
+    router: Router | ConditionRouter,
+    *more: str,
 ) -> DataFrame:
     """The period's cash-outs with the columns that are needed to route them, and ``more``."""
-    needed = dict.fromkeys([*config.router.ledger_columns, *more])
+    needed = dict.fromkeys([*router.ledger_columns, *more])
     return cashouts(read_ledger(spark, source, period, list(needed)), period.start, period.run_date)
 
 

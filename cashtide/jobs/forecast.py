@@ -35,7 +35,7 @@ def forecast_segments(
     widths: Sequence[float] = BAND_WIDTHS,
 ) -> Forecast:
     """Store ``<output>/models`` and ``/status``, and score the stored models into ``/forecast``."""
-    series = segment_series(read_cashouts(spark, source, period, config), config.router)
+    series = segment_series(read_cashouts(spark, source, period, config.router), config.router)
     fits = store_fits(series, SEGMENT, output, config, model)
     scored = score_models(fits.models.read(), f"{output}/forecast", config.calendar, model, widths)
     return Forecast(*fits, scored)

@@ -36,7 +36,7 @@ def publish_funding_report(
     The report's notes hold the number of segments ``processed`` and those ``skipped``: for having
     no data, for being too short, or because their fit failed. All others are planned regardless.
     """
-    rows = read_cashouts(spark, source, period, config)
+    rows = read_cashouts(spark, source, period, config.router)
     series = require_unique_days(segment_series(rows, config.router), SEGMENT)
     fits = materialize(fit_registered(series, SEGMENT, config.registry, config.calendar, model))
     summary = _summarize(fits, config.registry)

@@ -11,12 +11,11 @@ from cashtide.configuration import Configuration
 from cashtide.jobs.extract import read_cashouts
 from cashtide.operators.fitting import fit_models
 from cashtide.operators.forecasting import fit_registered
-from cashtide.operators.ledger import cashouts
 from cashtide.operators.routing import Router
 from cashtide.operators.series import WALLET, wallet_series
 from cashtide.operators.upkeep import REVIEW, newest_models, refit_where_due, review_models
 from cashtide.settings import ModelSettings, Period
-from cashtide.sources.ledger import FORECAST_COLUMNS, LedgerSource, read_ledger
+from cashtide.sources.ledger import LedgerSource
 from cashtide.sources.stored import StoredTable
 from cashtide.sources.workspace import materialize, stage
 
@@ -85,7 +84,7 @@ def fit_wallets(
     model: ModelSettings = ModelSettings(),
 ) -> Fits:
     """The ``store_fits`` of every known wallet within every registered segment."""
-    rows = read_cashouts(spark, source, period, config, "id_wallet")
+    rows = read_cashouts(spark, source, period, config.router, "id_wallet")
     return store_fits(wallet_series(rows, config.router), WALLET, output, config, model)
 
 
@@ -105,8 +104,7 @@ def refresh_models(
     series is long enough. The table has the columns of ``saved_models`` and those of the review,
     so it can be scored, or be the input of the next refresh.
     """
-    ledger = read_ledger(spark, source, period, ("id_wallet", *FORECAST_COLUMNS))
-    series = wallet_series(cashouts(ledger, period.start, period.run_date), router)
+    series = wallet_series(read_cashouts(spark, source, period, router, "id_wallet"), router)
     current = materialize(newest_models(saved))
     series = materialize(series.join(current, list(WALLET), "left_semi"))
     reviewed = materialize(review_models(current, series, calendar, period.run_date, model))

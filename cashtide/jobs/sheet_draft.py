@@ -46,7 +46,7 @@ def draft_sheet(
     Each weekday's prediction is divided among its segment's sheet columns in the proportions that
     the desks' current sheets have used. Weekends stay empty, since Friday covers them.
     """
-    series = segment_series(read_cashouts(spark, source, period, config), config.router)
+    series = segment_series(read_cashouts(spark, source, period, config.router), config.router)
     plan, failed = plan_and_failures(
         series, SEGMENT, config.registry, config.calendar, period.run_date, model
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cashtide.functions.dates import day_number, month_edge, month_start, utc_day, week_start
 from cashtide.functions.money import AMOUNT, TOTAL, ratio, total
 from cashtide.operators.routing import Router
+from cashtide.settings import Period
 
 STRESS_WINDOWS = (1, 3, 7, 14)
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -85,6 +86,32 @@ def calendar_profile(series: DataFrame, holidays: DataFrame) -> DataFrame:
     )
 
 
+def holiday_payouts(series: DataFrame, calendar: DataFrame, period: Period) -> DataFrame:
+    """Each row of the calendar with the payouts of the series that have its country's holidays.
+
+    They are null outside the period. ``usual_amount`` is the mean of that weekday's observed days
+    that are no holidays.
+    """
+    paid = series.select(F.explode("countries").alias("country"), "ds", "y", "n_rows")
+    days = (
+        paid.unionByName(calendar, allowMissingColumns=True)
+        .groupBy("country", "ds")
+        .agg(
+            F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
+            total("y").alias("amount"),
+            F.collect_set("holiday").alias("names"),
+        )
+    )
+    weekday = Window.partitionBy("country", F.weekday("ds"))
+    ordinary = F.when(F.size("names") == 0, F.col("amount"))
+    usual = ratio(F.sum(ordinary).over(weekday), F.count(ordinary).over(weekday))
+    is_known = (F.col("ds") >= period.start) & (F.col("ds") < period.run_date)
+    known = (F.when(is_known, F.col(name)).alias(name) for name in ("n_rows", "amount"))
+    return days.withColumn("usual_amount", usual).select(
+        "country", "ds", F.explode("names").alias("holiday"), *known, "usual_amount"
+    )
+
+
 def peak_need(
     series: DataFrame, keys: Sequence[str], window_days: Sequence[int] = STRESS_WINDOWS
 ) -> DataFrame:

@@ -4,6 +4,8 @@ A series names its calendars in an array column, ``countries``. That one convent
 segments, wallets, corridors and saved models.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +38,11 @@ def with_registry_countries(series: DataFrame, registry: DataFrame, mode: str) -
     return series.join(countries, "segment")
 
 
-def destination_countries(destination: ColumnOrName) -> Column:
+def destination_countries(
+    destination: ColumnOrName, calendars: Mapping[str, str] = DESTINATION_CALENDARS
+) -> Column:
     """The ``countries`` of a payout destination: its own calendar, or none."""
-    codes = F.map_from_arrays(
-        F.lit(list(DESTINATION_CALENDARS)), F.lit(list(DESTINATION_CALENDARS.values()))
-    )
+    codes = F.map_from_arrays(F.lit(list(calendars)), F.lit(list(calendars.values())))
     return F.array_compact(F.array(F.try_element_at(codes, destination)))
 
 

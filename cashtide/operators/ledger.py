@@ -9,6 +9,11 @@ from cashtide.functions.dates import SECONDS_PER_DAY, utc_day, utc_midnight
 
 _POSTING_DELAY = "unix_micros(dat_posted) - unix_micros(dat_transaction)"
 
+# Distinct ids are counted exactly, as bits in words of 64 neighbouring ids. Ids are issued in
+# sequence, so this shuffles up to 64 times fewer rows than a distinct count would.
+ID_WORD = "shiftright(id_transaction, 6)"
+ID_BITS = "bit_or(shiftleft(1L, CAST(id_transaction & 63 AS int)))"
+
 FAULTS = {
     "no_time": "dat_transaction IS NULL",
     "no_amount": "amt_transaction IS NULL",
@@ -37,15 +42,9 @@ def cashouts(ledger: DataFrame, start: date, run_date: date | None = None) -> Da
 
 
 def quality_by_posting_day(ledger: DataFrame) -> DataFrame:
-    """Per posting day: the rows, the repeated rows and the rows with each of the ``FAULTS``.
-
-    Distinct ids are counted exactly, as bits in words of 64 neighbouring ids. Ids are issued in
-    sequence, so this shuffles up to 64 times fewer rows than a distinct count would.
-    """
-    words = ledger.groupBy(
-        utc_day("dat_posted").alias("posted_ds"), F.shiftright("id_transaction", 6)
-    ).agg(
-        F.expr("bit_or(shiftleft(1L, CAST(id_transaction & 63 AS int))) AS ids_seen"),
+    """Per posting day: the rows, the repeated rows and the rows with each of the ``FAULTS``."""
+    words = ledger.groupBy(utc_day("dat_posted").alias("posted_ds"), F.expr(ID_WORD)).agg(
+        F.expr(ID_BITS).alias("ids_seen"),
         F.count("*").alias("n_rows"),
         *(F.expr(f"count_if({fault}) AS {name}") for name, fault in FAULTS.items()),
     )

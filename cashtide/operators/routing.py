@@ -12,47 +12,47 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cashtide.functions.columns import sql_literal, with_columns_once
+from cashtide.operators.rule_index import RULE_LISTS, indexed_matches
 from cashtide.sources.ledger import FORECAST_COLUMNS
 from cashtide.sources.schemas import ROUTING_CODES
-from cashtide.sources.workspace import materialize
+from cashtide.sources.workspace import materialize, stage
 
 MAX_INLINE_RULES = 500
-# Matched code combinations are sent to every task up to this size, and are shuffled beyond it.
-MAX_BROADCAST_BYTES = 64 << 20
+MAX_INDEXED_BYTES = 16 << 20
 _WORD_BITS = 63
 
 # An aggregate of some rows, and the aggregate that combines its results for several sets of rows.
 Measure = tuple[Column, Callable[[str], Column]]
 
-# The ledger column that each list of a rule tests.
-RULE_LISTS = {
-    "providers": "cod_provider",
-    "transaction_types": "des_transaction_type",
-    "countries": "des_dest_ent_country",
-    "pay_flows": "des_pay_flow",
-    "currencies": "cod_dest_acc_currency",
-}
-
 
 class Router:
     """Applies a rule table to any rows that have the five routing codes.
 
-    Up to ``inline_limit`` rules become one expression, which routes rows where they are scanned.
-    A table of any larger size is never fetched: it is joined to the distinct code combinations,
-    with the same results. Streams are routed batch by batch, so both ways serve them too.
+    Up to ``inline_limit`` rules become one expression. More are sent to the tasks as an index, up
+    to ``index_bytes`` of them as JSON. Either way, rows are routed in one scan and not shuffled.
+    A table of any larger size is never fetched: it is joined to the distinct code combinations.
+    All three ways give the same results, and serve streams too, which are routed batch by batch.
     """
 
     ledger_columns = FORECAST_COLUMNS
 
-    def __init__(self, rules: DataFrame, inline_limit: int = MAX_INLINE_RULES):
-        self.rules = rules
+    def __init__(
+        self,
+        rules: DataFrame,
+        inline_limit: int = MAX_INLINE_RULES,
+        index_bytes: int = MAX_INDEXED_BYTES,
+    ):
+        self.rules, self._inline_rules, self._indexed_rules = rules, None, None
         fetched = rules.take(inline_limit + 1)
-        self._inline_rules = fetched if len(fetched) <= inline_limit else None
+        if len(fetched) <= inline_limit:
+            self._inline_rules = fetched
+        elif rules.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] <= index_bytes:
+            self._indexed_rules = rules.toArrow()
 
     def aggregate(self, rows: DataFrame, keys: Sequence[str], **measures: Measure) -> DataFrame:
         """The measures per value of the keys, one of which is ``segment``.
 
-        The rows are scanned once and shuffled only as totals. Where rules are joined, the rows
+        The rows are scanned once and shuffled only as totals. With many rules, the rows
         are added up per code combination first, and the totals are routed.
         """
         columns = [first.alias(name) for name, (first, _) in measures.items()]
@@ -64,7 +64,8 @@ class Router:
 
     def pinned(self, totals: DataFrame) -> DataFrame:
         """Totals ready to be routed. Joined rules read them twice, so they are then kept."""
-        return materialize(totals) if self._inline_rules is None else totals
+        is_joined = self._inline_rules is None and self._indexed_rules is None
+        return materialize(totals) if is_joined else totals
 
     def route(self, rows: DataFrame) -> DataFrame:
         """One row per input row and ``segment`` that it belongs to."""
@@ -85,6 +86,8 @@ class Router:
         return self._with_matches(rows, "rule_id", "rule_ids")
 
     def _with_matches(self, rows: DataFrame, label: str, name: str) -> DataFrame:
+        if self._indexed_rules is not None:
+            return rows.withColumn(name, indexed_matches(self._indexed_rules, label))
         if self._inline_rules is None:
             return _join_matches(rows, self.rules, label, name)
         tested, candidates, is_hit = self._test_inline(rows, label)
@@ -152,7 +155,8 @@ def _join_matches(rows: DataFrame, rules: DataFrame, label: str, name: str) -> D
     """Add ``name``, the sorted ``label`` values of the matching rules, without fetching them.
 
     Each rule is filed under the values of its first list, so a code combination meets only the
-    rules that one of its own codes points to, and those that have no list at all.
+    rules that one of its own codes points to, and those that have no list at all. The matches are
+    stored, so Spark can broadcast them if they are few, and else split a hot combination's rows.
     """
     untested = "struct('' AS list, '' AS value)"
     filings = ", ".join(
@@ -172,7 +176,7 @@ def _join_matches(rows: DataFrame, rules: DataFrame, label: str, name: str) -> D
 
     coded = rows.withColumn("_codes", F.struct(*ROUTING_CODES))
     filed = rules.selectExpr("*", f"explode(coalesce({filings}, array({untested}))) AS entry")
-    matches = materialize(
+    matches = (
         coded.select("_codes")
         .distinct()
         .selectExpr("_codes", f"explode(array({lookups}, {untested})) AS entry")
@@ -181,8 +185,5 @@ def _join_matches(rows: DataFrame, rules: DataFrame, label: str, name: str) -> D
         .groupBy("_codes")
         .agg(F.sort_array(F.collect_set(label)).alias(name))
     )
-    (size,) = matches.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    if (size or 0) <= MAX_BROADCAST_BYTES:
-        matches = F.broadcast(matches)
-    joined = coded.join(matches, "_codes", "left").drop("_codes")
+    joined = coded.join(stage(matches, "rule-matches"), "_codes", "left").drop("_codes")
     return joined.withColumn(name, F.coalesce(name, F.array()))

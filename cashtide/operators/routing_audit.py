@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from cashtide.functions.dates import month_start
 from cashtide.functions.money import total
 from cashtide.functions.text import tidy_code
+from cashtide.operators.conditions import ConditionRouter
 from cashtide.operators.routing import Router
-from cashtide.operators.series import code_totals
+from cashtide.operators.series import code_totals, daily_totals
 from cashtide.sources.schemas import ROUTING_CODES
 
 
@@ -84,3 +85,26 @@ def coverage_by_rule(cashouts: DataFrame, router: Router) -> DataFrame:
             F.max("ds").alias("last_ds"),
         )
     )
+
+
+def change_impact(
+    cashouts: DataFrame, present: Router | ConditionRouter, proposed: ConditionRouter
+) -> DataFrame:
+    """The cash-outs of each pair of a present and a proposed segment; null is a side without any.
+
+    Cash-outs with neither are left out. The pairs are drawn after adding up each day's cash-outs
+    that have the same segments, so their number depends on the rules and not on the ledger.
+    """
+    rows = proposed.with_segments(cashouts).withColumnRenamed("segments", "proposed")
+    return (
+        daily_totals(present.with_segments(rows), ["segments", "proposed"])
+        .withColumn("present_segment", F.explode_outer("segments"))
+        .withColumn("proposed_segment", F.explode_outer("proposed"))
+        .dropna("all", subset=["present_segment", "proposed_segment"])
+        .groupBy("present_segment", "proposed_segment")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            total("y").alias("amount"),
+            F.count_distinct("ds").alias("observed_days"),
+        )
+    )

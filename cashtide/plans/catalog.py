@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from cashtide.plans import (
     backtests,
+    calendars,
     corridors,
     demand,
     funding,
@@ -17,7 +18,18 @@ from cashtide.plans import (
     streams,
 )
 
-TOPICS = (funding, ledger, demand, models, backtests, corridors, stored_runs, sheets, streams)
+TOPICS = (
+    funding,
+    ledger,
+    demand,
+    models,
+    calendars,
+    backtests,
+    corridors,
+    stored_runs,
+    sheets,
+    streams,
+)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -6,8 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cashtide.jobs.extract import extract_cashouts
+from cashtide.jobs.ledger_archive import archive_and_extract
+from cashtide.jobs.routing_trial import try_conditions
 from cashtide.jobs.series_merge import merge_loads
 from cashtide.operators import routing_audit
+from cashtide.operators.conditions import Conditions
 from cashtide.operators.demand import late_restatements
 from cashtide.operators.ledger import quality_by_posting_day
 from cashtide.operators.series import SEGMENT, require_unique_days, with_month_edge
@@ -19,6 +22,16 @@ from cashtide.sources.workspace import new_folder
 
 LOAD_BOUNDARIES = (date(2026, 1, 1), date(2026, 2, 1))
 
+# Segments by ticket size, desk and opening hours, as an alternative to those by provider.
+PROPOSED_SEGMENTS = {
+    "large_bank": "des_transaction_type = 'SENT_TO_BANK' AND amount_trx >= 2000",
+    "small_ticket": "amount_trx > 0 AND amount_trx < 500 AND NOT cod_provider = 'MANUAL'",
+    "manual_desk": """cod_provider = 'MANUAL'
+        AND NOT (des_dest_ent_country = 'GUATEMALA' AND cod_dest_acc_currency = 'GTQ')""",
+    "always_on": """endswith(des_transaction_type, '_CRYPTO')
+        OR endswith(des_transaction_type, '_CARD') OR weekday(ds) >= 5""",
+}
+
 
 def cashout_extract(
     spark: SparkSession, data_dir: str, period: Period = Period(), output: str | None = None
@@ -28,6 +41,18 @@ def cashout_extract(
     return extract_cashouts(spark, source, output or new_folder(spark, "extract"), period).read()
 
 
+def ledger_month_archive(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = Period(date(2025, 10, 15), date(2026, 2, 1)),
+    output: str | None = None,
+) -> DataFrame:
+    """Archive the ledger by month, extract a period from it, and give each month's totals."""
+    source = table_path(data_dir, "wallet_transactions")
+    output = output or new_folder(spark, "ledger-archive")
+    return archive_and_extract(spark, source, output, period).control_totals
+
+
 def ledger_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per posting day, the counts of ledger faults that would distort a forecast unnoticed."""
     return quality_by_posting_day(Inputs(spark, data_dir).table("wallet_transactions"))
@@ -93,3 +118,14 @@ def rule_coverage(spark: SparkSession, data_dir: str, period: Period = Period())
     """What each rule catches, and what would go unfunded without it."""
     data = Inputs(spark, data_dir, period)
     return routing_audit.coverage_by_rule(data.cashouts, data.router)
+
+
+def routing_change_impact(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = Period(),
+    proposed: Conditions = PROPOSED_SEGMENTS,
+) -> DataFrame:
+    """The money that segments proposed as free conditions would take from each present one."""
+    source = table_path(data_dir, "wallet_transactions")
+    return try_conditions(spark, source, proposed, period, Inputs(spark, data_dir).router)

@@ -133,3 +133,38 @@ FROM segment_rules
 LEFT JOIN (SELECT *, unnest(rule_ids) AS rule_id FROM ({MATCHES})) USING (rule_id)
 GROUP BY ALL
 """
+
+ROUTING_CHANGE_IMPACT = f"""
+WITH tested AS (
+    SELECT *, list_distinct([
+        if(des_transaction_type = 'SENT_TO_BANK' AND amount_trx >= 2000, 'large_bank', NULL),
+        if(amount_trx > 0 AND amount_trx < 500 AND cod_provider IS DISTINCT FROM 'MANUAL',
+           'small_ticket', NULL),
+        if(cod_provider = 'MANUAL' AND (des_dest_ent_country IS DISTINCT FROM 'GUATEMALA'
+                                        OR cod_dest_acc_currency IS DISTINCT FROM 'GTQ'),
+           'manual_desk', NULL),
+        if(regexp_matches(des_transaction_type, '_(CRYPTO|CARD)$') OR isodow(ds) > 5,
+           'always_on', NULL)
+    ]) AS proposed
+    FROM ({MATCHES})
+)
+SELECT present_segment, proposed_segment, count(*) AS n_rows,
+       coalesce(sum(amount_trx), 0) AS amount, count(DISTINCT ds) AS observed_days
+FROM tested,
+     unnest(if(segments = [], [NULL], segments)) AS a(present_segment),
+     unnest(if(proposed = [], [NULL], proposed)) AS b(proposed_segment)
+WHERE len(segments) + len(proposed) > 0 GROUP BY ALL
+"""
+
+LEDGER_MONTH_ARCHIVE = """
+SELECT coalesce(strftime(dat_transaction, '%Y-%m'), 'undated') AS ledger_month,
+       count(*) AS n_rows, count(DISTINCT id_transaction) AS n_transactions,
+       coalesce(sum(amt_transaction), 0) AS net_amount,
+       count(*) FILTER (is_extracted) AS period_rows,
+       coalesce(sum(-amt_transaction) FILTER (is_extracted), 0) AS period_amount
+FROM (
+    SELECT *, is_cashout = '1' AND dat_transaction >= DATE '2025-10-15'
+              AND dat_transaction < DATE '2026-02-01' AS is_extracted
+    FROM wallet_transactions
+) GROUP BY ALL
+"""

@@ -99,6 +99,14 @@ DESTINATION_CALENDARS = {
     "UNITED KINGDOM": "GB",
 }
 
+# The same with the destinations that have holidays only where rules are given for them.
+DESTINATION_CODES = DESTINATION_CALENDARS | {
+    "GUATEMALA": "GT",
+    "URUGUAY": "UY",
+    "PARAGUAY": "PY",
+    "NICARAGUA": "NI",
+}
+
 
 @dataclass(frozen=True)
 class Corridor:

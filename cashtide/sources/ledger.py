@@ -1,17 +1,29 @@
-"""The transaction ledger, from a Parquet folder, a catalog table or a SQL warehouse."""
+"""The transaction ledger, from a Parquet folder, an archive, a catalog table or a SQL warehouse."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date, timedelta
+from operator import gt, lt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cashtide.settings import Period
 from cashtide.sources import schemas
-from cashtide.sources.tables import conform, read_source
+from cashtide.sources.stored import StoredTable
+from cashtide.sources.tables import CATALOG_PREFIX, conform, read_source
 
 # All that a forecast needs of the ledger. Sources without ids or posting times can be forecast.
 FORECAST_COLUMNS = ("dat_transaction", "amt_transaction", "is_cashout", *schemas.ROUTING_CODES)
 
+# The column that divides an archive by the UTC month of ``dat_transaction``, and its value if that
+# is null. Any ledger with this column is taken to be divided in the same way.
+LEDGER_MONTH = "ledger_month"
+UNDATED = "undated"
+
+_BY_MONTH = {LEDGER_MONTH: "%Y-%m"}
+
 
 @dataclass(frozen=True)
 class WarehouseTable:
@@ -36,7 +48,20 @@ class WarehouseTable:
         }
 
 
-LedgerSource = str | WarehouseTable
+@dataclass(frozen=True)
+class PartitionedLedger:
+    """A Parquet path or ``table:NAME`` whose partitions follow the UTC day of ``dat_transaction``.
+
+    ``columns`` has the ``strftime`` pattern of each partition column, from the year down, such as
+    ``{"year": "%Y", "month": "%m"}`` or ``{"month": "%Y-%m-01"}``. They may be numbers, dates or
+    text with leading zeros.
+    """
+
+    source: str
+    columns: Mapping[str, str]
+
+
+LedgerSource = str | WarehouseTable | PartitionedLedger
 
 
 def read_ledger(
@@ -48,17 +73,64 @@ def read_ledger(
 ) -> DataFrame:
     """The needed ledger columns with their declared types; fails if the source lacks one.
 
-    ``source`` is a Parquet path, ``table:NAME`` or a ``WarehouseTable``. Rows outside the period,
-    which has no end if it is ``open_ended``, may be left out. Exact filters are the caller's, and
-    Spark pushes them down to all three kinds.
+    A plain ``source`` is a Parquet path, the path of an archive or ``table:NAME``. Rows outside the
+    period, which has no end if it is ``open_ended``, may be left out, and partitions outside it are
+    not read. Exact filters are the caller's, and Spark pushes them down to all kinds of source.
     """
-    if isinstance(source, WarehouseTable):
-        rows = spark.read.format("jdbc").options(**source.reader_options(period)).load()
-    else:
-        rows = read_source(spark, source)
+    last_day = date.max if open_ended else period.run_date - timedelta(1)
+    rows = _open(spark, source, period, (period.start, last_day))
     if ("dat_transaction", "timestamp_ntz") in rows.dtypes:
         # Once these times are converted, no filter on them could reach the source.
         rows = rows.where(f"dat_transaction >= TIMESTAMP_NTZ '{period.start}'")
         if not open_ended:
             rows = rows.where(f"dat_transaction < TIMESTAMP_NTZ '{period.run_date}'")
     return conform(rows, schemas.LEDGER, f"the ledger {source}", needed)
+
+
+def read_whole_ledger(spark: SparkSession, source: LedgerSource, period: Period) -> DataFrame:
+    """Every row, with the declared columns in their types and all others as they are.
+
+    The period only tells a warehouse's connections how to share the rows.
+    """
+    rows = _open(spark, source, period)
+    return conform(rows, schemas.LEDGER, f"the ledger {source}", keep_others=True)
+
+
+def _open(
+    spark: SparkSession, source: LedgerSource, period: Period, days: tuple[date, date] | None = None
+) -> DataFrame:
+    """The source's own columns, in all partitions or those from a first to a last day."""
+    if isinstance(source, WarehouseTable):
+        return spark.read.format("jdbc").options(**source.reader_options(period)).load()
+    if isinstance(source, PartitionedLedger):
+        rows, columns = read_source(spark, source.source), source.columns
+    else:
+        rows = _read_plain(spark, str(source), days)
+        columns = _BY_MONTH if (LEDGER_MONTH, "string") in rows.dtypes else {}
+    if missing := [name for name in columns if name not in rows.columns]:
+        raise ValueError(f"the ledger {source} lacks the needed columns: {', '.join(missing)}")
+    return rows.where(_in_partitions(rows.schema, columns, *days)) if days and columns else rows
+
+
+def _read_plain(spark: SparkSession, source: str, days: tuple[date, date] | None) -> DataFrame:
+    """The months of an archive that lie outside the days are not even listed."""
+    if source.startswith(CATALOG_PREFIX) or not (archive := StoredTable(spark, source)).exists():
+        return read_source(spark, source)
+    if days is None:
+        return archive.read()
+    first, last = (f"{day:%Y-%m}" for day in days)
+    return archive.read_partitions(LEDGER_MONTH, lambda month: first <= month <= last)
+
+
+def _in_partitions(
+    schema: StructType, columns: Mapping[str, str], first_day: date, last_day: date
+) -> Column:
+    """The range in plain comparisons of single columns, which a catalog can evaluate itself."""
+    bounds = []
+    for day, is_inside in ((first_day, gt), (last_day, lt)):
+        bound = F.lit(True)
+        for name, pattern in reversed(list(columns.items())):
+            edge = F.lit(day.strftime(pattern)).cast(schema[name].dataType)
+            bound = is_inside(F.col(name), edge) | ((F.col(name) == edge) & bound)
+        bounds.append(bound)
+    return bounds[0] & bounds[1]

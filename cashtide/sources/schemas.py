@@ -82,6 +82,11 @@ SEGMENT_RULES = """
 
 HOLIDAY_CALENDAR = "country string, ds date, holiday string"
 
+HOLIDAY_RULES = """
+    rule_id bigint, country string, holiday string, scope string, anchor string, month int, day int,
+    offset_days int, weekday int, observance string, first_year int, last_year int
+"""
+
 FORECAST_RUNS = "run_id bigint, id_wallet bigint, segment string, run_date date"
 
 FORECAST_POINTS = """
@@ -118,6 +123,7 @@ TABLES = {
     "segment_registry": SEGMENT_REGISTRY,
     "segment_rules": SEGMENT_RULES,
     "holiday_calendar": HOLIDAY_CALENDAR,
+    "holiday_rules": HOLIDAY_RULES,
     "forecast_runs": FORECAST_RUNS,
     "forecast_points": FORECAST_POINTS,
     "saved_models": SAVED_MODELS,

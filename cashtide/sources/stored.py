@@ -83,6 +83,17 @@ class StoredTable:
         rows = self._load(manifest, list(manifest["folders"]), where)
         return rows.where(_IS_ROW).drop(_IS_ROW) if manifest["keys"] else rows
 
+    def read_partitions(self, column: str, is_wanted: Callable[[str], bool]) -> DataFrame:
+        """The wanted partitions of a table without keys. The others are not even listed."""
+        manifest, prefix, wanted = self._manifest(), f"{column}=", []
+        for folder in manifest["folders"]:
+            for name in Location(self.spark, f"{self._writes}/{folder}").names():
+                if not name.startswith((prefix, "_", ".")):
+                    raise ValueError(f"{self.path} is not divided by {column}")
+                if name.startswith(prefix) and is_wanted(name.removeprefix(prefix)):
+                    wanted.append(f"{folder}/{name}")
+        return self._load(manifest, wanted)
+
     def replace(
         self, rows: DataFrame, notes: Mapping | None = None, verify: Verifier | None = None
     ) -> "StoredTable":

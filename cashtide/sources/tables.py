@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
@@ -42,7 +43,11 @@ def read_source(spark: SparkSession, source: str) -> DataFrame:
 
 
 def conform(
-    rows: DataFrame, schema: str, source: str, needed: Sequence[str] | None = None
+    rows: DataFrame,
+    schema: str,
+    source: str,
+    needed: Sequence[str] | None = None,
+    keep_others: bool = False,
 ) -> DataFrame:
     """Give the needed columns, by default all of the schema's, their declared types.
 
@@ -56,9 +61,10 @@ def conform(
     missing = [name for name in needed if name not in found]
     if missing:
         raise ValueError(f"{source} lacks the needed columns: {', '.join(missing)}")
-    return rows.selectExpr(
-        *(f"{_converted(declared[name], found[name])} AS {name}" for name in needed)
-    )
+    converted = {name: _converted(declared[name], found[name]) for name in needed}
+    if keep_others:
+        return rows.withColumns({name: F.expr(sql) for name, sql in converted.items()})
+    return rows.selectExpr(*(f"{sql} AS {name}" for name, sql in converted.items()))
 
 
 def literal_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:

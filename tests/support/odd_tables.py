@@ -43,6 +43,7 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
         "payout_csv_lines": _payout_lines(rng),
         "sheet_exports": _sheet_exports(rng),
         "funding_rows": _funding_rows(rng),
+        "holiday_rules": _holiday_rules(random.Random(seed)),
     }
     for name, rows in tables.items():
         rng.shuffle(rows)
@@ -138,6 +139,28 @@ def _calendar(rng: random.Random) -> list[dict]:
     return [dict(zip(("country", "ds", "holiday"), feast)) for feast in sorted(feasts)]
 
 
+def _holiday_rules(rng: random.Random) -> list[dict]:
+    """Crowded around the turn of the year, where observed days collide and cross into the next."""
+    dates = [(12, day) for day in range(19, 32)] + [(1, 1), (1, 2), (1, 3), (2, 29), (2, 30)]
+    dates += [(13, 1), (None, 5), (5, None), (0, 0), (-1, 1), (7, 19)]
+    rules = [
+        {
+            "country": rng.choice(["GT", "GT", "PE", "XX"]),
+            "holiday": rng.choice("aAbcé") + " day",
+            "scope": rng.choice(["public"] * 6 + ["bank", "regional", None]),
+            "anchor": rng.choice(["date"] * 8 + ["easter", "moon", None]),
+            **dict(zip(("month", "day"), rng.choice(dates))),
+            "offset_days": rng.choice([None] * 5 + [0, 2, -47]),
+            "weekday": rng.choice([None] * 5 + [0, 5, 6]),
+            "observance": rng.choice(["next_free"] * 4 + ["nearest", "sunday", "never", None]),
+            "first_year": rng.choice([None] * 5 + [2026]),
+            "last_year": rng.choice([None] * 5 + [2025]),
+        }
+        for _ in range(120)
+    ]
+    return [{"rule_id": number, **rule} for number, rule in enumerate(rules + rules[:20])]
+
+
 def _runs(rng: random.Random) -> list[dict]:
     dates = [*days_from(day("2025-12-20"), 6, 6), RUN_DATE, RUN_DATE]
     segments = ["zamp", "zamp", "dlocal", "", STRANGE_NAME, "～", "never"]

@@ -90,3 +90,10 @@ def test_the_ledger_is_scanned_once_and_leaves_its_tasks_only_as_totals(results,
     for above_scan in scanning.split("FileScan")[:-1]:
         last_stage = above_scan.rpartition("Exchange")[2]
         assert "is_cashout" not in last_stage or re.search("Aggregate.*partial_", last_stage)
+
+
+@pytest.mark.parametrize("name", ["routed_cashouts"])
+def test_single_rows_are_routed_in_one_scan_without_a_shuffle(results, name):
+    plans, _ = results[name].result()
+    assert len(scans_of("is_cashout", plans)) == 1
+    assert "Exchange" not in "".join(plans) and "".join(plans).count("EvalPython") <= 1

@@ -40,6 +40,7 @@ def operators(plan: str) -> list[str]:
         ("baseline_backtest", 1, 2),
         ("outlier_day_screen", 1, 2),
         ("wallet_concentration", 1, 3),
+        ("routing_change_impact", 1, 3),
     ],
 )
 def test_the_ledger_is_scanned_once_and_shuffled_only_as_totals(final_plan, name, scans, shuffles):
@@ -73,6 +74,9 @@ def test_filters_and_columns_reach_the_ledger_scan(final_plan):
         "prior_scale_tuning",
         "holiday_mode_comparison",
         "all_corridors_forecast",
+        "regressor_backtest",
+        "band_width_coverage",
+        "destination_forecast",
         "outlier_day_screen",
     ],
 )
@@ -118,7 +122,10 @@ def test_empty_tables_give_no_rows_and_no_plan_pairs_all_rows(on_empty_tables, n
         ("saved_model_refresh", "is_cashout", 1),
         ("funding_sheet_draft", "is_cashout", 1),
         ("payout_csv_ingest", "line_text", 1),
-        ("sheet_table_reload", "csv_text", 2),
+        ("custom_model_forecast", "is_cashout", 1),
+        ("wallet_fit_health", "is_cashout", 1),
+        ("sheet_table_reload", "csv_text", 1),
+        ("funding_catalog_publish", "csv_text", 1),
     ],
 )
 def test_how_often_a_job_that_writes_scans_its_large_input(spark, tiny_dir, name, column, scans):
@@ -130,11 +137,10 @@ def test_how_often_a_job_that_writes_scans_its_large_input(spark, tiny_dir, name
     assert column != "is_cashout" or "EqualTo(is_cashout,1)" in found[0]
 
 
-def test_a_reload_compares_only_verdicts_and_splits_only_the_winners(spark, tiny_dir):
+def test_a_reload_shuffles_only_each_tasks_winners_and_splits_only_the_last(spark, tiny_dir):
     with recorded_plans(spark) as new_session:
         session, plans = new_session()
         QUERIES["sheet_table_reload"](session, tiny_dir)
-    choosing, loading = (plan for plan in plans if "csv_text" in plan)
-    assert "posexplode" not in choosing
-    assert not re.search("(Sort|Aggregate|Exchange).*(body|csv_text)", choosing)
-    assert loading.index("posexplode") < loading.index("LeftSemi")
+    (choosing,) = (plan for plan in plans if "csv_text" in plan)
+    assert "posexplode" not in choosing and choosing.count("Exchange") == 1
+    assert "partial_max_by" in choosing.partition("Exchange")[2]

@@ -1,7 +1,7 @@
 import pytest
 
 from cashtide.operators import routing_audit
-from cashtide.operators.routing import MAX_INLINE_RULES, Router
+from cashtide.operators.routing import Router
 from cashtide.plans.inputs import Inputs
 from cashtide.presets import established_registry, established_rules
 from cashtide.sources.schemas import ROUTING_CODES
@@ -39,12 +39,18 @@ EXPECTED_SEGMENTS = {
     (None, None, None, None, None): [],
 }
 
-both_ways = pytest.mark.parametrize("inline_limit", [MAX_INLINE_RULES, 0], ids=["inline", "joined"])
+WAYS = {
+    "inline": {},
+    "indexed": {"inline_limit": 0},
+    "joined": {"inline_limit": 0, "index_bytes": 0},
+}
+
+every_way = pytest.mark.parametrize("limits", WAYS.values(), ids=WAYS)
 
 
-@both_ways
-def test_established_rules(spark, inline_limit):
-    router = Router(established_rules(spark), inline_limit)
+@every_way
+def test_established_rules(spark, limits):
+    router = Router(established_rules(spark), **limits)
     routed = tuples(router.with_segments(frame(spark, CODES, list(EXPECTED_SEGMENTS))))
     assert {row[:-1]: row[-1] for row in routed} == EXPECTED_SEGMENTS
 
@@ -58,22 +64,22 @@ def test_established_segments_are_those_of_the_sample_tables(spark, sample_dir):
     )
 
 
-@both_ways
-def test_a_rule_without_lists_takes_all_but_its_exception(spark, inline_limit):
+@every_way
+def test_a_rule_without_lists_takes_all_but_its_exception(spark, limits):
     rule = {"rule_id": 1, "segment": "all", "except_country": "X", "except_currency": "Y"}
-    router = Router(table(spark, "segment_rules", [rule]), inline_limit)
+    router = Router(table(spark, "segment_rules", [rule]), **limits)
     rows = frame(spark, CODES, [(None, "X", None, None, currency) for currency in ("Y", "Z", None)])
     routed = router.route(rows).select("cod_dest_acc_currency", "segment")
     assert tuples(routed) == [(None, "all"), ("Z", "all")]
 
 
-@both_ways
-def test_many_rules_can_share_and_overlap_segments(spark, inline_limit):
+@every_way
+def test_many_rules_can_share_and_overlap_segments(spark, limits):
     rules = [
         {"rule_id": n, "segment": f"s{n % 70:02}", "providers": [str(n), str(n + 1), "any"]}
         for n in range(200)
     ]
-    router = Router(table(spark, "segment_rules", rules), inline_limit)
+    router = Router(table(spark, "segment_rules", rules), **limits)
     rows = frame(spark, CODES, [(provider,) for provider in ("63", "126", "any")])
     assert tuples(router.with_segments(rows).select("cod_provider", "segments")) == [
         ("126", ["s55", "s56"]),
@@ -100,5 +106,6 @@ def test_without_rules_nothing_is_routed(spark):
 )
 def test_rules_too_many_to_inline_give_the_same_results(spark, odd_dir, step):
     data = Inputs(spark, odd_dir)
-    joined = Router(data.router.rules, inline_limit=3)
-    assert_same_rows(step(data.cashouts, joined), step(data.cashouts, data.router))
+    inline = records(step(data.cashouts, data.router))
+    for way in ("indexed", "joined"):
+        assert_same_rows(step(data.cashouts, Router(data.router.rules, **WAYS[way])), inline)
