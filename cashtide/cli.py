@@ -1,103 +1,59 @@
 """The command line: ``python -m cashtide COMMAND ...``, or the same through spark-submit."""
 
 import inspect
-import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
-from pathlib import Path
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cashtide.configuration import Configuration
+from cashtide import options
 from cashtide.jobs.backfill import backfill_plans
 from cashtide.jobs.corridor import backtest_corridor, forecast_corridor
-from cashtide.jobs.extract import extract_cashouts
+from cashtide.jobs.extract import extract_cashouts, read_cashouts
+from cashtide.jobs.forecast import backtest_segments, forecast_segments, score_models
 from cashtide.jobs.funding_report import printable, publish_funding_report
-from cashtide.jobs.model_store import refresh_models
+from cashtide.jobs.ledger_archive import archive_and_extract
+from cashtide.jobs.model_store import fit_wallets, refresh_models
 from cashtide.jobs.payout_ingest import ingest_payout_files
+from cashtide.jobs.routing_trial import try_conditions
 from cashtide.jobs.series_merge import merge_load, posted_between
 from cashtide.jobs.sheet_draft import draft_sheet
+from cashtide.jobs.sheet_publish import publish_sheets
 from cashtide.jobs.sheet_sync import archive_exports, control_totals, merge_sheets, reload_sheets
+from cashtide.operators.backtest import pooled_metrics
+from cashtide.operators.holiday_rules import rule_calendar
 from cashtide.operators.ledger import cashouts
+from cashtide.operators.series import SEGMENT, segment_series
 from cashtide.operators.sheets import ANY_DELIMITER, current_exports
 from cashtide.plans.catalog import named_queries
-from cashtide.presets import Corridor
 from cashtide.session import build_session
-from cashtide.settings import HOLIDAY_MODES, Folds, ModelSettings, Period
 from cashtide.sources import schemas
 from cashtide.sources.exports import ExportFolder
 from cashtide.sources.landing import Landing
-from cashtide.sources.ledger import FORECAST_COLUMNS, LedgerSource, WarehouseTable, read_ledger
+from cashtide.sources.ledger import LEDGER_MONTH, read_ledger
 from cashtide.sources.sheet_files import read_sheet_exports
 from cashtide.sources.stored import StoredTable
-from cashtide.sources.tables import conform, read_source
+from cashtide.sources.tables import CATALOG_PREFIX, conform, read_source
 from cashtide.sources.workspace import new_folder
 from cashtide.streaming import exports as export_streams
 from cashtide.streaming import ledger as ledger_streams
 from cashtide.streaming.alerts import watch_high_scenarios
 
-_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-
-STREAMS = (
-    "segment-series",
-    "trailing-outflow",
-    "unique-cashouts",
-    "alerts",
-    "plan",
-    "provider-totals",
-    "sheets",
-)
-
-OPTIONS = {
-    "--ledger": {"required": True, "help": "a Parquet path, table:NAME or a jdbc: URL"},
-    "--warehouse-table": {"help": "the ledger's table behind a jdbc: URL"},
-    "--warehouse-properties": {"type": Path, "help": "a JSON file of JDBC properties"},
-    "--csv-folder": {"required": True, "help": "a folder of CSV payout exports"},
-    "--single-lines": {"action": "store_true", "help": "no quoted field spans lines"},
-    "--extra-columns": {"help": "further columns to load, such as 'id bigint, memo string'"},
-    "--exports": {"required": True, "help": "a Parquet path, table:NAME or files:FOLDER"},
-    "--initial-rows": {"help": "the rows that a new funding table starts with"},
-    "--sheet-id": {"type": int, "default": 0, "help": "the sheet that a draft is named for"},
-    "--models": {"required": True, "help": "the saved models: a Parquet path or table:NAME"},
-    "--data-dir": {"required": True, "help": "a folder of input tables"},
-    "--config-dir": {"help": "a folder with registry, rules and calendar; default: built in"},
-    "--forecast-dir": {"help": "a folder with forecast_runs and forecast_points, for alerts"},
-    "--output": {"required": True, "help": "the folder to write to"},
-    "--store-in": {"help": "the folder for what is stored on the way; default: a scratch one"},
-    "--start": {**_DAY, "default": Period.start, "help": "the first day of history"},
-    "--run-date": {**_DAY, "help": "default: today in UTC"},
-    "--run-dates": {**_DAY, "nargs": "+", "required": True},
-    "--prior-scale": {"type": float, "default": ModelSettings.prior_scale},
-    "--holiday-mode": {"choices": HOLIDAY_MODES, "default": ModelSettings.holiday_mode},
-    "--providers": {"nargs": "+", "default": Corridor.providers},
-    "--country": {"default": Corridor.country},
-    "--holiday-country": {"help": "a code of the calendar; default: the destination's own"},
-    "--first-cutoff": {**_DAY, "default": Folds.first_cutoff},
-    "--last-cutoff": {**_DAY, "default": Folds.last_cutoff},
-    "--step-days": {"type": int, "default": Folds.step_days},
-    "--horizon-days": {"type": int, "default": Folds.horizon_days},
-    "--format": {"choices": ("parquet", "csv"), "default": "parquet"},
-    "--load-no": {"type": int, "required": True, "help": "a load is applied only once"},
-    "--posted-since": _DAY,
-    "--posted-until": {**_DAY, "help": "not included"},
-    "--landing": {"required": True, "help": "the folder where Parquet files arrive"},
-    "--files-per-batch": {"type": int},
-    "--interval": {"help": "such as '1 minute'; default: work off what has landed and end"},
-    "--rows": {"type": int, "default": 300, "help": "how many rows to print"},
-    "stream": {"choices": STREAMS},
-    "query": {"choices": sorted(named_queries()), "metavar": "NAME"},
-    "table": {"help": "the folder of a stored table"},
-}
-
-_LEDGER = ("--ledger", "--warehouse-table", "--warehouse-properties")
+_LEDGER = ("--ledger", "--ledger-partitions", "--warehouse-table", "--warehouse-properties")
 _PERIOD = ("--start", "--run-date")
-_LEDGER_JOB = (*_LEDGER, *_PERIOD, "--config-dir", "--output")
-_MODEL = ("--prior-scale", "--holiday-mode")
+_ROUTING = ("--config-dir", "--conditions")
+_CONFIG = (*_ROUTING, "--holiday-rules")
+_LEDGER_JOB = (*_LEDGER, *_PERIOD, *_CONFIG, "--output")
+_REGRESSORS = ("--regressors", "--flags")
+_FIT = ("--prior-scale", "--holiday-mode", *_REGRESSORS)
+_MODEL = (*_FIT, "--band-width")
+_CSV = ("--csv-folder", "--single-lines")
+_CALENDAR = ("--config-dir", "--holiday-rules")
 _CORRIDOR = ("--providers", "--country", "--holiday-country")
-_CORRIDOR_JOB = ("--csv-folder", "--single-lines", *_CORRIDOR, "--config-dir", "--prior-scale")
+_CORRIDOR_JOB = (*_CSV, *_CORRIDOR, *_CALENDAR, "--prior-scale", *_REGRESSORS)
 _LOAD = ("--load-no", "--posted-since", "--posted-until")
 _LANDING = ("--landing", "--files-per-batch", "--interval")
 _FOLDS = ("--first-cutoff", "--last-cutoff", "--step-days", "--horizon-days")
@@ -106,57 +62,104 @@ _SHEETS = ("--exports", "--initial-rows", "--output")
 
 def funding_report(spark: SparkSession, args: Namespace) -> None:
     """Write and print the day's funding report."""
-    config, model = _config(spark, args), _model(args)
-    report = publish_funding_report(
-        spark, _ledger(args), args.output, _period(args), config, model, args.format
-    )
+    report = publish_funding_report(*_ledger_job(spark, args), args.format)
     printable(report.read()).show(args.rows, truncate=False)
 
 
+def forecast(spark: SparkSession, args: Namespace) -> None:
+    """Store every segment's model, and its forecast at several band widths."""
+    made = forecast_segments(*_ledger_job(spark, args), args.widths)
+    made.forecast.read().orderBy("segment", "ds", "width").show(args.rows, truncate=False)
+
+
+def backtest(spark: SparkSession, args: Namespace) -> None:
+    """Store every segment's scored backtest days, and print its pooled errors."""
+    config, model = options.config(spark, args), options.model(spark, args)
+    rows = read_cashouts(spark, options.ledger(args), options.period(args), config.router)
+    series = segment_series(rows, config.router)
+    scored = backtest_segments(series, args.output, config, options.folds(args), model)
+    pooled_metrics(scored.read(), SEGMENT).orderBy("segment").show(args.rows)
+
+
+def wallet_fit(spark: SparkSession, args: Namespace) -> None:
+    """Store every wallet's models, and how each fit went."""
+    print(fit_wallets(*_ledger_job(spark, args)).status.notes())
+
+
+def score(spark: SparkSession, args: Namespace) -> None:
+    """Store the forecast of saved models at several band widths, without refitting."""
+    settings = options.config(spark, args).calendar, options.model(spark, args), args.widths
+    print(*score_models(_models(spark, args), args.output, *settings).folders())
+
+
+def try_routing(spark: SparkSession, args: Namespace) -> None:
+    """Print the money that proposed segments would take from each present one."""
+    settings = args.proposed, options.period(args), options.config(spark, args).router
+    impact = try_conditions(spark, options.ledger(args), *settings)
+    impact.orderBy("present_segment", "proposed_segment").show(args.rows, truncate=False)
+
+
+def calendar(spark: SparkSession, args: Namespace) -> None:
+    """Write the holiday calendar that a table of rules gives, as a plain Parquet folder."""
+    rules = options.table(spark, args.rules, schemas.HOLIDAY_RULES)
+    built = rule_calendar(rules, *args.years, args.scopes)
+    written = ExportFolder(spark, args.output).replace(built, "parquet", [], {"years": args.years})
+    written.read().orderBy("country", "ds", "holiday").show(args.rows, truncate=False)
+
+
+def ledger_archive(spark: SparkSession, args: Namespace) -> None:
+    """Archive the ledger by month, extract the period from it, and print the control totals."""
+    made = archive_and_extract(spark, options.ledger(args), args.output, options.period(args))
+    made.control_totals.orderBy(LEDGER_MONTH).show(args.rows)
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the plans of past run dates that have none yet."""
-    config, model = _config(spark, args), _model(args)
+    config, model = options.config(spark, args), options.model(spark, args)
     made = backfill_plans(
-        spark, _ledger(args), args.output, args.run_dates, config, args.start, model
+        spark, options.ledger(args), args.output, args.run_dates, config, args.start, model
     )
     print(f"wrote {len(made)} plans:", *made)
 
 
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Copy the history of cash-outs out of the ledger."""
-    print(*extract_cashouts(spark, _ledger(args), args.output, _period(args)).folders())
+    table = extract_cashouts(spark, options.ledger(args), args.output, options.period(args))
+    print(*table.folders())
 
 
 def merge_series(spark: SparkSession, args: Namespace) -> None:
     """Add one load of newly posted rows to the stored segment series."""
-    needed = (*FORECAST_COLUMNS, "dat_posted")
-    ledger = read_ledger(spark, _ledger(args), _period(args), needed, open_ended=True)
+    router = options.config(spark, args).router
+    needed = list(dict.fromkeys([*router.ledger_columns, "dat_posted"]))
+    ledger = read_ledger(spark, options.ledger(args), options.period(args), needed, open_ended=True)
     load = posted_between(cashouts(ledger, args.start), args.posted_since, args.posted_until)
     table = StoredTable(spark, args.output)
-    is_new = merge_load(table, args.load_no, load, _config(spark, args).router)
+    is_new = merge_load(table, args.load_no, load, router)
     print(f"load {args.load_no}", "merged" if is_new else "was already applied")
 
 
 def corridor_forecast(spark: SparkSession, args: Namespace) -> None:
     """Write and print one corridor's raw and operating forecast."""
-    forecast = forecast_corridor(
+    made = forecast_corridor(
         spark,
         args.csv_folder,
         args.output,
-        _corridor(args),
+        options.corridor(args),
         args.run_date,
-        _config(spark, args).calendar,
-        _model(args),
+        options.config(spark, args).calendar,
+        options.model(spark, args),
         not args.single_lines,
     )
-    for table in (forecast.raw, forecast.operating):
+    for table in (made.raw, made.operating):
         table.read().orderBy("ds").show(args.rows)
 
 
 def corridor_backtest(spark: SparkSession, args: Namespace) -> None:
     """Print one corridor's pooled backtest errors."""
     folders = args.csv_folder, args.store_in or new_folder(spark, "corridor")
-    settings = _corridor(args), _folds(args), _config(spark, args).calendar, _model(args)
+    config, model = options.config(spark, args), options.model(spark, args)
+    settings = options.corridor(args), options.folds(args), config.calendar, model
     backtest_corridor(spark, *folders, *settings, not args.single_lines).metrics.show()
 
 
@@ -172,15 +175,23 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def sheet_reload(spark: SparkSession, args: Namespace) -> None:
     """Refresh the funding table from each sheet's newest valid export."""
-    exports = read_sheet_exports(spark, args.exports)
-    report = reload_sheets(exports, args.output, _initial_rows(spark, args)).report.read()
-    report.orderBy(report.error.isNull(), "sheet_id").show(args.rows)
+    initial = options.table(spark, args.initial_rows, schemas.FUNDING_ROWS)
+    made = reload_sheets(options.sheet_load(spark, args), args.output, initial, keep=args.keep)
+    _show_errors_first(made.report.read(), args.rows)
+
+
+def sheet_publish(spark: SparkSession, args: Namespace) -> None:
+    """Refresh a catalog table from each sheet's newest valid export, and reconcile its rows."""
+    made = publish_sheets(options.sheet_load(spark, args), args.table, args.keep, args.table_folder)
+    errors = made.report.select("sheet_id", "error", "bad_row_no")
+    _show_errors_first(made.reconciliation.join(errors, "sheet_id", "left"), args.rows)
 
 
 def sheet_merge(spark: SparkSession, args: Namespace) -> None:
     """Merge sheet exports into the funding table by date."""
     exports = read_sheet_exports(spark, args.exports)
-    print(*merge_sheets(exports, args.output, _initial_rows(spark, args)).folders())
+    initial = options.table(spark, args.initial_rows, schemas.FUNDING_ROWS)
+    print(*merge_sheets(exports, args.output, initial).folders())
 
 
 def sheet_archive(spark: SparkSession, args: Namespace) -> None:
@@ -192,16 +203,16 @@ def sheet_archive(spark: SparkSession, args: Namespace) -> None:
 def sheet_draft(spark: SparkSession, args: Namespace) -> None:
     """Write the plan as the next fortnight's funding sheet."""
     exports = current_exports(read_sheet_exports(spark, args.exports), ANY_DELIMITER)
-    settings = _period(args), _config(spark, args), _model(args), args.sheet_id
-    print(draft_sheet(spark, _ledger(args), exports, args.output, *settings).path)
+    _, source, *settings = _ledger_job(spark, args)
+    print(draft_sheet(spark, source, exports, *settings, args.sheet_id).path)
 
 
 def model_refresh(spark: SparkSession, args: Namespace) -> None:
     """Refit the saved wallet models that have expired or drifted, and store those in force."""
-    saved = conform(read_source(spark, args.models), schemas.SAVED_MODELS, args.models)
-    config = _config(spark, args)
-    settings = _period(args), config.router, config.calendar, _model(args)
-    in_force = refresh_models(spark, _ledger(args), saved, args.output, *settings)
+    saved = conform(_models(spark, args), schemas.SAVED_MODELS, args.models)
+    config = options.config(spark, args)
+    settings = options.period(args), config.router, config.calendar, options.model(spark, args)
+    in_force = refresh_models(spark, options.ledger(args), saved, args.output, *settings)
     in_force.read().groupBy("action", "reason").count().orderBy("action", "reason").show()
     print(*in_force.folders())
 
@@ -212,7 +223,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     def landed(table: str = "wallet_transactions") -> Landing:
         return Landing(spark, args.landing, table, args.files_per_batch)
 
-    config = _config(spark, args)
+    config = options.config(spark, args)
     target = {"output": args.output, "interval": args.interval}
     since = {**target, "start": args.start}
     match args.stream:
@@ -227,9 +238,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
                 raise SystemExit("alerts need --forecast-dir")
             job = watch_high_scenarios(landed(), config.router, args.forecast_dir, **since)
         case "plan":
-            job = ledger_streams.refresh_funding_plan(
-                landed(), config, period=_period(args), model=_model(args), **target
-            )
+            settings = {"period": options.period(args), "model": options.model(spark, args)}
+            job = ledger_streams.refresh_funding_plan(landed(), config, **settings, **target)
         case "provider-totals":
             job = export_streams.track_provider_totals(landed("payout_csv_lines"), **target)
         case _:
@@ -241,10 +251,10 @@ def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of input tables and print its first rows."""
     run = named_queries()[args.query]
     offered = {
-        "period": _period(args),
-        "model": _model(args),
-        "folds": _folds(args),
-        "corridor": _corridor(args),
+        "period": options.period(args),
+        "model": options.model(spark, args),
+        "folds": options.folds(args),
+        "corridor": options.corridor(args),
         "output": args.store_in,
     }
     taken = {name: offered[name] for name in inspect.signature(run).parameters if name in offered}
@@ -253,47 +263,60 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def show(spark: SparkSession, args: Namespace) -> None:
     """Print the first rows of a table or report that a job has stored."""
-    report = ExportFolder(spark, args.table)
-    stored = report if report.exists() else StoredTable(spark, args.table)
+    report = ExportFolder(spark, args.folder)
+    stored = report if report.exists() else StoredTable(spark, args.folder)
     stored.read().show(args.rows, truncate=False)
 
 
 def stale(spark: SparkSession, args: Namespace) -> None:
     """List the folders of a stored table that it no longer needs."""
-    for folder in StoredTable(spark, args.table).stale_folders():
+    for folder in StoredTable(spark, args.folder).stale_folders():
         print(folder)
 
 
 COMMANDS = {
     funding_report: (*_LEDGER_JOB, *_MODEL, "--format", "--rows"),
-    backfill: (*_LEDGER, "--start", "--run-dates", "--config-dir", *_MODEL, "--output"),
+    forecast: (*_LEDGER_JOB, *_FIT, "--widths", "--rows"),
+    backtest: (*_LEDGER_JOB, *_MODEL, *_FOLDS, "--rows"),
+    wallet_fit: (*_LEDGER_JOB, *_FIT),
+    score: ("--models", *_CALENDAR, "--run-date", "--regressors", "--widths", "--output"),
+    try_routing: (*_LEDGER, *_PERIOD, *_ROUTING, "--proposed", "--rows"),
+    calendar: ("rules", "--years", "--scopes", "--output", "--rows"),
+    ledger_archive: (*_LEDGER, *_PERIOD, "--output", "--rows"),
+    backfill: (*_LEDGER, "--start", "--run-dates", *_CONFIG, *_MODEL, "--output"),
     extract: (*_LEDGER, *_PERIOD, "--output"),
-    merge_series: (*_LEDGER, "--start", *_LOAD, "--config-dir", "--output"),
-    corridor_forecast: (*_CORRIDOR_JOB, "--run-date", "--output", "--rows"),
+    merge_series: (*_LEDGER, "--start", *_LOAD, *_ROUTING, "--output"),
+    corridor_forecast: (*_CORRIDOR_JOB, "--band-width", "--run-date", "--output", "--rows"),
     corridor_backtest: (*_CORRIDOR_JOB, *_FOLDS, "--store-in"),
-    ingest: ("--csv-folder", "--single-lines", "--extra-columns", "--output"),
-    sheet_reload: (*_SHEETS, "--rows"),
+    ingest: (*_CSV, "--extra-columns", "--output"),
+    sheet_reload: (*_SHEETS, "--large-files", "--keep", "--rows"),
+    sheet_publish: ("--exports", "--large-files", "--keep", "--table", "--table-folder", "--rows"),
     sheet_merge: _SHEETS,
     sheet_archive: ("--exports", "--output", "--rows"),
-    sheet_draft: (*_LEDGER_JOB, *_MODEL, "--exports", "--sheet-id"),
+    sheet_draft: (*_LEDGER_JOB, *_FIT, "--exports", "--sheet-id"),
     model_refresh: (*_LEDGER_JOB, "--prior-scale", "--models"),
-    stream: ("stream", *_LANDING, *_PERIOD, "--config-dir", "--forecast-dir", *_MODEL, "--output"),
+    stream: ("stream", *_LANDING, *_PERIOD, *_CONFIG, "--forecast-dir", *_MODEL, "--output"),
     query: ("query", "--data-dir", *_PERIOD, *_CORRIDOR, *_MODEL, *_FOLDS, "--store-in", "--rows"),
-    show: ("table", "--rows"),
-    stale: ("table",),
+    show: ("folder", "--rows"),
+    stale: ("folder",),
 }
 
 
 def build_parser() -> ArgumentParser:
+    """A command also gets the defaults of the options that it does not offer."""
     parser = ArgumentParser(prog="cashtide", description="Payout forecasting and cash planning.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    today = datetime.now(timezone.utc).date()
-    for action, options in COMMANDS.items():
+    defaults = {
+        option.removeprefix("--").replace("-", "_"): described.get("default")
+        for option, described in options.OPTIONS.items()
+    }
+    defaults["run_date"] = datetime.now(timezone.utc).date()
+    for action, offered in COMMANDS.items():
         name = action.__name__.replace("_", "-")
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        for option in options:
-            command.add_argument(option, **OPTIONS[option])
-        command.set_defaults(action=action, run_date=today, holiday_mode=ModelSettings.holiday_mode)
+        for option in offered:
+            command.add_argument(option, **options.OPTIONS[option])
+        command.set_defaults(action=action, **defaults)
     return parser
 
 
@@ -304,39 +327,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.action(SparkSession.getActiveSession() or build_session(), args)
 
 
-def _period(args: Namespace) -> Period:
-    return Period(args.start, args.run_date)
-
-
-def _model(args: Namespace) -> ModelSettings:
-    return ModelSettings(args.prior_scale, args.holiday_mode)
-
-
-def _folds(args: Namespace) -> Folds:
-    return Folds(args.first_cutoff, args.last_cutoff, args.step_days, args.horizon_days)
-
-
-def _corridor(args: Namespace) -> Corridor:
-    return Corridor(tuple(args.providers), args.country, args.holiday_country)
-
-
-def _config(spark: SparkSession, args: Namespace) -> Configuration:
-    if args.config_dir:
-        return Configuration.from_folder(spark, args.config_dir)
-    return Configuration.built_in(spark, args.run_date.year)
+def _ledger_job(spark: SparkSession, args: Namespace) -> tuple:
+    """The session, source, output, period, configuration and model that most jobs start with."""
+    settings = options.period(args), options.config(spark, args), options.model(spark, args)
+    return spark, options.ledger(args), args.output, *settings
 
 
-def _ledger(args: Namespace) -> LedgerSource:
-    if not args.ledger.startswith("jdbc:"):
-        return args.ledger
-    if not args.warehouse_table:
-        raise SystemExit("a jdbc: ledger needs --warehouse-table")
-    file = args.warehouse_properties
-    properties = json.loads(file.read_text()) if file else {}
-    return WarehouseTable(args.ledger, args.warehouse_table, properties=properties)
+def _models(spark: SparkSession, args: Namespace) -> DataFrame:
+    stored = StoredTable(spark, args.models)
+    is_stored = not args.models.startswith(CATALOG_PREFIX) and stored.exists()
+    return stored.read() if is_stored else read_source(spark, args.models)
 
 
-def _initial_rows(spark: SparkSession, args: Namespace) -> DataFrame | None:
-    if not args.initial_rows:
-        return None
-    return conform(read_source(spark, args.initial_rows), schemas.FUNDING_ROWS, args.initial_rows)
+def _show_errors_first(sheets: DataFrame, rows: int) -> None:
+    sheets.orderBy(sheets.error.isNull(), "sheet_id").show(rows)

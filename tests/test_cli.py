@@ -1,12 +1,14 @@
 """Each command, from its arguments to what it prints."""
 
+import json
+
 import pytest
 
 from cashtide.cli import STREAMS, main
 from cashtide.sources.schemas import PAYOUT_HEADER
 from cashtide.sources.stored import StoredTable
 from cashtide.sources.tables import read_table
-from tests.support.rows import day, days_from
+from tests.support.rows import day, days_from, frame
 
 TODAY = " --run-date 2026-02-02"
 
@@ -41,6 +43,26 @@ def test_ledger_jobs(run):
     assert "already applied" in run(merge)
 
 
+def test_conditions_can_be_tried_and_then_planned_from_an_archive(run, tmp_path):
+    (tmp_path / "new.json").write_text(json.dumps({"large": "amount_trx >= 200"}))
+    assert "undated" in run("ledger-archive --ledger {ledger} --output {tmp}/old" + TODAY)
+    tried = run("try-routing --ledger {tmp}/old --proposed {tmp}/new.json" + TODAY)
+    assert "|zamp|large|" in tried.replace(" ", "")
+    planned = "funding-report --ledger {tmp}/old --conditions {tmp}/new.json --output {tmp}/out"
+    assert run(planned + TODAY).count("|large") == 14
+
+
+def test_own_regressors_and_calendars(spark, run, tmp_path):
+    days = [(ds, ds.day) for ds in days_from(day("2025-01-01"), 500)]
+    frame(spark, "ds date, nth int", days).write.parquet(str(tmp_path / "x"))
+    own = " --regressors {tmp}/x --holiday-rules {data}/holiday_rules.parquet" + TODAY
+    assert "{nth -> " in run("forecast --ledger {ledger} --widths 90 --output {tmp}/f" + own)
+    assert "write=00000001" in run("score --models {tmp}/f/models --output {tmp}/s" + own)
+    assert "zamp" in run("backtest --ledger {ledger} --output {tmp}/b" + own)
+    assert "'failed': 0" in run("wallet-fit --ledger {ledger} --output {tmp}/w" + own)
+    assert "|UY" in run("calendar {data}/holiday_rules.parquet --years 2026 2026 --output {tmp}/c")
+
+
 def test_csv_jobs(run, tmp_path):
     lines = [f"{ds} 10:00:00,70,ACME,PERU,SENT_TO_BANK" for ds in days_from(day("2025-11-04"), 90)]
     (tmp_path / "csv").mkdir()
@@ -58,6 +80,8 @@ def test_sheet_jobs(run, tmp_path):
     printed = run("sheet-reload --exports files:{tmp}/files --output {tmp}")
     assert "|3|8|1|8|" in printed.replace(" ", "")
     assert "7.25" in run("show {tmp}/funding")
+    printed = run("sheet-publish --exports files:{tmp}/files --large-files --table published")
+    assert "|3|8|0|0|0|1|1|1|" in printed.replace(" ", "")
     sources = "--exports {data}/sheet_exports.parquet --initial-rows {data}/funding_rows.parquet"
     assert "write=00000001" in run("sheet-merge --output {tmp}/merged " + sources)
 
