@@ -1,7 +1,8 @@
 """Documents that contain benchmark items, even reordered, found by greedy string tiling.
 
-1. A seed is the hash of ``min_match`` consecutive words. A bitmap of the benchmark's seeds, whose
-   size has a fixed ceiling, cuts each document down to the words that a tile could cover.
+1. A seed is the hash of ``min_match`` consecutive words, or of a whole item that has fewer. A
+   bitmap of the benchmark's seeds, whose size has a fixed ceiling, cuts each document down to the
+   words that a tile could cover.
 2. These excerpts are joined with the benchmark on their seeds. Texts are never shuffled, and the
    benchmark can have any size.
 3. Each pair is tiled, and leaks if the tiles cover enough of the item.
@@ -13,7 +14,6 @@ leak is lost.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -22,25 +22,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.llm.batches import Converter, flat_values, list_array, with_batch_columns
+from cashtide.llm.bloom import MAX_BYTES, BloomFilter
 from cashtide.llm.frames import document_key, text_or_empty, unused_name
 from cashtide.llm.tiling import greedy_tiles, window_hashes
 from cashtide.llm.words import WordHasher
 from cashtide.sources.workspace import stage
 
-_BITS_PER_SEED = 4096
-_TILES = "array<struct<item_start: int, text_start: int, length: int>>"
+_TILED = "coverage double, tiles array<struct<item_start: int, text_start: int, length: int>>"
 
 
 @dataclass(frozen=True)
 class Tiling:
     """A leak is ``min_coverage`` of an item's words, in runs of at least ``min_match``.
 
-    ``max_bitmap_bytes`` changes the cost, never the result.
+    An item of fewer words leaks wherever it stands whole, so one that is a common word or phrase
+    flags many documents. ``max_bitmap_bytes`` changes the cost, never the result.
     """
 
     min_match: int = 5
     min_coverage: float = 0.5
-    max_bitmap_bytes: int = 32 << 20
+    max_bitmap_bytes: int = MAX_BYTES
 
     def __post_init__(self) -> None:
         if self.min_match < 1 or not 0 < self.min_coverage <= 1:
@@ -99,21 +100,22 @@ def find_leaks(
     """One row per ``document`` key and leaked ``item_id``, with its ``coverage`` and ``tiles``.
 
     The benchmark has ``item_id`` and ``text``. Whole texts are compared by their words, without
-    case or punctuation, and tiles count words from 0. Null and empty texts, and items of fewer
-    than ``min_match`` words, match nothing. Rows that repeat an id and text count once, and a null
-    id is an id like any other. If either table is empty, so is the result.
+    case or punctuation, and tiles count words from 0. Texts and items without words, null
+    included, match nothing. Rows that repeat an id and text count once, and a null id is an id like
+    any other. If either table is empty, so is the result.
     """
     items = _items(benchmark, settings.min_match)
-    occurrences = items.select("item", F.posexplode("seeds").alias("place", "seed"))
+    occurrences = items.select("item", "width", F.posexplode("seeds").alias("place", "seed"))
     counts = stage(occurrences.groupBy("seed").count(), "seed-counts")
-    bitmap = _seed_bitmap(counts, settings.max_bitmap_bytes)
+    bitmap = BloomFilter.of(counts, "seed", settings.max_bitmap_bytes)
+    (widths,) = items.agg(F.collect_set("width")).first()
 
     key = document_key(id_column, text_column).alias("document")
     excerpts = with_batch_columns(
         documents.select(key, text_or_empty(text_column).alias("text")),
         F.col("text"),
         "excerpt array<bigint>, places array<int>, seeds array<bigint>",
-        lambda: _excerpter(bitmap, settings.min_match),
+        lambda: _excerpter(bitmap, widths),
     )
     excerpts = excerpts.drop("text").where(F.size("seeds") > 0).dropDuplicates(["document"])
     excerpts = stage(excerpts, "excerpts")
@@ -126,9 +128,8 @@ def find_leaks(
         .join(items.drop("seeds"), "item")
         .join(excerpts.drop("seeds"), "document")
     )
-    sequences = F.struct("excerpt", "places", "words")
-    tile = partial(_tile_pairs, min_match=settings.min_match)
-    tiled = with_batch_columns(pairs, sequences, f"coverage double, tiles {_TILES}", lambda: tile)
+    sequences = F.struct("excerpt", "places", "words", "width")
+    tiled = with_batch_columns(pairs, sequences, _TILED, lambda: _tile_pairs)
     leaks = tiled.where(F.col("coverage") >= settings.min_coverage)
     return leaks.select("document", F.col("item.id").alias("item_id"), "coverage", "tiles")
 
@@ -139,45 +140,39 @@ def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
 
         def convert(texts: pa.Array) -> list:
             words, bounds = hash_words(texts)
-            seeds = [window_hashes(words[a:b], min_match) for a, b in pairwise(bounds)]
-            return [list_array(words, bounds), seeds]
+            widths = np.diff(bounds).clip(1, min_match)
+            seeds = [window_hashes(words[a:b], n) for (a, b), n in zip(pairwise(bounds), widths)]
+            return [list_array(words, bounds), widths, seeds]
 
         return convert
 
     key, text = document_key("item_id", "text"), text_or_empty("text")
     texts = benchmark.select(key.alias("item"), text.alias("text")).distinct()
-    fields = "words array<bigint>, seeds array<bigint>"
+    fields = "words array<bigint>, width bigint, seeds array<bigint>"
     items = with_batch_columns(texts, F.col("text"), fields, new_converter)
-    return stage(items.drop("text"), "items")
+    return stage(items.drop("text").where(F.size("words") > 0), "items")
 
 
-def _seed_bitmap(counts: DataFrame, max_bytes: int) -> np.ndarray:
-    """A blocked Bloom filter: the high bits of a seed pick a word, in which it sets two bits."""
-    size = max(1, min(counts.count() * _BITS_PER_SEED // 64, max_bytes // 8))
-    bits = "shiftleft(1L, CAST(seed & 63 AS int)) | shiftleft(1L, CAST(seed >> 6 & 63 AS int))"
-    words = counts.groupBy(F.expr(f"pmod(seed >> 12, {size})")).agg(F.bit_or(F.expr(bits)))
-    places, values = (column.to_numpy() for column in words.toArrow().columns)
-    bitmap = np.zeros(size, np.int64)
-    bitmap[places] = values
-    return bitmap
-
-
-def _excerpter(bitmap: np.ndarray, min_match: int) -> Converter:
+def _excerpter(bitmap: BloomFilter, widths: list[int]) -> Converter:
     hash_words = WordHasher()
 
     def convert(texts: pa.Array) -> list:
         words, bounds = hash_words(texts)
-        seeds = window_hashes(words, min_match)
-        bits = (1 << (seeds & 63)) | (1 << (seeds >> 6 & 63))
-        hits = np.flatnonzero(bitmap[(seeds >> 12) % len(bitmap)] & bits == bits)
-        hits = hits[hits + min_match <= bounds[np.searchsorted(bounds, hits, side="right")]]
-        kept = np.unique(hits[:, None] + np.arange(min_match))
+        found, covered = [np.empty((2, 0), np.int64)], np.zeros(len(words), bool)
+        for width in widths:
+            windows = window_hashes(words, width)
+            starts = np.flatnonzero(bitmap.may_hold(windows))
+            starts = starts[starts + width <= bounds[np.searchsorted(bounds, starts, side="right")]]
+            covered[starts[:, None] + np.arange(width)] = True
+            found.append([starts, windows[starts]])
+        found, kept = np.hstack(found), np.flatnonzero(covered)
+        hits, seeds = found[:, np.argsort(found[0])]
         kept_bounds = np.searchsorted(kept, bounds)
         places = kept - np.repeat(bounds[:-1], np.diff(kept_bounds))
         return [
             list_array(words[kept], kept_bounds),
             list_array(places.astype(np.int32), kept_bounds),
-            list_array(seeds[hits], np.searchsorted(hits, bounds)),
+            list_array(seeds, np.searchsorted(hits, bounds)),
         ]
 
     return convert
@@ -189,23 +184,25 @@ def _telling_seeds(occurrences: DataFrame, counts: DataFrame, settings: Tiling)
     def convert(ranked_lists: pa.Array) -> list:
         telling = []
         for ranked in ranked_lists.to_pylist():
-            n_words, covered = len(ranked) + settings.min_match - 1, set()
+            n_words, covered = len(ranked) + ranked[0]["width"] - 1, set()
             for skipped, entry in enumerate(ranked):
-                covered.update(range(entry["place"], entry["place"] + settings.min_match))
+                covered.update(range(entry["place"], entry["place"] + entry["width"]))
                 if len(covered) / n_words >= settings.min_coverage:
                     break
             telling.append(list({entry["seed"] for entry in ranked[skipped:]}))
         return [telling]
 
-    commonest_first = F.sort_array(F.collect_list(F.struct("count", "place", "seed")), asc=False)
+    entries = F.collect_list(F.struct("count", "place", "seed", "width"))
+    commonest_first = F.sort_array(entries, asc=False)
     ranked = occurrences.join(counts, "seed").groupBy("item").agg(commonest_first.alias("ranked"))
     telling = with_batch_columns(ranked, F.col("ranked"), "seeds array<bigint>", lambda: convert)
     return stage(telling.select("item", F.explode("seeds").alias("seed")), "telling-seeds")
 
 
-def _tile_pairs(pairs: pa.Array, min_match: int) -> list:
+def _tile_pairs(pairs: pa.Array) -> list:
     coverages, tilings = [], []
-    for excerpt, places, item in zip(*map(_each_list, pairs.flatten())):
+    *lists, widths = pairs.flatten()
+    for excerpt, places, item, min_match in zip(*map(_each_list, lists), widths.to_pylist()):
         # A word that matches nothing stands wherever the excerpt skips part of the document.
         gaps = np.flatnonzero(np.diff(places) > 1) + 1
         places = np.insert(places, gaps, -1)

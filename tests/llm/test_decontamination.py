@@ -45,6 +45,7 @@ def test_running_karp_rabin_marks_the_same_tiles_as_the_plain_search(item, text,
 def test_the_leaks_are_those_of_tiling_all_pairs(spark, tiling):
     draw, prompt = Random(1), prose(99, 9).split()
     items = [prompt + prose(n, draw.randint(5, 25)).split() for n in range(12)]
+    items += [prose(50 + n, n).split() for n in range(1, 5)]
     texts = []
     for n in range(60):
         item, words = draw.choice(items), prompt * draw.randint(0, 1)
@@ -55,7 +56,7 @@ def test_the_leaks_are_those_of_tiling_all_pairs(spark, tiling):
         texts.append(words)
     expected = []
     for (n, text), (m, item) in ((a, b) for a in enumerate(texts) for b in enumerate(items)):
-        tiles = plain_tiles(item, text, tiling.min_match)
+        tiles = plain_tiles(item, text, min(tiling.min_match, len(item)))
         if (coverage := sum(tile[2] for tile in tiles) / len(item)) >= tiling.min_coverage:
             expected.append((n, m, coverage, tiles))
 
@@ -69,9 +70,10 @@ def test_the_leaks_are_those_of_tiling_all_pairs(spark, tiling):
 def test_reordered_and_retyped_passages_are_caught_among_odd_rows(spark):
     first, second = "which café lies north of the river", "and when did it first open there"
     items = [(7, f"{first} {second}?"), (7, f"{first} {second}?"), (3, f"{first} {second}")]
-    items += [(4, None), (5, ""), (6, "too short"), (None, "北京是中国的首都")]
+    items += [(4, None), (5, ""), (6, "Who wrote Moby Dick?"), (None, "北京是中国的首都")]
     retyped = f"“{second.upper()}”,\n{prose(0, 9)} — {first.replace('é', 'e\u0301')}…"
-    rows = [(1, retyped), (1, retyped), (1, "clean"), (2, None), (3, ""), (4, "too short")]
+    rows = [(1, retyped), (1, retyped), (1, "clean"), (2, None), (3, ""), (4, "wrote Moby Dick")]
+    rows += [(6, "Quiz: who wrote “Moby Dick”, and when?")]
     rows += [(None, f"{prose(1, 900_000)} {first} {second}"), (5, "我说：北京是中国的首都。")]
     table = with_extra_columns(documents(spark, rows), "document item_id coverage seeds")
     benchmark = with_extra_columns(frame(spark, BENCHMARK, items), "item words doc_id")
@@ -82,6 +84,7 @@ def test_reordered_and_retyped_passages_are_caught_among_odd_rows(spark):
         *[(1, True, 2, 3, 1, 2)] * 2,
         *[(n, *clean) for n in (2, 3, 4)],
         (5, True, 1, None, 1, 1),
+        (6, True, 1, 6, 1, 1),
     ]
     kept = drop_contaminated(table, benchmark)
     assert tuples(kept.select("doc_id", "document")) == [(n, "extra") for n in (1, 2, 3, 4)]
