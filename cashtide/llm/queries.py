@@ -51,7 +51,11 @@ def surrogate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
-    """Every document's shard and slot, by language, source and length. Copies stay together."""
+    """Every document's shard and slot, by language, source and length.
+
+    Equal texts stay together, however many. A null text is equal to an empty one and has the size
+    1. A text of any length is placed whole.
+    """
     text = text_or_empty("text")
     dimensions = ["lang", "source", "n_chars"]
     metadata = read_corpus_table(spark, data_dir, "documents").select(

@@ -2,7 +2,8 @@
 
 The tree grows one level at a time. Every node picks its widest dimension and is cut at the exact
 byte-weighted median, which is found over even slices of the sorted rows: no node, source or shard
-ever has to fit in one task. Everything here runs in the JVM, on metadata alone.
+ever has to fit in one task. Everything here runs in the JVM, on metadata alone. Each level is
+a stored table, which Spark broadcasts while it is small. Once it is not, every node is.
 """
 
 from collections.abc import Sequence
@@ -16,9 +17,6 @@ from pyspark.sql.types import NumericType
 from cashtide.operators.ordering import value_at_rank, with_position
 from cashtide.sources.workspace import stage
 
-# A level of the tree is broadcast, and has at most half as many rows as this.
-MAX_SHARDS = 1 << 20
-
 # A node is the run of ``leaves`` shards that starts at ``shard``.
 _NODE = ["shard", "leaves"]
 _SPLITS = "shard int, leaves int, bytes bigint, dimension string, number double, label string"
@@ -51,13 +49,13 @@ def kd_shards(
     distinct values, each relative to the whole table; the first listed wins a tie. Slots count
     from 0 in each shard, in the order of the input's columns.
 
-    Rows equal in ``group_column`` stay together, at their smallest coordinates. Only a group of
-    over a sixteenth of a shard is divided, and only where a median falls inside it.
+    Rows equal in ``group_column`` stay together, at their smallest coordinates, however many they
+    are. Without that column, copies are divided like any other rows.
 
     Nulls sort first in a dimension and form no group, and a size that is null or below 1 counts
     as 1. Ties at a median, even repeated rows, are divided by a hash, so a hot value spreads over
-    several shards. A row larger than a shard is never cut and may leave other shards empty. Input
-    columns named ``shard`` or ``slot`` are replaced, and an empty table gives no rows.
+    several shards. A row or group larger than a shard is never cut, and may leave other shards
+    empty. Input columns named ``shard`` or ``slot`` are replaced, and an empty table gives no rows.
     """
     if not dimensions or (target_bytes is None) == (shards is None):
         raise ValueError("give at least one dimension, and either target_bytes or shards")
@@ -66,10 +64,10 @@ def kd_shards(
     total, *extents = points.agg(F.coalesce(F.sum("size"), F.lit(0)), *_widths(numeric)).first()
     if shards is None:
         shards = max(1, -(-total // target_bytes))
-    if not 1 <= shards <= MAX_SHARDS:
-        raise ValueError(f"{shards} shards are not between 1 and {MAX_SHARDS}")
+    if shards < 1:
+        raise ValueError("at least one shard is needed")
     if group_column:
-        points = _move_groups_together(points, total / shards / 16)
+        points = _move_groups_together(points)
 
     points = points.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)})
     splits = [rows.select(F.inline(F.array().cast(f"array<struct<{_SPLITS}>>"))).limit(0)]
@@ -96,7 +94,7 @@ def _points(
         for axis, name in enumerate(dimensions)
     ]
     own = F.xxhash64("*")
-    shared = F.when(F.isnotnull(group), F.xxhash64(group)).otherwise(own) if group else own
+    shared = F.when(F.isnotnull(group), F.xxhash64(group)) if group else F.lit(None).cast("long")
     return rows.select(
         F.struct("*").alias("row"),
         F.greatest(F.col(size).cast("long"), F.lit(1)).alias("size"),
@@ -106,15 +104,12 @@ def _points(
     )
 
 
-def _move_groups_together(points: DataFrame, divisible_bytes: float) -> DataFrame:
-    """Rows that are equal in place, group and member can never be parted by a cut."""
-    groups = points.groupBy("group").agg(
-        F.min("place").alias("home"), F.sum("size").alias("bytes"), F.count("*").alias("rows")
-    )
-    joined = points.join(stage(groups.where("rows > 1"), "groups"), "group", "left")
-    member = F.when(F.col("bytes") > divisible_bytes, F.col("member"))
-    moved = joined.withColumns({"place": F.coalesce("home", "place"), "member": member})
-    return moved.select(points.columns)
+def _move_groups_together(points: DataFrame) -> DataFrame:
+    """Rows that are equal in place and group can never be parted by a cut."""
+    grouped = points.where("group IS NOT NULL").groupBy("group")
+    homes = grouped.agg(F.min("place").alias("home"), F.count("*").alias("rows")).where("rows > 1")
+    joined = points.join(stage(homes, "groups"), "group", "left")
+    return joined.withColumn("place", F.coalesce("home", "place")).select(points.columns)
 
 
 def _widths(numeric: list[bool]) -> list[Column]:
@@ -140,7 +135,9 @@ def _sort_key(numeric: list[bool]) -> Column:
         return F.get(F.array(*values), "axis")
 
     number, label = along_axis(True, "double"), along_axis(False, "string")
-    return F.struct(number.alias("number"), label.alias("label"), "group", "member")
+    tie = F.coalesce("group", "member.own").alias("tie")
+    serial = F.when(F.isnull("group"), F.col("member.serial")).alias("serial")
+    return F.struct(number.alias("number"), label.alias("label"), tie, serial)
 
 
 def _medians(points: DataFrame, numeric: list[bool], extents: list) -> DataFrame:
@@ -151,7 +148,7 @@ def _medians(points: DataFrame, numeric: list[bool], extents: list) -> DataFrame
     ]
     nodes = points.where("leaves > 1").groupBy(*_NODE).agg(F.array(*shares).alias("shares"))
     widest = F.expr("CAST(array_position(shares, array_max(shares)) - 1 AS int)")
-    keyed = points.join(F.broadcast(nodes.select(*_NODE, widest.alias("axis"))), _NODE)
+    keyed = points.join(stage(nodes.select(*_NODE, widest.alias("axis")), "axes"), _NODE)
     keyed = keyed.withColumn("median", _sort_key(numeric))
     goal = F.col("total") * (F.shiftright("leaves", 1) / F.col("leaves"))
     found = value_at_rank(keyed, [*_NODE, "axis"], "median", F.col("size"), F.ceil(goal))
@@ -168,5 +165,5 @@ def _descend(points: DataFrame, medians: DataFrame, numeric: list[bool]) -> Data
         "shard": F.col("shard") + F.when(~left, half).otherwise(0),
         "leaves": F.when(left, half).when(~left, leaves - half).otherwise(leaves),
     }
-    joined = points.join(F.broadcast(medians), _NODE, "left")
+    joined = points.join(medians, _NODE, "left")
     return joined.withColumns(child).select(points.columns)
