@@ -10,9 +10,12 @@ from xxhash import xxh3_64_intdigest
 
 # HTML elements by what they mean for a page's text. Runs of flow blocks share one tree node.
 FLOW_TAGS = {*"p li dt dd h1 h2 h3 h4 h5 h6 pre blockquote figcaption caption summary".split()}
+BOX_TAGS = {
+    *"div section article main header footer nav aside form dialog menu center td th".split()
+}
 CONTAINER_TAGS = {
-    *"div section article main header footer nav aside form dialog menu address center".split(),
-    *"ul ol dl table thead tbody tfoot tr td th figure details fieldset hgroup".split(),
+    *BOX_TAGS,
+    *"ul ol dl table thead tbody tfoot tr figure details fieldset hgroup address".split(),
 }
 UNSEEN_TAGS = {*"script style title noscript template svg iframe button select textarea".split()}
 VOID_TAGS = {*"area base br col embed hr img input link meta param source track wbr".split()}
@@ -28,9 +31,8 @@ FURNITURE_WORDS = {
 # A class that starts with one of these describes the page, as in "has-sidebar" or "tag-social".
 STATE_WORDS = {"has", "no", "with", "is", "tag", "category"}
 
-MAIN, PLAIN, FURNITURE = "main", "plain", "furniture"
-
 _BLOCK_TAGS = FLOW_TAGS | CONTAINER_TAGS
+_HEADING_RANKS = {f"h{rank}": rank for rank in range(1, 7)}
 _ENDS_OPEN_SIBLING = {
     "li": {"li"},
     "dt": {"dt", "dd"},
@@ -46,16 +48,37 @@ _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass(eq=False)
 class Element:
-    """``look`` is the tag with its labels. ``key`` and ``style`` are set once the page is read."""
+    """``look`` is the tag with its labels. ``key`` and ``style`` are set once the page is read.
+
+    ``label`` is the nearest element that is labelled as furniture: itself, one around it, or none.
+    """
 
+    tag: str
     look: str
-    role: str
-    is_flow: bool = False
     parent: "Element | None" = None
+    label: "Element | None" = None
+    in_article: bool = False
+    in_main: bool = False
     children: list["Element"] = field(default_factory=list)
     key: int = 0
     style: int = 0
 
+    @property
+    def marks(self) -> tuple[bool, bool, bool, int]:
+        """Whether it is labelled, an article and a box of the layout, and its rank as a heading."""
+        tag = self.tag
+        return self.label is self, tag == "article", tag in BOX_TAGS, _HEADING_RANKS.get(tag, 0)
+
+    def open(self, tag: str, look: str, role: str | None, is_furniture: bool) -> "Element":
+        """Add a child. An article's own header holds its title, whereas any other is furniture."""
+        in_article, is_main = self.in_article or tag == "article", "main" in (tag, role)
+        child = Element(tag, look, self, self.label, in_article, self.in_main or is_main)
+        is_banner = tag == "header" and not (in_article or self.in_main)
+        if not is_main and (is_furniture or is_banner or tag in FURNITURE_TAGS):
+            child.label = child
+        self.children.append(child)
+        return child
+
 
 @dataclass(frozen=True)
 class Block:
@@ -88,7 +111,7 @@ def parse_page(html: str, site: str) -> tuple[list[Element], list[Block]]:
             alike, seen = Counter(looks), Counter()
             for child in element.children:
                 seen[child.look] += 1
-                place = () if child.is_flow else (seen[child.look], alike[child.look])
+                place = () if child.tag in FLOW_TAGS else (seen[child.look], alike[child.look])
                 child.key = stable_hash(element.key, child.look, *place)
     return reader.elements, reader.blocks
 
@@ -98,7 +121,7 @@ class _BlockReader(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.elements, self.blocks = [Element("body", PLAIN)], []
+        self.elements, self.blocks = [Element("body", "body")], []
         # Each open tag with the element that takes its text, and whether that text is shown.
         self._open = [("", self.elements[0], True)]
         self._open_counts = Counter()
@@ -131,9 +154,7 @@ class _BlockReader(HTMLParser):
         elif shown and tag in _BLOCK_TAGS:
             self.end_block()
             look = ".".join([tag, *sorted(map("-".join, labels))])
-            role = _role(tag, attributes.get("role"), is_furniture, element.role)
-            element = Element(look, role, tag in FLOW_TAGS, element)
-            element.parent.children.append(element)
+            element = element.open(tag, look, attributes.get("role"), is_furniture)
             self.elements.append(element)
         elif shown and tag != "a":
             return
@@ -170,12 +191,3 @@ def _labels(tag: str, attributes: dict) -> list[list[str]]:
     labels = " ".join(attributes.get(name) or "" for name in names)
     found = ([word.lower() for word in _LABEL_WORD.findall(label)] for label in labels.split())
     return [words for words in found if words]
-
-
-def _role(tag: str, declared: str | None, is_furniture: bool, inherited: str) -> str:
-    """An article's own header holds its title, whereas any other header is furniture."""
-    if "main" in (tag, declared):
-        return MAIN
-    if is_furniture or tag in FURNITURE_TAGS or (tag == "header" and inherited != MAIN):
-        return FURNITURE
-    return MAIN if tag == "article" and inherited == PLAIN else inherited

@@ -1,16 +1,15 @@
 """The main text of web pages, by pruning each page with the style tree of its site.
 
 The method is that of Yi, Liu and Li, "Eliminating Noisy Information in Web Pages for Data Mining",
-2003. The element trees of a host's pages are merged. A node whose text and presentation vary from
-page to page is important; one that repeats is the site's template.
+2003. The element trees of a host's pages are merged. A node whose words and presentation vary from
+page to page is important; one that repeats is the site's template. ``page_pruning`` sums that up
+over branches and decides, once for all pages with the same layout.
 
 The merged tree is a table with one row per node, built by partial aggregation, so a host with most
-of the pages is spread over all tasks. Entropy cannot see that ever-changing adverts and comments
-are noise, nor judge a site with one page. So a node's importance starts from a prior given by its
-markup, and the site's pages move it from there.
+of the pages is spread over all tasks.
 """
 
-from collections import defaultdict
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,23 +17,22 @@ from pyspark.sql import functions as F
 
 from cashtide.llm.batches import with_batch_columns
 from cashtide.llm.frames import text_or_empty
-from cashtide.llm.page_blocks import FURNITURE, MAIN, Block, parse_page, stable_hash
+from cashtide.llm.page_blocks import Block, parse_page, stable_hash
+from cashtide.llm.page_pruning import Node, kept_nodes
 from cashtide.sources.workspace import stage
 
 MIN_IMPORTANCE = 0.4
 
-# How fast presentation outweighs content as a node's styles grow in number.
-_ATTENUATION = 0.9
-# The prior counts as much as this many pages.
-_PRIOR_PAGES = 2
+# Beside a marked article, labelled text this short does not tell two copies of a page apart.
+_ADVERT_CHARS = 400
 
 _PARSED = """
     version bigint,
     layout bigint,
-    styles array<struct<node: bigint, feature: bigint>>,
-    contents array<struct<node: bigint, feature: bigint>>,
-    nodes array<struct<node: bigint, parent: bigint>>,
-    priors array<struct<prior: double, weight: double>>,
+    beside bigint,
+    nodes array<struct<node: bigint, parent: int, is_labelled: boolean, is_article: boolean,
+                       is_box: boolean, heading: int>>,
+    shown array<struct<style: bigint, chars: bigint, linked: bigint>>,
     blocks array<struct<slot: int, text: string>>
 """
 
@@ -48,8 +46,9 @@ def extract_main_text(
 ) -> DataFrame:
     """Every row's id and URL, and as ``text`` its kept blocks, one per line.
 
-    A branch goes if all its text is less important than ``min_importance`` times the page's best
-    node. Character references are decoded, and white space in a block becomes one space.
+    A branch goes if all its text is less important than ``min_importance`` times the main text
+    typically is; at a tie it stays. Character references are decoded, and white space in a block
+    becomes one space.
 
     Null or empty HTML, and a page with nothing but furniture, give an empty text. Pages of any
     length or depth are read whole. A page whose URL is null or has no host is a site of its own.
@@ -57,21 +56,9 @@ def extract_main_text(
     tree. Other columns are ignored, and an empty table gives no rows.
     """
     parsed = parse_pages(pages, id_column, url_column, html_column)
-    judged = parsed.join(_layout_evidence(parsed, site_style_tree(parsed)), "layout", "left")
-
-    def importance(seen: Column, markup: Column) -> Column:
-        compared = seen.pages - 1
-        belief = compared * seen.importance + _PRIOR_PAGES * markup.prior
-        return markup.weight * belief / (compared + _PRIOR_PAGES)
-
-    def is_kept(block: Column) -> Column:
-        its = F.get("importances", block.slot)
-        return (its > 0) & (its >= min_importance * F.col("best"))
-
-    judged = judged.withColumn("importances", F.zip_with("evidence", "priors", importance))
-    judged = judged.withColumn("best", F.array_max("importances"))
-    text = F.when(F.col("best") > 0, F.array_join(F.filter("blocks", is_kept).text, "\n"))
-    return judged.select("id", "url", text.otherwise("")).toDF(id_column, url_column, "text")
+    judged = parsed.join(_pruned_layouts(parsed, site_style_tree(parsed), min_importance), "layout")
+    text = F.array_join(F.filter("blocks", lambda block: F.get("kept", block.slot)).text, "\n")
+    return judged.select("id", "url", text).toDF(id_column, url_column, "text")
 
 
 def parse_pages(
@@ -80,7 +67,7 @@ def parse_pages(
     """Parse every page once, and store its tree nodes and text blocks."""
     host = F.lower(F.regexp_extract("url", r"^\s*(?:[\w+.-]*:?//)?(?:[^/?#]*@)?([^/?#]*)", 1))
     named = pages.select(id_column, url_column, text_or_empty(html_column))
-    named = named.toDF("id", "url", "html")
+    named = named.toDF("id", "url", "html").withColumn("serial", F.monotonically_increasing_id())
 
     def convert(sources: pa.Array) -> list:
         htmls, hosts = (column.cast(pa.binary()).to_pylist() for column in sources.flatten())
@@ -91,87 +78,105 @@ def parse_pages(
 
 
 def site_style_tree(parsed: DataFrame) -> DataFrame:
-    """Every ``node`` of every site, with its ``presentation`` and its ``content``.
+    """Every ``node`` of every site, with the figures of a ``page_pruning.Node``.
 
-    Each of the two has the ``pages`` that show it, the number of ``variants`` and an ``entropy``
-    from 0, the same on all pages, to 1, different on each. A presentation variant is a sequence of
-    child elements, and a content variant is a block of text.
+    ``content`` and ``presentation`` are entropies from 0, the same on all of the node's ``pages``,
+    to 1, different on each. The first compares its words, and the second its sequences of children.
+    A feature on n of m pages has the entropy 1 - log(n) / log(m), and the weight n.
     """
-    pages = parsed.select("version", "styles", "contents").dropDuplicates(["version"])
-    pages = stage(pages, "page-versions")
-    presentation = _entropies(pages, "styles").withColumnRenamed("spread", "presentation")
-    content = _entropies(pages, "contents").withColumnRenamed("spread", "content")
-    return stage(presentation.join(content, "node", "full"), "style-tree")
-
-
-def _entropies(pages: DataFrame, column: str) -> DataFrame:
-    """A variant on n of a node's m pages has the entropy 1 - log(n) / log(m), and the weight n."""
-    # A row without a feature counts the page itself.
-    shown = pages.select(F.explode(F.array_distinct(f"{column}.node")).alias("node"))
-    variants = pages.select(F.inline(column)).unionByName(shown, allowMissingColumns=True)
-    n = F.when(F.isnotnull("feature"), F.col("count"))
-    m = F.max("count")
-    entropy = 1 - F.zeroifnull(F.try_divide(F.sum(n * F.log(n)), F.sum(n) * F.log(m)))
-    # Rounding keeps the order of a sum from deciding a tie with the threshold.
-    spread = F.struct(
-        m.alias("pages"), F.count(n).alias("variants"), F.round(entropy, 9).alias("entropy")
+    pages = parsed.join(_later_copies(parsed), "serial", "left_anti")
+    nodes = pages.select("beside", F.inline(F.arrays_zip("nodes", "shown")))
+    by_style = nodes.groupBy("nodes.node", "shown.style").agg(
+        F.count("*").alias("n"),
+        F.sum("shown.chars").alias("chars"),
+        F.sum("shown.linked").alias("linked"),
+        F.sum("beside").alias("beside"),
+    )
+    # A word's hash shares a number with its node's slot, so that a page counts each pair once.
+    hashed = "transform(split(lower(it.text), ' '), word -> bigint(hash(word)) << 32 | it.slot)"
+    pairs = f"explode(array_distinct(flatten(transform(blocks, it -> {hashed})))) AS pair"
+    words = pages.selectExpr("nodes.node AS keys", pairs)
+    words = words.selectExpr("keys[int(pair & 2147483647)] AS node", "int(pair >> 32) AS word")
+    by_word = words.groupBy("node", "word").agg(F.count("*").alias("holding"))
+
+    def entropy(count: str) -> Column:
+        n, most = F.col(count), F.log(F.sum("n"))
+        # Rounding keeps the order of a sum from deciding a tie with the threshold.
+        return F.round(1 - F.zeroifnull(F.try_divide(F.sum(n * F.log(n)), F.sum(n) * most)), 9)
+
+    features = by_style.unionByName(by_word, allowMissingColumns=True)
+    tree = features.groupBy("node").agg(
+        F.sum("n").alias("pages"),
+        *((F.sum(name) / F.sum("n")).alias(name) for name in ("chars", "linked", "beside")),
+        entropy("holding").alias("content"),
+        F.count("n").alias("styles"),
+        entropy("n").alias("presentation"),
     )
-    return variants.groupBy("node", "feature").count().groupBy("node").agg(spread.alias("spread"))
+    return stage(tree, "style-tree")
 
 
-def _layout_evidence(parsed: DataFrame, tree: DataFrame) -> DataFrame:
-    """What the tree says of each text node, once for all pages that have the same text nodes.
+def _later_copies(parsed: DataFrame) -> DataFrame:
+    """The ``serial`` of every row but the one with the smallest id and URL in its ``version``."""
+    first = F.min(F.struct("id", "url", "serial")).serial.alias("first")
+    copied = parsed.groupBy("version").agg(first, F.count("*").alias("rows")).where("rows > 1")
+    copies = parsed.join(stage(copied, "copied-pages"), "version").where("serial != first")
+    return stage(copies.select("serial"), "copies")
 
-    Sites have few such layouts, so this table is small enough to broadcast long after a table of
-    pages would not be. Repeated text gains from a parent whose presentation varies: it is more
-    likely a stock heading within articles than a part of the template.
+
+def _pruned_layouts(parsed: DataFrame, tree: DataFrame, min_importance: float) -> DataFrame:
+    """Per ``layout``, whether each of its nodes is ``kept``.
+
+    Sites have few layouts, so this table is small enough to broadcast long after a table of pages
+    would not be.
     """
+
+    def prune(layouts: pa.Array) -> list:
+        nodes = ([Node(**node) for node in layout] for layout in layouts.to_pylist())
+        return [[kept_nodes(own, min_importance) for own in nodes]]
+
     layouts = parsed.select("layout", "nodes").distinct()
     slots = layouts.select("layout", F.posexplode("nodes")).select("layout", "pos", "col.*")
-    parents = tree.select(F.col("node").alias("parent"), "presentation")
-    joined = slots.join(tree.select("node", "content"), "node").join(parents, "parent", "left")
-    content, share = F.col("content.entropy"), F.pow(_ATTENUATION, "presentation.variants")
-    composite = share * content + (1 - share) * F.col("presentation.entropy")
-    seen = F.struct("pos", "content.pages", F.greatest(content, composite).alias("importance"))
-    evidence = joined.groupBy("layout").agg(F.sort_array(F.collect_list(seen)).alias("evidence"))
-    return stage(evidence, "layouts")
+    joined = slots.join(tree, "node")
+    figures = F.struct(*joined.drop("layout", "pos", "node").columns).alias("figures")
+    in_order = F.sort_array(F.collect_list(F.struct("pos", figures))).figures
+    described = joined.groupBy("layout").agg(in_order.alias("nodes"))
+    pruned = with_batch_columns(described, F.col("nodes"), "kept array<boolean>", lambda: prune)
+    return stage(pruned.drop("nodes"), "layouts")
 
 
 def _describe_page(html: bytes, host: bytes | None) -> tuple:
+    """A page's nodes are the root and the elements with text in them, each key once."""
     source = html.decode("utf-8-sig", errors="replace")
     elements, blocks = parse_page(source, host or source)
-    by_node = defaultdict(list)
-    for block in blocks:
-        by_node[block.element.key].append(block)
-    slots = {node: slot for slot, node in enumerate(by_node)}
-    hashed = [(block.element.key, stable_hash(block.text)) for block in blocks]
-
-    chars = defaultdict(int)
+    chars, linked = Counter(), Counter()
     for block in blocks:
-        chars[block.element.role] += len(block.text)
-    marks_main = 2 * chars[MAIN] >= sum(chars.values()) - chars[FURNITURE]
-    parents = [own[0].element.parent for own in by_node.values()]
+        chars[block.element.key] += len(block.text)
+        linked[block.element.key] += block.linked_chars
+    filled = {elements[0], *(block.element for block in blocks)}
+    for element in reversed(elements):
+        if element in filled:
+            filled.add(element.parent)
+    nodes = {element.key: element for element in elements if element in filled}
+    slots = {key: slot for slot, key in enumerate(nodes)}
+    described = [
+        (key, slots[one.parent.key] if one.parent else -1, *one.marks) for key, one in nodes.items()
+    ]
+    layout = stable_hash(*described)
     return (
-        stable_hash(*(h for h, block in zip(hashed, blocks) if block.element.role != FURNITURE)),
-        stable_hash(*slots),
-        list({(element.key, element.style) for element in elements if element.children}),
-        list(set(hashed)),
-        [(node, parent.key if parent else node) for node, parent in zip(slots, parents)],
-        [_markup_prior(own, marks_main) for own in by_node.values()],
+        stable_hash(layout, *_identifying_texts(blocks)),
+        layout,
+        sum(len(block.text) for block in blocks if not block.element.label),
+        described,
+        [(element.style, chars[key], linked[key]) for key, element in nodes.items()],
         [(slots[block.element.key], block.text) for block in blocks],
     )
 
 
-def _markup_prior(blocks: list[Block], page_marks_main: bool) -> tuple[float, float]:
-    """A node's importance before any other page is seen, and a factor that no evidence changes.
-
-    Unlabelled text loses its share of link text, and most of the rest if it lies outside the
-    marked article of a page that has one.
-    """
-    element = blocks[0].element
-    if element.role in (MAIN, FURNITURE):
-        return 1.0, float(element.role == MAIN)
-    linked = sum(block.linked_chars for block in blocks) / sum(len(b.text) for b in blocks)
-    if element.look.startswith("h1"):
-        return 0.5, 1.0
-    return 0.5, (1 - linked) * (0.25 if page_marks_main else 1.0)
+def _identifying_texts(blocks: list[Block]) -> list[str]:
+    sizes = Counter()
+    for block in blocks:
+        sizes[block.element.label] += len(block.text)
+    adverts = set()
+    if any(block.element.in_article and not block.element.label for block in blocks):
+        adverts = {label for label, size in sizes.items() if label and size < _ADVERT_CHARS}
+    return [block.text for block in blocks if block.element.label not in adverts]

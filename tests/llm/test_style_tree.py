@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter, defaultdict
 from math import log
 
 import pytest
@@ -10,7 +11,7 @@ from cashtide.llm.page_blocks import parse_page
 from cashtide.llm.queries import page_main_text
 from cashtide.llm.style_tree import extract_main_text, parse_pages, site_style_tree
 from tests.llm.support import prose, with_extra_columns
-from tests.support.compare import run_sql, tuples
+from tests.support.compare import records, run_sql, tuples
 from tests.support.rows import frame
 
 PAGES = "page_id bigint, url string, html string"
@@ -43,7 +44,7 @@ def unlabelled_page(title: str, paragraphs: list[str], variant: int = 0) -> str:
     )
 
 
-def test_entropy_alone_removes_a_template_that_has_no_labels(spark):
+def test_entropy_alone_removes_a_template_that_has_no_labels(spark, tmp_path):
     articles = [
         (f"Title {n}", [prose(10 * n + m, 12) for m in range(1 + n % 4)] + ["A stock phrase"])
         for n in range(40)
@@ -53,7 +54,8 @@ def test_entropy_alone_removes_a_template_that_has_no_labels(spark):
         for n, article in enumerate(articles)
     ]
     rows.append((40, "https://other.example/", unlabelled_page("Alone", ["Text"])))
-    *site, other = extracted(spark, rows)
+    frame(spark, PAGES, rows).write.parquet(str(tmp_path / "pages.parquet"))
+    *site, other = (row[2] for row in tuples(page_main_text(spark, str(tmp_path))))
     assert site == ["\n".join([title, *paragraphs]) for title, paragraphs in articles]
     assert other == "Welcome to our site\nOffer number 0\nAlone\nText\nAll rights reserved"
 
@@ -64,13 +66,81 @@ def test_a_page_that_makes_up_most_of_its_site_keeps_its_text(spark):
     assert extracted(spark, rows) == [f"{title}\n{text}" for title, (text,) in articles]
 
 
-def test_the_tree_has_the_entropy_of_each_nodes_presentation_and_content(spark):
-    bodies = ["<h1>a</h1><p>x</p>", "<h1>b</h1><p>x</p>", "<h1>c</h1><p>x</p><p>y", "<h1>d</h1>"]
-    pages = frame(spark, PAGES, [(n, "http://a.example", body) for n, body in enumerate(bodies)])
-    tree = site_style_tree(parse_pages(pages))
-    styles = -(0.75 * log(0.75, 4) + 0.25 * log(0.25, 4))
-    assert tuples(tree.select("presentation.*").dropna()) == [(4, 2, pytest.approx(styles))]
-    assert tuples(tree.select("content.*").dropna()) == [(3, 2, 0.25), (4, 4, 1)]
+# Templates for the pages of a site, and the lines of each that are its main text.
+FRAME = "<div>Welcome to our site</div>%s<div>All rights reserved</div>"
+STORY, STORY_LINES = "<h1>{title}</h1><p>{one}</p><p>{two}</p>", "{title}|{one}|{two}"
+COMMENTS = "<div><div>Posted by user{n} on Monday: thanks for a great post, reply</div></div>"
+RECIPE = "<h1>{title}</h1><h2>Ingredients</h2><ul><li>salt</ul><h2>Method</h2><p>{one}</p>"
+SITES = [
+    (f"<form>{FRAME % f'<div>{STORY}</div>'}<footer>{{three}}</footer></form>", STORY_LINES),
+    (FRAME % f'<div class="content-sidebar-wrap"><article>{STORY}</article></div>', STORY_LINES),
+    (FRAME % f'<article class="post comments-open">{STORY}</article>', STORY_LINES),
+    (FRAME % '<div class="sidebar"><p>{one}</p><p>{two}</p></div>', "{one}|{two}"),
+    (FRAME % '<h1>{title}</h1><div class="share-body"><p>{one}<p>{two}</div>', STORY_LINES),
+    (FRAME % f"<article>{RECIPE}</article>", "{title}|Ingredients|salt|Method|{one}"),
+    (FRAME % f"<div>{RECIPE}</div>", "{title}|Ingredients|salt|Method|{one}"),
+    (FRAME % "<article><h1>{title}</h1><div><p>One body</p></div></article>", "{title}|One body"),
+    (FRAME % "<div><h1>{title}</h1><p>One body</p></div>", "{title}|One body"),
+    (FRAME % f"<div><p>{{one}}</p><p>{{two}}</p></div>{COMMENTS}", "{one}|{two}"),
+    (FRAME % f"<div>{STORY}</div><div><p>{{three}}</p></div>", STORY_LINES),
+    (FRAME % "<div><h1>{title}</h1></div><div>{one}</div><div>{two}</div>", STORY_LINES),
+    (f"<table><tr><td>Our old menu<td>{STORY}<td><a>{{three}}</a></table>", STORY_LINES),
+    (f"<div>{STORY}</div><div id=comments>{'<article>{three}</article>' * 30}</div>", STORY_LINES),
+]
+
+
+def test_the_sites_evidence_overrules_labels_and_keeps_articles_whole(spark):
+    rows, expected = [], []
+    for site, (template, lines) in enumerate(SITES):
+        for n in range(40):
+            parts = {name: prose(4 * n + m, 25) for m, name in enumerate(["one", "two", "three"])}
+            parts |= {"title": prose(4 * n + 3, 4), "n": n}
+            rows.append((len(rows), f"http://site{site}.example/{n}", template.format(**parts)))
+            expected.append(lines.replace("|", "\n").format(**parts))
+    found = extracted(spark, rows)
+    assert {n // 40: found[n] for n in range(len(rows)) if found[n] != expected[n]} == {}
+
+
+def test_a_page_without_its_sites_usual_article_does_not_fall_back_on_an_advert(spark):
+    texts = ["", *(prose(n, 30) for n in range(8))]
+    pages = [f'<p>{text}</p><div class="ad">{prose(9 + n, 9)}' for n, text in enumerate(texts)]
+    assert extracted(spark, [(n, "a.example", page) for n, page in enumerate(pages)]) == texts
+
+
+def test_a_branch_at_the_threshold_stays(spark):
+    # Over three pages the importances are 1/4 and 3/4. Both inform alike, so 1/2 is typical.
+    rows = [(n, "http://a.example", f"<div>the</div><div>{n}</div>") for n in range(3)]
+    for threshold, start in ((0.5, "the\n"), (0.501, "")):
+        texts = extract_main_text(frame(spark, PAGES, rows), threshold).select("text")
+        assert tuples(texts) == [(f"{start}{n}",) for n in range(3)]
+
+
+def plain_entropy(pages: list[set]) -> float:
+    holding = Counter(feature for page in pages for feature in page)
+    if len(pages) == 1 or not holding:
+        return 1
+    return sum(n * (1 - log(n, len(pages))) for n in holding.values()) / holding.total()
+
+
+def test_the_tree_is_that_of_merging_the_pages_on_one_machine(spark):
+    rows = [
+        (n, f"site{n % 3}", unlabelled_page(f"Title {n}", [prose(n, 99)] * (n % 4), n % 5))
+        for n in range(60)
+    ]
+    words, styles = defaultdict(lambda: defaultdict(set)), defaultdict(dict)
+    for n, site, page in rows:
+        elements, blocks = parse_page(page, site.encode())
+        for element in elements:
+            styles[element.key][n] = {element.style}
+        for block in blocks:
+            words[block.element.key][n].update(block.text.lower().split())
+    tree = records(site_style_tree(parse_pages(frame(spark, PAGES, rows + rows[:9]))))
+    assert {row["node"]: (row["pages"], row["content"], row["presentation"]) for row in tree} == {
+        node: pytest.approx(
+            (len(own), plain_entropy([words[node][n] for n in own]), plain_entropy([*own.values()]))
+        )
+        for node, own in styles.items()
+    }
 
 
 def test_markup_decides_for_a_site_with_one_page(spark):
