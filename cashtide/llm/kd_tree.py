@@ -20,11 +20,13 @@ class Node:
     first_id: int
     children: tuple["Node", ...]
 
-    def leaves(self) -> Iterator["Node"]:
-        if not self.children:
-            yield self
+    def walk(self) -> Iterator["Node"]:
+        yield self
         for child in self.children:
-            yield from child.leaves()
+            yield from child.walk()
+
+    def leaves(self) -> Iterator["Node"]:
+        return (node for node in self.walk() if not node.children)
 
 
 def build_tree(
@@ -41,6 +43,24 @@ def build_tree(
     return Node(rows, low, high, ids[rows].min(), children)
 
 
+def pack_tree(points: np.ndarray, ids: np.ndarray, leaf_rows: int) -> tuple[np.ndarray, ...]:
+    """A tree as three arrays: the ids and points leaf by leaf, and the corners of all boxes."""
+    root = build_tree(points, ids, leaf_rows)
+    rows = np.concatenate([leaf.rows for leaf in root.leaves()])
+    return ids[rows], points[rows], np.vstack([(node.low, node.high) for node in root.walk()])
+
+
+def unpack_tree(ids: np.ndarray, boxes: np.ndarray, leaf_rows: int) -> Node:
+    """The nodes of a packed tree. Nothing is sorted or measured again."""
+    corners = iter(boxes)
+
+    def node(rows: np.ndarray) -> Node:
+        halves = np.array_split(rows, 2) if len(rows) > leaf_rows else ()
+        return Node(rows, next(corners), next(corners), ids[rows].min(), tuple(map(node, halves)))
+
+    return node(np.arange(len(ids)))
+
+
 class Best:
     """Each query's k best scores and ids so far, best first.
 

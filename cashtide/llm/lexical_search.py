@@ -154,10 +154,7 @@ def _rank_block(texts: DataFrame, items: pa.Table, settings: Ranking) -> DataFra
         return top.hits()
 
     parts = statistics.n_documents // settings.first_wave_rows + 1
-    best = top_in_waves(counted, parts, search, len(queries), settings.k)
-    names = pa.table({"query": np.arange(len(item_ids)), "item_id": item_ids})
-    named = best.join(texts.sparkSession.createDataFrame(names), "query")
-    return named.select("item_id", "rank", "id", "score")
+    return top_in_waves(counted, parts, search, item_ids, settings.k)
 
 
 def _count_documents(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:

@@ -1,42 +1,45 @@
 """Exact top-k search by inner product, with a k-d tree for each shard of the vectors.
 
 Vectors are dealt into shards and queries into blocks by a hash of their ids, so both have a
-bounded size however many vectors are equal. A task searches one shard for one block. Each block
-first searches one shard alone; the kth scores found there are passed on to all other shards, which
-skip every box and withhold every hit below them.
+bounded size however many vectors are equal. Each shard's tree is built once and stored. The blocks
+then pass the stored trees one after another, so no vector is shuffled again. The kth scores go from
+tree to tree within a task, and from each wave of tasks to the next.
 
 Boxes prune well where the vectors have few effective dimensions. For evenly spread vectors of many
 dimensions, nearly all leaves are scored, as with any exact method.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.llm.batches import flat_values
-from cashtide.llm.kd_tree import Best, build_tree, search_tree
+from cashtide.llm.kd_tree import Best, build_tree, pack_tree, search_tree, unpack_tree
+from cashtide.llm.waves import NO_FLOOR, top_in_waves
 from cashtide.sources.workspace import stage
 
-_HITS = "query_id bigint, id bigint, score bigint"
-_CELL = ["shard", "block"]
+_TREES = "ids binary, points binary, boxes binary"
 _QUERIES_PER_WALK = 512
 
 
 @dataclass(frozen=True)
 class Search:
-    """The sizes of a shard, a block of queries and a leaf change the cost, never the result."""
+    """The sizes of a shard, a block of queries, a leaf and the first wave change only the cost."""
 
     k: int = 10
-    shard_bytes: int = 32 << 20
+    shard_bytes: int = 4 << 20
     block_bytes: int = 16 << 20
     leaf_rows: int = 256
+    first_wave_shards: int = 8
 
     def __post_init__(self) -> None:
-        if min(self.k, self.shard_bytes, self.block_bytes, self.leaf_rows) < 1:
+        if min(vars(self).values()) < 1:
             raise ValueError("k and all sizes must be positive")
 
 
@@ -62,78 +65,79 @@ def top_inner_products(
 
     Both tables are shaped like the result of ``integer_vectors``. A vector with the query's own id
     is no candidate, and ties go to the smaller id. With fewer than k candidates all are returned,
-    and with an empty table none. Shorter vectors, even empty ones, are padded with zeros. A top
-    score that does not fit in 64 bits is an error.
+    and with an empty table none. Shorter vectors, even empty ones, count as padded with zeros. A
+    top score that does not fit in 64 bits is an error.
     """
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    blocks = _parts(queries, settings.block_bytes)
-    shards = max(_parts(vectors, settings.shard_bytes), ceil(cores / blocks))
-    points = vectors.select("id", "vector", _dealt(shards).alias("shard"))
-    points = points.withColumn("block", _each(blocks))
-    asked = queries.select("id", "vector", _dealt(blocks).alias("block"))
-    is_first = F.col("shard") == F.col("block") % shards
-
-    def search(asking: DataFrame, in_cells: Column, cells: int) -> DataFrame:
-        def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
-            return _search_cell(shard, block, settings)
-
-        # A cell is much work for its bytes, so Spark must not merge the tasks by their size.
-        left, right = (
-            side.where(in_cells).repartition(min(cells, 16 * cores), *_CELL).groupBy(*_CELL)
-            for side in (points, asking.withColumn("shard", _each(shards)))
-        )
-        return left.cogroup(right).applyInArrow(search_cell, _HITS)
-
-    asked = asked.toDF("query_id", "query", "block")
-    first_hits = search(asked.withColumn("floor", F.lit(None).cast("long")), is_first, blocks)
-    first_hits = stage(first_hits, "first-hits")
-    kth_score = F.when(F.count("*") == settings.k, F.min("score"))
-    floors = first_hits.groupBy("query_id").agg(kth_score.alias("floor"))
-    other_hits = search(asked.join(floors, "query_id", "left"), ~is_first, blocks * shards)
-
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    ranked = first_hits.union(other_hits).withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= settings.k).select("query_id", "rank", "id", "score")
-
-
-def _parts(vectors: DataFrame, part_bytes: int) -> int:
-    rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return max(1, ceil(8 * rows * ((width or 0) + 1) / part_bytes))
-
-
-def _dealt(parts: int) -> Column:
-    return F.pmod(F.hash("id"), F.lit(parts))
-
-
-def _each(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-
-def _search_cell(shard: pa.Table, block: pa.Table, settings: Search) -> pa.Table:
-    hits = [np.empty((3, 0), np.int64)]
-    if len(shard) and len(block):
-        points, queries = _exact_matrices(shard["vector"], block["query"])
-        ids, query_ids = shard["id"].to_numpy(), block["query_id"].to_numpy()
-        floors = [-np.inf if floor is None else floor for floor in block["floor"].to_pylist()]
-        floors = np.array(floors, points.dtype)
-        root = build_tree(points, ids, settings.leaf_rows)
-        for similar in build_tree(queries, query_ids, _QUERIES_PER_WALK).leaves():
-            rows = similar.rows
-            best = Best(floors[rows], settings.k)
-            search_tree(root, points, ids, queries[rows], query_ids[rows], best)
-            asker = np.repeat(query_ids[rows], best.filled.sum(axis=1))
-            hits.append([asker, best.ids[best.filled], best.scores[best.filled].astype(np.int64)])
-    return pa.table(list(np.concatenate(hits, axis=1)), ["query_id", "id", "score"])
-
-
-def _exact_matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Doubles, which multiply fast, unless a sum could pass 2**53; then Python integers."""
-    flat = [flat_values(column.combine_chunks()) for column in columns]
-    width = max(np.diff(bounds).max(initial=1) for _, bounds in flat)
-    largest_sum = width * np.prod([np.abs(values * 1.0).max(initial=1) for values, _ in flat])
-    matrices = []
-    for values, bounds in flat:
-        matrix = np.zeros((len(bounds) - 1, width), float if largest_sum < 2**53 else object)
-        matrix[np.arange(width) < np.diff(bounds)[:, None]] = values
-        matrices.append(matrix)
-    return matrices
+
+    def build(shard: pa.Table) -> pa.Table:
+        packed = pack_tree(_matrix(shard["vector"]), shard["id"].to_numpy(), settings.leaf_rows)
+        return pa.table([[array.tobytes()] for array in packed], ["ids", "points", "boxes"])
+
+    # A shard is much work for its bytes, so Spark must not merge the tasks by their size.
+    dealt, shards = _dealt(vectors, settings.shard_bytes)
+    trees = dealt.repartition(shards, "part").groupBy("part").applyInArrow(build, _TREES)
+    trees, parts = stage(trees, "trees"), ceil(shards / settings.first_wave_shards)
+    asked, blocks = _dealt(queries, settings.block_bytes)
+    asked = stage(asked.repartition("part"), "queries", "part")
+
+    def answer(number: int) -> DataFrame:
+        block = asked.where(F.col("part") == number).toArrow()
+        search = partial(_search_trees, block["id"].to_numpy(), _matrix(block["vector"]), settings)
+        return top_in_waves(trees, parts, search, block["id"], settings.k)
+
+    return reduce(DataFrame.union, map(answer, range(blocks)))
+
+
+def _dealt(vectors: DataFrame, part_bytes: int) -> tuple[DataFrame, int]:
+    """The vectors with their ``part``, and the number of parts.
+
+    Only vectors of similar length share a part, so that a very long one pads no others.
+    """
+    length = F.size("vector") + 1
+    scale, part, parts = F.floor(F.log2(length)), F.lit(0), 0
+    scales = vectors.groupBy(scale).agg(F.count("*"), F.max(length))
+    for its_scale, rows, longest in scales.collect():
+        more = min(rows, ceil(8 * rows * longest / part_bytes))
+        part = F.when(scale == its_scale, parts + F.pmod(F.hash("id"), F.lit(more))).otherwise(part)
+        parts += more
+    return vectors.select("id", "vector", part.alias("part")), max(parts, 1)
+
+
+def _search_trees(
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    settings: Search,
+    batches: Iterator[pa.RecordBatch],
+    floors: np.ndarray,
+) -> tuple[np.ndarray, ...]:
+    """The best hits in all the trees of one task."""
+    groups = [leaf.rows for leaf in build_tree(queries, query_ids, _QUERIES_PER_WALK).leaves()]
+    found = Best(floors, settings.k)
+    for stored in (row for batch in batches for row in batch.to_pylist()):
+        ids, points, boxes = (np.frombuffer(data, np.int64) for data in stored.values())
+        width = len(points) // len(ids)
+        asking, points, boxes = _exact(queries, points.reshape(-1, width), boxes.reshape(-1, width))
+        root = unpack_tree(ids, boxes, settings.leaf_rows)
+        for rows in groups:
+            least = found.scores[rows, -1]
+            least = np.where(least == NO_FLOOR, -np.inf, least.astype(points.dtype))
+            best = Best(least, settings.k)
+            search_tree(root, points, ids, asking[rows], query_ids[rows], best)
+            askers = np.repeat(rows, best.filled.sum(axis=1))
+            found.add(askers, best.scores[best.filled].astype(np.int64), best.ids[best.filled])
+    return np.nonzero(found.filled)[0], found.ids[found.filled], found.scores[found.filled]
+
+
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    values, bounds = flat_values(vectors.combine_chunks())
+    matrix = np.zeros((len(vectors), np.diff(bounds).max(initial=1)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < np.diff(bounds)[:, None]] = values
+    return matrix
+
+
+def _exact(queries: np.ndarray, points: np.ndarray, boxes: np.ndarray) -> list[np.ndarray]:
+    """The dimensions in common, as doubles unless a sum could pass 2**53; then Python integers."""
+    width = min(queries.shape[1], points.shape[1])
+    largest_sum = width * np.abs(queries * 1.0).max() * np.abs(boxes * 1.0).max()
+    kind = float if largest_sum < 2**53 else object
+    return [matrix[:, :width].astype(kind) for matrix in (queries, points, boxes)]

@@ -15,20 +15,29 @@ from pyspark.sql import functions as F
 
 from cashtide.sources.workspace import stage
 
-NO_FLOOR = np.iinfo(np.int64).min
+NO_FLOOR = -np.iinfo(np.int64).max
 GROWTH = 16
 
-# From a task's batches and each query's floor, the queries, ids and scores of the task's hits.
+# From a task's batches and each query's floor, its hits: places in the block, ids and scores.
 TaskSearch = Callable[[Iterator[pa.RecordBatch], np.ndarray], tuple[np.ndarray, ...]]
 
 
 def top_in_waves(
-    stored: DataFrame, parts: int, search: TaskSearch, n_queries: int, k: int
+    stored: DataFrame, parts: int, search: TaskSearch, query_ids: pa.Array, k: int
 ) -> DataFrame:
-    """The k best ``id`` and ``score`` by ``rank`` for each ``query``, numbered within its block.
+    """Each query's k best hits: ``query_id``, ``rank`` from 1, ``id`` and ``score``.
 
     The first wave takes one of so many ``parts`` of the files. Ties go to the smaller id.
     """
+    names = pa.table({"query": np.arange(len(query_ids)), "query_id": query_ids})
+    best = _best_hits(stored if len(names) else stored.where("false"), parts, search, len(names), k)
+    named = best.join(stored.sparkSession.createDataFrame(names), "query")
+    return stage(named.select("query_id", "rank", "id", "score"), "hits")
+
+
+def _best_hits(
+    stored: DataFrame, parts: int, search: TaskSearch, n_queries: int, k: int
+) -> DataFrame:
     part = F.pmod(F.hash("_metadata.file_name"), F.lit(parts))
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
     floors, best, searched = np.full(n_queries, NO_FLOOR), None, 0

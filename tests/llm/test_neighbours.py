@@ -7,6 +7,7 @@ from cashtide.llm.neighbours import Search, integer_vectors, top_inner_products
 from cashtide.llm.queries import nearest_embeddings
 from tests.llm.support import with_extra_columns
 from tests.support.compare import assert_same_rows, run_sql, tuples
+from tests.support.plans import recorded_plans, scans_of
 from tests.support.rows import frame
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>"
@@ -29,12 +30,18 @@ def plain_top(vectors: dict[int, list[int]], queries: list[int], k: int) -> list
 def test_many_shards_and_blocks_give_the_result_of_brute_force(spark, width):
     points = np.random.default_rng(width).integers(-4, 5, (900, width))
     points[::3] = points[0]
-    rows = frame(spark, EMBEDDINGS, list(enumerate((points * 1.0).tolist())))
-    vectors = integer_vectors(rows, scale=1)
-    sizes = {"shard_bytes": 1000 * width, "block_bytes": 200 * width, "leaf_rows": 4}
-    found = top_inner_products(vectors, vectors.where("id % 20 = 0"), Search(7, **sizes))
+    small = Search(7, 1000 * width, block_bytes=200 * width, leaf_rows=4, first_wave_shards=3)
+    with recorded_plans(spark) as new_session:
+        session, plans = new_session()
+        rows = frame(session, EMBEDDINGS, list(enumerate((points * 1.0).tolist())))
+        vectors = integer_vectors(rows, scale=1)
+        found = top_inner_products(vectors, vectors.where("id % 20 = 0"), small)
     assert tuples(found) == plain_top(dict(enumerate(points.tolist())), range(0, 900, 20), 7)
 
+    searches = [plan for plan in plans if scans_of("points", [plan])]
+    assert "".join(plans).count("FlatMapGroupsInArrow") == 1 and len(searches) >= 4
+    assert not any("Exchange" in plan.partition("MapInArrow")[2] for plan in searches)
+
 
 def test_boxes_and_a_known_floor_spare_most_of_the_scores():
     points = np.random.default_rng(1).integers(-1000, 1000, (20_000, 3)) * 1.0
@@ -59,6 +66,12 @@ def test_odd_vectors_take_no_part_and_large_ones_stay_exact(spark):
     assert tuples(top_inner_products(vectors, vectors)) == plain_top(whole, sorted(whole), 10)
 
 
+def test_a_top_score_beyond_64_bits_is_an_error(spark):
+    vectors = integer_vectors(frame(spark, EMBEDDINGS, [(1, [2.0**32]), (2, [2.0**31])]), scale=1)
+    with pytest.raises(Exception, match="OverflowError"):
+        top_inner_products(vectors, vectors).collect()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])
 def test_without_candidates_there_are_no_rows(spark, rows):
     vectors = integer_vectors(frame(spark, EMBEDDINGS, rows), scale=1)
