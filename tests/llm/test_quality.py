@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cashtide.llm.quality import CoTraining, co_train, training_table
-from cashtide.llm.quality_views import with_views
+from cashtide.llm.quality_views import VIEW_COLUMNS, design_matrices, with_views
 from cashtide.llm.queries import document_quality, read_corpus_table
 from tests.llm.support import documents, prose, with_extra_columns
 from tests.support.compare import records, tuples
@@ -45,6 +46,56 @@ def test_the_metadata_view_teaches_the_text_view_a_kind_of_junk_that_has_no_labe
     assert mistakes(together) == 0 and mistakes(alone) >= 20
 
 
+def plain_logistic(x, y, ridge: list, pseudo_x=None, pseudo_y=None, weights=None) -> np.ndarray:
+    """Reweighted least squares over rows. Pseudo-labelled rows have fixed weights and targets."""
+    w = np.zeros(x.shape[1])
+    for _ in range(60):
+        p = 1 / (1 + np.exp(-x @ w))
+        blocks = [(x, x @ w + (y - p) / (p * (1 - p)), p * (1 - p)), (np.eye(len(w)), 0 * w, ridge)]
+        blocks += [] if pseudo_x is None else [(pseudo_x, pseudo_y, weights)]
+        rows, targets, scale = (np.concatenate(part) for part in zip(*blocks))
+        w = np.linalg.solve(rows.T * scale @ rows, rows.T * scale @ targets)
+    return w
+
+
+def plain_co_training(views: list, y: np.ndarray, settings: CoTraining) -> np.ndarray:
+    """Every row's score. The labelled rows come first, and no sums are formed in advance."""
+    n, rate = len(y), (y.sum() + 1) / (len(y) + 2)
+    held = np.sort(np.concatenate([np.flatnonzero(y == label)[3::4] for label in (0, 1)]))
+    fitted, smoothed = np.setdiff1d(range(n), held), 1 / (np.bincount(y[held]) + 2)[y[held]]
+    odds, lessons = [None, None], [(), ()]
+    for _ in range(settings.exchanges + 1):
+        margins = []
+        for view, (x, ridge) in enumerate(zip(views, settings.ridges)):
+            ridges = [1e-6] + [ridge] * (x.shape[1] - 1)
+            margins.append(x @ plain_logistic(x[fitted], y[fitted], ridges, *lessons[view]))
+            line = np.column_stack([np.ones(len(x)), margins[view]])
+            odds[view] = line @ plain_logistic(line[held], abs(y[held] - smoothed), [1e-6, 1])
+        for student, teacher in ((0, 1), (1, 0)):
+            good, doubt = 1 / (1 + np.exp(-odds[teacher])), 1 - settings.confidence
+            is_sure = (1 - good <= doubt * (1 - rate)) | (good <= doubt * rate)
+            sure = n + np.flatnonzero(is_sure[n:])
+            bound = np.tanh(margins[student][sure] / 2) / (2 * margins[student][sure])
+            weights = bound * settings.pseudo_weight * n / (len(good) - n)
+            lessons[student] = views[student][sure], (good[sure].round() - 0.5) / bound, weights
+    return 1 / (1 + rate / (1 - rate) * np.exp(-odds[0] - odds[1]))
+
+
+def test_the_scores_are_those_of_co_training_on_one_machine(spark):
+    rows = [(n, prose(n, 40), "en", f"shelf{n % 3}", 1) for n in range(0, 900, 2)]
+    rows += [(n, prose(n, 10 + n % 20) * 3, "xx", f"farm{n % 3}", 1) for n in range(1, 900, 2)]
+    labels = frame(spark, LABELS, [(n, 1 - n % 2) for n in range(300)])
+    table = training_table(with_views(documents(spark, rows)), labels)
+    model = co_train(table)
+    assert min(map(min, model.pseudo_labels)) > 100
+
+    whole = table.orderBy(F.isnull("label"), F.xxhash64(*table.columns)).toArrow()
+    views = design_matrices(*(whole[name].combine_chunks() for name in VIEW_COLUMNS))
+    expected = plain_co_training(views, whole["label"][:300].to_numpy(), CoTraining())
+    found = dict(tuples(model.score(table).select("doc_id", "quality_score")))
+    assert [found[n] for n in whole["doc_id"].to_pylist()] == pytest.approx(expected, abs=2e-6)
+
+
 def test_odd_rows_and_labels_all_get_a_score(spark):
     rows = [(n, prose(n, 50) if n % 2 else "buy!! " * (20 + n), "en", "a", 300) for n in range(60)]
     odd = [(60, None), (61, ""), (62, "?! ..."), (None, prose(0, 50)), (1, prose(1, 50), "en")]
