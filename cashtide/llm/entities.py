@@ -1,9 +1,9 @@
 """Personal data in a text: where it is, which mentions are one entity, and look-alikes for it."""
 
-import hmac
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 from ipaddress import ip_address
 from random import Random
 from string import hexdigits
@@ -11,10 +11,11 @@ from string import hexdigits
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cashtide.llm.person_names import NAME_HINT, NAME_KINDS, find_names, invent_name, letter_like
+from cashtide.llm.name_finding import NAME_HINT, Span, name_words, names_in_context
+from cashtide.llm.person_names import FAMILY, GIVEN, NAME_KINDS, invent_name, letter_like
 
-# After so many attempts have collided, a format counts as used up and grows by one digit.
-ATTEMPTS_PER_LENGTH = 256
+# After so many attempts have collided, a format counts as used up and gives way to a wider one.
+ATTEMPTS_PER_FORMAT = 256
 
 # Kinds whose identity lies in their letters and digits, however they are grouped.
 _GROUPED_KINDS = ("phone", "card", "ssn", "iban")
@@ -27,7 +28,24 @@ _PUBLIC_PART = {
     "secret": re.compile(r"^(?:AKIA|ASIA|gh[pousr]_|sk-)"),
 }
 
-Span = tuple[int, int, str]
+
+@dataclass(frozen=True, repr=False)
+class Key:
+    """Keyed hashes, which tell equal values from different ones without giving them away."""
+
+    secret: bytes
+
+    @classmethod
+    def of(cls, secret: bytes) -> "Key":
+        if not secret:
+            raise ValueError("the key must not be empty")
+        return cls(blake2b(secret).digest())
+
+    def digest(self, *parts: str) -> str:
+        return blake2b("\0".join(parts).encode(), key=self.secret, digest_size=16).hexdigest()
+
+    def tag(self, *parts: str) -> int:
+        return int(self.digest(*parts)[:16], 16) - (1 << 63)
 
 
 def _luhn_remainder(number: str) -> int:
@@ -89,50 +107,70 @@ FINDERS = {
     r":[0-9a-fA-F]*:": Pattern(
         "ipv6", r"(?<![\w:])([0-9a-fA-F]{4}(?:::?[0-9a-fA-F]{1,4}){2,7})(?![\w:])", _is_address
     ),
-    r"\+\d|\d{3}[ .-]\d{4}": Pattern(
+    r"\+\d|\d{3}[ .-]\d{3}": Pattern(
         "phone",
         r"(?<![\w+.-])(?:\+?1[ .-]?)?((?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\w|[.-]\d)"
         r"|(?<![\w+])\+(?:\d{1,3}[ .-]|[17]|\d\d)"
-        r"((?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){5,11})(?!\w|[.-]\d)",
+        r"((?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){5,11})(?!\w|[.-]\d)"
+        r"|(?<![\w+.-])(?<!\d )(0\d{1,4} \d{3,4} \d{3,4})(?!\w|[ .-]\d{3})",
     ),
-    NAME_HINT: find_names,
+    NAME_HINT: lambda text: (part for name in names_in_context(text) for part in name),
 }
 
 
-def find_mentions(texts: pa.Array) -> list[list[tuple[int, int, str, str]]]:
+def texts_with(hint: str, texts: pa.Array) -> Iterator[tuple[int, str]]:
+    """The row and text of each match for a cheap expression."""
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, hint)).to_pylist():
+        yield row, texts[row].as_py()
+
+
+def find_mentions(texts: pa.Array, any_name: bool = False) -> list[list[tuple[int, int, str, str]]]:
     """Per text, the start, end, kind and entity of each mention, in code points and in order.
 
-    Of overlapping mentions the first wins, and of those the longest.
+    Of overlapping mentions the first wins, and of those the longest. With ``any_name``, every word
+    outside them that could be part of a name is a mention too.
     """
-    spans = {}
+    spans = [[] for _ in range(len(texts))]
     for hint, find in FINDERS.items():
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, hint)).to_pylist():
-            spans.setdefault(row, []).extend(find(texts[row].as_py()))
-    mentions = [[] for _ in range(len(texts))]
-    for row, found in spans.items():
-        text, reached = texts[row].as_py(), 0
-        for start, end, kind in sorted(found, key=lambda span: (span[0], -span[1])):
-            if start >= reached:
+        for row, text in texts_with(hint, texts):
+            spans[row] += find(text)
+    mentions = [[] for _ in spans]
+    for row, found in enumerate(spans):
+        text = texts[row].as_py() or "" if found or any_name else ""
+        found.sort(key=lambda span: (span[0], -span[1]))
+        if any_name:
+            found += ((start, start + len(word), GIVEN) for start, word, *_ in name_words(text))
+        covered = bytearray(len(text))
+        for start, end, kind in found:
+            if not any(covered[start:end]):
+                covered[start:end] = [True] * (end - start)
                 mentions[row].append((start, end, kind, _entity(kind, text[start:end])))
-                reached = end
-    return mentions
+    return list(map(sorted, mentions))
 
 
-def propose(key: bytes, kind: str, entity: str, attempt: int) -> str:
-    """A look-alike that follows from the key alone. Check digits are valid."""
-    draw = Random(hmac.digest(key, f"{kind}\0{attempt}\0{entity}".encode(), "sha256"))
+def shape_of(key: Key, kind: str, value: str) -> str:
+    """A look-alike that can be stored in place of a real value, and tells only of its format."""
+    return _look_alike(FAMILY if kind in NAME_KINDS else kind, value, 0, key.digest("shape", value))
+
+
+def propose(key: Key, kind: str, entity: str, shape: str, attempt: int) -> str:
+    """A surrogate for the entity with that digest and shape, which follows from the key alone."""
+    wider = _widened(kind, shape, attempt // ATTEMPTS_PER_FORMAT)
+    return _look_alike(kind, wider, attempt, key.digest(kind, entity, str(attempt)))
+
+
+def _look_alike(kind: str, value: str, attempt: int, seed: str) -> str:
+    """Check digits are valid."""
+    draw = Random(seed)
     if kind in NAME_KINDS:
-        return invent_name(kind, entity, attempt, draw)
-    padding = "0" * (attempt // ATTEMPTS_PER_LENGTH)
+        return invent_name(kind, value, attempt, draw)
     if kind == "ipv4":
-        octets = {1: (1, 9), 2: (10, 99), 3: (100, 223)}
-        made = ".".join(str(draw.randint(*octets[len(part)])) for part in entity.split("."))
-        return made + _scramble(padding, draw)
+        octets = {0: (1, 254), 1: (1, 9), 2: (10, 99), 3: (100, 223)}
+        return ".".join(str(draw.randint(*octets[len(part)])) for part in value.split("."))
 
-    public = _PUBLIC_PART[kind].search(entity) if kind in _PUBLIC_PART else None
+    public = _PUBLIC_PART[kind].search(value) if kind in _PUBLIC_PART else None
     start, end = public.span() if public else (0, 0)
-    before, after = (padding + entity[:start], "") if start else ("", entity[end:] + padding)
-    made = _scramble(before, draw) + entity[start:end] + _scramble(after, draw)
+    made = _scramble(value[:start], draw) + value[start:end] + _scramble(value[end:], draw)
     if kind == "card":
         return made[:-1] + str(-_luhn_remainder(made[:-1] + "0") % 10)
     if kind == "iban":
@@ -140,6 +178,20 @@ def propose(key: bytes, kind: str, entity: str, attempt: int) -> str:
     return made
 
 
+def _widened(kind: str, shape: str, steps: int) -> str:
+    """A valid shape with more values. Kinds of a fixed length keep theirs; names grow anyway."""
+    if not steps:
+        return shape
+    wider = {
+        "ipv4": "...",
+        "ipv6": ":".join(["0a0a"] * 8),
+        "email": next(filter(str.isalnum, shape), "") * steps + shape,
+        "secret": shape.ljust(min(len(shape) + steps, 16), "x"),
+        "phone": shape.ljust(min(len(shape) + steps, 10), "0") if len(shape) < 8 else shape,
+    }
+    return wider.get(kind, shape)
+
+
 def render(kind: str, mention: str, surrogate: str) -> str:
     """Write an entity's surrogate the way that one mention is written: its grouping or its case."""
     if kind in _GROUPED_KINDS:

@@ -1,12 +1,9 @@
-"""Finding people's names, and making up others of the same gender and script."""
+"""Making up people's names of a given gender and script."""
 
 import unicodedata
-from collections.abc import Iterator
 from dataclasses import dataclass
 from random import Random
 
-import regex
-
 FEMALE, MALE, GIVEN, FAMILY = NAME_KINDS = "female_name", "male_name", "given_name", "family_name"
 
 
@@ -31,11 +28,11 @@ class Script:
 
 SCRIPTS = {
     "LATIN": Script(
-        female="Alice Amelia Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily Emma"
-        " Fatima Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Margaret Maria"
-        " María Marie Mary Monika Olivia Patricia Priya Sabine Sarah Sofia Sophie Susan Ursula",
+        female="Alice Amelia Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily"
+        " Emma Fatima Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Margaret"
+        " Maria María Marie Mary Monika Olivia Patricia Priya Sabine Sarah Sofia Sophie Susan Ursula",
         male="Ahmed Andrew Antonio Bob Carlos Charles Daniel David Diego François George Hans"
-        " Jacques James Javier John José Joseph Juan Jürgen Klaus Luis Matthew Michael Miguel"
+        " Jacques James Javier John José Joseph Juan Jürgen Kevin Klaus Luis Matthew Michael Miguel"
         " Mohammed Paul Peter Pierre Rahul Richard Robert Stefan Steven Thomas William Wolfgang",
         consonants="bcdfghjklmnprstvz",
         vowels="aeiou",
@@ -94,86 +91,10 @@ SCRIPTS = {
     ),
 }
 
-# Forms of address, and the kind of given name that follows each.
-TITLES = {
-    **dict.fromkeys("Mrs Ms Miss Frau Madame Mme Señora Sra Госпожа Κυρία".split(), FEMALE),
-    **dict.fromkeys("Mr Herr Monsieur Señor Sr Господин Κύριος".split(), MALE),
-    **dict.fromkeys("السيدة श्रीमती גברת".split(), FEMALE),
-    **dict.fromkeys("السيد श्री אדון".split(), MALE),
-    **dict.fromkeys("Dr Mx Prof".split(), GIVEN),
-}
-
-# The words with which people give their own name.
-INTRODUCTIONS = (
-    "my name is",
-    "ich heiße",
-    "mein name ist",
-    "je m['’]appelle",
-    "me llamo",
-    "mi nombre es",
-    "меня зовут",
-    "με λένε",
-)
-
-_GIVEN_NAMES = {
-    name: kind
-    for script in SCRIPTS.values()
-    for kind, names in ((FEMALE, script.female), (MALE, script.male))
-    for name in names.split()
-}
-_TITLE, _KNOWN = "|".join(TITLES), "|".join(_GIVEN_NAMES)
-_CAPITALISED = r"\p{Lu}(?:[-'’]\p{Lu}|[\p{L}\p{M}])+"
-_CASELESS = r"(?=[\p{Arabic}\p{Devanagari}\p{Hebrew}])\p{Lo}[\p{Lo}\p{M}]{2,}"
-_INTRODUCTION = f"(?i:{'|'.join(INTRODUCTIONS)})"
-_TITLED = rf"(?:(?P<title>{_TITLE})\.? ){{1,4}}"
-_MIDDLE = rf"(?:(?:(?P<given>{_KNOWN})|\p{{Lu}}\.) ){{0,3}}"
-_NAME_WORD = regex.compile(rf"\b(?:{_CAPITALISED}|{_CASELESS})")
-_FULL_NAME = regex.compile(
-    rf"\b(?:(?:{_TITLED}(?:(?P<given>{_CAPITALISED}) )?|(?P<given>{_KNOWN}) )"
-    rf"{_MIDDLE}(?P<family>{_CAPITALISED})"
-    rf"|{_INTRODUCTION} (?!{_TITLED})(?P<given>{_CAPITALISED})"
-    rf"(?: {_MIDDLE}(?P<family>{_CAPITALISED}))?"
-    rf"|{_TITLED}(?:(?P<given>{_KNOWN}) )?(?!(?:{_KNOWN}|{_TITLE})\b)(?P<family>{_CASELESS})"
-    rf"|(?=\p{{Lo}})(?P<given>{_KNOWN})\b)"
-)
-
-# A text without a match for this has no name.
-NAME_HINT = "|".join(
-    [
-        rf"(?:(?:{_TITLE})\.?|{_KNOWN}|{_INTRODUCTION}) \p{{Lu}}",
-        *(word for word in (*TITLES, *_GIVEN_NAMES) if not word.istitle()),
-    ]
-)
-
 # Unicode keeps the letters of a script together, mostly in blocks of this many code points.
 _BLOCK = 128
 
 
-def find_names(text: str) -> Iterator[tuple[int, int, str]]:
-    """The start, end and kind of each part of a name.
-
-    A name opens with a known given name, or follows a title or an introduction. Without capitals,
-    only a title tells a family name from any other word. Once a part has been seen in a full name,
-    it counts anywhere in the text, even on its own.
-    """
-    kinds = {}
-    for name in _FULL_NAME.finditer(text):
-        titled = [TITLES[title] for title in name.captures("title")]
-        gender = next((kind for kind in titled if kind != GIVEN), GIVEN)
-        for given in name.captures("given"):
-            kinds.setdefault(given.lower(), _GIVEN_NAMES.get(given, gender))
-        for family in name.captures("family"):
-            kinds.setdefault(family.lower(), FAMILY)
-    for word in _NAME_WORD.finditer(text):
-        if kind := kinds.get(word[0].lower()):
-            yield *word.span(), kind
-
-
-def script_of(character: str) -> Script:
-    """Names in scripts that are not listed are treated as Latin."""
-    return SCRIPTS.get(_script_name(character), SCRIPTS["LATIN"])
-
-
 def letter_like(letter: str, draw: Random) -> str:
     """A small letter of the same script, listed or not. It has a capital if the given one has."""
 
@@ -189,8 +110,13 @@ def letter_like(letter: str, draw: Random) -> str:
 
 
 def invent_name(kind: str, real: str, attempt: int, draw: Random) -> str:
-    """A lower-case name: at first a common one, then made-up ones that grow with the attempts."""
-    script = script_of(real[0])
+    """A lower-case name: at first a common one, then made-up ones that grow with the attempts.
+
+    It has the script of the ``real`` name. In one that is not listed, it is any run of its letters.
+    """
+    script = SCRIPTS.get(_script_name(real[0]))
+    if script is None:
+        return "".join(letter_like(real[0], draw) for _ in range(len(real) + attempt // 16))
     if kind == GIVEN:
         kind = draw.choice([FEMALE, MALE])
     if kind == FAMILY:

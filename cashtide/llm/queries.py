@@ -27,9 +27,6 @@ from cashtide.sources.workspace import new_folder, stage
 
 SURROGATE_KEY_SETTING = "spark.cashtide.surrogate.secret"
 
-# Anyone can repeat what this key does, so it is only good for trying the operator out.
-_EXAMPLE_KEY = "public example key"
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -43,10 +40,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def surrogate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced by consistent look-alikes.
 
-    For real data, put a secret key in the setting ``spark.cashtide.surrogate.secret``.
+    The key is the setting ``spark.cashtide.surrogate.secret``. Without it, the key is a digest of
+    all original texts: reruns agree, but so does anyone who can guess the whole corpus, and the
+    surrogates change whenever a text does.
     """
-    key = spark.conf.get(SURROGATE_KEY_SETTING, _EXAMPLE_KEY).encode()
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    key = spark.conf.get(SURROGATE_KEY_SETTING, "").encode() or _corpus_digest(documents)
     return replace_personal_data(documents, key).select("doc_id", "text", "n_entities", "spans")
 
 
@@ -201,3 +200,11 @@ def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that score highest by BM25 for each benchmark item."""
     documents = read_corpus_table(spark, data_dir, "documents")
     return rank_documents(documents, read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def _corpus_digest(documents: DataFrame) -> bytes:
+    """The sums of three parts of every text's SHA-256, which no order of the rows changes."""
+    digests = documents.select(F.sha2(text_or_empty("text"), 256).alias("digest"))
+    parts = (F.conv(F.substring("digest", start, 16), 16, 10) for start in (1, 17, 33))
+    sums = digests.agg(*(F.sum(part.cast("decimal(28)")) for part in parts)).first()
+    return " ".join(map(str, sums)).encode()

@@ -1,28 +1,45 @@
 """Replacement of personal data by keyed look-alikes that are consistent across the corpus.
 
-Every distinct entity proposes surrogates that follow from a secret key. A proposal is refused if
-it is a real entity anywhere in the corpus or already stands for another, and refused entities try
-again. So two entities never merge, all mentions of one get the same surrogate, and no surrogate
-is anyone's detected data. These checks are joins and aggregations; nothing is collected.
-
-The working tables in the shared folder hold the real values, so that folder needs the same
-protection as the corpus.
+1. Names are learnt wherever their context gives them away.
+2. Every text is searched for patterns and for those names. A full name counts anywhere. One word
+   of it counts alone, or with a new family name, unless the corpus often has it in lower case.
+3. Each entity's kind and gender are settled once, from all its mentions.
+4. Entities propose surrogates that follow from a secret key. A proposal is refused if it is a real
+   entity anywhere in the corpus or already stands for another, and refused entities try again. So
+   two entities never merge, and no surrogate is anyone's detected data.
+5. The texts are rewritten.
+
+All checks are joins and aggregations. The working tables hold only keyed digests and look-alikes,
+never a text or a real value.
 """
 
+from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import compress
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.llm.batches import with_batch_columns
-from cashtide.llm.entities import find_mentions, propose, render
-from cashtide.llm.frames import document_key, text_or_empty, unused_name
+from cashtide.llm.bloom import BloomFilter
+from cashtide.llm.entities import Key, find_mentions, propose, render, shape_of, texts_with
+from cashtide.llm.frames import text_or_empty, unused_name
+from cashtide.llm.name_finding import NAME_HINT, all_words, name_words, names_in_context
+from cashtide.llm.person_names import FAMILY, FEMALE, GIVEN, MALE
 from cashtide.sources.workspace import stage
 
-_MOST_PROPOSALS = 64
-_ENTITY = ["kind", "entity"]
-_MENTIONS = "array<struct<start: int, end: int, kind: string, entity: string>>"
+# A word of a name is an ordinary word too if over this share of its texts have it in lower case.
+_ORDINARY_SHARE = 0.2
+_MOST_PROPOSALS = 256
+# So many proposals in a row are refused only if nearly all valid values of a kind are taken.
+_HOPELESS_ATTEMPTS = 8192
+
+_SURVEY = """
+    sightings array<struct<entity: string, kind: string, shape: string, witness: bigint>>,
+    usage array<struct<word: bigint, is_lower: boolean>>
+"""
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
@@ -32,88 +49,164 @@ def replace_personal_data(
     """Rewrite every text, and add ``n_entities`` and the surrogates' ``spans`` in the new text.
 
     E-mail and IP addresses, telephone, card, bank account and social security numbers, secrets
-    and names are replaced. Surrogates keep the format, the check digits, and for names the gender
-    and the Latin, Cyrillic or Greek script. Only if the corpus uses up a format do they grow
-    longer. The same corpus and key give the same result.
+    and names are replaced. Surrogates keep the format, the check digits, the script and the gender.
+    If the corpus uses up a format, they take a wider one that is as valid. The same corpus and key
+    give the same result. A name with as many female as male mentions gets either gender.
 
-    Whole texts are searched. One without personal data, null or empty included, stays as it is
-    and is not shuffled. All rows stay, repeated or without an id, as do all other columns but
-    those named like the two results. An empty table stays empty.
+    Whole texts are searched. One without personal data, null or empty included, stays as it is.
+    All rows stay, repeated or without an id, as do all other columns but those named like the two
+    results. An empty table stays empty.
     """
-    if not key:
-        raise ValueError("the key must not be empty")
-    document, found = (unused_name(documents, name) for name in ("document", "mentions"))
-    text = F.make_valid_utf8(text_or_empty(text_column))
-    searched = with_batch_columns(documents, text, f"{found} {_MENTIONS}", lambda: _mention_lists)
-    untouched = searched.where(F.size(found) == 0).withColumn("spans", F.array().cast(_SPANS))
-    touched = searched.withColumn(document, document_key(id_column, text_column))
-    touched = stage(touched.where(F.size(found) > 0), "personal-data")
-
-    mentions = touched.select(F.col(document).alias("document"), F.inline(found))
-    surrogates = assign_surrogates(mentions, key)
-    in_order = F.sort_array(F.collect_set(F.struct("start", "end", "kind", "surrogate")))
-    edits = mentions.join(surrogates, _ENTITY).groupBy("document").agg(in_order)
-    edited = touched.drop(found).join(edits.toDF(document, found), document)
-    fields = f"`{text_column}` string, spans {_SPANS}"
-    rewritten = with_batch_columns(edited, F.struct(text, found), fields, lambda: _rewrite)
-
-    both = untouched.drop(found).unionByName(rewritten.drop(found, document))
-    return both.withColumn("n_entities", F.size("spans").cast("long"))
-
-
-def assign_surrogates(mentions: DataFrame, key: bytes) -> DataFrame:
-    """One ``surrogate`` for each ``kind`` and ``entity``, unlike all entities and each other.
-
-    An entity takes its first free proposal. If several want the same, the smallest gets it.
+    secret, text = Key.of(key), F.make_valid_utf8(text_or_empty(text_column))
+    document, edits, new = (unused_name(documents, name) for name in ("document", "edits", "new"))
+    digest = F.xxhash64(F.lit(secret.tag("document")), text).alias("digest")
+    keyed = documents.withColumn(document, F.struct(F.col(id_column).alias("id"), digest))
+
+    sightings = _sightings(keyed.select(document, text).toDF("document", "text"), secret)
+    surrogates = assign_surrogates(_settled(sightings), secret)
+    pairs = F.collect_set(F.struct("entity", "kind", "surrogate"))
+    own = sightings.select("document", "entity").join(surrogates, "entity")
+    own = stage(own.groupBy("document").agg(pairs).toDF(document, edits), "edits")
+
+    source = F.struct(F.when(F.isnotnull(edits), text), edits)
+    rewrite, fields = partial(_rewrite, secret), f"{new} string, spans {_SPANS}"
+    done = with_batch_columns(keyed.join(own, document, "left"), source, fields, lambda: rewrite)
+    done = done.withColumn(text_column, F.coalesce(new, text_column)).drop(document, edits, new)
+    return done.withColumn("n_entities", F.size("spans").cast("long"))
+
+
+def assign_surrogates(entities: DataFrame, key: Key) -> DataFrame:
+    """Add a ``surrogate`` to each ``entity`` digest, unlike all entities and each other.
+
+    It follows from the entity's ``kind`` and ``shape``. In each round, an entity takes its first
+    free proposal; if several want the same, the smallest digest gets it.
     """
-    waiting = stage(mentions.select(*_ENTITY).distinct(), "entities")
-    taken = waiting.select(F.col("entity").alias("surrogate"))
-    assigned = [waiting.withColumn("surrogate", F.col("entity")).limit(0)]
-    attempts = range(1)
-    while not waiting.isEmpty():
+    waiting = stage(entities.select("entity", "kind", "shape"), "entities")
+    taken = waiting.select(F.col("entity").alias("digest"))
+    assigned, attempts = [waiting.withColumnRenamed("shape", "surrogate").limit(0)], range(1)
+    while stuck := waiting.first():
+        if attempts.start > _HOPELESS_ATTEMPTS:
+            raise ValueError(f"the corpus leaves no valid {stuck.kind} free as a surrogate")
         winners = stage(_winning_proposals(waiting, taken, key, attempts), "surrogates")
-        assigned.append(winners)
-        taken = taken.union(winners.select("surrogate"))
-        waiting = stage(waiting.join(winners, _ENTITY, "left_anti"), "entities")
+        assigned.append(winners.drop("digest"))
+        taken = taken.union(winners.select("digest"))
+        waiting = stage(waiting.join(winners, "entity", "left_anti"), "entities")
         attempts = range(attempts.stop, attempts.stop + min(4 * len(attempts), _MOST_PROPOSALS))
     return reduce(DataFrame.unionByName, assigned)
 
 
-def _winning_proposals(
-    waiting: DataFrame, taken: DataFrame, key: bytes, attempts: range
-) -> DataFrame:
-    convert = partial(_proposals, key=key, attempts=attempts)
-    source = F.struct("entity", "kind")
-    proposed = with_batch_columns(waiting, source, "proposals array<string>", lambda: convert)
-    return (
-        proposed.select(*_ENTITY, F.posexplode("proposals").alias("attempt", "surrogate"))
-        .join(taken, "surrogate", "left_anti")
-        .groupBy(*_ENTITY)
-        .agg(F.min_by("surrogate", "attempt").alias("surrogate"))
-        .groupBy("surrogate")
-        .agg(F.min(F.struct(*_ENTITY)).alias("winner"))
-        .select("winner.*", "surrogate")
-    )
+def _sightings(texts: DataFrame, key: Key) -> DataFrame:
+    """Each ``document`` with the ``entity`` digests in it, their ``shape``, and any known ``kind``.
 
+    A witness is the keyed tag of something learnt, and holds unless its word is an ordinary one.
+    """
+    fields, text = "learnt array<struct<witness: bigint, word: bigint>>", F.col("text")
+    learnt = with_batch_columns(texts, text, fields, lambda: partial(_learn, key))
+    learnt = stage(learnt.select(F.inline("learnt")).distinct(), "learnt-names")
+    survey = partial(_survey, key, BloomFilter.of(learnt, "word"))
+    seen = with_batch_columns(texts, text, _SURVEY, lambda: survey).drop("text")
+    seen = stage(seen.where(F.size("sightings") + F.size("usage") > 0), "sightings")
+
+    lower = F.avg(F.col("is_lower").cast("int")).alias("share")
+    ordinary = seen.select(F.inline("usage")).groupBy("word").agg(lower)
+    trusted = learnt.join(ordinary.where(F.col("share") > _ORDINARY_SHARE), "word", "left_anti")
+    sightings = seen.select("document", F.inline("sightings"))
+    witnessed = sightings.join(stage(trusted, "witnesses"), "witness", "left_semi")
+    return sightings.where(F.isnull("witness")).unionByName(witnessed)
+
+
+def _settled(sightings: DataFrame) -> DataFrame:
+    """Each entity's commonest kind. Given names count together, and then by their genders."""
+    kind = F.col("kind")
+    commonest = F.mode(F.when(kind.isin(FEMALE, MALE), GIVEN).otherwise(kind), deterministic=True)
+    lead = F.count_if(kind == FEMALE) - F.count_if(kind == MALE)
+    gendered = F.when(commonest != GIVEN, commonest).when(lead > 0, FEMALE).when(lead < 0, MALE)
+    seen = F.collect_set(F.struct("kind", "shape")).alias("seen")
+    settled = sightings.groupBy("entity").agg(gendered.otherwise(GIVEN).alias("kind"), seen)
+    shape = "coalesce(get(filter(seen, its -> its.kind = kind), 0), seen[0]).shape"
+    return settled.withColumn("shape", F.expr(shape))
 
-def _mention_lists(texts: pa.Array) -> list:
-    return [find_mentions(texts)]
 
+def _winning_proposals(
+    waiting: DataFrame, taken: DataFrame, key: Key, attempts: range
+) -> DataFrame:
+    def convert(entities: pa.Array) -> list:
+        made = ([propose(key, **row, attempt=n) for n in attempts] for row in entities.to_pylist())
+        return [[[(one, key.digest(one)) for one in own] for own in made]]
 
-def _proposals(entities: pa.Array, key: bytes, attempts: range) -> list:
-    rows = entities.to_pylist()
-    return [[[propose(key, **row, attempt=attempt) for attempt in attempts] for row in rows]]
+    fields = "proposals array<struct<surrogate: string, digest: string>>"
+    source = F.struct("shape", "entity", "kind")
+    proposed = with_batch_columns(waiting, source, fields, lambda: convert)
+    return (
+        proposed.select("entity", "kind", F.posexplode("proposals"))
+        .join(taken, F.col("col.digest") == F.col("digest"), "left_anti")
+        .groupBy("entity", "kind")
+        .agg(F.min_by("col", "pos").alias("first"))
+        .groupBy("first.surrogate", "first.digest")
+        .agg(F.min(F.struct("entity", "kind")).alias("winner"))
+        .select("winner.*", "surrogate", "digest")
+    )
 
 
-def _rewrite(documents: pa.Array) -> list:
-    texts, span_lists = [], []
-    for text, edits in zip(*(column.to_pylist() for column in documents.flatten())):
+def _learn(key: Key, texts: pa.Array) -> list:
+    learnt = [set() for _ in range(len(texts))]
+    for row, text in texts_with(NAME_HINT, texts):
+        for parts in names_in_context(text):
+            words = [text[start:end].lower() for start, end, _ in parts]
+            for word, (*_, kind) in zip(words, parts):
+                uses = ["alone"] if kind == FAMILY else ["alone", "first"]
+                learnt[row].update((key.tag(use, word), key.tag(word)) for use in uses)
+            learnt[row].add((key.tag("full", *sorted([words[0], words[-1]])), None))
+    return [list(map(list, learnt))]
+
+
+def _survey(key: Key, known: BloomFilter, texts: pa.Array) -> list:
+    sightings = [
+        {(key.digest(value), kind, shape_of(key, kind, value), None) for *_, kind, value in found}
+        for found in find_mentions(texts)
+    ]
+    usage = [set() for _ in range(len(texts))]
+    if known.words.any():
+        strings = texts.to_pylist()
+        written = list(map(all_words, strings))
+        distinct = list(set().union(*written))
+        tags = np.array([key.tag(word.lower()) for word in distinct], np.int64)
+        names = set(compress(distinct, known.may_hold(tags)))
+        for row, found in enumerate(words & names for words in written):
+            usage[row].update((key.tag(word.lower()), word.islower()) for word in found)
+            if not all(map(str.islower, found)):
+                sightings[row].update(_possible_names(key, strings[row], found))
+    return [list(map(list, sightings)), list(map(list, usage))]
+
+
+def _possible_names(key: Key, text: str, learnt: set[str]) -> Iterator[tuple]:
+    """The sightings that need a witness: learnt words, and the words next to them."""
+
+    def sighting(value: str, kind: str | None, *witness: str) -> tuple:
+        return key.digest(value), kind, shape_of(key, FAMILY, value), key.tag(*witness)
+
+    places = {(word, "," in gap, following) for _, word, gap, following in name_words(text)}
+    for word, is_listed, following in (place for place in places if place[0] in learnt):
+        pair = word.lower(), following.lower()
+        yield sighting(pair[0], None, "alone", pair[0])
+        if following in learnt:
+            yield from (sighting(part, None, "full", *sorted(pair)) for part in pair)
+        if following and not is_listed:
+            yield sighting(pair[1], FAMILY, "first", pair[0])
+
+
+def _rewrite(key: Key, documents: pa.Array) -> list:
+    texts, edits = documents.flatten()
+    edits = [{edit.pop("entity"): edit for edit in own or ()} for own in edits.to_pylist()]
+    new_texts, span_lists = [], []
+    for text, own, mentions in zip(texts.to_pylist(), edits, find_mentions(texts, any_name=True)):
         pieces, spans, reached, shift = [], [], 0, 0
-        for start, end, kind, surrogate in map(dict.values, edits):
-            written = render(kind, text[start:end], surrogate)
-            pieces += [text[reached:start], written]
-            spans.append((kind, start + shift, start + shift + len(written)))
-            reached, shift = end, shift + len(written) - (end - start)
-        texts.append("".join(pieces) + text[reached:])
+        for start, end, kind, value in mentions:
+            if edit := own.get(key.digest(value)):
+                written = render(kind, text[start:end], edit["surrogate"])
+                pieces += [text[reached:start], written]
+                spans.append((edit["kind"], start + shift, start + shift + len(written)))
+                reached, shift = end, shift + len(written) - (end - start)
+        new_texts.append("".join(pieces) + text[reached:] if spans else None)
         span_lists.append(spans)
-    return [texts, span_lists]
+    return [new_texts, span_lists]
