@@ -118,15 +118,16 @@ def training_table(
     labels: DataFrame,
     id_column: str = "doc_id",
     label_column: str = "quality",
+    more: Sequence[str] = (),
 ) -> DataFrame:
-    """Store the id, both views and the ``label`` of every row of ``with_views``.
+    """Store the id, both views, the ``label`` and ``more`` columns of every row of ``with_views``.
 
     Labels are 0 or 1. A row whose id is null, or has no such label or both, is unlabelled.
     """
     label = F.col(label_column).cast("int")
     agreed = F.when(F.min(label) == F.max(label), F.min(label))
     known = labels.where(label.isin(0, 1)).groupBy(id_column).agg(agreed.alias("label"))
-    views = described.select(id_column, *VIEW_COLUMNS)
+    views = described.select(id_column, *VIEW_COLUMNS, *more)
     return stage(views.join(known, id_column, "left"), "quality-views")
 
 

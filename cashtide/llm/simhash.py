@@ -123,8 +123,13 @@ def drop_near_duplicates(
     )
     keyed = documents.withColumn(key, rank)
     groups = near_duplicate_groups(keyed, settings, key, text_column)
-    dropped = groups.where(F.col(key) != F.col("component_id")).select(key)
-    return keyed.dropDuplicates([key]).join(stage(dropped, "copies"), key, "left_anti").drop(key)
+    stays = F.col(key) == F.col("component_id")
+    counted = groups.groupBy(key, stays).count().toDF(key, "stays", "rows")
+    special = stage(counted.where("NOT stays OR rows > 1"), "copies")
+    kept, repeated = keyed.join(special, key, "left_anti"), special.where("stays")
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def fingerprint_groups(prints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
