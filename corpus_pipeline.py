@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from cashtide.llm.bpe import Vocabulary
 from cashtide.llm.decontamination import drop_contaminated
+from cashtide.llm.frames import document_key
 from cashtide.llm.line_runs import drop_repeated_lines
 from cashtide.llm.quality import co_train, training_table
-from cashtide.llm.quality_views import with_views
+from cashtide.llm.quality_views import METADATA_COLUMNS, with_views
 from cashtide.llm.queries import read_corpus_table, token_digests, tokenizer_file
 from cashtide.llm.simhash import drop_near_duplicates
 from cashtide.session import build_session
@@ -31,8 +32,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     A text without words is rejected. Repeated rows stay or go together.
     """
     docs, labels = docs.select(DOCUMENT_COLUMNS), read_corpus_table(spark, sf_dir, "labels")
-    model = co_train(training_table(with_views(docs), labels))
-    return model.score_documents(docs).where("keep").select(DOCUMENT_COLUMNS)
+    keyed = docs.withColumn("row", F.struct(document_key("doc_id", "text"), *METADATA_COLUMNS))
+    views = training_table(with_views(keyed), labels, more=["row"])
+    rejected = stage(co_train(views).score(views).where("NOT keep").select("row"), "rejected")
+    return keyed.join(rejected, "row", "left_anti").select(DOCUMENT_COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
