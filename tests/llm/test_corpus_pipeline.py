@@ -54,3 +54,23 @@ def test_the_whole_pipeline_takes_odd_rows_and_none(spark, tmp_path, rows, kept)
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
     encoded = corpus_pipeline.run(spark, str(tmp_path))
     assert tuples(encoded.select("doc_id")) == [(n,) for n in kept]
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_classifier", [None, 4, 4, 5, 6]),
+        ("line_dedup", [None, 1, 2, 4, 4, 5, 6]),
+        ("simhash_near_dedup", [None, 1, 4, 5, 6]),
+        ("benchmark_decontamination", [None, 1, 2, 4, 4, 5]),
+        ("byte_level_bpe", [None, 1, 2, 4, 4, 5, 6]),
+    ],
+)
+def test_each_stage_alone_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, kept):
+    frame(spark, "doc_id bigint, quality int", []).write.parquet(f"{tmp_path}/labels.parquet")
+    benchmark = frame(spark, "item_id bigint, text string", ODD_ROWS[4:5])
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = with_extra_columns(documents(spark, ODD_ROWS), "keep row n_lines rank stays token_ids")
+    result = stage(dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)), name)
+    assert tuples(result.select("doc_id")) == [(n,) for n in kept]
+    assert result.columns == corpus_pipeline.DOCUMENT_COLUMNS or name == "byte_level_bpe"
