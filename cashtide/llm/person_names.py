@@ -30,7 +30,8 @@ SCRIPTS = {
     "LATIN": Script(
         female="Alice Amelia Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily"
         " Emma Fatima Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Margaret"
-        " Maria María Marie Mary Monika Olivia Patricia Priya Sabine Sarah Sofia Sophie Susan Ursula",
+        " Maria María Marie Mary Monika Olivia Patricia Priya Sabine Sarah Sofia Sophie Susan"
+        " Ursula",
         male="Ahmed Andrew Antonio Bob Carlos Charles Daniel David Diego François George Hans"
         " Jacques James Javier John José Joseph Juan Jürgen Kevin Klaus Luis Matthew Michael Miguel"
         " Mohammed Paul Peter Pierre Rahul Richard Robert Stefan Steven Thomas William Wolfgang",
