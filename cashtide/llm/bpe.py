@@ -7,14 +7,14 @@ Nothing is shuffled.
 
 import json
 from base64 import b64decode
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -129,9 +129,10 @@ def encode(
     byte that is not valid UTF-8 counts as a question mark. Every row is kept, repeated or not,
     and no other column is looked at. An empty table stays empty.
     """
+    worker_encoder = encoder_per_worker(documents.sparkSession, vocabulary)
 
     def new_converter() -> Converter:
-        encoder = Encoder(vocabulary)
+        encoder = worker_encoder()
 
         def convert(texts: pa.Array) -> list:
             tokens = encoder(texts)
@@ -215,10 +216,10 @@ class Tokens:
 
 
 class Encoder:
-    """Encodes the batches of one task.
+    """Encodes batches of texts.
 
-    The byte-level split pattern never matches across the place before a space and a word. So the
-    library encodes each distinct word once, and the ids are those of the whole text.
+    The byte-level split pattern never matches across one of the ``word_cuts``. So the library
+    encodes each distinct word once, and the ids are those of the whole text.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -246,6 +247,22 @@ class Encoder:
         return list_array(ids, np.searchsorted(token_ends, bounds, side="right"))
 
 
+def encoder_per_worker(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], Encoder]:
+    """Gives all tasks of a Python worker one encoder, with the words that it has already seen.
+
+    A worker holds on to a broadcast value until it runs a task that does not use it.
+    """
+    shared = spark.sparkContext.broadcast({"vocabulary": vars(vocabulary)})
+
+    def worker_encoder() -> Encoder:
+        held = shared.value
+        if "encoder" not in held:
+            held["encoder"] = Encoder(Vocabulary(**held["vocabulary"]))
+        return held["encoder"]
+
+    return worker_encoder
+
+
 def _spell(token_bytes: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     data, edges = flat_bytes(token_bytes.take(ids))
     return binary_array(data, edges[bounds])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cashtide.llm.batches import Converter, list_array, with_batch_columns
-from cashtide.llm.bpe import Encoder, Vocabulary
+from cashtide.llm.bpe import Encoder, Vocabulary, encoder_per_worker
 from cashtide.llm.frames import text_or_empty
 
 ID_ENCODINGS = ("dictionary", "delta")
@@ -86,8 +86,9 @@ class TokenFiles:
         order = [F.col("doc_id"), F.xxhash64("text")]
         files = [layout.files] if layout.files else []
         ordered = texts.repartitionByRange(*files, *order).sortWithinPartitions(*order)
+        encoder = encoder_per_worker(self.spark, vocabulary)
         tokens = with_batch_columns(
-            ordered, F.col("text"), _TOKEN_FIELDS, lambda: _file_encoder(vocabulary, end_id)
+            ordered, F.col("text"), _TOKEN_FIELDS, lambda: _file_encoder(encoder(), end_id)
         ).select("doc_id", F.spark_partition_id().alias("part"), "offset", "stop", "token_ids")
         tokens.write.options(**layout.writer_options()).parquet(f"{self.path}/tokens")
 
@@ -145,8 +146,8 @@ def _placed(tokens: DataFrame, parts: DataFrame) -> DataFrame:
     )
 
 
-def _file_encoder(vocabulary: Vocabulary, end_id: int) -> Converter:
-    encoder, written = Encoder(vocabulary), 0
+def _file_encoder(encoder: Encoder, end_id: int) -> Converter:
+    written = 0
 
     def convert(texts: pa.Array) -> list:
         nonlocal written
