@@ -37,7 +37,7 @@ from cashtide.sources.ledger import LEDGER_MONTH, read_ledger
 from cashtide.sources.sheet_files import read_sheet_exports
 from cashtide.sources.stored import StoredTable
 from cashtide.sources.tables import CATALOG_PREFIX, conform, read_source
-from cashtide.sources.workspace import new_folder
+from cashtide.sources.workspace import new_folder, working_folders
 from cashtide.streaming import exports as export_streams
 from cashtide.streaming import ledger as ledger_streams
 from cashtide.streaming.alerts import watch_high_scenarios
@@ -314,7 +314,7 @@ def build_parser() -> ArgumentParser:
     for action, offered in COMMANDS.items():
         name = action.__name__.replace("_", "-")
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        for option in offered:
+        for option in (*offered, "--list-working"):
             command.add_argument(option, **options.OPTIONS[option])
         command.set_defaults(action=action, **defaults)
     return parser
@@ -324,7 +324,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("cashtide").setLevel(logging.INFO)
-    args.action(SparkSession.getActiveSession() or build_session(), args)
+    spark = SparkSession.getActiveSession() or build_session()
+    args.action(spark, args)
+    if args.list_working:
+        for folder, size in working_folders(spark).items():
+            print(size, folder)
 
 
 def _ledger_job(spark: SparkSession, args: Namespace) -> tuple:

@@ -83,6 +83,7 @@ OPTIONS = {
     "--files-per-batch": {"type": int},
     "--interval": {"help": "such as '1 minute'; default: work off what has landed and end"},
     "--rows": {"type": int, "default": 300, "help": "how many rows to print"},
+    "--list-working": {"action": "store_true", "help": "end by listing the working tables left"},
     "stream": {"choices": STREAMS},
     "query": {"choices": sorted(named_queries()), "metavar": "NAME"},
     "rules": {"help": "the holiday rules: a Parquet path or table:NAME"},

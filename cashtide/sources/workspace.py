@@ -5,6 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cashtide.sources.files import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -27,6 +29,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
 
 
+def working_folders(spark: SparkSession) -> dict[str, int]:
+    """The bytes of each folder that this application has left in the shared folder so far.
+
+    Their owner may remove them once no result that is still needed reads from them.
+    """
+    root = spark.sparkContext.getCheckpointDir()
+    paths = [f"{root}/{name}" for name in Location(spark, root).names()] if root else []
+    return {path: Location(spark, path).size() for path in paths}
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now and keep them in the shared folder, for a result that is used again."""
     shared_folder(rows.sparkSession)
@@ -38,7 +50,7 @@ def stage(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
 
     Like a checkpoint, the table survives lost executors. Unlike one, it can be read by column and
     has a true size, so Spark can broadcast it if it is small and split the hot keys of a join
-    with it if it is not. Spark does not clean it up.
+    with it if it is not. Spark does not clean it up; ``working_folders`` lists it.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)

@@ -14,7 +14,7 @@ from cashtide.sources.landing import replay_table
 from cashtide.sources.ledger import WarehouseTable, read_ledger
 from cashtide.sources.sheet_files import read_sheet_exports
 from cashtide.sources.tables import read_table
-from cashtide.sources.workspace import new_folder, shared_folder
+from cashtide.sources.workspace import new_folder, shared_folder, stage, working_folders
 from tests.support.compare import assert_same_rows, records, run_sql, tuples
 from tests.support.plans import pushed_filters
 from tests.support.rows import cashout, day, table, utc, write_rows
@@ -139,6 +139,11 @@ def test_work_folders_lie_in_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in new_folder(spark, "scratch")
 
 
+def test_staged_tables_are_listed_with_their_sizes(spark):
+    stage(spark.range(9), "listed")
+    assert any("/listed-" in path and size for path, size in working_folders(spark).items())
+
+
 def test_a_cluster_gets_no_machine_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
