@@ -21,7 +21,7 @@ from cashtide.llm.quality_views import METADATA_COLUMNS, with_views
 from cashtide.llm.queries import read_corpus_table, token_digests, tokenizer_file
 from cashtide.llm.simhash import drop_near_duplicates
 from cashtide.session import build_session
-from cashtide.sources.workspace import stage
+from cashtide.sources.workspace import stage, working_folders
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -92,4 +92,6 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="folder with the documents, labels and benchmark tables")
     parser.add_argument("output", help="new folder for the tokenised documents")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+    session = build_session()
+    run(session, arguments.data_dir).write.parquet(arguments.output)
+    print("These working tables are no longer needed:", *working_folders(session), sep="\n")
