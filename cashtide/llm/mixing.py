@@ -24,6 +24,7 @@ from pyspark.sql.types import ArrayType, StructType
 from cashtide.llm.components import component_roots
 from cashtide.llm.frames import unused_name
 from cashtide.llm.token_flow import cheapest_flow
+from cashtide.session import shuffle_partitions
 from cashtide.sources.workspace import stage
 
 _RESULTS = ("credited", "copies", "taken")
@@ -104,7 +105,8 @@ def mix_sources(
     budget = tokens if settings.budget is None else settings.budget
     sources = _with_targets(_sources(pools, weights), budget, settings.max_epochs)
     tapes = _route(pools.where(F.size("pattern") > 0), sources, settings)
-    chosen = _select(points, tapes, slice_bits=(n_rows // settings.slice_rows).bit_length() + 1)
+    slices = max(n_rows // settings.slice_rows, shuffle_partitions(rows.sparkSession))
+    chosen = _select(points, tapes, slices.bit_length())
 
     kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in _RESULTS]
     flows = tapes.select("pattern", F.inline("stretches")).drop("stop")
