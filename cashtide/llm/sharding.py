@@ -2,8 +2,8 @@
 
 The tree grows one level at a time. Every node picks its widest dimension and is cut at the exact
 byte-weighted median, which is found over even slices of the sorted rows: no node, source or shard
-ever has to fit in one task. Everything here runs in the JVM, on metadata alone. Each level is
-a stored table, which Spark broadcasts while it is small. Once it is not, every node is.
+ever has to fit in one task. Everything here runs in the JVM, on metadata alone. Each level is a
+stored table. Spark broadcasts one with few nodes, and one with many has no node that is a hot key.
 """
 
 from collections.abc import Sequence
