@@ -100,9 +100,15 @@ def list_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each byte and for the end, whether a space with a visible character after it is there."""
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[:-2] = (data[:-1] == 0x20) & ~_MAYBE_SPACE[data[1:]]
+    """For each byte and for the end, whether a piece starts there.
+
+    One does at a space or line feed that a visible character follows, and at a comma or full stop
+    that follows a small ASCII letter.
+    """
+    cuts, before, after = np.zeros(len(data) + 1, bool), data[:-1], data[1:]
+    cuts[:-2] = ((before == ord(" ")) | (before == ord("\n"))) & ~_MAYBE_SPACE[after]
+    is_stop = (after == ord(",")) | (after == ord("."))
+    cuts[1:-1] |= is_stop & (before >= ord("a")) & (before <= ord("z"))
     cuts[bounds - 1] = False
     return cuts
 
@@ -110,8 +116,7 @@ def word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 class PieceCache:
     """Turns texts into numbers piece by piece, converting a recurring piece only once.
 
-    Texts are cut before every space that a visible character follows. The cache starts anew when
-    it is full.
+    Texts are cut at the ``word_cuts``. The cache starts anew when it is full.
     """
 
     def __init__(self, number_type: pa.DataType):

@@ -36,8 +36,8 @@ def encoder(vocabulary) -> bpe.Encoder:
     return bpe.Encoder(vocabulary)
 
 
-@settings(deadline=None, max_examples=300)
-@given(st.lists(st.text(" \n\t'stl1.é日\u00a0\u2003\u3000🙂") | st.text(), min_size=1))
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.text(" \n\t'stl1.,é日\u00a0\u2003\u3000🙂") | st.text(), min_size=1))
 def test_any_batch_of_texts_gets_the_ids_of_the_rank_file(encoder, texts):
     tokens = encoder(pa.array(texts))
     assert tokens.token_ids.to_pylist() == [rank_encoding().encode_ordinary(one) for one in texts]
