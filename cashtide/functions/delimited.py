@@ -131,6 +131,8 @@ def unescape(field: ColumnOrName) -> Column:
 
 
 def _pattern(delimiter: Delimiter, *parts: Column | str) -> Column:
+    if all(isinstance(part, str) for part in (delimiter, *parts)):
+        return F.lit("".join(parts).replace(",", f"\\{delimiter}"))
     joined = F.concat(*(F.lit(part).cast("string") for part in parts))
     return F.replace(joined, F.lit(","), F.concat(F.lit("\\"), F.lit(delimiter)))
 

@@ -1,13 +1,14 @@
 """CSV payout exports: from raw lines to typed rows and corridor series."""
 
 from collections.abc import Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.functions.columns import with_columns_once
 from cashtide.functions.dates import parse_utc_time, utc_day
-from cashtide.functions.delimited import field_at, is_record, record_fault, split_fields, unescape
+from cashtide.functions.delimited import field_at, is_record, split_fields, unescape
 from cashtide.functions.money import parse_cents
 from cashtide.operators.features import pack_histories
 from cashtide.operators.holidays import calendar_codes, destination_countries
@@ -30,26 +31,27 @@ def parse_lines(lines: DataFrame, extra_columns: Mapping[str, str] | None = None
 
     A record is rejected for broken quoting or a wrong number of fields. A value that cannot be read
     becomes null. Plain lines have the five columns of ``PAYOUT_HEADER`` in order. The records of
-    files have a ``layout``, which can also place extra columns of the given types.
+    files have their ``places``, which can also hold extra columns of the given types.
     """
-    columns, width = {"file_id": F.col("file_id"), "line_no": F.col("line_no")}, len(PAYOUT_HEADER)
-    places = {name: n for n, name in enumerate([*PAYOUT_HEADER, *(extra_columns or ())])}
-    if "layout" in lines.columns:
-        width = F.col("layout.width")
-        places = {name: F.get("layout.places", n) for name, n in places.items()}
-    is_readable = F.size("fields").eqNullSafe(width)
-    if "layout" in lines.columns:
-        reason = F.when(~is_readable, record_fault("line_text", width))
-        columns |= {"last_line": F.col("last_line"), "reason": reason}
-    columns["rejected_text"] = F.when(~is_readable, F.col("line_text"))
-
-    for name in PAYOUT_HEADER:
-        field = F.get("fields", places[name])
-        columns[name] = F.when(is_readable & ~field.isin(*MISSING_VALUES), field)
-    for name, data_type in (extra_columns or {}).items():
-        field = F.nullif(field_at("line_text", places[name]), F.lit(""))
-        columns[name] = F.when(is_readable, field).try_cast(data_type)
-    texts = _with_fields(lines).select(*(column.alias(name) for name, column in columns.items()))
+    kept, places = ["file_id", "line_no"], range(len(PAYOUT_HEADER))
+    is_readable, is_well_quoted = f"size(fields) = {len(places)}", is_record("line_text")
+    if "places" in lines.columns:
+        kept, places = [*kept, "last_line", "reason"], [f"places[{n}]" for n in places]
+        is_readable, is_well_quoted = "reason IS NULL", F.isnull("reason")
+
+    def text_of(name: str, place: int | str) -> str:
+        field = f"get(fields, {place})"
+        return f"if({is_readable} AND {field} NOT IN {MISSING_VALUES}, {field}, NULL) AS {name}"
+
+    def extra(n: int, name: str) -> Column:
+        field = F.nullif(field_at("line_text", F.get("places", n)), F.lit(""))
+        return F.when(F.expr(is_readable), field).try_cast(extra_columns[name]).alias(name)
+
+    rejected_text = f"if({is_readable}, NULL, line_text) AS rejected_text"
+    texts = _with_fields(lines, is_well_quoted).select(
+        *map(F.expr, [*kept, rejected_text, *map(text_of, PAYOUT_HEADER, places)]),
+        *starmap(extra, enumerate(extra_columns or (), start=len(places))),
+    )
     return texts.withColumns(
         {
             "dat_transaction": parse_utc_time("dat_transaction"),
@@ -72,7 +74,7 @@ def typed_payouts(lines: DataFrame) -> DataFrame:
     return accepted(parse_lines(lines))
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
+def _with_fields(lines: DataFrame, is_well_quoted: Column) -> DataFrame:
     """The data lines with their unquoted and trimmed ``fields``; null if the quoting is broken.
 
     Nearly all lines have neither quotes nor padding, and only need splitting at their commas.
@@ -83,7 +85,7 @@ def _with_fields(lines: DataFrame) -> DataFrame:
            AND NOT contains(line_text, char(9))"""
     )
     tidied = F.transform(split_fields(line), lambda field: F.btrim(unescape(field), F.lit(" \t")))
-    fields = F.when(is_plain, F.split(line, ",")).when(is_record(line), tidied)
+    fields = F.when(is_plain, F.split(line, ",")).when(is_well_quoted, tidied)
     data = lines.where("line_no IS DISTINCT FROM 1 AND line_text != ''")
     return with_columns_once(data, fields=fields)
 
@@ -144,16 +146,15 @@ def corridor_series_and_rejected(
 
     Nobody can tell which corridor an unreadable record belongs to, so every one is reported.
     """
-    is_faulty = F.isnotnull(record_fault("line_text", F.col("layout.width")))
-    parsed = parse_lines(records.where(_mentions(corridor) | is_faulty))
-    is_rejected, is_dated = F.isnotnull("rejected_text"), F.isnotnull("dat_transaction")
+    is_rejected = F.isnotnull("reason")
+    parsed = parse_lines(records.where(_mentions(corridor) | is_rejected))
     wanted = with_columns_once(
-        parsed.where(is_rejected | (_is_in(corridor) & _is_funded() & is_dated)),
+        parsed.where(is_rejected | (_is_in(corridor) & _is_funded())),
         ds=utc_day("dat_transaction"),
         rejection=F.when(is_rejected, F.struct(*_REJECTION)),
     )
     totals = stage(daily_totals(wanted, [*DESTINATION, "rejection"]), "corridor-totals")
-    days = totals.where("rejection IS NULL").drop("rejection")
+    days = totals.dropna(subset="ds").drop("rejection")
     series = _as_series(days, DESTINATION, corridor.holiday_country)
     return series, rejected(totals.select("rejection.*"))
 

@@ -13,6 +13,7 @@ from cashtide.operators.sheets import (
     EXPORT_ORDER,
     MARKER_LINES,
     clean_rows,
+    count_data_records,
     header_places,
     typed_rows,
     validate_exports,
@@ -60,9 +61,11 @@ def inserted_totals(rows: Column) -> tuple[Column, Column]:
 
 
 def load_exports(exports: DataFrame, delimiters: Sequence[str] = ANY_DELIMITER) -> SheetLoad:
-    """From ``sheet_exports`` rows, in one scan. Only the winners' records are cut out and typed."""
+    """From ``sheet_exports`` rows, in one scan. Only the winners' records are counted and typed."""
     text = ("body", "delimiter", "header")
-    sheets, validated = _pinned(load_report(validate_exports(exports, delimiters), *text))
+    uncounted = validate_exports(exports, delimiters).withColumn("row_count", F.lit(None))
+    report = load_report(uncounted, *text).withColumn("inserted", count_data_records())
+    sheets, validated = _pinned(report)
     current = sheets.selectExpr("loaded_export_id AS export_id", "sheet_id", *text)
     return SheetLoad(sheets.drop(*text), clean_rows(current), validated)
 

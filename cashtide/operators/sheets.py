@@ -66,16 +66,19 @@ def validate_exports(exports: DataFrame, delimiters: Sequence[str] = COMMA_ONLY)
         .otherwise("too_many_fields")
     )
     good_records = delimited.count_records(F.expr("left(body, length(body) - length(rest))"))
-    row_count = delimited.count_records("body").cast("bigint") - 1
     return (
         with_columns_once(opened, rest=rest)
         .withColumn("outcome", outcome)
         .withColumn("bad_row_no", F.when(F.col("rest") != "", good_records))
-        .withColumn("row_count", F.when(F.col("outcome") == "ok", row_count))
+        .withColumn("row_count", F.when(F.col("outcome") == "ok", count_data_records()))
         .drop("rest")
     )
 
 
+def count_data_records() -> Column:
+    return delimited.count_records("body").cast("bigint") - 1
+
+
 def valid_exports(validated: DataFrame) -> DataFrame:
     return validated.where("outcome = 'ok'").drop("outcome", "bad_row_no")
 

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cashtide.functions.columns import with_columns_once
 from cashtide.functions.delimited import CLOSES, OPENS, quote_role
 from cashtide.sources.tables import literal_table
 from cashtide.sources.workspace import stage
@@ -27,7 +28,6 @@ BROADCAST_BYTES = 256 << 20
 
 _PLACE = ["file_id", "split_start", "block"]
 _EITHER = OPENS | CLOSES
-_SPLIT_COUNT = "spark.sql.files.minPartitionNum"
 
 
 class CsvFolder:
@@ -82,9 +82,9 @@ class CsvFolder:
         if self._spanning_lines:
             joined = _join_lines(self._numbered(chunks).where("spanning"))
             parts.append(joined.join(self._sent(chunks, "chunk", "file_id", *per_file), "chunk"))
-        text = _without_return("line").alias("line_text")
-        columns = ["file_id", "line_no", "last_line", text, *per_file]
-        return reduce(DataFrame.union, (part.select(columns) for part in parts))
+        texts = (with_columns_once(part, line_text=_without_return("line")) for part in parts)
+        columns = ["file_id", "line_no", "last_line", "line_text", *per_file]
+        return reduce(DataFrame.union, (part.select(columns) for part in texts))
 
     def _numbered(self, chunks: DataFrame, *more: str) -> DataFrame:
         """The lines with their numbers, each under the ``chunk`` in which its record starts."""
@@ -117,11 +117,15 @@ def _lines(spark: SparkSession, folder: str, names: str) -> DataFrame:
     """Within a split, ``position`` rises by one from line to line.
 
     Spark sizes splits by the number of cores, which can change between two passes. So the scan
-    belongs to a copy of the session, in which that number is fixed.
+    belongs to a copy of the session, in which that number is fixed. Splits may also be smaller than
+    usual there, since parsing a megabyte costs far more than opening a file.
     """
     fixed = spark.newSession()
-    settings = {_SPLIT_COUNT: spark.sparkContext.defaultParallelism, **spark.conf.getAll}
-    for key, value in settings.items() - fixed.conf.getAll.items():
+    splitting = {
+        "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": 1 << 20,
+    }
+    for key, value in (splitting | spark.conf.getAll).items() - fixed.conf.getAll.items():
         fixed.conf.set(key, value)
     text = fixed.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
     lines = text.selectExpr(
@@ -205,4 +209,6 @@ def _with_opener(rows: DataFrame, in_order: str, key: str) -> DataFrame:
 
 
 def _without_return(name: str) -> Column:
-    return F.expr(f"if(endswith({name}, char(13)), left({name}, length({name}) - 1), {name})")
+    """Cutting a byte is several times faster than counting characters."""
+    cut = f"string(substring(binary({name}), 1, octet_length({name}) - 1))"
+    return F.expr(f"if(endswith({name}, char(13)), {cut}, {name})")

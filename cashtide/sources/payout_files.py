@@ -8,16 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashtide.functions.delimited import split_fields, unescape
+from cashtide.functions.columns import with_columns_once
+from cashtide.functions.delimited import record_fault, split_fields, unescape
 from cashtide.functions.text import trim_padding
 from cashtide.sources.csv_records import CsvFolder
 from cashtide.sources.schemas import PAYOUT_HEADER
 
 
 def read_payout_files(files: CsvFolder, extra_columns: Sequence[str] = ()) -> DataFrame:
-    """The folder's records with a ``layout``: the ``width`` of the header, and the ``places``.
+    """The folder's records with their columns' ``places``, and any ``reason`` to reject them.
 
-    Those count from 0, for the columns of ``PAYOUT_HEADER`` and then the extra ones. A header that
+    Places count from 0, for the columns of ``PAYOUT_HEADER`` and then the extra ones. A header that
     lacks any of them raises a ``ValueError`` that names the file and the columns.
     """
     needed = F.lit([*PAYOUT_HEADER, *extra_columns])
@@ -27,4 +28,5 @@ def read_payout_files(files: CsvFolder, extra_columns: Sequence[str] = ()) -> Da
     if found := lacking.where(F.size("columns") > 0).first():
         raise ValueError(f"{found.file_id} lacks the needed columns: {', '.join(found.columns)}")
     places = F.transform(needed, lambda name: F.array_position(names, name).cast("int") - 1)
-    return files.records(layout=F.struct(F.size(names).alias("width"), places.alias("places")))
+    records = files.records(width=F.size(names), places=places)
+    return with_columns_once(records, reason=record_fault("line_text", F.col("width")))
