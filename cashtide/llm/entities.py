@@ -1,7 +1,7 @@
 """Personal data in a text: where it is, which mentions are one entity, and look-alikes for it."""
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Container, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 from ipaddress import ip_address
@@ -124,11 +124,13 @@ def texts_with(hint: str, texts: pa.Array) -> Iterator[tuple[int, str]]:
         yield row, texts[row].as_py()
 
 
-def find_mentions(texts: pa.Array, any_name: bool = False) -> list[list[tuple[int, int, str, str]]]:
+def find_mentions(
+    texts: pa.Array, with_names: Container[int] = ()
+) -> list[list[tuple[int, int, str, str]]]:
     """Per text, the start, end, kind and entity of each mention, in code points and in order.
 
-    Of overlapping mentions the first wins, and of those the longest. With ``any_name``, every word
-    outside them that could be part of a name is a mention too.
+    Of overlapping mentions the first wins, and of those the longest. In the rows ``with_names``,
+    every other word that could be part of a name is a mention too.
     """
     spans = [[] for _ in range(len(texts))]
     for hint, find in FINDERS.items():
@@ -136,9 +138,9 @@ def find_mentions(texts: pa.Array, any_name: bool = False) -> list[list[tuple[in
             spans[row] += find(text)
     mentions = [[] for _ in spans]
     for row, found in enumerate(spans):
-        text = texts[row].as_py() or "" if found or any_name else ""
+        text = texts[row].as_py() if found or row in with_names else ""
         found.sort(key=lambda span: (span[0], -span[1]))
-        if any_name:
+        if row in with_names:
             found += ((start, start + len(word), GIVEN) for start, word, *_ in name_words(text))
         covered = bytearray(len(text))
         for start, end, kind in found:

@@ -79,24 +79,31 @@ _FAMILY = rf"(?:(?:(?P<given>{_KNOWN})|\p{{Lu}}\.) ){{0,3}}{_PARTICLES}(?P<famil
 _FULL = rf"(?P<given>{_WORD}) {_FAMILY}(?! {_one_of(ORGANISATIONS)}\b)"
 
 _NAME = regex.compile(
-    rf"\b(?:(?=[\p{{Lu}}\p{{Lo}}])(?:"
+    r"\b(?:"
     rf"(?:{_TITLED}(?:(?P<given>{_WORD}) )?|(?P<given>{_KNOWN}) ){_FAMILY}"
     rf"|(?<=\b{_INTRODUCTION} )(?P<given>{_WORD})(?: {_FAMILY})?"
     rf"|(?<=\b{_one_of(LEAD_INS)}[,:]?\s{{1,2}}){_FULL}"
     rf"|{_FULL}(?=,? {_one_of(FOLLOW_UPS)}\b|, \d\d,| [<(][\w.+-]+@)"
     rf"|(?P<family>{_WORD}), (?P<given>{_KNOWN})(?! \p{{Lu}}\p{{L}})"
     rf"|{_TITLED}(?:(?P<given>{_KNOWN}) )?(?!{_KNOWN}|(?:{_TITLE})\b)(?P<family>{_CASELESS})"
-    rf"|(?=\p{{Lo}})(?P<given>{_KNOWN})))"
+    rf"|(?=\p{{Lo}})(?P<given>{_KNOWN}))"
     rf"|(?P<family>{_UNSPACED}) ?(?:{'|'.join(HONORIFICS)})"
 )
+# Where a name could start. Trying the whole pattern only there is many times faster.
+_NAME_START = regex.compile(
+    rf"[\p{{Lu}}\p{{Lo}}](?:(?<=\p{{Lo}})|(?<!\p{{L}}.)"
+    rf"(?:(?=\S{{0,64}}+ {_PARTICLES}\p{{Lu}})|(?<={_INTRODUCTION} .)))"
+)
 _ANY_WORD = regex.compile(
-    r"\p{Han}+|\p{Hangul}+|(?:[^\P{L}\p{Han}\p{Hangul}]|\p{M}|(?<=\p{L})[-'’](?=\p{Lu}))+"
+    r"(?:[^\P{L}\p{Han}\p{Hangul}]++(?:\p{M}++|[-'’](?=\p{Lu}))?)++|\p{Han}+|\p{Hangul}+"
 )
 _NAME_WORD = regex.compile(f"{_WORD}|{_CASELESS}|{_UNSPACED}")
 _NAME_GAP = regex.compile(rf",? (?:\p{{Lu}}\. )?{_PARTICLES}")
 
 # A text without a match for this has no name in context.
-NAME_HINT = rf"(?:\p{{Lu}}[\pL\pM]*[.,]? {_PARTICLES}|{_INTRODUCTION} )\p{{Lu}}|\p{{Lo}}"
+NAME_HINT = (
+    rf"(?:\p{{Lu}}[\pL\pM]+,?|(?:{_TITLE})\.|{_INTRODUCTION}) {_PARTICLES}\p{{Lu}}|\p{{Lo}}"
+)
 
 
 def names_in_context(text: str) -> Iterator[list[Span]]:
@@ -106,7 +113,11 @@ def names_in_context(text: str) -> Iterator[list[Span]]:
     capitalised words are one if they stand where a person would. Without capitals, only a form of
     address tells a family name from any other word.
     """
-    for name in _NAME.finditer(text):
+    reached = 0
+    for start in (place.start() for place in _NAME_START.finditer(text)):
+        if start < reached or not (name := _NAME.match(text, start)):
+            continue
+        reached = name.end()
         titled = (TITLES[title] for title in name.captures("title"))
         gender = next((kind for kind in titled if kind != GIVEN), None)
         given = [
@@ -125,7 +136,8 @@ def name_words(text: str) -> Iterator[tuple[int, str, str, str]]:
 
     If another such word adjoins it, the gap and that word come with it; otherwise both are empty.
     """
-    words = [word for word in _ANY_WORD.finditer(text) if _NAME_WORD.fullmatch(word[0])]
+    words = (word for word in _ANY_WORD.finditer(text) if not word[0].islower())
+    words = (word for word in words if _NAME_WORD.fullmatch(word[0]))
     for word, following in pairwise([*words, None]):
         gap = following and _NAME_GAP.fullmatch(text, word.end(), following.start())
         yield word.start(), word[0], *((gap[0], following[0]) if gap else ("", ""))

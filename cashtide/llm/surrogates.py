@@ -7,7 +7,7 @@
 4. Entities propose surrogates that follow from a secret key. A proposal is refused if it is a real
    entity anywhere in the corpus or already stands for another, and refused entities try again. So
    two entities never merge, and no surrogate is anyone's detected data.
-5. The texts are rewritten.
+5. The texts are rewritten. A bitmap lets those without any entity pass by the join.
 
 All checks are joins and aggregations. The working tables hold only keyed digests and look-alikes,
 never a text or a real value.
@@ -27,7 +27,7 @@ from cashtide.llm.bloom import BloomFilter
 from cashtide.llm.entities import Key, find_mentions, propose, render, shape_of, texts_with
 from cashtide.llm.frames import text_or_empty, unused_name
 from cashtide.llm.name_finding import NAME_HINT, all_words, name_words, names_in_context
-from cashtide.llm.person_names import FAMILY, FEMALE, GIVEN, MALE
+from cashtide.llm.person_names import FAMILY, FEMALE, GIVEN, MALE, NAME_KINDS
 from cashtide.sources.workspace import stage
 
 # A word of a name is an ordinary word too if over this share of its texts have it in lower case.
@@ -36,7 +36,7 @@ _MOST_PROPOSALS = 256
 # So many proposals in a row are refused only if nearly all valid values of a kind are taken.
 _HOPELESS_ATTEMPTS = 8192
 
-_SURVEY = """
+_FOUND = """
     sightings array<struct<entity: string, kind: string, shape: string, witness: bigint>>,
     usage array<struct<word: bigint, is_lower: boolean>>
 """
@@ -58,27 +58,22 @@ def replace_personal_data(
     results. An empty table stays empty.
     """
     secret, text = Key.of(key), F.make_valid_utf8(text_or_empty(text_column))
-    document, edits, new = (unused_name(documents, name) for name in ("document", "edits", "new"))
+    document = unused_name(documents, "document")
     digest = F.xxhash64(F.lit(secret.tag("document")), text).alias("digest")
     keyed = documents.withColumn(document, F.struct(F.col(id_column).alias("id"), digest))
 
     sightings = _sightings(keyed.select(document, text).toDF("document", "text"), secret)
     surrogates = assign_surrogates(_settled(sightings), secret)
-    pairs = F.collect_set(F.struct("entity", "kind", "surrogate"))
-    own = sightings.select("document", "entity").join(surrogates, "entity")
-    own = stage(own.groupBy("document").agg(pairs).toDF(document, edits), "edits")
-
-    source = F.struct(F.when(F.isnotnull(edits), text), edits)
-    rewrite, fields = partial(_rewrite, secret), f"{new} string, spans {_SPANS}"
-    done = with_batch_columns(keyed.join(own, document, "left"), source, fields, lambda: rewrite)
-    done = done.withColumn(text_column, F.coalesce(new, text_column)).drop(document, edits, new)
-    return done.withColumn("n_entities", F.size("spans").cast("long"))
+    own = sightings.select("document", "entity").join(surrogates, "entity").groupBy("document")
+    edits = stage(own.agg(F.collect_set(F.struct(*surrogates.columns)).alias("edits")), "edits")
+    rewritten = _with_edits(keyed, document, text_column, edits, secret).drop(document)
+    return rewritten.withColumn("n_entities", F.size("spans").cast("long"))
 
 
 def assign_surrogates(entities: DataFrame, key: Key) -> DataFrame:
     """Add a ``surrogate`` to each ``entity`` digest, unlike all entities and each other.
 
-    It follows from the entity's ``kind`` and ``shape``. In each round, an entity takes its first
+    It follows from the entity's ``kind`` and ``shape``. In each pass, an entity takes its first
     free proposal; if several want the same, the smallest digest gets it.
     """
     waiting = stage(entities.select("entity", "kind", "shape"), "entities")
@@ -103,8 +98,8 @@ def _sightings(texts: DataFrame, key: Key) -> DataFrame:
     fields, text = "learnt array<struct<witness: bigint, word: bigint>>", F.col("text")
     learnt = with_batch_columns(texts, text, fields, lambda: partial(_learn, key))
     learnt = stage(learnt.select(F.inline("learnt")).distinct(), "learnt-names")
-    survey = partial(_survey, key, BloomFilter.of(learnt, "word"))
-    seen = with_batch_columns(texts, text, _SURVEY, lambda: survey).drop("text")
+    search = partial(_search, key, BloomFilter.of(learnt, "word"))
+    seen = with_batch_columns(texts, text, _FOUND, lambda: search).drop("text")
     seen = stage(seen.where(F.size("sightings") + F.size("usage") > 0), "sightings")
 
     lower = F.avg(F.col("is_lower").cast("int")).alias("share")
@@ -148,6 +143,25 @@ def _winning_proposals(
     )
 
 
+def _with_edits(
+    rows: DataFrame, document: str, text_column: str, edits: DataFrame, key: Key
+) -> DataFrame:
+    """The rows with their new texts and ``spans``. ``document`` is the column with their key."""
+    edited = BloomFilter.of(edits, "document.digest")
+
+    def look_up(digests: pa.Array) -> pa.Array:
+        return pa.array(edited.may_hold(digests.to_numpy()))
+
+    may_change = F.arrow_udf(look_up, "boolean")(F.col(document).digest)
+    own, new = (unused_name(rows, name) for name in ("edits", "new"))
+    joined = rows.where(may_change).join(edits.toDF(document, own), document, "left")
+    source = F.struct(F.make_valid_utf8(text_or_empty(text_column)), own)
+    fields = f"{new} string, spans {_SPANS}"
+    changed = with_batch_columns(joined, source, fields, lambda: partial(_rewrite, key))
+    changed = changed.withColumn(text_column, F.coalesce(new, text_column)).drop(own, new)
+    return rows.where(~may_change).withColumn("spans", F.array().cast(_SPANS)).unionByName(changed)
+
+
 def _learn(key: Key, texts: pa.Array) -> list:
     learnt = [set() for _ in range(len(texts))]
     for row, text in texts_with(NAME_HINT, texts):
@@ -160,7 +174,7 @@ def _learn(key: Key, texts: pa.Array) -> list:
     return [list(map(list, learnt))]
 
 
-def _survey(key: Key, known: BloomFilter, texts: pa.Array) -> list:
+def _search(key: Key, known: BloomFilter, texts: pa.Array) -> list:
     sightings = [
         {(key.digest(value), kind, shape_of(key, kind, value), None) for *_, kind, value in found}
         for found in find_mentions(texts)
@@ -198,8 +212,9 @@ def _possible_names(key: Key, text: str, learnt: set[str]) -> Iterator[tuple]:
 def _rewrite(key: Key, documents: pa.Array) -> list:
     texts, edits = documents.flatten()
     edits = [{edit.pop("entity"): edit for edit in own or ()} for own in edits.to_pylist()]
+    named = {n for n, own in enumerate(edits) for it in own.values() if it["kind"] in NAME_KINDS}
     new_texts, span_lists = [], []
-    for text, own, mentions in zip(texts.to_pylist(), edits, find_mentions(texts, any_name=True)):
+    for text, own, mentions in zip(texts.to_pylist(), edits, find_mentions(texts, named)):
         pieces, spans, reached, shift = [], [], 0, 0
         for start, end, kind, value in mentions:
             if edit := own.get(key.digest(value)):
