@@ -7,6 +7,7 @@
    networks, which are solved side by side. A network has a node per pattern, never per document.
 4. Each pool's documents are laid end to end in a seeded order, epoch after epoch. The flow marks
    off a stretch of that tape for each source, which takes the copies whose middles lie in it.
+   Where the last stretch ends inside a document, smaller ones after it fill the gap instead.
 
 Running totals along a tape are found in slices, so no source or pool has to fit in one task.
 """
@@ -28,6 +29,8 @@ from cashtide.session import shuffle_partitions
 from cashtide.sources.workspace import stage
 
 _RESULTS = ("credited", "copies", "taken")
+# How many documents after the end of a tape are tried in its gap.
+_FILLERS = 1000
 _TAPES = """
     pattern array<string>, pool_size bigint,
     stretches array<struct<source: string, tokens: bigint, stop: bigint>>
@@ -106,7 +109,7 @@ def mix_sources(
     sources = _with_targets(_sources(pools, weights), budget, settings.max_epochs)
     tapes = _route(pools.where(F.size("pattern") > 0), sources, settings)
     slices = max(n_rows // settings.slice_rows, shuffle_partitions(rows.sparkSession))
-    chosen = _select(points, tapes, slices.bit_length())
+    chosen = _select(_laid_out(points, slices.bit_length()), tapes)
 
     kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in _RESULTS]
     flows = tapes.select("pattern", F.inline("stretches")).drop("stop")
@@ -183,23 +186,56 @@ def _tapes(nodes: list[dict], settings: Mixture) -> list[dict]:
     return tapes
 
 
-def _select(points: DataFrame, tapes: DataFrame, slice_bits: int) -> DataFrame:
-    """A slice holds the draws with the same leading bits, so slices keep the seeded order."""
-    part = ["pattern", "slice"]
+def _laid_out(points: DataFrame, slice_bits: int) -> DataFrame:
+    """Each document's ``start`` on its pool's tape, and its ``place`` among the documents there.
+
+    A slice holds the draws with the same leading bits, so slices keep the seeded order.
+    """
+    part, by_slice = ["pattern", "slice"], "PARTITION BY pattern ORDER BY slice"
     sliced = points.withColumn("slice", F.shiftright("draw", 64 - slice_bits))
-    slices = sliced.groupBy(*part).agg(F.sum("size").alias("size"))
-    offset = F.sum("size").over(Window.partitionBy("pattern").orderBy("slice")) - F.col("size")
-    slices = stage(slices.select(*part, offset.alias("offset")).join(tapes, "pattern"), "slices")
-
-    so_far = Window.partitionBy(*part).orderBy("draw", "id", "size")
-    through = F.sum("size").over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    placed = sliced.withColumn("through", through).join(slices, part, "left")
-    beyond = "array_max(stretches.stop) - middle"
-    copies = f"int(if(size > 0 AND {beyond} > 0, ({beyond} - 1) DIV pool_size + 1, 0))"
-    source_at = "filter(stretches, its -> its.stop > middle + epoch * pool_size)[0].source"
-    credited = f"transform(array_repeat(0, copies), (_, epoch) -> {source_at})"
-    return (
-        placed.selectExpr("*", "offset + through - (size + 1) DIV 2 AS middle")
-        .selectExpr("*", f"{copies} AS copies")
-        .selectExpr("row", f"{credited} AS credited", "copies", "copies * size AS taken")
+    slices = sliced.groupBy(*part).agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    before = (f"sum({one}) OVER ({by_slice}) - {one} AS {one}_before" for one in ("size", "rows"))
+    slices = stage(slices.selectExpr(*part, *before), "slices")
+
+    in_order = Window.partitionBy(*part).orderBy("draw", "id", "size")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    within = {"through": F.sum("size").over(so_far), "place": F.count("*").over(so_far)}
+    placed = sliced.withColumns(within).join(slices, part)
+    position = "size_before + through - size AS start", "rows_before + place AS place"
+    return stage(placed.selectExpr("row", "pattern", "size", *position), "laid-out")
+
+
+def _select(placed: DataFrame, tapes: DataFrame) -> DataFrame:
+    """A pool gives some whole ``epochs``, and then the documents that fit in the ``rest``."""
+    used = "element_at(stretches, -1).stop"
+    ends = f"{used} DIV pool_size AS epochs", f"{used} % pool_size AS rest"
+    tapes = tapes.where("size(stretches) > 0").selectExpr("*", *ends)
+    tapes = stage(tapes.join(_fillers(placed, tapes), "pattern", "left"), "tapes")
+
+    once_more = "start + size <= rest OR array_contains(fillers, start)"
+    copies = f"int(if(size > 0 AND epochs >= 0, epochs + if({once_more}, 1, 0), 0))"
+    middle = f"least(epoch * pool_size + start + size DIV 2, {used} - 1)"
+    source = f"filter(stretches, its -> its.stop > {middle})[0].source"
+    credited = f"transform(array_repeat(0, copies), (_, epoch) -> {source}) AS credited"
+    counted = placed.join(tapes, "pattern", "left").selectExpr("*", f"{copies} AS copies")
+    return counted.selectExpr("row", credited, "copies", "copies * size AS taken")
+
+
+def _fillers(placed: DataFrame, tapes: DataFrame) -> DataFrame:
+    """Per pool, the starts of the documents that come closest to filling what is left of the rest.
+
+    Those are either all later ones that still fit in turn, or the one in which the rest ends.
+    """
+    cut = placed.join(tapes, "pattern").where("start <= rest AND rest < start + size")
+    cuts = stage(cut.selectExpr("pattern", "rest - start AS gap", "place AS cut"), "cuts")
+    following = (
+        placed.join(cuts, "pattern")
+        .where(f"size > 0 AND place - cut BETWEEN 0 AND {_FILLERS}")
+        .groupBy("pattern", "gap")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "size"))).alias("next"))
     )
+    fill = """aggregate(next, struct(gap, CAST(array() AS array<bigint>) AS starts),
+        (so_far, one) -> if(one.size > so_far.gap, so_far, struct(
+            so_far.gap - one.size AS gap, array_append(so_far.starts, one.start) AS starts)))"""
+    closer = "if(filled.gap <= next[0].size - gap, filled.starts, array(next[0].start)) AS fillers"
+    return following.withColumn("filled", F.expr(fill)).selectExpr("pattern", closer)
