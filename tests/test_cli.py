@@ -4,7 +4,8 @@ import json
 
 import pytest
 
-from cashtide.cli import STREAMS, main
+from cashtide.cli import main
+from cashtide.options import STREAMS
 from cashtide.sources.schemas import PAYOUT_HEADER
 from cashtide.sources.stored import StoredTable
 from cashtide.sources.tables import read_table
