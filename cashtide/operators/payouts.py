@@ -33,6 +33,8 @@ def parse_lines(lines: DataFrame, extra_columns: Mapping[str, str] | None = None
     becomes null. Plain lines have the five columns of ``PAYOUT_HEADER`` in order. The records of
     files have their ``places``, which can also hold extra columns of the given types.
     """
+    if taken := {name.lower() for name in extra_columns or ()} & {*_REJECTION, *PAYOUT_HEADER}:
+        raise ValueError(f"an extra column cannot be named {', '.join(sorted(taken))}")
     kept, places = ["file_id", "line_no"], range(len(PAYOUT_HEADER))
     is_readable, is_well_quoted = f"size(fields) = {len(places)}", is_record("line_text")
     if "places" in lines.columns:

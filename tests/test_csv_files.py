@@ -11,7 +11,7 @@ import pytest
 
 from cashtide.jobs.corridor import forecast_corridor
 from cashtide.jobs.payout_ingest import ingest_payout_files
-from cashtide.operators.payouts import typed_payouts
+from cashtide.operators.payouts import parse_lines, typed_payouts
 from cashtide.presets import Corridor
 from cashtide.sources import csv_records
 from cashtide.sources.csv_records import CsvFolder
@@ -156,6 +156,8 @@ def test_every_line_is_loaded_or_reported_also_after_a_stop(spark, tmp_path):
         (13, 13, "too_few_fields", "here"),
     ]
     assert payouts.notes() == {"lines": 13, "headers": 1, "empty": 1}
+    with pytest.raises(ValueError, match="an extra column cannot be named reason"):
+        parse_lines(quarantine.read(), {"Reason": "string"})
 
 
 def test_a_corridor_counts_payouts_with_long_memos_and_reports_the_rest(spark, tmp_path, caplog):
