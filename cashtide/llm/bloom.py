@@ -3,7 +3,8 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BYTES = 32 << 20
@@ -31,3 +32,11 @@ class BloomFilter:
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         bits = (1 << (keys & 63)) | (1 << (keys >> 6 & 63))
         return self.words[(keys >> 12) % len(self.words)] & bits == bits
+
+    def may_hold_column(self, keys: Column) -> Column:
+        """The same test on a column without nulls, to keep most rows out of a join."""
+
+        def look_up(batch: pa.Array) -> pa.Array:
+            return pa.array(self.may_hold(batch.to_numpy()))
+
+        return F.arrow_udf(look_up, "boolean")(keys)

@@ -147,12 +147,7 @@ def _with_edits(
     rows: DataFrame, document: str, text_column: str, edits: DataFrame, key: Key
 ) -> DataFrame:
     """The rows with their new texts and ``spans``. ``document`` is the column with their key."""
-    edited = BloomFilter.of(edits, "document.digest")
-
-    def look_up(digests: pa.Array) -> pa.Array:
-        return pa.array(edited.may_hold(digests.to_numpy()))
-
-    may_change = F.arrow_udf(look_up, "boolean")(F.col(document).digest)
+    may_change = BloomFilter.of(edits, "document.digest").may_hold_column(F.col(document).digest)
     own, new = (unused_name(rows, name) for name in ("edits", "new"))
     joined = rows.where(may_change).join(edits.toDF(document, own), document, "left")
     source = F.struct(F.make_valid_utf8(text_or_empty(text_column)), own)
