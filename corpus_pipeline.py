@@ -12,6 +12,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashtide.llm.bloom import BloomFilter
 from cashtide.llm.bpe import Vocabulary
 from cashtide.llm.decontamination import drop_contaminated
 from cashtide.llm.frames import document_key
@@ -29,13 +30,18 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Co-train the classifier on these documents and the ``labels``, and drop those it rejects.
 
-    A text without words is rejected. Repeated rows stay or go together.
+    A text without words is rejected. Repeated rows stay or go together. Each text is described
+    once, and only those that a bitmap of the rejected ones may hold are joined with them.
     """
     docs, labels = docs.select(DOCUMENT_COLUMNS), read_corpus_table(spark, sf_dir, "labels")
-    keyed = docs.withColumn("row", F.struct(document_key("doc_id", "text"), *METADATA_COLUMNS))
+    row = F.struct(document_key("doc_id", "text").alias("document"), *METADATA_COLUMNS)
+    keyed = docs.withColumn("row", row)
     views = training_table(with_views(keyed), labels, more=["row"])
     rejected = stage(co_train(views).score(views).where("NOT keep").select("row"), "rejected")
-    return keyed.join(rejected, "row", "left_anti").select(DOCUMENT_COLUMNS)
+    digest = "row.document.digest"
+    is_doubtful = BloomFilter.of(rejected, digest).may_hold_column(F.col(digest))
+    cleared = keyed.where(is_doubtful).join(rejected, "row", "left_anti")
+    return keyed.where(~is_doubtful).unionByName(cleared).select(DOCUMENT_COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
