@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cashtide.llm.frames import document_key, text_or_empty, unused_name
 from cashtide.session import shuffle_partitions
 from cashtide.sources.manifests import Manifests
+from cashtide.sources.tables import literal_table
 from cashtide.sources.workspace import new_folder, stage
 
 MIN_DOCUMENTS = 10
@@ -82,7 +83,7 @@ class LineRuns:
         if hashed is None:
             hashed = self.hash_lines(documents)
         # As a plain table, this lets Spark split the join for a line that most documents have.
-        repeated = stage(self._repeated_lines(hashed), "repeated-lines")
+        repeated = stage(self.repeated_lines(), "repeated-lines")
 
         key, gone, lines = (unused_name(documents, name) for name in ("document", "gone", "lines"))
         dropped = (
@@ -106,6 +107,19 @@ class LineRuns:
         }
         return marked.withColumns(outputs).drop(key, gone, lines)
 
+    def repeated_lines(self) -> DataFrame:
+        """Every ``line_hash`` whose counts in all runs add up to the threshold.
+
+        Only the runs are read, and they are merged where they lie. An empty index gives no rows.
+        """
+        state = self._state()
+        lines = self._candidates(state).withColumn("documents", F.lit(0))
+        for name in state["runs"]:
+            run = self._read_run(name, state).toDF("line_hash", "more").hint("merge")
+            total = (F.col("documents") + F.zeroifnull("more")).alias("documents")
+            lines = lines.join(run, "line_hash", "left").select("line_hash", total)
+        return lines.where(self._is_repeated()).select("line_hash")
+
     def levels(self) -> dict[str, int]:
         """The level of each run in use, by folder name. Other runs' folders may be removed."""
         return self._state()["runs"]
@@ -164,22 +178,27 @@ class LineRuns:
             raise ValueError(f"{self.path} counts up to {state['min_documents']} documents")
         return state
 
-    def _repeated_lines(self, hashed: DataFrame) -> DataFrame:
-        """The lines of a batch whose counts in all runs add up to the threshold."""
-        state = self._state()
-        lines = _documents_per_line(hashed, state["buckets"]).withColumn("documents", F.lit(0))
-        for name in state["runs"]:
-            run = self._read_run(name, state).toDF("line_hash", "more").hint("merge")
-            total = (F.col("documents") + F.zeroifnull("more")).alias("documents")
-            lines = lines.join(run, "line_hash", "left").select("line_hash", total)
-        return lines.where(self._is_repeated()).select("line_hash")
+    def _candidates(self, state: dict) -> DataFrame:
+        """Lines that may have reached the threshold, picked by a filter in the scan of each run.
+
+        One document less than the threshold is shared out among the runs, the largest first. A line
+        that exceeds its share in no run cannot reach it, and that is true of nearly all lines.
+        """
+        names = sorted(state["runs"], key=state["runs"].get, reverse=True)
+        frequent = literal_table(self.spark, [], _RUN)
+        for place, name in enumerate(names):
+            share = len(range(place, self.min_documents - 1, len(names)))
+            frequent = frequent.union(self._read_files([name]).where(F.col("documents") > share))
+        return frequent.select("line_hash").repartition(state["buckets"], "line_hash").distinct()
 
     def _compacted(self, names: list[str], state: dict) -> DataFrame:
-        # Read as plain files: Spark 4.1 can sum a union of bucketed tables without aligning it.
-        rows = self.spark.read.schema(_RUN).parquet(*(f"{self.path}/{name}" for name in names))
-        in_buckets = rows.repartition(state["buckets"], "line_hash")
+        in_buckets = self._read_files(names).repartition(state["buckets"], "line_hash")
         return in_buckets.groupBy("line_hash").agg(F.sum("documents").alias("documents"))
 
+    def _read_files(self, names: list[str]) -> DataFrame:
+        """Runs as plain files: Spark 4.1 can sum a union of bucketed tables without aligning it."""
+        return self.spark.read.schema(_RUN).parquet(*(f"{self.path}/{name}" for name in names))
+
     # Spark knows of buckets only through its catalog, so a run is an external table there for a
     # moment. Dropping an external table leaves its files alone.
 

@@ -1,4 +1,6 @@
 import re
+from hashlib import md5
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -72,3 +74,21 @@ def test_a_batch_is_merged_against_the_runs_without_shuffling_them(spark, tmp_pa
     run_side = batch_side.partition("LocalTableScan")[2]
     assert "SortMergeJoin" in above_join and "Bucketed: true" in run_side
     assert "Exchange" not in run_side and counts.count() == 2
+
+
+@pytest.mark.parametrize("threshold", [1, 4])
+def test_repeated_lines_come_from_the_runs_however_their_counts_are_divided(
+    spark, tmp_path, threshold
+):
+    runs = LineRuns(spark, str(tmp_path), threshold)
+    assert runs.repeated_lines().isEmpty()
+    divisions = list(product(range(threshold + 1), repeat=2))
+    for batch in range(2):
+        lines = ([str(its) for its in divisions if its[batch] > n] for n in range(threshold))
+        runs.add(documents(spark, enumerate(map("\n".join, lines))), batch)
+
+    repeated = runs.repeated_lines()
+    plan = physical_plan(repeated)
+    expected = [md5(str(its).encode()).digest() for its in divisions if sum(its) >= threshold]
+    assert sorted(bytes(row.line_hash) for row in repeated.collect()) == sorted(expected)
+    assert plan.count("Exchange") == 1 and "GreaterThan(documents" in plan
