@@ -80,7 +80,7 @@ def refresh_sheets(
     """
     before = _rows_before(target, initial)
     is_kept = (F.expr(keep) if isinstance(keep, str) else keep).eqNullSafe(True)
-    if "export_id" in before.columns:
+    if "export_id" in map(str.lower, before.columns):
         is_kept &= F.isnull("export_id")
     loaded = load.report.dropna(subset="loaded_export_id").selectExpr("sheet_id AS reloaded_id")
     kept = before.join(loaded, (F.col("sheet_id") == F.col("reloaded_id")) & ~is_kept, "left_anti")

@@ -38,11 +38,13 @@ class CatalogTable:
     def replace(self, rows: DataFrame, verify: Verifier | None = None) -> "CatalogTable":
         """Make these rows the whole table, unless ``verify`` refuses them once they are written.
 
-        A table that exists keeps its columns and their types, and gains those that it lacks.
+        A table that exists keeps its columns and their types, and gains those that it lacks. As in
+        a query, the case of their names does not matter.
         """
         known = self._schema() if self.exists() else None
         if known:
-            types = {field.name: field.dataType for field in known if field.name in rows.columns}
+            given = {name.lower() for name in rows.columns}
+            types = {field.name: field.dataType for field in known if field.name.lower() in given}
             rows = rows.withColumns({name: rows[name].cast(its) for name, its in types.items()})
         version = f"{self.folder or self._default_folder()}/version-{uuid4().hex[:12]}"
         rows.write.parquet(version)

@@ -53,6 +53,17 @@ def test_a_query_by_name_sees_the_refresh_and_a_rerun_doubles_nothing(spark, nam
     assert tuples(again.report.select("sheet_id", "error")) == [(1, None), (2, "too_many_fields")]
 
 
+def test_a_table_with_capital_names_and_other_types_is_refreshed_alike(spark, name, exports):
+    changed = {"sheet_id": F.col("sheet_id").cast("int"), "export_id": F.lit(None).cast("int")}
+    own, capitals = spark.table(name).withColumns(changed), f"{name}_capitals"
+    own.toDF(*map(str.upper, own.columns)).write.saveAsTable(capitals)
+    declared = spark.table(capitals).dtypes
+    for _ in range(2):
+        publish_sheets(exports, capitals, keep="note = 'pinned' OR total = 10")
+        assert queried(spark, capitals) == NEW_ROWS
+    assert spark.table(capitals).dtypes == [*declared, ("row_no", "int")]
+
+
 @pytest.mark.parametrize("step", ["ADD COLUMNS", "SET LOCATION"])
 def test_a_stop_leaves_the_old_rows_under_the_name(spark, name, exports, monkeypatch, step):
     alter = CatalogTable._alter
