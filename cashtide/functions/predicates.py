@@ -13,6 +13,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _CONNECTIVES = {"and": "and", "or": "or", "not": "not", "!": "not"}
+# Spark parses NOT LIKE ALL and NOT LIKE ANY as tests of their own, without a NOT above them.
+_NEGATED_TESTS = ("NotLikeAll", "NotLikeAny")
 
 
 def two_valued(spark: SparkSession, condition: Column) -> Column:
@@ -24,6 +26,8 @@ def two_valued(spark: SparkSession, condition: Column) -> Column:
             return two_valued(spark, left) | two_valued(spark, right)
         case "not", negated:
             return ~F.coalesce(two_valued(spark, negated), F.lit(False))
+        case "negated test", _:
+            return F.coalesce(condition, F.lit(True))
     return condition
 
 
@@ -43,11 +47,11 @@ def plain_part(spark: SparkSession, condition: Column, derived: Collection[str])
 
 
 def _taken_apart(spark: SparkSession, condition: Column) -> tuple:
-    """The outermost connective with its operands, or 'test' with the condition's text."""
+    """The outermost connective with its operands, or the kind of test with its text."""
     tree = spark._jsparkSession.expression(condition._jc)
     name = tree.nameParts().last() if tree.nodeName() == "UnresolvedFunction" else tree.nodeName()
     if name.lower() not in _CONNECTIVES:
-        return "test", tree.toString()
+        return "negated test" if name in _NEGATED_TESTS else "test", tree.toString()
     to_column = getattr(spark._jvm, "org.apache.spark.sql.classic.ExpressionUtils").column
     operands = (Column(to_column(tree.children().apply(n))) for n in range(tree.children().size()))
     return _CONNECTIVES[name.lower()], *operands

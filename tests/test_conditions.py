@@ -61,6 +61,21 @@ def test_a_test_on_a_null_is_false_and_its_negation_true_at_any_depth(spark):
     assert tuples(router.route(rows)) == [(*row, name) for *row, its in expected for name in its]
 
 
+def test_negated_lists_of_patterns_hold_on_nulls(spark):
+    conditions = {
+        "all": "cod_provider NOT LIKE ALL ('B%', 'C%')",
+        "any": "cod_provider NOT ILIKE ANY ('b%', '%a')",
+        "twice": "NOT (cod_provider NOT LIKE ALL ('B%', 'C%'))",
+    }
+    rows = frame(spark, COLUMNS, [(None,), ("A",), ("BA",)])
+    routed = ConditionRouter(spark, conditions).with_segments(rows)
+    assert dict(routed.select("cod_provider", "segments").collect()) == {
+        None: ["all", "any"],
+        "A": ["all", "any"],
+        "BA": ["twice"],
+    }
+
+
 @pytest.mark.parametrize(
     ("condition", "reason"),
     [
