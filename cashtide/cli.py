@@ -50,7 +50,7 @@ _LEDGER_JOB = (*_LEDGER, *_PERIOD, *_CONFIG, "--output")
 _REGRESSORS = ("--regressors", "--flags")
 _FIT = ("--prior-scale", "--holiday-mode", *_REGRESSORS)
 _MODEL = (*_FIT, "--band-width")
-_CSV = ("--csv-folder", "--single-lines")
+_CSV = ("--csv-folder", "--single-lines", "--encoding")
 _CALENDAR = ("--config-dir", "--holiday-rules")
 _CORRIDOR = ("--providers", "--country", "--holiday-country")
 _CORRIDOR_JOB = (*_CSV, *_CORRIDOR, *_CALENDAR, "--prior-scale", *_REGRESSORS)
@@ -150,6 +150,7 @@ def corridor_forecast(spark: SparkSession, args: Namespace) -> None:
         options.config(spark, args).calendar,
         options.model(spark, args),
         not args.single_lines,
+        args.encoding,
     )
     for table in (made.raw, made.operating):
         table.read().orderBy("ds").show(args.rows)
@@ -160,7 +161,8 @@ def corridor_backtest(spark: SparkSession, args: Namespace) -> None:
     folders = args.csv_folder, args.store_in or new_folder(spark, "corridor")
     config, model = options.config(spark, args), options.model(spark, args)
     settings = options.corridor(args), options.folds(args), config.calendar, model
-    backtest_corridor(spark, *folders, *settings, not args.single_lines).metrics.show()
+    reading = not args.single_lines, args.encoding
+    backtest_corridor(spark, *folders, *settings, *reading).metrics.show()
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -168,7 +170,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     fields = StructType.fromDDL(args.extra_columns) if args.extra_columns else []
     extra = {field.name: field.dataType.simpleString() for field in fields}
     payouts, quarantine = ingest_payout_files(
-        spark, args.csv_folder, args.output, extra, not args.single_lines
+        spark, args.csv_folder, args.output, extra, not args.single_lines, args.encoding
     )
     print(f"loaded {payouts.read().count()} records and set aside {quarantine.notes()['rejected']}")
 

@@ -1,11 +1,12 @@
-"""Cleaning of hand-typed text."""
+"""Decoding and cleaning of hand-typed text."""
 
+import codecs
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cashtide.functions.columns import ColumnOrName
+from cashtide.functions.columns import ColumnOrName, as_column
 
 # What counts as padding in a cell: tabs, line breaks, the Unicode spaces and the byte order mark.
 PADDING = (
@@ -17,6 +18,22 @@ PADDING = (
 MAX_SECTION_LENGTH = 31
 
 
+def decode_text(raw: ColumnOrName, encoding: str) -> Column:
+    """The text of bytes in UTF-8, or in a one-byte extension of ASCII such as windows-1252.
+
+    Spark knows only Latin-1 among those, so the characters that differ from it are translated.
+    """
+    if codecs.lookup(encoding).name in ("utf-8", "utf-8-sig"):
+        return as_column(raw).cast("string")
+    decoder = codecs.getincrementaldecoder(encoding)
+    table = "".join(decoder("replace").decode(bytes([byte])) for byte in range(256))
+    latin = bytes(range(256)).decode("latin-1")
+    if len(table) != 256 or table[:128] != latin[:128]:
+        raise ValueError(f"{encoding} is neither UTF-8 nor a one-byte extension of ASCII")
+    as_latin = F.decode(as_column(raw).cast("binary"), "ISO-8859-1")
+    return F.translate(as_latin, latin[128:], table[128:])
+
+
 def trim_padding(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(PADDING))
 

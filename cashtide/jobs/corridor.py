@@ -48,9 +48,11 @@ def forecast_corridor(
     calendar: DataFrame,
     model: ModelSettings = ModelSettings(),
     multiline: bool = True,
+    encoding: str = "utf-8",
 ) -> CorridorForecast:
     """Store the corridor's raw forecast and its operating plan, which numbers Monday as 1."""
-    series, quarantine = _read_series(CsvFolder(spark, csv_folder, multiline), corridor, output)
+    files = CsvFolder(spark, csv_folder, multiline, encoding=encoding)
+    series, quarantine = _read_series(files, corridor, output)
     fit = explain_and_forecast(corridor_history(series, calendar, model), calendar, model)
     daily_fit = StoredTable(spark, f"{output}/daily_fit").replace(
         floor_forecast(fit).selectExpr(
@@ -85,9 +87,11 @@ def backtest_corridor(
     calendar: DataFrame,
     model: ModelSettings = ModelSettings(),
     multiline: bool = True,
+    encoding: str = "utf-8",
 ) -> CorridorBacktest:
     """Refit the corridor at every cutoff, and score the days that follow it."""
-    series, quarantine = _read_series(CsvFolder(spark, csv_folder, multiline), corridor, output)
+    files = CsvFolder(spark, csv_folder, multiline, encoding=encoding)
+    series, quarantine = _read_series(files, corridor, output)
     scored = score_folds(corridor_history(series, calendar, model), calendar, folds, model)
     return CorridorBacktest(pooled_metrics(scored, keys=[]), quarantine)
 

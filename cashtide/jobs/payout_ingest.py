@@ -36,6 +36,7 @@ def ingest_payout_files(
     output: str,
     extra_columns: Mapping[str, str] | None = None,
     multiline: bool = True,
+    encoding: str = "utf-8",
 ) -> Ingest:
     """Like ``ingest_payouts``, from files of any size whose quoted fields may span lines.
 
@@ -45,12 +46,12 @@ def ingest_payout_files(
     Nothing is stored unless the records account for every line of the files. The notes of the
     payouts say how many ``lines`` there were, and how many were ``headers`` or ``empty``.
     """
-    files, seen = CsvFolder(spark, csv_folder, multiline), Observation()
+    files, seen = CsvFolder(spark, csv_folder, multiline, encoding=encoding), Observation()
     spanned = F.expr("last_line - line_no + 1")
     records = read_payout_files(files, list(extra_columns or ())).observe(
         seen,
         F.sum(spanned).alias("lines"),
-        F.sum(F.when(F.col("line_no") == 1, spanned)).alias("headers"),
+        F.sum(F.when(F.expr("line_no = header_line"), spanned)).alias("headers"),
         F.count_if(F.col("line_text") == "").alias("empty"),
     )
     parsed = stage(payouts.parse_lines(records, extra_columns), "parsed-lines")

@@ -40,6 +40,7 @@ def parse_lines(lines: DataFrame, extra_columns: Mapping[str, str] | None = None
     if "places" in lines.columns:
         kept, places = [*kept, "last_line", "reason"], [f"places[{n}]" for n in places]
         is_readable, is_well_quoted = "reason IS NULL", F.isnull("reason")
+        lines = lines.where("line_no > header_line")
 
     def text_of(name: str, place: int | str) -> str:
         field = f"get(fields, {place})"
@@ -49,7 +50,7 @@ def parse_lines(lines: DataFrame, extra_columns: Mapping[str, str] | None = None
         field = F.nullif(field_at("line_text", F.get("places", n)), F.lit(""))
         return F.when(F.expr(is_readable), field).try_cast(extra_columns[name]).alias(name)
 
-    rejected_text = f"if({is_readable}, NULL, line_text) AS rejected_text"
+    rejected_text = f"if({is_readable}, NULL, make_valid_utf8(line_text)) AS rejected_text"
     texts = _with_fields(lines, is_well_quoted).select(
         *map(F.expr, [*kept, rejected_text, *map(text_of, PAYOUT_HEADER, places)]),
         *starmap(extra, enumerate(extra_columns or (), start=len(places))),

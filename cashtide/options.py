@@ -40,6 +40,7 @@ OPTIONS = {
     "--warehouse-properties": {**_JSON, "help": "JDBC properties"},
     "--csv-folder": {"required": True, "help": "a folder of CSV payout exports"},
     "--single-lines": {"action": "store_true", "help": "no quoted field spans lines"},
+    "--encoding": {"default": "utf-8", "help": "or one with a byte per character, like cp1252"},
     "--extra-columns": {"help": "further columns to load, such as 'id bigint, memo string'"},
     "--exports": {"required": True, "help": "a Parquet path, table:NAME or files:FOLDER"},
     "--large-files": {"action": "store_true", "help": "read each sheet file in splits"},

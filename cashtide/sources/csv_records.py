@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cashtide.functions.columns import with_columns_once
 from cashtide.functions.delimited import CLOSES, OPENS, quote_role
+from cashtide.functions.text import decode_text
 from cashtide.sources.tables import literal_table
 from cashtide.sources.workspace import stage
 
@@ -34,7 +35,8 @@ class CsvFolder:
     """The plain or compressed files below a folder. Making one runs the first pass.
 
     Lines end in LF or CRLF. The first ``skip_lines`` of each file are passed over whatever they
-    hold. Without ``multiline``, every line is a record. Files are opened only by executors.
+    hold. Without ``multiline``, every line is a record. The ``encoding`` is UTF-8 or one with a
+    byte per character, such as windows-1252. Files are opened only by executors.
     """
 
     def __init__(
@@ -45,9 +47,11 @@ class CsvFolder:
         delimiters: Sequence[str] = (",",),
         skip_lines: int = 0,
         names: str = "*",
+        encoding: str = "utf-8",
     ):
         role = quote_role("line", delimiters) if multiline else F.lit(None).cast("int")
-        self._lines = _lines(spark, folder, names).withColumn("role", role)
+        lines = _lines(spark, folder, names).withColumn("line", decode_text("line", encoding))
+        self._lines = lines.withColumn("role", role)
         self._skip_lines = skip_lines
         totals = Observation()
         chunks = _scan_chunks(self._lines, skip_lines).observe(
@@ -64,8 +68,12 @@ class CsvFolder:
             self._complete_headers()
 
     def headers(self) -> DataFrame:
-        """The ``file_id`` of each file that has a line, and its first record as ``header``."""
-        return self._chunks.where("first_position + shift = 1").select("file_id", "header")
+        """Per ``file_id``, the first record that is not empty as ``header``, on ``header_line``.
+
+        A file with nothing but empty lines has no row.
+        """
+        first_chunks = self._chunks.where("first_position + shift = 1 AND header IS NOT NULL")
+        return first_chunks.select("file_id", "header", "header_line")
 
     def records(self, **per_file: Column) -> DataFrame:
         """Each record's ``file_id``, ``line_no``, ``last_line`` and ``line_text``.
@@ -106,11 +114,13 @@ class CsvFolder:
         return F.broadcast(chunks) if self._bytes <= BROADCAST_BYTES else chunks
 
     def _complete_headers(self) -> None:
-        """The first pass keeps each file's first line. A header that goes on costs another pass."""
+        """The first pass keeps a header's first line. One that goes on costs another pass."""
         if self.headers().where(quote_role("header").bitwiseAND(OPENS) > 0).isEmpty():
             return
-        whole = self.records().where("line_no = 1").selectExpr("file_id", "line_text AS header")
-        self._chunks = stage(self._chunks.drop("header").join(whole, "file_id"), "csv-chunks")
+        whole = self.records(header_line=F.col("header_line")).where("line_no = header_line")
+        whole = whole.selectExpr("file_id", "line_text AS header")
+        completed = self._chunks.drop("header").join(whole, "file_id", "left")
+        self._chunks = stage(completed, "csv-chunks")
 
 
 def _lines(spark: SparkSession, folder: str, names: str) -> DataFrame:
@@ -144,21 +154,24 @@ def _scan_chunks(lines: DataFrame, skip_lines: int) -> DataFrame:
     The lines through the position ``carried`` end a record that starts in the chunk ``opener``.
     """
     mark = F.when(F.isnotnull("role"), F.struct("position", "role"))
+    filled = F.expr("if(line IN ('', char(13)), NULL, position)")
     summaries = lines.groupBy(*_PLACE).agg(
         F.count("*").alias("n_lines"),
         F.min("position").alias("first_position"),
-        F.min_by("line", "position").alias("first_text"),
+        F.min(filled).alias("first_filled"),
+        F.min_by("line", filled).alias("first_text"),
         F.min(mark).alias("first_mark"),
         F.max(F.when(F.col("role") != _EITHER, mark)).alias("last_sure"),
         F.collect_list(F.when(F.col("role") == _EITHER, F.col("position"))).alias("unsure"),
         F.bit_or("role").alias("roles"),
     )
     in_order = "PARTITION BY file_id ORDER BY split_start, block"
+    in_file = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     sure_line = "last_sure.position + shift"
     numbered = summaries.selectExpr(
         "*",
         f"sum(n_lines) OVER ({in_order}) - n_lines + 1 - first_position AS shift",
-        f"first(first_text) OVER ({in_order}) AS header",
+        f"first(first_text) IGNORE NULLS OVER ({in_file}) AS header",
     ).selectExpr(
         "*",
         "unhex(md5(concat_ws(' ', file_id, split_start, block))) AS chunk",
@@ -171,6 +184,7 @@ def _scan_chunks(lines: DataFrame, skip_lines: int) -> DataFrame:
     scanned = _with_opener(numbered, in_order, "chunk").selectExpr(
         *_PLACE,
         *("chunk", "n_lines", "first_position", "shift", "header", "opener"),
+        f"min(first_filled + shift) OVER ({in_file}) AS header_line",
         "nvl2(opener, coalesce(first_mark.position, first_position + n_lines), NULL) AS carried",
         f"opener IS NOT NULL OR ({starts_one}) IS TRUE AS spanning",
     )

@@ -5,11 +5,11 @@ Each file's own header says so, and files with extra or reordered columns can li
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashtide.functions.columns import with_columns_once
-from cashtide.functions.delimited import record_fault, split_fields, unescape
+from cashtide.functions.delimited import field_at, record_fault, split_fields, unescape
 from cashtide.functions.text import trim_padding
 from cashtide.sources.csv_records import CsvFolder
 from cashtide.sources.schemas import PAYOUT_HEADER
@@ -18,15 +18,35 @@ from cashtide.sources.schemas import PAYOUT_HEADER
 def read_payout_files(files: CsvFolder, extra_columns: Sequence[str] = ()) -> DataFrame:
     """The folder's records with their columns' ``places``, and any ``reason`` to reject them.
 
-    Places count from 0, for the columns of ``PAYOUT_HEADER`` and then the extra ones. A header that
-    lacks any of them raises a ``ValueError`` that names the file and the columns.
+    Places count from 0, for the columns of ``PAYOUT_HEADER`` and then the extra ones. The reason is
+    a ``record_fault``, or 'bad_encoding' if one of those columns has bytes that are not UTF-8.
+
+    A ``ValueError`` names a file whose header lacks any of the columns, or whose lines end in a
+    bare CR, which would make all of it pass for the header.
     """
-    needed = F.lit([*PAYOUT_HEADER, *extra_columns])
+    columns = [*PAYOUT_HEADER, *extra_columns]
+    needed = F.lit(columns)
     unpadded = F.regexp_replace("header", r'(?<![^,])\s++(?=")|(?<=")\s++(?![^,])', "")
     names = F.transform(split_fields(unpadded), lambda name: trim_padding(unescape(name)))
-    lacking = files.headers().select("file_id", F.array_except(needed, names).alias("columns"))
-    if found := lacking.where(F.size("columns") > 0).first():
-        raise ValueError(f"{found.file_id} lacks the needed columns: {', '.join(found.columns)}")
+    _check_headers(files.headers().withColumn("lacking", F.array_except(needed, names)))
     places = F.transform(needed, lambda name: F.array_position(names, name).cast("int") - 1)
-    records = files.records(width=F.size(names), places=places)
-    return with_columns_once(records, reason=record_fault("line_text", F.col("width")))
+    records = files.records(width=F.size(names), places=places, header_line=F.col("header_line"))
+    garbled = F.when(_is_garbled(len(columns)), "bad_encoding")
+    reason = F.coalesce(record_fault("line_text", F.col("width")), garbled)
+    return with_columns_once(records, reason=reason)
+
+
+def _check_headers(headers: DataFrame) -> None:
+    has_return = F.regexp_replace("header", '"[^"]*+"', "").contains("\r").alias("has_return")
+    judged = headers.select("file_id", "lacking", has_return)
+    found = judged.where("has_return OR size(lacking) > 0").first()
+    if found and found.has_return:
+        raise ValueError(f"{found.file_id} has a bare CR as its line end, not LF or CRLF")
+    if found:
+        raise ValueError(f"{found.file_id} lacks the needed columns: {', '.join(found.lacking)}")
+
+
+def _is_garbled(n_columns: int) -> Column:
+    """Bad bytes in a column that nobody reads, such as a memo, do not cost the payout."""
+    read = F.concat(*(field_at("line_text", F.col("places")[n]) for n in range(n_columns)))
+    return ~F.is_valid_utf8("line_text") & read.contains("\N{REPLACEMENT CHARACTER}")

@@ -132,6 +132,52 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
         read_payout_files(CsvFolder(spark, str(tmp_path)))
 
 
+@pytest.mark.parametrize("chunk_bits", [20, 0])
+def test_empty_lines_above_a_header_are_passed_over(spark, tmp_path, monkeypatch, chunk_bits):
+    monkeypatch.setattr(csv_records, "CHUNK_BITS", chunk_bits)
+    folder = tmp_path / "files"
+    folder.mkdir()
+    (folder / "late.csv").write_bytes(f"\n\r\n{HEADER}\nNA,1,P,C,T\n".encode())
+    (folder / "tall.csv").write_bytes(f'\n"a\nnote",{HEADER}\n"b\nc",NA,2,P,C,T'.encode())
+    (folder / "blank.csv").write_bytes(b"\r\n\n")
+    payouts, quarantine = ingest_payout_files(spark, str(folder), str(tmp_path))
+    assert tuples(payouts.read().select("line_no", "amount_trx")) == [(4, 1), (4, 2)]
+    assert payouts.notes() == {"lines": 11, "headers": 3, "empty": 5}
+    assert quarantine.notes()["rejected"] == 0
+
+
+@pytest.mark.parametrize("line_end", ["\r", "\r\r\n"])
+def test_a_file_with_bare_carriage_returns_is_refused_by_name(spark, tmp_path, line_end):
+    (tmp_path / "a.csv").write_bytes(line_end.join([f"{HEADER},memo", "NA,1,P,C,T,a"]).encode())
+    with pytest.raises(ValueError, match="a.csv has a bare CR as its line end"):
+        read_payout_files(CsvFolder(spark, str(tmp_path)))
+
+
+def test_a_file_is_read_in_its_encoding_and_garbled_codes_are_set_aside(spark, tmp_path):
+    lines = [f"{HEADER},memo", "NA,1,P,PERÚ,T,plain", 'NA,2,P,PERU,T,"5 €\nal año"']
+    (tmp_path / "a.csv").write_bytes("\n".join(lines).encode("cp1252"))
+
+    def read(encoding: str, **extra: str) -> list[tuple]:
+        records = read_payout_files(CsvFolder(spark, str(tmp_path), encoding=encoding), list(extra))
+        parsed = parse_lines(records, extra)
+        return tuples(parsed.select("line_no", "reason", "des_dest_ent_country", *extra))
+
+    assert read("cp1252", memo="string") == [
+        (2, None, "PERÚ", "plain"),
+        (3, None, "PERU", "5 €\nal año"),
+    ]
+    assert read("utf-8") == [(2, "bad_encoding", None), (3, None, "PERU")]
+    for encoding in ("utf-16", "shift_jis", "cp037"):
+        with pytest.raises(ValueError, match="neither UTF-8 nor a one-byte extension of ASCII"):
+            read(encoding)
+
+
+def test_a_quarantine_holds_only_valid_text(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(f"{HEADER}\nNA,1,P,PERÚ,T".encode("cp1252"))
+    quarantine = ingest_payout_files(spark, f"{tmp_path}/a.csv", str(tmp_path)).quarantine
+    assert quarantine.read().toArrow()["line_text"].to_pylist() == ["NA,1,P,PER\ufffd,T"]
+
+
 def test_every_line_is_loaded_or_reported_also_after_a_stop(spark, tmp_path):
     payout = "2025-01-01 10:00:00,7,P,C,T"
     memos = ['" two\r\n\n""lines"" "', '"stray', "NA", '"a\nb",x', 'a"b"', "\n", '"cut off\nhere']
