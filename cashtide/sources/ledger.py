@@ -1,13 +1,12 @@
 """The transaction ledger, from a Parquet folder, an archive, a catalog table or a SQL warehouse."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
-from operator import gt, lt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cashtide.settings import Period
 from cashtide.sources import schemas
@@ -23,6 +22,7 @@ LEDGER_MONTH = "ledger_month"
 UNDATED = "undated"
 
 _BY_MONTH = {LEDGER_MONTH: "%Y-%m"}
+_DATE_CODES = ("%Y", "%m", "%d")
 
 
 @dataclass(frozen=True)
@@ -52,14 +52,19 @@ class WarehouseTable:
 class PartitionedLedger:
     """A Parquet path or ``table:NAME`` whose partitions follow the UTC day of ``dat_transaction``.
 
-    ``columns`` has the ``strftime`` pattern of each partition column, from the year down, such as
-    ``{"year": "%Y", "month": "%m"}`` or ``{"month": "%Y-%m-01"}``. They may be numbers, dates or
-    text with leading zeros.
+    ``columns`` has each partition column's pattern of %Y, %m and %d in any order, such as
+    ``{"year": "%Y", "month": "%m"}`` or ``{"day": "%d-%m-%Y"}``. The values may be numbers, dates
+    or text, with or without leading zeros. A partition that does not fit its pattern is read.
     """
 
     source: str
     columns: Mapping[str, str]
 
+    def __post_init__(self) -> None:
+        codes = {code for pattern in self.columns.values() for code in _codes_in(pattern)}
+        if codes != set(_DATE_CODES[: len(codes) or 1]):
+            raise ValueError("partitions must go by %Y, by %Y and %m, or by %Y, %m and %d")
+
 
 LedgerSource = str | WarehouseTable | PartitionedLedger
 
@@ -109,7 +114,7 @@ def _open(
         columns = _BY_MONTH if (LEDGER_MONTH, "string") in rows.dtypes else {}
     if missing := [name for name in columns if name not in rows.columns]:
         raise ValueError(f"the ledger {source} lacks the needed columns: {', '.join(missing)}")
-    return rows.where(_in_partitions(rows.schema, columns, *days)) if days and columns else rows
+    return rows.where(_in_partitions(columns, *days)) if days and columns else rows
 
 
 def _read_plain(spark: SparkSession, source: str, days: tuple[date, date] | None) -> DataFrame:
@@ -122,15 +127,24 @@ def _read_plain(spark: SparkSession, source: str, days: tuple[date, date] | None
     return archive.read_partitions(LEDGER_MONTH, lambda month: first <= month <= last)
 
 
-def _in_partitions(
-    schema: StructType, columns: Mapping[str, str], first_day: date, last_day: date
-) -> Column:
-    """The range in plain comparisons of single columns, which a catalog can evaluate itself."""
-    bounds = []
-    for day, is_inside in ((first_day, gt), (last_day, lt)):
-        bound = F.lit(True)
-        for name, pattern in reversed(list(columns.items())):
-            edge = F.lit(day.strftime(pattern)).cast(schema[name].dataType)
-            bound = is_inside(F.col(name), edge) | ((F.col(name) == edge) & bound)
-        bounds.append(bound)
-    return bounds[0] & bounds[1]
+def _in_partitions(columns: Mapping[str, str], first_day: date, last_day: date) -> Column:
+    """Whether a partition may hold one of the days. Dates are compared in numbers, not as text."""
+    parts, is_unclear = {}, F.lit(False)
+    for name, pattern in columns.items():
+        text, shape = F.col(name).cast("string"), _shape_of(pattern)
+        is_unclear |= ~text.rlike(shape) & (text != UNDATED)
+        for group, code in enumerate(_codes_in(pattern), start=1):
+            parts[code] = F.regexp_extract(text, shape, group).try_cast("int")
+    codes = _DATE_CODES[: len(parts)]
+    first, last = ([int(day.strftime(code)) for code in codes] for day in (first_day, last_day))
+    return is_unclear | F.array(*map(parts.get, codes)).between(F.lit(first), F.lit(last))
+
+
+def _codes_in(pattern: str) -> list[str]:
+    return re.findall("%.", pattern)
+
+
+def _shape_of(pattern: str) -> str:
+    """A regular expression with a group per code. Only codes that touch need leading zeros."""
+    short = "([0-9]{2})" if re.search("%.%", pattern) else "([0-9]{1,2})"
+    return "^" + re.sub("%[md]", short, re.escape(pattern)).replace("%Y", "([0-9]{4})") + "$"

@@ -15,7 +15,7 @@ from cashtide.sources.ledger import PartitionedLedger, read_ledger
 from cashtide.sources.stored import StoredTable
 from tests.support.compare import assert_same_rows, records, run_sql, tuples
 from tests.support.plans import physical_plan
-from tests.support.rows import day
+from tests.support.rows import day, frame
 from tests.support.stops import stopped_at_write
 
 PERIOD = Period(day("2025-11-15"), day("2026-02-01"))
@@ -98,3 +98,33 @@ def test_a_period_prunes_the_partitions_of_folders_and_tables(
         assert tuples(extract_cashouts(spark, source, tmp_path, PERIOD).read()) == expected
         # A folder's schema comes from any one of its files, and a table's from the catalog.
         spoil_all_but(Path(folder), spared)
+
+
+@pytest.mark.parametrize(
+    ("formats", "patterns", "is_pruned"),
+    [
+        ({"m": "M", "y": "yyyy"}, {"m": "%m", "y": "%Y"}, True),
+        ({"day": "d.M.yyyy"}, {"day": "%d.%m.%Y"}, True),
+        ({"packed": "yyyyMMdd"}, {"packed": "%Y%m%d"}, True),
+        ({"other": "yyyyM"}, {"other": "%Y-%m"}, False),
+    ],
+)
+def test_no_spelling_of_the_partitions_loses_a_row(spark, formats, patterns, is_pruned):
+    inside = ["2025-02-03", "2025-02-28", "2025-09-09", "2025-10-01", "2025-12-31", "2026-01-31"]
+    outside = ["2024-12-05", "2025-01-31", "2026-02-01", "2026-10-01"]
+    name = f"ledger_spelt_{'_'.join(formats)}"
+    days = frame(spark, "dat_transaction date", [(day(text),) for text in inside + outside])
+    spelt = {column: F.date_format("dat_transaction", its) for column, its in formats.items()}
+    days.withColumns(spelt).write.partitionBy(*formats).saveAsTable(name)
+
+    source = PartitionedLedger(f"table:{name}", patterns)
+    period = Period(day("2025-02-03"), day("2026-02-01"))
+    read = read_ledger(spark, source, period, ["dat_transaction"])
+    expected = inside if is_pruned else sorted(inside + outside)
+    assert tuples(read.select(utc_day("dat_transaction"))) == [(day(text),) for text in expected]
+
+
+@pytest.mark.parametrize("pattern", ["%b-%Y", "%m", "%Y-%d", "month"])
+def test_a_pattern_that_does_not_say_when_a_partition_begins_is_refused(pattern):
+    with pytest.raises(ValueError, match="partitions must go by %Y"):
+        PartitionedLedger("anywhere", {"month": pattern})
