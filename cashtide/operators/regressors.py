@@ -19,19 +19,22 @@ DEPOSIT = "PAYMENT_RECEIVED"
 def with_regressor_values(days: DataFrame, regressors: Regressors | None) -> DataFrame:
     """Add ``regressor_values`` to rows with ``ds``: a double for each of the names, in order.
 
-    A value is null unless the table has exactly one for that day, and it is finite.
+    A value is null unless the table has exactly one for that day, and it is finite. The table's
+    ``ds`` may be a date, text or a time, which stands for its UTC day.
     """
     if regressors is None:
         return days.withColumn("regressor_values", F.array().cast("array<double>"))
 
     def only_value(name: str) -> Column:
-        value = regressors.table[name].cast("double")
+        value = F.col(f"`{name.replace('`', '``')}`").cast("double")
         is_usable = (F.min(value) == F.max(value)) & (F.abs(F.max(value)) < float("inf"))
         return F.when(is_usable, F.max(value))
 
     on = [*regressors.keys, "ds"]
     values = F.array(*map(only_value, regressors.names)).alias("regressor_values")
-    return days.join(regressors.table.groupBy(*on).agg(values), on, "left")
+    is_zoned = ("ds", "timestamp") in regressors.table.dtypes
+    day = (utc_day("ds") if is_zoned else F.col("ds").cast("date")).alias("ds")
+    return days.join(regressors.table.groupBy(*regressors.keys, day).agg(values), on, "left")
 
 
 def training_values(history: Column, names: Sequence[str]) -> Column:

@@ -63,6 +63,8 @@ def predict(
 
 def with_bands(predicted: DataFrame, widths: Sequence[float]) -> DataFrame:
     """Each unfloored row once per ``width``, with the bounds of that band. The bands nest."""
+    if not widths:
+        raise ValueError("at least one band width is needed")
     bands = F.create_map(*(F.lit(x) for one in set(widths) for x in (one, band_deviations(one))))
     margin = F.col("deviations") * F.col("deviation")
     bounds = {"yhat_lower": F.col("yhat") - margin, "yhat_upper": F.col("yhat") + margin}

@@ -13,6 +13,7 @@ from cashtide.jobs.funding_report import publish_funding_report
 from cashtide.operators.backtest import score_folds
 from cashtide.operators.features import pack_histories
 from cashtide.operators.forecasting import forecast_ahead
+from cashtide.operators.regressors import with_regressor_values
 from cashtide.operators.scoring import band_deviations, with_bands
 from cashtide.plans.backtests import band_width_coverage, regressor_backtest
 from cashtide.plans.models import custom_model_forecast
@@ -70,6 +71,27 @@ def test_planted_effects_are_recovered_saved_and_scored(made):
     ]
 
 
+@pytest.mark.parametrize(
+    "same_day",
+    [
+        "TIMESTAMP '2025-01-02 00:00:00Z', TIMESTAMP '2025-01-02 23:59:00Z'",
+        "TIMESTAMP_NTZ '2025-01-02 00:00:00', TIMESTAMP_NTZ '2025-01-02 23:59:00'",
+        "'2025-01-02', '2025-1-2'",
+    ],
+    ids=["times", "times without a zone", "text"],
+)
+def test_a_day_has_one_row_however_its_regressor_is_dated_and_named(spark, same_day):
+    values = spark.sql(f"SELECT explode(array({same_day})) AS ds, 1.5 AS `usd.cop rate`")
+    days = frame(spark, "ds date", [(day("2025-01-01"),), (day("2025-01-02"),)])
+    joined = with_regressor_values(days, Regressors(values, ["usd.cop rate"]))
+    assert tuples(joined) == [(day("2025-01-01"), None), (day("2025-01-02"), [1.5])]
+
+
+def test_a_forecast_without_any_band_width_is_refused(spark):
+    with pytest.raises(ValueError, match="at least one band width"):
+        with_bands(frame(spark, "yhat double, deviation double", [(1.0, 1.0)]), [])
+
+
 def test_stored_models_score_other_values_by_name(made, job, regressors, tmp_path):
     dearer = regressors.table.withColumn("rate", F.col("rate") + 100)
     scenario = ModelSettings(regressors=Regressors(dearer, ["fee", "offer", "rate"]))
