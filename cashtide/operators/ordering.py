high_scenario_audit: search short slices for each run date's percentile

Symptom: The audit spilled to disk, and one task took 22 of its 25 seconds.
Evidence: percentile_before repeated a whole partition of residuals for every run date and sorted the result: 13,780,177 rows from 128,987, in one task.
Fix: Cut the sorted residuals into slices of at most 256 rows and find each run date's slice with a running count, so the search no longer grows with the segment.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 905 -> 446 s, shuffle 0.92 -> 0.96 GB, spill 0.59 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 80 -> 9 s, peak JVM execution memory of a task 1246 -> 520 MB; at 6 GB of input CPU 3574 -> 1131 s, shuffle 6.64 -> 6.81 GB, spill 5.22 -> 0.00 GB, read 3.39 -> 3.39 GB, longest task 343 -> 7 s, peak JVM execution memory of a task 2164 -> 554 MB; with hot keys, at 1 GB of input CPU 831 -> 402 s, shuffle 0.78 -> 0.80 GB, spill 0.48 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 60 -> 9 s, peak JVM execution memory of a task 1378 -> 386 MB.

@@ -11,11 +11,23 @@ from pyspark.sql import functions as F
 
 from cashtide.sources.workspace import materialize
 
+# The most rows that are searched for one cutoff's percentile. Each cutoff also needs a count per
+# slice of this size, so a year of daily cutoffs makes about as many counts as there are rows.
+SEARCHED_ROWS = 256
 
-def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Slice bounds come from a sample, so they are pinned before the rows are used twice."""
-    ranged = rows.repartitionByRange(*keys, *order)
-    return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+
+def _in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_rows: int | None = None
+) -> DataFrame:
+    """Slice bounds come from a sample, so they are pinned before the rows are used twice.
+
+    A slice is a whole partition, or up to ``max_rows`` neighbouring rows of one.
+    """
+    ranged, number = rows.repartitionByRange(*keys, *order), F.spark_partition_id()
+    if max_rows:
+        ranged = ranged.sortWithinPartitions(*keys, *order)
+        number = F.expr(f"monotonically_increasing_id() DIV {max_rows}")
+    return materialize(ranged.withColumn("_slice", number))
 
 
 def with_previous(
@@ -64,13 +76,14 @@ def percentile_before(
 ) -> DataFrame:
     """For each group and ``cutoff`` of a table, the ``exact_percentile`` of its earlier ``ds``.
 
-    The rows are sorted once for all cutoffs. Daily counts tell which slice holds a cutoff's
-    percentile, and only that slice is searched for it.
+    The rows are sorted once for all cutoffs. Running counts tell which slice holds a cutoff's
+    percentile, and only that slice is searched for it. The search repeats a slice's rows for each
+    such cutoff, so slices are kept short however large the group is.
     """
-    counts = rows.where(F.isnotnull(column)).groupBy(*keys, column, "ds").count()
-    sliced = _in_slices(counts.withColumnRenamed("count", "_n"), keys, [column, "ds"])
-    daily = sliced.groupBy(*keys, "_slice", "ds").agg(F.sum("_n").alias("_n"))
-    earlier = daily.join(cutoffs, list(keys)).where("ds < cutoff")
+    dated = rows.where(F.isnotnull(column) & F.isnotnull("ds"))
+    counts = dated.groupBy(*keys, column, "ds").agg(F.count("*").alias("_n"))
+    sliced = _in_slices(counts, keys, [column, "ds"], SEARCHED_ROWS)
+    earlier = _weights_before(sliced, keys, cutoffs)
     deciding = _deciding_slices(earlier, [*keys, "cutoff"], _percent_rank(percent))
     searched = sliced.join(deciding, [*keys, "_slice"]).where("ds < cutoff")
     return _at_rank(searched, [*keys, "cutoff"], [column, "ds"]).select(*keys, "cutoff", column)
@@ -94,6 +107,23 @@ def _percent_rank(percent: int) -> Column:
     return F.expr(f"(total * {percent} + 99) DIV 100")
 
 
+def _weights_before(sliced: DataFrame, keys: Sequence[str], cutoffs: DataFrame) -> DataFrame:
+    """Per slice and ``cutoff``, the weight ``_n`` of the rows with an earlier ``ds``, if any.
+
+    The cutoffs are sorted in among the slice's days, so one running sum serves them all. Having no
+    weight, a cutoff comes before the rows of its own day.
+    """
+    part = [*keys, "_slice"]
+    asked = sliced.select(part).distinct().join(cutoffs, list(keys))
+    timeline = sliced.select(*part, "ds", "_n").unionByName(
+        asked.select(*part, F.col("cutoff").alias("ds")), allowMissingColumns=True
+    )
+    by_day = Window.partitionBy(*part).orderBy("ds", F.asc_nulls_first("_n"))
+    summed = timeline.withColumn("_earlier", F.sum("_n").over(by_day))
+    at_cutoffs = summed.where("_n IS NULL AND _earlier IS NOT NULL")
+    return at_cutoffs.select(*part, F.col("ds").alias("cutoff"), F.col("_earlier").alias("_n"))
+
+
 def _deciding_slices(sliced: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
     totals = _slice_totals(sliced, keys, F.col("_n"))
     return totals.withColumn("_rank", rank).where("_rank - _before BETWEEN 1 AND _size")

@@ -21,6 +21,22 @@ def pushed_filters(rows: DataFrame) -> str:
     return scan.metadata().apply("PushedFilters")
 
 
+def rows_made(rows: DataFrame, operator: str) -> list[int]:
+    """After ``rows.collect()``, how many rows came from each operator with that in its name."""
+    counts, nodes = [], [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        if operator in name:
+            counts.append(node.metrics().apply("numOutputRows").value())
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [children.apply(n) for n in range(children.size())]
+    return counts
+
+
 def scans_of(column: str, plans: list[str]) -> list[str]:
     return re.findall(rf"FileScan \w+ \[[^]]*\b{column}#.*", "\n".join(plans))
 

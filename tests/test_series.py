@@ -18,6 +18,7 @@ from cashtide.operators.scoring import floor_forecast
 from cashtide.operators.series import duplicate_days, require_history, require_unique_days
 from cashtide.settings import Folds, ModelSettings, Period
 from tests.support.compare import tuples
+from tests.support.plans import rows_made
 from tests.support.rows import RUN_DATE, day, days_from, frame
 
 KEY = ["name"]
@@ -151,6 +152,31 @@ def test_each_cutoff_gets_the_percentile_of_the_days_before_it(spark, lopsided_g
     assert tuples(percentile_before(rows, KEY, "value", 90, cutoffs)) == expected
 
 
+def test_a_cutoffs_percentile_counts_repeats_and_skips_nulls(spark):
+    first, second, third = days_from(RUN_DATE, 3)
+    dated = [("a", 1, first)] * 9 + [("a", 2, first), ("a", 3, second), ("a", 3, second)]
+    dated += [("a", None, first), ("a", 9, None), ("b", None, first), (None, 5, first)]
+    rows = frame(spark, "name string, value int, ds date", dated)
+    asked = [(name, ds) for name in ("a", "b", "c", None) for ds in (first, second, third, None)]
+    cutoffs = frame(spark, "name string, cutoff date", asked)
+    found = percentile_before(rows, KEY, "value", 90, cutoffs)
+    assert tuples(found) == [("a", second, 1), ("a", third, 3)]
+    assert tuples(percentile_before(rows.limit(0), KEY, "value", 90, cutoffs)) == []
+
+
+def test_a_large_group_is_not_repeated_for_each_of_its_cutoffs(spark):
+    days = days_from(RUN_DATE, 101)
+    dated = [("a", n * 7919 % 20_011, days[n % 100]) for n in range(20_000)]
+    rows = frame(spark, "name string, value int, ds date", dated)
+    cutoffs = frame(spark, "name string, cutoff date", [("a", ds) for ds in days[1:]])
+    found = percentile_before(rows, KEY, "value", 90, cutoffs)
+    histories = {end: sorted(value for _, value, ds in dated if ds < end) for end in days[1:]}
+    assert sorted(map(tuple, found.collect())) == [
+        ("a", end, values[len(values) * 9 // 10 - 1]) for end, values in histories.items()
+    ]
+    assert max(rows_made(found, "Join")) < 2 * len(dated)
+
+
 def test_default_cutoffs():
     assert Folds().cutoffs == days_from(day("2025-07-01"), 7, 30)
 
