@@ -16,6 +16,7 @@ from cashtide.operators.sheets import (
     ANY_DELIMITER,
     EXPORT_ORDER,
     clean_rows,
+    in_large_sheet,
     open_chosen,
     sheet_records,
     valid_exports,
@@ -149,8 +150,7 @@ def merge_sheets(
     """
     funding = StoredTable(exports.sparkSession, output)
     valid = valid_exports(validate_exports(exports, delimiters))
-    records = sheet_records(valid).dropna(subset="date_label")
-    winners = with_amount_columns(_newest_per_day(records, ["record"]))
+    winners = with_amount_columns(_newest_records(valid, in_large_sheet(exports)))
     unmerged = _rows_before(funding, initial).drop("id")
     if funding.exists():
         merged = unmerged.where("export_id IS NOT NULL")
@@ -161,6 +161,21 @@ def merge_sheets(
     return funding.replace(winners.unionByName(kept, allowMissingColumns=True))
 
 
+def _newest_records(valid: DataFrame, is_large: Column) -> DataFrame:
+    """The newest record of each sheet and date label.
+
+    A task that has all exports of a sheet finds its winners without shuffling the records. Only
+    large sheets are spread over many tasks, whose winners must then meet in a second shuffle.
+    """
+
+    def newest(records: DataFrame) -> DataFrame:
+        return _newest_per_day(records.dropna(subset="date_label"), ["record"])
+
+    small = sheet_records(valid.where(~is_large), whole_sheets=True)
+    large = sheet_records(valid.where(is_large))
+    return newest(small).unionByName(newest(large))
+
+
 def _newest_per_day(rows: DataFrame, payload: Sequence[str]) -> DataFrame:
     rank = (*EXPORT_ORDER, "row_no")
     newest = F.max_by(F.struct(*rank, *payload), F.struct(*rank))

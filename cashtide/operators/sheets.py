@@ -28,6 +28,9 @@ ANY_DELIMITER = tuple(delimited.DELIMITERS.values())
 EXPORT_ORDER = ("fetched_at", "export_id")
 EXPORT_KEYS = ("export_id", "sheet_id", "fetched_at")
 
+# A sheet is large unless this many of its size fit into one shuffle partition's share of the text.
+SHEETS_PER_PARTITION = 8
+
 
 def open_exports(exports: DataFrame, delimiters: Sequence[str] = COMMA_ONLY) -> DataFrame:
     """Each export's ``body`` below the marker lines, its ``delimiter`` and its ``header`` fields.
@@ -106,18 +109,42 @@ def current_exports(exports: DataFrame, delimiters: Sequence[str] = COMMA_ONLY)
     return open_chosen(exports, winners, delimiters)
 
 
-def spread_exports(exports: DataFrame) -> DataFrame:
+def spread_exports(exports: DataFrame, whole_sheets: bool = False) -> DataFrame:
     """Deal exports out over all shuffle partitions. Spark skips this if they already are.
 
     Parsing a byte of an export costs far more than moving it, and exports compress so well that a
-    scan has few tasks for them.
+    scan has few tasks for them. ``whole_sheets`` keeps each sheet's exports in one task. Sheets
+    fall less evenly than single exports, so they get twice as many tasks.
+    """
+    partitions = shuffle_partitions(exports.sparkSession)
+    if whole_sheets:
+        return exports.repartition(2 * partitions, "sheet_id")
+    return exports.repartition(partitions, "sheet_id", "export_id")
+
+
+def in_large_sheet(exports: DataFrame) -> Column:
+    """Whether a row's sheet has too much text to be kept in one task. This scans the exports.
+
+    However many sheets there are, fewer than ``SHEETS_PER_PARTITION`` per shuffle partition can be
+    large, and no more than that are fetched.
     """
-    return exports.repartition(shuffle_partitions(exports.sparkSession), "sheet_id", "export_id")
+    most = SHEETS_PER_PARTITION * shuffle_partitions(exports.sparkSession)
+    texts = exports.select("sheet_id", F.zeroifnull(F.octet_length("csv_text")).alias("bytes"))
+    sizes = texts.rollup("sheet_id").agg(
+        F.sum("bytes").alias("bytes"), F.grouping("sheet_id").alias("is_total")
+    )
+    top = sizes.orderBy(F.desc("is_total"), F.desc("bytes")).take(1 + most)
+    large = {sheet.sheet_id for sheet in top[1:] if sheet.bytes * most > top[0].bytes}
+    if len(large) == len(top[1:]):
+        # A constant lets Spark skip the scan for small sheets when there are none.
+        return F.lit(True)
+    is_listed = F.col("sheet_id").isin(list(large - {None}))
+    return F.when(F.isnull("sheet_id"), None in large).otherwise(is_listed)
 
 
-def sheet_records(exports: DataFrame) -> DataFrame:
+def sheet_records(exports: DataFrame, whole_sheets: bool = False) -> DataFrame:
     """One row per data record of valid exports, with ``row_no``, ``date_label`` and ``record``."""
-    placed = spread_exports(exports).select("*", header_places())
+    placed = spread_exports(exports, whole_sheets).select("*", header_places())
     texts = F.posexplode(delimited.split_records("body")).alias("row_no", "text")
     return with_record(placed.select("*", texts).where("row_no > 0")).drop("header", "body")
 
