@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cashtide.operators import payouts
 from cashtide.sources.csv_records import CsvFolder
 from cashtide.sources.payout_files import read_payout_files
-from cashtide.sources.stored import StoredTable
+from cashtide.sources.stored import Draft, StoredTable
 from cashtide.sources.workspace import stage
 
 logger = logging.getLogger(__name__)
@@ -42,8 +42,9 @@ def ingest_payout_files(
 
     ``extra_columns`` maps the names of further columns to their types; their text is not trimmed.
     Every row has its file and its first and last line, and a rejected one has its ``reason``.
+    The payouts are written once, and only the rejected records are read back.
 
-    Nothing is stored unless the records account for every line of the files. The notes of the
+    No table changes unless the records account for every line of the files. The notes of the
     payouts say how many ``lines`` there were, and how many were ``headers`` or ``empty``.
     """
     files, seen = CsvFolder(spark, csv_folder, multiline, encoding=encoding), Observation()
@@ -54,11 +55,12 @@ def ingest_payout_files(
         F.sum(F.when(F.expr("line_no = header_line"), spanned)).alias("headers"),
         F.count_if(F.col("line_text") == "").alias("empty"),
     )
-    parsed = stage(payouts.parse_lines(records, extra_columns), "parsed-lines")
+    parsed = payouts.parse_lines(records, extra_columns)
+    draft = _payout_table(spark, output).draft(parsed, F.isnull("rejected_text"))
     notes = {name: count or 0 for name, count in seen.get.items()}
     if notes["lines"] != files.n_lines:
         raise RuntimeError(f"read {notes['lines']} of the {files.n_lines} lines in {csv_folder}")
-    return _store(parsed, output, notes)
+    return _store(draft.others, output, notes, draft)
 
 
 def quarantine_records(rejected: DataFrame, output: str) -> StoredTable:
@@ -74,7 +76,16 @@ def quarantine_records(rejected: DataFrame, output: str) -> StoredTable:
     return table
 
 
-def _store(parsed: DataFrame, output: str, notes: Mapping | None = None) -> Ingest:
+def _store(
+    parsed: DataFrame, output: str, notes: Mapping | None = None, draft: Draft | None = None
+) -> Ingest:
+    """If a ``draft`` already holds the payouts, ``parsed`` needs only the rejected records."""
     quarantine = quarantine_records(payouts.rejected(parsed), output)
-    table = StoredTable(parsed.sparkSession, f"{output}/payouts")
-    return Ingest(table.replace(payouts.accepted(parsed), notes), quarantine)
+    table, accepted = _payout_table(parsed.sparkSession, output), payouts.accepted(parsed)
+    if draft:
+        return Ingest(table.adopt(draft, accepted.columns, notes), quarantine)
+    return Ingest(table.replace(accepted, notes), quarantine)
+
+
+def _payout_table(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, f"{output}/payouts")

@@ -35,6 +35,19 @@ Verifier = Callable[[DataFrame], Mapping]
 
 _WRITE = "write"
 _IS_ROW = "is_row"
+_IS_WANTED = "_is_wanted"
+
+# A task that may keep more files open than it needs does not sort its rows to divide them.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@dataclass(frozen=True)
+class Draft:
+    """Rows written beside a table: the ``wanted`` ones in ``folder``, apart from the ``others``."""
+
+    folder: str
+    wanted: DataFrame
+    others: DataFrame
 
 
 @dataclass(frozen=True)
@@ -105,6 +118,46 @@ class StoredTable:
         self._write(rows, emptied, verify=verify)
         return self
 
+    def draft(self, rows: DataFrame, is_wanted: Column) -> Draft:
+        """Write rows in one pass, of which ``adopt`` can make the wanted ones the table.
+
+        The others stay in a folder that is stale after the table's next write.
+        """
+        if self.partition_by or self.sort_by or self.rows_per_file:
+            raise ValueError(f"{self.path} has a layout of its own, which a draft would not follow")
+        folder = f"{self._writes}/{self._next_folder()}"
+        marked = rows.select("*", is_wanted.eqNullSafe(True).alias(_IS_WANTED))
+        settings = rows.sparkSession.conf
+        open_files = int(settings.get(_OPEN_FILES))
+        settings.set(_OPEN_FILES, max(open_files, 3))
+        try:
+            marked.write.partitionBy(_IS_WANTED).parquet(folder)
+        finally:
+            settings.set(_OPEN_FILES, open_files)
+        written = self.spark.read.schema(marked.schema).parquet(folder)
+        return Draft(
+            f"{folder}/{_IS_WANTED}=true",
+            wanted=written.where(_IS_WANTED).drop(_IS_WANTED),
+            others=written.where(f"NOT {_IS_WANTED}").drop(_IS_WANTED),
+        )
+
+    def adopt(
+        self, draft: Draft, columns: Sequence[str], notes: Mapping | None = None
+    ) -> "StoredTable":
+        """Like ``replace`` with these columns of a draft's wanted rows, by renaming their folder.
+
+        The rows are not read or written again, so the files keep the draft's other columns.
+        """
+        rows = draft.wanted.drop(*(name for name in draft.wanted.columns if name not in columns))
+        files = Location(self.spark, draft.folder)
+        if not files.exists():
+            return self.replace(rows, notes)
+        version, folder = self._manifest()["version"] + 1, self._next_folder()
+        files.rename(Location(self.spark, f"{self._writes}/{folder}"))
+        manifest = {"version": version, "folders": {folder: 0}, "keys": [], "notes": notes or {}}
+        Manifests(self.spark, self.path).publish({**manifest, "schema": rows.schema.jsonValue()})
+        return self
+
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> "StoredTable":
         return self._add(rows, [], notes)
 
@@ -149,6 +202,9 @@ class StoredTable:
         newest = Manifests(self.spark, self.path).newest()
         return newest or {"version": 0, "folders": {}, "notes": {}}
 
+    def _next_folder(self) -> str:
+        return _folder_prefix(self._manifest()["version"] + 1) + uuid4().hex[:8]
+
     def _load(self, manifest: dict, folders: list[str], where: Column | None = None) -> DataFrame:
         schema = StructType.fromJson(manifest["schema"])
         columns = schema.fieldNames()

@@ -18,7 +18,7 @@ from cashtide.sources.csv_records import CsvFolder
 from cashtide.sources.payout_files import read_payout_files
 from cashtide.sources.schemas import PAYOUT_HEADER
 from tests.support.compare import tuples
-from tests.support.plans import physical_plan
+from tests.support.plans import physical_plan, recorded_plans, scans_of
 from tests.support.rows import RUN_DATE, cents, day, days_from, table, utc
 from tests.support.stops import stopped_at_write
 
@@ -206,6 +206,46 @@ def test_every_line_is_loaded_or_reported_also_after_a_stop(spark, tmp_path):
         parse_lines(quarantine.read(), {"Reason": "string"})
 
 
+def test_payouts_are_written_once_and_only_rejected_records_are_read_back(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f'{HEADER},memo\nNA,1,P,C,T,"two\nlines"\ntoo,short')
+    with recorded_plans(spark) as new_session:
+        session, plans = new_session()
+        made = ingest_payout_files(session, f"{tmp_path}/a.csv", str(tmp_path), {"memo": "string"})
+    (read_back,) = scans_of("rejected_text", plans)
+    assert re.search(r"PartitionFilters: \[[^]]*NOT _is_wanted", read_back)
+    assert tuples(made.payouts.read().select("line_no", "memo")) == [(2, "two\nlines")]
+    assert tuples(spark.read.parquet(*made.payouts.folders()).select("line_no")) == [(2,)]
+    assert tuples(made.quarantine.read().select("line_no", "line_text")) == [(4, "too,short")]
+
+
+@pytest.mark.parametrize(
+    ("lines", "loaded", "set_aside"),
+    [([], [], []), (["too,short"] * 2, [], [2, 3]), ([",,,,"] * 2, [2, 3], [])],
+)
+def test_a_rerun_replaces_both_tables_even_with_no_rows(spark, tmp_path, lines, loaded, set_aside):
+    for records in (["NA,1,P,C,T", "too,short"], lines):
+        (tmp_path / "a.csv").write_text("\n".join([HEADER, *records]))
+        payouts, quarantine = ingest_payout_files(spark, f"{tmp_path}/a.csv", str(tmp_path))
+    assert payouts.read().columns == ["file_id", "line_no", "last_line", *PAYOUT_HEADER]
+    nulls = [None] * len(PAYOUT_HEADER)
+    assert tuples(payouts.read().drop("file_id")) == [(n, n, *nulls) for n in loaded]
+    assert tuples(quarantine.read().select("line_no")) == [(n,) for n in set_aside]
+    assert quarantine.notes()["rejected"] == len(set_aside)
+    assert not set(payouts.folders()) & set(payouts.stale_folders())
+
+
+def test_no_table_changes_if_lines_are_missing(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\nNA,1,P,C,T\ntoo,short\nNA,2,P,C,T")
+    payouts, quarantine = ingest_payout_files(spark, f"{tmp_path}/a.csv", str(tmp_path))
+    before, records = (payouts.folders(), quarantine.folders()), CsvFolder.records
+    monkeypatch.setattr(
+        CsvFolder, "records", lambda *args, **more: records(*args, **more).where("line_no < 4")
+    )
+    with pytest.raises(RuntimeError, match="read 3 of the 4 lines"):
+        ingest_payout_files(spark, f"{tmp_path}/a.csv", str(tmp_path))
+    assert (payouts.folders(), quarantine.folders()) == before
+
+
 def test_a_corridor_counts_payouts_with_long_memos_and_reports_the_rest(spark, tmp_path, caplog):
     days = days_from(day("2026-01-20"), 13)
     lines = [

@@ -24,6 +24,20 @@ def test_a_table_exists_only_after_a_finished_write(spark, tmp_path, rows):
     assert table.exists() and table.read().isEmpty()
 
 
+def test_a_draft_counts_only_once_it_is_adopted(spark, tmp_path, rows):
+    table = StoredTable(spark, tmp_path).replace(rows((0, "old")))
+    open_files = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    draft = table.draft(rows((1, "a"), (2, "b"), (None, "c")), F.col("key") == 1)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == open_files
+    assert tuples(draft.others.select("value")) == [("b",), ("c",)]
+    assert tuples(table.read()) == [(0, "old")] and table.stale_folders() == []
+    table.adopt(draft, ["key", "value"], {"note": 1}).append(rows((3, "d")))
+    assert tuples(table.read()) == [(1, "a"), (3, "d")] and table.notes() == {"note": 1}
+    assert len(table.stale_folders()) == 2
+    with pytest.raises(ValueError, match="has a layout of its own"):
+        StoredTable(spark, tmp_path, ["key"]).draft(rows(), F.lit(True))
+
+
 def test_a_table_can_be_replaced_from_itself_and_spares_other_files(spark, tmp_path, rows):
     (tmp_path / "notes.txt").write_text("not the table's")
     table = StoredTable(spark, tmp_path).replace(rows((1, "a")))
